@@ -95,7 +95,8 @@ def staged_columns(feed: Feed) -> dict[str, str]:
     """The declared columns of a feed's staged extract. The first two are its key."""
     leading = (*SNAPSHOT_KEY, "request_seq") if feed.last_sighting_only else (*SIGHTING_ORDER, "run_date")
     types = {**feed.table.columns, "request_seq": "bigint", "pos": "int"}
-    return {name: types[name] for name in (*leading, *(f.column for f in feed.fields), *feed.table.derived)}
+    names = (*leading, *(field.column for field in feed.fields), *feed.table.derived, "extracted_at")
+    return {name: types[name] for name in names}
 
 
 def without_repeats(records: DataFrame, feed: Feed) -> DataFrame:

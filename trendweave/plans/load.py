@@ -16,10 +16,10 @@ from trendweave.functions.dates import days_between, on_days, utc_date
 from trendweave.operators.daily import daily_metrics, with_feed_correlations
 from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.series import DAY
-from trendweave.plans.extract import extracted
-from trendweave.runtime import checkpoint, in_parallel
+from trendweave.plans.extract import extracted, read_extract
+from trendweave.runtime import cached, checkpoint, in_parallel
 from trendweave.sources.dataset import Dataset
-from trendweave.sources.warehouse import Warehouse
+from trendweave.sources.warehouse import Warehouse, partitions_of
 from trendweave.tables import DAILY, QUALITY_LOG, WAREHOUSE_TABLES, conform
 
 
@@ -76,6 +76,19 @@ def load_snapshots(
     return set().union(*in_parallel(warehouse.spark, load_feed, feeds))
 
 
+def load_staged(staging: str, warehouse: Warehouse) -> set[date]:
+    """Merge extracts that were staged for inspection, with the same result as a direct load."""
+
+    def load_feed(feed: Feed) -> set[date]:
+        with cached(read_extract(warehouse.spark, feed, staging)) as records:
+            order = [column for column in SIGHTING_ORDER if column in records.columns]
+            days = partitions_of(records, feed.table)
+            warehouse.upsert(feed.table, records, order, partitions=days)
+        return days
+
+    return set().union(*in_parallel(warehouse.spark, load_feed, FEEDS))
+
+
 def refresh_daily(warehouse: Warehouse, now: datetime, changed: Collection[date] | None = None) -> None:
     """Bring the daily table in line with the snapshots. Each date keeps the time of its first row.
 

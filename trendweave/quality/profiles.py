@@ -13,6 +13,9 @@ from trendweave.runtime import checkpoint
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Decimal types that are narrow enough for Spark to multiply them without dropping places.
+_PERCENTAGE, _COUNT, _SUM, _SUM_OF_SQUARES = "decimal(10,4)", "decimal(15,0)", "decimal(25,4)", "decimal(37,8)"
+
 
 def daily_percentiles(snapshots: DataFrame, column: str, accuracy: int = 2_000) -> DataFrame:
     """Each day's median and tail. Each is one of the day's n values, within n / ``accuracy`` ranks."""
@@ -25,7 +28,7 @@ def daily_percentiles(snapshots: DataFrame, column: str, accuracy: int = 2_000)
 
 
 def clip_outliers(snapshots: DataFrame, column: str, deviations: float = 3) -> DataFrame:
-    """Sigma-clip each day's values: drop those too far from the mean, and repeat until none is.
+    """Sigma-clip each day's percentages: drop those too far from the mean, and repeat until none is.
 
     ``rounds`` counts the passes that dropped something. What is kept is always an interval, so the only
     state is two bounds per day. That is no larger than the calendar, and is broadcast to a histogram of
@@ -33,17 +36,15 @@ def clip_outliers(snapshots: DataFrame, column: str, deviations: float = 3) -> D
     """
     histogram = checkpoint(
         snapshots.where(F.col(column).isNotNull())
-        .groupBy("run_date", F.col(column).alias("value"))
-        .agg(F.count("*").alias("times"))
-    )
-    bounded = histogram.withColumns(
-        {"centre": F.lit(0.0), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
+        .groupBy("run_date", F.col(column).cast(_PERCENTAGE).alias("value"))
+        .agg(F.count("*").cast(_COUNT).alias("times"))
     )
+    bounded = histogram.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     finished = []
     for passes in count():
         days = checkpoint(_clip_once(bounded, deviations).withColumn("rounds", F.lit(passes)))
         finished.append(days.where("settled"))
-        unsettled = days.where(~F.col("settled")).select("run_date", "centre", "low", "high")
+        unsettled = days.where(~F.col("settled")).select("run_date", "low", "high")
         if unsettled.isEmpty():
             break
         bounded = histogram.join(F.broadcast(unsettled), "run_date")
@@ -54,24 +55,26 @@ def clip_outliers(snapshots: DataFrame, column: str, deviations: float = 3) -> D
 
 def _clip_once(bounded: DataFrame, deviations: float) -> DataFrame:
     """Describe each day's values within ``low`` and ``high``, and narrow those bounds."""
-    kept = F.when(F.col("value").between(F.col("low"), F.col("high")), F.col("value"))
-    times = F.col("times")
-    # Squares are taken about the previous mean, which keeps the variance from cancelling away.
-    described = bounded.groupBy("run_date", "centre", "low", "high").agg(
-        F.sum(F.when(kept.isNotNull(), times)).alias("kept_count"),
-        F.sum(F.when(kept.isNull(), times).otherwise(0)).alias("outlier_count"),
-        F.sum(kept * times).cast("double").alias("kept_sum"),
-        F.sum(F.pow(kept - F.col("centre"), 2) * times).alias("squares"),
-        F.min(kept).alias("kept_min"),
-        F.max(kept).alias("kept_max"),
+    value, times = F.col("value"), F.col("times")
+    kept = value.between(F.col("low"), F.col("high"))
+    described = bounded.groupBy("run_date", "low", "high").agg(
+        F.sum(F.when(kept, times)).cast("bigint").alias("kept_count"),
+        F.sum(F.when(~kept, times).otherwise(0)).cast("bigint").alias("outlier_count"),
+        F.sum(F.when(kept, value * times)).cast(_SUM).alias("total"),
+        F.sum(F.when(kept, value * value * times)).cast(_SUM_OF_SQUARES).alias("squares"),
+        F.min(F.when(kept, value)).alias("kept_min"),
+        F.max(F.when(kept, value)).alias("kept_max"),
     )
-    n = F.col("kept_count")
-    average = F.col("kept_sum") / n
-    variance = F.try_divide(F.col("squares") - n * F.pow(average - F.col("centre"), 2), n - 1)
-    reach = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + TOLERANCE
+    n, total = F.col("kept_count"), F.col("total")
+    average = total.cast("double") / n
+    # The sums are exact. Moving them next to the mean before they become doubles keeps the variance so.
+    centre = average.cast(_PERCENTAGE)
+    shifted_total = (total - centre * n.cast(_COUNT)).cast(_SUM)
+    shifted_squares = F.col("squares") - centre * (total + shifted_total)
+    variance = F.try_divide(shifted_squares.cast("double") - F.pow(shifted_total, 2) / n, n - 1)
+    reach = deviations * F.sqrt(variance) + TOLERANCE
     narrowed = {
         "kept_mean": average,
-        "centre": average,
         "low": F.greatest("low", average - reach),
         "high": F.least("high", average + reach),
     }

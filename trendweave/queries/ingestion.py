@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
+from trendweave.feeds import COINS, FEEDS, POSTS, REPOS, Feed
 from trendweave.operators.relational import stack
 from trendweave.operators.relevance import audit_keywords, flagged
 from trendweave.plans import extract
@@ -30,17 +30,17 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed post record as CSV, with its sentiment and flag."""
-    return extract.stage_extract(Dataset(spark, data_dir), POSTS, scratch_folder(spark, "staging"))
+    return _staged(Dataset(spark, data_dir), POSTS)
 
 
 def extract_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each repository's last landed record of each day as CSV, with its flag."""
-    return extract.stage_extract(Dataset(spark, data_dir), REPOS, scratch_folder(spark, "staging"))
+    return _staged(Dataset(spark, data_dir), REPOS)
 
 
 def extract_coins(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Stage every landed coin quote as CSV, typed and flagged."""
-    return extract.stage_extract(Dataset(spark, data_dir), COINS, scratch_folder(spark, "staging"), strict)
+    return _staged(Dataset(spark, data_dir), COINS, strict)
 
 
 def summarize_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,8 @@ def flag_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each keyword matches anywhere and as a whole word, which exposes false matches."""
     return audit_keywords(Dataset(spark, data_dir).snapshots())
+
+
+def _staged(landing: Dataset, feed: Feed, strict: bool = False) -> DataFrame:
+    staging = scratch_folder(landing.spark, "staging")
+    return extract.stage_extract(landing, feed, staging, strict).drop("extracted_at")

@@ -20,7 +20,7 @@ from trendweave.operators.merge import merge
 from trendweave.operators.relational import one_row
 from trendweave.runtime import scratch_folder
 from trendweave.sources.files import Files
-from trendweave.tables import WAREHOUSE_TABLES, Table, ddl
+from trendweave.tables import WAREHOUSE_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -92,8 +92,13 @@ class Warehouse:
             paths = [f"{folder}/{table.partition}={day}" for day in present]
         if not paths:
             return self._no_rows(table)
-        schema = ddl({**table.columns, table.partition: "date"})
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*table.columns)
+        reader = self.spark.read.schema(table.stored_schema).option("basePath", folder)
+        return reader.parquet(*paths).select(*table.columns)
+
+    def stream(self, table: Table) -> DataFrame:
+        """A table that is only ever appended to, such as the quality log, as a stream."""
+        reader = self.spark.readStream.schema(table.stored_schema)
+        return reader.parquet(self.path(table.name)).select(*table.columns)
 
     def table(self, name: str) -> DataFrame:
         """Any table by name, also one that a user has added to the folder."""

@@ -37,6 +37,11 @@ class Table:
     def schema(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the partition's date."""
+        return ddl({**self.columns, self.partition: "date"})
+
     @property
     def exported_schema(self) -> str:
         """The schema without the derived columns."""
