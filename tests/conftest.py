@@ -7,6 +7,14 @@ from trendweave.runtime import build_session
 from trendweave.sources.warehouse import Warehouse
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--datasets",
+        default="sf0.01",
+        help="where to compare queries with their SQL: folders under TEST_DATA_DIR, 'awkward' or 'empty', with commas",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

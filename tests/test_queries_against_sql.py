@@ -2,16 +2,25 @@
 
 import pytest
 
+from tests.awkward_data import write_awkward_inputs
+from tests.building import write_inputs
 from tests.comparing import FREE_TEXT_COLUMNS, assert_same_rows, rows_of, run_sql
 from trendweave.queries import catalog
 from trendweave.queries.expected import expected_sql
 
+BUILT = {"awkward": write_awkward_inputs, "empty": write_inputs}
 ORDERED = {"coins_by_rank", "daily_sentiment", "language_popularity", "weekly_trends"}
 EXACT = [name for name in catalog() if expected_sql(name)]
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def folder(request, data_root):
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("folder", metafunc.config.getoption("datasets").split(","), indirect=True, scope="module")
+
+
+@pytest.fixture(scope="module")
+def folder(request, data_root, tmp_path_factory):
+    if request.param in BUILT:
+        return BUILT[request.param](tmp_path_factory.mktemp(request.param))
     return data_root / request.param
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,16 +26,16 @@ def joined_text(*columns: str) -> Column:
 
 def contains_word(text: Column, keyword: str) -> Column:
     """Whether lower-case ``text`` holds ``keyword`` without an ASCII letter or digit on either side."""
-    # The substring test is much cheaper than the pattern and rules out most rows.
-    return text.contains(keyword) & text.rlike(f"(?<![a-z0-9]){re.escape(keyword)}(?![a-z0-9])")
+    # The pattern starts with the keyword and then looks back, so that the search can skip ahead to it.
+    literal = re.escape(keyword)
+    return text.contains(keyword) & text.rlike(f"{literal}(?<![a-z0-9]{literal})(?![a-z0-9])")
 
 
-def contains_any(text: Column, keywords: Iterable[str], whole_words: bool = False) -> Column:
-    """Whether lower-case ``text`` holds any of the keywords, which are literal text."""
+def contains_any(text: Column, keywords: Sequence[str], whole_words: bool = False) -> Column:
+    """Whether ``text`` holds any of the keywords, which are literal text. Both are in lower case."""
 
     def matches(value: Column) -> Column:
-        lowered = (keyword.lower() for keyword in keywords)
-        return any_of(contains_word(value, word) if whole_words else value.contains(word) for word in lowered)
+        return any_of(contains_word(value, word) if whole_words else value.contains(word) for word in keywords)
 
     # In a filter, Spark would build the text anew for every keyword. The array binds it once.
     return F.exists(F.array(text), matches)

@@ -1,55 +1,73 @@
 """Text classifiers learned from hand labels, for relevance and for tone.
 
-The model is naive Bayes over the words and word pairs that a post has. It trains by counting, in a
-fixed number of passes, and scores without a shuffle. Word pairs let it learn negations by itself.
+The model is naive Bayes over hashed words and word pairs; the pairs let it learn negations by itself.
+Training is one aggregate, the model is a table of ``feature`` and ``weight``, and scoring is a join.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.feeds import POSTS
-from trendweave.operators.relational import earliest_snapshot, one_row, with_running_total
+from trendweave.operators.relational import earliest_snapshot, with_running_total
 from trendweave.operators.relevance import match_text
-from trendweave.runtime import cached, checkpoint
+from trendweave.runtime import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# The size of the model. It knows the most common terms among those that occur in at least two posts.
-VOCABULARY_SIZE = 2**18
+# Terms are hashed into this many features, which bounds the model and so lets it be broadcast.
+FEATURES = 2**21
 
+# A feature gets a weight once it has been seen this often, and starts with this much mass in each class.
+MIN_OCCURRENCES = 3
+SMOOTHING = 0.3
+
+# Weights are decimals, whose sum does not depend on their order, so equal texts get exactly equal scores.
+_WEIGHT = "decimal(8,6)"
 _WORD = r"[\p{L}\p{N}']+"
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a model to posts with a ``label`` of 0 or 1. Both classes weigh the same, however rare one is."""
-    # One blank post per class lets even no labels at all give a model, which is then undecided.
-    blanks = one_row(examples.sparkSession, F.explode(F.lit([0, 1])).alias("label"))
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE, binary=True),
-            NaiveBayes(weightCol="weight", probabilityCol="", predictionCol=""),
-        ]
+def train(examples: DataFrame) -> DataFrame:
+    """The model of posts with a ``label`` of 0 or 1. Both classes weigh the same, however rare one is.
+
+    Without examples of both classes the model is empty, and leaves every post undecided.
+    """
+    classes = {"positive": 1, "negative": 0}
+    masses = checkpoint(
+        _features(examples, ["label"])
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("occurrences"),
+            *(
+                F.sum(F.when(F.col("label") == label, F.col("damping")).otherwise(0)).alias(name)
+                for name, label in classes.items()
+            ),
+        )
+        .where(F.col("occurrences") >= MIN_OCCURRENCES)
     )
-    padded = examples.unionByName(blanks, allowMissingColumns=True)
-    with cached(_with_terms(padded).select("label", "terms")) as prepared:
-        positive = prepared.agg(F.avg("label")).first()[0]
-        weight = F.when(F.col("label") == 1, 0.5 / positive).otherwise(0.5 / (1 - positive))
-        return pipeline.fit(prepared.withColumn("weight", weight))
+    # Scaling the classes towards each other gives both the same total mass.
+    imbalance = masses.agg(F.sqrt(F.try_divide(F.sum("positive"), F.sum("negative")))).scalar()
+    odds = (F.try_divide("positive", imbalance) + SMOOTHING) / (F.col("negative") * imbalance + SMOOTHING)
+    return masses.select("feature", F.log(odds).cast(_WEIGHT).alias("weight")).dropna()
+
+
+def save_model(model: DataFrame, path: str) -> None:
+    model.write.parquet(path)
 
 
-def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add ``log_odds``, the model's evidence for label 1. It depends on the text alone."""
-    evidence = vector_to_array(F.col("rawPrediction"))
-    return model.transform(_with_terms(posts)).select(*posts.columns, (evidence[1] - evidence[0]).alias("log_odds"))
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"feature bigint, weight {_WEIGHT}").parquet(path)
+
+
+def score(model: DataFrame, posts: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``log_odds`` of label 1 for each post, after the ``keep`` columns, which must identify it."""
+    evidence = F.zeroifnull(F.sum("weight")).cast("double") * F.max("damping")
+    return _features(posts, keep).join(F.broadcast(model), "feature", "left").groupBy(*keep).agg(evidence.alias("log_odds"))
 
 
 def probability() -> Column:
@@ -93,23 +111,27 @@ def learn_and_score(posts: DataFrame, labels: DataFrame, label: str, held_out_fr
     )
     known = labels.select("id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
     labelled = checkpoint(first_seen.join(known, "id", "left"))
-    examples = labelled.dropna(subset="label")
 
-    train(examples.where(~F.col("held_out"))).save(f"{folder}/model")
-    model = PipelineModel.load(f"{folder}/model")
+    save_model(train(labelled.where(~F.col("held_out")).dropna(subset="label")), f"{folder}/model")
+    model = load_model(posts.sparkSession, f"{folder}/model")
+    scored = checkpoint(score(model, labelled, ["id", "held_out", "label"]))
 
-    quality = checkpoint(evaluate(score(model, examples.where("held_out"))))
+    quality = checkpoint(evaluate(scored.where("held_out").dropna(subset="label")))
     quality.write.json(f"{folder}/quality", ignoreNullFields=False)
     logger.info("Held-out quality of the %s model: %s", label, quality.first().asDict())
-    return score(model, labelled).select("id", "held_out", "log_odds")
+    return scored.drop("label")
 
 
-def _with_terms(posts: DataFrame) -> DataFrame:
-    """Add ``terms``: the words, and the pairs of neighbours, of the text between its two end marks."""
-    words = F.col("words")
-    pairs = F.zip_with(F.array_prepend(words, "^"), F.array_append(words, "$"), lambda a, b: F.concat_ws(" ", a, b))
+def _features(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row for every word and every pair of neighbours in a post; a post without words has blank ones.
+
+    ``damping`` makes a post count by the root of its length, so that very long ones do not drown the rest.
+    """
+    words, word = F.col("words"), F.col("word")
+    terms = F.array(F.xxhash64(word), F.xxhash64(word, F.lit(" "), F.get(words, F.col("at") + 1)))
     return (
-        posts.withColumn("words", F.regexp_extract_all(match_text(POSTS), F.lit(_WORD), 0))
-        .withColumn("terms", F.concat(words, pairs))
-        .drop("words")
+        posts.select(*keep, F.regexp_extract_all(match_text(POSTS), F.lit(_WORD), 0).alias("words"))
+        .select("*", F.posexplode_outer(words).alias("at", "word"))
+        .select(*keep, (1 / F.sqrt(F.size(words) + 1)).alias("damping"), F.explode(terms).alias("term"))
+        .select(*keep, "damping", F.pmod("term", F.lit(FEATURES)).alias("feature"))
     )

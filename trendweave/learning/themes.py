@@ -1,68 +1,164 @@
-"""Themes within the flagged posts, found without labels by clustering their words."""
+"""Themes within the flagged posts, found without labels.
+
+A post is described by how its words depart from those of all posts, as in correspondence analysis, so
+words that everybody uses and the length of a post count for nothing. A few passes of subspace iteration
+find the main directions of those departures, and spherical k-means then settles on themes from there.
+The model is one loading per word and theme; each pass is a scan and a sum of that size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.feeds import POSTS
 from trendweave.functions.dates import week_of
-from trendweave.functions.text import joined_text
+from trendweave.functions.text import distinct_matches, joined_text
 from trendweave.operators.relational import earliest_snapshot, top_per_group
 from trendweave.operators.relevance import flagged
 from trendweave.runtime import cached, checkpoint
 
-# The size of the model: each theme is a vector over this many of the most common words.
-VOCABULARY_SIZE = 2**15
+# The model knows the most common words, among those found in enough posts to mark a theme.
+VOCABULARY_SIZE = 8_192
+MIN_POSTS, MIN_SHARE_OF_POSTS = 2, 0.005
+
+# The theme of a post that has none of those words. All others are numbered from 1.
+NO_THEME = 0
 
+_SUBSPACE_PASSES, _CLUSTERING_PASSES = 4, 6
 
-def assign_themes(posts: DataFrame, themes: int = 12, seed: int = 7) -> DataFrame:
-    """Give each flagged post, as first seen with the flag, its ``week``, its ``words`` and a ``theme``.
 
-    Themes are k-means clusters of unit-length TF-IDF vectors, numbered from 0.
+def weekly_theme_shares(posts: DataFrame, themes: int = 12, terms: int = 6, seed: int = 7) -> DataFrame:
+    """For each week and theme, the posts first flagged then and their ``share`` of that week's.
+
+    ``top_terms`` describes the theme by words that many of its posts have and few others do, best first.
     """
+    assigned, vocabulary = assign_themes(posts, themes, seed)
+    return (
+        assigned.groupBy("week", "theme")
+        .agg(F.count("*").alias("post_count"))
+        .withColumn("share", F.col("post_count") / F.sum("post_count").over(Window.partitionBy("week")))
+        .join(_top_terms(assigned, vocabulary, terms), "theme", "left")
+        .select("week", "theme", F.coalesce("top_terms", F.array()).alias("top_terms"), "post_count", "share")
+    )
+
+
+def assign_themes(posts: DataFrame, themes: int = 12, seed: int = 7) -> tuple[DataFrame, list[str]]:
+    """Each flagged post's ``id``, ``week``, ``theme`` and ``words``, and the vocabulary that those index."""
     first_seen = earliest_snapshot(flagged(posts)).select(
         "id",
         week_of("run_date").alias("week"),
-        F.regexp_extract_all(F.lower(joined_text(*POSTS.text_columns)), F.lit(r"\p{L}{3,}"), 0).alias("tokens"),
+        distinct_matches(joined_text(*POSTS.text_columns), r"\p{L}{3,}").alias("words"),
     )
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
-    worded = checkpoint(remover.transform(first_seen).drop("tokens"))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE).fit(worded)
-    if not counter.vocabulary:
-        return worded.withColumn("theme", F.lit(0))
-    with cached(counter.transform(worded)) as counted:
-        weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-        vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-        model = KMeans(k=themes, seed=seed, maxIter=15, predictionCol="theme").fit(vectors)
-        return checkpoint(model.transform(vectors).select(*worded.columns, "theme"))
-
-
-def describe_themes(assigned: DataFrame, terms: int = 6) -> DataFrame:
-    """Each theme's ``top_terms``: words that many of its posts have and few others do, best first."""
-    counts = (
-        assigned.select("theme", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("theme", "word")
+    with cached(first_seen):
+        vocabulary, frequencies = _vocabulary(first_seen)
+        indexed = checkpoint(first_seen.withColumn("words", _indexer(vocabulary)("words")))
+    if not vocabulary:
+        return indexed.withColumn("theme", F.lit(NO_THEME)), vocabulary
+
+    affinities = _affinity_function(_fit(indexed, frequencies, min(themes, len(vocabulary)), seed))
+
+    @F.arrow_udf("int")
+    def closest_theme(words: pa.Array) -> pa.Array:
+        has_words = pc.list_value_length(words).to_numpy() > 0
+        return pa.array(np.where(has_words, affinities(words).argmax(axis=1) + 1, NO_THEME), pa.int32())
+
+    return checkpoint(indexed.withColumn("theme", closest_theme("words"))), vocabulary
+
+
+def _vocabulary(posts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The model's words, and the number of posts that have each."""
+    common = (
+        posts.select(F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(F.count("*").alias("posts"))
+        .where(F.col("posts") >= max(MIN_POSTS, MIN_SHARE_OF_POSTS * posts.count()))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .orderBy(F.desc("posts"), "word")
+        .take(VOCABULARY_SIZE)
     )
+    return [row.word for row in common], np.array([row.posts for row in common])
+
+
+def _indexer(vocabulary: list[str]) -> Callable:
+    """A column function from lists of words to the positions of those that the vocabulary has."""
+    known = pa.array(vocabulary, pa.string())
+
+    @F.arrow_udf("array<int>")
+    def positions(words: pa.Array) -> pa.Array:
+        found = pc.index_in(words.flatten(), known)
+        per_post = np.bincount(pc.list_parent_indices(words).filter(found.is_valid()), minlength=len(words))
+        return pa.ListArray.from_arrays(np.concatenate([[0], per_post.cumsum()]), found.drop_null())
+
+    return positions
+
+
+def _fit(indexed: DataFrame, frequencies: np.ndarray, themes: int, seed: int) -> np.ndarray:
+    """The loadings, with a row per word and a column per theme."""
+    root = np.sqrt(frequencies / frequencies.sum())[:, None]
+    directions = np.random.default_rng(seed).normal(size=(len(root), themes))
+    directions -= root * (root.T @ directions)
+    for clustering in [False] * _SUBSPACE_PASSES + [True] * _CLUSTERING_PASSES:
+        summed = _sum_posts(indexed, directions / root, clustering) / root
+        centred = summed - root * (root.T @ summed)
+        if clustering:
+            directions = centred / np.maximum(np.linalg.norm(centred, axis=0), 1e-9)
+        else:
+            directions = np.linalg.qr(centred).Q
+    return directions / root
+
+
+def _sum_posts(indexed: DataFrame, loadings: np.ndarray, closest_only: bool) -> np.ndarray:
+    """Add up the posts' word shares for each theme: weighted by affinity, or only for the closest theme."""
+    affinities = _affinity_function(loadings)
+    size, themes = loadings.shape
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, themes))
+        for batch in batches:
+            words = batch.column("words")
+            weights = affinities(words)
+            if closest_only:
+                weights = np.eye(themes)[weights.argmax(axis=1)]
+            post, word = pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy()
+            shares = weights.T / np.maximum(pc.list_value_length(words).to_numpy(), 1)
+            sums += np.column_stack([np.bincount(word, share[post], size) for share in shares])
+        yield pa.record_batch({"cell": np.arange(sums.size), "partial": sums.ravel()})
+
+    cells = indexed.select("words").mapInArrow(partial_sums, "cell bigint, partial double")
+    totals = cells.groupBy("cell").agg(F.sum("partial").alias("total")).toArrow().sort_by("cell")
+    return totals["total"].to_numpy().reshape(size, themes)
+
+
+def _affinity_function(loadings: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """A function from posts' word positions to the mean loadings of their words, a row per post."""
+    by_theme = np.ascontiguousarray(loadings.T)
+
+    def affinities(words: pa.Array) -> np.ndarray:
+        post, word = pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy()
+        sums = np.column_stack([np.bincount(post, theme[word], len(words)) for theme in by_theme])
+        return sums / np.maximum(pc.list_value_length(words).to_numpy(), 1)[:, None]
+
+    return affinities
+
+
+def _top_terms(assigned: DataFrame, vocabulary: list[str], terms: int) -> DataFrame:
     exclusivity = F.col("posts") / F.sum("posts").over(Window.partitionBy("word"))
-    ranked = counts.withColumn("salience", F.col("posts") * exclusivity * exclusivity)
+    ranked = (
+        assigned.select("theme", F.explode("words").alias("word"))
+        .groupBy("theme", "word")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("salience", F.col("posts") * exclusivity * exclusivity)
+    )
+    spelled = F.get(F.split(F.lit(" ".join(vocabulary)), " "), "word").alias("term")
     return (
         top_per_group(ranked, ["theme"], [F.desc("salience"), "word"], terms)
         .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("top_terms"))
-    )
-
-
-def weekly_theme_shares(posts: DataFrame, themes: int = 12, seed: int = 7) -> DataFrame:
-    """For each week and theme, its new flagged posts and their ``share`` of that week's, with its words."""
-    assigned = assign_themes(posts, themes, seed)
-    return (
-        assigned.groupBy("week", "theme")
-        .agg(F.count("*").alias("post_count"))
-        .withColumn("share", F.col("post_count") / F.sum("post_count").over(Window.partitionBy("week")))
-        .join(describe_themes(assigned), "theme", "left")
-        .select("week", "theme", F.coalesce("top_terms", F.array()).alias("top_terms"), "post_count", "share")
+        .agg(F.sort_array(F.collect_list(F.struct("position", spelled)))["term"].alias("top_terms"))
     )

@@ -26,8 +26,13 @@ def flag(
 
     Keywords match anywhere, so "ai" matches "said", unless ``whole_words`` is set.
     """
-    sought = feed.keywords if keywords is None else tuple(keywords)
-    return rows.withColumn("ai_related", contains_any(match_text(feed), sought, whole_words))
+    sought = [keyword.lower() for keyword in (feed.keywords if keywords is None else keywords)]
+    found = contains_any(match_text(feed), sought, whole_words)
+    if sought and not whole_words:
+        # Most long texts hold the shortest keyword as it stands, which spares lower-casing them.
+        shortest = min(sought, key=len)
+        found = any_of(F.col(column).contains(shortest) for column in feed.text_columns).eqNullSafe(True) | found
+    return rows.withColumn("ai_related", found)
 
 
 def flagged(rows: DataFrame) -> DataFrame:

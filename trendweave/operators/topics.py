@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
@@ -18,8 +19,8 @@ from trendweave.operators.series import DAY, LOOKBACK_DAYS, correlations_and_tre
 from trendweave.runtime import rows_if_at_most
 from trendweave.tables import SNAPSHOT_KEY
 
-# Up to this many keywords are searched for one by one in every row. More are matched by a join.
-MAX_SEARCHED_KEYWORDS = 5_000
+# Up to this many keywords travel with the tasks as an Aho-Corasick automaton. More are matched by a join.
+MAX_SEARCHED_KEYWORDS = 100_000
 
 _COUNT_COLUMNS = {POSTS: "post_count", REPOS: "repo_count", COINS: "coin_count"}
 _PAIRS = {
@@ -69,19 +70,28 @@ def topic_correlations(
 
 
 def _search_keywords(rows: DataFrame, feed: Feed, listed: Sequence[Row]) -> DataFrame:
-    """``run_date`` and ``topic`` of each match, found in place."""
-    by_topic = defaultdict(set)
+    """``run_date`` and ``topic`` of each match, from one pass over each text however many keywords there are."""
+    topics_of = defaultdict(set)
     for entry in listed:
         if entry.feed == feed.name:
-            by_topic[entry.topic].add(entry.keyword)
-    as_json = json.dumps([{"name": topic, "keywords": sorted(words)} for topic, words in by_topic.items()])
-    topics = F.from_json(F.lit(as_json), "array<struct<name: string, keywords: array<string>>>")
-
-    def topics_in(text: Column) -> Column:
-        return F.filter(topics, lambda topic: F.exists(topic["keywords"], lambda word: text.contains(word)))
-
-    matched = F.flatten(F.transform(F.array(match_text(feed)), topics_in))
-    return rows.select("run_date", F.explode(matched["name"]).alias("topic"))
+            topics_of[entry.keyword].add(entry.topic)
+    in_every_text = topics_of.pop("", set())
+    automaton = ahocorasick.Automaton()
+    for keyword, topics in topics_of.items():
+        automaton.add_word(keyword, topics)
+    automaton.make_automaton()
+
+    def topics_in(text: str) -> list[str]:
+        hits = automaton.iter(text) if len(automaton) else ()
+        return list(in_every_text.union(*(topics for _, topics in hits)))
+
+    @F.arrow_udf("array<string>")
+    def matched_topics(texts: pa.Array) -> pa.Array:
+        return pa.array([topics_in(text) for text in texts.to_numpy(zero_copy_only=False)], pa.list_(pa.string()))
+
+    # For an inner explode, Spark would also search each text in a filter of its own.
+    found = rows.select("run_date", F.explode_outer(matched_topics(match_text(feed))).alias("topic"))
+    return found.where(F.col("topic").isNotNull())
 
 
 def _join_keywords(rows: DataFrame, feed: Feed, listed: DataFrame) -> DataFrame:

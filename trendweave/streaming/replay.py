@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, Feed
+from trendweave.functions.dates import utc_date
 from trendweave.runtime import in_parallel
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
@@ -15,11 +16,11 @@ from trendweave.streaming.runner import wait_for
 def replay_responses(archive: Dataset, landing_folder: str, warehouse: Warehouse, deliveries: int = 3) -> None:
     """Deliver every archived response to a landing folder, in parts, and load each part as it arrives.
 
-    The load stops after each delivery and resumes from its checkpoint for the next. Deliveries follow
-    no order of time, which the load does not need.
+    The load stops after each delivery and resumes from its checkpoint for the next. Each delivery
+    holds whole days, so that no day is rewritten twice, though the load needs no particular order.
     """
     landing = Dataset(archive.spark, landing_folder, scorer=archive.scorer)
-    delivery = F.pmod(F.xxhash64("request_seq"), F.lit(deliveries))
+    delivery = F.pmod(F.unix_date(utc_date("fetched_at")), F.lit(deliveries))
 
     def replay(feed: Feed) -> None:
         for number in range(deliveries):
