@@ -24,20 +24,22 @@ def joined_text(*columns: str) -> Column:
     return F.concat_ws(" ", *(F.coalesce(column, F.lit("")) for column in columns))
 
 
-def contains_word(text: Column, keyword: str) -> Column:
-    """Whether lower-case ``text`` holds ``keyword`` without an ASCII letter or digit on either side."""
-    # The pattern starts with the keyword and then looks back, so that the search can skip ahead to it.
+def whole_word_pattern(keyword: str) -> str:
+    """A pattern for lower-case ``keyword`` without an ASCII letter or digit on either side."""
+    # It starts with the keyword and then looks back, so that the search can skip ahead to it.
     literal = re.escape(keyword)
-    return text.contains(keyword) & text.rlike(f"{literal}(?<![a-z0-9]{literal})(?![a-z0-9])")
+    return f"{literal}(?<![a-z0-9]{literal})(?![a-z0-9])"
 
 
 def contains_any(text: Column, keywords: Sequence[str], whole_words: bool = False) -> Column:
     """Whether ``text`` holds any of the keywords, which are literal text. Both are in lower case."""
 
     def matches(value: Column) -> Column:
-        return any_of(contains_word(value, word) if whole_words else value.contains(word) for word in keywords)
+        if whole_words:
+            return any_of(value.contains(word) & value.rlike(whole_word_pattern(word)) for word in keywords)
+        return F.exists(F.lit(list(keywords)), lambda word: F.contains(value, word))
 
-    # In a filter, Spark would build the text anew for every keyword. The array binds it once.
+    # Spark would build the text anew for every keyword. The array binds it once.
     return F.exists(F.array(text), matches)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
-from trendweave.functions.dates import since_midnight, utc_date, week_of
+from trendweave.functions.dates import in_trailing_days, since_midnight, utc_date, week_of
 from trendweave.functions.statistics import mean
 from trendweave.operators.relational import stack, union_all
 from trendweave.operators.relevance import flagged, if_flagged
-from trendweave.operators.series import DAY, lagged_fits, with_rolling_correlations
+from trendweave.operators.series import DAY, LOOKBACK_DAYS, lagged_fits, with_rolling_correlations
+from trendweave.tables import DAILY, conform
 
 # The daily table's correlation columns, with the counts that each relates.
 FEED_PAIRS = {
@@ -63,6 +64,17 @@ def with_feed_correlations(daily: DataFrame) -> DataFrame:
     return with_rolling_correlations(daily, FEED_PAIRS)
 
 
+def daily_table(snapshots: Snapshots, now: datetime) -> DataFrame:
+    """The rows of the daily table, stamped ``now``. The means are null unless the posts are scored."""
+    means = all(feed.measure in rows.columns for feed, rows in snapshots.items())
+    return conform(with_feed_correlations(daily_metrics(snapshots, means)), DAILY, now)
+
+
+def recent_snapshots(snapshots: Snapshots, today: date, days: int = LOOKBACK_DAYS) -> Snapshots:
+    """The snapshots that today's correlations and trends depend on."""
+    return {feed: rows.where(in_trailing_days("run_date", today, days)) for feed, rows in snapshots.items()}
+
+
 def weekly_trends(daily: DataFrame) -> DataFrame:
     """The mean counts and post-repository correlation of each week's dates, newest week first."""
     return (

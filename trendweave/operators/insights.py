@@ -77,7 +77,7 @@ def daily_report(daily: DataFrame, today: date) -> DataFrame:
         F.lit(f"AI activity on {today}"),
         *(F.format_string(f"AI-related {feed.name}: %d", feed.count_column) for feed in FEEDS),
         *_correlation_lines(places=2),
-        _reading(correlation_labels()),
+        F.when(F.coalesce(*FEED_PAIRS).isNotNull(), _reading(correlation_labels())),
     )
     counts = [feed.count_column for feed in FEEDS]
     return latest_daily_row(daily, today).select(DAY, *counts, *FEED_PAIRS, text.alias("report"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import Feed, Snapshots
-from trendweave.functions.text import any_of, contains_any, contains_word, joined_text
+from trendweave.functions.text import any_of, contains_any, joined_text, whole_word_pattern
 from trendweave.operators.relational import stack
 
 ANY_KEYWORD = "*"
@@ -56,18 +56,15 @@ def audit_keywords(snapshots: Snapshots) -> DataFrame:
 
 def _audit_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     text = F.col("text")
-    numbered = list(enumerate(feed.keywords))
-    matches = rows.select(match_text(feed).alias("text")).select(
-        *(text.contains(keyword).alias(f"part_{n}") for n, keyword in numbered),
-        *(contains_word(text, keyword).alias(f"word_{n}") for n, keyword in numbered),
+    anywhere = {keyword: f"anywhere_{n}" for n, keyword in enumerate(feed.keywords)}
+    as_word = {keyword: f"as_word_{n}" for n, keyword in enumerate(feed.keywords)}
+    matches = (
+        rows.select(match_text(feed).alias("text"))
+        .withColumns({anywhere[word]: text.contains(word) for word in feed.keywords})
+        .withColumns({as_word[word]: F.col(anywhere[word]) & text.rlike(whole_word_pattern(word)) for word in feed.keywords})
     )
-    groups = {keyword: [n] for n, keyword in numbered} | {ANY_KEYWORD: range(len(numbered))}
-    counts = [
-        F.struct(
-            F.lit(keyword).alias("keyword"),
-            F.count_if(any_of(F.col(f"part_{n}") for n in members)).alias("substring_rows"),
-            F.count_if(any_of(F.col(f"word_{n}") for n in members)).alias("whole_word_rows"),
-        )
-        for keyword, members in groups.items()
-    ]
-    return matches.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    tests = {keyword: (anywhere[keyword], as_word[keyword]) for keyword in feed.keywords}
+    tests[ANY_KEYWORD] = tuple(any_of(map(F.col, columns.values())) for columns in (anywhere, as_word))
+    counts = [F.struct(F.lit(keyword), F.count_if(part), F.count_if(whole)) for keyword, (part, whole) in tests.items()]
+    names = ("keyword", "substring_rows", "whole_word_rows")
+    return matches.agg(F.array(*counts).alias("counts")).select(F.inline("counts").alias(*names))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
-from trendweave.functions.dates import in_trailing_days
+from trendweave.operators.daily import recent_snapshots
 from trendweave.operators.relational import stack, union_all
 from trendweave.operators.relevance import match_text
 from trendweave.operators.series import DAY, LOOKBACK_DAYS, correlations_and_trends
@@ -65,8 +65,8 @@ def topic_correlations(
     snapshots: Snapshots, keywords: DataFrame, today: date, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The recent correlations and trends of every topic's three daily counts."""
-    recent = {feed: rows.where(in_trailing_days("run_date", today, days)) for feed, rows in snapshots.items()}
-    return correlations_and_trends(topic_daily_counts(recent, keywords), _PAIRS, _TRENDS, by=["topic"])
+    counts = topic_daily_counts(recent_snapshots(snapshots, today, days), keywords)
+    return correlations_and_trends(counts, _PAIRS, _TRENDS, by=["topic"])
 
 
 def _search_keywords(rows: DataFrame, feed: Feed, listed: Sequence[Row]) -> DataFrame:

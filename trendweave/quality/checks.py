@@ -1,7 +1,7 @@
 """The kinds of check.
 
-A check is a list of aggregate expressions, each of which yields one result. That lets any number of
-checks share a single scan of their table. Only a rule that brings its own query reads by itself.
+A check is an aggregate expression that yields an array of results. That lets any number of checks
+share a single scan of their table. Only a rule that brings its own query reads by itself.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 MAX_AGE_HOURS = 25
 
 RESULT_COLUMNS = ("check_name", "status", "metric_value", "threshold", "message")
+_RESULT_TYPE = (
+    "struct<check_name: string, status: string, metric_value: double, threshold: double, message: string, "
+    "min_actual: double, max_actual: double>"
+)
 
 
 def result(
@@ -37,15 +41,7 @@ def result(
     extremes: tuple[Column | None, Column | None] = (None, None),
 ) -> Column:
     """One result as a struct. Only range checks fill ``min_actual`` and ``max_actual``."""
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.lit(status).alias("status"),
-        F.lit(value).cast("double").alias("metric_value"),
-        F.lit(threshold).cast("double").alias("threshold"),
-        F.lit(message).alias("message"),
-        F.lit(extremes[0]).cast("double").alias("min_actual"),
-        F.lit(extremes[1]).cast("double").alias("max_actual"),
-    )
+    return F.struct(*map(F.lit, (name, status, value, threshold, message, *extremes))).cast(_RESULT_TYPE)
 
 
 def clock(now: datetime) -> dict[str, date]:
@@ -55,12 +51,9 @@ def clock(now: datetime) -> dict[str, date]:
 
 def measure(table: DataFrame, checks: Iterable[Check], now: datetime) -> DataFrame:
     """The results of all checks, from one aggregate over the table."""
-    results = [column for check in checks for column in check.results(table, now)]
-    # The blank result gives the array its type even if no check applies.
-    blank = result(F.lit(None).cast("string"), PASS, None, None, "")
     return (
         _with_clock(table, now)
-        .agg(F.array(blank, *results).alias("results"))
+        .agg(F.concat(_no_results(), *(check.results(table, now) for check in checks)).alias("results"))
         .select(F.inline("results"))
         .where(F.col("check_name").isNotNull())
     )
@@ -68,8 +61,8 @@ def measure(table: DataFrame, checks: Iterable[Check], now: datetime) -> DataFra
 
 class Check(ABC):
     @abstractmethod
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
-        """Aggregates over ``table``, each giving a ``result``, or null if there is nothing to judge."""
+    def results(self, table: DataFrame, now: datetime) -> Column:
+        """An aggregate over ``table`` giving an array of ``result``, with null where there is nothing to judge."""
 
 
 @dataclass(frozen=True)
@@ -78,10 +71,10 @@ class RecordCount(Check):
 
     minimum: int = 1
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
+    def results(self, table: DataFrame, now: datetime) -> Column:
         rows = F.count("*")
         message = F.format_string(f"%d rows; at least {self.minimum} expected", rows)
-        return [result("record_count", _status(rows >= self.minimum, FAIL), rows, self.minimum, message)]
+        return F.array(result("record_count", _status(rows >= self.minimum, FAIL), rows, self.minimum, message))
 
 
 @dataclass(frozen=True)
@@ -91,15 +84,18 @@ class NullPercentage(Check):
     limit: float = 10
     exempt: tuple[str, ...] = ("id", "created_at", "updated_at", "extracted_at")
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
-        return [self._of(column) for column in table.columns if column not in self.exempt]
-
-    def _of(self, column: str) -> Column:
+    def results(self, table: DataFrame, now: datetime) -> Column:
+        checked = [column for column in table.columns if column not in self.exempt]
         rows = F.count("*")
-        share = percentage(rows - F.count(_named(column)), rows)
-        message = F.format_string("%.2f%% of the values are null", share)
-        status = _status(share <= self.limit, WARNING)
-        return F.when(rows > 0, result(f"null_percentage_{column}", status, share, self.limit, message))
+
+        def judge(column: Column, filled: Column) -> Column:
+            share = percentage(rows - filled, rows)
+            name = F.format_string("null_percentage_%s", column)
+            message = F.format_string("%.2f%% of the values are null", share)
+            return F.when(rows > 0, result(name, _status(share <= self.limit, WARNING), share, self.limit, message))
+
+        counts = F.array(*(F.count(_named(column)) for column in checked)).cast("array<bigint>")
+        return F.zip_with(F.lit(checked), counts, judge)
 
 
 @dataclass(frozen=True)
@@ -109,15 +105,15 @@ class Freshness(Check):
     max_age_hours: float = MAX_AGE_HOURS
     columns: tuple[str, ...] = ("extracted_at", "created_at", "updated_at", "last_updated")
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
-        candidates = [self._of(column, now) for column in self.columns if column in table.columns]
-        return [F.coalesce(*candidates)] if candidates else []
-
-    def _of(self, column: str, now: datetime) -> Column:
-        age = hours_between(F.max(_named(column).try_cast("timestamp")), F.lit(now))
+    def results(self, table: DataFrame, now: datetime) -> Column:
+        newest = {name: F.max(_named(name).try_cast("timestamp")) for name in self.columns if name in table.columns}
+        if not newest:
+            return _no_results()
+        name = F.coalesce(*(F.when(at.isNotNull(), f"data_freshness_{column}") for column, at in newest.items()))
+        age = hours_between(F.coalesce(*newest.values()), F.lit(now))
         message = F.format_string("the newest value is %.1f hours old", age)
-        status = _status(age <= self.max_age_hours, WARNING)
-        return F.when(age.isNotNull(), result(f"data_freshness_{column}", status, age, self.max_age_hours, message))
+        found = result(name, _status(age <= self.max_age_hours, WARNING), age, self.max_age_hours, message)
+        return F.array(F.when(age.isNotNull(), found))
 
 
 @dataclass(frozen=True)
@@ -152,12 +148,12 @@ class Range(NamedCheck):
     def threshold(self) -> float:
         return 0
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
+    def results(self, table: DataFrame, now: datetime) -> Column:
         value = _named(self.column)
         outside = F.count_if(any_of([value < self.minimum, value > self.maximum]))
         message = F.format_string("%d values of %s are out of bounds", outside, F.lit(self.column))
         status = _status(outside == 0, WARNING)
-        return [result(self.check_name, status, outside, self.threshold, message, (F.min(value), F.max(value)))]
+        return F.array(result(self.check_name, status, outside, self.threshold, message, (F.min(value), F.max(value))))
 
 
 @dataclass(frozen=True)
@@ -175,12 +171,12 @@ class Distribution(NamedCheck):
     def threshold(self) -> float:
         return self.max_cv
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
+    def results(self, table: DataFrame, now: datetime) -> Column:
         value = _named(self.column)
         spread = F.try_divide(F.stddev_samp(value), mean(value))
         message = F.format_string("the deviation of %s is %.2f times its mean", F.lit(self.column), spread)
         found = result(self.check_name, _status(spread <= self.max_cv, WARNING), spread, self.max_cv, message)
-        return [F.when(spread.isNotNull() & (F.min(value) < F.max(value)), found)]
+        return F.array(F.when(spread.isNotNull() & (F.min(value) < F.max(value)), found))
 
 
 @dataclass(frozen=True)
@@ -201,7 +197,7 @@ class Rule(NamedCheck):
         if sum(form is not None for form in (self.forbids, self.aggregate, self.query)) != 1:
             raise ValueError(f"Rule {self.name} needs exactly one of forbids, aggregate and query")
 
-    def results(self, table: DataFrame, now: datetime) -> list[Column]:
+    def results(self, table: DataFrame, now: datetime) -> Column:
         """For a rule with a ``query``, ``table`` is that query's first row."""
         if self.query:
             answer = F.first(_named(table.columns[0]))
@@ -212,7 +208,7 @@ class Rule(NamedCheck):
         kind = _with_clock(table, now).agg(answer).schema[0].dataType
         status, value = self.grade(answer, kind)
         message = F.format_string("the answer is %s", answer.cast("string"))
-        return [result(self.check_name, status, value, self.threshold, message)]
+        return F.array(result(self.check_name, status, value, self.threshold, message))
 
     @abstractmethod
     def grade(self, answer: Column, kind: DataType) -> tuple[Column, Column]:
@@ -260,6 +256,10 @@ def with_broken_rules(table: DataFrame, checks: Iterable[Check], now: datetime)
     return _with_clock(table, now).withColumns(added).select(*table.columns, *added)
 
 
+def _no_results() -> Column:
+    return F.array().cast(f"array<{_RESULT_TYPE}>")
+
+
 def _with_clock(table: DataFrame, now: datetime) -> DataFrame:
     return table.withColumns({name: F.lit(at) for name, at in clock(now).items() if name not in table.columns})
 

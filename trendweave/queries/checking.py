@@ -30,7 +30,7 @@ from trendweave.quality.checks import (
 from trendweave.quality.gate import run_gate
 from trendweave.quality.suites import Suite, load_checks, load_suites, run_queries, run_suite
 from trendweave.queries.defaults import FIRST_DAY, NOW
-from trendweave.queries.overlay import overlay
+from trendweave.queries.overlay import overlay, with_daily
 from trendweave.runtime import in_parallel
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
@@ -41,28 +41,28 @@ _SNAPSHOT_TABLES = tuple(feed.table for feed in FEEDS)
 
 def dq_suite_posts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The logged results of the post snapshots' suite."""
-    return _logged_suite(overlay(Dataset(spark, data_dir), now), POSTS.table, now)
+    return _logged_suite(overlay(Dataset(spark, data_dir), scored=True), POSTS.table, now)
 
 
 def dq_suite_repos(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The logged results of the repository snapshots' suite."""
-    return _logged_suite(overlay(Dataset(spark, data_dir), now), REPOS.table, now)
+    return _logged_suite(overlay(Dataset(spark, data_dir)), REPOS.table, now)
 
 
 def dq_suite_coins(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The logged results of the coin snapshots' suite."""
-    return _logged_suite(overlay(Dataset(spark, data_dir), now), COINS.table, now)
+    return _logged_suite(overlay(Dataset(spark, data_dir)), COINS.table, now)
 
 
 def dq_suite_daily(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The logged results of the daily table's suite."""
-    return _logged_suite(overlay(Dataset(spark, data_dir), now, scored=False), DAILY, now)
+    return _logged_suite(with_daily(Warehouse.scratch(spark), Dataset(spark, data_dir).snapshots, now), DAILY, now)
 
 
 def dq_gate(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each table's verdict at the gate, and the size of the quality log once the results are in it."""
     data = Dataset(spark, data_dir)
-    warehouse = overlay(data, now)
+    warehouse = with_daily(overlay(data, scored=True), data.snapshots, now)
     warehouse.append(QUALITY_LOG, data.read(QUALITY_LOG))
     verdicts = run_gate(warehouse, load_suites(), now).verdicts()
     return verdicts.withColumn("log_rows", warehouse.read(QUALITY_LOG).agg(F.count("*")).scalar())
@@ -70,7 +70,7 @@ def dq_gate(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFram
 
 def dq_table_checks(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Whether each expected table exists and has its minimum of rows, before the first daily run."""
-    warehouse = overlay(Dataset(spark, data_dir), now, scored=False, daily=False)
+    warehouse = overlay(Dataset(spark, data_dir))
     warehouse.create(DAILY)
     expected = [
         Suite(suite.table, tuple(check for check in suite.checks if isinstance(check, RecordCount)))
@@ -178,7 +178,7 @@ def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The size and age of each snapshot table, with an alert if it is stale."""
-    return watch_freshness(overlay(Dataset(spark, data_dir), now, scored=False), now)
+    return watch_freshness(overlay(Dataset(spark, data_dir)), now)
 
 
 def monitor_quality(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -214,4 +214,4 @@ def _measured(data: Dataset, checks: Mapping[Table, Sequence[Check]]) -> DataFra
 
 def _example_rules(data: Dataset, kind: type[Rule], now: datetime) -> DataFrame:
     rules = [rule for rule in load_checks(files(__package__) / "example_rules.toml") if isinstance(rule, kind)]
-    return run_queries(overlay(data, now, scored=False), rules, now).select(*RESULT_COLUMNS)
+    return run_queries(overlay(data, PREVIOUS_REPO_SNAPSHOTS), rules, now).select(*RESULT_COLUMNS)

@@ -93,7 +93,7 @@ def flag_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each keyword matches anywhere and as a whole word, which exposes false matches."""
-    return audit_keywords(Dataset(spark, data_dir).snapshots())
+    return audit_keywords(Dataset(spark, data_dir).as_stored())
 
 
 def _staged(landing: Dataset, feed: Feed, strict: bool = False) -> DataFrame:

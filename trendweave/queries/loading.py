@@ -15,10 +15,10 @@ from trendweave.plans import load
 from trendweave.plans.census import column_census, snapshot_census
 from trendweave.plans.daily_run import run_daily
 from trendweave.queries.defaults import FIRST_DAY, NOW
-from trendweave.queries.overlay import overlay
+from trendweave.queries.overlay import overlay, with_daily
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import DAILY
+from trendweave.tables import DAILY, PREVIOUS_REPO_SNAPSHOTS, QUALITY_LOG
 
 OWNER_LEAGUE = """
     SELECT substring_index(full_name, '/', 1) AS owner,
@@ -102,7 +102,9 @@ def warehouse_sql(
     """Any parameterised SQL over the tables; by default this month's league of repository owners."""
     if parameters is None:
         parameters = {"first_day": day_of(now).replace(day=1), "last_day": day_of(now), "min_stars": 100}
-    return overlay(Dataset(spark, data_dir), now).sql(statement, parameters)
+    data = Dataset(spark, data_dir)
+    warehouse = overlay(data, QUALITY_LOG, PREVIOUS_REPO_SNAPSHOTS, scored=True)
+    return with_daily(warehouse, lambda: data.snapshots(scored=True), now).sql(statement, parameters)
 
 
 def _with_history(data: Dataset, feeds: tuple[Feed, ...] = FEEDS) -> Warehouse:

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from trendweave.feeds import FEEDS
-from trendweave.operators.daily import daily_metrics, with_feed_correlations
+from trendweave.feeds import FEEDS, Snapshots
+from trendweave.operators.daily import daily_table
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import DAILY, PREVIOUS_REPO_SNAPSHOTS, conform
+from trendweave.tables import DAILY, Table
 
 
-def overlay(data: Dataset, now: datetime, scored: bool = True, daily: bool = True) -> Warehouse:
-    """A scratch warehouse for logs and reports, with the folder's tables attached by name.
+def overlay(data: Dataset, *others: Table, scored: bool = False) -> Warehouse:
+    """A scratch warehouse for logs and reports, with the folder's snapshots and ``others`` attached.
 
     Args:
         scored: Give posts their sentiment. A job that never looks at it can do without the lexicon.
-        daily: Attach the daily table too, worked out from the snapshots as of ``now``.
     """
+    openers = {feed.table: partial(data.snapshot, feed, scored) for feed in FEEDS}
+    openers |= {table: partial(data.read, table) for table in others}
+    warehouse = Warehouse.scratch(data.spark)
+    for table, open_table in openers.items():
+        if data.has(table):
+            warehouse.attach(table.name, open_table)
+    return warehouse
 
-    def daily_table() -> DataFrame:
-        return conform(with_feed_correlations(daily_metrics(data.snapshots(scored), means=scored)), DAILY, now)
 
-    warehouse = Warehouse.scratch(data.spark)
-    for feed in FEEDS:
-        if data.has(feed.table):
-            warehouse.attach(feed.table.name, partial(data.snapshot, feed, scored))
-    if data.has(PREVIOUS_REPO_SNAPSHOTS):
-        warehouse.attach(PREVIOUS_REPO_SNAPSHOTS.name, partial(data.read, PREVIOUS_REPO_SNAPSHOTS))
-    if daily:
-        warehouse.attach(DAILY.name, daily_table)
+def with_daily(warehouse: Warehouse, open_snapshots: Callable[[], Snapshots], now: datetime) -> Warehouse:
+    """Attach the daily table too, worked out from the snapshots whenever it is read."""
+    warehouse.attach(DAILY.name, lambda: daily_table(open_snapshots(), now))
     return warehouse

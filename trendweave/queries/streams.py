@@ -52,7 +52,7 @@ def stream_community_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_coin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible coin quotes that have landed, each beside the coin's last stored price."""
     data = Dataset(spark, data_dir)
-    warehouse = overlay(data, NOW)
+    warehouse = overlay(data)
     wait_for(responses.start_coin_alerts(data, warehouse))
     return warehouse.read(responses.COIN_ALERTS)
 

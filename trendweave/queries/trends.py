@@ -12,8 +12,9 @@ from trendweave.operators import daily, insights, rankings, topics
 from trendweave.operators.series import DAY
 from trendweave.plans import reporting
 from trendweave.queries.defaults import NOW
-from trendweave.queries.overlay import overlay
+from trendweave.queries.overlay import overlay, with_daily
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import TOPIC_KEYWORDS
 
 
@@ -64,35 +65,39 @@ def ecosystem_health(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def source_record_counts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """How many rows of each feed arrived today."""
-    return rankings.source_record_counts(Dataset(spark, data_dir).snapshots(), day_of(now))
+    return rankings.source_record_counts(Dataset(spark, data_dir).as_stored(), day_of(now))
 
 
 def topic_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily matching posts, repositories and coins of every topic in the keyword table."""
     data = Dataset(spark, data_dir)
-    return topics.topic_daily_counts(data.snapshots(), data.read(TOPIC_KEYWORDS))
+    return topics.topic_daily_counts(data.as_stored(), data.read(TOPIC_KEYWORDS))
 
 
 def topic_correlations(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The 30-day correlations and trends of every topic in the keyword table."""
     data = Dataset(spark, data_dir)
-    return topics.topic_correlations(data.snapshots(), data.read(TOPIC_KEYWORDS), day_of(now))
+    return topics.topic_correlations(data.as_stored(), data.read(TOPIC_KEYWORDS), day_of(now))
 
 
 def report_daily(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Today's written report of counts and correlations, with its figures."""
-    return reporting.publish_daily_report(overlay(Dataset(spark, data_dir), now, scored=False), day_of(now))
+    return reporting.publish_daily_report(_with_recent_days(Dataset(spark, data_dir), now), day_of(now))
 
 
 def report_correlation(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The written report on whether talk, development and markets move together, with its figures."""
-    warehouse = overlay(Dataset(spark, data_dir), now, scored=False)
-    return reporting.publish_correlation_report(warehouse, day_of(now))
+    return reporting.publish_correlation_report(_with_recent_days(Dataset(spark, data_dir), now), day_of(now))
 
 
 def report_sentiment(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The written report on the last week's mood, with its figures."""
-    return reporting.publish_sentiment_report(overlay(Dataset(spark, data_dir), now), day_of(now))
+    return reporting.publish_sentiment_report(overlay(Dataset(spark, data_dir), scored=True), day_of(now))
+
+
+def _with_recent_days(data: Dataset, now: datetime) -> Warehouse:
+    recent = daily.recent_snapshots(data.snapshots(), day_of(now))
+    return with_daily(Warehouse.scratch(data.spark), lambda: recent, now)
 
 
 def _correlated_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def build_session(app_name: str = "trendweave", settings: dict[str, str] | None
     """A session for the jobs. Master, memory and parallelism are left to ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.

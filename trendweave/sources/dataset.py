@@ -95,5 +95,9 @@ class Dataset:
     def snapshots(self, scored: bool = False) -> Snapshots:
         return {feed: self.snapshot(feed, scored) for feed in FEEDS}
 
+    def as_stored(self) -> Snapshots:
+        """All feeds' snapshots with nothing added."""
+        return {feed: self.read(feed.table) for feed in FEEDS}
+
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
