@@ -16,7 +16,8 @@ TIMES += [NOW - timedelta(hours=24), NOW - timedelta(hours=25)]
 COUNTS = [-(2**31), -1, 0, 0, 1, 2, 2, 100, 101, 200, 2**31 - 1]
 PRICES = ["-1", "0", "0.00000001", "1", "1", "2.5", "999999999.9999"]
 CHANGES = ["-1000.0001", "-1000", "0", "0.0001", "1.5", "1000", "999999.9999"]
-TEXTS = ["", " ", "NA", "not very good AI", "Neural $BTC $btc bad", "said $e2 great", "machine", "learning", "é nlp\r\n🚀"]
+TEXTS = ["", " ", "NA", "not very good AI", "Neural $BTC $btc bad", "said $e2 great"]
+TEXTS += ["machine", "learning", "é nlp\r\n🚀"]
 NAMES = ["me/tool", "Me/Tool", "me/other", "you/tool/x", "noslash", "/x", ""]
 URLS = [f"https://code.example/{path}" for path in ("me/tool", "ME/other?x", "me/tool#a/b", "you/tool/x", "me", "")]
 TAGS = [[], ["a", "A", "b"], ["b", "c", None], ["c", "d", ""], ["é", " a"], ["e"]]
@@ -38,7 +39,7 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> Path:
         rows = [response(seq, chance.choice(TIMES), text) for seq, text in enumerate(bodies, start=-3)]
         return rows + chance.choices(rows, k=8)
 
-    names, numbers = ["", "007", "A", "a", "é", "robot", "🚀", "￿"], [-(2**63), -1, 0, *range(1, 14), 2**63 - 1]
+    names, numbers = ["", "007", "A", "a", "é", "robot", "🚀", "\N{REPLACEMENT CHARACTER}"], [-(2**63), -1, 0, *range(1, 14), 2**63 - 1]
     post = {"title": TEXTS, "selftext": TEXTS, "score": COUNTS, "num_comments": COUNTS, "subreddit": ["", "x", "X"]}
     repo = {"name": TEXTS[3:5], "full_name": NAMES, "description": TEXTS[:1], "language": ["", "Go"], "topics": TAGS}
     coin = {"name": TEXTS, "symbol": ["btc", "BTC", "e2", ""], "market_cap_rank": COUNTS, "market_cap": [0, 2**63 - 1]}

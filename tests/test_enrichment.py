@@ -30,10 +30,10 @@ def test_keywords_match_anywhere_in_any_case(spark):
         ("They said so", ""): True,
         ("about machine", "learning"): True,
         (None, "x" * 100_000 + "NLP"): True,
-        ("deep learnİng", None): False,
+        ("deep learn\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}ng", None): False,
         ("neural networK", None): True,
         ("Machine-learning jobs", None): False,
-        ("deep  learning", "deep learning"): False,
+        ("deep  learning", "deep\N{NO-BREAK SPACE}learning"): False,
         ("ＡＩ", None): False,
         ("a", "i"): False,
         (None, None): False,
@@ -101,7 +101,8 @@ def score_word_by_word(text):
 
 def test_scores_of_random_texts_match_a_plain_loop(spark, scorer):
     chance = random.Random(1)
-    pieces = [entry["word"] for entry in WORDS] + ["Good", "the", "é", "İ", "🚀", "'", "7"] + [" ", " ", ", ", "\n"] * 4
+    pieces = [entry["word"] for entry in WORDS] + [" ", " ", ", ", "\n"] * 4
+    pieces += ["Good", "the", "é", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "🚀", "'", "7"]
     titles = {"".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)}
     found = by_text(spark, scorer.score, [(title, None) for title in titles])
     assert found == pytest.approx({(title, None): score_word_by_word(title) for title in titles})

@@ -13,14 +13,9 @@ from trendweave.operators import coins, communities, rankings, repos
 
 def snapshots(spark, feed, columns, *rows, **constants):
     """Flagged snapshots from rows of id, day and the named columns."""
-    return frame(
-        spark,
-        feed.table,
-        [
-            {"id": id, "run_date": jan(day), "ai_related": True, **constants, **dict(zip(columns.split(), rest, strict=True))}
-            for id, day, *rest in rows
-        ],
-    )
+    shared = {"ai_related": True, **constants}
+    named = [dict(zip(["id", "day", *columns.split()], row, strict=True)) for row in rows]
+    return frame(spark, feed.table, [shared | {"run_date": jan(row.pop("day"))} | row for row in named])
 
 
 def test_rankings_put_nulls_first_and_break_ties_by_key(spark):
@@ -44,7 +39,8 @@ def test_rankings_put_nulls_first_and_break_ties_by_key(spark):
 
 
 def test_a_preview_counts_code_points(spark):
-    best = rankings.most_starred_repos(snapshots(spark, REPOS, "stars description", (1, 1, 5, "🚀" * 70), (2, 1, 4, None)))
+    rows = [(1, 1, 5, "🚀" * 70), (2, 1, 4, None)]
+    best = rankings.most_starred_repos(snapshots(spark, REPOS, "stars description", *rows))
     assert tuples_of(best, "position", "description_preview") == [(1, "🚀" * 60), (2, None)]
 
 
@@ -76,7 +72,10 @@ def test_engagement_takes_each_post_as_last_seen(spark):
         ("c", 1, "x", None, 5, 0.0, True),
         ("d", 1, "X", 9, 9, 1.0, False),
     )
-    assert tuples_of(communities.engagement(posts)) == [("X", 1, 0, 0, 0.0, None, None), ("x", 3, 3, 15, 1.0, 4.5, 0.25)]
+    assert tuples_of(communities.engagement(posts)) == [
+        ("X", 1, 0, 0, 0.0, None, None),
+        ("x", 3, 3, 15, 1.0, 4.5, 0.25),
+    ]
 
 
 def test_the_digest_lists_a_post_once_a_week_at_its_best(spark):
@@ -110,7 +109,8 @@ def test_star_growth_shares_ranks_and_skips_unknown_counts(spark):
     rows = [(1, 1, 0), (1, 4, 1), (2, 1, 5), (2, 7, 7), (2, 8, -1), (3, 1, 9), (3, 2, 4), (4, 1, 1), (4, 2, None)]
     rows += [(5, 1, 0), (5, 2, 2**31 - 1)]
     found = repos.star_growth(snapshots(spark, REPOS, "stars", *rows), jan(9))
-    assert tuples_of(found, "growth_rank", "id", "stars_gained") == [(1, 5, 2**31 - 1), (2, 1, 1), (2, 2, 2), (4, 3, -5)]
+    ranking = tuples_of(found, "growth_rank", "id", "stars_gained")
+    assert ranking == [(1, 5, 2**31 - 1), (2, 1, 1), (2, 2, 2), (4, 3, -5)]
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
@@ -144,14 +144,15 @@ def test_links_find_a_repository_by_any_of_its_names(spark):
 
 def test_coin_performance_ignores_gaps_and_impossible_prices(spark):
     rows = [("a", 1, 2), ("a", 2, 0), ("a", 3, 4), ("a", 9, 3), ("flat", 1, 1), ("flat", 2, 1), ("once", 1, 5)]
-    found = {row["id"]: row for row in rows_of(coins.performance(snapshots(spark, COINS, "current_price", *rows), jan(9)))}
+    quotes = snapshots(spark, COINS, "current_price", *rows)
+    found = {row["id"]: row for row in rows_of(coins.performance(quotes, jan(9)))}
     volatility = statistics.stdev([math.log(2), math.log(0.75)])
     assert list(found.pop("a").values()) == ["a", True, 3, 0.5, pytest.approx(volatility), 0.25]
     assert [list(row.values()) for row in found.values()] == [["flat", True, 2, 0.0, None, 0.0]]
 
 
 def test_a_mention_counts_once_for_every_coin_with_the_symbol(spark):
-    titles = [("p1", 1, "$ABC or $abc!", 0.5), ("p2", 1, "x$abc", 0.0), ("p3", 1, "$abcd abc", 1.0), ("p4", 1, None, 1.0)]
+    titles = [("p1", 1, "$ABC or $abc!", 0.5), ("p2", 1, "x$abc", 0.0), ("p3", 1, "$abcd abc", 1), ("p4", 1, None, 1)]
     quotes = [("a", 1, "Abc", 1), ("a", 2, "abc", 2), ("b", 1, "abc", 3), ("b", 3, "abc", 4)]
     found = coins.mentions(
         snapshots(spark, POSTS, "title sentiment_score", *titles),

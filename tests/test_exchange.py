@@ -17,7 +17,7 @@ from trendweave.sources.database import Database
 from trendweave.sources.reports import read_reports, write_report
 from trendweave.tables import STAGED_COIN_LINES, conform
 
-AWKWARD_TEXTS = [None, "", " ", "NA", "null", "NaN", "\\N", "007", '"', '""', "\\", "a\r\nb", "\r", "\n", "#x", "﻿x"]
+AWKWARD_TEXTS = [None, "", " ", "NA", "null", "NaN", "\\N", "007", '"', '""', "\\", "a\r\nb", "\r", "\n", "#x", "\N{BOM}x"]
 
 
 def through_csv(rows, folder):
@@ -27,7 +27,8 @@ def through_csv(rows, folder):
 
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(2)
-    texts = AWKWARD_TEXTS + ["".join(chance.choices('a ,"\\\r\n\t#\0  é🚀', k=n % 7)) for n in range(3000)]
+    characters = 'a ,"\\\r\n\t#\0\N{NO-BREAK SPACE}\N{LINE SEPARATOR}é🚀'
+    texts = AWKWARD_TEXTS + ["".join(chance.choices(characters, k=n % 7)) for n in range(3000)]
     texts.append("long, " * 100_000)
     rows = [(chance.choice(texts[:-1]), number, text) for number, text in enumerate(texts)]
     original = table_of(spark, rows, first="string", number="int", last="string")
@@ -96,7 +97,8 @@ def test_a_good_line_is_typed_and_takes_the_defaults(spark):
 
 
 def test_conforming_orders_casts_and_fills_columns(spark):
-    (row,) = rows_of(conform(table_of(spark, [(5, "x", "a")], score="bigint", extra="string", id="string"), POSTS.table, at(3)))
+    partial = table_of(spark, [(5, "x", "a")], score="bigint", extra="string", id="string")
+    (row,) = rows_of(conform(partial, POSTS.table, at(3)))
     filled = {"id": "a", "score": 5, "run_date": jan(3), "extracted_at": at(3), "ai_related": False}
     assert row == dict.fromkeys(POSTS.table.columns) | filled
 

@@ -35,8 +35,8 @@ def held_out(spark, folder, query, column, label):
     assert sorted((row["id"], row["held_out"]) for row in scored) == sorted(
         (row["id"], row["day"] >= date(2024, 1, 17)) for row in first_seen
     )
-    pairs = [(row[column], labels[row["id"]]) for row in scored if row["held_out"] and labels.get(row["id"]) is not None]
-    return zip(*pairs, strict=True)
+    judged = [row for row in scored if row["held_out"] and labels.get(row["id"]) is not None]
+    return [row[column] for row in judged], [labels[row["id"]] for row in judged]
 
 
 @pytest.mark.parametrize(("size", "least"), [("sf0.01", 0.72), ("sf0.1", 0.8)])
@@ -73,7 +73,8 @@ def test_negations_are_learned_and_held_out_labels_play_no_part(spark, tmp_path)
     assert truthful[3:] == [0, 0]
 
     (report,) = (tmp_path / "truthful" / "quality").glob("*.json")
-    expected = {"labelled_posts": 5, "balanced_accuracy": 0.75, "area_under_roc": area_under_roc(truthful, [1, 1, 0, 1, 0])}
+    area = area_under_roc(truthful, [1, 1, 0, 1, 0])
+    expected = {"labelled_posts": 5, "balanced_accuracy": 0.75, "area_under_roc": area}
     assert json.loads(report.read_text()) == pytest.approx(expected)
 
 
@@ -120,11 +121,12 @@ def test_planted_themes_are_found_among_common_words(spark):
         "energy": "solar battery turbine inverter grid".split(),
     }
     common = [f"word{a}{b}" for a in "abcdef" for b in "abcdef"]
-    posts = [{"id": "blank", "run_date": jan(1), "ai_related": True}, {"id": "off", "run_date": jan(1), "ai_related": False}]
+    posts = [{"id": id, "run_date": jan(1), "ai_related": id == "blank"} for id in ("blank", "unflagged")]
     for n in range(600):
         subject = chance.choice(list(planted))
         words = chance.sample(planted[subject], 3) + chance.choices(common, k=chance.randrange(25))
-        posts.append({"id": f"{subject} {n}", "run_date": jan(1 + n % 14), "title": " ".join(words), "ai_related": True})
+        day = jan(1 + n % 14)
+        posts.append({"id": f"{subject} {n}", "run_date": day, "title": " ".join(words), "ai_related": True})
     table = frame(spark, POSTS.table, posts)
 
     assigned, _ = themes.assign_themes(table, themes=4)

@@ -136,7 +136,8 @@ def test_author_reach_is_close_to_the_exact_count(spark, tmp_path):
     posts = [{"run_date": jan(day), "title": "ai", "author": chance.choice(authors)} for day in days]
     folder = write_inputs(tmp_path, reddit_posts=[*posts, {"run_date": jan(90), "title": "no", "author": "x"}])
 
-    exact = {(row["run_date"], row["lookback_days"]): row for row in run_sql(expected_sql("exact_author_reach"), folder)}
+    counted = run_sql(expected_sql("exact_author_reach"), folder)
+    exact = {(row["run_date"], row["lookback_days"]): row for row in counted}
     for row in rows_of(approx_author_reach(spark, str(folder))):
         truth = exact.pop((row["run_date"], row["lookback_days"]))
         assert row["post_rows"] == truth["post_rows"]

@@ -130,7 +130,8 @@ def test_suites_are_read_from_toml(tmp_path):
     path.write_text('[[suites]]\ntable = "t"\nchecks = [{ type = "range", name = "r", column = "x", minimum = 0 }]')
     assert load_suites(path) == [Suite("t", (Range("r", "x", minimum=0),))]
 
-    for check, complaint in {'type = "magic"': "Unknown check type", 'type = "sql_check", name = "n"': "exactly one"}.items():
+    mistakes = {'type = "magic"': "Unknown check type", 'type = "sql_check", name = "n"': "exactly one"}
+    for check, complaint in mistakes.items():
         path.write_text(f'[[suites]]\ntable = "t"\nchecks = [{{ {check} }}]')
         with pytest.raises(ValueError, match=complaint):
             load_suites(path)
@@ -193,7 +194,8 @@ def test_the_baseline_only_warns(spark, caplog, rows, below):
     [(21, 20, (5, "PASS")), (18, 20, (10, "WARNING")), (1, 0, (None, "WARNING")), (0, 0, (None, "PASS"))],
 )
 def test_sizes_may_differ_by_the_tolerance(spark, source, target, expected):
-    assert tuples_of(comparison.compare_tables(spark.range(source), spark.range(target))) == [(source, target, *expected)]
+    found = comparison.compare_tables(spark.range(source), spark.range(target))
+    assert tuples_of(found) == [(source, target, *expected)]
 
 
 def test_repeated_and_null_keys_count_once(spark):

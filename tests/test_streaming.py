@@ -77,9 +77,9 @@ def inputs(tmp_path):
 
 
 def test_streamed_snapshots_equal_one_batch_load(spark, inputs, warehouse):
-    landing = Dataset(spark, inputs)
-    import_snapshots(landing, warehouse)
-    drive(inputs, warehouse, response_deliveries(FEEDS), lambda: wait_for(*responses.start_snapshot_load(landing, warehouse)))
+    import_snapshots(Dataset(spark, inputs), warehouse)
+    command = ["stream-load", "--landing", str(inputs), "--warehouse", warehouse.root]
+    drive(inputs, warehouse, response_deliveries(FEEDS), lambda: main(command, spark))
     for feed in FEEDS:
         assert_as_stated(warehouse.read(feed.table), f"upsert_{feed.name}", inputs)
         assert tuples_of(warehouse.read(response_quarantine(feed)), "request_seq") == [(99,)]

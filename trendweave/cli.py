@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendweave.functions.dates import day_of, days_between
 from trendweave.plans import extract, load, monitoring, reporting
 from trendweave.plans.daily_run import run_daily
+from trendweave.quality.comparison import COMPARISON_TYPES, compare_tables
 from trendweave.quality.gate import QualityGateError, enforce_gate
 from trendweave.quality.suites import load_suites
 from trendweave.queries import catalog
@@ -89,6 +90,14 @@ def check(spark: SparkSession, warehouse: str, now: datetime, suites: Path | Non
     return enforce_gate(Warehouse(spark, warehouse), load_suites(suites), now).verdicts()
 
 
+def compare(
+    spark: SparkSession, table: str, warehouse: str, target: str | None, by: str, keys: list[str], tolerance: float
+) -> DataFrame:
+    """Reconcile a table with another, by default its copy <table>_previous. A difference only warns."""
+    tables = Warehouse(spark, warehouse)
+    return compare_tables(tables.table(table), tables.table(target or f"{table}_previous"), by, [keys], tolerance)
+
+
 def analyse(spark: SparkSession, warehouse: str, now: datetime) -> None:
     """Write the nightly reports on correlations and mood."""
     for publish_report in (reporting.publish_correlation_report, reporting.publish_sentiment_report):
@@ -143,6 +152,7 @@ _COMMANDS = (
     backfill,
     refresh,
     check,
+    compare,
     analyse,
     monitor,
     stream_load,
@@ -173,6 +183,10 @@ _ARGUMENTS = {
     "--suites": {"type": Path, "help": "a TOML file of quality suites, in place of the built-in ones"},
     "--strict": {"action": "store_true", "help": "fail if any response is rejected"},
     "--carry-on": {"action": "store_true", "help": "finish the run even if a check fails"},
+    "--target": {"help": "the table to compare with"},
+    "--by": {"choices": COMPARISON_TYPES, "default": "count"},
+    "--keys": {"nargs": "+", "default": ["id"], "help": "the key columns, for --by keys"},
+    "--tolerance": {"type": float, "default": 5, "help": "the difference in size, in percent, that still passes"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--max-lateness": {"help": "ignore log rows later than this, such as '7 days', to bound the state"},
     "--parameters": {"type": json.loads, "default": "{}", "help": "a JSON object of values for :names"},

@@ -67,7 +67,8 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
 def score(model: DataFrame, posts: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """The ``log_odds`` of label 1 for each post, after the ``keep`` columns, which must identify it."""
     evidence = F.zeroifnull(F.sum("weight")).cast("double") * F.max("damping")
-    return _features(posts, keep).join(F.broadcast(model), "feature", "left").groupBy(*keep).agg(evidence.alias("log_odds"))
+    weighted = _features(posts, keep).join(F.broadcast(model), "feature", "left")
+    return weighted.groupBy(*keep).agg(evidence.alias("log_odds"))
 
 
 def probability() -> Column:

@@ -49,6 +49,24 @@ def performance(coins: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> Dat
     )
 
 
+def market_index(coins: DataFrame, max_rise: float = 1000) -> DataFrame:
+    """The daily change of the flagged coins and of the others, each taken as one market, and its ``level``.
+
+    Coins weigh by their market cap before the day's change. The level starts from 100 and moves only on
+    loaded days. Quotes that fell by 100% or rose by more than ``max_rise`` percent are faulty and left out.
+    """
+    change, cap = F.col("price_change_24h").cast("double"), F.col("market_cap").cast("double")
+    growth = F.sum(cap) / F.sum(cap / (1 + change / 100))
+    return (
+        coins.where((cap > 0) & (change > -100) & (change <= max_rise))
+        .groupBy("ai_related", "run_date")
+        .agg(F.count("*").alias("coin_count"), F.sum(cap).alias("market_cap"), growth.alias("growth"))
+        .withColumn("change_percentage", (F.col("growth") - 1) * 100)
+        .withColumn("level", 100 * F.product("growth").over(Window.partitionBy("ai_related").orderBy("run_date")))
+        .drop("growth")
+    )
+
+
 def mentions(posts: DataFrame, coins: DataFrame) -> DataFrame:
     """For each coin and day, the posts whose title has ``$symbol``, beside its change then and next day.
 

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
 from trendweave.functions.dates import in_trailing_days, since_midnight, utc_date, week_of
-from trendweave.functions.statistics import mean
+from trendweave.functions.statistics import MIN_POINTS, mean
 from trendweave.operators.relational import stack, union_all
 from trendweave.operators.relevance import flagged, if_flagged
-from trendweave.operators.series import DAY, LOOKBACK_DAYS, lagged_fits, with_rolling_correlations
+from trendweave.operators.series import (
+    DAY,
+    LOOKBACK_DAYS,
+    lagged_fits,
+    trend,
+    with_rolling_correlations,
+    with_time_axis,
+)
 from trendweave.tables import DAILY, conform
 
 # The daily table's correlation columns, with the counts that each relates.
@@ -89,21 +96,44 @@ def weekly_trends(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_sentiment(
-    posts: DataFrame, now: datetime, days: int = MOOD_LOOKBACK_DAYS, flagged_only: bool = False
-) -> DataFrame:
-    """Mean sentiment and post counts for each recent day on which posts were extracted, in date order."""
-    recent = (flagged(posts) if flagged_only else posts).where(since_midnight("extracted_at", now, days))
+def sentiment_by_day(posts: DataFrame) -> DataFrame:
+    """The mean sentiment and the counts of the scored posts that were extracted on each ``date``."""
+    # Unscored posts are left out by the counts. A filter would make Spark score every post twice.
     has_score = F.col("sentiment_score").isNotNull()
     return (
-        recent.groupBy(utc_date("extracted_at").alias("date"))
+        posts.where(F.col("extracted_at").isNotNull())
+        .groupBy(utc_date("extracted_at").alias("date"))
         .agg(
             F.avg("sentiment_score").alias("avg_sentiment"),
             F.count_if(has_score).alias("post_count"),
             F.count_if(has_score & F.col("ai_related")).alias("ai_post_count"),
         )
         .where(F.col("post_count") > 0)
-        .orderBy("date")
+    )
+
+
+def daily_sentiment(
+    posts: DataFrame, now: datetime, days: int = MOOD_LOOKBACK_DAYS, flagged_only: bool = False
+) -> DataFrame:
+    """``sentiment_by_day`` for today, up to ``now``, and the ``days`` before it, in date order."""
+    recent = (flagged(posts) if flagged_only else posts).where(since_midnight("extracted_at", now, days))
+    return sentiment_by_day(recent).orderBy("date")
+
+
+def feed_trends(snapshots: Snapshots) -> DataFrame:
+    """The slope of each feed's flagged count per calendar day, over the days on which it was loaded.
+
+    In the daily table a day that one feed missed is a 0 for that feed, and a day that all missed
+    shortens the axis. Neither bends these slopes.
+    """
+    return (
+        with_time_axis(_loaded_days(snapshots), day="run_date", calendar=True)
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("flagged").alias("avg_flagged"),
+            F.when(F.count("*") >= MIN_POINTS, trend("flagged")).alias("trend_per_day"),
+        )
     )
 
 
@@ -128,13 +158,11 @@ def weekday_seasonality(snapshots: Snapshots) -> DataFrame:
 
     Only days on which the feed was loaded count.
     """
-    rows = stack({feed.name: table.select("run_date", "ai_related") for feed, table in snapshots.items()}, "feed")
     whole_feed = Window.partitionBy("feed")
     weekday_mean = F.col("flagged") / F.col("days")
     overall_mean = F.sum("flagged").over(whole_feed) / F.sum("days").over(whole_feed)
     return (
-        rows.groupBy("feed", "run_date")
-        .agg(F.count_if("ai_related").alias("flagged"))
+        _loaded_days(snapshots)
         .groupBy("feed", (F.weekday("run_date") + 1).alias("weekday"))
         .agg(F.count("*").alias("days"), F.sum("flagged").alias("flagged"))
         .select(
@@ -145,3 +173,9 @@ def weekday_seasonality(snapshots: Snapshots) -> DataFrame:
             F.try_divide(weekday_mean, overall_mean).alias("seasonal_index"),
         )
     )
+
+
+def _loaded_days(snapshots: Snapshots) -> DataFrame:
+    """The number of ``flagged`` rows for each ``feed`` and ``run_date`` that it has."""
+    rows = stack({feed.name: table.select("run_date", "ai_related") for feed, table in snapshots.items()}, "feed")
+    return rows.groupBy("feed", "run_date").agg(F.count_if("ai_related").alias("flagged"))

@@ -11,8 +11,15 @@ from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.functions.dates import in_trailing_days
 from trendweave.functions.statistics import MIN_POINTS, denoised
 from trendweave.functions.text import fixed_point
-from trendweave.operators.daily import FEED_PAIRS
-from trendweave.operators.series import DAY, LOOKBACK_DAYS, correlations_and_trends, trend, with_time_axis
+from trendweave.operators.daily import FEED_PAIRS, MOOD_LOOKBACK_DAYS
+from trendweave.operators.series import (
+    DAY,
+    LOOKBACK_DAYS,
+    correlations_and_trends,
+    trailing_windows,
+    trend,
+    with_time_axis,
+)
 
 # The correlations beyond which a pair of feeds earns a label.
 STRONG_POSTS_REPOS = 0.5
@@ -143,6 +150,20 @@ def sentiment_summary(days: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_insights(days: DataFrame, lookback: int = MOOD_LOOKBACK_DAYS) -> DataFrame:
+    """The level, trend and labels that the mood report would have given on each date of a series."""
+    figures = [
+        F.count("*").alias("days"),
+        F.avg("avg_sentiment").alias("avg_sentiment"),
+        trend("avg_sentiment").alias("sentiment_trend"),
+    ]
+    return (
+        trailing_windows(with_time_axis(days, day="date"), lookback, figures, day="date")
+        .where(F.col("days") >= MIN_MOOD_DAYS)
+        .withColumn("insights", sentiment_labels(F.col("avg_sentiment"), F.col("sentiment_trend")))
+    )
+
+
 def sentiment_report(days: DataFrame, today: date) -> DataFrame:
     """``sentiment_summary`` with ``insights`` and ``report``."""
     text = _lines(

@@ -60,8 +60,8 @@ def _audit_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     as_word = {keyword: f"as_word_{n}" for n, keyword in enumerate(feed.keywords)}
     matches = (
         rows.select(match_text(feed).alias("text"))
-        .withColumns({anywhere[word]: text.contains(word) for word in feed.keywords})
-        .withColumns({as_word[word]: F.col(anywhere[word]) & text.rlike(whole_word_pattern(word)) for word in feed.keywords})
+        .withColumns({anywhere[word]: text.contains(word) for word in anywhere})
+        .withColumns({as_word[word]: F.col(anywhere[word]) & text.rlike(whole_word_pattern(word)) for word in as_word})
     )
     tests = {keyword: (anywhere[keyword], as_word[keyword]) for keyword in feed.keywords}
     tests[ANY_KEYWORD] = tuple(any_of(map(F.col, columns.values())) for columns in (anywhere, as_word))

@@ -36,8 +36,8 @@ _TOKEN_BYTES = bytes(
     ord(chr(byte).lower() if chr(byte) in string.ascii_letters + "'" else " ") for byte in range(256)
 )
 
-# The only characters beyond ASCII whose lower case holds one of a-z: dotted capital I and the kelvin sign.
-_LOWER_TO_ASCII = ("İ", "K")
+# The only characters beyond ASCII whose lower case holds one of a-z.
+_LOWER_TO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 # A small general-purpose English lexicon, used where a data folder brings none.
 _STARTER_POLARITY = {

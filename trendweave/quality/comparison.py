@@ -65,6 +65,24 @@ def compare_tables(
     return compared
 
 
+def compare_values(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each other column, the keys that both tables have and those on which they disagree.
+
+    ``source`` has each key once. ``target`` may repeat one, which differs if any of its rows does.
+    """
+    compared = [column for column in source.columns if column not in key and column in target.columns]
+    ours, theirs = source.alias("ours"), target.alias("theirs")
+    by_key = (
+        ours.join(theirs, list(key))
+        .groupBy(*key)
+        .agg(*(F.bool_and(F.equal_null(f"ours.{name}", f"theirs.{name}")).alias(name) for name in compared))
+    )
+    counts = [F.struct(F.lit(name), F.count("*"), F.count_if(~F.col(name))) for name in compared]
+    return by_key.agg(F.array(*counts).alias("counts")).select(
+        F.inline("counts").alias("column_name", "shared_keys", "differing_keys")
+    )
+
+
 def compare_periods(snapshots: DataFrame, tolerance_percentage: float = 75) -> DataFrame:
     """Compare each day's snapshot with the one before it, by size and by the ids gained and lost.
 

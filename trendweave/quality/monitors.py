@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendweave.functions.dates import MICROS_PER_HOUR, hours_between, in_trailing_hours
+from trendweave.functions.dates import MICROS_PER_HOUR, hours_between, in_trailing_hours, utc_date
+from trendweave.functions.statistics import TOLERANCE
 from trendweave.operators.relational import one_row, stack, top, union_all
 from trendweave.quality.checks import FAIL, MAX_AGE_HOURS, PASS, WARNING
 from trendweave.runtime import checkpoint
@@ -92,6 +93,28 @@ def latest_results(log: DataFrame, k: int = 10) -> DataFrame:
     return top(log, [F.desc_nulls_first("check_timestamp"), "id"], k)
 
 
+def metric_drift(log: DataFrame, days: int = 14, deviations: float = 3, min_days: int = 5) -> DataFrame:
+    """The days on which a check's value strayed far from its own values of the ``days`` before.
+
+    A table that halves in size still passes its minimum; this catches it. A check is first reduced to
+    its mean per day, so its window is no longer than the calendar.
+    """
+    before = Window.partitionBy(*_CHECK).orderBy(F.unix_date("check_date")).rangeBetween(-days, -1)
+    usual = {
+        "usual_value": F.avg("metric_value").over(before),
+        "usual_deviation": F.stddev_samp("metric_value").over(before),
+        "days_compared": F.count("*").over(before),
+    }
+    allowed = deviations * F.col("usual_deviation") + TOLERANCE * (1 + F.abs("usual_value"))
+    return (
+        log.dropna(subset=[*_CHECK, "check_timestamp", "metric_value"])
+        .groupBy(*_CHECK, utc_date("check_timestamp").alias("check_date"))
+        .agg(F.avg("metric_value").alias("metric_value"))
+        .withColumns(usual)
+        .where((F.col("days_compared") >= min_days) & (F.abs(F.col("metric_value") - F.col("usual_value")) > allowed))
+    )
+
+
 def failure_streaks(log: DataFrame) -> DataFrame:
     """One row per unbroken run of failures of a check, with the time of the result that ended it.
 

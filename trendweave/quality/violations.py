@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
+from trendweave.functions.text import any_of
 from trendweave.operators.relational import stack
 from trendweave.quality.checks import FAIL, PASS, Check, RecordCount, with_broken_rules
 from trendweave.quality.suites import Suite
-from trendweave.tables import conform
+from trendweave.tables import SNAPSHOT_KEY, conform
 
 # The fewest flagged rows that one day's snapshot must have, and the mean number of comments per vote
 # from which a day of posts is implausible.
@@ -41,6 +42,15 @@ def list_violations(snapshots: Mapping[str, DataFrame], suites: Sequence[Suite],
     return stack(found, "table_name")
 
 
+def incomplete_rows(snapshots: DataFrame) -> DataFrame:
+    """The key of each snapshot row that has a null, with its ``null_columns``, to trace a null warning."""
+    is_null = {name: F.isnull(name) for name in snapshots.columns if name not in SNAPSHOT_KEY}
+    names = F.array_compact(F.array(*(F.when(missing, name) for name, missing in is_null.items())))
+    return snapshots.where(any_of(is_null.values())).select(
+        F.col("id").cast("string"), "run_date", names.alias("null_columns")
+    )
+
+
 def judge_days(snapshots: Snapshots, suites: Sequence[Suite], now: datetime) -> DataFrame:
     """Pass or fail each day's snapshot on its own, so that one bad old row fails only its day.
 

@@ -13,7 +13,7 @@ from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.functions.dates import start_of
 from trendweave.operators.relational import stack, union_all
 from trendweave.plans.monitoring import watch_freshness, watch_quality
-from trendweave.quality import comparison, monitors, profiles, violations
+from trendweave.quality import comparison, landing, monitors, profiles, violations
 from trendweave.quality.checks import (
     RESULT_COLUMNS,
     BusinessRule,
@@ -61,13 +61,18 @@ def dq_suite_daily(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 def dq_gate(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each table's verdict at the gate, and the size of the quality log once the results are in it."""
-    data = Dataset(spark, data_dir)
-    warehouse = with_daily(overlay(data, scored=True), data.snapshots, now)
-    warehouse.append(QUALITY_LOG, data.read(QUALITY_LOG))
+    warehouse = _with_quality_log(Dataset(spark, data_dir), now)
     verdicts = run_gate(warehouse, load_suites(), now).verdicts()
     return verdicts.withColumn("log_rows", warehouse.read(QUALITY_LOG).agg(F.count("*")).scalar())
 
 
+def append_quality_log(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The whole quality log after all four suites have run and added their results to it."""
+    warehouse = _with_quality_log(Dataset(spark, data_dir), now)
+    run_gate(warehouse, load_suites(), now, carry_on=True)
+    return warehouse.read(QUALITY_LOG)
+
+
 def dq_table_checks(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Whether each expected table exists and has its minimum of rows, before the first daily run."""
     warehouse = overlay(Dataset(spark, data_dir))
@@ -147,6 +152,12 @@ def dq_compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_tables(source, target, "keys", keys=[("id",), ("id", "run_date")])
 
 
+def dq_compare_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the repository snapshots differ from their earlier copy, and how often."""
+    data = Dataset(spark, data_dir)
+    return comparison.compare_values(data.read(REPOS.table), data.read(PREVIOUS_REPO_SNAPSHOTS), REPOS.table.key)
+
+
 def dq_compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts against those of the day loaded before it."""
     return comparison.compare_periods(Dataset(spark, data_dir).read(POSTS.table))
@@ -158,6 +169,18 @@ def filter_violations(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     return violations.list_violations(tables, load_suites(), now)
 
 
+def filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot rows that have nulls, and in which columns."""
+    tables = Dataset(spark, data_dir).by_name(*_SNAPSHOT_TABLES)
+    return stack({name: violations.incomplete_rows(rows) for name, rows in tables.items()}, "table_name")
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each snapshot day were loaded late, and how late."""
+    tables = Dataset(spark, data_dir).by_name(*_SNAPSHOT_TABLES)
+    return stack({name: landing.load_delays(rows) for name, rows in tables.items()}, "table_name")
+
+
 def dq_rules_by_day(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A verdict on each day of each feed, whatever the other days hold."""
     return violations.judge_days(Dataset(spark, data_dir).snapshots(), load_suites(), now)
@@ -198,11 +221,22 @@ def latest_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.latest_results(Dataset(spark, data_dir).read(QUALITY_LOG))
 
 
+def dq_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged check values that broke with their own last two weeks, whatever their status."""
+    return monitors.metric_drift(Dataset(spark, data_dir).read(QUALITY_LOG))
+
+
 def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality log's failures as incidents, with their length and time of recovery."""
     return monitors.failure_streaks(Dataset(spark, data_dir).read(QUALITY_LOG))
 
 
+def _with_quality_log(data: Dataset, now: datetime) -> Warehouse:
+    warehouse = with_daily(overlay(data, scored=True), data.snapshots, now)
+    warehouse.append(QUALITY_LOG, data.read(QUALITY_LOG))
+    return warehouse
+
+
 def _logged_suite(warehouse: Warehouse, table: Table, now: datetime) -> DataFrame:
     suites = [suite for suite in load_suites() if suite.table == table.name]
     return run_gate(warehouse, suites, now).results.select(*RESULT_COLUMNS)

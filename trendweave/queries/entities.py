@@ -117,6 +117,11 @@ def coin_performance(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return coins.performance(Dataset(spark, data_dir).snapshot(COINS), day_of(now))
 
 
+def coin_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cap-weighted index of the AI-related coins, beside one of all other coins."""
+    return coins.market_index(Dataset(spark, data_dir).snapshot(COINS))
+
+
 def coin_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that name a coin and their tone, beside its price change that day and the next."""
     data = Dataset(spark, data_dir)

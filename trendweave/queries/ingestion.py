@@ -10,6 +10,7 @@ from trendweave.feeds import COINS, FEEDS, POSTS, REPOS, Feed
 from trendweave.operators.relational import stack
 from trendweave.operators.relevance import audit_keywords, flagged
 from trendweave.plans import extract
+from trendweave.quality.landing import field_profile, rejection_rates
 from trendweave.queries.defaults import NOW
 from trendweave.runtime import in_parallel, scratch_folder
 from trendweave.sources import staged_lines
@@ -28,6 +29,18 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({feed.name: rows for feed, rows in zip(FEEDS, verdicts, strict=True)}, "feed")
 
 
+def ingest_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What skipping bad responses costs: each feed's rejected responses and accepted records by day."""
+    data = Dataset(spark, data_dir)
+    return stack({feed.name: rejection_rates(data.read(feed.responses), feed) for feed in FEEDS}, "feed")
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and kinds of value that the feeds really send, to catch a change in their format."""
+    data = Dataset(spark, data_dir)
+    return stack({feed.name: field_profile(data.read(feed.responses), feed) for feed in FEEDS}, "feed")
+
+
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed post record as CSV, with its sentiment and flag."""
     return _staged(Dataset(spark, data_dir), POSTS)

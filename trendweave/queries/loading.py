@@ -14,8 +14,10 @@ from trendweave.functions.dates import day_of, start_of
 from trendweave.plans import load
 from trendweave.plans.census import column_census, snapshot_census
 from trendweave.plans.daily_run import run_daily
+from trendweave.plans.extract import stage_extracts
 from trendweave.queries.defaults import FIRST_DAY, NOW
 from trendweave.queries.overlay import overlay, with_daily
+from trendweave.runtime import scratch_folder
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import DAILY, PREVIOUS_REPO_SNAPSHOTS, QUALITY_LOG
@@ -86,6 +88,14 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_census(second_attempt)
 
 
+def load_staged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A census of a new warehouse that was loaded from the staged CSV extracts alone."""
+    staging, warehouse = scratch_folder(spark, "staging"), Warehouse.scratch(spark)
+    stage_extracts(Dataset(spark, data_dir), staging)
+    load.load_staged(staging, warehouse)
+    return snapshot_census(warehouse)
+
+
 def backfill_missed_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The days that each feed missed, and how many rows the landed responses could fill them with."""
     data = Dataset(spark, data_dir)

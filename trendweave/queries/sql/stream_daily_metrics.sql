@@ -1,17 +1,9 @@
--- uses: extract_posts, landed_repos, extract_coins
-WITH last_records AS (
-    SELECT * FROM (
-        SELECT 'posts' AS feed, request_seq, pos, id, run_date, ai_related, sentiment_score AS amount
-        FROM extract_posts
-        UNION ALL SELECT 'repos', request_seq, pos, id::VARCHAR, run_date, ai_related, stars FROM landed_repos
-        UNION ALL SELECT 'coins', request_seq, pos, id, run_date, ai_related, price_change_24h FROM extract_coins
-    ) QUALIFY row_number() OVER (PARTITION BY feed, id, run_date ORDER BY request_seq DESC, pos DESC) = 1
-)
+-- uses: last_landed_records
 SELECT run_date AS analysis_date,
-    count(*) FILTER (ai_related AND feed = 'posts') AS reddit_ai_posts_count,
-    count(*) FILTER (ai_related AND feed = 'repos') AS github_ai_repos_count,
-    count(*) FILTER (ai_related AND feed = 'coins') AS crypto_ai_projects_count,
-    avg(amount) FILTER (ai_related AND feed = 'posts') AS avg_reddit_sentiment,
-    avg(amount) FILTER (ai_related AND feed = 'repos') AS avg_github_stars,
-    avg(amount) FILTER (ai_related AND feed = 'coins') AS avg_crypto_price_change
-FROM last_records GROUP BY run_date
+    count(*) FILTER (ai_related AND table_name = 'reddit_posts') AS reddit_ai_posts_count,
+    count(*) FILTER (ai_related AND table_name = 'github_repos') AS github_ai_repos_count,
+    count(*) FILTER (ai_related AND table_name = 'crypto_data') AS crypto_ai_projects_count,
+    avg(sentiment_score) FILTER (ai_related) AS avg_reddit_sentiment,
+    avg(stars) FILTER (ai_related) AS avg_github_stars,
+    avg(price_change_24h) FILTER (ai_related) AS avg_crypto_price_change
+FROM last_landed_records GROUP BY run_date

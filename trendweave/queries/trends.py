@@ -48,6 +48,11 @@ def sentiment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.sentiment_impact(daily_metrics(spark, data_dir))
 
 
+def source_trends(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each feed's 30-day growth per calendar day, unaffected by the days that it missed."""
+    return daily.feed_trends(daily.recent_snapshots(Dataset(spark, data_dir).snapshots(), day_of(now)))
+
+
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's weekly rhythm, so that a weekend dip is not taken for a trend."""
     return daily.weekday_seasonality(Dataset(spark, data_dir).snapshots())
@@ -58,6 +63,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return daily.daily_sentiment(Dataset(spark, data_dir).snapshot(POSTS, scored=True), now)
 
 
+def sentiment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mood of the week up to each date, with its trend and labels, over the whole history."""
+    return insights.sentiment_insights(daily.sentiment_by_day(Dataset(spark, data_dir).snapshot(POSTS, scored=True)))
+
+
 def ecosystem_health(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Today's flagged rows of each feed, with their mean sentiment, stars or price."""
     return rankings.ecosystem_health(Dataset(spark, data_dir).snapshots(scored=True), day_of(now))

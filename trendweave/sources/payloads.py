@@ -97,6 +97,17 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def raw_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Every ``record`` as a variant, with all of its keys, also those of responses that lack a required one."""
+    elements = responses.select(F.explode(_elements_of(_parse_body("variant"), feed)).alias("element"))
+    path = f"$.{feed.wrapper}" if feed.wrapper else "$"
+    return elements.select(F.try_variant_get("element", path, "variant").alias("record"))
+
+
+def _elements_of(document: Column, feed: Feed) -> Column:
+    return F.try_variant_get(document, ".".join(("$", *feed.list_path)), "array<variant>")
+
+
 def _parse_body(schema: str) -> Column:
     """The body as a value of ``schema``, or null if it is not exactly one such JSON document."""
     # Spark's parser stops after the first value, and reads a lone object as an array of one. Within
@@ -114,8 +125,8 @@ def _parse_body(schema: str) -> Column:
 def _diagnose(feed: Feed) -> Column:
     """Why a body does not fit the declared schema. Only such bodies are parsed a second time."""
     document = _parse_body("variant")
-    elements = F.try_variant_get(document, ".".join(("$", *feed.list_path)), "array<variant>")
-    return F.when(document.isNull(), UNPARSABLE).when(elements.isNull(), NO_LIST).otherwise(MISSING_KEY)
+    no_list = _elements_of(document, feed).isNull()
+    return F.when(document.isNull(), UNPARSABLE).when(no_list, NO_LIST).otherwise(MISSING_KEY)
 
 
 def _is_list(field: Field, feed: Feed) -> bool:
