@@ -39,7 +39,8 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> Path:
         rows = [response(seq, chance.choice(TIMES), text) for seq, text in enumerate(bodies, start=-3)]
         return rows + chance.choices(rows, k=8)
 
-    names, numbers = ["", "007", "A", "a", "é", "robot", "🚀", "\N{REPLACEMENT CHARACTER}"], [-(2**63), -1, 0, *range(1, 14), 2**63 - 1]
+    names = ["", "007", "A", "a", "é", "robot", "🚀", "\N{REPLACEMENT CHARACTER}"]
+    numbers = [-(2**63), -1, 0, *range(1, 14), 2**63 - 1]
     post = {"title": TEXTS, "selftext": TEXTS, "score": COUNTS, "num_comments": COUNTS, "subreddit": ["", "x", "X"]}
     repo = {"name": TEXTS[3:5], "full_name": NAMES, "description": TEXTS[:1], "language": ["", "Go"], "topics": TAGS}
     coin = {"name": TEXTS, "symbol": ["btc", "BTC", "e2", ""], "market_cap_rank": COUNTS, "market_cap": [0, 2**63 - 1]}

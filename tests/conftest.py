@@ -10,7 +10,7 @@ from trendweave.sources.warehouse import Warehouse
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01",
+        default="sf0.01,awkward",
         help="where to compare queries with their SQL: folders under TEST_DATA_DIR, 'awkward' or 'empty', with commas",
     )
 

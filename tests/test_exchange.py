@@ -17,7 +17,8 @@ from trendweave.sources.database import Database
 from trendweave.sources.reports import read_reports, write_report
 from trendweave.tables import STAGED_COIN_LINES, conform
 
-AWKWARD_TEXTS = [None, "", " ", "NA", "null", "NaN", "\\N", "007", '"', '""', "\\", "a\r\nb", "\r", "\n", "#x", "\N{BOM}x"]
+AWKWARD_TEXTS = [None, "", " ", "NA", "null", "NaN", "\\N", "007"]
+AWKWARD_TEXTS += ['"', '""', "\\", "a\r\nb", "\r", "\n", "#x", "\N{BOM}x"]
 
 
 def through_csv(rows, folder):

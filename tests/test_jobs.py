@@ -152,7 +152,7 @@ def test_a_failed_check_ends_the_run_but_keeps_the_loads_and_the_log(spark, inpu
 
 def test_a_strict_extraction_quarantines_and_then_fails(spark, inputs, tmp_path):
     staging = tmp_path / "staging"
-    assert run(spark, "stage", landing=inputs, staging=staging, strict=True) == 1
+    assert run(spark, "stage", landing=inputs, staging=staging, strict="coins") == 1
     assert Warehouse(spark, staging).read(response_quarantine(COINS)).count() == 1
     assert not (staging / COINS.name).exists()
 

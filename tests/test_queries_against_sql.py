@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_data import write_awkward_inputs
@@ -24,8 +26,19 @@ def folder(request, data_root, tmp_path_factory):
     return data_root / request.param
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, folder):
+    """The selected queries' rows, to come. Tables this small leave the cores idle, so several run at once."""
+
+    def answer(name):
+        return rows_of(catalog()[name](spark, str(folder)).drop(*FREE_TEXT_COLUMNS))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(answer, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, folder, name):
-    expected = run_sql(expected_sql(name), folder)
-    actual = catalog()[name](spark, str(folder)).drop(*FREE_TEXT_COLUMNS)
-    assert_same_rows(rows_of(actual), expected, ordered=name in ORDERED)
+def test_query_matches_its_sql(folder, answers, name):
+    assert_same_rows(answers[name].result(), run_sql(expected_sql(name), folder), ordered=name in ORDERED)

@@ -109,6 +109,12 @@ def test_tag_families_equal_those_from_comparing_all_pairs(spark, tag_lists, min
     )
 
 
+def test_copies_of_a_repository_stuffed_with_tags_do_not_yield_their_pairs(spark):
+    stuffed = [f"t{n}" for n in range(30_000)]
+    found = tag_families(repos_with(spark, [stuffed, stuffed, stuffed[::2], ["other"]]))
+    assert tuples_of(found.select("family", "family_size").distinct()) == [("other", 1), ("t0", 30_000)]
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_spread_relevance_equals_a_plain_iteration(spark, tag_lists, max_broadcast_bytes):
     carriers = carriers_of(tag_lists)

@@ -143,3 +143,22 @@ def test_one_failing_query_stops_the_others(spark, inputs, warehouse):
     with pytest.raises(Exception, match="the sink is gone"):
         wait_for(endless, start(log, "failing", warehouse, fail, every=None))
     assert not endless.isActive
+
+
+def test_responses_saved_as_files_are_read_and_streamed(spark, tmp_path, warehouse):
+    saved = tmp_path / "post_payloads.json"
+    saved.mkdir()
+    for seq, title in {10: "later\nand excellent", 9: "earlier"}.items():
+        text = body(POSTS, post_record("a", title=title, score=seq)).replace(", ", ",\n")
+        (saved / f"{seq}-{at(2, seq).timestamp():.0f}.json").write_text(text)
+
+    landing = Dataset(spark, tmp_path, max_bytes_per_batch=1)
+    (query,) = responses.start_snapshot_load(landing, warehouse, feeds=[POSTS])
+    wait_for(query)
+    assert len(query.recentProgress) == 2
+    loaded = tuples_of(warehouse.read(POSTS.table), "title", "extracted_at", "score", "sentiment_score")
+    assert loaded == [("earlier", at(2, 9), 10, 1.0)]
+
+    (saved / "notes.txt").write_text("{}")
+    with pytest.raises(Exception, match="notes.txt is not called"):
+        landing.read(POSTS.responses).collect()

@@ -101,7 +101,7 @@ def test_inserting_missing_rows_leaves_stored_ones_alone(spark, warehouse):
 def test_an_empty_table_and_an_absent_date_have_the_declared_schema(warehouse):
     assert not warehouse.exists("notes")
     warehouse.create(NOTES)
-    for rows in (warehouse.read(NOTES), warehouse.read(NOTES, [jan(1)])):
+    for rows in (warehouse.read(NOTES), warehouse.read(NOTES, [jan(1)]), warehouse.table("notes")):
         assert (rows.count(), dict(rows.dtypes)) == (0, NOTES.columns)
 
 

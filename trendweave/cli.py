@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.dates import day_of, days_between
 from trendweave.plans import extract, load, monitoring, reporting
 from trendweave.plans.daily_run import run_daily
@@ -50,7 +51,7 @@ def daily(
     now: datetime,
     since: datetime | None,
     suites: Path | None,
-    strict: bool,
+    strict: list[Feed],
     carry_on: bool,
 ) -> None:
     """Load the landed responses, check the warehouse and write the daily report."""
@@ -58,7 +59,7 @@ def daily(
     run_daily(source, target, now, suites=load_suites(suites), since=since, strict=strict, carry_on=carry_on)
 
 
-def stage(spark: SparkSession, landing: str, staging: str, strict: bool) -> DataFrame:
+def stage(spark: SparkSession, landing: str, staging: str, strict: list[Feed]) -> DataFrame:
     """Extract the landed responses to CSV and summarise them, without loading anything."""
     extract.stage_extracts(Dataset(spark, landing), staging, strict)
     return extract.summarize_staged(spark, staging)
@@ -169,6 +170,13 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _feed(name: str) -> Feed:
+    by_name = {feed.name: feed for feed in FEEDS}
+    if name not in by_name:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(by_name)}")
+    return by_name[name]
+
+
 # How each parameter of a command is given. Names without dashes are positional.
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
@@ -181,7 +189,7 @@ _ARGUMENTS = {
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "required": True},
     "--suites": {"type": Path, "help": "a TOML file of quality suites, in place of the built-in ones"},
-    "--strict": {"action": "store_true", "help": "fail if any response is rejected"},
+    "--strict": {"type": _feed, "nargs": "+", "default": [], "help": "fail on any rejected response of these feeds"},
     "--carry-on": {"action": "store_true", "help": "finish the run even if a check fails"},
     "--target": {"help": "the table to compare with"},
     "--by": {"choices": COMPARISON_TYPES, "default": "count"},

@@ -29,7 +29,7 @@ def parse_number(text: Column, kind: str, rounded: bool = True) -> Column:
     nearest = text.try_cast("decimal(19,0)")
     if not rounded:
         nearest = F.when(nearest == text.try_cast("decimal(38,19)"), nearest)
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(kind), nearest.try_cast(kind)))
+    return F.when(text.rlike(_NUMBER), nearest.try_cast(kind))
 
 
 def parse_instant(text: Column) -> Column:

@@ -93,7 +93,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
     recall = F.try_divide(F.sum("true_positives"), positives)
     specificity = F.try_divide(F.sum("true_negatives"), negatives)
     well_ordered = F.sum(F.col("positives") * (F.col("below") + F.col("negatives") / 2))
-    return with_running_total(by_score, [], "polarity", "negatives", block_width=1e-4).agg(
+    return with_running_total(by_score, [], "polarity", "negatives", block_width=0.005).agg(
         F.zeroifnull(positives + negatives).cast("bigint").alias("labelled_posts"),
         ((recall + specificity) / 2).alias("balanced_accuracy"),
         F.try_divide(well_ordered, positives * negatives).alias("area_under_roc"),
@@ -107,20 +107,17 @@ def learn_and_score(posts: DataFrame, labels: DataFrame, label: str, held_out_fr
     training and serve to measure the model. The model is saved as ``model`` in the new ``folder`` and
     its measures as ``quality``; scores come from the saved model.
     """
-    first_seen = earliest_snapshot(posts).select(
-        "id", (F.col("run_date") >= held_out_from).alias("held_out"), *POSTS.text_columns
-    )
+    held_out = F.col("run_date") >= held_out_from
     known = labels.select("id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
-    labelled = checkpoint(first_seen.join(known, "id", "left"))
+    save_model(train(earliest_snapshot(posts.where(~held_out).join(known, "id"))), f"{folder}/model")
 
-    save_model(train(labelled.where(~F.col("held_out")).dropna(subset="label")), f"{folder}/model")
     model = load_model(posts.sparkSession, f"{folder}/model")
-    scored = checkpoint(score(model, labelled, ["id", "held_out", "label"]))
+    scored = checkpoint(score(model, earliest_snapshot(posts).withColumn("held_out", held_out), ["id", "held_out"]))
 
-    quality = checkpoint(evaluate(scored.where("held_out").dropna(subset="label")))
+    quality = checkpoint(evaluate(scored.where("held_out").join(known, "id")))
     quality.write.json(f"{folder}/quality", ignoreNullFields=False)
     logger.info("Held-out quality of the %s model: %s", label, quality.first().asDict())
-    return scored.drop("label")
+    return scored
 
 
 def _features(posts: DataFrame, keep: Sequence[str]) -> DataFrame:

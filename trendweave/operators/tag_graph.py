@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendweave.functions.text import tag_set
 from trendweave.operators.components import component_roots
 from trendweave.operators.relational import join_summary, latest_snapshot
-from trendweave.runtime import checkpoint
+from trendweave.runtime import cached, checkpoint
 
 # Tag values are broadcast while they take no more than this, and joined by a shuffle beyond it.
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -24,9 +24,7 @@ def spread_relevance(
     every repository then mixes its flag, by the share ``retained``, with the mean of its tags. One
     without tags keeps its flag. Repositories meet only through tags, never in pairs.
     """
-    carried = checkpoint(
-        latest_snapshot(repos).select("id", "ai_related", F.explode_outer(tag_set("topics")).alias("tag"))
-    )
+    carried = latest_snapshot(repos).select("id", "ai_related", F.explode_outer(tag_set("topics")).alias("tag"))
     base = F.col("ai_related").cast("double")
 
     def tag_values(scored: DataFrame) -> DataFrame:
@@ -35,17 +33,16 @@ def spread_relevance(
     def mixed(mean_of_tags: Column) -> Column:
         return retained * base + (1 - retained) * F.coalesce(mean_of_tags, base)
 
-    values = tag_values(carried.withColumn("score", base))
-    size = values.agg(F.sum(F.octet_length("tag") + _BYTES_PER_ENTRY)).first()[0] or 0
-
-    def with_values(current: DataFrame) -> DataFrame:
+    # The cached rows stay partitioned by repository, so a step that broadcasts shuffles only the tags' sums.
+    with cached(carried):
+        values = tag_values(carried.withColumn("score", base))
+        size = values.agg(F.sum(F.octet_length("tag") + _BYTES_PER_ENTRY)).first()[0] or 0
         strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
-        return carried.join(current.hint(strategy), "tag", "left")
-
-    for _ in range(steps - 1):
         score = mixed(F.avg("value").over(Window.partitionBy("id")))
-        values = tag_values(with_values(values).withColumn("score", score))
-    return with_values(values).groupBy("id", "ai_related").agg(mixed(F.avg("value")).alias("relevance"))
+        for _ in range(steps - 1):
+            values = tag_values(carried.join(values.hint(strategy), "tag", "left").withColumn("score", score))
+        valued = carried.join(values.hint(strategy), "tag", "left")
+        return checkpoint(valued.groupBy("id", "ai_related").agg(mixed(F.avg("value")).alias("relevance")))
 
 
 def tag_families(repos: DataFrame, min_overlap: float = 0.25) -> DataFrame:
@@ -57,13 +54,27 @@ def tag_families(repos: DataFrame, min_overlap: float = 0.25) -> DataFrame:
     tagged = latest_snapshot(repos).select("id", tag_set("topics").alias("tags"))
     repo = F.struct(F.size("tags").alias("width"), "id")
     carried = checkpoint(tagged.select(repo.alias("repo"), F.explode("tags").alias("tag")))
-    tags = checkpoint(carried.groupBy("tag").agg(F.count("*").alias("repo_count"), F.max("repo").alias("widest")))
-    roots = component_roots(_links(carried, tags, min_overlap)).toDF("tag", "family")
-    members = tags.join(roots, "tag", "left").withColumn("family", F.coalesce("family", "tag"))
+    tags = checkpoint(_describe_tags(carried))
+    links = _links(carried, tags.where(F.col("tag") == F.col("twin")), min_overlap)
+    roots = component_roots(links).toDF("twin", "family")
+    members = tags.join(roots, "twin", "left").withColumn("family", F.coalesce("family", "twin"))
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return join_summary(members, sizes, ["family"]).select("tag", "repo_count", "family", "family_size")
 
 
+def _describe_tags(carried: DataFrame) -> DataFrame:
+    """Each tag's ``repo_count``, its ``widest`` repository, and the smallest ``twin`` with the very same ones.
+
+    Twins have the same links, so one can stand for all. They are told by a 128-bit hash of their repositories.
+    """
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "repo")) for half in (0, 1)))
+    tags = carried.groupBy("tag").agg(
+        F.count("*").alias("repo_count"), F.max("repo").alias("widest"), fingerprint.alias("fingerprint")
+    )
+    same_repos = ["repo_count", "widest", "fingerprint"]
+    return join_summary(tags, tags.groupBy(*same_repos).agg(F.min("tag").alias("twin")), same_repos)
+
+
 def _links(carried: DataFrame, tags: DataFrame, min_overlap: float) -> DataFrame:
     """Enough of the links between tags to give exactly the families that all of them would.
 

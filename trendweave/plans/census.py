@@ -16,7 +16,8 @@ _CHECKSUM_COLUMNS = {POSTS: "score", REPOS: "stars", COINS: "market_cap_rank"}
 
 def column_census(warehouse: Warehouse) -> DataFrame:
     """One row per table and column, with its type and how many of the table's rows fill it."""
-    return stack({table.name: _describe(warehouse.read(table)) for table in WAREHOUSE_TABLES}, "table_name")
+    names = [table.name for table in WAREHOUSE_TABLES]
+    return stack({name: _describe(warehouse.table(name)) for name in names}, "table_name")
 
 
 def snapshot_census(warehouse: Warehouse) -> DataFrame:

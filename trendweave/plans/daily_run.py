@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
+from trendweave.feeds import Feed
 from trendweave.functions.dates import day_of
 from trendweave.plans.load import load_snapshots, refresh_daily, set_up
 from trendweave.plans.reporting import publish_daily_report
@@ -23,7 +24,7 @@ def run_daily(
     *,
     suites: Sequence[Suite] | None = None,
     since: datetime | None = None,
-    strict: bool = False,
+    strict: Collection[Feed] = (),
     carry_on: bool = False,
 ) -> GateOutcome:
     """Merge the landed responses, refresh the daily table, check the warehouse and write the report.
@@ -33,7 +34,7 @@ def run_daily(
     Args:
         suites: The quality suites, by default the built-in ones.
         since: Read only the responses fetched from this time on.
-        strict: Stop if any response is rejected.
+        strict: The feeds for which a rejected response stops the run.
         carry_on: Run every suite and write the report even if a check fails.
 
     Raises:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -115,8 +115,9 @@ def stage_extract(landing: Dataset, feed: Feed, staging: str, strict: bool = Fal
     return read_extract(landing.spark, feed, staging)
 
 
-def stage_extracts(landing: Dataset, staging: str, strict: bool = False) -> None:
-    in_parallel(landing.spark, lambda feed: stage_extract(landing, feed, staging, strict), FEEDS)
+def stage_extracts(landing: Dataset, staging: str, strict: Collection[Feed] = ()) -> None:
+    """Stage all feeds side by side. Those in ``strict`` raise if any of their responses is rejected."""
+    in_parallel(landing.spark, lambda feed: stage_extract(landing, feed, staging, feed in strict), FEEDS)
 
 
 def read_extract(spark: SparkSession, feed: Feed, staging: str) -> DataFrame:

@@ -63,15 +63,18 @@ def load_snapshots(
     warehouse: Warehouse,
     feeds: Sequence[Feed] = FEEDS,
     since: datetime | None = None,
-    strict: bool = False,
+    strict: Collection[Feed] = (),
 ) -> set[date]:
-    """Load the feeds side by side, from all landed responses or from those fetched ``since`` a time."""
+    """Load the feeds side by side, from all landed responses or from those fetched ``since`` a time.
+
+    A feed in ``strict`` is not loaded, and raises, if any of its responses is rejected.
+    """
 
     def load_feed(feed: Feed) -> frozenset[date]:
         responses = landing.read(feed.responses)
         if since is not None:
             responses = responses.where(F.col("fetched_at") >= since)
-        return load_responses(responses, feed, landing, warehouse, strict)
+        return load_responses(responses, feed, landing, warehouse, feed in strict)
 
     return set().union(*in_parallel(warehouse.spark, load_feed, feeds))
 
@@ -95,7 +98,7 @@ def refresh_daily(warehouse: Warehouse, now: datetime, changed: Collection[date]
     Given the days that ``changed``, only those and the days without a row are measured again, so the
     cost does not grow with the history. Correlations are redone from the daily table itself.
     """
-    warehouse.create(DAILY, *(feed.table for feed in FEEDS))
+    warehouse.create(DAILY)
     stored = warehouse.read(DAILY)
     due = set().union(*(warehouse.partitions(feed.table) for feed in FEEDS))
     if changed is not None:

@@ -1,4 +1,4 @@
-"""The six-hourly monitors. They raise alerts as log warnings and never fail."""
+"""The six-hourly monitors. Their alerts are log warnings and do not fail the job."""
 
 from __future__ import annotations
 

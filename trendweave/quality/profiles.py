@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -34,15 +35,17 @@ def clip_outliers(snapshots: DataFrame, column: str, deviations: float = 3) -> D
     state is two bounds per day. That is no larger than the calendar, and is broadcast to a histogram of
     the values; the snapshots are read once and a large day is never gathered in one task.
     """
+    if deviations < 1:
+        raise ValueError("Clipping at less than one deviation could drop all of a day's values")
     histogram = checkpoint(
         snapshots.where(F.col(column).isNotNull())
         .groupBy("run_date", F.col(column).cast(_PERCENTAGE).alias("value"))
         .agg(F.count("*").cast(_COUNT).alias("times"))
     )
     bounded = histogram.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    finished = []
+    clip, finished = _clipping_pass(deviations), []
     for passes in count():
-        days = checkpoint(_clip_once(bounded, deviations).withColumn("rounds", F.lit(passes)))
+        days = checkpoint(clip(bounded).withColumn("rounds", F.lit(passes)))
         finished.append(days.where("settled"))
         unsettled = days.where(~F.col("settled")).select("run_date", "low", "high")
         if unsettled.isEmpty():
@@ -53,11 +56,11 @@ def clip_outliers(snapshots: DataFrame, column: str, deviations: float = 3) -> D
     )
 
 
-def _clip_once(bounded: DataFrame, deviations: float) -> DataFrame:
-    """Describe each day's values within ``low`` and ``high``, and narrow those bounds."""
+def _clipping_pass(deviations: float) -> Callable[[DataFrame], DataFrame]:
+    """A step that describes each day's values within ``low`` and ``high``, and narrows those bounds."""
     value, times = F.col("value"), F.col("times")
     kept = value.between(F.col("low"), F.col("high"))
-    described = bounded.groupBy("run_date", "low", "high").agg(
+    description = (
         F.sum(F.when(kept, times)).cast("bigint").alias("kept_count"),
         F.sum(F.when(~kept, times).otherwise(0)).cast("bigint").alias("outlier_count"),
         F.sum(F.when(kept, value * times)).cast(_SUM).alias("total"),
@@ -79,4 +82,9 @@ def _clip_once(bounded: DataFrame, deviations: float) -> DataFrame:
         "high": F.least("high", average + reach),
     }
     settled = (F.col("kept_min") >= F.col("low")) & (F.col("kept_max") <= F.col("high"))
-    return described.withColumns(narrowed).withColumn("settled", F.coalesce(settled, F.lit(True)))
+
+    def clip(bounded: DataFrame) -> DataFrame:
+        described = bounded.groupBy("run_date", "low", "high").agg(*description)
+        return described.withColumns(narrowed).withColumn("settled", settled)
+
+    return clip

@@ -95,8 +95,8 @@ def dq_null_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each table's age by its best time column, and that of the coin quotes by their own time."""
     tables = Dataset(spark, data_dir).by_name(*_SNAPSHOT_TABLES, PREVIOUS_REPO_SNAPSHOTS, QUALITY_LOG)
-    tables["coin_quotes"] = tables[COINS.table.name].drop("extracted_at")
     ages = {name: measure(rows, [Freshness()], now) for name, rows in tables.items()}
+    ages["coin_quotes"] = measure(tables[COINS.table.name], [Freshness(columns=("last_updated",))], now)
     return stack(ages, "table_name").select("table_name", *RESULT_COLUMNS)
 
 

@@ -6,28 +6,29 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendweave.feeds import FEEDS, Feed, Snapshots
+from trendweave.feeds import FEEDS, RESPONSE_COLUMNS, Feed, Snapshots
 from trendweave.operators.relevance import flag
 from trendweave.operators.sentiment import SentimentScorer, starter_lexicon
 from trendweave.sources.files import Files
+from trendweave.sources.payloads import from_response_files
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import LEXICON, Table
 
 logger = logging.getLogger(__name__)
 
-# The most input that one micro-batch takes, unless a number of files is given.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 class Dataset:
     """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder, read with declared schemas.
 
+    Responses may instead lie in a folder ``<name>.json``, one file each; see ``from_response_files``.
     Exported snapshots lack the flag and the sentiment, which are added as they are read. The folder
     may also be a warehouse, whose stored flags and scores are then used as they are.
 
     Args:
         scorer: Scores the posts, in place of the folder's lexicon.
-        files_per_batch: How many files a stream over one of the tables takes at a time.
+        max_bytes_per_batch: How much of a table a stream takes at a time. The rest waits for the next batch.
     """
 
     def __init__(
@@ -35,12 +36,12 @@ class Dataset:
         spark: SparkSession,
         folder: str,
         scorer: SentimentScorer | None = None,
-        files_per_batch: int | None = None,
+        max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._scorer = scorer
-        self._files_per_batch = files_per_batch
+        self._max_bytes_per_batch = max_bytes_per_batch
         self._files = Files(spark)
         self._as_warehouse = Warehouse(spark, folder)
 
@@ -48,25 +49,24 @@ class Dataset:
         return f"{self.folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
-        return self._files.exists(self.path(table)) or self._as_warehouse.exists(table.name)
+        return self._is_exported(table) or self._is_raw(table) or self._as_warehouse.exists(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is stored."""
-        if not self._files.exists(self.path(table)) and self._as_warehouse.exists(table.name):
+        if self._is_raw(table):
+            return from_response_files(self.spark.read, self._raw_path(table))
+        if not self._is_exported(table) and self._as_warehouse.exists(table.name):
             return self._as_warehouse.read(table)
         return self.spark.read.schema(table.exported_schema).parquet(self.path(table))
 
     def stream(self, table: Table) -> DataFrame:
         """A table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(table.exported_schema)
-        if self._files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A file that is moved in keeps its old modification time and must not be skipped for it.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self._max_bytes_per_batch, maxFileAge="36500d")
+        if self._is_raw(table):
+            return from_response_files(reader, self._raw_path(table))
         # As a pattern the path may name a single file, or one that does not exist yet.
-        return reader.parquet(f"{self.folder}/{{{table.name}}}.parquet")
+        return reader.schema(table.exported_schema).parquet(f"{self.folder}/{{{table.name}}}.parquet")
 
     @property
     def scorer(self) -> SentimentScorer:
@@ -75,12 +75,6 @@ class Dataset:
             self._scorer = SentimentScorer(self._lexicon())
         return self._scorer
 
-    def _lexicon(self) -> DataFrame:
-        if self.has(LEXICON):
-            return self.read(LEXICON)
-        logger.warning("%s has no %s; using the built-in lexicon", self.folder, LEXICON.name)
-        return starter_lexicon(self.spark)
-
     def scored(self, posts: DataFrame) -> DataFrame:
         """``posts`` with a ``sentiment_score``. Scoring is the dearest step, so narrow them down first."""
         return posts if "sentiment_score" in posts.columns else self.scorer.score(posts)
@@ -101,3 +95,18 @@ class Dataset:
 
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
+
+    def _is_exported(self, table: Table) -> bool:
+        return self._files.exists(self.path(table))
+
+    def _is_raw(self, table: Table) -> bool:
+        return table.columns == RESPONSE_COLUMNS and self._files.exists(self._raw_path(table))
+
+    def _raw_path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.json"
+
+    def _lexicon(self) -> DataFrame:
+        if self.has(LEXICON):
+            return self.read(LEXICON)
+        logger.warning("%s has no %s; using the built-in lexicon", self.folder, LEXICON.name)
+        return starter_lexicon(self.spark)

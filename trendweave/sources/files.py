@@ -1,10 +1,10 @@
-"""Folder operations on whichever Hadoop file system a path names: local, HDFS or an object store."""
+"""Files and folders on whichever Hadoop file system a path names: local, HDFS or an object store."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,19 @@ class Files:
         system, location = self._open(path)
         system.mkdirs(location)
 
+    def write_new_text(self, path: str, text: str) -> None:
+        """Create a small file. It appears whole or not at all."""
+        system, location = self._open(path)
+        draft = location.suffix(f".{uuid.uuid4().hex}")
+        with closing(system.create(draft)) as stream:
+            stream.write(text.encode())
+        system.rename(draft, location)
+
+    def read_text(self, path: str) -> str:
+        system, location = self._open(path)
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
     @contextmanager
     def working_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent``. It is removed if the block succeeds and left if it fails."""

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trendweave.feeds import SIGHTING_ORDER, Feed, Field
 from trendweave.functions.dates import utc_date
@@ -22,6 +23,8 @@ from trendweave.functions.text import all_of
 
 ACCEPTED, UNPARSABLE, NO_LIST, MISSING_KEY = "accepted", "unparsable", "no_list", "missing_key"
 
+_FILE_NAME = r"\A(\d+)-(\d+)\.json\z"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,6 +32,24 @@ _STRICT_JSON = {
 }
 
 
+def from_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Responses that were saved as they came, in files called ``<request_seq>-<epoch seconds>.json``.
+
+    A file of any other name raises, because its records could be neither ordered nor dated.
+    """
+    name = F.col("_metadata.file_name")
+
+    def part(group: int) -> Column:
+        complaint = F.raise_error(F.format_string("%s is not called <request_seq>-<epoch seconds>.json", name))
+        return F.when(name.rlike(_FILE_NAME), F.regexp_extract(name, _FILE_NAME, group)).otherwise(complaint)
+
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        part(1).cast("bigint").alias("request_seq"),
+        F.timestamp_seconds(part(2).cast("bigint")).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def body_schema(feed: Feed) -> str:
     """The declared schema of a feed's responses.
 

@@ -6,6 +6,7 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import threading
@@ -20,11 +21,12 @@ from trendweave.operators.merge import merge
 from trendweave.operators.relational import one_row
 from trendweave.runtime import scratch_folder
 from trendweave.sources.files import Files
-from trendweave.tables import WAREHOUSE_TABLES, Table
+from trendweave.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_DECLARED = {table.name: table for table in WAREHOUSE_TABLES}
+# The file in which a table keeps its schema, so that it is typed even while it is empty.
+_DEFINITION = "_table.json"
 
 # Marks within a backup: all of its rows are written, and it is no longer needed.
 _COMPLETE, _SETTLED = "complete", "settled"
@@ -59,11 +61,17 @@ class Warehouse:
         self._attached[name] = open_table
 
     def create(self, *tables: Table) -> None:
-        """Create the tables unless they exist, and undo any rewrite of them that was cut short."""
+        """Create the tables unless they exist, and undo any rewrite of them that was cut short.
+
+        Only a table's writer may call this, as it cannot tell a dead rewrite from a running one.
+        """
         for table in tables:
             if table.name in self._attached:
                 raise ValueError(f"{table.name} is attached from elsewhere and cannot be written")
-            self._files.make_folder(self.path(table.name))
+            definition = f"{self.path(table.name)}/{_DEFINITION}"
+            if not self._files.exists(definition):
+                layout = {"columns": dict(table.columns), "partition": table.partition}
+                self._files.write_new_text(definition, json.dumps(layout, indent=2))
             self._restore_backups(table)
 
     def exists(self, name: str) -> bool:
@@ -101,10 +109,13 @@ class Warehouse:
         return reader.parquet(self.path(table.name)).select(*table.columns)
 
     def table(self, name: str) -> DataFrame:
-        """Any table by name, also one that a user has added to the folder."""
+        """Any table by name, with the schema that it was created with, or that of a folder that a user added."""
         if name in self._attached:
             return self._attached[name]()
-        return self.read(_DECLARED[name]) if name in _DECLARED else self.spark.read.parquet(self.path(name))
+        definition = f"{self.path(name)}/{_DEFINITION}"
+        if not self._files.exists(definition):
+            return self.spark.read.parquet(self.path(name))
+        return self.read(Table(name, **json.loads(self._files.read_text(definition))))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL that names the tables. Each ``:name`` is bound to its parameter as a value.
