@@ -81,7 +81,7 @@ def tag_lists():
 
 
 def repos_with(spark, tag_lists):
-    rows = [{"id": n, "run_date": jan(1), "topics": ["outdated"], "ai_related": True} for n in range(9)]
+    rows = [{"id": n, "run_date": jan(1), "topics": ["outdated"], "ai_related": True} for n in range(len(tag_lists))]
     rows += [
         {"id": n, "run_date": jan(2), "topics": [*tags, *map(str.upper, tags), "", None], "ai_related": n % 4 == 0}
         for n, tags in enumerate(tag_lists)

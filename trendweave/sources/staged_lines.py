@@ -38,12 +38,12 @@ def parse_lines(lines: DataFrame, feed: Feed, now: datetime) -> DataFrame:
 
     fields = F.from_csv("line", ddl(dict.fromkeys([*names, "misshapen"], "string")), _DIALECT)
     extracted_at = F.coalesce("staged_at", F.lit(now))
-    # Filters are not pushed through a generator, so each line is split once however it is filtered.
+    # A filter on a generated column is not pushed down, which here would parse each line many times over.
     return (
-        lines.select("*", F.explode(F.array(fields)).alias("fields"))
+        lines.withColumn("fields", fields)
         .withColumns({name: parse_value(text[name], feed.table.columns[name]) for name in names})
         .withColumns({"extracted_at": extracted_at, "run_date": utc_date(extracted_at)})
-        .withColumn("verdict", verdict.otherwise(GOOD))
+        .withColumn("verdict", F.explode(F.array(verdict.otherwise(GOOD))))
         .drop("fields")
     )
 
