@@ -117,8 +117,8 @@ def coins(spark):
 def test_publishing_twice_leaves_every_value_once(spark, coins):
     database = Database.embedded(spark)
     for _ in range(2):
-        database.publish(coins, "coins")
-    assert_same_rows(rows_of(database.read("coins", split_by="run_date")), rows_of(coins))
+        database.publish(coins, COINS.table.name)
+    assert_same_rows(rows_of(database.read(COINS.table)), rows_of(coins))
 
 
 def test_rows_doubled_by_a_repeated_task_are_put_right(spark, coins, monkeypatch):
@@ -131,8 +131,8 @@ def test_rows_doubled_by_a_repeated_task_are_put_right(spark, coins, monkeypatch
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     database = Database.embedded(spark)
-    database.publish(coins, "coins")
-    assert database.read("coins", split_by="run_date").count() == coins.count()
+    database.publish(coins, COINS.table.name)
+    assert database.read(COINS.table).count() == coins.count()
 
 
 def test_a_rerun_replaces_only_its_own_report(spark, tmp_path):

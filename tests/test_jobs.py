@@ -9,11 +9,12 @@ from tests.comparing import tuples_of
 from trendweave.cli import main
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.plans import load
+from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.quarantine import response_quarantine
 from trendweave.sources.reports import read_reports
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import DAILY, QUALITY_LOG
+from trendweave.tables import DAILY, QUALITY_LOG, WAREHOUSE_TABLES
 
 NOW = at(5, 12)
 
@@ -115,6 +116,23 @@ def test_the_reading_commands_work_on_a_loaded_warehouse(spark, unbroken, tmp_pa
     assert tuples_of(answer) == tuples_of(unbroken.read(DAILY), *answer.columns)
 
 
+def test_a_warehouse_survives_a_move_to_a_database_and_back(spark, unbroken, warehouse):
+    url = Database.embedded(spark).url
+    for table in WAREHOUSE_TABLES:
+        assert run(spark, f"publish {table.name}", warehouse=unbroken.root, url=url) == 0
+    assert run(spark, "import-database", warehouse=warehouse.root, url=url, now=at(9)) == 0
+    for table in WAREHOUSE_TABLES:
+        assert tuples_of(warehouse.read(table)) == tuples_of(unbroken.read(table))
+
+
+def test_a_table_is_compared_with_its_previous_copy_by_default(spark, with_history, tmp_path, caplog):
+    with_history.read(REPOS.table, [jan(1)]).write.parquet(with_history.path("github_repos_previous"))
+    assert run(spark, "compare github_repos", warehouse=with_history.root, by="keys", output=tmp_path / "found") == 0
+    found = spark.read.parquet(str(tmp_path / "found"))
+    assert tuples_of(found, "status", "source_only_keys", "shared_keys") == [("WARNING", 3, 7)]
+    assert "25 rows and the target 7" in caplog.text
+
+
 def test_a_load_that_stops_half_way_is_finished_by_the_next(spark, inputs, with_history, unbroken, monkeypatch):
     write = Warehouse._write
 

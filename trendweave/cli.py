@@ -44,6 +44,11 @@ def set_up(spark: SparkSession, warehouse: str, history: str | None) -> None:
     load.set_up(Warehouse(spark, warehouse), Dataset(spark, history) if history else None)
 
 
+def import_database(spark: SparkSession, warehouse: str, url: str, properties: dict, now: datetime) -> None:
+    """Fill the warehouse from the five tables of a relational database."""
+    load.import_database(Database(spark, url, properties), Warehouse(spark, warehouse), now)
+
+
 def daily(
     spark: SparkSession,
     landing: str,
@@ -139,14 +144,14 @@ def query(spark: SparkSession, name: str, data: str, now: datetime) -> DataFrame
     return run(spark, data, now=now) if "now" in inspect.signature(run).parameters else run(spark, data)
 
 
-def publish(spark: SparkSession, table: str, warehouse: str, url: str, properties: Path | None) -> None:
+def publish(spark: SparkSession, table: str, warehouse: str, url: str, properties: dict) -> None:
     """Copy a warehouse table to a relational database, replacing the rows that it has there."""
-    options = json.loads(properties.read_text(encoding="utf-8")) if properties else {}
-    Database(spark, url, options).publish(Warehouse(spark, warehouse).table(table), table)
+    Database(spark, url, properties).publish(Warehouse(spark, warehouse).table(table), table)
 
 
 _COMMANDS = (
     set_up,
+    import_database,
     daily,
     stage,
     load_staged,
@@ -170,6 +175,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _feed(name: str) -> Feed:
     by_name = {feed.name: feed for feed in FEEDS}
     if name not in by_name:
@@ -199,7 +208,7 @@ _ARGUMENTS = {
     "--max-lateness": {"help": "ignore log rows later than this, such as '7 days', to bound the state"},
     "--parameters": {"type": json.loads, "default": "{}", "help": "a JSON object of values for :names"},
     "--url": {"required": True, "help": "the database's JDBC address"},
-    "--properties": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
+    "--properties": {"type": _json_file, "default": {}, "help": "a JSON file of JDBC options, such as the password"},
     "job": {"choices": _RESPONSE_STREAMS},
     "view": {"choices": _LOG_STREAMS},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},

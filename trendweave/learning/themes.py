@@ -22,7 +22,7 @@ from trendweave.functions.dates import week_of
 from trendweave.functions.text import distinct_matches, joined_text
 from trendweave.operators.relational import earliest_snapshot, top_per_group
 from trendweave.operators.relevance import flagged
-from trendweave.runtime import cached, checkpoint
+from trendweave.runtime import checkpoint
 
 # The model knows the most common words, among those found in enough posts to mark a theme.
 VOCABULARY_SIZE = 8_192
@@ -51,14 +51,10 @@ def weekly_theme_shares(posts: DataFrame, themes: int = 12, terms: int = 6, seed
 
 def assign_themes(posts: DataFrame, themes: int = 12, seed: int = 7) -> tuple[DataFrame, list[str]]:
     """Each flagged post's ``id``, ``week``, ``theme`` and ``words``, and the vocabulary that those index."""
-    first_seen = earliest_snapshot(flagged(posts)).select(
-        "id",
-        week_of("run_date").alias("week"),
-        distinct_matches(joined_text(*POSTS.text_columns), r"\p{L}{3,}").alias("words"),
-    )
-    with cached(first_seen):
-        vocabulary, frequencies = _vocabulary(first_seen)
-        indexed = checkpoint(first_seen.withColumn("words", _indexer(vocabulary)("words")))
+    words = distinct_matches(joined_text(*POSTS.text_columns), r"\p{L}{3,}").alias("words")
+    first_seen = checkpoint(earliest_snapshot(flagged(posts)).select("id", week_of("run_date").alias("week"), words))
+    vocabulary, frequencies = _vocabulary(first_seen)
+    indexed = checkpoint(first_seen.withColumn("words", _indexer(vocabulary)("words")))
     if not vocabulary:
         return indexed.withColumn("theme", F.lit(NO_THEME)), vocabulary
 

@@ -18,6 +18,7 @@ from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.series import DAY
 from trendweave.plans.extract import extracted, read_extract
 from trendweave.runtime import cached, checkpoint, in_parallel
+from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse, partitions_of
 from trendweave.tables import DAILY, QUALITY_LOG, WAREHOUSE_TABLES, conform
@@ -42,6 +43,16 @@ def import_snapshots(history: Dataset, warehouse: Warehouse, feeds: Sequence[Fee
     in_parallel(warehouse.spark, import_feed, feeds)
 
 
+def import_database(database: Database, warehouse: Warehouse, now: datetime) -> None:
+    """Move over from a relational warehouse that has the five tables, keeping its flags and scores.
+
+    The daily table keeps its timestamps, and its figures are worked out again from the snapshots.
+    """
+    for table in WAREHOUSE_TABLES:
+        warehouse.insert_missing(table, conform(database.read(table), table, now))
+    refresh_daily(warehouse, now)
+
+
 def stored_snapshots(warehouse: Warehouse, days: Collection[date] | None = None) -> Snapshots:
     return {feed: warehouse.read(feed.table, days) for feed in FEEDS}
 

@@ -199,15 +199,15 @@ class Rule(NamedCheck):
 
     def results(self, table: DataFrame, now: datetime) -> Column:
         """For a rule with a ``query``, ``table`` is that query's first row."""
-        if self.query:
-            answer = F.first(_named(table.columns[0]))
-        elif self.forbids:
-            answer = F.count_if(F.expr(self.forbids)) == 0
+        if self.forbids:
+            offending = F.count_if(F.expr(self.forbids))
+            answer = offending == 0
+            message = F.format_string("%d rows have %s", offending, F.lit(self.forbids.strip()))
         else:
-            answer = F.expr(self.aggregate)
+            answer = F.expr(self.aggregate) if self.aggregate else F.first(_named(table.columns[0]))
+            message = F.format_string("%s gives %s", F.lit(self.aggregate or "the query"), answer.cast("string"))
         kind = _with_clock(table, now).agg(answer).schema[0].dataType
         status, value = self.grade(answer, kind)
-        message = F.format_string("the answer is %s", answer.cast("string"))
         return F.array(result(self.check_name, status, value, self.threshold, message))
 
     @abstractmethod

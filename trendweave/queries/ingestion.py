@@ -81,7 +81,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     """The flagged coins, read back from a database to which all coins were published."""
     database = Database(spark, url) if url else Database.embedded(spark)
     database.publish(Dataset(spark, data_dir).snapshot(COINS), COINS.table.name)
-    return flagged(database.read(COINS.table.name, split_by="run_date")).drop("ai_related")
+    return flagged(database.read(COINS.table)).drop("ai_related")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def build_session(app_name: str = "trendweave", settings: dict[str, str] | None
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Listing a few months of daily folders directly is quicker than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
         # Recording the Python line behind every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from trendweave.sources.nested import flat_schema, nested_from_json, nested_to_json
 
 # A file with line breaks inside values is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 500_000
@@ -29,19 +30,13 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a folder that must not exist yet."""
-    flat = rows.withColumns({field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)})
-    flat.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
+    nested_to_json(rows).write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a folder that ``write_csv`` wrote. A wrong header or a malformed row raises."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    flat = StructType([StructField(f.name, StringType() if _is_nested(f) else f.dataType) for f in declared])
     # By default the reader takes "" for null too. Naming a marker that cannot occur turns that off.
     strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.schema(flat).options(**_DIALECT, **strict).csv(folder)
-    return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in declared if _is_nested(f)})
-
-
-def _is_nested(field: StructField) -> bool:
-    return isinstance(field.dataType, ArrayType | MapType | StructType)
+    rows = spark.read.schema(flat_schema(declared)).options(**_DIALECT, **strict).csv(folder)
+    return nested_from_json(rows, declared)
