@@ -125,6 +125,18 @@ def test_an_unreadable_table_is_an_error_and_not_a_warning(warehouse):
         run_suite(warehouse, Suite(COINS.table.name, (RecordCount(), Range("r", "market_cap", 0))), NOW)
 
 
+def test_a_suite_can_be_confined_to_recent_days_and_some_columns(spark, warehouse):
+    rows = [(jan(2), None, None), (jan(3), 1, None)]
+    warehouse.attach("t", lambda: table_of(spark, rows, run_date="date", x="int", optional="int"))
+    suite = Suite("t", (RecordCount(), NullPercentage(0)), ignore=("optional",), where="run_date >= today - 7")
+    assert outcomes(run_suite(warehouse, suite, NOW)) == {
+        "table_exists": ("PASS", 1),
+        "record_count": ("PASS", 1),
+        "null_percentage_run_date": ("PASS", 0),
+        "null_percentage_x": ("PASS", 0),
+    }
+
+
 def test_suites_are_read_from_toml(tmp_path):
     path = tmp_path / "suites.toml"
     path.write_text('[[suites]]\ntable = "t"\nchecks = [{ type = "range", name = "r", column = "x", minimum = 0 }]')

@@ -49,10 +49,15 @@ def clock(now: datetime) -> dict[str, date]:
     return {"as_of": now, "today": day_of(now), "midnight": start_of(day_of(now))}
 
 
+def with_clock(table: DataFrame, now: datetime) -> DataFrame:
+    """Add the ``clock`` as columns, except where the table has its own of that name."""
+    return table.withColumns({name: F.lit(at) for name, at in clock(now).items() if name not in table.columns})
+
+
 def measure(table: DataFrame, checks: Iterable[Check], now: datetime) -> DataFrame:
     """The results of all checks, from one aggregate over the table."""
     return (
-        _with_clock(table, now)
+        with_clock(table, now)
         .agg(F.concat(_no_results(), *(check.results(table, now) for check in checks)).alias("results"))
         .select(F.inline("results"))
         .where(F.col("check_name").isNotNull())
@@ -206,7 +211,7 @@ class Rule(NamedCheck):
         else:
             answer = F.expr(self.aggregate) if self.aggregate else F.first(_named(table.columns[0]))
             message = F.format_string("%s gives %s", F.lit(self.aggregate or "the query"), answer.cast("string"))
-        kind = _with_clock(table, now).agg(answer).schema[0].dataType
+        kind = with_clock(table, now).agg(answer).schema[0].dataType
         status, value = self.grade(answer, kind)
         return F.array(result(self.check_name, status, value, self.threshold, message))
 
@@ -253,17 +258,13 @@ def with_broken_rules(table: DataFrame, checks: Iterable[Check], now: datetime)
     names = F.array(*(F.when(F.expr(rule.forbids), rule.name) for rule in rules)).cast("array<string>")
     violating = any_of(F.expr(rule.forbids) for rule in rules)
     added = {"violating": violating, "broken_rules": F.array_compact(names)}
-    return _with_clock(table, now).withColumns(added).select(*table.columns, *added)
+    return with_clock(table, now).withColumns(added).select(*table.columns, *added)
 
 
 def _no_results() -> Column:
     return F.array().cast(f"array<{_RESULT_TYPE}>")
 
 
-def _with_clock(table: DataFrame, now: datetime) -> DataFrame:
-    return table.withColumns({name: F.lit(at) for name, at in clock(now).items() if name not in table.columns})
-
-
 def _status(passed: Column, otherwise: str) -> Column:
     return F.when(passed, PASS).otherwise(otherwise)
 

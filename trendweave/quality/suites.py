@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendweave.operators.relational import one_row, union_all
 from trendweave.quality import checks
-from trendweave.quality.checks import FAIL, PASS, Check, NamedCheck, Rule, clock, measure, result
+from trendweave.quality.checks import FAIL, PASS, Check, NamedCheck, Rule, clock, measure, result, with_clock
 from trendweave.runtime import checkpoint, in_parallel
 from trendweave.sources.warehouse import Warehouse
 
@@ -45,12 +45,19 @@ class Suite:
     Attributes:
         stage: Suites of one stage run together, and only after all earlier stages have passed.
         ignore: Columns that the checks do not see.
+        where: A condition on the rows that they see. By default that is the whole history.
     """
 
     table: str
     checks: tuple[Check, ...] = ()
     stage: int = 1
     ignore: tuple[str, ...] = ()
+    where: str | None = None
+
+    def scope(self, table: DataFrame, now: datetime) -> DataFrame:
+        """The part of the table that is checked."""
+        rows = with_clock(table, now).where(self.where).to(table.schema) if self.where else table
+        return rows.drop(*self.ignore)
 
 
 def load_suites(path: Path | Traversable | None = None) -> list[Suite]:
@@ -75,7 +82,7 @@ def run_suite(warehouse: Warehouse, suite: Suite, now: datetime) -> DataFrame:
     if exists:
         queries = [check for check in suite.checks if isinstance(check, Rule) and check.query]
         in_one_scan = [check for check in suite.checks if check not in queries]
-        parts.append(_run_together(warehouse.table(suite.table).drop(*suite.ignore), in_one_scan, now))
+        parts.append(_run_together(suite.scope(warehouse.table(suite.table), now), in_one_scan, now))
         if queries:
             parts.append(run_queries(warehouse, queries, now))
     return union_all(parts).select(F.lit(suite.table).alias("table_name"), "*")

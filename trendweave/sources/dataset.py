@@ -61,6 +61,8 @@ class Dataset:
 
     def stream(self, table: Table) -> DataFrame:
         """A table as a stream of its files, present and future."""
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"There is no folder {self.folder} to watch")
         # A file that is moved in keeps its old modification time and must not be skipped for it.
         reader = self.spark.readStream.options(maxBytesPerTrigger=self._max_bytes_per_batch, maxFileAge="36500d")
         if self._is_raw(table):

@@ -1,11 +1,15 @@
-"""Feeding an archive of responses through the streaming load, a part at a time."""
+"""Feeding an archive of responses through the streaming load, a period at a time."""
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, Feed
-from trendweave.functions.dates import utc_date
+from trendweave.functions.dates import on_days, utc_date
 from trendweave.runtime import in_parallel
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
@@ -16,16 +20,23 @@ from trendweave.streaming.runner import wait_for
 def replay_responses(archive: Dataset, landing_folder: str, warehouse: Warehouse, deliveries: int = 3) -> None:
     """Deliver every archived response to a landing folder, in parts, and load each part as it arrives.
 
-    The load stops after each delivery and resumes from its checkpoint for the next. Each delivery
-    holds whole days, so that no day is rewritten twice, though the load needs no particular order.
+    The newest days come first, so that the warehouse is current early, and no day is split, so that
+    none is rewritten twice. The load stops after each delivery and resumes from its checkpoint.
     """
     landing = Dataset(archive.spark, landing_folder, scorer=archive.scorer)
-    delivery = F.pmod(F.unix_date(utc_date("fetched_at")), F.lit(deliveries))
 
     def replay(feed: Feed) -> None:
-        for number in range(deliveries):
-            part = archive.read(feed.responses).where(delivery == number)
-            part.write.mode("append").parquet(landing.path(feed.responses))
+        responses = archive.read(feed.responses)
+        for first, last in reversed(_periods(responses, deliveries)):
+            delivery = responses.where(on_days("fetched_at", first, last))
+            delivery.write.mode("append").parquet(landing.path(feed.responses))
             wait_for(*start_snapshot_load(landing, warehouse, feeds=[feed]))
 
     in_parallel(warehouse.spark, replay, FEEDS)
+
+
+def _periods(responses: DataFrame, count: int) -> list[tuple[date, date]]:
+    """The first and last days of up to ``count`` periods that together cover all responses."""
+    days = responses.agg(F.sort_array(F.collect_set(utc_date("fetched_at")))).first()[0]
+    length = max(1, math.ceil(len(days) / count))
+    return [(days[start], days[start : start + length][-1]) for start in range(0, len(days), length)]
