@@ -9,8 +9,9 @@ from tests.building import WORDS, frame, jan, table_of
 from tests.comparing import tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS
 from trendweave.operators.relevance import audit_keywords, flag
-from trendweave.operators.sentiment import SentimentScorer, starter_lexicon
+from trendweave.operators.sentiment import SentimentScorer
 from trendweave.operators.topics import topic_daily_counts
+from trendweave.sources.lexicon import starter_lexicon
 from trendweave.tables import LEXICON
 
 

@@ -49,6 +49,14 @@ def test_extraction_parses_and_scores_once_without_a_shuffle(data, plan_of):
     assert (plan.count("StructField(children"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
 
 
+def test_only_a_lone_file_is_spread_before_parsing(data, data_root, plan_of, tmp_path):
+    lone = Dataset(data.spark, data_root / "sf0.1")
+    as_folder = Dataset(data.spark, tmp_path)
+    lone.read(POSTS.responses).write.parquet(as_folder.path(POSTS.responses))
+    assert ("Exchange" in plan_of(lone.read(POSTS.responses))) == (data.spark.sparkContext.defaultParallelism > 1)
+    assert "Exchange" not in plan_of(as_folder.read(POSTS.responses)) + plan_of(lone.read(POSTS.table))
+
+
 def test_staged_lines_are_split_once(plan_of):
     assert plan_of("load_staged_coins").count("from_csv") == 1
 

@@ -92,6 +92,13 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_restored_once(spark, wareho
     assert tuples_of(warehouse.read(NOTES), "id", "score") == [("a", 1), ("n2", 2), ("n3", 3)]
 
 
+def test_a_row_outside_the_announced_partitions_cannot_replace_its_day(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 1)))
+    with pytest.raises(Exception, match="outside the partitions"):
+        warehouse.upsert(NOTES, notes(spark, ("b", jan(1), "stray", 2)), partitions=[jan(2)])
+    assert tuples_of(warehouse.read(NOTES), "title") == [("kept",)]
+
+
 def test_inserting_missing_rows_leaves_stored_ones_alone(spark, warehouse):
     warehouse.insert_missing(NOTES, notes(spark, ("a", jan(1), "first", 1)))
     warehouse.insert_missing(NOTES, notes(spark, ("a", jan(1), "second", 2), ("b", jan(1), "second", 2)))

@@ -109,7 +109,7 @@ class Feed:
 POSTS = Feed(
     name="posts",
     table=POST_SNAPSHOTS,
-    responses=Table("post_payloads", RESPONSE_COLUMNS),
+    responses=Table("post_payloads", RESPONSE_COLUMNS, unparsed=True),
     list_path=("data", "children"),
     wrapper="data",
     fields=(
@@ -134,7 +134,7 @@ POSTS = Feed(
 REPOS = Feed(
     name="repos",
     table=REPO_SNAPSHOTS,
-    responses=Table("repo_payloads", RESPONSE_COLUMNS),
+    responses=Table("repo_payloads", RESPONSE_COLUMNS, unparsed=True),
     list_path=("items",),
     fields=(
         Field("id"),
@@ -162,7 +162,7 @@ REPOS = Feed(
 COINS = Feed(
     name="coins",
     table=COIN_SNAPSHOTS,
-    responses=Table("coin_payloads", RESPONSE_COLUMNS),
+    responses=Table("coin_payloads", RESPONSE_COLUMNS, unparsed=True),
     list_path=(),
     fields=(
         Field("id"),

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendweave.functions.logic import all_of
 from trendweave.functions.statistics import TOLERANCE, clamp, varies
-from trendweave.functions.text import all_of
 from trendweave.operators.relational import earliest_snapshot
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import Feed, Snapshots
-from trendweave.functions.text import any_of, contains_any, joined_text, whole_word_pattern
+from trendweave.functions.logic import any_of
+from trendweave.functions.text import contains_any, joined_text, whole_word_pattern
 from trendweave.operators.relational import stack
 
 ANY_KEYWORD = "*"

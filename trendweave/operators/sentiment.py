@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trendweave.feeds import POSTS
@@ -39,36 +39,6 @@ _TOKEN_BYTES = bytes(
 # The only characters beyond ASCII whose lower case holds one of a-z.
 _LOWER_TO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
-# A small general-purpose English lexicon, used where a data folder brings none.
-_STARTER_POLARITY = {
-    1.0: "amazing awesome brilliant excellent fantastic outstanding perfect superb wonderful",
-    0.75: "beautiful best delightful elegant exciting great happy impressive love powerful",
-    0.5: "better clean clever easy fast good helpful nice promising reliable robust solid useful",
-    0.25: "decent fair fine interesting okay simple stable",
-    -0.25: "confusing difficult expensive noisy odd slow unclear",
-    -0.5: "annoying bad boring buggy flaky fragile poor sad unreliable worse wrong",
-    -0.75: "broken dangerous disappointing frustrating hate painful ugly useless",
-    -1.0: "awful disastrous horrible terrible worst",
-}
-_STARTER_INTENSIFIERS = {0.5: "barely slightly", 0.75: "fairly somewhat", 1.5: "really very", 2.0: "extremely"}
-_STARTER_NEGATIONS = {NEGATION_FACTOR: "aren't doesn't don't isn't never no not wasn't weren't"}
-
-
-def starter_lexicon(spark: SparkSession) -> DataFrame:
-    """The built-in lexicon, with the columns ``word``, ``kind`` and ``weight``."""
-    kinds = {
-        "polarity": _STARTER_POLARITY,
-        "intensifier": _STARTER_INTENSIFIERS,
-        "negation": _STARTER_NEGATIONS,
-    }
-    entries = [
-        (word, kind, weight)
-        for kind, by_weight in kinds.items()
-        for weight, words in by_weight.items()
-        for word in words.split()
-    ]
-    return spark.createDataFrame(entries, LEXICON.schema)
-
 
 class SentimentScorer:
     """Scores texts with a lexicon that has one row per ``word``, with its ``kind`` and ``weight``."""

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from trendweave.functions.dates import day_of, hours_between, start_of
+from trendweave.functions.logic import any_of
 from trendweave.functions.statistics import mean, percentage
-from trendweave.functions.text import any_of
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 

@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 BASELINE_ROWS = 50
 COMPARISON_TYPES = ("count", "keys")
 
+_SIDE = "compared_side"
+
 
 def check_count_baseline(table: DataFrame, baseline: int = BASELINE_ROWS) -> DataFrame:
     """One row with the table's size and whether it is below the baseline, which is also logged."""
@@ -68,14 +70,18 @@ def compare_tables(
 def compare_values(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each other column, the keys that both tables have and those on which they disagree.
 
-    ``source`` has each key once. ``target`` may repeat one, which differs if any of its rows does.
+    A key that is repeated disagrees unless all of its rows have the same value. Null equals null.
     """
     compared = [column for column in source.columns if column not in key and column in target.columns]
-    ours, theirs = source.alias("ours"), target.alias("theirs")
+
+    def all_equal(column: str) -> Column:
+        return (F.min(F.struct(column)) == F.max(F.struct(column))).alias(column)
+
     by_key = (
-        ours.join(theirs, list(key))
+        _both_sides(source, target, [*key, *compared])
         .groupBy(*key)
-        .agg(*(F.bool_and(F.equal_null(f"ours.{name}", f"theirs.{name}")).alias(name) for name in compared))
+        .agg(*map(all_equal, [_SIDE, *compared]))
+        .where(~F.col(_SIDE))
     )
     counts = [F.struct(F.lit(name), F.count("*"), F.count_if(~F.col(name))) for name in compared]
     return by_key.agg(F.array(*counts).alias("counts")).select(
@@ -119,11 +125,13 @@ def compare_periods(snapshots: DataFrame, tolerance_percentage: float = 75) -> D
     )
 
 
+def _both_sides(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stack({"source": source.select(*columns), "target": target.select(*columns)}, _SIDE)
+
+
 def _rows_by_side(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    both = stack({"source": source.select(*key), "target": target.select(*key)}, "compared_side")
-    return both.groupBy(*key).agg(
-        *(F.count_if(F.col("compared_side") == side).alias(f"{side}_count") for side in ("source", "target"))
-    )
+    counts = (F.count_if(F.col(_SIDE) == side).alias(f"{side}_count") for side in ("source", "target"))
+    return _both_sides(source, target, key).groupBy(*key).agg(*counts)
 
 
 def _compare_keys(source: DataFrame, target: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:

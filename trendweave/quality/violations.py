@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
-from trendweave.functions.text import any_of
+from trendweave.functions.logic import any_of
 from trendweave.operators.relational import stack
 from trendweave.quality.checks import FAIL, PASS, Check, RecordCount, with_broken_rules
 from trendweave.quality.suites import Suite

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,10 +210,12 @@ def monitor_quality(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return watch_quality(log, now, Warehouse.scratch(spark).reports_folder)
 
 
-def freshness_history(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def freshness_history(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_day: date = FIRST_DAY
+) -> DataFrame:
     """What the freshness monitor would have said every six hours of the history."""
     tables = Dataset(spark, data_dir).by_name(*_SNAPSHOT_TABLES)
-    return monitors.freshness_history(tables, start_of(FIRST_DAY), now)
+    return monitors.freshness_history(tables, start_of(first_day), now)
 
 
 def latest_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

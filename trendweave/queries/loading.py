@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,10 +96,12 @@ def load_staged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_census(warehouse)
 
 
-def backfill_missed_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def backfill_missed_days(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_day: date = FIRST_DAY
+) -> DataFrame:
     """The days that each feed missed, and how many rows the landed responses could fill them with."""
     data = Dataset(spark, data_dir)
-    return load.backfill(data, _with_history(data), FIRST_DAY, day_of(now))
+    return load.backfill(data, _with_history(data), first_day, day_of(now))
 
 
 def warehouse_sql(

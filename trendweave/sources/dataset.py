@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.feeds import FEEDS, RESPONSE_COLUMNS, Feed, Snapshots
 from trendweave.operators.relevance import flag
-from trendweave.operators.sentiment import SentimentScorer, starter_lexicon
+from trendweave.operators.sentiment import SentimentScorer
 from trendweave.sources.files import Files
+from trendweave.sources.lexicon import starter_lexicon
 from trendweave.sources.payloads import from_response_files
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import LEXICON, Table
@@ -17,6 +18,7 @@ from trendweave.tables import LEXICON, Table
 logger = logging.getLogger(__name__)
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
+_MIN_BYTES_PER_TASK = 256 * 2**10
 
 
 class Dataset:
@@ -57,7 +59,7 @@ class Dataset:
             return from_response_files(self.spark.read, self._raw_path(table))
         if not self._is_exported(table) and self._as_warehouse.exists(table.name):
             return self._as_warehouse.read(table)
-        return self.spark.read.schema(table.exported_schema).parquet(self.path(table))
+        return self._shared_out(self.spark.read.schema(table.exported_schema).parquet(self.path(table)), table)
 
     def stream(self, table: Table) -> DataFrame:
         """A table as a stream of its files, present and future."""
@@ -68,7 +70,8 @@ class Dataset:
         if self._is_raw(table):
             return from_response_files(reader, self._raw_path(table))
         # As a pattern the path may name a single file, or one that does not exist yet.
-        return reader.schema(table.exported_schema).parquet(f"{self.folder}/{{{table.name}}}.parquet")
+        pattern = f"{self.folder}/{{{table.name}}}.parquet"
+        return self._shared_out(reader.schema(table.exported_schema).parquet(pattern), table)
 
     @property
     def scorer(self) -> SentimentScorer:
@@ -98,6 +101,15 @@ class Dataset:
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
+    def _shared_out(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Spread the parsing of a lone file, which may be one row group and so would keep one task busy.
+
+        A table that is a folder of files is parallel as it lies, and is never shuffled for this.
+        """
+        size = self._files.file_size(self.path(table)) if table.unparsed else 0
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 else rows
+
     def _is_exported(self, table: Table) -> bool:
         return self._files.exists(self.path(table))
 

@@ -24,6 +24,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def file_size(self, path: str) -> int:
+        """A file's length in bytes; 0 for a folder, and if there is nothing there."""
+        system, location = self._open(path)
+        return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, in order; none if there is no such folder."""
         system, location = self._open(folder)

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from trendweave.feeds import SIGHTING_ORDER, Feed, Field
 from trendweave.functions.dates import utc_date
+from trendweave.functions.logic import all_of
 from trendweave.functions.parsing import parse_epoch_seconds, parse_value
-from trendweave.functions.text import all_of
 
 ACCEPTED, UNPARSABLE, NO_LIST, MISSING_KEY = "accepted", "unparsable", "no_list", "missing_key"
 

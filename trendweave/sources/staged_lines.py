@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trendweave.feeds import Feed
 from trendweave.functions.dates import utc_date
+from trendweave.functions.logic import all_of
 from trendweave.functions.parsing import parse_value
-from trendweave.functions.text import all_of
 from trendweave.tables import conform, ddl
 
 GOOD, HEADER = "good", "header"

@@ -183,25 +183,34 @@ class Warehouse:
         self.create(table)
         if not partitions:
             return
+
+        def replace(stored: DataFrame) -> None:
+            # A stray row would make Spark replace its whole partition, which was neither read nor copied.
+            expected = table.partition_column().isin(*partitions)
+            guard = F.assert_true(expected, f"A row for {table.name} lies outside the partitions being rewritten")
+            self._write(table, change(stored).where(guard.isNull()), "overwrite")
+
         if self.partitions(table).isdisjoint(partitions):
-            self._write(table, change(self._no_rows(table)), "overwrite")
+            replace(self._no_rows(table))
             return
         with self._files.working_folder(self._backups_folder(table)) as backup:
             self.read(table, partitions).write.parquet(f"{backup}/rows")
             self._files.make_folder(f"{backup}/{_COMPLETE}")
-            stored = self.spark.read.schema(table.schema).parquet(f"{backup}/rows")
-            self._write(table, change(stored), "overwrite")
+            replace(self._read_backup(table, backup))
             self._files.make_folder(f"{backup}/{_SETTLED}")
 
     def _backups_folder(self, table: Table) -> str:
         return f"{self.root}/_backups/{table.name}"
 
+    def _read_backup(self, table: Table, backup: str) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(f"{backup}/rows")
+
     def _restore_backups(self, table: Table) -> None:
         for name in self._files.names_in(self._backups_folder(table)):
             backup = f"{self._backups_folder(table)}/{name}"
             marks = self._files.names_in(backup)
             if _COMPLETE in marks and _SETTLED not in marks:
-                self._write(table, self.spark.read.schema(table.schema).parquet(f"{backup}/rows"), "overwrite")
+                self._write(table, self._read_backup(table, backup), "overwrite")
                 self._files.make_folder(f"{backup}/{_SETTLED}")
                 logger.warning("Undid an unfinished load of %s; %s is no longer needed", table.name, backup)
 

@@ -22,13 +22,14 @@ from trendweave.operators.communities import in_communities
 from trendweave.operators.daily import daily_metrics
 from trendweave.operators.merge import with_stored_ranks
 from trendweave.operators.relational import stack
+from trendweave.operators.relevance import flag
 from trendweave.plans.extract import enriched_rows, extracted
 from trendweave.quality.checks import Check
 from trendweave.quality.suites import load_suites
 from trendweave.quality.violations import checks_of, violating_rows
-from trendweave.runtime import cached, in_parallel
+from trendweave.runtime import cached
 from trendweave.sources.dataset import Dataset
-from trendweave.sources.payloads import accepted_records
+from trendweave.sources.payloads import accepted_records, flatten
 from trendweave.sources.warehouse import Warehouse, partitions_of
 from trendweave.streaming.runner import start
 from trendweave.tables import DAILY, SNAPSHOT_KEY, Table
@@ -46,6 +47,17 @@ LIVE_DAILY = Table(
     partition_value=DAILY.partition_value,
 )
 
+_RECORD_VALUES = {"ai_related": "boolean"} | {feed.measure: feed.table.columns[feed.measure] for feed in FEEDS}
+
+_LAST_RECORDS = with_stored_ranks(
+    Table(
+        "_last_records",
+        {"feed": "string", "id": "string", "run_date": "date", **_RECORD_VALUES},
+        key=("feed", *SNAPSHOT_KEY),
+        refreshed=tuple(_RECORD_VALUES),
+    )
+)
+
 COMMUNITY_SENTIMENT = Table(
     "community_sentiment",
     {
@@ -117,21 +129,20 @@ def start_daily_metrics(landing: Dataset, warehouse: Warehouse, every: str | Non
 
     A later record replaces an earlier one, so an edit can also withdraw a flag.
     """
-    latest = {feed: _latest_records_table(feed) for feed in FEEDS}
 
-    def update(responses: DataFrame) -> None:
-        def remember(feed: Feed) -> set[date]:
-            own = responses.where(F.col("feed") == feed.name)
-            return _remember(warehouse, latest[feed], _records(own, feed, landing))
+    def records_of(feed: Feed) -> DataFrame:
+        records = flag(accepted_records(flatten(landing.stream(feed.responses), feed)), feed)
+        needed = feed.text_columns if feed.scored else (feed.measure,)
+        return records.select(F.col("id").cast("string"), "run_date", *SIGHTING_ORDER, "ai_related", *needed)
 
-        days = set().union(*in_parallel(warehouse.spark, remember, FEEDS))
-        measured = daily_metrics({feed: warehouse.read(table, days) for feed, table in latest.items()})
-        with cached(measured):
+    def update(records: DataFrame) -> None:
+        latest = warehouse.read(_LAST_RECORDS, _remember(warehouse, _LAST_RECORDS, landing.scored(records)))
+        with cached(daily_metrics({feed: latest.where(F.col("feed") == feed.name) for feed in FEEDS})) as measured:
             warehouse.upsert(LIVE_DAILY, measured)
 
-    warehouse.create(LIVE_DAILY, *latest.values())
-    all_responses = stack({feed.name: landing.stream(feed.responses) for feed in FEEDS}, "feed")
-    return start(all_responses, LIVE_DAILY.name, warehouse, update, every)
+    warehouse.create(LIVE_DAILY, _LAST_RECORDS)
+    all_records = stack({feed.name: records_of(feed) for feed in FEEDS}, "feed")
+    return start(all_records, LIVE_DAILY.name, warehouse, update, every)
 
 
 def start_community_sentiment(landing: Dataset, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -182,13 +193,6 @@ def _records(responses: DataFrame, feed: Feed, landing: Dataset) -> DataFrame:
     return accepted_records(enriched_rows(responses, feed, landing))
 
 
-def _latest_records_table(feed: Feed) -> Table:
-    """The few columns of a feed's snapshots that its daily figures need."""
-    values = ("ai_related", feed.measure)
-    columns = {name: feed.table.columns[name] for name in (*SNAPSHOT_KEY, *values)}
-    return with_stored_ranks(Table(f"_latest_{feed.name}", columns, SNAPSHOT_KEY, refreshed=values))
-
-
 def _remember(warehouse: Warehouse, table: Table, records: DataFrame) -> set[date]:
     """Merge records into a table of last records, and return the days that they touch."""
     needed = [name for name in records.columns if name in (*table.columns, *SIGHTING_ORDER)]

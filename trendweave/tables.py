@@ -21,6 +21,7 @@ class Table:
         key: The columns that identify a row.
         refreshed: The columns that a later load overwrites. All others keep their first value.
         derived: The columns that this library computes, and that exported history therefore lacks.
+        unparsed: Whether the rows are text that is yet to be parsed, which costs far more than reading it.
         partition: The date by which the warehouse splits the table into folders.
         partition_value: How to compute that date, where it is not one of the columns.
     """
@@ -30,6 +31,7 @@ class Table:
     key: tuple[str, ...] = ()
     refreshed: tuple[str, ...] = ()
     derived: tuple[str, ...] = ()
+    unparsed: bool = False
     partition: str = "run_date"
     partition_value: Callable[[], Column] | None = None
 
@@ -209,7 +211,7 @@ WAREHOUSE_TABLES = (POST_SNAPSHOTS, REPO_SNAPSHOTS, COIN_SNAPSHOTS, DAILY, QUALI
 # Inputs that are read from a data folder but never written.
 PREVIOUS_REPO_SNAPSHOTS = Table("github_repos_previous", REPO_SNAPSHOTS.columns, derived=("ai_related",))
 STAGED_COIN_LINES = Table(
-    "staged_coin_lines", {"line_id": "bigint", "staged_at": "timestamp", "line": "string"}
+    "staged_coin_lines", {"line_id": "bigint", "staged_at": "timestamp", "line": "string"}, unparsed=True
 )
 LEXICON = Table("sentiment_lexicon", {"word": "string", "kind": "string", "weight": "double"})
 TOPIC_KEYWORDS = Table("topic_keywords", {"topic": "string", "feed": "string", "keyword": "string"})
