@@ -136,10 +136,10 @@ def test_a_table_is_compared_with_its_previous_copy_by_default(spark, with_histo
 def test_a_load_that_stops_half_way_is_finished_by_the_next(spark, inputs, with_history, unbroken, monkeypatch):
     write = Warehouse._write
 
-    def fail_on_coins(warehouse, table, rows, mode):
+    def fail_on_coins(warehouse, table, *arguments):
         if table is COINS.table:
             raise OSError("the cluster went down")
-        write(warehouse, table, rows, mode)
+        write(warehouse, table, *arguments)
 
     history = contents(with_history)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went down"):
@@ -151,6 +151,11 @@ def test_a_load_that_stops_half_way_is_finished_by_the_next(spark, inputs, with_
     assert contents(with_history) == contents(unbroken)
 
 
+def test_a_day_with_only_rejected_responses_is_left_alone(spark, inputs, with_history):
+    land(inputs, COINS.responses, [response(20, at(1), "{}"), response(21, at(2), body(COINS, coin_record(None)))])
+    assert load.load_snapshots(Dataset(spark, inputs), with_history, [COINS]) == {jan(3), jan(4), jan(5)}
+
+
 def test_loading_by_way_of_staged_csv_gives_the_same_tables(spark, inputs, with_history, unbroken, tmp_path):
     assert run(spark, "stage", landing=inputs, staging=tmp_path / "staging") == 0
     assert run(spark, "load-staged", staging=tmp_path / "staging", warehouse=with_history.root, now=NOW) == 0

@@ -183,20 +183,13 @@ class Warehouse:
         self.create(table)
         if not partitions:
             return
-
-        def replace(stored: DataFrame) -> None:
-            # A stray row would make Spark replace its whole partition, which was neither read nor copied.
-            expected = table.partition_column().isin(*partitions)
-            guard = F.assert_true(expected, f"A row for {table.name} lies outside the partitions being rewritten")
-            self._write(table, change(stored).where(guard.isNull()), "overwrite")
-
         if self.partitions(table).isdisjoint(partitions):
-            replace(self._no_rows(table))
+            self._write(table, change(self._no_rows(table)), "overwrite", partitions)
             return
         with self._files.working_folder(self._backups_folder(table)) as backup:
             self.read(table, partitions).write.parquet(f"{backup}/rows")
             self._files.make_folder(f"{backup}/{_COMPLETE}")
-            replace(self._read_backup(table, backup))
+            self._write(table, change(self._read_backup(table, backup)), "overwrite", partitions)
             self._files.make_folder(f"{backup}/{_SETTLED}")
 
     def _backups_folder(self, table: Table) -> str:
@@ -218,11 +211,16 @@ class Warehouse:
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
         return one_row(self.spark, *nulls).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, within: Collection[date] | None = None) -> None:
+        partition = table.partition_column()
+        if within is not None:
+            # A stray row would make Spark replace its whole partition, which was neither read nor copied.
+            complaint = F.raise_error(f"A row for {table.name} lies outside the partitions being rewritten")
+            partition = F.when(partition.isin(*within), partition).otherwise(complaint)
         # Rebalancing merges small dates into one task and splits a large date over many.
         (
             rows.select(*table.typed_columns())
-            .withColumn(table.partition, table.partition_column())
+            .withColumn(table.partition, partition)
             .hint("rebalance", table.partition)
             .write.partitionBy(table.partition)
             .option("partitionOverwriteMode", "dynamic")

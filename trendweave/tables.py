@@ -50,8 +50,7 @@ class Table:
         return ddl({name: kind for name, kind in self.columns.items() if name not in self.derived})
 
     def partition_column(self) -> Column:
-        value = self.partition_value() if self.partition_value else F.col(self.partition)
-        return value.alias(self.partition)
+        return self.partition_value() if self.partition_value else F.col(self.partition)
 
     def typed_columns(self) -> list[Column]:
         return [F.col(name).cast(kind) for name, kind in self.columns.items()]
