@@ -30,8 +30,8 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
 
-    For a filter of this form Spark keeps only ``k`` rows per group in every task before it
-    shuffles, so a huge group never reaches one task.
+    For a filter of this form, with ``k`` up to 1,000, Spark keeps only ``k`` rows per group in every
+    task before it shuffles, so a huge group never reaches one task.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

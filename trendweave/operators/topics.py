@@ -47,13 +47,9 @@ def topic_daily_counts(
         },
         "feed",
     )
-    calendar = union_all(rows.select("run_date") for rows in snapshots.values()).agg(F.collect_set("run_date"))
-    every_topic_day = (
-        listed.select("topic")
-        .distinct()
-        .withColumn("calendar", calendar.scalar())
-        .select("topic", F.explode("calendar").alias("run_date"))
-    )
+    days = union_all(rows.select("run_date") for rows in snapshots.values()).distinct()
+    calendar = days.agg(F.collect_list("run_date")).scalar()
+    every_topic_day = listed.select("topic").distinct().withColumn("run_date", F.explode(calendar))
     return (
         union_all([matches, every_topic_day])
         .groupBy("topic", F.col("run_date").alias(DAY))
@@ -104,8 +100,8 @@ def _join_keywords(rows: DataFrame, feed: Feed, listed: DataFrame) -> DataFrame:
     lengths = own.agg(F.collect_set(F.length("keyword"))).scalar()
     overlapping = F.format_string("(?s)(?=(.{%d}))", "length")
     return (
-        rows.select(*SNAPSHOT_KEY, match_text(feed).alias("text"), lengths.alias("lengths"))
-        .select(*SNAPSHOT_KEY, "text", F.explode("lengths").alias("length"))
+        rows.select(*SNAPSHOT_KEY, match_text(feed).alias("text"))
+        .withColumn("length", F.explode(lengths))
         .withColumn("keyword", F.explode(F.array_distinct(F.regexp_extract_all("text", overlapping, 1))))
         .join(own, "keyword")
         .select(*SNAPSHOT_KEY, "topic")
