@@ -30,6 +30,7 @@ SMOOTHING = 0.3
 # Weights are decimals, whose sum does not depend on their order, so equal texts get exactly equal scores.
 _WEIGHT = "decimal(8,6)"
 _WORD = r"[\p{L}\p{N}']+"
+_TERMS = ("word", "pair")
 
 
 def train(examples: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def train(examples: DataFrame) -> DataFrame:
     """
     classes = {"positive": 1, "negative": 0}
     masses = checkpoint(
-        _features(examples, ["label"])
+        _tokens(examples, ["label"])
+        .withColumn("feature", F.explode(F.array(*_TERMS)))
         .groupBy("feature")
         .agg(
             F.count("*").alias("occurrences"),
@@ -66,9 +68,11 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
 
 def score(model: DataFrame, posts: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """The ``log_odds`` of label 1 for each post, after the ``keep`` columns, which must identify it."""
-    evidence = F.zeroifnull(F.sum("weight")).cast("double") * F.max("damping")
-    weighted = _features(posts, keep).join(F.broadcast(model), "feature", "left")
-    return weighted.groupBy(*keep).agg(evidence.alias("log_odds"))
+    weighted = _tokens(posts, keep)
+    for term in _TERMS:
+        weighted = weighted.join(F.broadcast(model.toDF(term, f"{term}_weight")), term, "left")
+    evidence = sum(F.zeroifnull(F.sum(f"{term}_weight")) for term in _TERMS)
+    return weighted.groupBy(*keep).agg((evidence.cast("double") * F.max("damping")).alias("log_odds"))
 
 
 def probability() -> Column:
@@ -120,16 +124,24 @@ def learn_and_score(posts: DataFrame, labels: DataFrame, label: str, held_out_fr
     return scored
 
 
-def _features(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A row for every word and every pair of neighbours in a post; a post without words has blank ones.
+def _tokens(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row per word, with the features of that ``word`` and of its ``pair`` with the next one.
 
-    ``damping`` makes a post count by the root of its length, so that very long ones do not drown the rest.
+    A post without words has one blank row. ``damping`` makes a post count by the root of its length,
+    so that very long ones do not drown the rest.
     """
-    words, word = F.col("words"), F.col("word")
-    terms = F.array(F.xxhash64(word), F.xxhash64(word, F.lit(" "), F.get(words, F.col("at") + 1)))
+    words, token = F.col("words"), F.col("token")
+
+    def feature(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(FEATURES))
+
     return (
         posts.select(*keep, F.regexp_extract_all(match_text(POSTS), F.lit(_WORD), 0).alias("words"))
-        .select("*", F.posexplode_outer(words).alias("at", "word"))
-        .select(*keep, (1 / F.sqrt(F.size(words) + 1)).alias("damping"), F.explode(terms).alias("term"))
-        .select(*keep, "damping", F.pmod("term", F.lit(FEATURES)).alias("feature"))
+        .select("*", F.posexplode_outer(words).alias("at", "token"))
+        .select(
+            *keep,
+            (1 / F.sqrt(F.size(words) + 1)).alias("damping"),
+            feature(token).alias("word"),
+            feature(token, F.lit(" "), F.get(words, F.col("at") + 1)).alias("pair"),
+        )
     )
