@@ -105,6 +105,13 @@ def test_inserting_missing_rows_leaves_stored_ones_alone(spark, warehouse):
     assert tuples_of(warehouse.read(NOTES), "id", "title") == [("a", "first"), ("b", "second")]
 
 
+def test_finished_tasks_of_a_killed_job_are_not_committed_by_the_next(spark, warehouse):
+    rows = notes(spark, ("a", jan(1), "once", 1))
+    rows.write.partitionBy("run_date").parquet(f"{warehouse.path('notes')}/_temporary/0/task_of_the_killed_job")
+    warehouse.insert_missing(NOTES, rows)
+    assert tuples_of(warehouse.read(NOTES)) == tuples_of(rows)
+
+
 def test_an_empty_table_and_an_absent_date_have_the_declared_schema(warehouse):
     assert not warehouse.exists("notes")
     warehouse.create(NOTES)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+import random
 import re
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -217,6 +218,8 @@ class Warehouse:
             # A stray row would make Spark replace its whole partition, which was neither read nor copied.
             complaint = F.raise_error(f"A row for {table.name} lies outside the partitions being rewritten")
             partition = F.when(partition.isin(*within), partition).otherwise(complaint)
+        # A job commits all finished tasks that share its attempt id, also those that a killed job left behind.
+        attempt_id = random.SystemRandom().randrange(1, 2**31)
         # Rebalancing merges small dates into one task and splits a large date over many.
         (
             rows.select(*table.typed_columns())
@@ -224,6 +227,7 @@ class Warehouse:
             .hint("rebalance", table.partition)
             .write.partitionBy(table.partition)
             .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.job.application.attempt.id", attempt_id)
             .parquet(self.path(table.name), mode=mode)
         )
 
