@@ -109,6 +109,12 @@ def test_scores_of_random_texts_match_a_plain_loop(spark, scorer):
     assert found == pytest.approx({(title, None): score_word_by_word(title) for title in titles})
 
 
+def test_any_columns_can_be_scored_even_if_they_hold_no_text(spark, scorer):
+    repos = frame(spark, REPOS.table, [{"name": "good", "description": ""}, {}])
+    assert tuples_of(scorer.score(repos, ["description"]), "sentiment_score") == [(0.0,), (0.0,)]
+    assert tuples_of(scorer.score(repos, REPOS.text_columns), "sentiment_score") == [(0.0,), (0.5,)]
+
+
 def test_an_empty_lexicon_scores_everything_as_neutral(spark):
     scorer = SentimentScorer(frame(spark, LEXICON, []))
     assert by_text(spark, scorer.score, [("good", None)]) == {("good", None): 0.0}

@@ -151,6 +151,16 @@ def test_coin_performance_ignores_gaps_and_impossible_prices(spark):
     assert [list(row.values()) for row in found.values()] == [["flat", True, 2, 0.0, None, 0.0]]
 
 
+def test_the_index_weighs_coins_by_their_cap_before_the_change(spark):
+    rows = [("doubled", 1, 200, 100), ("flat", 1, 300, 0), ("faulty", 1, 900, 5000), ("wiped", 1, 900, -100)]
+    rows += [("doubled", 3, 100, -50), ("no cap", 3, None, 10)]
+    index = coins.market_index(snapshots(spark, COINS, "market_cap price_change_24h", *rows))
+    assert tuples_of(index, "run_date", "coin_count", "change_percentage", "level") == [
+        (jan(1), 2, 25, 125),
+        (jan(3), 1, -50, 62.5),
+    ]
+
+
 def test_a_mention_counts_once_for_every_coin_with_the_symbol(spark):
     titles = [("p1", 1, "$ABC or $abc!", 0.5), ("p2", 1, "x$abc", 0.0), ("p3", 1, "$abcd abc", 1), ("p4", 1, None, 1)]
     quotes = [("a", 1, "Abc", 1), ("a", 2, "abc", 2), ("b", 1, "abc", 3), ("b", 3, "abc", 4)]

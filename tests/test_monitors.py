@@ -57,6 +57,17 @@ def test_failures_are_added_up_over_all_tables(spark, tmp_path, caplog, failures
     assert f"t: {failures - 1} of {failures} checks failed" in filed
 
 
+def test_a_passing_value_that_breaks_with_its_history_has_drifted(spark):
+    histories = {"halved": [99, 101, 100, 98, 102, 50], "steady": [0.1] * 6, "young": [99, 101, 100, 50]}
+    entries = [
+        {"table_name": table, "metric_name": "m", "status": "PASS", "metric_value": value, "check_timestamp": at(day)}
+        for table, values in histories.items()
+        for day, value in enumerate(values)
+    ]
+    drifted = monitors.metric_drift(frame(spark, QUALITY_LOG, entries))
+    assert tuples_of(drifted, "table_name", "check_date", "usual_value") == [("halved", jan(5), 100)]
+
+
 def streaks_in_one_pass(entries):
     usable = [entry for entry in entries if None not in entry.values() and entry["status"].isupper()]
     usable.sort(key=lambda entry: (entry["table_name"], entry["check_timestamp"], entry["id"]))

@@ -7,6 +7,7 @@ from decimal import Decimal
 from tests.building import at, body, coin_record, frame, jan, post_record, repo_record, response
 from tests.comparing import rows_of, tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS
+from trendweave.quality.landing import field_profile, rejection_rates
 from trendweave.sources import payloads
 
 
@@ -153,3 +154,11 @@ def test_times_keep_their_instant(spark):
     seconds = {1704196800.123456: noon.replace(microsecond=123456), 1704196800: noon, 1e18: None, "soon": None}
     sent = body(POSTS, *(post_record("a", created_utc=value) for value in seconds))
     assert [row["created_utc"] for row in records(spark, POSTS, sent)] == list(seconds.values())
+
+
+def test_a_renamed_key_shows_in_the_profile_and_the_rejection_rate(spark):
+    renamed = without(coin_record("b", cap="12"), "market_cap")
+    responses = landed(spark, COINS, [body(COINS, coin_record("a")), body(COINS, renamed)])
+    profile = tuples_of(field_profile(responses, COINS).where("json_key LIKE '%cap'"))
+    assert profile == [("cap", "string", 1, False), ("market_cap", "number", 1, True)]
+    assert tuples_of(rejection_rates(responses.union(responses), COINS)) == [(jan(10), 2, 2, 0, 0, 1, 50, 1)]

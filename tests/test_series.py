@@ -57,6 +57,12 @@ def test_trends_can_follow_the_calendar(spark):
     assert tuple(found.first()) == pytest.approx((4, 40 / 7, 2.5))
 
 
+def test_a_missed_day_does_not_bend_a_feeds_trend(spark):
+    posts = [{"run_date": jan(day), "ai_related": True} for day in (1, 2, 6) for _ in range(2 * day)]
+    snapshots = {POSTS: frame(spark, POSTS.table, posts), REPOS: frame(spark, REPOS.table, [{"run_date": jan(4)}])}
+    assert tuples_of(daily.feed_trends(snapshots)) == [("posts", 3, 6, pytest.approx(2)), ("repos", 1, 0, None)]
+
+
 def test_rolling_correlations_match_numpy_over_31_dates(spark):
     chance = random.Random(6)
     rows = [(day, chance.randrange(99), chance.randrange(10**9), 7) for day in range(70) if day % 9]
