@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from trendweave.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _shared_folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_shipped_to = weakref.WeakSet()
 
 
 def build_session(app_name: str = "trendweave", settings: dict[str, str] | None = None) -> SparkSession:
@@ -68,6 +76,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package even where it is not installed, by way of a zip in the shared folder."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping_lock:
+        # A package that was itself loaded from a zip has been shipped by spark-submit.
+        if context in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{scratch_folder(spark, package.name)}.zip"
+        Files(spark).write_new_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cut off from their lineage."""
     shared_folder(rows.sparkSession)

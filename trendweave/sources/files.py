@@ -41,11 +41,14 @@ class Files:
         system.mkdirs(location)
 
     def write_new_text(self, path: str, text: str) -> None:
+        self.write_new_bytes(path, text.encode())
+
+    def write_new_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. It appears whole or not at all."""
         system, location = self._open(path)
         draft = location.suffix(f".{uuid.uuid4().hex}")
         with closing(system.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         system.rename(draft, location)
 
     def read_text(self, path: str) -> str:
