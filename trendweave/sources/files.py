@@ -24,6 +24,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority spelled out, for readers other than Spark's."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def file_size(self, path: str) -> int:
         """A file's length in bytes; 0 for a folder, and if there is nothing there."""
         system, location = self._open(path)
