@@ -97,9 +97,8 @@ def near_duplicate_vectors(
     return (
         join_summary(comparable, outcomes, ["fingerprint"])
         .unionByName(alone)
-        .select(
-            F.col("id").alias(id_column), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
-        )
+        .withColumn("kept", F.col("id") == F.col("component_id"))
+        .select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
     )
 
 

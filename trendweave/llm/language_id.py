@@ -1,11 +1,12 @@
 """Language identification by compression.
 
-Each language is a Zstandard raw-content dictionary: a stretch of its own text, which the compressor
+Each language is a Zstandard raw-content dictionary: a stretch of its common words, which the compressor
 may refer back to. A text belongs to the language with whose dictionary it comes out smallest.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendweave.llm.sampling import label_counts, sample_per_label
 from trendweave.llm.tasks import offsets_of, ranges, text_or_empty, text_spans
-from trendweave.llm.words import bytes_of, plain
+from trendweave.llm.words import bytes_of, plain, split_words
 from trendweave.runtime import ship_package
 
 UNDETERMINED = "und"
@@ -27,7 +28,11 @@ _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 1_024
 # A text is compressed in windows. In one long frame, its own past would outweigh any dictionary.
 _WINDOW_BYTES = 4_096
-_LEVEL = 3
+# Zstandard would store a very short text uncompressed, and so at one size for all languages.
+_PADDING = bytes(32)
+_LEVEL = 6
+# A word that is this many times as frequent in another language is taken for a quotation from that one.
+_FOREIGN_RATIO = 10
 _VERDICT = pa.struct(
     [("language", pa.string()), ("score", pa.float64()), ("margin", pa.float64()), ("rejected", pa.bool_())]
 )
@@ -35,7 +40,7 @@ _VERDICT = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One dictionary per language, and the margin below which a verdict is rejected."""
+    """One dictionary per language, the most common language first, and the margin below which a verdict is rejected."""
 
     dictionaries: Mapping[str, bytes]
     min_margin: float = 0.01
@@ -48,11 +53,11 @@ class LanguageIdentifier:
         text_column: str = "text",
         language_column: str = "lang",
         sample_size: int = 512,
-        dictionary_bytes: int = 2**17,
+        dictionary_bytes: int = 2**16,
         max_languages: int = 512,
         min_margin: float = 0.01,
     ) -> LanguageIdentifier:
-        """Fill each language's dictionary with excerpts of at most ``sample_size`` of its documents.
+        """Fill each language's dictionary with words from excerpts of at most ``sample_size`` of its documents.
 
         The ids only choose the sample. Rows with no language or no letter teach nothing, and copies
         of a text count once. The model holds at most ``max_languages * dictionary_bytes``.
@@ -62,23 +67,24 @@ class LanguageIdentifier:
             F.col(text_column).alias("text"),
             F.col(language_column).cast("string").alias("label"),
         ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-        sample = sample_per_label(rows, label_counts(rows, max_languages), sample_size)
+        counts = label_counts(rows, max_languages)
+        sample = sample_per_label(rows, counts, sample_size)
         # From anywhere in the text, as beginnings and ends are often boilerplate.
         start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
         excerpt = text_or_empty(F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)))
-        excerpts = sample.select("label", "position", excerpt.alias("text")).toArrow().sort_by("position")
-        dictionaries = {}
-        for language in sorted(excerpts["label"].unique().to_pylist()):
-            texts = excerpts.filter(pc.field("label") == language)["text"].unique()
-            dictionaries[language] = _normalised(texts)[0][:dictionary_bytes].tobytes()
-        return cls(dictionaries, min_margin)
+        excerpts = sample.select("label", excerpt.alias("text")).toArrow()
+        shares = {
+            language: _word_shares(excerpts.filter(pc.field("label") == language)["text"].unique())
+            for language in sorted(counts, key=lambda language: (-counts[language], language))
+        }
+        return cls(_dictionaries(shares, dictionary_bytes), min_margin)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``language``, ``score``, ``margin`` and ``rejected``, from the whole text.
 
         ``margin`` is the share of bytes that the best language saves over the second best, and the
         verdict is ``rejected`` if that is below ``min_margin``. ``score`` is the best language's
-        probability if every byte saved doubles the odds. Ties go to the first language by name and are
+        probability if every byte saved doubles the odds. Ties go to the more common language and are
         rejected. A text that is null or has no letter is ``und``, with score 0, and rejected; so is
         every text if no language was learned. A lone language has margin 1.
         """
@@ -107,6 +113,23 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays([language, score, margin, rejected], fields=list(_VERDICT))
 
 
+def _word_shares(texts: pa.Array) -> Counter:
+    words = split_words(plain(texts))
+    return Counter(dict(zip(words.vocabulary.to_pylist(), np.bincount(words.codes) / len(words.codes))))
+
+
+def _dictionaries(shares: Mapping[str, Counter], size: int) -> dict[str, bytes]:
+    """Each language's own words. The most frequent come last, where a reference to them is cheapest."""
+    highest = Counter()
+    for own in shares.values():
+        highest |= own
+    ordered = {
+        language: sorted((share, word) for word, share in own.items() if share * _FOREIGN_RATIO >= highest[word])
+        for language, own in shares.items()
+    }
+    return {language: "".join(f" {word}" for _, word in own).encode()[-size:] for language, own in ordered.items()}
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
@@ -117,9 +140,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the texts' plain words, each word followed by one space, and the number that each text has."""
+    """The bytes of the texts' plain words, each word led by one space, and the number that each text has."""
     space, nothing = (pa.scalar(each, pa.large_string()) for each in (" ", ""))
-    content, lengths = bytes_of(pc.binary_join_element_wise(plain(texts), nothing, space))
+    content, lengths = bytes_of(pc.binary_join_element_wise(nothing, plain(texts), space))
     starts = offsets_of(lengths)[:-1]
     kept = content != ord(" ")
     kept[1:] |= content[:-1] != ord(" ")
@@ -128,10 +151,11 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """Bytes per compressor and text."""
+    """Bytes per compressor and text, at least 1, beyond those that an empty frame takes."""
     content, lengths = _normalised(texts)
     counts = -(-lengths // _WINDOW_BYTES)
     starts = np.repeat(offsets_of(lengths)[:-1], counts) + ranges(np.zeros_like(counts), counts) * _WINDOW_BYTES
-    windows = np.split(content, starts[1:])
-    sizes = [list(map(len, map(compressor.compress, windows))) for compressor in compressors]
-    return np.add.reduceat(np.array(sizes), offsets_of(counts)[:-1], axis=1)
+    windows = [window.tobytes() + _PADDING for window in np.split(content, starts[1:])]
+    sizes = np.array([list(map(len, map(compressor.compress, windows))) for compressor in compressors])
+    overhead = len(compressors[0].compress(_PADDING))
+    return np.add.reduceat(np.maximum(sizes - overhead, 1), offsets_of(counts)[:-1], axis=1)

@@ -120,8 +120,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pack(
     batches: Batches, definition: Broadcast, by_word: bool, capacity: int, end_id: int, open_bins: int
 ) -> Batches:
-    bins = BestFit(capacity, open_bins)
-    pieces = (_pieces(chunk, encoder_for(definition.value, by_word), capacity, end_id) for chunk in text_chunks(batches))
+    bins, encoder = BestFit(capacity, open_bins), encoder_for(definition.value, by_word)
+    pieces = (_pieces(chunk, encoder, capacity, end_id) for chunk in text_chunks(batches))
     for window in _windows(pieces, capacity * open_bins):
         lengths = np.concatenate([batch["length"].to_numpy() for batch in window])
         longest_first = np.argsort(-lengths, kind="stable")

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from trendweave.llm import recipe
 from trendweave.llm.embedding_dedup import near_duplicate_vectors
+from trendweave.llm.html_extraction import Extractor
 from trendweave.llm.language_id import LanguageIdentifier
+from trendweave.llm.language_model import LanguageModel
 from trendweave.llm.mixing import word_sizes
+from trendweave.llm.near_dedup import duplicate_classes
 from trendweave.llm.recipe import read_table
 from trendweave.llm.top_k import top_inner_products
+from trendweave.llm.toxicity import ToxicityModel
 from trendweave.llm.url_filter import declared_aliases, judge_urls, rule_table
 
 
@@ -36,6 +40,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules, declared_aliases(pages))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    text = Extractor.starter().main_text("html").alias("text")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", text)
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them is held out from learning."""
     documents = read_table(spark, data_dir, "documents")
@@ -51,6 +62,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. A quarter of the labels is held out from learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = ToxicityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.TOXIC_FROM).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of nine tenths of them, and under a unigram baseline."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    model = LanguageModel.train(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 over shingles of five words."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     sizes = word_sizes(read_table(spark, data_dir, "documents"))

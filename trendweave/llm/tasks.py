@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.runtime import ship_package
@@ -17,6 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 4 * 2**20
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable in the tasks."""
@@ -30,6 +33,27 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda table: work(table), schema)
 
 
+def stream_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``applyInArrow`` for groups of any size, which ``work`` gets a batch at a time."""
+
+    def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(batches)
+
+    ship_package(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(streamed, schema)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as it ends, and not at some later collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def text_or_empty(text: Column | str) -> Column:
     """A text that Arrow's kernels accept: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -24,10 +24,11 @@ class Words:
     vocabulary: pa.Array
     lengths: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word of the vocabulary."""
-        spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
 
 def split_words(texts: pa.Array) -> Words:
