@@ -151,13 +151,16 @@ def test_coin_performance_ignores_gaps_and_impossible_prices(spark):
     assert [list(row.values()) for row in found.values()] == [["flat", True, 2, 0.0, None, 0.0]]
 
 
-def test_the_index_weighs_coins_by_their_cap_before_the_change(spark):
-    rows = [("doubled", 1, 200, 100), ("flat", 1, 300, 0), ("faulty", 1, 900, 5000), ("wiped", 1, 900, -100)]
-    rows += [("doubled", 3, 100, -50), ("no cap", 3, None, 10)]
-    index = coins.market_index(snapshots(spark, COINS, "market_cap price_change_24h", *rows))
+def test_the_index_chains_prices_across_a_missed_day_by_the_earlier_caps(spark):
+    rows = [("a", 1, 100, 1), ("a", 2, 200, 2), ("a", 4, 100, 1), ("b", 1, 300, 3), ("b", 2, 300, 3), ("b", 4, 600, 6)]
+    rows += [("faulty", 1, 900, 1), ("faulty", 2, 900, 50), ("faulty", 4, 900, 1), ("wiped", 2, 900, 0)]
+    rows += [("gap", 1, 900, 1), ("gap", 4, 900, 9), ("no cap", 2, None, 1), ("no cap", 4, 5, 2), ("new", 5, 1, 1)]
+    index = coins.market_index(snapshots(spark, COINS, "market_cap current_price", *rows))
     assert tuples_of(index, "run_date", "coin_count", "change_percentage", "level") == [
-        (jan(1), 2, 25, 125),
-        (jan(3), 1, -50, 62.5),
+        (jan(1), 4, None, 100),
+        (jan(2), 3, 25, 125),
+        (jan(4), 5, pytest.approx(40), pytest.approx(175)),
+        (jan(5), 1, None, pytest.approx(175)),
     ]
 
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 from tests.building import at, body, coin_record, frame, jan, post_record, repo_record, response
 from tests.comparing import rows_of, tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS
-from trendweave.quality.landing import field_profile, rejection_rates
+from trendweave.operators.relevance import flag
+from trendweave.quality.landing import field_profile, rejection_rates, value_audit
 from trendweave.sources import payloads
 
 
@@ -39,6 +40,13 @@ def test_repo_responses_get_the_first_status_that_applies(spark):
         body(REPOS, good) + " trailing": "unparsable",
         body(REPOS, good) + "," + body(REPOS, good): "unparsable",
         "{'items': []}": "unparsable",
+        body(REPOS, good) + '],"closed":true} <html>': "unparsable",
+        body(REPOS, good) + '],"other":[': "unparsable",
+        body(REPOS, good) + "]}}": "unparsable",
+        '{"items": [], "total": 01.5}': "unparsable",
+        '{"items": [], "total": 1.e5}': "unparsable",
+        '{"error":1,"error":2}': "no_list",
+        body(REPOS, good).replace('"size": 1', '"size": {"n":1,"n":2}'): "accepted",
         "null": "no_list",
         "7": "no_list",
         "[]": "no_list",
@@ -104,7 +112,7 @@ def test_a_record_without_an_id_gives_no_row_but_keeps_its_position(spark):
 
 
 def test_text_is_kept_exactly(spark):
-    texts = [' "quoted", \\ \t\r\n ', "null", "12.0", "naïve 学習 🚀\u0000"]
+    texts = [' "quoted", \\ \t\r\n ', "null", "12.0", '"a": 1e5', ": 1.50", "naïve 学習 🚀\u0000"]
     sent = body(POSTS, *(post_record("a", title=text) for text in texts))
     assert [row["title"] for row in records(spark, POSTS, sent)] == texts
 
@@ -118,6 +126,44 @@ def test_a_value_that_does_not_fit_its_column_becomes_null(spark):
     assert (repo["topics"], repo["updated_at"]) == (None, None)
 
 
+def test_arrays_and_objects_are_no_text_and_flag_nothing(spark):
+    sent = body(POSTS, post_record({"x": 1}), post_record("a", title={"ai": 1}, selftext=["ai"]))
+    posts = flag(payloads.accepted_records(payloads.flatten(landed(spark, POSTS, [sent]), POSTS)), POSTS)
+    assert tuples_of(posts, "id", "title", "selftext", "ai_related") == [("a", None, None, False)]
+
+    sent = body(REPOS, repo_record(1, description={"k": "nlp"}, topics=["a", {"k": 1}, ["b"], 7]))
+    (repo,), (coin,) = records(spark, REPOS, sent), records(spark, COINS, body(COINS, coin_record("a", symbol=["s"])))
+    assert (repo["description"], repo["topics"], coin["symbol"]) == (None, ["a", None, None, "7"], None)
+
+
+def test_numbers_and_booleans_in_a_text_column_stay_as_written(spark):
+    written = ["12", "12.0", "1.50E+3", "-0", "9" * 45, "true"]
+    sent = [body(POSTS, post_record("a", title="?")).replace('"?"', value) for value in written]
+    assert [row["title"] for row in records(spark, POSTS, *sent)] == written
+
+
+def test_the_audit_lists_what_is_lost_or_converted_once(spark):
+    post = post_record(None, title=1.0, url=[], author=False, score=" +1.2e1 ", num_comments=12.5, created_utc="soon")
+    posts = body(POSTS, post_record("fine", score=12.0, title=None), post, post_record("b", score=1e-30))
+    coins = body(COINS, coin_record("a", market_cap="12.5", total_volume=12.5, current_price=1e30, last_updated=5))
+    repos = body(REPOS, repo_record(1, topics="ml")).replace('"size": 1', '"size": "big", "size": 1')
+    bodies = {POSTS: [posts, posts[:-1]], COINS: [coins], REPOS: [repos]}
+    twice = {feed: landed(spark, feed, sent).union(landed(spark, feed, sent)) for feed, sent in bodies.items()}
+    assert [row[1:] for feed, rows in twice.items() for row in tuples_of(value_audit(rows, feed))] == [
+        (1, "author", "converted", None, "false"),
+        (1, "created_utc", "lost", None, None),
+        (1, "num_comments", "lost", None, None),
+        (1, "score", "converted", 12, None),
+        (1, "title", "converted", None, "1.0"),
+        (1, "url", "lost", None, None),
+        (2, "score", "lost", None, None),
+        (0, "current_price", "lost", None, None),
+        (0, "last_updated", "lost", None, None),
+        (0, "market_cap", "converted", 13, None),
+        (0, "topics", "lost", None, None),
+    ]
+
+
 def test_coin_numbers_round_half_away_from_zero_as_written(spark):
     cases = {
         "12.5": (Decimal("12.5"), 13),
@@ -125,6 +171,9 @@ def test_coin_numbers_round_half_away_from_zero_as_written(spark):
         "1.5e-08": (Decimal("0.00000002"), 0),
         "2.5E3": (Decimal(2500), 2500),
         "123456789012.123456785": (Decimal("123456789012.12345679"), 123456789012),
+        "1.23456789012123456785e11": (Decimal("123456789012.12345679"), 123456789012),
+        "9.007199254740993e15": (None, 9007199254740993),
+        "0.4" + "9" * 50: (Decimal("0.5"), 0),
         "9007199254740993.4": (None, 9007199254740993),
         "9223372036854775808": (None, None),
         "1e300": (None, None),
@@ -160,5 +209,21 @@ def test_a_renamed_key_shows_in_the_profile_and_the_rejection_rate(spark):
     renamed = without(coin_record("b", cap="12"), "market_cap")
     responses = landed(spark, COINS, [body(COINS, coin_record("a")), body(COINS, renamed)])
     profile = tuples_of(field_profile(responses, COINS).where("json_key LIKE '%cap'"))
-    assert profile == [("cap", "string", 1, False), ("market_cap", "number", 1, True)]
+    assert [row[1:] for row in profile] == [
+        ("cap", "string", 1, False),
+        ("market_cap", "absent", 1, True),
+        ("market_cap", "number", 1, True),
+    ]
     assert tuples_of(rejection_rates(responses.union(responses), COINS)) == [(jan(10), 2, 2, 0, 0, 1, 50, 1)]
+
+
+def test_the_profile_shows_the_day_on_which_a_key_vanished_and_counts_copies_once(spark):
+    before = response(1, at(1), body(POSTS, post_record("a", author="x"), post_record("b", author="y")))
+    after = response(2, at(2), body(POSTS, post_record("a")))
+    profile = field_profile(frame(spark, POSTS.responses, [before, before, after]), POSTS)
+    assert tuples_of(profile.where("json_key IN ('author', 'url')").drop("declared")) == [
+        (jan(1), "author", "string", 2),
+        (jan(1), "url", "absent", 2),
+        (jan(2), "author", "absent", 1),
+        (jan(2), "url", "absent", 1),
+    ]

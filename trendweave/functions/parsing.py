@@ -28,7 +28,8 @@ def parse_number(text: Column, kind: str, rounded: bool = True) -> Column:
         return F.when(text.rlike(_NUMBER), text.try_cast(kind))
     nearest = text.try_cast("decimal(19,0)")
     if not rounded:
-        nearest = F.when(nearest == text.try_cast("decimal(38,19)"), nearest)
+        is_tiny = (nearest == 0) & text.rlike(r"\A[^eE]*[1-9]")
+        nearest = F.when((nearest == text.try_cast("decimal(38,19)")) & ~is_tiny, nearest)
     return F.when(text.rlike(_NUMBER), nearest.try_cast(kind))
 
 

@@ -50,19 +50,30 @@ def performance(coins: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> Dat
 
 
 def market_index(coins: DataFrame, max_rise: float = 1000) -> DataFrame:
-    """The daily change of the flagged coins and of the others, each taken as one market, and its ``level``.
+    """The flagged coins and the others, each taken as one market whose ``level`` starts from 100.
 
-    Coins weigh by their market cap before the day's change. The level starts from 100 and moves only on
-    loaded days. Quotes that fell by 100% or rose by more than ``max_rise`` percent are faulty and left out.
+    From one loaded day to the next, a market moves with the prices of its coins that were quoted on
+    both, weighted by their earlier market caps. The move of a missed day thus enters on the next loaded
+    one. Quotes without a positive price and cap are left out, and so are jumps, up or down, by more
+    than the factor that a rise of ``max_rise`` percent makes. Without such coins the level stays.
     """
-    change, cap = F.col("price_change_24h").cast("double"), F.col("market_cap").cast("double")
-    growth = F.sum(cap) / F.sum(cap / (1 + change / 100))
+    by_coin = Window.partitionBy("id").orderBy("run_date")
+    price, cap, limit = F.col("current_price"), F.col("market_cap").cast("double"), 1 + max_rise / 100
+    loaded_days = coins.agg(F.sort_array(F.collect_set("run_date"))).scalar()
+    steps = (
+        with_known_price(coins.where(cap > 0))
+        .withColumn("load", F.array_position(loaded_days, F.col("run_date")))
+        .withColumn("ratio", _ratio(price, F.lag(price).over(by_coin)))
+    )
+    is_chained = (F.lag("load").over(by_coin) == F.col("load") - 1) & F.col("ratio").between(1 / limit, limit)
+    growth = F.sum(F.col("weight") * F.col("ratio")) / F.sum("weight")
+    so_far = Window.partitionBy("ai_related").orderBy("run_date")
     return (
-        coins.where((cap > 0) & (change > -100) & (change <= max_rise))
+        steps.withColumn("weight", F.when(is_chained, F.lag(cap).over(by_coin)))
         .groupBy("ai_related", "run_date")
         .agg(F.count("*").alias("coin_count"), F.sum(cap).alias("market_cap"), growth.alias("growth"))
         .withColumn("change_percentage", (F.col("growth") - 1) * 100)
-        .withColumn("level", 100 * F.product("growth").over(Window.partitionBy("ai_related").orderBy("run_date")))
+        .withColumn("level", 100 * F.product(F.coalesce("growth", F.lit(1))).over(so_far))
         .drop("growth")
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from trendweave.feeds import COINS, FEEDS, POSTS, REPOS, Feed
 from trendweave.operators.relational import stack
 from trendweave.operators.relevance import audit_keywords, flagged
 from trendweave.plans import extract
-from trendweave.quality.landing import field_profile, rejection_rates
+from trendweave.quality.landing import field_profile, rejection_rates, value_audit
 from trendweave.queries.defaults import NOW
 from trendweave.runtime import in_parallel, scratch_folder
 from trendweave.sources import staged_lines
@@ -36,11 +37,23 @@ def ingest_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and kinds of value that the feeds really send, to catch a change in their format."""
+    """The keys and kinds of value that the feeds really send on each day, to catch a change in their format."""
     data = Dataset(spark, data_dir)
     return stack({feed.name: field_profile(data.read(feed.responses), feed) for feed in FEEDS}, "feed")
 
 
+def audit_payload_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed value in the wrong form for its column, so that none becomes null unnoticed.
+
+    A second landing area, in tables named ``<payloads>_drift``, is audited too if the folder has one.
+    """
+    data = Dataset(spark, data_dir)
+    tables = {feed.responses: feed for feed in FEEDS}
+    second_area = {replace(table, name=f"{table.name}_drift"): feed for table, feed in tables.items()}
+    tables |= {table: feed for table, feed in second_area.items() if data.has(table)}
+    return stack({table.name: value_audit(data.read(table), feed) for table, feed in tables.items()}, "table_name")
+
+
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed post record as CSV, with its sentiment and flag."""
     return _staged(Dataset(spark, data_dir), POSTS)

@@ -10,6 +10,7 @@ A response is accepted or rejected whole. Its ``status`` is the first of these t
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -31,6 +32,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Keys that are added to a body for parsing. They are random, so that no body can hold them.
+_OPENING, _CLOSING, _WRITTEN = (f"k{uuid.uuid4().hex}" for _ in range(3))
+
+# The end of a key, and after it a number that a variant would not keep as it is written. In JSON, a
+# quote that follows a letter always closes a string.
+_INEXACT_NUMBER = (
+    r'("(?<=\w")\s*+:\s*+)(?=-0|-?\d++[.eE]|-?\d{39})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)'
+)
+
 
 def from_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Responses that were saved as they came, in files called ``<request_seq>-<epoch seconds>.json``.
@@ -53,8 +63,8 @@ def from_response_files(reader: DataFrameReader | DataStreamReader, folder: str)
 def body_schema(feed: Feed) -> str:
     """The declared schema of a feed's responses.
 
-    Values are variants, which tell an absent key from a null, keep all digits of a number, and let one
-    value of the wrong kind pass without spoiling its record. Undeclared keys are skipped unread.
+    Values are variants, which tell an absent key from a null and let one value of the wrong kind pass
+    without spoiling its record. Undeclared keys are skipped unread, and a repeated key's last value counts.
     """
     record = "struct<" + ", ".join(f"`{field.key}`: variant" for field in feed.fields) + ">"
     element = f"struct<`{feed.wrapper}`: {record}>" if feed.wrapper else record
@@ -68,8 +78,10 @@ def validate(responses: DataFrame, feed: Feed) -> DataFrame:
     required = [field.key for field in feed.fields if field.required]
     whole = F.forall(records, lambda record: all_of(record[key].isNotNull() for key in required))
     status = F.when(records.isNull(), _diagnose(feed)).when(whole, ACCEPTED).otherwise(MISSING_KEY)
+    with_written_numbers = F.regexp_replace("body", _INEXACT_NUMBER, f'$1{{"{_WRITTEN}":"$2"}}')
     return (
-        responses.withColumn("document", _parse_body(body_schema(feed)))
+        _with_repeated_keys_allowed(responses)
+        .withColumn("document", _parse(with_written_numbers, body_schema(feed)))
         .withColumn("status", status)
         .withColumn("records", F.when(F.col("status") == ACCEPTED, records))
         .drop("document")
@@ -95,9 +107,9 @@ def flatten(responses: DataFrame, feed: Feed) -> DataFrame:
         utc_date("fetched_at").alias("run_date"),
         "status",
         "body",
-        *(_as_sent(field, feed).alias(field.column) for field in feed.fields),
+        *(_as_sent(F.col("record")[field.key], field, feed).alias(field.column) for field in feed.fields),
     )
-    return texts.withColumns({field.column: _typed(field, feed) for field in feed.fields})
+    return texts.withColumns({field.column: typed(F.col(field.column), field, feed) for field in feed.fields})
 
 
 def accepted_records(flattened: DataFrame) -> DataFrame:
@@ -120,51 +132,77 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def raw_records(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every ``record`` as a variant, with all of its keys, also those of responses that lack a required one."""
-    elements = responses.select(F.explode(_elements_of(_parse_body("variant"), feed)).alias("element"))
-    path = f"$.{feed.wrapper}" if feed.wrapper else "$"
-    return elements.select(F.try_variant_get("element", path, "variant").alias("record"))
+    elements = F.explode(_elements_of(_parse(F.col("body"), "variant"), feed)).alias("element")
+    record = F.try_variant_get("element", f"$.{feed.wrapper}" if feed.wrapper else "$", "variant").alias("record")
+    exploded = _with_repeated_keys_allowed(responses).select("request_seq", "fetched_at", elements)
+    return exploded.select("request_seq", "fetched_at", record)
+
+
+def json_kind(value: Column) -> Column:
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; or ``absent`` if there is no value."""
+    spark_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    kinds = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    named = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))[spark_type]
+    return F.coalesce(F.when(value.isNull(), "absent").when(_written_number(value).isNull(), named), F.lit("number"))
+
+
+def scalar_text(value: Column) -> Column:
+    """A string's text, or a number or boolean as it is written. Null for arrays and objects."""
+    is_scalar = all_of(value.try_cast(kind).isNull() for kind in ("array<variant>", "map<string, variant>"))
+    return F.when(is_scalar, value.try_cast("string")).otherwise(_written_number(value))
+
+
+def is_list(field: Field, feed: Feed) -> bool:
+    return feed.table.columns[field.column].startswith("array")
+
+
+def typed(sent: Column, field: Field, feed: Feed) -> Column:
+    """A field's text as a value of its column, or null if it does not fit. Numbers may have spaces around them."""
+    kind = feed.table.columns[field.column]
+    if kind == "string" or is_list(field, feed):
+        return sent
+    if field.epoch:
+        return parse_epoch_seconds(F.trim(sent))
+    return parse_value(sent if kind == "timestamp" else F.trim(sent), kind, field.rounded)
+
+
+def _written_number(value: Column) -> Column:
+    return F.try_variant_get(value, f"$.{_WRITTEN}", "string")
+
+
+def _with_repeated_keys_allowed(responses: DataFrame) -> DataFrame:
+    """JSON allows an object to repeat a key. Spark's variants do so only by a setting of the session."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
 
 
 def _elements_of(document: Column, feed: Feed) -> Column:
     return F.try_variant_get(document, ".".join(("$", *feed.list_path)), "array<variant>")
 
 
-def _parse_body(schema: str) -> Column:
-    """The body as a value of ``schema``, or null if it is not exactly one such JSON document."""
+def _parse(body: Column, schema: str) -> Column:
+    """A body as a value of ``schema``, or null if it is not exactly one such JSON document."""
     # Spark's parser stops after the first value, and reads a lone object as an array of one. Within
-    # an envelope it does neither, and trailing text keeps it from reaching the closing mark.
-    envelope = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"documents array<{schema}>, closed boolean, malformed string", _STRICT_JSON)
+    # an envelope it does neither, and any trailing text changes the envelope's keys.
+    envelope = F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":['), body, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    parsed = F.from_json(envelope, f"envelope map<string, array<{schema}>>, malformed string", _STRICT_JSON)
 
     def only_document(found: Column) -> Column:
-        sound = found["malformed"].isNull() & found["closed"] & (F.size(found["documents"]) == 1)
-        return F.when(sound, F.get(found["documents"], 0))
+        documents = found["envelope"][_OPENING]
+        is_intact = F.map_keys(found["envelope"]) == F.lit([_OPENING, _CLOSING])
+        return F.when(found["malformed"].isNull() & is_intact & (F.size(documents) == 1), F.get(documents, 0))
 
     return F.get(F.transform(F.array(parsed), only_document), 0)
 
 
 def _diagnose(feed: Feed) -> Column:
     """Why a body does not fit the declared schema. Only such bodies are parsed a second time."""
-    document = _parse_body("variant")
+    document = _parse(F.col("body"), "variant")
     no_list = _elements_of(document, feed).isNull()
     return F.when(document.isNull(), UNPARSABLE).when(no_list, NO_LIST).otherwise(MISSING_KEY)
 
 
-def _is_list(field: Field, feed: Feed) -> bool:
-    return feed.table.columns[field.column].startswith("array")
-
-
-def _as_sent(field: Field, feed: Feed) -> Column:
-    """A field of ``record`` as text or a list of texts, or its default if the key is absent."""
-    value = F.col("record")[field.key]
-    sent = F.try_variant_get(value, "$", "array<string>" if _is_list(field, feed) else "string")
+def _as_sent(value: Column, field: Field, feed: Feed) -> Column:
+    """A field as text or a list of texts, or its default if the key is absent."""
+    sent = F.transform(value.try_cast("array<variant>"), scalar_text) if is_list(field, feed) else scalar_text(value)
     return sent if field.default is None else F.when(value.isNull(), F.lit(field.default)).otherwise(sent)
-
-
-def _typed(field: Field, feed: Feed) -> Column:
-    sent = F.col(field.column)
-    if _is_list(field, feed):
-        return sent
-    if field.epoch:
-        return parse_epoch_seconds(sent)
-    return parse_value(sent, feed.table.columns[field.column], field.rounded)
