@@ -24,7 +24,7 @@ from trendweave.llm.tree_crf import TreeField
 from trendweave.runtime import ship_package
 
 _TRAINING_STEPS = 80
-_RIDGE = 1.0
+_RIDGE = 5.0
 
 
 @dataclass(frozen=True)

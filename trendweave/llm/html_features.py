@@ -75,6 +75,7 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
         2 * share + is_flow,
         32 * links[box] + 4 * share[box] + 2 * core[box] + story[box],
         8 * in_marked + by_headline,
+        4 * is_marked[box] + 2 * (links > 1) + is_furniture,
         8 * in_core + 2 * (links > 1) + is_furniture + 4 * (in_story == 0),
     ]
     features = np.stack(families) + _VALUES_PER_FAMILY * np.arange(len(families))[:, None]
