@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import date
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -129,7 +130,7 @@ def test_planted_themes_are_found_among_common_words(spark):
         posts.append({"id": f"{subject} {n}", "run_date": day, "title": " ".join(words), "ai_related": True})
     table = frame(spark, POSTS.table, posts)
 
-    assigned, _ = themes.assign_themes(table, themes=4)
+    assigned = themes.assign_themes(table, themes=4)
     subjects = Counter((theme, id.split()[0]) for id, theme in tuples_of(assigned, "id", "theme"))
     assert subjects.pop((themes.NO_THEME, "blank")) == 1
     in_majority = sum(max(subjects[theme, subject] for subject in planted) for theme in range(1, 5))
@@ -140,3 +141,20 @@ def test_planted_themes_are_found_among_common_words(spark):
     assert [sum(row["share"] for row in shares if row["week"] == jan(day)) for day in (1, 8)] == pytest.approx([1, 1])
     named = {term for row in shares for term in row["top_terms"]}
     assert all(named.intersection(words) for words in planted.values())
+
+
+def test_a_small_theme_is_found_and_named_beside_thirty_thousand_other_posts(spark):
+    chance = random.Random(3)
+    words = ["".join(chance.choices("bcdfghklmnprstvz", k=6)) for _ in range(5_000)]
+    subjects, zipf = [words[-20 * n - 20 :][:20] for n in range(8)], list(accumulate(1 / n for n in range(1, 5_001)))
+    planted = "qubit cryostat entangle photon decohere annealer".split()
+    posts = [(jan(1 + n % 21), chance.choice(subjects)) for n in range(30_000)] + [(jan(22), planted)] * 200
+    titles = [chance.sample(subject, 3) + chance.choices(words, cum_weights=zipf, k=10) for _, subject in posts]
+    rows = [
+        {"id": str(n), "run_date": day, "title": " ".join(title), "ai_related": True}
+        for n, ((day, _), title) in enumerate(zip(posts, titles, strict=True))
+    ]
+    shares = rows_of(themes.weekly_theme_shares(frame(spark, POSTS.table, rows)))
+    newest = max((row for row in shares if row["week"] == jan(22)), key=lambda row: row["share"])
+    assert newest["share"] > 0.95 and sorted(newest["top_terms"]) == sorted(planted)
+    assert sum(row["post_count"] for row in shares if row["theme"] == newest["theme"]) < 220

@@ -1,14 +1,18 @@
 """Themes within the flagged posts, found without labels.
 
 A post is described by how its words depart from those of all posts, as in correspondence analysis, so
-words that everybody uses and the length of a post count for nothing. A few passes of subspace iteration
-find the main directions of those departures, and spherical k-means then settles on themes from there.
-The model is one loading per word and theme; each pass is a scan and a sum of that size.
+words that everybody uses and the length of a post count for nothing. Subspace iteration finds the main
+directions of those departures. From there, posts are regrouped under the theme that makes their words
+likeliest. Both steps run until they no longer improve. Every word takes part, hashed into a fixed number
+of buckets, so a small theme stands out among many other posts. A pass is one scan, from which tasks
+return sparse sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,129 +26,169 @@ from trendweave.functions.dates import week_of
 from trendweave.functions.text import distinct_matches, joined_text
 from trendweave.operators.relational import earliest_snapshot, top_per_group
 from trendweave.operators.relevance import flagged
-from trendweave.runtime import checkpoint
+from trendweave.runtime import checkpoint, ship_package
 
-# The model knows the most common words, among those found in enough posts to mark a theme.
-VOCABULARY_SIZE = 8_192
-MIN_POSTS, MIN_SHARE_OF_POSTS = 2, 0.005
-
-# The theme of a post that has none of those words. All others are numbered from 1.
+# The theme of a post that has nothing but stop words. All others are numbered from 1.
 NO_THEME = 0
 
-_SUBSPACE_PASSES, _CLUSTERING_PASSES = 4, 6
+# Each theme is smoothed with this much of the words of all posts, so that no single word rules it out.
+_SMOOTHING = 0.25
+_NOISE = 1e-9
+
+State = TypeVar("State")
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How themes are fitted.
+
+    Attributes:
+        buckets: How many buckets the words are hashed into. The model has a loading per bucket and theme.
+        prior_posts: Every word is taken to occur in this many further posts, so that the words peculiar
+            to a handful of posts do not make a theme of them.
+        tolerance: Fitting ends when a pass gains less than this share.
+    """
+
+    buckets: int = 2**18
+    prior_posts: float = 25
+    tolerance: float = 0.005
+    seed: int = 7
 
 
-def weekly_theme_shares(posts: DataFrame, themes: int = 12, terms: int = 6, seed: int = 7) -> DataFrame:
+def weekly_theme_shares(posts: DataFrame, themes: int = 12, terms: int = 6, fitting: Fitting = Fitting()) -> DataFrame:
     """For each week and theme, the posts first flagged then and their ``share`` of that week's.
 
     ``top_terms`` describes the theme by words that many of its posts have and few others do, best first.
     """
-    assigned, vocabulary = assign_themes(posts, themes, seed)
+    assigned = assign_themes(posts, themes, fitting)
     return (
         assigned.groupBy("week", "theme")
         .agg(F.count("*").alias("post_count"))
         .withColumn("share", F.col("post_count") / F.sum("post_count").over(Window.partitionBy("week")))
-        .join(_top_terms(assigned, vocabulary, terms), "theme", "left")
+        .join(_top_terms(assigned, terms), "theme", "left")
         .select("week", "theme", F.coalesce("top_terms", F.array()).alias("top_terms"), "post_count", "share")
     )
 
 
-def assign_themes(posts: DataFrame, themes: int = 12, seed: int = 7) -> tuple[DataFrame, list[str]]:
-    """Each flagged post's ``id``, ``week``, ``theme`` and ``words``, and the vocabulary that those index."""
-    words = distinct_matches(joined_text(*POSTS.text_columns), r"\p{L}{3,}").alias("words")
-    first_seen = checkpoint(earliest_snapshot(flagged(posts)).select("id", week_of("run_date").alias("week"), words))
-    vocabulary, frequencies = _vocabulary(first_seen)
-    indexed = checkpoint(first_seen.withColumn("words", _indexer(vocabulary)("words")))
-    if not vocabulary:
-        return indexed.withColumn("theme", F.lit(NO_THEME)), vocabulary
-
-    affinities = _affinity_function(_fit(indexed, frequencies, min(themes, len(vocabulary)), seed))
+def assign_themes(posts: DataFrame, themes: int = 12, fitting: Fitting = Fitting()) -> DataFrame:
+    """Each flagged post's ``id``, ``week``, ``words`` and ``theme``."""
+    spark = posts.sparkSession
+    ship_package(spark)
+    words = F.array_except(
+        distinct_matches(joined_text(*POSTS.text_columns), r"\p{L}{3,}"),
+        F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "),
+    )
+    first_seen = earliest_snapshot(flagged(posts)).select("id", week_of("run_date").alias("week"), words.alias("words"))
+    first_seen = checkpoint(first_seen)
+    buckets = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(fitting.buckets)))
+    model = _fit(checkpoint(first_seen.where(F.size("words") > 0).select(buckets.alias("buckets"))), themes, fitting)
+    if model is None:
+        return first_seen.withColumn("theme", F.lit(NO_THEME))
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("int")
-    def closest_theme(words: pa.Array) -> pa.Array:
-        has_words = pc.list_value_length(words).to_numpy() > 0
-        return pa.array(np.where(has_words, affinities(words).argmax(axis=1) + 1, NO_THEME), pa.int32())
+    def closest_theme(posts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.affinities(posts).argmax(axis=0) + 1, pa.int32())
 
-    return checkpoint(indexed.withColumn("theme", closest_theme("words"))), vocabulary
+    theme = F.when(F.size("words") > 0, closest_theme(buckets)).otherwise(NO_THEME)
+    return checkpoint(first_seen.withColumn("theme", theme))
 
 
-def _vocabulary(posts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The model's words, and the number of posts that have each."""
-    common = (
-        posts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("posts"))
-        .where(F.col("posts") >= max(MIN_POSTS, MIN_SHARE_OF_POSTS * posts.count()))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .orderBy(F.desc("posts"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    return [row.word for row in common], np.array([row.posts for row in common])
+@dataclass(frozen=True)
+class _Model:
+    """The ``buckets`` that occur, in order, and ``loadings`` with a row per theme and a column for each of those."""
 
+    buckets: np.ndarray
+    loadings: np.ndarray
 
-def _indexer(vocabulary: list[str]) -> Callable:
-    """A column function from lists of words to the positions of those that the vocabulary has."""
-    known = pa.array(vocabulary, pa.string())
+    def affinities(self, posts: pa.Array) -> np.ndarray:
+        """The mean loadings of each post's words, with a row per theme."""
+        post, word, share = self._occurrences(posts)
+        return np.stack([np.bincount(post, theme[word] * share, len(posts)) for theme in self.loadings])
 
-    @F.arrow_udf("array<int>")
-    def positions(words: pa.Array) -> pa.Array:
-        found = pc.index_in(words.flatten(), known)
-        per_post = np.bincount(pc.list_parent_indices(words).filter(found.is_valid()), minlength=len(words))
-        return pa.ListArray.from_arrays(np.concatenate([[0], per_post.cumsum()]), found.drop_null())
+    def sums(self, posts: pa.Array, closest_only: bool) -> np.ndarray:
+        """The posts' word shares added up for each theme: weighted by affinity, or only for the closest theme."""
+        post, word, share = self._occurrences(posts)
+        weights = self.affinities(posts)
+        if closest_only:
+            weights = np.eye(len(weights))[:, weights.argmax(axis=0)]
+        return np.stack([np.bincount(word, theme[post] * share, len(self.buckets)) for theme in weights])
 
-    return positions
+    def _occurrences(self, posts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        post = pc.list_parent_indices(posts).to_numpy()
+        places = np.zeros(self.buckets[-1] + 1, np.int32)
+        places[self.buckets] = np.arange(len(self.buckets))
+        return post, places[posts.flatten().to_numpy()], 1 / pc.list_value_length(posts).to_numpy()[post]
 
 
-def _fit(indexed: DataFrame, frequencies: np.ndarray, themes: int, seed: int) -> np.ndarray:
-    """The loadings, with a row per word and a column per theme."""
-    root = np.sqrt(frequencies / frequencies.sum())[:, None]
-    directions = np.random.default_rng(seed).normal(size=(len(root), themes))
-    directions -= root * (root.T @ directions)
-    for clustering in [False] * _SUBSPACE_PASSES + [True] * _CLUSTERING_PASSES:
-        summed = _sum_posts(indexed, directions / root, clustering) / root
-        centred = summed - root * (root.T @ summed)
-        if clustering:
-            directions = centred / np.maximum(np.linalg.norm(centred, axis=0), 1e-9)
-        else:
-            directions = np.linalg.qr(centred).Q
-    return directions / root
+def _fit(posts: DataFrame, themes: int, fitting: Fitting) -> _Model | None:
+    occurrences = posts.select(F.explode("buckets").alias("bucket"), (1 / F.size("buckets")).alias("share"))
+    totals = occurrences.groupBy("bucket").agg(F.count("*"), F.sum("share")).toArrow().sort_by("bucket")
+    if not len(totals):
+        return None
+    buckets, frequencies, masses = (column.to_numpy() for column in totals.columns)
+    usual = masses / masses.sum()
+    scale = np.sqrt(usual + fitting.prior_posts / frequencies.sum())
 
+    def along(directions: np.ndarray) -> _Model:
+        loadings = directions / scale
+        return _Model(buckets, loadings - (loadings @ usual)[:, None])
 
-def _sum_posts(indexed: DataFrame, loadings: np.ndarray, closest_only: bool) -> np.ndarray:
-    """Add up the posts' word shares for each theme: weighted by affinity, or only for the closest theme."""
-    affinities = _affinity_function(loadings)
-    size, themes = loadings.shape
+    def turn(directions: np.ndarray) -> tuple[np.ndarray, float]:
+        sums = _sum_posts(posts, along(directions), closest_only=False)
+        turned = np.linalg.svd((sums - np.outer(sums.sum(axis=1), usual)) / scale, full_matrices=False)
+        return turned.Vh, turned.S.sum()
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, themes))
-        for batch in batches:
-            words = batch.column("words")
-            weights = affinities(words)
-            if closest_only:
-                weights = np.eye(themes)[weights.argmax(axis=1)]
-            post, word = pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy()
-            shares = weights.T / np.maximum(pc.list_value_length(words).to_numpy(), 1)
-            sums += np.column_stack([np.bincount(word, share[post], size) for share in shares])
-        yield pa.record_batch({"cell": np.arange(sums.size), "partial": sums.ravel()})
+    def regroup(model: _Model) -> tuple[_Model, float]:
+        sums, floor = _sum_posts(posts, model, closest_only=True), _SMOOTHING * scale**2
+        shares = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1)
+        loadings = np.log((shares + floor) / (usual + floor))
+        return _Model(buckets, loadings), (sums * loadings).sum()
+
+    noise = np.random.default_rng(fitting.seed).normal(size=(len(buckets), min(themes, len(buckets))))
+    directions = _until_settled(turn, np.linalg.qr(noise).Q.T, fitting.tolerance)
+    return _until_settled(regroup, along(_unit_rows(_anchored(directions, usual / scale))), fitting.tolerance)
+
+
+def _until_settled(step: Callable[[State], tuple[State, float]], state: State, tolerance: float) -> State:
+    """Repeat a step, which gives a new state and its merit, for as long as the merit grows by ``tolerance``."""
+    best = 0.0
+    while True:
+        state, merit = step(state)
+        if merit <= best * (1 + tolerance) + _NOISE:
+            return state
+        best = merit
 
-    cells = indexed.select("words").mapInArrow(partial_sums, "cell bigint, partial double")
-    totals = cells.groupBy("cell").agg(F.sum("partial").alias("total")).toArrow().sort_by("cell")
-    return totals["total"].to_numpy().reshape(size, themes)
 
+def _anchored(directions: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """A first guess at the themes: the words that lie furthest apart in the subspace, as seen within it."""
+    usual = _unit_rows(usual[None])
+    rest, anchors = np.vstack([usual, directions[:-1]]), []
+    for _ in directions:
+        anchors.append(np.linalg.norm(rest, axis=0).argmax())
+        pivot = _unit_rows(rest[:, anchors[-1]][None])
+        rest = rest - pivot.T @ (pivot @ rest)
+    return directions[:-1, anchors].T @ directions[:-1]
 
-def _affinity_function(loadings: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
-    """A function from posts' word positions to the mean loadings of their words, a row per post."""
-    by_theme = np.ascontiguousarray(loadings.T)
 
-    def affinities(words: pa.Array) -> np.ndarray:
-        post, word = pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy()
-        sums = np.column_stack([np.bincount(post, theme[word], len(words)) for theme in by_theme])
-        return sums / np.maximum(pc.list_value_length(words).to_numpy(), 1)[:, None]
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), _NOISE)
+
+
+def _sum_posts(posts: DataFrame, model: _Model, closest_only: bool) -> np.ndarray:
+    shared = posts.sparkSession.sparkContext.broadcast(model)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.ravel(sum((shared.value.sums(batch["buckets"], closest_only) for batch in batches), 0.0))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "partial": sums[sums != 0]})
 
-    return affinities
+    cells = posts.mapInArrow(partial_sums, "cell bigint, partial double").groupBy("cell").sum("partial").toArrow()
+    shared.unpersist()
+    places, totals = (column.to_numpy() for column in cells.columns)
+    return np.bincount(places, totals, model.loadings.size).reshape(model.loadings.shape)
 
 
-def _top_terms(assigned: DataFrame, vocabulary: list[str], terms: int) -> DataFrame:
+def _top_terms(assigned: DataFrame, terms: int) -> DataFrame:
     exclusivity = F.col("posts") / F.sum("posts").over(Window.partitionBy("word"))
     ranked = (
         assigned.select("theme", F.explode("words").alias("word"))
@@ -152,9 +196,8 @@ def _top_terms(assigned: DataFrame, vocabulary: list[str], terms: int) -> DataFr
         .agg(F.count("*").alias("posts"))
         .withColumn("salience", F.col("posts") * exclusivity * exclusivity)
     )
-    spelled = F.get(F.split(F.lit(" ".join(vocabulary)), " "), "word").alias("term")
     return (
         top_per_group(ranked, ["theme"], [F.desc("salience"), "word"], terms)
         .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("position", spelled)))["term"].alias("top_terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("top_terms"))
     )
