@@ -5,6 +5,7 @@ import statistics
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.building import frame, jan, table_of
@@ -12,7 +13,9 @@ from tests.comparing import tuples_of
 from trendweave.feeds import REPOS
 from trendweave.operators.components import component_roots
 from trendweave.operators.relational import as_of_join, exact_median, with_running_total
+from trendweave.operators.set_join import candidate_pairs, described_members
 from trendweave.operators.tag_graph import spread_relevance, tag_families
+from trendweave.runtime import checkpoint
 
 
 def test_running_totals_carry_across_blocks(spark):
@@ -115,6 +118,19 @@ def test_copies_of_a_repository_stuffed_with_tags_do_not_yield_their_pairs(spark
     assert tuples_of(found.select("family", "family_size").distinct()) == [("other", 1), ("t0", 30_000)]
 
 
+def test_many_different_wide_repositories_give_few_candidate_pairs(spark):
+    chance = random.Random(6)
+    carried = [(tag, repo) for repo in range(200) for tag in chance.sample(range(2_000), 350)]
+    matrix = np.zeros((2_000, 200))
+    matrix[tuple(zip(*carried, strict=True))] = 1
+    shared, sizes = np.triu(matrix @ matrix.T, 1), matrix.sum(axis=1)
+    links = set(map(frozenset, np.argwhere(5 * shared >= sizes + sizes[:, None]).tolist()))
+
+    entries = checkpoint(described_members(table_of(spark, carried, tag="int", repo="int")))
+    candidates = set(map(frozenset, tuples_of(candidate_pairs(entries, 0.25), "left", "right")))
+    assert links and links <= candidates and len(candidates) < np.count_nonzero(shared) / 100
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_spread_relevance_equals_a_plain_iteration(spark, tag_lists, max_broadcast_bytes):
     carriers = carriers_of(tag_lists)

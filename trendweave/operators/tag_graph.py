@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendweave.functions.text import tag_set
 from trendweave.operators.components import component_roots
 from trendweave.operators.relational import join_summary, latest_snapshot
+from trendweave.operators.set_join import similar_sets
 from trendweave.runtime import cached, checkpoint
 
 # Tag values are broadcast while they take no more than this, and joined by a shuffle beyond it.
@@ -28,21 +29,23 @@ def spread_relevance(
     base = F.col("ai_related").cast("double")
 
     def tag_values(scored: DataFrame) -> DataFrame:
-        return checkpoint(scored.dropna(subset="tag").groupBy("tag").agg(F.avg("score").alias("value")))
+        return checkpoint(scored.groupBy("tag").agg(F.avg("score").alias("value")))
 
     def mixed(mean_of_tags: Column) -> Column:
-        return retained * base + (1 - retained) * F.coalesce(mean_of_tags, base)
+        return retained * base + (1 - retained) * mean_of_tags
 
     # The cached rows stay partitioned by repository, so a step that broadcasts shuffles only the tags' sums.
     with cached(carried):
-        values = tag_values(carried.withColumn("score", base))
+        tagged, untagged = carried.where(F.col("tag").isNotNull()), carried.where(F.col("tag").isNull())
+        values = tag_values(tagged.withColumn("score", base))
         size = values.agg(F.sum(F.octet_length("tag") + _BYTES_PER_ENTRY)).first()[0] or 0
         strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
         score = mixed(F.avg("value").over(Window.partitionBy("id")))
         for _ in range(steps - 1):
-            values = tag_values(carried.join(values.hint(strategy), "tag", "left").withColumn("score", score))
-        valued = carried.join(values.hint(strategy), "tag", "left")
-        return checkpoint(valued.groupBy("id", "ai_related").agg(mixed(F.avg("value")).alias("relevance")))
+            values = tag_values(tagged.join(values.hint(strategy), "tag").withColumn("score", score))
+        valued = tagged.join(values.hint(strategy), "tag")
+        spread = valued.groupBy("id", "ai_related").agg(mixed(F.avg("value")).alias("relevance"))
+        return checkpoint(spread.union(untagged.select("id", "ai_related", base)))
 
 
 def tag_families(repos: DataFrame, min_overlap: float = 0.25) -> DataFrame:
@@ -52,75 +55,21 @@ def tag_families(repos: DataFrame, min_overlap: float = 0.25) -> DataFrame:
     A family is all tags that chains of links join.
     """
     tagged = latest_snapshot(repos).select("id", tag_set("topics").alias("tags"))
-    repo = F.struct(F.size("tags").alias("width"), "id")
-    carried = checkpoint(tagged.select(repo.alias("repo"), F.explode("tags").alias("tag")))
+    carried = checkpoint(tagged.select("id", F.explode("tags").alias("tag")))
     tags = checkpoint(_describe_tags(carried))
-    links = _links(carried, tags.where(F.col("tag") == F.col("twin")), min_overlap)
-    roots = component_roots(links).toDF("twin", "family")
+    different = carried.join(tags.where(F.col("tag") == F.col("twin")), "tag", "left_semi")
+    roots = component_roots(similar_sets(different.select("tag", "id"), min_overlap)).toDF("twin", "family")
     members = tags.join(roots, "twin", "left").withColumn("family", F.coalesce("family", "twin"))
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return join_summary(members, sizes, ["family"]).select("tag", "repo_count", "family", "family_size")
 
 
 def _describe_tags(carried: DataFrame) -> DataFrame:
-    """Each tag's ``repo_count``, its ``widest`` repository, and the smallest ``twin`` with the very same ones.
+    """Each tag's ``repo_count``, and the smallest ``twin`` with the very same repositories.
 
     Twins have the same links, so one can stand for all. They are told by a 128-bit hash of their repositories.
     """
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "repo")) for half in (0, 1)))
-    tags = carried.groupBy("tag").agg(
-        F.count("*").alias("repo_count"), F.max("repo").alias("widest"), fingerprint.alias("fingerprint")
-    )
-    same_repos = ["repo_count", "widest", "fingerprint"]
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "id")) for half in (0, 1)))
+    tags = carried.groupBy("tag").agg(F.count("*").alias("repo_count"), fingerprint.alias("fingerprint"))
+    same_repos = ["repo_count", "fingerprint"]
     return join_summary(tags, tags.groupBy(*same_repos).agg(F.min("tag").alias("twin")), same_repos)
-
-
-def _links(carried: DataFrame, tags: DataFrame, min_overlap: float) -> DataFrame:
-    """Enough of the links between tags to give exactly the families that all of them would.
-
-    This is a set-similarity join with three exact filters, so that a repository stuffed with tags does
-    not yield their pairs:
-
-    - Tags so rare that one shared repository links them are each linked to that repository's rarest.
-    - All other links need two shared repositories, so each tag can sit out its widest one.
-    - A tag is counted only against tags that are common enough, and not too common, to be linked to it.
-    """
-    rare, common = F.col("rare"), F.col("common")
-
-    def linked(shared: Column) -> Column:
-        return shared >= min_overlap * (rare["repo_count"] + common["repo_count"] - shared)
-
-    def comparable(other: Column) -> Column:
-        return (rare < other) & (rare["repo_count"] >= min_overlap * other["repo_count"])
-
-    # This rebuilds each repository's own array of tags, so no list is longer than one in the input.
-    by_repo = (
-        carried.join(tags, "tag")
-        .groupBy("repo")
-        .agg(F.collect_list(F.struct("repo_count", "tag", "widest")).alias("tags"))
-    )
-    through_one = (
-        by_repo.withColumn("rare", F.array_min("tags"))
-        .withColumn("common", F.explode("tags"))
-        .where(linked(F.lit(1)))
-    )
-    counted = (
-        by_repo.select(F.filter("tags", lambda tag: tag["widest"] != F.col("repo")).alias("tags"))
-        .withColumn("rare", F.explode("tags"))
-        .select(rare, F.explode(F.filter("tags", comparable)).alias("common"))
-        .groupBy(rare, common)
-        .agg(F.count("*").alias("shared"))
-        .where(linked(F.col("shared") + 1))
-    )
-    # Of the two repositories that were sat out, only the narrower can be shared. Look it up.
-    to_check = {
-        "repo": F.least(rare["widest"], common["widest"]),
-        "tag": F.when(rare["widest"] < common["widest"], common["tag"]).otherwise(rare["tag"]),
-    }
-    through_several = (
-        counted.withColumns(to_check)
-        .join(carried.withColumn("sat_out", F.lit(1)), ["repo", "tag"], "left")
-        .where(linked(F.col("shared") + F.zeroifnull("sat_out")))
-    )
-    ends = (rare["tag"].alias("rare_tag"), common["tag"].alias("common_tag"))
-    return through_one.select(*ends).union(through_several.select(*ends))
