@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-FREE_TEXT_COLUMNS = {"message", "report"}
+FREE_TEXT_COLUMNS = {"location", "message", "report"}
 
 
 def run_sql(sql: str, folder: Path) -> list[dict]:

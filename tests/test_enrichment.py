@@ -10,6 +10,7 @@ from tests.comparing import tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS
 from trendweave.operators.relevance import audit_keywords, flag
 from trendweave.operators.sentiment import SentimentScorer
+from trendweave.operators.substring_join import substring_join
 from trendweave.operators.topics import topic_daily_counts
 from trendweave.sources.lexicon import starter_lexicon
 from trendweave.tables import LEXICON
@@ -20,9 +21,9 @@ def by_text(spark, enrich, texts):
     return {(title, selftext): value for title, selftext, value in enrich(posts).collect()}
 
 
-@pytest.fixture(params=[1000, 0], ids=["shipped lexicon", "joined lexicon"])
-def scorer(spark, request):
-    return SentimentScorer(frame(spark, LEXICON, WORDS), max_shipped_words=request.param)
+@pytest.fixture(scope="module")
+def scorer(spark):
+    return SentimentScorer.of(frame(spark, LEXICON, WORDS))
 
 
 def test_keywords_match_anywhere_in_any_case(spark):
@@ -116,18 +117,45 @@ def test_any_columns_can_be_scored_even_if_they_hold_no_text(spark, scorer):
 
 
 def test_an_empty_lexicon_scores_everything_as_neutral(spark):
-    scorer = SentimentScorer(frame(spark, LEXICON, []))
+    scorer = SentimentScorer.of(frame(spark, LEXICON, []))
     assert by_text(spark, scorer.score, [("good", None)]) == {("good", None): 0.0}
 
 
 def test_the_built_in_lexicon_lists_each_word_once(spark):
     lexicon = starter_lexicon(spark)
+    scorer = SentimentScorer.of(lexicon)
     assert lexicon.count() == lexicon.select("word").distinct().count()
-    assert by_text(spark, SentimentScorer(lexicon).score, [("not very good", "")]) == {("not very good", ""): -0.375}
+    assert by_text(spark, scorer.score, [("not very good", "")]) == {("not very good", ""): -0.375}
 
 
-@pytest.mark.parametrize("limit", [1000, 0], ids=["searched", "joined"])
-def test_topics_count_each_row_once_and_fill_every_day(spark, limit):
+def test_a_lexicon_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="at most 100"):
+        SentimentScorer.of(frame(spark, LEXICON, WORDS), max_bytes=100)
+
+
+def test_rows_can_be_spared_from_scoring(spark, scorer):
+    posts = frame(spark, POSTS.table, [{"title": "good", "ai_related": flag} for flag in (True, False, None)])
+    assert tuples_of(scorer.score(posts, only=posts.ai_related), "sentiment_score") == [(None,), (None,), (0.5,)]
+
+
+@pytest.mark.parametrize(("count", "max_broadcast_bytes"), [(300, 2**20), (120_000, 0)], ids=["broadcast", "shuffled"])
+def test_the_substring_join_finds_what_a_plain_search_does(spark, count, max_broadcast_bytes):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("abcdeé 🚀", k=length)) for length in range(70)]
+    keywords = {text[start:stop] for text in texts[::5] for start in (0, 1, 9) for stop in (None, -1, 11)}
+    while len(keywords) < count:
+        keywords.add("".join(chance.choices("abcdeé ", k=chance.randint(1, 8))))
+    joined = substring_join(
+        table_of(spark, list(enumerate(texts)), id="int", text="string"),
+        table_of(spark, [(keyword, keyword) for keyword in keywords], keyword="string", found="string"),
+        on=[],
+        max_broadcast_bytes=max_broadcast_bytes,
+    )
+    parts = {(id, text[start:stop]) for id, text in enumerate(texts) for stop in range(71) for start in range(stop + 1)}
+    assert set(tuples_of(joined)) == {(id, part) for id, part in parts if part in keywords}
+
+
+def test_topics_count_each_row_once_and_fill_every_day(spark):
     keywords = table_of(
         spark,
         [
@@ -155,6 +183,6 @@ def test_topics_count_each_row_once_and_fill_every_day(spark, limit):
         COINS: frame(spark, COINS.table, [{"id": "x-quest", "run_date": jan(1)}]),
     }
     first_day = {"all": (0, 0, 1), "games": (1, 0, 1), "nothing": (0, 0, 0), "shade": (2, 0, 0)}
-    assert tuples_of(topic_daily_counts(snapshots, keywords, limit)) == [
+    assert tuples_of(topic_daily_counts(snapshots, keywords)) == [
         row for topic, counts in first_day.items() for row in ((topic, jan(1), *counts), (topic, jan(3), 0, 0, 0))
     ]

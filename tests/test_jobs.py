@@ -1,5 +1,6 @@
 """The batch jobs from end to end, called as the command line calls them."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,14 @@ from tests.comparing import tuples_of
 from trendweave.cli import main
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.plans import load
+from trendweave.plans.daily_run import RUN_LEDGER
+from trendweave.sources.arrivals import find_arrivals
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.quarantine import response_quarantine
 from trendweave.sources.reports import read_reports
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import DAILY, QUALITY_LOG, WAREHOUSE_TABLES
+from trendweave.tables import DAILY, LEXICON, QUALITY_LOG, WAREHOUSE_TABLES
 
 NOW = at(5, 12)
 
@@ -100,6 +103,11 @@ def test_running_everything_again_changes_no_row(spark, inputs, unbroken):
     assert run(spark, "set-up", warehouse=unbroken.root, history=inputs) == 0
     assert run(spark, "daily", landing=inputs, warehouse=unbroken.root, now=at(5, 13)) == 0
     assert state() == before
+    assert tuples_of(unbroken.read(RUN_LEDGER).drop("passed", "warnings", "run_at")) == [
+        (1, "coins", 4, 1, 12, 12, 8, 4, 33, 0),
+        *((1, feed, 3, 0, 12, 12, 8, 4, 33, 0) for feed in ("posts", "repos")),
+        *((2, feed, 0, 0, 0, 0, 0, 0, 33, 0) for feed in ("coins", "posts", "repos")),
+    ]
 
 
 def test_the_reading_commands_work_on_a_loaded_warehouse(spark, unbroken, tmp_path, capsys):
@@ -137,7 +145,7 @@ def test_a_load_that_stops_half_way_is_finished_by_the_next(spark, inputs, with_
     write = Warehouse._write
 
     def fail_on_coins(warehouse, table, *arguments):
-        if table is COINS.table:
+        if table.name == COINS.table.name:
             raise OSError("the cluster went down")
         write(warehouse, table, *arguments)
 
@@ -165,9 +173,10 @@ def test_loading_by_way_of_staged_csv_gives_the_same_tables(spark, inputs, with_
 
 def test_a_failed_check_ends_the_run_but_keeps_the_loads_and_the_log(spark, inputs, warehouse, caplog):
     land(inputs, COINS.responses, [response(10, at(5, 7), body(COINS, coin_record("free", current_price=0)))])
-    assert run(spark, "daily", landing=inputs, warehouse=warehouse.root, now=NOW, since=at(5)) == 1
+    assert run(spark, "daily", landing=inputs, warehouse=warehouse.root, now=NOW) == 1
     assert "crypto_data.business_rule_prices_positive" in caplog.messages[-1]
-    assert warehouse.partitions(COINS.table) == {jan(5)}
+    assert warehouse.partitions(COINS.table) == {jan(3), jan(4), jan(5)}
+    assert tuples_of(warehouse.read(RUN_LEDGER), "feed", "failed") == [("coins", 2), ("posts", 0), ("repos", 0)]
     logged = set(tuples_of(warehouse.read(QUALITY_LOG), "table_name"))
     assert logged == {(feed.table.name,) for feed in FEEDS}
     assert not Path(warehouse.reports_folder).exists()
@@ -197,3 +206,52 @@ def test_a_backfill_fills_missed_days_and_corrects_the_days_after(spark, inputs,
         (jan(3), NOW, 1),
         (jan(4), at(4), 1),
     ]
+
+
+def test_a_late_response_is_loaded_alone_and_scored_as_the_history_was(spark, with_history, tmp_path, caplog):
+    landing = tmp_path / "a landing folder"
+    on_time = response(7, at(5, 9), body(POSTS, post_record("new", title="great, amazing AI", score=7)))
+    for feed in FEEDS:
+        land(landing, feed.responses, [on_time] * (feed is POSTS))
+    assert run(spark, "daily", landing=landing, warehouse=with_history.root, now=NOW, carry_on=True) == 0
+    assert "Loaded 1 posts, of which 1 are AI-related" in caplog.messages
+    assert "Checked crypto_data: " in caplog.text and f"report_name=daily/report_date={jan(5)}" in caplog.text
+
+    land(landing, POSTS.responses, [on_time, response(6, at(5, 8), body(POSTS, post_record("new", title="first")))])
+    arrivals = find_arrivals(Dataset(spark, landing), POSTS, with_history)
+    assert [Path(path).name for (path,) in tuples_of(arrivals.files, "path")] == ["part-1.parquet"]
+    assert run(spark, "daily", landing=landing, warehouse=with_history.root, now=at(15), carry_on=True) == 0
+
+    loaded = with_history.read(POSTS.table, [jan(5)])
+    assert tuples_of(loaded, "title", "score", "sentiment_score") == [("first", 7, 0.75)]
+    ledger = with_history.read(RUN_LEDGER).where("feed = 'posts'")
+    assert tuples_of(ledger, "run_number", "responses", "inserted", "updated") == [(1, 1, 1, 0), (2, 1, 0, 1)]
+    assert "built-in lexicon" not in caplog.text
+
+
+def test_the_analysis_says_when_it_has_too_little_data_and_carries_on(spark, with_history, caplog):
+    run(spark, "refresh", warehouse=with_history.root, now=NOW)
+    assert run(spark, "analyse", warehouse=with_history.root, now=at(1)) == 0
+    assert f"Insufficient data for the sentiment report of {jan(1)}" in caplog.messages
+    for night, nights in ((4, 3), (2, 1)):
+        run(spark, "analyse", warehouse=with_history.root, now=at(night), nights=nights)
+    assert f"Insufficient data for the correlation report of {jan(3)}" in caplog.messages
+    assert reports_in(with_history) == [("correlation", jan(4)), *(("sentiment", jan(day)) for day in (2, 3, 4))]
+
+
+def test_rescoring_changes_the_history_once_and_holds_for_later_loads(spark, inputs, with_history, tmp_path, caplog):
+    land(tmp_path, LEXICON, [{"word": "ai", "kind": "polarity", "weight": 0.25}])
+    (tmp_path / "rules.json").write_text(json.dumps({"keywords": {"repos": ["opencv"]}, "whole_words": True}))
+    rules = {"keywords": tmp_path / "rules.json", "lexicon": tmp_path / "sentiment_lexicon.parquet"}
+    before = tuples_of(with_history.read(POSTS.table).drop(*POSTS.table.derived))
+    assert run(spark, "rescore", warehouse=with_history.root, now=NOW, output=tmp_path / "changes", **rules) == 0
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert tuples_of(changes) == [(jan(1), 14, 7), (jan(2), 16, 8), (jan(4), 20, 10)]
+    assert tuples_of(with_history.read(POSTS.table).drop(*POSTS.table.derived)) == before
+    assert set(tuples_of(with_history.read(DAILY), COINS.count_column, POSTS.mean_column)) == {(0, 0.25)}
+
+    run(spark, "rescore", warehouse=with_history.root, now=NOW)
+    assert "Rescoring rewrote 0 days of posts" in caplog.messages
+    load.load_snapshots(Dataset(spark, inputs), with_history)
+    later = {feed.name: set(tuples_of(with_history.read(feed.table, [jan(5)]), *feed.table.derived)) for feed in FEEDS}
+    assert later == {"posts": {(0.25, True)}, "repos": {(True,)}, "coins": {(False,)}}

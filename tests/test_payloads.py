@@ -1,8 +1,12 @@
 """Validation and flattening of responses. The broken bodies here are made up for the tests."""
 
 import json
+import re
 from datetime import UTC, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import reduce
+from itertools import product
+from operator import getitem
 
 from tests.building import at, body, coin_record, frame, jan, post_record, repo_record, response
 from tests.comparing import rows_of, tuples_of
@@ -11,6 +15,9 @@ from trendweave.operators.relevance import flag
 from trendweave.quality.landing import field_profile, rejection_rates, value_audit
 from trendweave.sources import payloads
 
+# What each type of number column holds less than, and its decimal places.
+NUMBER_COLUMNS = {"int": (2**31, 0), "bigint": (2**63, 0), "decimal(20,8)": (10**12, 8), "decimal(10,4)": (10**6, 4)}
+
 
 def landed(spark, feed, bodies):
     return frame(spark, feed.responses, [response(n, at(10, 23.5), text) for n, text in enumerate(bodies)])
@@ -227,3 +234,38 @@ def test_the_profile_shows_the_day_on_which_a_key_vanished_and_counts_copies_onc
         (jan(2), "author", "absent", 1),
         (jan(2), "url", "absent", 1),
     ]
+
+
+class Written(str):
+    """A JSON number's own text."""
+
+
+def finding_in_plain_python(value, field, column_type):
+    """Outcome, number and text for a value in the wrong form for a text or number column, else None."""
+    if column_type == "string":
+        if isinstance(value, Written | bool):
+            return "converted", None, json.dumps(value).strip('"')
+        return None if isinstance(value, str) else ("lost", None, None)
+    if not isinstance(value, str) or not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value):
+        return "lost", None, None
+    limit, places = NUMBER_COLUMNS[column_type]
+    number = Decimal(value).quantize(Decimal(10) ** -places, context=Context(prec=999, rounding=ROUND_HALF_UP))
+    if abs(number) >= limit or (number != Decimal(value) and not places and not field.rounded):
+        return "lost", None, None
+    return ("converted", number, None) if type(value) is str else None
+
+
+@pytest.mark.parametrize("feed", [POSTS, REPOS, COINS], ids=lambda feed: feed.name)
+def test_the_audit_of_drifting_formats_equals_plain_python(spark, data_root, feed):
+    responses = spark.read.parquet(str(data_root / "sf0.01" / f"{feed.responses.name}_drift.parquet"))
+    types = {field: feed.table.columns[field.column] for field in feed.fields if not payloads.is_list(field, feed)}
+    types = {field: kind for field, kind in types.items() if kind != "timestamp"}
+    expected = set()
+    for seq, text in tuples_of(payloads.validate(responses, feed).where("status = 'accepted'"), "request_seq", "body"):
+        elements = reduce(getitem, feed.list_path, json.loads(text, parse_int=Written, parse_float=Written))
+        for (pos, element), (field, kind) in product(enumerate(elements), types.items()):
+            value = (element[feed.wrapper] if feed.wrapper else element).get(field.key)
+            if value is not None and (finding := finding_in_plain_python(value, field, kind)):
+                expected.add((seq, pos, field.key, *finding))
+    audit = value_audit(responses, feed)
+    assert expected and set(tuples_of(audit.where(audit.field.isin([field.key for field in types])))) == expected

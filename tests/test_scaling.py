@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import jan
 from trendweave import runtime
 from trendweave.feeds import COINS, POSTS
+from trendweave.operators.merge import merge
 from trendweave.operators.relational import join_summary
 from trendweave.plans.extract import enriched_rows
 from trendweave.quality.checks import measure
@@ -90,6 +91,30 @@ def test_only_the_winners_of_a_ranking_are_scored(plan_of):
     assert plan.index("ArrowEvalPython") < plan.index("TakeOrderedAndProject")
 
 
+@pytest.mark.parametrize("query", ["flag_repos", "language_popularity"])
+def test_the_flag_builds_its_text_once_in_generated_code(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("lower(") == 1 and "lambdafunction" not in plan
+
+
+@pytest.mark.parametrize("query", ["daily_metrics", "ecosystem_health"])
+def test_only_flagged_text_is_sent_to_be_scored_where_only_that_counts(plan_of, query):
+    assert re.search(r"ArrowEvalPython \[sentiment\(CASE WHEN ai_related", plan_of(query))
+
+
+def test_topics_are_matched_by_an_equi_join_without_python(plan_of):
+    plan = plan_of("topic_daily_counts")
+    assert re.search(r"BroadcastHashJoin \[[^\]]*anchor", plan) and "Python" not in plan and "NestedLoop" not in plan
+
+
+def test_a_merge_aggregates_the_batch_alone(data, plan_of, tmp_path):
+    warehouse, batch = Warehouse(data.spark, tmp_path), data.snapshot(COINS)
+    warehouse.append(COINS.table, batch)
+    plan = plan_of(merge(warehouse.read(COINS.table), batch, COINS.table))
+    above_stored_rows = plan[: plan.index(str(tmp_path))]
+    assert "Aggregate" not in above_stored_rows and "Exchange" not in above_stored_rows
+
+
 def test_each_community_is_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("community_top_posts"))
 

@@ -9,11 +9,13 @@ from tests.building import at, body, coin_record, frame, jan, land, post_record,
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples_of
 from trendweave.cli import main
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
+from trendweave.operators.coins import with_stored_price
 from trendweave.plans.load import import_snapshots
 from trendweave.queries.defaults import NOW
 from trendweave.queries.expected import expected_sql
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.quarantine import response_quarantine
+from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming import quality_log, responses
 from trendweave.streaming.runner import start, wait_for
 from trendweave.tables import QUALITY_LOG
@@ -125,21 +127,89 @@ def test_late_log_rows_raise_alerts_and_split_silences(spark, inputs, warehouse)
     ]
 
 
-def test_a_limit_on_lateness_closes_old_windows_of_the_warehouse_log(spark, warehouse):
-    for id, day in enumerate([20, 21, 1, 19]):
-        entry = {"id": id, "table_name": "t", "check_timestamp": at(day)}
-        warehouse.append(QUALITY_LOG, frame(spark, QUALITY_LOG, [entry]))
-        if id != 2:
-            main(["watch-log", "silences", "--warehouse", warehouse.root, "--max-lateness", "7 days"], spark)
-    assert warehouse.partitions(quality_log.CHECK_DAYS) == {jan(19), jan(20), jan(21)}
+def test_the_silence_job_reports_a_silence_and_a_late_row_ends_it(spark, warehouse, caplog):
+    def watch(*days, now):
+        entries = [{"id": day, "table_name": "t", "check_timestamp": at(day)} for day in days]
+        warehouse.append(QUALITY_LOG, frame(spark, QUALITY_LOG, entries))
+        caplog.clear()
+        assert main(["watch-log", "silences", "--warehouse", warehouse.root, "--now", str(now)], spark) == 0
+        return tuples_of(warehouse.read(quality_log.SILENCES), "last_check", "next_check", "silent_hours")
+
+    assert watch(1, 20, now=at(3)) == [(at(1), None, 48)]
+    assert "t has not been checked for 48.0 hours" in caplog.messages
+    assert watch(2, now=at(3)) == [] and "silent" not in caplog.text
+
+
+def bytes_by_file(folder):
+    return {path.name: path.stat().st_size for path in Path(folder).rglob("*.parquet")}
+
+
+def test_ten_small_batches_on_a_large_day_write_what_they_hold(spark, tmp_path, warehouse):
+    inputs, chance = write_inputs(tmp_path / "landing"), random.Random(0)
+    ids = [chance.randbytes(40).hex() for _ in range(12_000)]
+    posts = [post_record(id, title="good AI", subreddit=id[:3]) for id in ids]
+    land(inputs, POSTS.responses, [response(-n, at(2), body(POSTS, *posts[n::20])) for n in range(20)])
+    landing = Dataset(spark, inputs)
+
+    def start_both(every):
+        snapshots = responses.start_snapshot_load(landing, warehouse, every, [POSTS])
+        return [*snapshots, responses.start_community_sentiment(landing, warehouse, every)]
+
+    wait_for(*start_both(None))
+    assert main(["compact", "--warehouse", warehouse.root], spark) == 0
+    large_day = bytes_by_file(warehouse.root)
+    for n in range(10):
+        land(inputs, POSTS.responses, [response(1 + n, at(2), body(POSTS, posts[n] | {"title": "bad", "score": 5}))])
+    landing = Dataset(spark, inputs, max_bytes_per_batch=1)
+    wait_for(*(queries := start_both(None)))
+
+    written = [size for name, size in bytes_by_file(warehouse.root).items() if name not in large_day]
+    assert [len(query.recentProgress) for query in queries] == [10, 10]
+    assert max(written) < 10_000 and sum(written) < sum(large_day.values()) / 10
+    assert warehouse.read(POSTS.table).where("score = 5").count() == 10
+    totals = warehouse.sql("SELECT sum(post_count), sum(ai_post_count) FROM community_sentiment")
+    assert totals.first() == (12_000, 11_990)
+
+
+def test_a_batch_that_died_between_its_totals_and_its_records_counts_once(spark, inputs, warehouse, monkeypatch):
+    add_changes, landing = Warehouse.add_changes, Dataset(spark, inputs)
+
+    def die_on_records(warehouse, table, changes):
+        if "id" in table.key:
+            raise OSError("the machine went down")
+        add_changes(warehouse, table, changes)
+
+    land(inputs, POSTS.responses, [response(1, at(2), body(POSTS, post_record("a", title="good AI")))])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="went down"):
+        patched.setattr(Warehouse, "add_changes", die_on_records)
+        wait_for(responses.start_community_sentiment(landing, warehouse))
+    wait_for(responses.start_community_sentiment(landing, warehouse))
+    assert tuples_of(warehouse.read(responses.COMMUNITY_SENTIMENT)) == [(at(2), "forum", 1, 1, 0.5)]
+
+
+def test_earlier_prices_are_sought_newest_first_and_only_while_some_are_missing(spark, warehouse):
+    stored = [{"id": "daily", "run_date": jan(day), "current_price": day} for day in range(1, 21)]
+    warehouse.append(COINS.table, frame(spark, COINS.table, [*stored, stored[0] | {"id": "once"}]))
+
+    def look_up(*ids):
+        def read_days(days):
+            spans.append((days[0].day, days[-1].day))
+            return warehouse.read(COINS.table, days)
+
+        spans, quotes = [], frame(spark, COINS.table, [{"id": id, "run_date": jan(19)} for id in ids])
+        priced = with_stored_price(quotes, warehouse.partitions(COINS.table), read_days)
+        return tuples_of(priced, "id", "stored_price"), spans
+
+    assert look_up("daily") == ([("daily", 18)], [(18, 17)])
+    assert look_up("once", "never") == ([("never", None), ("once", 1)], [(18, 17), (16, 9), (8, 1)])
 
 
 def test_one_failing_query_stops_the_others(spark, inputs, warehouse):
-    def fail(_):
+    def fail(*_):
         raise OSError("the sink is gone")
 
     log = Dataset(spark, inputs).stream(QUALITY_LOG)
-    endless = start(log, "endless", warehouse, lambda batch: batch.count(), every="1 minute")
+    endless = start(log, "endless", warehouse, lambda batch, _: batch.count(), every="1 minute")
     with pytest.raises(Exception, match="the sink is gone"):
         wait_for(endless, start(log, "failing", warehouse, fail, every=None))
     assert not endless.isActive

@@ -1,6 +1,5 @@
 """Merging, and the warehouse's writes, recovery and SQL."""
 
-import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.building import jan, table_of
 from tests.comparing import tuples_of
-from trendweave.operators.merge import merge, with_stored_ranks
+from trendweave.operators.merge import changes_of, merge, with_stored_ranks
+from trendweave.sources.files import Files
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import Table
 
@@ -75,23 +75,48 @@ def test_an_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse):
             ("b", jan(2), "b", 2),
         ]
     assert first_day and first_day.items() <= data_files(warehouse.root).items()
-    assert not data_files(f"{warehouse.root}/_backups")
+    assert not data_files(f"{warehouse.root}/_drafts")
 
 
-def test_a_partition_lost_in_the_middle_of_a_swap_is_restored_once(spark, warehouse):
-    warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 1)))
+def test_a_swap_that_stops_between_its_two_renames_is_finished_once(spark, warehouse, monkeypatch):
+    warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 0)))
+    move = Files.move
 
-    def die_while_swapping(_):
-        shutil.rmtree(f"{warehouse.path('notes')}/run_date={jan(1)}")
-        raise OSError("the machine went down")
+    def die_before_moving_in(files, source, target):
+        if "_drafts" in source:
+            raise OSError("the machine went down")
+        move(files, source, target)
 
-    with pytest.raises(OSError, match="went down"):
-        warehouse.rewrite(NOTES, [jan(1)], die_while_swapping)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="went down"):
+        patched.setattr(Files, "move", die_before_moving_in)
+        warehouse.upsert(NOTES, notes(spark, ("a", jan(1), "edited", 1)))
+    assert not warehouse.partitions(NOTES)
     for score in (2, 3):
         Warehouse(spark, warehouse.root).upsert(NOTES, notes(spark, (f"n{score}", jan(1), "new", score)))
     assert tuples_of(warehouse.read(NOTES), "id", "score") == [("a", 1), ("n2", 2), ("n3", 3)]
 
 
+def test_added_changes_are_applied_on_reading_and_folded_in_once_they_outweigh_their_day(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "a folder")
+    warehouse.append(NOTES, notes(spark, ("a", jan(1), "stored", 0), ("a", jan(3), "other", 0)))
+    expected = [("a", jan(1), "stored", 9), ("a", jan(3), "other", 0), ("b", jan(2), "2", 9)]
+    for count, seq in enumerate((5, 9, 2, 9), 1):
+        batch = numbered(spark, [(seq, (id, day, str(seq), seq)) for id, day in (("a", jan(1)), ("b", jan(2)))])
+        warehouse.add_changes(NOTES, changes_of(batch, NOTES, ["seq"]))
+        assert len(list(tmp_path.glob("*/notes/*/_changes-*"))) == 2 * count % 8
+        if count == 3:
+            assert tuples_of(warehouse.sql("SELECT * FROM notes")) == expected
+            assert tuples_of(warehouse.read(NOTES, [jan(2)])) == expected[2:]
+    assert tuples_of(spark.read.parquet(warehouse.path("notes")), *NOTES.columns) == expected
+
+
+def test_the_greatest_value_comes_from_the_footers(spark, warehouse, capsys):
+    warehouse.append(NOTES, notes(spark, ("a", jan(1), "x", 7), ("a", jan(2), "x", 3)))
+    greatest = warehouse.greatest(NOTES, "score")
+    greatest.explain()
+    assert greatest.first()[0] == 7 and "PushedAggregation: [MAX(score)]" in capsys.readouterr().out
+
+
 def test_a_row_outside_the_announced_partitions_cannot_replace_its_day(spark, warehouse):
     warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 1)))
     with pytest.raises(Exception, match="outside the partitions"):

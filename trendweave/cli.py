@@ -6,15 +6,19 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.dates import day_of, days_between
-from trendweave.plans import extract, load, monitoring, reporting
+from trendweave.operators.relevance import KeywordRules
+from trendweave.operators.sentiment import SentimentScorer
+from trendweave.plans import extract, load, monitoring, reporting, rescoring
 from trendweave.plans.daily_run import run_daily
 from trendweave.quality.comparison import COMPARISON_TYPES, compare_tables
 from trendweave.quality.gate import QualityGateError, enforce_gate
@@ -24,6 +28,7 @@ from trendweave.runtime import build_session
 from trendweave.sources.csv_files import write_csv
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.rules import stored_rules
 from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming import quality_log, responses
 from trendweave.streaming.runner import wait_for
@@ -36,7 +41,6 @@ _RESPONSE_STREAMS = {
     "community-sentiment": responses.start_community_sentiment,
     "coin-alerts": responses.start_coin_alerts,
 }
-_LOG_STREAMS = {"quality": quality_log.start_quality_monitor, "silences": quality_log.start_silence_watch}
 
 
 def set_up(spark: SparkSession, warehouse: str, history: str | None) -> None:
@@ -54,14 +58,13 @@ def daily(
     landing: str,
     warehouse: str,
     now: datetime,
-    since: datetime | None,
     suites: Path | None,
     strict: list[Feed],
     carry_on: bool,
 ) -> None:
-    """Load the landed responses, check the warehouse and write the daily report."""
+    """Load the newly landed responses, check the warehouse and write the daily report."""
     source, target = Dataset(spark, landing), Warehouse(spark, warehouse)
-    run_daily(source, target, now, suites=load_suites(suites), since=since, strict=strict, carry_on=carry_on)
+    run_daily(source, target, now, suites=load_suites(suites), strict=strict, carry_on=carry_on)
 
 
 def stage(spark: SparkSession, landing: str, staging: str, strict: list[Feed]) -> DataFrame:
@@ -91,6 +94,26 @@ def refresh(spark: SparkSession, warehouse: str, now: datetime) -> None:
     load.refresh_daily(Warehouse(spark, warehouse), now)
 
 
+def rescore(
+    spark: SparkSession, warehouse: str, keywords: dict | None, lexicon: str | None, now: datetime
+) -> DataFrame:
+    """Flag and score the whole history, and all later loads, by other keywords or another lexicon."""
+    target = Warehouse(spark, warehouse)
+    scorer, rules = stored_rules(target) or (None, KeywordRules())
+    if lexicon is None and scorer is None:
+        raise SystemExit(f"{warehouse} has no lexicon yet; pass --lexicon")
+    scorer = scorer if lexicon is None else SentimentScorer.of(spark.read.parquet(lexicon))
+    return rescoring.rescore(target, rules if keywords is None else KeywordRules(**keywords), scorer, now)
+
+
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Fold the changes that stopped streams have added into their tables' files, for other Parquet readers."""
+    target = Warehouse(spark, warehouse)
+    for table in responses.STREAMED_TABLES:
+        if target.exists(table.name):
+            target.compact(table)
+
+
 def check(spark: SparkSession, warehouse: str, now: datetime, suites: Path | None) -> DataFrame:
     """Run the quality suites, log their results, and fail if any check does."""
     return enforce_gate(Warehouse(spark, warehouse), load_suites(suites), now).verdicts()
@@ -104,10 +127,10 @@ def compare(
     return compare_tables(tables.table(table), tables.table(target or f"{table}_previous"), by, [keys], tolerance)
 
 
-def analyse(spark: SparkSession, warehouse: str, now: datetime) -> None:
-    """Write the nightly reports on correlations and mood."""
-    for publish_report in (reporting.publish_correlation_report, reporting.publish_sentiment_report):
-        publish_report(Warehouse(spark, warehouse), day_of(now))
+def analyse(spark: SparkSession, warehouse: str, now: datetime, nights: int) -> None:
+    """Write the nightly reports on correlations and mood, or warn that there is too little data for them."""
+    tonight = day_of(now)
+    reporting.run_nightly_analysis(Warehouse(spark, warehouse), tonight - timedelta(days=nights - 1), tonight)
 
 
 def monitor(spark: SparkSession, warehouse: str, now: datetime) -> DataFrame:
@@ -127,10 +150,17 @@ def stream(spark: SparkSession, job: str, landing: str, warehouse: str, every: s
     wait_for(_RESPONSE_STREAMS[job](Dataset(spark, landing), Warehouse(spark, warehouse), every))
 
 
-def watch_log(spark: SparkSession, view: str, warehouse: str, every: str | None, max_lateness: str | None) -> None:
-    """Keep a live view of the quality log current."""
+def watch_log(spark: SparkSession, view: str, warehouse: str, every: str | None, now: datetime) -> None:
+    """Keep the quality log's failure windows current, or report the tables that are no longer checked."""
     watched = Warehouse(spark, warehouse)
-    wait_for(_LOG_STREAMS[view](watched.stream(QUALITY_LOG), watched, every, max_lateness))
+    log = watched.stream(QUALITY_LOG)
+    if view == "quality":
+        return wait_for(quality_log.start_quality_monitor(log, watched, every))
+    quality_log.report_silences(log, watched, now)
+    # A silent log triggers no batch, so it is the clock that has to drive this.
+    while every:
+        time.sleep(pd.Timedelta(every).total_seconds())
+        quality_log.report_silences(log, watched, datetime.now(UTC))
 
 
 def sql(spark: SparkSession, statement: str, warehouse: str, parameters: dict) -> DataFrame:
@@ -157,6 +187,8 @@ _COMMANDS = (
     load_staged,
     backfill,
     refresh,
+    rescore,
+    compact,
     check,
     compare,
     analyse,
@@ -194,7 +226,9 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "a data folder or a warehouse"},
     "--history": {"help": "a folder of exported tables to import"},
     "--now": {"type": _instant, "default": "now", "help": "the run's time in ISO-8601; UTC unless it says otherwise"},
-    "--since": {"type": _instant, "help": "load only responses fetched from this time on"},
+    "--nights": {"type": int, "default": 1, "help": "how many nights, up to that of --now, to write the reports of"},
+    "--keywords": {"type": _json_file, "help": 'a JSON file like {"keywords": {"posts": ["ai"]}, "whole_words": true}'},
+    "--lexicon": {"help": "a Parquet table of word, kind and weight"},
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "required": True},
     "--suites": {"type": Path, "help": "a TOML file of quality suites, in place of the built-in ones"},
@@ -205,12 +239,11 @@ _ARGUMENTS = {
     "--keys": {"nargs": "+", "default": ["id"], "help": "the key columns, for --by keys"},
     "--tolerance": {"type": float, "default": 5, "help": "the difference in size, in percent, that still passes"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
-    "--max-lateness": {"help": "ignore log rows later than this, such as '7 days', to bound the state"},
     "--parameters": {"type": json.loads, "default": "{}", "help": "a JSON object of values for :names"},
     "--url": {"required": True, "help": "the database's JDBC address"},
     "--properties": {"type": _json_file, "default": {}, "help": "a JSON file of JDBC options, such as the password"},
     "job": {"choices": _RESPONSE_STREAMS},
-    "view": {"choices": _LOG_STREAMS},
+    "view": {"choices": ("quality", "silences")},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
     "statement": {},
     "table": {},

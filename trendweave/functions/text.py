@@ -25,14 +25,9 @@ def whole_word_pattern(keyword: str) -> str:
 
 def contains_any(text: Column, keywords: Sequence[str], whole_words: bool = False) -> Column:
     """Whether ``text`` holds any of the keywords, which are literal text. Both are in lower case."""
-
-    def matches(value: Column) -> Column:
-        if whole_words:
-            return any_of(value.contains(word) & value.rlike(whole_word_pattern(word)) for word in keywords)
-        return F.exists(F.lit(list(keywords)), lambda word: F.contains(value, word))
-
-    # Spark would build the text anew for every keyword. The array binds it once.
-    return F.exists(F.array(text), matches)
+    if whole_words:
+        return any_of(text.contains(word) & text.rlike(whole_word_pattern(word)) for word in keywords)
+    return any_of(text.contains(word) for word in keywords)
 
 
 def distinct_matches(text: Column | str, pattern: str, group: int = 0) -> Column:

@@ -5,6 +5,7 @@ A coin has at most one snapshot per day, so a window over one id is never longer
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from trendweave.functions.dates import in_trailing_days
 from trendweave.functions.statistics import snap
 from trendweave.functions.text import distinct_matches
-from trendweave.operators.relational import as_of_join, join_summary
+from trendweave.operators.relational import as_of_join, join_summary, union_all
 from trendweave.operators.series import LOOKBACK_DAYS
-from trendweave.tables import SNAPSHOT_KEY
+from trendweave.runtime import checkpoint
+from trendweave.tables import COIN_SNAPSHOTS, SNAPSHOT_KEY
 
 
 def with_known_price(coins: DataFrame) -> DataFrame:
@@ -103,12 +105,27 @@ def mentions(posts: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
-def with_stored_price(quotes: DataFrame, coins: DataFrame) -> DataFrame:
-    """Add ``stored_price``: the coin's latest stored price above 0 from before the quote's day."""
-    coin_days = quotes.select(*SNAPSHOT_KEY).distinct()
-    periods = {"stored_price": (None, -1)}
-    prices = as_of_join(coin_days, with_known_price(coins), "id", "run_date", "current_price", periods)
-    return join_summary(quotes, prices, SNAPSHOT_KEY, "left").select(*quotes.columns, *periods)
+def with_stored_price(
+    quotes: DataFrame, stored_days: Collection[date], read_days: Callable[[list[date]], DataFrame]
+) -> DataFrame:
+    """Add ``stored_price``: the coin's latest stored price above 0 from before the quote's day.
+
+    The history is read newest first, in spans that grow fourfold, and only while some coin still has
+    no price. There is no limit to how far back that goes.
+    """
+    wanted, found, unread, span = quotes.select(*SNAPSHOT_KEY).distinct(), [], sorted(stored_days, reverse=True), 2
+    while True:
+        first, last = wanted.agg(F.min("run_date"), F.max("run_date")).first()
+        if not (unread := [day for day in unread if last and day < last]):
+            break
+        length = sum(day >= first for day in unread) + span
+        history, unread, span = with_known_price(read_days(unread[:length])), unread[length:], 4 * span
+        asked = checkpoint(as_of_join(wanted, history, "id", "run_date", "current_price", {"stored_price": (None, -1)}))
+        found.append(asked.dropna(subset="stored_price"))
+        wanted = asked.where(F.col("stored_price").isNull()).drop("stored_price")
+    never_priced = wanted.withColumn("stored_price", F.lit(None).cast(COIN_SNAPSHOTS.columns["current_price"]))
+    priced = join_summary(quotes, union_all([*found, never_priced]), SNAPSHOT_KEY)
+    return priced.select(*quotes.columns, "stored_price")
 
 
 def _ratio(numerator: Column, denominator: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.functions.dates import in_trailing_days
-from trendweave.functions.statistics import MIN_POINTS, denoised
+from trendweave.functions.statistics import MIN_POINTS, snap
 from trendweave.functions.text import fixed_point
 from trendweave.operators.daily import FEED_PAIRS, MOOD_LOOKBACK_DAYS
+from trendweave.operators.relational import one_row, stack
 from trendweave.operators.series import (
     DAY,
     LOOKBACK_DAYS,
@@ -34,13 +36,16 @@ MOMENTUM_LIMIT = 0.2
 
 MIN_MOOD_DAYS = 2
 
+OK, INSUFFICIENT_DATA = "ok", "Insufficient data"
+
 _TREND_PREFIXES = {POSTS: "reddit", REPOS: "github", COINS: "crypto"}
 _PAIR_TITLES = dict(zip(FEED_PAIRS, ("posts and repos", "posts and coins", "repos and coins"), strict=True))
 
 
 def correlation_labels() -> Column:
     """The labels that a row's three correlations earn, in a fixed order; ``weak`` if they earn none."""
-    posts_repos, posts_coins, repos_coins = map(denoised, FEED_PAIRS)
+    limits = STRONG_POSTS_REPOS, -STRONG_POSTS_REPOS, MODERATE_POSTS_COINS, MODERATE_REPOS_COINS
+    posts_repos, posts_coins, repos_coins = (snap(F.col(pair), *limits) for pair in FEED_PAIRS)
     earned = F.array_compact(
         F.array(
             _beyond(posts_repos, STRONG_POSTS_REPOS, "strong_positive", "strong_negative"),
@@ -62,7 +67,7 @@ def movement_label(slope: Column) -> Column:
 
 def sentiment_labels(level: Column, slope: Column) -> Column:
     """The mood, then its movement if there is one, then ``momentum`` if it is high and rising."""
-    level, slope = denoised(level), denoised(slope)
+    level, slope = snap(level, MOOD_LIMIT, -MOOD_LIMIT, MOMENTUM_LIMIT), snap(slope, MOVEMENT_LIMIT, -MOVEMENT_LIMIT)
     momentum = F.when((level > MOMENTUM_LIMIT) & (slope > 0), "momentum")
     return F.array_compact(F.array(mood_label(level), movement_label(slope), momentum))
 
@@ -90,27 +95,44 @@ def daily_report(daily: DataFrame, today: date) -> DataFrame:
     return latest_daily_row(daily, today).select(DAY, *counts, *FEED_PAIRS, text.alias("report"))
 
 
-def feed_correlations_and_trends(daily: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row with the recent correlations, trends and directions of the feeds' counts.
+def correlation_report(daily: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """One row with the recent correlations, trends and directions of the feeds' counts, ``insights`` and ``report``.
 
-    With too few dates its ``status`` is "Insufficient data" and the figures are null.
+    With too few dates its ``status`` is "Insufficient data" and all of those are null.
     """
-    trends = {f"{prefix}_trend": feed.count_column for feed, prefix in _TREND_PREFIXES.items()}
-    figures = correlations_and_trends(daily.where(in_trailing_days(DAY, today, days)), FEED_PAIRS, trends)
-    return figures.select(
-        F.when(F.col("data_points") >= MIN_POINTS, "ok").otherwise("Insufficient data").alias("status"),
-        "*",
-        *(
-            _direction(f"{prefix}_trend", "Increasing", "Decreasing").alias(f"{prefix}_direction")
-            for prefix in _TREND_PREFIXES.values()
-        ),
+    return _correlation_reports(daily.where(in_trailing_days(DAY, today, days)), F.lit(today))
+
+
+def nightly_reports(daily: DataFrame, moods: DataFrame, first_night: date, last_night: date) -> DataFrame:
+    """Both reports as they stand on every ``report_date`` of a range, each from the data up to that date alone.
+
+    There is a row per night and ``report_name``, with ``status``, ``data_points``, ``insights`` and
+    ``report``. ``moods`` are the rows of ``sentiment_by_day``.
+    """
+    night = F.col("report_date")
+
+    def by_night(series: DataFrame, day: str, lookback: int) -> DataFrame:
+        nights = F.explode(F.sequence(F.col(day), F.date_add(day, lookback)))
+        return series.withColumn("report_date", nights).where(night.between(first_night, last_night))
+
+    reports = {
+        "correlation": _correlation_reports(by_night(daily, DAY, LOOKBACK_DAYS), night, ["report_date"]),
+        "sentiment": _sentiment_reports(by_night(moods, "date", MOOD_LOOKBACK_DAYS), night, ["report_date"]),
+    }
+    nights = F.explode(F.sequence(F.lit(first_night), F.lit(last_night))).alias("report_date")
+    calendar = one_row(daily.sparkSession, nights).withColumn("report_name", F.explode(F.lit(list(reports))))
+    return calendar.join(stack(reports, "report_name"), calendar.columns, "left").select(
+        *calendar.columns,
+        F.when(F.col("report").isNull(), INSUFFICIENT_DATA).otherwise(OK).alias("status"),
+        F.coalesce("data_points", "days", F.lit(0)).alias("data_points"),
+        "insights",
+        "report",
     )
 
 
-def correlation_report(daily: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """``feed_correlations_and_trends`` with ``insights`` and ``report``, both null on too little data."""
+def _correlation_reports(periods: DataFrame, end: Column, by: Sequence[str] = ()) -> DataFrame:
     text = _lines(
-        F.format_string(f"Correlations and trends up to {today}, from %d days", "data_points"),
+        F.format_string("Correlations and trends up to %s, from %d days", end.cast("string"), "data_points"),
         *_correlation_lines(places=3),
         *(
             F.format_string(
@@ -123,33 +145,20 @@ def correlation_report(daily: DataFrame, today: date, days: int = LOOKBACK_DAYS)
         _reading(F.col("insights")),
         F.format_string("Status: %s", "status"),
     )
-    enough = F.col("status") == "ok"
+    enough = F.col("data_points") >= MIN_POINTS
+    trends = {f"{prefix}_trend": feed.count_column for feed, prefix in _TREND_PREFIXES.items()}
+    directions = [
+        _direction(f"{prefix}_trend", "Increasing", "Decreasing").alias(f"{prefix}_direction")
+        for prefix in _TREND_PREFIXES.values()
+    ]
     return (
-        feed_correlations_and_trends(daily, today, days)
+        correlations_and_trends(periods, FEED_PAIRS, trends, by)
+        .select(F.when(enough, OK).otherwise(INSUFFICIENT_DATA).alias("status"), "*", *directions)
         .withColumn("insights", F.when(enough, correlation_labels()))
         .withColumn("report", F.when(enough, text))
     )
 
 
-def sentiment_summary(days: DataFrame) -> DataFrame:
-    """The level and trend of a ``daily_sentiment`` series, in which all days weigh the same.
-
-    It is one row, or none if there are too few days for a trend.
-    """
-    return (
-        with_time_axis(days, day="date")
-        .agg(
-            F.count("*").alias("days"),
-            F.avg("avg_sentiment").alias("avg_sentiment"),
-            trend("avg_sentiment").alias("sentiment_trend"),
-            _direction(trend("avg_sentiment"), "Improving", "Declining").alias("direction"),
-            F.sum("ai_post_count").alias("total_ai_posts"),
-            F.avg("post_count").alias("avg_posts_per_day"),
-        )
-        .where(F.col("days") >= MIN_MOOD_DAYS)
-    )
-
-
 def sentiment_insights(days: DataFrame, lookback: int = MOOD_LOOKBACK_DAYS) -> DataFrame:
     """The level, trend and labels that the mood report would have given on each date of a series."""
     figures = [
@@ -165,9 +174,16 @@ def sentiment_insights(days: DataFrame, lookback: int = MOOD_LOOKBACK_DAYS) -> D
 
 
 def sentiment_report(days: DataFrame, today: date) -> DataFrame:
-    """``sentiment_summary`` with ``insights`` and ``report``."""
+    """The level and trend of a ``daily_sentiment`` series, with ``insights`` and ``report``.
+
+    All days weigh the same. It is one row, or none if there are too few days for a trend.
+    """
+    return _sentiment_reports(days, F.lit(today)).where(F.col("days") >= MIN_MOOD_DAYS)
+
+
+def _sentiment_reports(periods: DataFrame, end: Column, by: Sequence[str] = ()) -> DataFrame:
     text = _lines(
-        F.format_string(f"Mood of posts up to {today}, from %d days", "days"),
+        F.format_string("Mood of posts up to %s, from %d days", end.cast("string"), "days"),
         F.format_string("Mean sentiment, from -1 to 1: %s", fixed_point("avg_sentiment", 3)),
         F.format_string(
             "Trend: %s (%s per loaded day)", "direction", fixed_point("sentiment_trend", 4, signed=True)
@@ -176,10 +192,20 @@ def sentiment_report(days: DataFrame, today: date) -> DataFrame:
         F.format_string("Posts per day: %s", fixed_point("avg_posts_per_day", 1)),
         _reading(F.col("insights")),
     )
+    enough = F.col("days") >= MIN_MOOD_DAYS
     return (
-        sentiment_summary(days)
-        .withColumn("insights", sentiment_labels(F.col("avg_sentiment"), F.col("sentiment_trend")))
-        .withColumn("report", text)
+        with_time_axis(periods, by, day="date")
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("avg_sentiment").alias("avg_sentiment"),
+            trend("avg_sentiment").alias("sentiment_trend"),
+            _direction(trend("avg_sentiment"), "Improving", "Declining").alias("direction"),
+            F.sum("ai_post_count").alias("total_ai_posts"),
+            F.avg("post_count").alias("avg_posts_per_day"),
+        )
+        .withColumn("insights", F.when(enough, sentiment_labels(F.col("avg_sentiment"), F.col("sentiment_trend"))))
+        .withColumn("report", F.when(enough, text))
     )
 
 

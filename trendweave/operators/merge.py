@@ -1,14 +1,14 @@
-"""Upserts as one aggregate: some columns keep their first value and the others take their last."""
+"""Upserts in which some columns keep their first value and the others take their last."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.operators.relational import union_all
+from trendweave.functions.logic import all_of
 from trendweave.tables import Table
 
 # Among a key's rows, the lowest KEPT_RANK gives the kept columns and the highest REFRESHED_RANK the
@@ -33,27 +33,64 @@ def merge(
     """One row per key, as if the batch had been applied to the stored rows one record at a time.
 
     A new key is inserted whole. A known one has only ``table.refreshed`` overwritten, by nulls too.
-    Records of one key are combined in every task before the shuffle, so a much-repeated key is cheap.
 
     Args:
         order: Whole-number columns that order the batch's records of one key.
         last_only: Apply only each key's last record, so that it also gives a new key its kept columns.
     """
+    return apply_changes(stored, changes_of(batch, table, order, last_only), table)
+
+
+def changes_of(batch: DataFrame, table: Table, order: Sequence[str] = (), last_only: bool = False) -> DataFrame:
+    """A batch's records as one ranked change per key."""
     position = [F.col(column) for column in order] or [F.lit(0)]
     forwards = F.array(*position).cast(_RANK_TYPE)
     backwards = F.array(*map(F.bitwise_not, position)).cast(_RANK_TYPE)
-    ranked = batch.withColumns({KEPT_RANK: backwards if last_only else forwards, REFRESHED_RANK: forwards})
+    ranks = {KEPT_RANK: backwards if last_only else forwards, REFRESHED_RANK: forwards}
+    omitted = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in batch.columns}
+    return combined(batch.withColumns(omitted | ranks), table)
 
-    not_kept = {*table.key, *table.refreshed, KEPT_RANK, REFRESHED_RANK}
-    kept = [column for column in table.columns if column not in not_kept]
-    # Ranks are wrapped in structs because ``min_by`` and ``max_by`` skip rows whose rank is null.
+
+def combined(changes: DataFrame, table: Table) -> DataFrame:
+    """One change per key. Those of a key are combined in every task first, so a much-repeated key is cheap."""
     return (
-        union_all([stored, ranked])
-        .groupBy(*table.key)
+        changes.groupBy(*table.key)
         .agg(
-            F.min_by(F.struct(*kept, KEPT_RANK), F.struct(KEPT_RANK)).alias("kept"),
-            F.max_by(F.struct(*table.refreshed, REFRESHED_RANK), F.struct(REFRESHED_RANK)).alias("refreshed"),
+            F.min_by(F.struct(*_kept(table), KEPT_RANK), KEPT_RANK).alias("kept"),
+            F.max_by(F.struct(*table.refreshed, REFRESHED_RANK), REFRESHED_RANK).alias("refreshed"),
         )
         .select(*table.key, "kept.*", "refreshed.*")
-        .select(*table.columns)
     )
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The stored rows after one change per key. They are never aggregated, and not shuffled if the changes are few."""
+    unranked = dict.fromkeys({KEPT_RANK, REFRESHED_RANK} - {*stored.columns}, F.lit(None).cast(_RANK_TYPE))
+    old, new = stored.withColumns(unranked).alias("old"), changes.alias("new")
+
+    # Within a struct, a missing rank is the lowest.
+    is_later = F.struct(f"new.{REFRESHED_RANK}") > F.struct(f"old.{REFRESHED_RANK}")
+    is_earlier = F.col(f"new.{KEPT_RANK}") < F.col(f"old.{KEPT_RANK}")
+
+    def winner(column: str) -> Column:
+        if column in table.key:
+            return F.col(f"old.{column}")
+        wins = is_later if column in (*table.refreshed, REFRESHED_RANK) else is_earlier
+        return F.when(wins, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+
+    updated = old.join(new, _same_key(table), "left").select(*map(winner, table.columns))
+    return updated.unionByName(new.join(old, _same_key(table), "left_anti").select(*table.columns))
+
+
+def with_keys_of(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The stored rows that the changes concern."""
+    return stored.alias("old").join(changes.alias("new"), _same_key(table), "left_semi")
+
+
+def _same_key(table: Table) -> Column:
+    return all_of(F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in table.key)
+
+
+def _kept(table: Table) -> list[str]:
+    not_kept = {*table.key, *table.refreshed, KEPT_RANK, REFRESHED_RANK}
+    return [column for column in table.columns if column not in not_kept]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.feeds import Feed, Snapshots
+from trendweave.feeds import FEEDS, Feed, Snapshots
 from trendweave.functions.logic import any_of
 from trendweave.functions.text import contains_any, joined_text, whole_word_pattern
 from trendweave.operators.relational import stack
@@ -28,17 +29,36 @@ def flag(
     Keywords match anywhere, so "ai" matches "said", unless ``whole_words`` is set.
     """
     sought = [keyword.lower() for keyword in (feed.keywords if keywords is None else keywords)]
-    found = contains_any(match_text(feed), sought, whole_words)
+    text = match_text(feed)
     if sought and not whole_words:
         # Most long texts hold the shortest keyword as it stands, which spares lower-casing them.
         shortest = min(sought, key=len)
-        found = any_of(F.col(column).contains(shortest) for column in feed.text_columns).eqNullSafe(True) | found
-    return rows.withColumn("ai_related", found)
+        text = F.when(any_of(F.col(name).contains(shortest) for name in feed.text_columns), shortest).otherwise(text)
+    # In a column of its own, the text is built once for all keywords.
+    found = contains_any(F.col("_match_text"), sought, whole_words)
+    return rows.withColumn("_match_text", text).withColumn("ai_related", found).drop("_match_text")
+
+
+@dataclass(frozen=True)
+class KeywordRules:
+    """How rows are flagged. A feed that ``keywords`` does not name keeps its built-in ones."""
+
+    keywords: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    whole_words: bool = False
+
+    def __post_init__(self):
+        for name, listed in self.keywords.items():
+            if isinstance(listed, str) or all(feed.name != name for feed in FEEDS):
+                raise ValueError(f"Expected a feed's name and a list of keywords, not {name!r} and {listed!r}")
+
+    def flag(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        return flag(rows, feed, self.keywords.get(feed.name), self.whole_words)
 
 
 def flagged(rows: DataFrame) -> DataFrame:
     """The AI-related rows."""
-    return rows.where(F.col("ai_related"))
+    # The generator keeps this filter above ``flag``. Pushed into it, it would build the text anew for every keyword.
+    return rows.withColumn("ai_related", F.explode(F.array("ai_related"))).where(F.col("ai_related"))
 
 
 def if_flagged(value: Column | str) -> Column:

@@ -14,22 +14,21 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.feeds import POSTS
-from trendweave.functions.statistics import clamp
 from trendweave.functions.text import joined_text
-from trendweave.operators.relational import join_summary
-from trendweave.runtime import rows_if_at_most
 from trendweave.tables import LEXICON
 
 NEGATION_FACTOR = -0.5
 
-# A lexicon of up to this many words, a few megabytes, travels with the tasks. A larger one is joined.
-MAX_SHIPPED_WORDS = 200_000
+# The lexicon is broadcast, so its size is checked. This is room for over a million words.
+MAX_LEXICON_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 32
 
-_TOKEN = "[a-z']+"
+_KINDS = ("polarity", "intensifier", "negation")
 
 # For each byte of UTF-8 text: itself in lower case if it can be part of a token, else a space.
 _TOKEN_BYTES = bytes(
@@ -41,37 +40,46 @@ _LOWER_TO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}
 
 
 class SentimentScorer:
-    """Scores texts with a lexicon that has one row per ``word``, with its ``kind`` and ``weight``."""
-
-    def __init__(self, lexicon: DataFrame, max_shipped_words: int = MAX_SHIPPED_WORDS):
-        self._lexicon = lexicon.select(*LEXICON.columns)
-        entries = rows_if_at_most(self._lexicon, max_shipped_words)
-        self._score_in_place = None if entries is None else F.arrow_udf(_batch_scorer(entries), "double")
-
-    def score(self, rows: DataFrame, text_columns: Sequence[str] = POSTS.text_columns) -> DataFrame:
-        """Add ``sentiment_score`` for the text columns, read as one text. It is never null."""
+    """Scores texts with a ``lexicon`` that has one row per ``word``, with its ``kind`` and ``weight``."""
+
+    def __init__(self, spark: SparkSession, lexicon: pa.Table):
+        self.lexicon = lexicon
+        kinds, weights = (lexicon[column].to_numpy() for column in ("kind", "weight"))
+        by_kind = [np.append(np.where(kinds == kind, weights, np.nan), np.nan) for kind in _KINDS]
+        tables = spark.sparkContext.broadcast((lexicon["word"].combine_chunks(), *by_kind))
+        self._score = F.arrow_udf(_batch_scorer(tables), "double")
+
+    @classmethod
+    def of(cls, lexicon: DataFrame, max_bytes: int = MAX_LEXICON_BYTES) -> SentimentScorer:
+        """A scorer for a lexicon table. One of more than ``max_bytes`` is refused before any of it is fetched."""
+        size = lexicon.agg(F.sum(F.octet_length("word") + _BYTES_PER_ENTRY)).first()[0] or 0
+        if size > max_bytes:
+            raise ValueError(f"The lexicon takes {size} bytes, and at most {max_bytes} can be sent to every task")
+        return cls(lexicon.sparkSession, lexicon.select(*LEXICON.typed_columns()).dropna().toArrow())
+
+    def score(
+        self, rows: DataFrame, text_columns: Sequence[str] = POSTS.text_columns, only: Column | None = None
+    ) -> DataFrame:
+        """Add ``sentiment_score`` for the text columns, read as one text.
+
+        It is never null, unless the condition ``only`` spares a row. Such a row's text stays in the JVM.
+        """
         text = joined_text(*text_columns)
-        if self._score_in_place is None:
-            return _score_by_join(rows, text, self._lexicon)
-        return rows.withColumn("sentiment_score", self._score_in_place(text))
+        score = self._score(text) if only is None else F.when(only, self._score(F.when(only, text).otherwise("")))
+        return rows.withColumn("sentiment_score", score)
 
 
-def _batch_scorer(entries: Sequence[Row]) -> Callable[[pa.Array], pa.Array]:
+def _batch_scorer(tables: Broadcast) -> Callable[[pa.Array], pa.Array]:
     """A function that scores one Arrow batch of texts without a Python loop.
 
     Spark's array functions can express the same, but they are interpreted and search a map
     linearly, which is several times slower. The function is a closure over plain values, so
     executors need not have this package installed.
     """
-    words = pa.array([entry.word for entry in entries], pa.string())
-    unknown = len(entries)
-
-    def weights(kind: str) -> np.ndarray:
-        return np.array([entry.weight if entry.kind == kind else np.nan for entry in entries] + [np.nan])
-
-    polarity, boost, negates = weights("polarity"), weights("intensifier"), ~np.isnan(weights("negation"))
 
     def sentiment(texts: pa.Array) -> pa.Array:
+        words, polarity, boost, negation = tables.value
+        unknown, negates = len(words), ~np.isnan(negation)
         for character in _LOWER_TO_ASCII:
             texts = pc.replace_substring(texts, character, character.lower())
         validity, offsets, content = texts.buffers()
@@ -96,34 +104,3 @@ def _batch_scorer(entries: Sequence[Row]) -> Callable[[pa.Array], pa.Array]:
         return pa.array(totals / np.maximum(np.bincount(text_of[hits], minlength=len(texts)), 1))
 
     return sentiment
-
-
-def _score_by_join(rows: DataFrame, text: Column, lexicon: DataFrame) -> DataFrame:
-    """Score each different text by joining its tokens to a lexicon of any size."""
-    keyed = rows.withColumn("text_digest", F.sha2(text, 256))
-    tokens = (
-        keyed.select("text_digest", F.lower(text).alias("text"))
-        .distinct()
-        .select("text_digest", F.posexplode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("at", "word"))
-    )
-    in_order = Window.partitionBy("text_digest").orderBy("at")
-
-    def follows(kind: str, distance: int) -> Column:
-        adjacent = F.lag("at", distance).over(in_order) == F.col("at") - distance
-        return adjacent & (F.lag("kind", distance).over(in_order) == kind)
-
-    boosted = follows("intensifier", 1)
-    negated = follows("negation", 1) | (boosted & follows("negation", 2))
-    strength = F.col("weight") * F.when(boosted, F.lag("weight").over(in_order)).otherwise(1.0)
-    scores = (
-        tokens.join(lexicon, "word")
-        .withColumn("contribution", strength * F.when(negated, NEGATION_FACTOR).otherwise(1.0))
-        .where(F.col("kind") == "polarity")
-        .groupBy("text_digest")
-        .agg(F.avg(clamp(F.col("contribution"), -1.0, 1.0)).alias("text_score"))
-    )
-    return (
-        join_summary(keyed, scores, ["text_digest"], "left")
-        .withColumn("sentiment_score", F.coalesce("text_score", F.lit(0.0)))
-        .drop("text_digest", "text_score")
-    )

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
 from datetime import date
 
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
+from trendweave.feeds import COINS, POSTS, REPOS, Snapshots
 from trendweave.operators.daily import recent_snapshots
 from trendweave.operators.relational import stack, union_all
 from trendweave.operators.relevance import match_text
 from trendweave.operators.series import DAY, LOOKBACK_DAYS, correlations_and_trends
-from trendweave.runtime import rows_if_at_most
-from trendweave.tables import SNAPSHOT_KEY
-
-# Up to this many keywords travel with the tasks as an Aho-Corasick automaton. More are matched by a join.
-MAX_SEARCHED_KEYWORDS = 100_000
+from trendweave.operators.substring_join import substring_join
 
 _COUNT_COLUMNS = {POSTS: "post_count", REPOS: "repo_count", COINS: "coin_count"}
 _PAIRS = {
@@ -31,22 +23,17 @@ _PAIRS = {
 _TRENDS = {"post_trend": "post_count", "repo_trend": "repo_count", "coin_trend": "coin_count"}
 
 
-def topic_daily_counts(
-    snapshots: Snapshots, keywords: DataFrame, max_searched: int = MAX_SEARCHED_KEYWORDS
-) -> DataFrame:
+def topic_daily_counts(snapshots: Snapshots, keywords: DataFrame) -> DataFrame:
     """Each feed's matching rows for every topic and every date that any feed has; 0 without any.
 
     A row matches a topic, once, if its text holds any keyword listed for that topic and feed.
     """
     listed = keywords.select("topic", "feed", F.lower("keyword").alias("keyword"))
-    few = rows_if_at_most(listed, max_searched)
-    matches = stack(
-        {
-            feed.name: _join_keywords(rows, feed, listed) if few is None else _search_keywords(rows, feed, few)
-            for feed, rows in snapshots.items()
-        },
-        "feed",
-    )
+    texts = {
+        feed.name: rows.select(F.col("id").cast("string"), "run_date", match_text(feed).alias("text"))
+        for feed, rows in snapshots.items()
+    }
+    matches = substring_join(stack(texts, "feed"), listed, ["feed"]).distinct()
     days = union_all(rows.select("run_date") for rows in snapshots.values()).distinct()
     calendar = days.agg(F.collect_list("run_date")).scalar()
     every_topic_day = listed.select("topic").distinct().withColumn("run_date", F.explode(calendar))
@@ -63,48 +50,3 @@ def topic_correlations(
     """The recent correlations and trends of every topic's three daily counts."""
     counts = topic_daily_counts(recent_snapshots(snapshots, today, days), keywords)
     return correlations_and_trends(counts, _PAIRS, _TRENDS, by=["topic"])
-
-
-def _search_keywords(rows: DataFrame, feed: Feed, listed: Sequence[Row]) -> DataFrame:
-    """``run_date`` and ``topic`` of each match, from one pass over each text however many keywords there are."""
-    topics_of = defaultdict(set)
-    for entry in listed:
-        if entry.feed == feed.name:
-            topics_of[entry.keyword].add(entry.topic)
-    in_every_text = topics_of.pop("", set())
-    automaton = ahocorasick.Automaton()
-    for keyword, topics in topics_of.items():
-        automaton.add_word(keyword, topics)
-    automaton.make_automaton()
-
-    def topics_in(text: str) -> list[str]:
-        hits = automaton.iter(text) if len(automaton) else ()
-        return list(in_every_text.union(*(topics for _, topics in hits)))
-
-    @F.arrow_udf("array<string>")
-    def matched_topics(texts: pa.Array) -> pa.Array:
-        return pa.array([topics_in(text) for text in texts.to_numpy(zero_copy_only=False)], pa.list_(pa.string()))
-
-    # For an inner explode, Spark would also search each text in a filter of its own.
-    found = rows.select("run_date", F.explode_outer(matched_topics(match_text(feed))).alias("topic"))
-    return found.where(F.col("topic").isNotNull())
-
-
-def _join_keywords(rows: DataFrame, feed: Feed, listed: DataFrame) -> DataFrame:
-    """``run_date`` and ``topic`` of each match, for any number of keywords.
-
-    Each text is cut into its substrings of the keywords' lengths, and those are joined to the keywords.
-    The work grows with the number of different lengths, not with the number of keywords.
-    """
-    own = listed.where(F.col("feed") == feed.name).select("keyword", "topic").distinct()
-    lengths = own.agg(F.collect_set(F.length("keyword"))).scalar()
-    overlapping = F.format_string("(?s)(?=(.{%d}))", "length")
-    return (
-        rows.select(*SNAPSHOT_KEY, match_text(feed).alias("text"))
-        .withColumn("length", F.explode(lengths))
-        .withColumn("keyword", F.explode(F.array_distinct(F.regexp_extract_all("text", overlapping, 1))))
-        .join(own, "keyword")
-        .select(*SNAPSHOT_KEY, "topic")
-        .distinct()
-        .drop("id")
-    )

@@ -1,20 +1,54 @@
-"""The main daily job, from landed responses to the day's report."""
+"""The main daily job, from newly landed responses to the day's report, and the ledger that accounts for its runs."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
+from operator import call
 
-from trendweave.feeds import Feed
-from trendweave.functions.dates import day_of
-from trendweave.plans.load import load_snapshots, refresh_daily, set_up
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trendweave.feeds import FEEDS, Feed
+from trendweave.functions.dates import day_of, utc_date
+from trendweave.operators.relational import one_row, union_all
+from trendweave.plans.extract import extracted, without_repeats
+from trendweave.plans.load import merge_extraction, refresh_daily, set_up
 from trendweave.plans.reporting import publish_daily_report
+from trendweave.quality.checks import FAIL, PASS, WARNING
 from trendweave.quality.comparison import check_count_baseline
 from trendweave.quality.gate import GateOutcome, run_gate
 from trendweave.quality.suites import Suite, load_suites
+from trendweave.runtime import in_parallel
+from trendweave.sources.arrivals import Arrivals, find_arrivals
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.rules import under_rules_of
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import POST_SNAPSHOTS
+from trendweave.tables import POST_SNAPSHOTS, SNAPSHOT_KEY, Table
+
+logger = logging.getLogger(__name__)
+
+_LOAD_FIGURES = ("responses", "rejected", "extracted", "flagged", "inserted", "updated", "table_rows")
+_CHECK_FIGURES = {"passed": PASS, "warnings": WARNING, "failed": FAIL}
+
+RUN_LEDGER = Table(
+    "run_ledger",
+    {"run_number": "int", "feed": "string"}
+    | dict.fromkeys((*_LOAD_FIGURES, *_CHECK_FIGURES), "bigint")
+    | {"run_at": "timestamp"},
+    key=("run_number", "feed"),
+    partition="run_month",
+    partition_value=lambda: F.trunc(utc_date("run_at"), "month"),
+)
+
+
+@dataclass(frozen=True)
+class _FeedLoad:
+    arrivals: Arrivals
+    days: frozenset[date]
+    figures: dict[str, int]
 
 
 def run_daily(
@@ -23,30 +57,73 @@ def run_daily(
     now: datetime,
     *,
     suites: Sequence[Suite] | None = None,
-    since: datetime | None = None,
     strict: Collection[Feed] = (),
     carry_on: bool = False,
 ) -> GateOutcome:
-    """Merge the landed responses, refresh the daily table, check the warehouse and write the report.
+    """Merge what has landed since the last run, refresh the daily table, check the warehouse and write the report.
 
-    Running it again, also after a stop at any point, changes no snapshot and no daily row.
+    A response is taken however late it lands, and only once. Each run adds a row per feed to
+    ``run_ledger``. Running it again, also after a stop at any point, changes no snapshot and no daily row.
 
     Args:
         suites: The quality suites, by default the built-in ones.
-        since: Read only the responses fetched from this time on.
         strict: The feeds for which a rejected response stops the run.
         carry_on: Run every suite and write the report even if a check fails.
 
     Raises:
         QualityGateError: If a check fails and ``carry_on`` is off. The loads stay in place.
     """
-    today = day_of(now)
+    spark = warehouse.spark
     set_up(warehouse)
-    changed = load_snapshots(landing, warehouse, since=since, strict=strict)
-    refresh_daily(warehouse, now, changed)
-    outcome = run_gate(warehouse, load_suites() if suites is None else suites, now, carry_on)
-    if not carry_on:
-        outcome.enforce()
-    check_count_baseline(warehouse.read(POST_SNAPSHOTS))
-    publish_daily_report(warehouse, today)
+    landing = under_rules_of(warehouse, landing)
+    loads = in_parallel(spark, lambda feed: _load_arrivals(landing, feed, warehouse, feed in strict), FEEDS)
+    refresh_daily(warehouse, now, set().union(*(load.days for load in loads)))
+
+    def check() -> GateOutcome:
+        return run_gate(warehouse, load_suites() if suites is None else suites, now, carry_on)
+
+    outcome, *_ = in_parallel(spark, call, [check, *(load.arrivals.mark_taken for load in loads)])
+
+    def conclude() -> None:
+        if not carry_on:
+            outcome.enforce()
+        check_count_baseline(warehouse.read(POST_SNAPSHOTS))
+        publish_daily_report(warehouse, day_of(now))
+
+    in_parallel(spark, call, [lambda: _add_to_ledger(warehouse, loads, outcome, now), conclude])
     return outcome
+
+
+def _load_arrivals(landing: Dataset, feed: Feed, warehouse: Warehouse, strict: bool) -> _FeedLoad:
+    arrivals = find_arrivals(landing, feed, warehouse)
+    with extracted(arrivals.responses, feed, landing, warehouse, strict) as batch:
+        stored = warehouse.read(feed.table, batch.days).select(*SNAPSHOT_KEY, F.lit(True).alias("is_stored"))
+        per_key = (
+            union_all([without_repeats(batch.records, feed).select(*SNAPSHOT_KEY, "ai_related"), stored])
+            .groupBy(*SNAPSHOT_KEY)
+            .agg(F.count("ai_related"), F.count_if("ai_related"), F.count("is_stored") > 0)
+            .toDF(*SNAPSHOT_KEY, "records", "flagged", "is_stored")
+        )
+        figures = per_key.agg(
+            F.zeroifnull(F.sum("records")).alias("extracted"),
+            F.zeroifnull(F.sum("flagged")).alias("flagged"),
+            F.count_if(~F.col("is_stored")).alias("inserted"),
+            F.count_if(F.col("is_stored") & (F.col("records") > 0)).alias("updated"),
+        ).first()
+        merge_extraction(batch, feed, warehouse)
+    logger.info("Loaded %d %s, of which %d are AI-related", figures.extracted, feed.name, figures.flagged)
+    totals = {"responses": batch.responses, "rejected": batch.rejected}
+    return _FeedLoad(arrivals, batch.days, figures.asDict() | totals)
+
+
+def _add_to_ledger(warehouse: Warehouse, loads: Sequence[_FeedLoad], outcome: GateOutcome, now: datetime) -> None:
+    def entry(load: _FeedLoad) -> Column:
+        feed = load.arrivals.feed
+        checks = {name: outcome.tallies[feed.table.name, status] for name, status in _CHECK_FIGURES.items()}
+        values = load.figures | checks | {"feed": feed.name, "table_rows": warehouse.read(feed.table).count()}
+        return F.struct(*(F.lit(value).cast(RUN_LEDGER.columns[name]).alias(name) for name, value in values.items()))
+
+    warehouse.create(RUN_LEDGER)
+    run_number = warehouse.read(RUN_LEDGER).agg(F.zeroifnull(F.max("run_number")) + 1).scalar().alias("run_number")
+    entries = one_row(warehouse.spark, F.inline(F.array(*in_parallel(warehouse.spark, entry, loads))))
+    warehouse.append(RUN_LEDGER, entries.select("*", run_number, F.lit(now).alias("run_at")))

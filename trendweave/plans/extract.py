@@ -8,13 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, SIGHTING_ORDER, Feed
 from trendweave.operators.daily import daily_metrics
 from trendweave.operators.relational import last_per_group
-from trendweave.operators.relevance import flag
 from trendweave.runtime import cached, checkpoint, in_parallel
 from trendweave.sources import payloads
 from trendweave.sources.csv_files import read_csv, write_csv
@@ -32,7 +31,7 @@ class RejectedResponsesError(RuntimeError):
 
 @dataclass(frozen=True)
 class Extraction:
-    """A feed's records from some responses, and the days on which they were fetched.
+    """A feed's ``records`` from some ``responses``, the ``days`` of their fetching, and how many were ``rejected``.
 
     The records of a response that landed twice are still there twice. Merging does not mind, and so
     saves a shuffle.
@@ -40,11 +39,13 @@ class Extraction:
 
     records: DataFrame
     days: frozenset[date]
+    responses: int
+    rejected: int
 
 
 def enriched_rows(responses: DataFrame, feed: Feed, landing: Dataset) -> DataFrame:
     """``payloads.flatten`` with the flag and, where the feed has one, the sentiment."""
-    rows = flag(payloads.flatten(responses, feed), feed)
+    rows = landing.keywords.flag(payloads.flatten(responses, feed), feed)
     return landing.scored(rows) if feed.scored else rows
 
 
@@ -58,9 +59,11 @@ def extracted(
     """
     with cached(enriched_rows(responses, feed, landing)) as rows:
         is_rejected = F.col("status") != payloads.ACCEPTED
-        record_days, rejected_days, rejected = rows.agg(
-            F.collect_set(F.when(F.col("id").isNotNull(), F.col("run_date"))),
+        each_once = rows.groupBy("request_seq", "run_date", "status").agg(F.count("id").alias("records"))
+        record_days, rejected_days, taken, rejected = each_once.agg(
+            F.collect_set(F.when(F.col("records") > 0, F.col("run_date"))),
             F.collect_set(F.when(is_rejected, F.col("run_date"))),
+            F.count("*"),
             F.count_if(is_rejected),
         ).first()
         if rejected:
@@ -70,7 +73,7 @@ def extracted(
             if strict:
                 raise RejectedResponsesError(message)
             logger.warning(message)
-        yield Extraction(payloads.accepted_records(rows), frozenset(record_days))
+        yield Extraction(payloads.accepted_records(rows), frozenset(record_days), taken, rejected)
 
 
 def screen_responses(landing: Dataset, feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -109,9 +112,9 @@ def stage_extract(landing: Dataset, feed: Feed, staging: str, strict: bool = Fal
     quarantine = Warehouse(landing.spark, staging)
     with extracted(landing.read(feed.responses), feed, landing, quarantine, strict) as extraction:
         records = without_repeats(extraction.records, feed).select(*staged_columns(feed))
-        write_csv(records, f"{staging}/{feed.name}")
-        total, related = records.agg(F.count("*"), F.count_if("ai_related")).first()
-    logger.info("Staged %d %s, of which %d are AI-related", total, feed.name, related)
+        written, counts = Observation(), (F.count("*").alias("total"), F.count_if("ai_related").alias("flagged"))
+        write_csv(records.observe(written, *counts), f"{staging}/{feed.name}")
+    logger.info("Staged %d %s, of which %d are AI-related", written.get["total"], feed.name, written.get["flagged"])
     return read_extract(landing.spark, feed, staging)
 
 

@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from trendweave.feeds import FEEDS, SIGHTING_ORDER, Feed, Snapshots
 from trendweave.functions.dates import days_between, on_days, utc_date
 from trendweave.operators.daily import daily_metrics, with_feed_correlations
+from trendweave.operators.merge import with_stored_ranks
 from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.series import DAY
-from trendweave.plans.extract import extracted, read_extract
+from trendweave.plans.extract import Extraction, extracted, read_extract
 from trendweave.runtime import cached, checkpoint, in_parallel
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.rules import under_rules_of
 from trendweave.sources.warehouse import Warehouse, partitions_of
-from trendweave.tables import DAILY, QUALITY_LOG, WAREHOUSE_TABLES, conform
+from trendweave.tables import DAILY, LEXICON, QUALITY_LOG, WAREHOUSE_TABLES, conform
 
 
 def set_up(warehouse: Warehouse, history: Dataset | None = None) -> None:
-    """Create the five tables unless they exist, and import whichever of them ``history`` has."""
+    """Create the five tables unless they exist, and import whichever of them ``history`` has, and its lexicon."""
     warehouse.create(*WAREHOUSE_TABLES)
     if history is None:
         return
+    if history.has(LEXICON):
+        history = under_rules_of(warehouse, history)
     import_snapshots(history, warehouse, [feed for feed in FEEDS if history.has(feed.table)])
     if history.has(QUALITY_LOG):
         warehouse.insert_missing(QUALITY_LOG, history.read(QUALITY_LOG))
@@ -36,6 +40,7 @@ def set_up(warehouse: Warehouse, history: Dataset | None = None) -> None:
 
 def import_snapshots(history: Dataset, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Add exported snapshots, flagged and scored, where the warehouse does not have their keys yet."""
+    history = under_rules_of(warehouse, history, feeds)
 
     def import_feed(feed: Feed) -> None:
         warehouse.insert_missing(feed.table, history.snapshot(feed, scored=True))
@@ -57,35 +62,28 @@ def stored_snapshots(warehouse: Warehouse, days: Collection[date] | None = None)
     return {feed: warehouse.read(feed.table, days) for feed in FEEDS}
 
 
-def load_responses(
-    responses: DataFrame, feed: Feed, landing: Dataset, warehouse: Warehouse, strict: bool = False
-) -> frozenset[date]:
-    """Merge the records of some responses into the feed's snapshots, and return the days that they touch.
+def merge_extraction(batch: Extraction, feed: Feed, warehouse: Warehouse) -> None:
+    """Merge records into their feed's snapshots, each on the day of its fetching.
 
-    A late response goes to the day on which it was fetched.
+    Rows remember which records they came from, so a response that is loaded late ends up as if it had been on time.
     """
-    with extracted(responses, feed, landing, warehouse, strict) as batch:
-        warehouse.upsert(feed.table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
-    return batch.days
+    table = with_stored_ranks(feed.table)
+    warehouse.upsert(table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
+
 
+def load_responses(responses: DataFrame, feed: Feed, landing: Dataset, warehouse: Warehouse) -> frozenset[date]:
+    """Extract and merge some responses, and return the days that they touch."""
+    with extracted(responses, feed, landing, warehouse) as batch:
+        merge_extraction(batch, feed, warehouse)
+    return batch.days
 
-def load_snapshots(
-    landing: Dataset,
-    warehouse: Warehouse,
-    feeds: Sequence[Feed] = FEEDS,
-    since: datetime | None = None,
-    strict: Collection[Feed] = (),
-) -> set[date]:
-    """Load the feeds side by side, from all landed responses or from those fetched ``since`` a time.
 
-    A feed in ``strict`` is not loaded, and raises, if any of its responses is rejected.
-    """
+def load_snapshots(landing: Dataset, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> set[date]:
+    """Load the feeds side by side from all landed responses, whether or not they were loaded before."""
+    landing = under_rules_of(warehouse, landing, feeds)
 
     def load_feed(feed: Feed) -> frozenset[date]:
-        responses = landing.read(feed.responses)
-        if since is not None:
-            responses = responses.where(F.col("fetched_at") >= since)
-        return load_responses(responses, feed, landing, warehouse, feed in strict)
+        return load_responses(landing.read(feed.responses), feed, landing, warehouse)
 
     return set().union(*in_parallel(warehouse.spark, load_feed, feeds))
 
@@ -127,6 +125,7 @@ def backfill(landing: Dataset, warehouse: Warehouse, first_day: date, last_day:
     """
     if first_day > last_day:
         raise ValueError(f"The range starts on {first_day}, after its end on {last_day}")
+    landing = under_rules_of(warehouse, landing)
 
     def fill(feed: Feed) -> DataFrame:
         warehouse.create(feed.table)

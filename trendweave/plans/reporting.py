@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+import logging
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trendweave.functions.dates import on_days
 from trendweave.operators import insights
-from trendweave.operators.daily import daily_sentiment
+from trendweave.operators.daily import MOOD_LOOKBACK_DAYS, daily_sentiment, sentiment_by_day
 from trendweave.runtime import checkpoint
-from trendweave.sources.reports import write_report
+from trendweave.sources.reports import read_reports, report_location, write_report, write_reports
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import DAILY, POST_SNAPSHOTS
 
+logger = logging.getLogger(__name__)
+
 _END_OF_DAY = time(23, 59, 59, tzinfo=UTC)
 
 
@@ -33,8 +38,39 @@ def publish_sentiment_report(warehouse: Warehouse, today: date, flagged_only: bo
     return _publish(warehouse, "sentiment", today, insights.sentiment_report(days, today))
 
 
+def run_nightly_analysis(warehouse: Warehouse, first_night: date, last_night: date) -> DataFrame:
+    """File both analyses for every night of a range, from one pass over the data, and say where each went.
+
+    A report for which there is too little data gives a warning and no file. Reports of other dates are
+    left alone. Returns ``insights.nightly_reports`` with each ``location`` and the text found there.
+    """
+    if first_night > last_night:
+        raise ValueError(f"The range starts on {first_night}, after its end on {last_night}")
+    period = on_days("extracted_at", first_night - timedelta(days=MOOD_LOOKBACK_DAYS), last_night)
+    moods = sentiment_by_day(warehouse.read(POST_SNAPSHOTS).where(period))
+    nights = checkpoint(insights.nightly_reports(warehouse.read(DAILY), moods, first_night, last_night))
+    write_reports(nights.dropna(subset="report"), warehouse.reports_folder)
+    key = ["report_date", "report_name", "status"]
+    for day, name, status in sorted(nights.select(*key).collect()):
+        _announce(warehouse, name, day, status == insights.OK)
+    pattern = report_location(warehouse.reports_folder.replace("%", "%%"), "%s", "%s")
+    location = F.format_string(pattern, "report_name", F.col("report_date").cast("string")).alias("location")
+    filed = read_reports(warehouse.spark, warehouse.reports_folder).withColumn("status", F.lit(insights.OK))
+    filed = filed.select(*key, location, "report")
+    return nights.drop("report").join(filed.where(F.col("report_date").between(first_night, last_night)), key, "left")
+
+
+def _announce(warehouse: Warehouse, name: str, day: date, written: bool) -> None:
+    if written:
+        logger.info("Wrote the %s report to %s", name, report_location(warehouse.reports_folder, name, day))
+    else:
+        logger.warning("%s for the %s report of %s", insights.INSUFFICIENT_DATA, name, day)
+
+
 def _publish(warehouse: Warehouse, name: str, today: date, figures: DataFrame) -> DataFrame:
     """Write the text and return the very figures that it was made from."""
     figures = checkpoint(figures)
-    write_report(figures.dropna(subset="report"), warehouse.reports_folder, name, today)
+    texts = figures.dropna(subset="report")
+    write_report(texts, warehouse.reports_folder, name, today)
+    _announce(warehouse, name, today, not texts.isEmpty())
     return figures

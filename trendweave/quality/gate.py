@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trendweave.operators.relational import one_row, union_all
@@ -34,11 +35,13 @@ class GateOutcome:
         tables: The tables of all suites, whether or not their stage was reached.
         results: One row per check that ran, with its ``table_name``.
         failures: A line for each check that failed.
+        tallies: The number of results by table and status.
     """
 
     tables: Sequence[str]
     results: DataFrame
     failures: Sequence[str]
+    tallies: Counter
 
     @property
     def passed(self) -> bool:
@@ -75,16 +78,21 @@ def run_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime, carry
     """
     if not suites:
         raise ValueError("The gate needs at least one suite")
-    results, failures = [], []
+    results, failures, tallies = [], [], Counter()
     for stage in sorted({suite.stage for suite in suites}):
         due = [suite for suite in suites if suite.stage == stage]
         found = union_all(in_parallel(warehouse.spark, lambda suite: run_suite(warehouse, suite, now), due))
         append_to_log(warehouse, found, now)
         results.append(found)
-        failures += _report_problems(found)
+        outcomes = sorted(found.select("table_name", "check_name", "status", "message").collect())
+        tallies.update((row.table_name, row.status) for row in outcomes)
+        failures += _report_problems(outcomes)
+        for table in dict.fromkeys(suite.table for suite in due):
+            counts = (tallies[table, status] for status in (PASS, WARNING, FAIL))
+            logger.info("Checked %s: %d passed, %d warned, %d failed", table, *counts)
         if failures and not carry_on:
             break
-    return GateOutcome([suite.table for suite in suites], union_all(results), failures)
+    return GateOutcome([suite.table for suite in suites], union_all(results), failures, tallies)
 
 
 def enforce_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime) -> GateOutcome:
@@ -97,7 +105,7 @@ def enforce_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime) -
 def append_to_log(warehouse: Warehouse, results: DataFrame, now: datetime) -> None:
     """Append results, of which there is one per configured check, under the next unused ids."""
     warehouse.create(QUALITY_LOG)
-    last_id = warehouse.read(QUALITY_LOG).agg(F.max("id")).first()[0] or 0
+    last_id = warehouse.greatest(QUALITY_LOG, "id").first()[0] or 0
     number = F.row_number().over(Window.orderBy("table_name", "check_name")).cast("bigint")
     entries = results.withColumn("id", number + last_id).withColumnsRenamed(
         {"check_name": "metric_name", "threshold": "threshold_value"}
@@ -105,11 +113,10 @@ def append_to_log(warehouse: Warehouse, results: DataFrame, now: datetime) -> No
     warehouse.append(QUALITY_LOG, conform(entries, QUALITY_LOG, now))
 
 
-def _report_problems(results: DataFrame) -> list[str]:
+def _report_problems(outcomes: Sequence[Row]) -> list[str]:
     """Log the warnings and failures, and return a line for each failure."""
-    problems = results.where(F.col("status") != PASS).select("table_name", "check_name", "status", "message")
     failures = []
-    for table, check, status, message in sorted(problems.collect()):
+    for table, check, status, message in (row for row in outcomes if row.status != PASS):
         line = f"{table}.{check}: {message}"
         logger.log(logging.ERROR if status == FAIL else logging.WARNING, "%s %s", status, line)
         if status == FAIL:

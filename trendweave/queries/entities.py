@@ -50,7 +50,8 @@ def community_sentiment_trends(spark: SparkSession, data_dir: str, now: datetime
 
 def community_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which communities carry the conversation: their volume, share of engagement and tone."""
-    return communities.engagement(Dataset(spark, data_dir).snapshot(POSTS, scored=True))
+    data = Dataset(spark, data_dir)
+    return communities.engagement(data.scored(data.snapshot(POSTS), flagged_only=True))
 
 
 def community_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS, Feed
 from trendweave.operators.relational import stack
-from trendweave.operators.relevance import audit_keywords, flagged
+from trendweave.operators.relevance import audit_keywords
 from trendweave.plans import extract
 from trendweave.quality.landing import field_profile, rejection_rates, value_audit
 from trendweave.queries.defaults import NOW
@@ -94,7 +94,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     """The flagged coins, read back from a database to which all coins were published."""
     database = Database(spark, url) if url else Database.embedded(spark)
     database.publish(Dataset(spark, data_dir).snapshot(COINS), COINS.table.name)
-    return flagged(database.read(COINS.table)).drop("ai_related")
+    return database.read(COINS.table).where("ai_related").drop("ai_related")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS, Feed
-from trendweave.functions.dates import day_of, start_of
+from trendweave.functions.dates import day_of, on_days, start_of
+from trendweave.operators.relevance import KeywordRules
+from trendweave.operators.sentiment import SentimentScorer
 from trendweave.plans import load
 from trendweave.plans.census import column_census, snapshot_census
-from trendweave.plans.daily_run import run_daily
+from trendweave.plans.daily_run import RUN_LEDGER, run_daily
 from trendweave.plans.extract import stage_extracts
+from trendweave.plans.rescoring import rescore
 from trendweave.queries.defaults import FIRST_DAY, NOW
 from trendweave.queries.overlay import overlay, with_daily
-from trendweave.runtime import scratch_folder
+from trendweave.runtime import in_parallel, scratch_folder
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import DAILY, PREVIOUS_REPO_SNAPSHOTS, QUALITY_LOG
+from trendweave.streaming.replay import deliver
+from trendweave.tables import DAILY, LEXICON, PREVIOUS_REPO_SNAPSHOTS, QUALITY_LOG
 
 OWNER_LEAGUE = """
     SELECT substring_index(full_name, '/', 1) AS owner,
@@ -77,6 +82,29 @@ def daily_etl_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
     return warehouse.read(DAILY).drop("analysis_timestamp").withColumn("gate_passed", F.lit(outcome.passed))
 
 
+def daily_run_ledger(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The ledger of two daily runs: one after the six days before today have landed, and one after all the rest."""
+    data = Dataset(spark, data_dir)
+    warehouse, landing = _with_history(data), Dataset(spark, scratch_folder(spark, "landing"))
+    last_six_days = on_days("fetched_at", day_of(now) - timedelta(days=6), day_of(now) - timedelta(days=1))
+    for delivery in (last_six_days, ~last_six_days):
+        in_parallel(spark, partial(deliver, data, landing, delivery), FEEDS)
+        run_daily(landing, warehouse, now, carry_on=True)
+    return warehouse.read(RUN_LEDGER).drop("run_at")
+
+
+def rescore_warehouse(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, neutral_words: Sequence[str] = ("new", "open", "small")
+) -> DataFrame:
+    """The daily table, and each day's changes, after going over to whole-word keywords and a lexicon of fewer words."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_history(data)
+    load.refresh_daily(warehouse, now)
+    scorer = SentimentScorer.of(data.read(LEXICON).where(~F.col("word").isin(*neutral_words)))
+    changes = rescore(warehouse, KeywordRules(whole_words=True), scorer, now)
+    return warehouse.read(DAILY).drop("analysis_timestamp").join(changes, "analysis_date")
+
+
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the snapshots after a load that got no further than the posts, and its full retry."""
     data = Dataset(spark, data_dir)

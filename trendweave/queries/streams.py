@@ -66,7 +66,4 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stale_tables(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The times at which a table went unchecked for more than 25 hours."""
-    warehouse = Warehouse.scratch(spark)
-    so_far = Dataset(spark, data_dir).stream(QUALITY_LOG).where(F.col("check_timestamp") <= now)
-    wait_for(quality_log.start_silence_watch(so_far, warehouse))
-    return quality_log.silences(warehouse.read(quality_log.CHECK_DAYS), now)
+    return quality_log.report_silences(Dataset(spark, data_dir).stream(QUALITY_LOG), Warehouse.scratch(spark), now)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from trendweave.functions.dates import day_of
 from trendweave.operators import daily, insights, rankings, topics
 from trendweave.operators.series import DAY
 from trendweave.plans import reporting
-from trendweave.queries.defaults import NOW
+from trendweave.queries.defaults import FIRST_DAY, NOW
 from trendweave.queries.overlay import overlay, with_daily
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ from trendweave.tables import TOPIC_KEYWORDS
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's flagged counts, mean sentiment, mean stars and mean price change."""
-    return daily.daily_metrics(Dataset(spark, data_dir).snapshots(scored=True))
+    return daily.daily_metrics(Dataset(spark, data_dir).with_flagged_posts_scored())
 
 
 def rolling_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def sentiment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecosystem_health(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Today's flagged rows of each feed, with their mean sentiment, stars or price."""
-    return rankings.ecosystem_health(Dataset(spark, data_dir).snapshots(scored=True), day_of(now))
+    return rankings.ecosystem_health(Dataset(spark, data_dir).with_flagged_posts_scored(), day_of(now))
 
 
 def source_record_counts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -105,6 +105,15 @@ def report_sentiment(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return reporting.publish_sentiment_report(overlay(Dataset(spark, data_dir), scored=True), day_of(now))
 
 
+def nightly_analysis_run(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_day: date = FIRST_DAY
+) -> DataFrame:
+    """Both nightly reports for every night of the history: their text and place, or that there was too little data."""
+    data = Dataset(spark, data_dir)
+    warehouse = with_daily(overlay(data, scored=True), data.snapshots, now)
+    return reporting.run_nightly_analysis(warehouse, first_day, day_of(now))
+
+
 def _with_recent_days(data: Dataset, now: datetime) -> Warehouse:
     recent = daily.recent_snapshots(data.snapshots(), day_of(now))
     return with_daily(Warehouse.scratch(data.spark), lambda: recent, now)

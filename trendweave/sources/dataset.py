@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, RESPONSE_COLUMNS, Feed, Snapshots
-from trendweave.operators.relevance import flag
+from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
 from trendweave.sources.files import Files
 from trendweave.sources.lexicon import starter_lexicon
@@ -30,6 +32,7 @@ class Dataset:
 
     Args:
         scorer: Scores the posts, in place of the folder's lexicon.
+        keywords: Flags the rows, in place of the built-in keywords.
         max_bytes_per_batch: How much of a table a stream takes at a time. The rest waits for the next batch.
     """
 
@@ -38,15 +41,21 @@ class Dataset:
         spark: SparkSession,
         folder: str,
         scorer: SentimentScorer | None = None,
+        keywords: KeywordRules = KeywordRules(),
         max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.keywords = keywords
         self._scorer = scorer
         self._max_bytes_per_batch = max_bytes_per_batch
         self._files = Files(spark)
         self._as_warehouse = Warehouse(spark, folder)
 
+    def with_rules(self, scorer: SentimentScorer, keywords: KeywordRules) -> Dataset:
+        """The same folder, scored and flagged otherwise."""
+        return Dataset(self.spark, self.folder, scorer, keywords, self._max_bytes_per_batch)
+
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
@@ -61,6 +70,18 @@ class Dataset:
             return self._as_warehouse.read(table)
         return self._shared_out(self.spark.read.schema(table.exported_schema).parquet(self.path(table)), table)
 
+    def list_files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified`` of each of a table's files. None is opened."""
+        location = self._raw_path(table) if self._is_raw(table) else self.path(table)
+        files = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", F.col("modificationTime").alias("modified"))
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Some of the files of ``list_files``."""
+        if self._is_raw(table):
+            return from_response_files(self.spark.read, list(paths))
+        return self._shared_out(self.spark.read.schema(table.exported_schema).parquet(*paths), table)
+
     def stream(self, table: Table) -> DataFrame:
         """A table as a stream of its files, present and future."""
         if not self._files.exists(self.folder):
@@ -77,23 +98,29 @@ class Dataset:
     def scorer(self) -> SentimentScorer:
         """A scorer with the folder's lexicon, or with the built-in one if it has none."""
         if self._scorer is None:
-            self._scorer = SentimentScorer(self._lexicon())
+            self._scorer = SentimentScorer.of(self._lexicon())
         return self._scorer
 
-    def scored(self, posts: DataFrame) -> DataFrame:
+    def scored(self, posts: DataFrame, flagged_only: bool = False) -> DataFrame:
         """``posts`` with a ``sentiment_score``. Scoring is the dearest step, so narrow them down first."""
-        return posts if "sentiment_score" in posts.columns else self.scorer.score(posts)
+        if "sentiment_score" in posts.columns:
+            return posts
+        return self.scorer.score(posts, only=F.col("ai_related") if flagged_only else None)
 
     def snapshot(self, feed: Feed, scored: bool = False) -> DataFrame:
         """A feed's snapshots with ``ai_related`` and, for posts if asked, ``sentiment_score``."""
         rows = self.read(feed.table)
         if "ai_related" not in rows.columns:
-            rows = flag(rows, feed)
+            rows = self.keywords.flag(rows, feed)
         return self.scored(rows) if scored and feed.scored else rows
 
     def snapshots(self, scored: bool = False) -> Snapshots:
         return {feed: self.snapshot(feed, scored) for feed in FEEDS}
 
+    def with_flagged_posts_scored(self) -> Snapshots:
+        """All feeds' snapshots, for figures in which the tone of the other posts plays no part."""
+        return {feed: self.scored(rows, True) if feed.scored else rows for feed, rows in self.snapshots().items()}
+
     def as_stored(self) -> Snapshots:
         """All feeds' snapshots with nothing added."""
         return {feed: self.read(feed.table) for feed in FEEDS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -41,6 +42,23 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that fit a glob pattern."""
+        system, location = self._open(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+        return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        system, location = self._open(folder)
+        return system.getContentSummary(location).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        system, location = self._open(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"Could not move {source} to {target}")
+
     def make_folder(self, path: str) -> None:
         system, location = self._open(path)
         system.mkdirs(location)

@@ -42,7 +42,7 @@ _INEXACT_NUMBER = (
 )
 
 
-def from_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def from_response_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """Responses that were saved as they came, in files called ``<request_seq>-<epoch seconds>.json``.
 
     A file of any other name raises, because its records could be neither ordered nor dated.
@@ -53,7 +53,7 @@ def from_response_files(reader: DataFrameReader | DataStreamReader, folder: str)
         complaint = F.raise_error(F.format_string("%s is not called <request_seq>-<epoch seconds>.json", name))
         return F.when(name.rlike(_FILE_NAME), F.regexp_extract(name, _FILE_NAME, group)).otherwise(complaint)
 
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
         part(1).cast("bigint").alias("request_seq"),
         F.timestamp_seconds(part(2).cast("bigint")).alias("fetched_at"),
         F.col("value").alias("body"),

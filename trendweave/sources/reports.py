@@ -7,11 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweave.sources.files import Files
+
 
 def write_report(rows: DataFrame, folder: str, name: str, day: date) -> None:
     """File the text in column ``report``. A rerun replaces only this report, and no rows write nothing."""
+    write_reports(rows.withColumns({"report_name": F.lit(name), "report_date": F.lit(day)}), folder)
+
+
+def report_location(folder: str, name: str, day: date | str) -> str:
+    return f"{folder}/report_name={name}/report_date={day}"
+
+
+def write_reports(rows: DataFrame, folder: str) -> None:
+    """``write_report`` for rows that bring their own ``report_name`` and ``report_date``."""
     (
-        rows.select("report", F.lit(name).alias("report_name"), F.lit(day).alias("report_date"))
+        rows.select("report", "report_name", "report_date")
         .write.partitionBy("report_name", "report_date")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -21,5 +32,7 @@ def write_report(rows: DataFrame, folder: str, name: str, day: date) -> None:
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report file, with ``report_name``, ``report_date`` and the text in ``report``."""
+    if not any("=" in name for name in Files(spark).names_in(folder)):
+        return spark.createDataFrame([], "report_name string, report_date date, report string")
     files = spark.read.schema("value string, report_name string, report_date date").text(folder, wholetext=True)
     return files.select("report_name", "report_date", F.rtrim("value", F.lit("\n")).alias("report"))

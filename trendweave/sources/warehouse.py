@@ -1,7 +1,8 @@
 """The warehouse: a folder of plain Parquet tables, each partitioned by a date.
 
-Any Parquet reader can use the tables. A load rewrites only the dates that it touches. Each table
-takes one writer at a time.
+Any Parquet reader can use the tables. A batch load rewrites only the dates that it touches. A stream
+instead adds its changes in hidden folders beside a date's files; they are applied whenever the table
+is read here, and other readers see them once the date is compacted. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,26 +12,37 @@ import logging
 import random
 import re
 import threading
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweave.operators.merge import merge
+from trendweave.operators.merge import apply_changes, changes_of, combined, with_stored_ranks
 from trendweave.operators.relational import one_row
 from trendweave.runtime import scratch_folder
 from trendweave.sources.files import Files
-from trendweave.tables import Table
+from trendweave.tables import WAREHOUSE_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
 # The file in which a table keeps its schema, so that it is typed even while it is empty.
 _DEFINITION = "_table.json"
 
-# Marks within a backup: all of its rows are written, and it is no longer needed.
-_COMPLETE, _SETTLED = "complete", "settled"
+# The mark that a rewrite has written all of its new dates, and may put them in place.
+_COMPLETE = "complete"
+
+# A date is compacted once a few folders of changes outweigh its files, which keeps the bytes written in
+# proportion to those that land, and at the latest when it has very many of them.
+_CHANGES = "_changes"
+_MIN_CHANGE_FOLDERS, _MAX_CHANGE_FOLDERS = 4, 256
+
+_DATE = r"\d{4}-\d{2}-\d{2}"
 
 # Temporary views belong to the whole session, so only one statement may bind table names at a time.
 _views_lock = threading.Lock()
@@ -62,7 +74,7 @@ class Warehouse:
         self._attached[name] = open_table
 
     def create(self, *tables: Table) -> None:
-        """Create the tables unless they exist, and undo any rewrite of them that was cut short.
+        """Create the tables unless they exist, and finish any rewrite of them that was cut short.
 
         Only a table's writer may call this, as it cannot tell a dead rewrite from a running one.
         """
@@ -72,8 +84,11 @@ class Warehouse:
             definition = f"{self.path(table.name)}/{_DEFINITION}"
             if not self._files.exists(definition):
                 layout = {"columns": dict(table.columns), "partition": table.partition}
+                layout |= {"key": table.key, "refreshed": table.refreshed}
                 self._files.write_new_text(definition, json.dumps(layout, indent=2))
-            self._restore_backups(table)
+            for mark in self._files.matching(self._drafts_folder(table), f"*/{_COMPLETE}"):
+                if self._swap_in(table, mark.removesuffix(f"/{_COMPLETE}")):
+                    logger.warning("Finished an interrupted rewrite of %s", table.name)
 
     def exists(self, name: str) -> bool:
         return name in self._attached or self._files.exists(self.path(name))
@@ -83,10 +98,10 @@ class Warehouse:
         return sorted({*stored, *self._attached})
 
     def partitions(self, table: Table) -> set[date]:
-        """The dates for which a stored table has rows. No data is read."""
-        pattern = re.compile(rf"{table.partition}=(\d{{4}}-\d{{2}}-\d{{2}})")
-        matches = map(pattern.fullmatch, self._files.names_in(self.path(table.name)))
-        return {date.fromisoformat(match[1]) for match in matches if match}
+        """The dates for which a table has rows. Of a stored table no data is read."""
+        if table.name in self._attached:
+            return partitions_of(self.read(table), table)
+        return self._dates_in(self.path(table.name), table.partition)
 
     def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
         """A table with its declared schema. Given ``partitions``, no other folder is even listed."""
@@ -101,8 +116,22 @@ class Warehouse:
             paths = [f"{folder}/{table.partition}={day}" for day in present]
         if not paths:
             return self._no_rows(table)
-        reader = self.spark.read.schema(table.stored_schema).option("basePath", folder)
-        return reader.parquet(*paths).select(*table.columns)
+        pending, ranked = self._change_folders(table, partitions), with_stored_ranks(table)
+        reader = self.spark.read.schema((ranked if pending else table).stored_schema).option("basePath", folder)
+        stored = reader.parquet(*paths)
+        if not pending:
+            return stored.select(*table.columns)
+        changes = self.spark.read.schema(ranked.schema).parquet(*chain(*pending.values()), recursiveFileLookup=True)
+        is_changed = F.col(table.partition).isin(*pending)
+        resolved = apply_changes(stored.where(is_changed), combined(changes, table), table)
+        return stored.where(~is_changed).select(*table.columns).unionByName(resolved)
+
+    def greatest(self, table: Table, column: str) -> DataFrame:
+        """The greatest number in a column of a table that is only appended to, from its files' footers alone."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.schema(table.stored_schema).parquet(self.path(table.name)).agg(F.max(column))
 
     def stream(self, table: Table) -> DataFrame:
         """A table that is only ever appended to, such as the quality log, as a stream."""
@@ -116,7 +145,8 @@ class Warehouse:
         definition = f"{self.path(name)}/{_DEFINITION}"
         if not self._files.exists(definition):
             return self.spark.read.parquet(self.path(name))
-        return self.read(Table(name, **json.loads(self._files.read_text(definition))))
+        declared = {table.name: table for table in WAREHOUSE_TABLES}
+        return self.read(declared.get(name) or Table(name, **json.loads(self._files.read_text(definition))))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL that names the tables. Each ``:name`` is bound to its parameter as a value.
@@ -145,7 +175,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.create(table)
-        self._write(table, rows, "append")
+        self._write(table, rows, self.path(table.name))
 
     def insert_missing(self, table: Table, rows: DataFrame, partitions: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a repeated or resumed run adds nothing twice.
@@ -155,7 +185,7 @@ class Warehouse:
         self.create(table)
         if any("=" in name for name in self._files.names_in(self.path(table.name))):
             rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
-        self._write(table, rows, "append")
+        self._write(table, rows, self.path(table.name))
 
     def upsert(
         self,
@@ -170,52 +200,86 @@ class Warehouse:
         ``partitions`` are those that the batch touches. Without them it is read twice.
         """
         touched = partitions_of(batch, table) if partitions is None else partitions
-        self.rewrite(table, touched, lambda stored: merge(stored, batch, table, order, last_only))
+        changes = changes_of(batch, table, order, last_only)
+        self.rewrite(table, touched, lambda stored: apply_changes(stored, changes, table))
 
-    def rewrite(
-        self, table: Table, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace partitions by ``change`` of their rows, which must keep rows in each stored one.
+    def add_changes(self, table: Table, changes: DataFrame) -> None:
+        """Merge ``changes_of`` a batch into a table at a cost that follows the batch, and not the dates it touches.
 
-        Spark swaps partitions one by one, so an application that dies at that point could lose one.
-        Partitions that already hold rows are therefore copied first, and the next writer puts the
-        copy back if this one does not finish. Loading a new date copies nothing.
+        Adding the same changes again makes no difference, so a writer that died can simply repeat this.
+        """
+        self.create(table)
+        # Under another name, the date splits the files and yet stays among their columns.
+        by_date = replace(with_stored_ranks(table), partition="changed_date", partition_value=table.partition_column)
+        with self._files.working_folder(self._drafts_folder(table)) as draft:
+            self._write(by_date, changes, draft)
+            touched = self._dates_in(draft, by_date.partition)
+            for day in touched:
+                target = f"{self._date_folder(table, day)}/{_CHANGES}-{uuid.uuid4().hex}"
+                self._files.move(f"{draft}/{by_date.partition}={day}", target)
+        pending = self._change_folders(table, touched)
+        self.compact(table, [day for day, folders in pending.items() if self._is_due(table, day, folders)])
+
+    def compact(self, table: Table, partitions: Collection[date] | None = None) -> None:
+        """Fold added changes into their dates' files: those of ``partitions``, or else all."""
+        self.rewrite(with_stored_ranks(table), set(self._change_folders(table, partitions)), lambda rows: rows)
+
+    def rewrite(self, table: Table, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace partitions by ``change`` of their rows.
+
+        The new dates are written beside the table and then swapped in by renaming. If this writer dies
+        before they are complete, the table is untouched, and if it dies later, the next one finishes
+        the swap. The dates that were replaced are kept under ``_replaced``.
         """
         self.create(table)
         if not partitions:
             return
-        if self.partitions(table).isdisjoint(partitions):
-            self._write(table, change(self._no_rows(table)), "overwrite", partitions)
-            return
-        with self._files.working_folder(self._backups_folder(table)) as backup:
-            self.read(table, partitions).write.parquet(f"{backup}/rows")
-            self._files.make_folder(f"{backup}/{_COMPLETE}")
-            self._write(table, change(self._read_backup(table, backup)), "overwrite", partitions)
-            self._files.make_folder(f"{backup}/{_SETTLED}")
-
-    def _backups_folder(self, table: Table) -> str:
-        return f"{self.root}/_backups/{table.name}"
-
-    def _read_backup(self, table: Table, backup: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{backup}/rows")
-
-    def _restore_backups(self, table: Table) -> None:
-        for name in self._files.names_in(self._backups_folder(table)):
-            backup = f"{self._backups_folder(table)}/{name}"
-            marks = self._files.names_in(backup)
-            if _COMPLETE in marks and _SETTLED not in marks:
-                self._write(table, self._read_backup(table, backup), "overwrite")
-                self._files.make_folder(f"{backup}/{_SETTLED}")
-                logger.warning("Undid an unfinished load of %s; %s is no longer needed", table.name, backup)
+        with self._files.working_folder(self._drafts_folder(table)) as draft:
+            self._write(table, change(self.read(table, partitions)), draft, partitions)
+            for emptied in self.partitions(table).intersection(partitions) - self._dates_in(draft, table.partition):
+                self._files.make_folder(f"{draft}/{table.partition}={emptied}")
+            self._files.make_folder(f"{draft}/{_COMPLETE}")
+            self._swap_in(table, draft)
+
+    def _swap_in(self, table: Table, draft: str) -> set[date]:
+        days = self._dates_in(draft, table.partition)
+        replaced = f"{self.root}/_replaced/{table.name}/{draft.rpartition('/')[2]}"
+        for day in days:
+            if self._files.exists(self._date_folder(table, day)):
+                self._files.move(self._date_folder(table, day), f"{replaced}/{table.partition}={day}")
+            self._files.move(f"{draft}/{table.partition}={day}", self._date_folder(table, day))
+        return days
+
+    def _drafts_folder(self, table: Table) -> str:
+        return f"{self.root}/_drafts/{table.name}"
+
+    def _date_folder(self, table: Table, day: date) -> str:
+        return f"{self.path(table.name)}/{table.partition}={day}"
+
+    def _dates_in(self, folder: str, partition: str) -> set[date]:
+        matches = (re.fullmatch(rf"{partition}=({_DATE})", name) for name in self._files.names_in(folder))
+        return {date.fromisoformat(match[1]) for match in matches if match}
+
+    def _change_folders(self, table: Table, partitions: Collection[date] | None) -> dict[date, list[str]]:
+        days = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        folders = defaultdict(list)
+        for path in self._files.matching(self.path(table.name), f"{table.partition}={days}/{_CHANGES}-*"):
+            folders[date.fromisoformat(re.findall(rf"=({_DATE})/", path)[-1])].append(path)
+        return folders
+
+    def _is_due(self, table: Table, day: date, change_folders: Sequence[str]) -> bool:
+        changed = sum(map(self._files.total_size, change_folders))
+        settled = self._files.total_size(self._date_folder(table, day)) - changed
+        return len(change_folders) >= (_MIN_CHANGE_FOLDERS if changed > settled else _MAX_CHANGE_FOLDERS)
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
         return one_row(self.spark, *nulls).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, within: Collection[date] | None = None) -> None:
+    def _write(self, table: Table, rows: DataFrame, folder: str, within: Collection[date] | None = None) -> None:
         partition = table.partition_column()
         if within is not None:
-            # A stray row would make Spark replace its whole partition, which was neither read nor copied.
+            # A stray row would replace its whole partition, which was not read.
             complaint = F.raise_error(f"A row for {table.name} lies outside the partitions being rewritten")
             partition = F.when(partition.isin(*within), partition).otherwise(complaint)
         # A job commits all finished tasks that share its attempt id, also those that a killed job left behind.
@@ -226,9 +290,8 @@ class Warehouse:
             .withColumn(table.partition, partition)
             .hint("rebalance", table.partition)
             .write.partitionBy(table.partition)
-            .option("partitionOverwriteMode", "dynamic")
             .option("mapreduce.job.application.attempt.id", attempt_id)
-            .parquet(self.path(table.name), mode=mode)
+            .parquet(folder, mode="append")
         )
 
 

@@ -1,19 +1,19 @@
 """Jobs over the quality log as it grows.
 
 Both are windowed aggregates whose state is a few rows per table and day, however many checks are
-logged. By default every row counts, however late. Passing ``max_lateness``, such as "7 days", sets a
-watermark that lets Spark forget older windows and ignore rows for them.
+logged. Every row counts, however late.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendweave.functions.dates import hours_between, utc_date
+from trendweave.functions.dates import day_of, hours_between, utc_date
 from trendweave.operators.merge import merge
 from trendweave.quality.checks import MAX_AGE_HOURS
 from trendweave.quality.monitors import (
@@ -24,9 +24,13 @@ from trendweave.quality.monitors import (
 )
 from trendweave.runtime import cached
 from trendweave.sources.warehouse import Warehouse, partitions_of
-from trendweave.streaming.runner import start
+from trendweave.streaming.runner import start, wait_for
 from trendweave.tables import Table
 
+logger = logging.getLogger(__name__)
+
+_SILENCES_NAMED = 20
+
 QUALITY_WINDOWS = Table(
     "quality_windows",
     {
@@ -52,24 +56,33 @@ CHECK_DAYS = Table(
     partition="check_date",
 )
 
+SILENCES = Table(
+    "silences",
+    {
+        "table_name": "string",
+        "last_check": "timestamp",
+        "next_check": "timestamp",
+        "silent_hours": "double",
+        "found_on": "date",
+    },
+    partition="found_on",
+)
+
 
-def start_quality_monitor(
-    log: DataFrame, warehouse: Warehouse, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
+def start_quality_monitor(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``quality_windows``: each table's checks per 24-hour window, one starting every six hours.
 
     ``alert`` marks all rows of a window in which too many checks failed over all tables.
     """
     window = F.window("check_timestamp", f"{MONITOR_LOOKBACK_HOURS} hours", f"{MONITOR_EVERY_HOURS} hours")
     totals = (
-        _with_lateness(log, max_lateness)
-        .groupBy(window, "table_name")
+        log.groupBy(window, "table_name")
         .agg(*check_totals())
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")
     )
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _: int) -> None:
         with cached(changed):
             days = partitions_of(changed, QUALITY_WINDOWS)
             warehouse.rewrite(QUALITY_WINDOWS, days, lambda old: _with_alerts(merge(old, changed, QUALITY_WINDOWS)))
@@ -78,22 +91,20 @@ def start_quality_monitor(
     return start(totals, QUALITY_WINDOWS.name, warehouse, update, every)
 
 
-def start_silence_watch(
-    log: DataFrame, warehouse: Warehouse, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
+def start_silence_watch(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``check_days``: the first and last time at which each table was checked on each day.
 
     A silence of more than a day cannot lie within one, so those two times are all that ``silences`` needs.
     """
     spans = (
-        _with_lateness(log.dropna(subset="table_name"), max_lateness)
+        log.dropna(subset="table_name")
         .groupBy(F.window("check_timestamp", "1 day"), "table_name")
         .agg(F.min("check_timestamp").alias("first_check"), F.max("check_timestamp").alias("last_check"))
         .withColumn("check_date", utc_date("window.start"))
         .drop("window")
     )
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _: int) -> None:
         with cached(changed):
             warehouse.upsert(CHECK_DAYS, changed)
 
@@ -102,7 +113,10 @@ def start_silence_watch(
 
 
 def silences(check_days: DataFrame, now: datetime, max_hours: float = MAX_AGE_HOURS) -> DataFrame:
-    """Each check that was followed by more than ``max_hours`` without another, up to the next or ``now``."""
+    """Each check that was followed by more than ``max_hours`` without another, up to the next or ``now``.
+
+    Checks after ``now`` make no difference.
+    """
     if max_hours < 24:
         raise ValueError("Silences shorter than a day cannot be told from each day's first and last check")
     next_check = F.lead("first_check").over(Window.partitionBy("table_name").orderBy("check_date"))
@@ -114,8 +128,19 @@ def silences(check_days: DataFrame, now: datetime, max_hours: float = MAX_AGE_HO
     )
 
 
-def _with_lateness(log: DataFrame, max_lateness: str | None) -> DataFrame:
-    return log.withWatermark("check_timestamp", max_lateness) if max_lateness else log
+def report_silences(log: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Catch up with the log's stream, write today's view of all ``silences``, and warn of those that still last."""
+    wait_for(start_silence_watch(log, warehouse))
+    today = day_of(now)
+    found = silences(warehouse.read(CHECK_DAYS), now).withColumn("found_on", F.lit(today))
+    warehouse.rewrite(SILENCES, [today], lambda _: found)
+    written = warehouse.read(SILENCES, [today]).drop("found_on")
+    lasting = written.where(F.col("next_check").isNull())
+    if count := lasting.count():
+        logger.warning("%d tables have gone silent; see %s", count, warehouse.path(SILENCES.name))
+        for silence in lasting.orderBy("silent_hours", "table_name").take(_SILENCES_NAMED):
+            logger.warning("%s has not been checked for %.1f hours", silence.table_name, silence.silent_hours)
+    return written
 
 
 def _with_alerts(windows: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.dates import on_days, utc_date
 from trendweave.runtime import in_parallel
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.rules import under_rules_of
 from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming.responses import start_snapshot_load
 from trendweave.streaming.runner import wait_for
@@ -20,21 +21,25 @@ from trendweave.streaming.runner import wait_for
 def replay_responses(archive: Dataset, landing_folder: str, warehouse: Warehouse, deliveries: int = 3) -> None:
     """Deliver every archived response to a landing folder, in parts, and load each part as it arrives.
 
-    The newest days come first, so that the warehouse is current early, and no day is split, so that
-    none is rewritten twice. The load stops after each delivery and resumes from its checkpoint.
+    The newest days come first, so that the warehouse is current early. The load stops after each
+    delivery and resumes from its checkpoint, and the tables are compacted at the end.
     """
-    landing = Dataset(archive.spark, landing_folder, scorer=archive.scorer)
+    archive, landing = under_rules_of(warehouse, archive), Dataset(archive.spark, landing_folder)
 
     def replay(feed: Feed) -> None:
-        responses = archive.read(feed.responses)
-        for first, last in reversed(_periods(responses, deliveries)):
-            delivery = responses.where(on_days("fetched_at", first, last))
-            delivery.write.mode("append").parquet(landing.path(feed.responses))
+        for first, last in reversed(_periods(archive.read(feed.responses), deliveries)):
+            deliver(archive, landing, on_days("fetched_at", first, last), feed)
             wait_for(*start_snapshot_load(landing, warehouse, feeds=[feed]))
+        warehouse.compact(feed.table)
 
     in_parallel(warehouse.spark, replay, FEEDS)
 
 
+def deliver(archive: Dataset, landing: Dataset, which: Column, feed: Feed) -> None:
+    """Land those of a feed's archived responses that meet a condition."""
+    archive.read(feed.responses).where(which).write.mode("append").parquet(landing.path(feed.responses))
+
+
 def _periods(responses: DataFrame, count: int) -> list[tuple[date, date]]:
     """The first and last days of up to ``count`` periods that together cover all responses."""
     days = responses.agg(F.sort_array(F.collect_set(utc_date("fetched_at")))).first()[0]

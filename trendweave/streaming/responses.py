@@ -1,14 +1,15 @@
 """Jobs over responses as they land.
 
 A response may be any number of days late and must still count, so no watermark can close a key. These
-jobs therefore keep what they know in date-partitioned tables instead of the state store, and each
-batch reads back only the days that it touches.
+jobs therefore keep what they know in date-partitioned tables instead of the state store. A batch
+adds its own changes to them, and never rewrites a day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendweave.feeds import COINS, FEEDS, POSTS, SIGHTING_ORDER, Feed
 from trendweave.functions.dates import floor_hours, utc_date
-from trendweave.functions.statistics import snap
 from trendweave.operators.coins import with_stored_price
 from trendweave.operators.communities import in_communities
-from trendweave.operators.daily import daily_metrics
-from trendweave.operators.merge import with_stored_ranks
+from trendweave.operators.merge import changes_of
 from trendweave.operators.relational import stack
-from trendweave.operators.relevance import flag
+from trendweave.operators.series import DAY
 from trendweave.plans.extract import enriched_rows, extracted
 from trendweave.quality.checks import Check
 from trendweave.quality.suites import load_suites
@@ -30,9 +29,11 @@ from trendweave.quality.violations import checks_of, violating_rows
 from trendweave.runtime import cached
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.payloads import accepted_records, flatten
+from trendweave.sources.rules import under_rules_of
 from trendweave.sources.warehouse import Warehouse, partitions_of
-from trendweave.streaming.runner import start
-from trendweave.tables import DAILY, SNAPSHOT_KEY, Table
+from trendweave.streaming.runner import Handler, start
+from trendweave.streaming.totals import RunningTotals
+from trendweave.tables import DAILY, Table
 
 COMMUNITY_WINDOW_HOURS = 6
 
@@ -43,19 +44,22 @@ LIVE_DAILY = Table(
     {name: DAILY.columns[name] for name in (*DAILY.key, *_DAILY_MEASURES)},
     key=DAILY.key,
     refreshed=_DAILY_MEASURES,
-    partition=DAILY.partition,
-    partition_value=DAILY.partition_value,
+    partition=DAY,
 )
 
 _RECORD_VALUES = {"ai_related": "boolean"} | {feed.measure: feed.table.columns[feed.measure] for feed in FEEDS}
 
-_LAST_RECORDS = with_stored_ranks(
+_DAILY_TOTALS = RunningTotals(
     Table(
-        "_last_records",
-        {"feed": "string", "id": "string", "run_date": "date", **_RECORD_VALUES},
-        key=("feed", *SNAPSHOT_KEY),
+        "_live_daily_records",
+        {"feed": "string", "id": "string", DAY: "date", **_RECORD_VALUES},
+        key=("feed", "id", DAY),
         refreshed=tuple(_RECORD_VALUES),
-    )
+        partition=DAY,
+    ),
+    LIVE_DAILY,
+    counts={feed.count_column: f"ai_related AND feed = '{feed.name}'" for feed in FEEDS},
+    means={feed.mean_column: f"if(ai_related AND feed = '{feed.name}', {feed.measure}, NULL)" for feed in FEEDS},
 )
 
 COMMUNITY_SENTIMENT = Table(
@@ -68,10 +72,11 @@ COMMUNITY_SENTIMENT = Table(
         "avg_sentiment": "double",
     },
     key=("window_start", "subreddit"),
+    refreshed=("post_count", "ai_post_count", "avg_sentiment"),
     partition_value=lambda: utc_date("window_start"),
 )
 
-_WINDOW_POSTS = with_stored_ranks(
+_COMMUNITY_TOTALS = RunningTotals(
     Table(
         "_community_window_posts",
         {
@@ -84,9 +89,15 @@ _WINDOW_POSTS = with_stored_ranks(
         key=("window_start", "subreddit", "id"),
         refreshed=("sentiment_score", "ai_related"),
         partition_value=COMMUNITY_SENTIMENT.partition_value,
-    )
+    ),
+    COMMUNITY_SENTIMENT,
+    counts={"post_count": "true", "ai_post_count": "ai_related"},
+    means={"avg_sentiment": "sentiment_score"},
 )
 
+# The tables to which these jobs add changes.
+STREAMED_TABLES = (*(feed.table for feed in FEEDS), *_DAILY_TOTALS.tables, *_COMMUNITY_TOTALS.tables)
+
 COIN_ALERTS = Table(
     "coin_alerts",
     {
@@ -111,12 +122,13 @@ def start_snapshot_load(
     Rows remember which records they came from, so the tables end as one batch load of all responses
     would leave them, even if the latest response arrives first.
     """
+    landing = under_rules_of(warehouse, landing, feeds)
 
-    def loader(feed: Feed) -> Callable[[DataFrame], None]:
-        def load(responses: DataFrame) -> None:
+    def loader(feed: Feed) -> Handler:
+        def load(responses: DataFrame, _: int) -> None:
             with extracted(responses, feed, landing, warehouse) as batch:
-                table = with_stored_ranks(feed.table)
-                warehouse.upsert(table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
+                changes = changes_of(batch.records, feed.table, SIGHTING_ORDER, feed.last_sighting_only)
+                warehouse.add_changes(feed.table, changes)
 
         return load
 
@@ -129,42 +141,32 @@ def start_daily_metrics(landing: Dataset, warehouse: Warehouse, every: str | Non
 
     A later record replaces an earlier one, so an edit can also withdraw a flag.
     """
+    landing = under_rules_of(warehouse, landing)
 
     def records_of(feed: Feed) -> DataFrame:
-        records = flag(accepted_records(flatten(landing.stream(feed.responses), feed)), feed)
-        needed = feed.text_columns if feed.scored else (feed.measure,)
-        return records.select(F.col("id").cast("string"), "run_date", *SIGHTING_ORDER, "ai_related", *needed)
+        records = landing.keywords.flag(accepted_records(flatten(landing.stream(feed.responses), feed)), feed)
+        needed = (*SIGHTING_ORDER, "ai_related", *(feed.text_columns if feed.scored else [feed.measure]))
+        return records.select(F.col("id").cast("string"), F.col("run_date").alias(DAY), *needed)
 
-    def update(records: DataFrame) -> None:
-        latest = warehouse.read(_LAST_RECORDS, _remember(warehouse, _LAST_RECORDS, landing.scored(records)))
-        with cached(daily_metrics({feed: latest.where(F.col("feed") == feed.name) for feed in FEEDS})) as measured:
-            warehouse.upsert(LIVE_DAILY, measured)
+    def update(records: DataFrame, number: int) -> None:
+        _DAILY_TOTALS.update(warehouse, landing.scored(records, flagged_only=True), SIGHTING_ORDER, number)
 
-    warehouse.create(LIVE_DAILY, _LAST_RECORDS)
+    warehouse.create(LIVE_DAILY)
     all_records = stack({feed.name: records_of(feed) for feed in FEEDS}, "feed")
     return start(all_records, LIVE_DAILY.name, warehouse, update, every)
 
 
 def start_community_sentiment(landing: Dataset, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each community's mood per six-hour window, counting each post once, by its last record."""
+    landing = under_rules_of(warehouse, landing)
 
-    def update(responses: DataFrame) -> None:
+    def update(responses: DataFrame, number: int) -> None:
         posts = in_communities(_records(responses, POSTS, landing)).withColumn(
             "window_start", floor_hours("extracted_at", COMMUNITY_WINDOW_HOURS)
         )
-        days = _remember(warehouse, _WINDOW_POSTS, posts)
-        windows = (
-            warehouse.read(_WINDOW_POSTS, days)
-            .groupBy(*COMMUNITY_SENTIMENT.key)
-            .agg(
-                F.count("*").alias("post_count"),
-                F.count_if("ai_related").alias("ai_post_count"),
-                snap(F.avg("sentiment_score")).alias("avg_sentiment"),
-            )
-        )
-        warehouse.rewrite(COMMUNITY_SENTIMENT, days, lambda _: windows)
+        _COMMUNITY_TOTALS.update(warehouse, posts, SIGHTING_ORDER, number)
 
-    warehouse.create(COMMUNITY_SENTIMENT, _WINDOW_POSTS)
+    warehouse.create(COMMUNITY_SENTIMENT)
     return start(landing.stream(POSTS.responses), COMMUNITY_SENTIMENT.name, warehouse, update, every)
 
 
@@ -177,12 +179,13 @@ def start_coin_alerts(
     """
     rules = checks_of(load_suites(), COINS.table.name) if checks is None else list(checks)
 
-    def alert(responses: DataFrame) -> None:
+    def alert(responses: DataFrame, _: int) -> None:
         broken = violating_rows(_records(responses, COINS, landing), rules, datetime.now(UTC))
         columns = [name for name in COIN_ALERTS.columns if name in broken.columns]
         with cached(broken.select(*columns).distinct()) as alerts:
             if days := partitions_of(alerts, COIN_ALERTS):
-                priced = with_stored_price(alerts, warehouse.read(COINS.table))
+                stored_days = warehouse.partitions(COINS.table)
+                priced = with_stored_price(alerts, stored_days, partial(warehouse.read, COINS.table))
                 warehouse.insert_missing(COIN_ALERTS, priced, days)
 
     warehouse.create(COIN_ALERTS)

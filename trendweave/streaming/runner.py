@@ -6,6 +6,7 @@ with the file offsets in its checkpoint, that makes each input row count exactly
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -14,26 +15,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendweave.sources.warehouse import Warehouse
 
+Handler = Callable[[DataFrame, int], None]
 
-def start(
-    stream: DataFrame, name: str, warehouse: Warehouse, handle: Callable[[DataFrame], None], every: str | None
-) -> StreamingQuery:
-    """Start or resume a job that gives each micro-batch to ``handle``.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A query copies the session's settings as it starts, so only one at a time may change them for that.
+_starting_lock = threading.Lock()
+
+
+def start(stream: DataFrame, name: str, warehouse: Warehouse, handle: Handler, every: str | None) -> StreamingQuery:
+    """Start or resume a job that gives each micro-batch, and its number, to ``handle``.
 
     The checkpoint lies in the warehouse, so that progress and results are kept or moved together.
+    Any state is kept in RocksDB and not on the heap, since no watermark ever lets go of it.
 
     Args:
         every: How often to look for new input, such as "5 minutes". With None, the job works through
             what has landed and then stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
         .trigger(**trigger)
-        .start()
     )
+    settings = stream.sparkSession.conf
+    with _starting_lock, ExitStack() as on_exit:
+        on_exit.callback(settings.set, _STATE_STORE_SETTING, settings.get(_STATE_STORE_SETTING))
+        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+        return writer.start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
