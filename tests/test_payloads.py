@@ -8,6 +8,8 @@ from functools import reduce
 from itertools import product
 from operator import getitem
 
+import pytest
+
 from tests.building import at, body, coin_record, frame, jan, post_record, repo_record, response
 from tests.comparing import rows_of, tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS

@@ -194,12 +194,3 @@ def start_coin_alerts(
 
 def _records(responses: DataFrame, feed: Feed, landing: Dataset) -> DataFrame:
     return accepted_records(enriched_rows(responses, feed, landing))
-
-
-def _remember(warehouse: Warehouse, table: Table, records: DataFrame) -> set[date]:
-    """Merge records into a table of last records, and return the days that they touch."""
-    needed = [name for name in records.columns if name in (*table.columns, *SIGHTING_ORDER)]
-    with cached(records.select(*needed)) as narrow:
-        days = partitions_of(narrow, table)
-        warehouse.upsert(table, narrow, SIGHTING_ORDER, partitions=days)
-    return days
