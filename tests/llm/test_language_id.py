@@ -46,7 +46,7 @@ def test_texts_without_letters_are_undetermined(spark, identifier):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = LanguageIdentifier({"zz": b" one two three", "aa": b" one two three"})
     assert verdicts(spark, twins, ["one two"]) == [("zz", 0.5, 0, True)]
-    assert verdicts(spark, LanguageIdentifier({"zz": b" a"}), ["one two"]) == [("zz", 1, 1, False)]
+    assert verdicts(spark, LanguageIdentifier({"zz": b""}), ["one two"]) == [("zz", 1, 1, False)]
 
 
 def test_empty_tables(spark, identifier):

@@ -77,7 +77,7 @@ def test_classes_equal_brute_force_with_loose_groups_chains_and_a_shared_passage
 
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     words = [f"w{number}" for number in range(14)]
-    rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "Été là"), (6, "éTÉ\nLÀ "), (7, "là été"), (7, "là été")]
+    rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "Été là"), (6, "éTÉ\nLÀ "), *[(7, "là été")] * 2]
     rows += [(None, "Été là"), (8, " ".join(words)), (9, " ".join(words[:12])), (10, " ".join(words[3:]))]
     table = frame(spark, rows, "doc_id long, text string")
     kept = without_near_duplicates(table)

@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.making import documents, frame, prose
 from trendweave.llm import gru
 from trendweave.llm.toxicity import ToxicityModel
-from trendweave.llm.window_classifier import Training
+from trendweave.llm.window_classifier import Training, WindowClassifier
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults.
@@ -59,6 +60,11 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert scores(spark, model, ["grobnix"]).tolist() == [0]
 
 
+def test_two_examples_are_enough_to_fit_and_one_endless_word_can_be_scored():
+    classifier = WindowClassifier.fit(pa.array(["a", "b"]), np.array([True, False]), Training(steps=3))
+    assert np.isfinite(classifier.logits(pa.array(["a", "語" * 1_000_000]))).all()
+
+
 def test_backpropagation_agrees_with_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(size=values.shape) for name, values in gru.initial_weights(3, 2, rng).items()}

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.llm.mixing import Mix, plan_mix
 from trendweave.llm.packing import pack_documents
+from trendweave.operators.relational import with_running_total
+from trendweave.runtime import checkpoint
 
 TOXIC_FROM = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -21,8 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def standard_mix(sizes: DataFrame) -> Mix:
     """A mix as large as the corpus, of at most three epochs. Sources weigh 1, 2, 3, 1, ... by name, null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weights = sizes.select("source").distinct().withColumn("weight", position % 3 + 1)
+    ordered = sizes.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    places = checkpoint(ordered.withColumns({"place": F.monotonically_increasing_id(), "one": F.lit(1)}))
+    weights = with_running_total(places, [], "place", "one").withColumn("weight", F.col("below") % 3 + 1)
     return plan_mix(sizes, weights, budget=1.0, max_epochs=3)
 
 

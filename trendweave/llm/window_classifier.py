@@ -7,6 +7,7 @@ finds a text's highest-scoring window and learns from that one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 from trendweave.llm import gru
 from trendweave.llm.optimiser import Adam
-from trendweave.llm.tasks import offsets_of, ranges, text_spans
+from trendweave.llm.tasks import offsets_of, ranges
 from trendweave.llm.words import Words, bytes_of, hashes_of, plain, split_words
 
 _GRAM_LENGTHS = (4, 5, 6)
@@ -96,14 +97,12 @@ class WindowClassifier:
 
     def _known_features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of all words, one word after another, and the number that each word has."""
-        rows, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for span in text_spans(vocabulary, _VOCABULARY_BYTES_AT_ONCE):
-            owners, hashes = _hashed_features(vocabulary[span])
-            found = self._rows[hashes]
-            owners, found = owners[found >= 0], found[found >= 0]
-            rows.append(found[np.argsort(owners, kind="stable")])
-            counts.append(np.bincount(owners, minlength=span.stop - span.start))
-        return np.concatenate(rows), np.concatenate(counts)
+        known = []
+        for owners, hashes in _hashed_features(vocabulary):
+            rows = self._rows[hashes]
+            known.append((owners[rows >= 0], rows[rows >= 0]))
+        owners, rows = np.hstack(known)
+        return rows[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(vocabulary))
 
     def _word_vectors(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _sums(np.repeat(np.arange(len(counts)), counts), self.embeddings[rows], len(counts))
@@ -170,19 +169,20 @@ def _sums(targets: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(targets, column, size) for column in vectors.T], axis=1, dtype=np.float32)
 
 
-def _hashed_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's position and a feature's hash: first the whole words, then the n-grams of their bytes."""
+def _hashed_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words' positions and features' hashes: the whole words, and then, a stretch at a time, their bytes' n-grams."""
+    yield np.arange(len(vocabulary)), _shortened(hashes_of(vocabulary))
     space, nothing = (pa.scalar(each, vocabulary.type) for each in (" ", ""))
     content, lengths = bytes_of(pc.binary_join_element_wise(nothing, vocabulary, nothing, space))
-    eight_bytes = np.ndarray(len(content), "<u8", content.tobytes() + bytes(8), strides=1).copy()
-    owner_of_byte = np.repeat(np.arange(len(lengths)), lengths)
-    room = np.cumsum(lengths)[owner_of_byte] - np.arange(len(content))
-    owners, hashes = [np.arange(len(lengths))], [hashes_of(vocabulary)]
-    for length in _GRAM_LENGTHS:
-        fits = room >= length
-        owners.append(owner_of_byte[fits])
-        hashes.append((eight_bytes[fits] & np.uint64(256**length - 1)) * _ODD_FACTOR)
-    return np.concatenate(owners), _shortened(np.concatenate(hashes))
+    from_each_byte = np.ndarray(len(content), "<u8", content.tobytes() + bytes(8), strides=1)
+    owner_of_byte, ends = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.cumsum(lengths)
+    for start in range(0, len(content), _VOCABULARY_BYTES_AT_ONCE):
+        stretch = slice(start, start + _VOCABULARY_BYTES_AT_ONCE)
+        owners, eight_bytes = owner_of_byte[stretch], from_each_byte[stretch].copy()
+        room = ends[owners] - start - np.arange(len(owners))
+        for length in _GRAM_LENGTHS:
+            fits = room >= length
+            yield owners[fits], _shortened((eight_bytes[fits] & np.uint64(256**length - 1)) * _ODD_FACTOR)
 
 
 def _shortened(hashes: np.ndarray) -> np.ndarray:
@@ -195,10 +195,9 @@ def _select_features(words: Words, labels: np.ndarray, settings: Training) -> tu
     for label, codes in zip(labels.astype(int), np.split(words.codes, np.cumsum(words.lengths)[:-1])):
         texts_with_word[label, codes] += 1
     counts = np.zeros((2, 2**_FEATURE_BITS), np.float32)
-    for span in text_spans(words.vocabulary, _VOCABULARY_BYTES_AT_ONCE):
-        owners, hashes = _hashed_features(words.vocabulary[span])
+    for owners, hashes in _hashed_features(words.vocabulary):
         for label in (0, 1):
-            np.add.at(counts[label], hashes, texts_with_word[label, span][owners])
+            np.add.at(counts[label], hashes, texts_with_word[label, owners])
 
     seen = np.flatnonzero(counts.any(axis=0))
     shares = texts_with_word.sum(axis=1, keepdims=True, dtype=float) / texts_with_word.sum(dtype=float)
