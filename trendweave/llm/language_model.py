@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from trendweave.llm import ngram_trie
-from trendweave.llm.ngram_messages import END, START, Layout, distinct, pack, tokens_of, unpack
+from trendweave.llm.ngram_messages import (
+    END,
+    START,
+    Layout,
+    distinct,
+    pack,
+    pack_ngrams,
+    tokens_of,
+    unpack,
+    unpack_ngrams,
+)
 from trendweave.llm.ngram_trie import PROBABILITIES, Trie, quantised
 from trendweave.llm.tasks import (
     Batches,
@@ -195,7 +205,7 @@ def _count_ngrams(batches: Batches, layout: Broadcast) -> Batches:
     for chunk in text_chunks(batches):
         routed = layout.value.route(layout.value.windows(*layout.value.word_ids(chunk["text"])))
         counted = np.vstack([routed.ngrams, np.bincount(routed.places)])
-        shards, bodies = zip(*((shard, pack(counted[:, span])) for shard, span in routed.by_shard()))
+        shards, bodies = zip(*((shard, pack_ngrams(counted[:, span])) for shard, span in routed.by_shard()))
         yield pa.record_batch({"shard": shards, "body": bodies})
 
 
@@ -205,7 +215,7 @@ def _build_trie(batches: Batches, layout: Broadcast, discounts: Sequence[float],
     for batch in batches:
         shard = batch["shard"][0].as_py()
         for body in batch["body"]:
-            parts.append(unpack(body.as_py()))
+            parts.append(unpack_ngrams(body.as_py()))
             unmerged += parts[-1].shape[1]
             if unmerged > max(_UNMERGED_COUNTS, parts[0].shape[1]):
                 parts, unmerged = [_merged(np.hstack(parts))], 0
@@ -234,7 +244,7 @@ def _ask(batches: Batches, model: Broadcast) -> Batches:
         own = {"body": pack(ids[None]), "lengths": pack(lengths[None]), "ids": chunk["id"].to_pylist()}
         address = {"chunk": chunk["row"][0].as_py(), "digest": xxh3_64_intdigest(repr(own["ids"]).encode()) >> 1}
         messages = [
-            address | {"shard": shard, "size": span.stop - span.start, "body": pack(routed.ngrams[:, span])}
+            address | {"shard": shard, "size": span.stop - span.start, "body": pack_ngrams(routed.ngrams[:, span])}
             for shard, span in routed.by_shard()
         ]
         yield pa.RecordBatch.from_pylist([address | own | {"shard": _NO_SHARD}, *messages], _MESSAGE)
@@ -251,7 +261,7 @@ def _answer(batches: Batches, model: Broadcast) -> Batches:
         trie = trie or Trie(_trie_path(model.value.folder, shard))
         sizes = messages["size"].to_numpy()
         for span in spans(sizes, _LOOKUPS_AT_ONCE):
-            facts = trie.look_up(np.hstack([unpack(body) for body in messages["body"][span].to_pylist()]))
+            facts = trie.look_up(np.hstack([unpack_ngrams(body) for body in messages["body"][span].to_pylist()]))
             bodies = [pack(part) for part in np.hsplit(facts, np.cumsum(sizes[span])[:-1])]
             yield messages[span].set_column(_MESSAGE.get_field_index("body"), "body", pa.array(bodies))
 

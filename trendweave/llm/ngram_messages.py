@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,13 @@ START, END = 0, 1
 
 _SIGN_BIT = np.uint64(1 << 63)
 
+# A packed number's first byte is the number itself, or says in which range of 2**8 or 2**16 it lies, or
+# else that all of its 64 bits follow.
+_BYTE_RANGES, _WORD_RANGES, _WIDE = 128, 223, 255
+_RANGE_SIZES = np.repeat([1, 2**8, 2**16, 1], np.diff([0, _BYTE_RANGES, _WORD_RANGES, _WIDE, 256]))
+_RANGE_STARTS = offsets_of(_RANGE_SIZES)
+_RANGE_OF = np.repeat(np.arange(256, dtype=np.uint8), _RANGE_SIZES)
+
 
 def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words with A-Z in lower case, and a negative 64-bit hash for each distinct one."""
@@ -70,9 +78,11 @@ class Layout:
         first, second = ngrams[:2].view(np.uint64)
         shards = scramble(scramble(first) + second * (first < self.spread)) % np.uint64(self.shards)
         position_bits = ngrams.shape[1].bit_length()
-        word_bits = 63 - self.shards.bit_length() - position_bits
-        keys = (shards << word_bits | np.minimum(first, 2**word_bits - 1)).view(np.int64)
-        order = np.sort(keys << position_bits | np.arange(len(keys))) & (2**position_bits - 1)
+        order = np.arange(ngrams.shape[1])
+        for keys in (np.minimum(first, len(self.hashes)), shards):
+            # With the position in its low bits, a plain sort is stable, and much faster than a stable argsort.
+            tagged = keys.view(np.int64)[order] << position_bits | np.arange(len(order))
+            order = order[np.sort(tagged) & (2**position_bits - 1)]
         new_places = np.empty_like(order)
         new_places[order] = np.arange(len(order))
         return Routed(ngrams.take(order, axis=1), shards[order], new_places[places])
@@ -102,24 +112,47 @@ def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ngrams.take(examples, axis=1), places
 
 
+def pack_ngrams(rows: np.ndarray) -> bytes:
+    """``pack`` for routed n-grams, whose frequent first words ascend and so are sent as gaps."""
+    gaps, frequent = rows.copy(), np.count_nonzero(rows[0] >= 0)
+    gaps[0, :frequent] = np.diff(rows[0, :frequent], prepend=0)
+    return pack(gaps)
+
+
+def unpack_ngrams(packed: bytes) -> np.ndarray:
+    rows = unpack(packed)
+    frequent = np.count_nonzero(rows[0] >= 0)
+    rows[0, :frequent] = np.cumsum(rows[0, :frequent])
+    return rows
+
+
 def pack(rows: np.ndarray) -> bytes:
-    """A matrix of mostly small integers, compressed by byte planes. The few that need over three bytes follow apart."""
-    is_wide = rows >> 24 != 0
-    narrow = np.where(is_wide, 1 << 24, rows).astype("<u4")
-    planes = np.ascontiguousarray(narrow.view(np.uint8).reshape(*rows.shape, 4).transpose(0, 2, 1))
-    wide = rows[is_wide].astype("<i8")
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=16 + planes.nbytes + wide.nbytes)
-    parts = [stream.compress(np.array(rows.shape, "<i8"))]
-    for plane in planes.reshape(4 * len(rows), -1):
-        # A block of its own gives each plane its own entropy code.
-        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.compress(wide), stream.flush()])
+    """A matrix of mostly small integers in as few bytes each as they need, with like bytes compressed together."""
+    values = rows.ravel()
+    firsts = _RANGE_OF[np.minimum(values.view(np.uint64), len(_RANGE_OF) - 1).view(np.int64)]
+    longer = np.flatnonzero((firsts >= _BYTE_RANGES) & (firsts < _WIDE))
+    rests = values[longer] - _RANGE_STARTS[firsts[longer]]
+    seconds, thirds = rests.astype(np.uint8), (rests >> 8).astype(np.uint8).compress(firsts[longer] >= _WORD_RANGES)
+    wide = values.compress(firsts == _WIDE).astype("<i8")
+    streams = np.array(rows.shape, "<i8"), *firsts.reshape(rows.shape), seconds, thirds, wide
+    frame = zstandard.ZstdCompressor(level=1).compressobj(size=sum(stream.nbytes for stream in streams))
+    # A block of its own gives each stream its own entropy code.
+    blocks = [frame.compress(stream) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for stream in streams]
+    return b"".join([*blocks, frame.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    content = zstandard.decompress(packed)
-    height, width = np.frombuffer(content, "<i8", count=2).tolist()
-    planes = np.frombuffer(content, np.uint8, count=4 * height * width, offset=16).reshape(height, 4, width)
-    rows = (planes[:, 0] | planes[:, 1].astype(np.int32) << 8 | planes[:, 2].astype(np.int32) << 16).astype(np.int64)
-    rows[planes[:, 3].view(bool)] = np.frombuffer(content, "<i8", offset=16 + planes.nbytes)
-    return rows
+    content = io.BytesIO(zstandard.decompress(packed))
+
+    def read(count: int, kind: str) -> np.ndarray:
+        return np.frombuffer(content.read(count * np.dtype(kind).itemsize), kind)
+
+    shape = read(2, "<i8")
+    firsts = read(shape.prod(), "u1")
+    values = _RANGE_STARTS[firsts]
+    for least, factor in ((_BYTE_RANGES, np.int64(1)), (_WORD_RANGES, np.int64(256))):
+        longer = np.flatnonzero((firsts >= least) & (firsts < _WIDE))
+        values[longer] += factor * read(len(longer), "u1")
+    wide = np.flatnonzero(firsts == _WIDE)
+    values[wide] = read(len(wide), "<i8")
+    return values.reshape(shape)

@@ -35,6 +35,25 @@ def quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.searchsorted(-borders, -probabilities, side="right").astype(np.uint8)
 
 
+class SparseBytes:
+    """Bytes of which many are alike, as most contexts occur once: a bit for each, and only the unusual ones in full."""
+
+    @staticmethod
+    def encode(values: np.ndarray) -> bytes:
+        usual = np.bincount(values).argmax().astype(np.uint8)
+        parts = np.int64(len(values)), np.packbits(values != usual), usual, values[values != usual]
+        return b"".join(part.tobytes() for part in parts)
+
+    def __init__(self, buffer):
+        flag_bytes = -(-np.frombuffer(buffer, np.int64, count=1)[0] // 8)
+        flags, self._values = np.split(np.frombuffer(buffer, np.uint8, offset=8), [flag_bytes])
+        is_unusual = np.unpackbits(flags)
+        self._ranks = np.cumsum(is_unusual, dtype=np.int32) * is_unusual
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return self._values[self._ranks[positions]]
+
+
 @dataclass(frozen=True)
 class Shard:
     """A built trie's ``sections``, and per spread word the count that discounting ``freed`` from its bigrams here."""
@@ -75,12 +94,13 @@ def build(
         else:
             taken = np.asarray(discounts)[np.minimum(node_counts, len(discounts)) - 1]
             freed = np.bincount(parents, taken)
+            shares = quantised((node_counts - taken) / context_counts[parents])
             backoffs = quantised(freed / context_counts)
             if level == 1:
                 # A spread word's backoff depends on all shards, so it is added up and applied elsewhere.
                 shard.freed[spread], backoffs[: len(spread)] = freed[: len(spread)], CERTAIN
-            shard.sections[f"shares{level}"] = quantised((node_counts - taken) / context_counts[parents]).tobytes()
-            shard.sections[f"backoffs{level - 1}"] = backoffs.tobytes()
+            shard.sections[f"shares{level}"] = SparseBytes.encode(shares)
+            shard.sections[f"backoffs{level - 1}"] = SparseBytes.encode(backoffs)
         context_counts = node_counts
     return shard
 
@@ -118,7 +138,7 @@ class Trie:
         self._frequent = int(np.frombuffer(sections.pop("frequent"), np.int64)[0])
         self._rare = np.frombuffer(sections.pop("rare"), np.int64)
         self._levels = {
-            name: np.frombuffer(content, np.uint8) if name.startswith(("shares", "backoffs")) else EliasFano(content)
+            name: SparseBytes(content) if name.startswith(("shares", "backoffs")) else EliasFano(content)
             for name, content in sections.items()
         }
 
