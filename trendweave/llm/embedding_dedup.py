@@ -118,7 +118,8 @@ def _links(originals: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     )
     tiles = in_tiles(join_summary(entries, lists, _LIST), F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks"))
     link = partial(_link_tile, threshold=threshold, index=index)
-    return map_groups(tiles, _LIST + TILE, link, "id long, links long, root long")
+    # After the join a list's tiles lie together, and Spark would be content to leave them in one task.
+    return map_groups(tiles.repartition(*_LIST, *TILE), _LIST + TILE, link, "id long, links long, root long")
 
 
 def _choose_pivots(originals: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
