@@ -24,6 +24,8 @@ LAYOUTS = {
         <aside><p>{FIRST}</aside><form><label>Mail</label><input><button>Go</button></form><footer>Imprint</footer>""",
     "class names": f"""<form id="page"><div class="wrap has-sidebar"><div class="cookie-bar">We use cookies.</div>
         <div class="entry-content">{STORY}</div><div class="comments">{COMMENT}</div></div></form>""",
+    "compound names": f"""<article>{STORY.replace("<h1", "<h1 id=related-floods")}<div class=banner>Buy boots now.</div>
+        <div class=usercomments>{COMMENT}</div></article>""",
     "no names": f"<div>{LINKS}</div><div>Buy boots now.</div><div>{STORY}</div><div>{LINKS}</div><div>Imprint</div>",
     "no wrapper": f"<title>Tab</title><nav>{LINKS}</nav>{STORY}<footer>Imprint",
 }

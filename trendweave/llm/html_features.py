@@ -59,6 +59,7 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
     links = np.digitize(linked / np.maximum(characters, 1), _LINK_STEPS)
     share = np.digitize(free_below / np.maximum(forest.tree_sums(free), 1), _SHARE_STEPS)
     is_flow, is_furniture = np.isin(kinds, _FLOW), furniture > Hint.NONE
+    has_h1 = forest.tree_sums(headline & (kinds == Kind.HEADLINE)) > 0
     places = np.where(is_furniture, 64, 16 * in_marked + 4 * in_story + in_core)
 
     families = [
@@ -75,6 +76,7 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
         2 * share + is_flow,
         32 * links[box] + 4 * share[box] + 2 * core[box] + story[box],
         8 * in_marked + by_headline,
+        np.where(is_furniture, 16, 4 * in_story + 2 * story[box] + has_h1),
         4 * is_marked[box] + 2 * (links > 1) + is_furniture,
         8 * in_core + 2 * (links > 1) + is_furniture + 4 * (in_story == 0),
     ]
@@ -100,7 +102,8 @@ def _headline(
     is_free = (furniture == Hint.NONE) | ((furniture == Hint.HEADER) & in_content)
     above_text = core[parents] | (is_h1 & (has_running_text[parents] | in_content))
     rank = 1 + 2 * is_h1 + 3 * above_text + in_content
-    return pages.forest.best(np.isin(pages.kinds, _HEADINGS) * is_free * (has_prose | in_content) * rank)
+    is_title = is_h1 | ((pages.kinds == Kind.HEADING) & (above_text | in_content))
+    return pages.forest.best(is_title * is_free * (has_prose | in_content) * rank)
 
 
 def _boxes(pages: Pages) -> np.ndarray:

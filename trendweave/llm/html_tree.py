@@ -80,6 +80,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The hint words that are unmistakable even where they are run together with others.
+_WORD_IN_COMPOUND = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu|newsletter|sidebar|sponsor|nav\b")
 _MAX_REMEMBERED_ATTRIBUTES = 200
 
 
@@ -119,11 +121,16 @@ class _Element:
 
 def _describe(tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    kind = _KIND_OF_TAG.get(tag, Kind.BOX)
+    if kind in (Kind.HEADLINE, Kind.HEADING):
+        # A heading's id is made from its text and says nothing of its part in the page.
+        values.pop("id", None)
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    hint = max((_HINT_OF_WORD.get(word.lower(), Hint.NONE) for word in _NAME_WORD.findall(names)), default=Hint.NONE)
+    words = _NAME_WORD.findall(names) + _WORD_IN_COMPOUND.findall(names)
+    hint = max((_HINT_OF_WORD.get(word.lower(), Hint.NONE) for word in words), default=Hint.NONE)
     hidden = tag in _UNRENDERED or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     mark = values["data-main"] != "false" if "data-main" in values else None
-    return _Element(int(_KIND_OF_TAG.get(tag, Kind.BOX)), int(hint), hidden, mark)
+    return _Element(int(kind), int(hint), hidden, mark)
 
 
 _describe_familiar = lru_cache(maxsize=8_192)(_describe)

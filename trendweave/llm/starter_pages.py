@@ -65,7 +65,7 @@ class _Composer:
         intruders, closing = self._some({self._promotion: 0.2}), []
         if self._style != "anonymous":
             blocks = blocks if self._chance(0.85) else blocks[1:]
-            intruders += self._some({self._advert: 0.4, self._form: 0.1, self._sidebar: 0.1})
+            intruders += self._some({self._advert: 0.4, self._banner: 0.2, self._form: 0.1, self._sidebar: 0.1})
             closing = self._some({self._footer: 0.15, self._comments: 0.2, self._notice: 0.1, self._menu: 0.1})
         for intruder in intruders:
             blocks.insert(self._random.randint(0, len(blocks)), _marked(intruder, "false"))
@@ -124,6 +124,9 @@ class _Composer:
     def _advert(self) -> str:
         return self._box(Hint.ADVERT, self._blurb(2, 35), self._link(1, 6) if self._chance(0.4) else "")
 
+    def _banner(self) -> str:
+        return self._box(Hint.HEADER, self._blurb(2, 35))
+
     def _notice(self) -> str:
         action = self._some({lambda: _tag("button", self._words(1, 2)): 0.5, lambda: self._link(1, 3): 0.4})
         return self._box(Hint.NOTICE, self._blurb(8, 60), *action)

@@ -10,6 +10,8 @@ import numpy as np
 from trendweave.llm.gru import sigmoid
 from trendweave.llm.optimiser import Adam
 
+_OWN_WEIGHT = 0.5
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -88,7 +90,11 @@ class TreeField:
     def fit(
         self, forest: Forest, features: np.ndarray, edge_types: np.ndarray, states: np.ndarray, steps: int, ridge: float
     ) -> None:
-        """Maximise the likelihood of the nodes' ``states``, whose gradient is expected minus observed counts."""
+        """Maximise the likelihood of the nodes' ``states``, whose gradient is expected minus observed counts.
+
+        Each node must also predict its state from its own features. Otherwise children learn to lean
+        on their parent, and the faint errors of many of them can outvote it on a long page.
+        """
         children = np.flatnonzero(forest.depths > 0)
         parents = forest.parents[children]
         cells = (4 * edge_types[children, None] + np.arange(4)).ravel()
@@ -99,6 +105,7 @@ class TreeField:
             parent = np.stack([1 - marginals[parents], marginals[parents]], axis=1)[:, :, None]
             joint = parent * np.stack([1 - given_parent[children], given_parent[children]], axis=2)
             by_pairwise = (np.bincount(cells, joint.ravel(), self.pairwise.size) - seen).reshape(self.pairwise.shape)
-            by_unary = sum(np.bincount(row, marginals - states, len(self.unary)) for row in features)
+            errors = marginals - states + _OWN_WEIGHT * (sigmoid(self.unary[features].sum(axis=0)) - states)
+            by_unary = sum(np.bincount(row, errors, len(self.unary)) for row in features)
             gradients = {"unary": by_unary + ridge * self.unary, "pairwise": by_pairwise + ridge * self.pairwise}
             optimiser.step(gradients, rate=0.3 * (1 - step / steps))
