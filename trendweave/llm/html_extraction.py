@@ -6,22 +6,21 @@ its parent, so a short line is kept for the company that it is in, and a long re
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.llm.html_features import EDGE_TYPES, FEATURES, describe
 from trendweave.llm.html_tree import Kind, parse
 from trendweave.llm.starter_pages import starter_pages
-from trendweave.llm.tasks import text_or_empty, text_spans
+from trendweave.llm.tasks import per_text, text_or_empty
 from trendweave.llm.tree_crf import TreeField
-from trendweave.runtime import ship_package
 
 _TRAINING_STEPS = 80
 _RIDGE = 5.0
@@ -67,17 +66,10 @@ class Extractor:
         length and depth are read whole, as far as they go if they are cut off. Null or empty HTML, and
         a page without content, give the empty string.
         """
-        spark = SparkSession.active()
-        ship_package(spark)
-        model = spark.sparkContext.broadcast(self)
+        return per_text(html, self.main_texts, "string")
 
-        @F.arrow_udf("string")
-        def extract_main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for pages in batches:
-                chunks = (model.value.extract(pages[span].to_pylist()) for span in text_spans(pages))
-                yield pa.concat_arrays([pa.array(texts, pa.string()) for texts in chunks])
-
-        return extract_main_text(text_or_empty(html))
+    def main_texts(self, htmls: pa.Array) -> pa.Array:
+        return pa.array(self.extract(htmls.to_pylist()), pa.string())
 
     def extract(self, htmls: Sequence[str]) -> list[str]:
         pages = parse(htmls)

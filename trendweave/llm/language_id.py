@@ -7,20 +7,19 @@ may refer back to. A text belongs to the language with whose dictionary it comes
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.llm.sampling import label_counts, sample_per_label
-from trendweave.llm.tasks import offsets_of, ranges, text_or_empty, text_spans
+from trendweave.llm.tasks import offsets_of, per_text, ranges, text_or_empty
 from trendweave.llm.words import bytes_of, plain, split_words
-from trendweave.runtime import ship_package
 
 UNDETERMINED = "und"
 
@@ -88,22 +87,12 @@ class LanguageIdentifier:
         rejected. A text that is null or has no letter is ``und``, with score 0, and rejected; so is
         every text if no language was learned. A lone language has margin 1.
         """
-        spark = SparkSession.active()
-        ship_package(spark)
-        model = spark.sparkContext.broadcast(self)
+        return per_text(text, self.verdicts, "language string, score double, margin double, rejected boolean")
 
-        @F.arrow_udf("language string, score double, margin double, rejected boolean")
-        def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [_compressor(content) for content in model.value.dictionaries.values()]
-            for texts in batches:
-                yield pa.concat_arrays([model.value.verdicts(texts[span], compressors) for span in text_spans(texts)])
-
-        return identify_language(text_or_empty(text))
-
-    def verdicts(self, texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> pa.StructArray:
-        if not compressors:
+    def verdicts(self, texts: pa.Array) -> pa.StructArray:
+        if not self.dictionaries:
             return pa.array([(UNDETERMINED, 0.0, 0.0, True)] * len(texts), _VERDICT)
-        sizes = _compressed_sizes(texts, compressors)
+        sizes = _compressed_sizes(texts, map(_compressor, self.dictionaries.values()))
         ranked = np.sort(sizes, axis=0)
         has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
         margin = has_letter * (1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0)
@@ -150,12 +139,11 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[kept], np.add.reduceat(kept, starts, dtype=np.int64)
 
 
-def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+def _compressed_sizes(texts: pa.Array, compressors: Iterable[zstandard.ZstdCompressor]) -> np.ndarray:
     """Bytes per compressor and text, at least 1, beyond those that an empty frame takes."""
     content, lengths = _normalised(texts)
     counts = -(-lengths // _WINDOW_BYTES)
     starts = np.repeat(offsets_of(lengths)[:-1], counts) + ranges(np.zeros_like(counts), counts) * _WINDOW_BYTES
     windows = [window.tobytes() + _PADDING for window in np.split(content, starts[1:])]
-    sizes = np.array([list(map(len, map(compressor.compress, windows))) for compressor in compressors])
-    overhead = len(compressors[0].compress(_PADDING))
-    return np.add.reduceat(np.maximum(sizes - overhead, 1), offsets_of(counts)[:-1], axis=1)
+    sizes = np.array([list(map(len, map(compressor.compress, [_PADDING, *windows]))) for compressor in compressors])
+    return np.add.reduceat(np.maximum(sizes[:, 1:] - sizes[0, 0], 1), offsets_of(counts)[:-1], axis=1)

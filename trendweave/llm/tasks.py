@@ -18,18 +18,35 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 4 * 2**20
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package, and have Spark send batches no larger than a chunk, unless the session sets their size.
+
+    By default a batch holds up to 64 MB, of which both the JVM and Python keep several copies off the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        # A batch ends with the row that passes the limit, so leave room for that row.
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES * 31 // 32)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable in the tasks."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches), schema)
+    """``mapInArrow`` after ``prepare_tasks``."""
+
+    def mapped(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    prepare_tasks(rows.sparkSession)
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` likewise. A group is held in memory, so the caller must have bounded its size."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda table: work(table), schema)
 
 
@@ -39,10 +56,25 @@ def stream_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[Batches]
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work(batches)
 
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(streamed, schema)
 
 
+def per_text(text: Column | str, judge: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column of what ``judge``, a method of a model of bounded size, makes of each chunk of texts."""
+    spark = SparkSession.active()
+    prepare_tasks(spark)
+    shared = spark.sparkContext.broadcast(judge)
+
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([shared.value(texts[span]) for span in text_spans(texts)])
+        pa.default_memory_pool().release_unused()
+
+    in_chunks.__name__ = judge.__name__
+    return F.arrow_udf(in_chunks, result_type)(text_or_empty(text))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as it ends, and not at some later collection."""

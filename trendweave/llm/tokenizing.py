@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -75,4 +76,6 @@ class WordEncoder(Encoder):
 @lru_cache(maxsize=1)
 def encoder_for(definition: str, by_word: bool) -> Encoder:
     """One encoder per Python worker, kept from task to task."""
+    # A task has one core. More threads would only compete with other tasks, each with a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(definition) if by_word else Encoder(definition)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.llm.gru import sigmoid
 from trendweave.llm.sampling import label_counts, sample_per_label
-from trendweave.llm.tasks import text_or_empty, text_spans
+from trendweave.llm.tasks import per_text, text_or_empty
 from trendweave.llm.window_classifier import Training, WindowClassifier
-from trendweave.runtime import checkpoint, ship_package
+from trendweave.runtime import checkpoint
 
 _HAS_WORD = r"[\p{L}\p{N}]"
 # No single text may take more than this share of the sample's bytes.
@@ -61,19 +60,11 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from its worst window wherever that lies. 0 if it has no word."""
-        spark = SparkSession.active()
-        ship_package(spark)
-        model = spark.sparkContext.broadcast(self)
+        return per_text(text, self.toxicities, "double")
 
-        @F.arrow_udf("double")
-        def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield pa.array(np.concatenate([model.value.probabilities(texts[span]) for span in text_spans(texts)]))
-
-        return score_toxicity(text_or_empty(text))
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.classifier.logits(texts) + self.prior) if self.classifier else np.zeros(len(texts))
+    def toxicities(self, texts: pa.Array) -> pa.Array:
+        logits = self.classifier.logits(texts) if self.classifier else np.full(len(texts), -np.inf)
+        return pa.array(sigmoid(logits + self.prior))
 
 
 def _within_bytes(drawn: DataFrame, budget: int) -> DataFrame:
