@@ -51,7 +51,7 @@ class Fitting:
 
     buckets: int = 2**18
     prior_posts: float = 25
-    tolerance: float = 0.005
+    tolerance: float = 0.001
     seed: int = 7
 
 
