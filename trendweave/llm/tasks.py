@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 4 * 2**20
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_JUDGED_BYTES = 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,7 +41,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
     def mapped(batches: Batches) -> Batches:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(mapped, schema)
@@ -68,13 +71,20 @@ def per_text(text: Column | str, judge: Callable[[pa.Array], pa.Array], result_t
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([shared.value(texts[span]) for span in text_spans(texts)])
-        pa.default_memory_pool().release_unused()
+            yield pa.concat_arrays([shared.value(texts[span]) for span in text_spans(texts, _JUDGED_BYTES)])
+        _release_memory()
 
     in_chunks.__name__ = judge.__name__
     return F.arrow_udf(in_chunks, result_type)(text_or_empty(text))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back as a task ends. Workers are reused, and the next task may need another allocator's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as it ends, and not at some later collection."""

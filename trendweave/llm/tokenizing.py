@@ -15,7 +15,8 @@ from trendweave.llm.tasks import offsets_of, ranges, spans
 from trendweave.llm.words import split_words
 
 _REMEMBERED_WORDS = 750_000
-_BYTES_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 2**16
+_BYTES_AT_ONCE = 2**18
 _BYTES_PER_ENCODING = 32
 _PROBE = " It's 42,\tisn't  it?\r\nÉté (2x) \x0b\x0cend "
 
@@ -69,8 +70,10 @@ class WordEncoder(Encoder):
         if len(self._words) < _REMEMBERED_WORDS and len(ids) < 8 * _REMEMBERED_WORDS:
             self._words, self._ids, self._lengths = pa.concat_arrays([self._words, new_words]), ids, lengths
 
-        starts, counts = offsets_of(lengths)[entries][words.codes], lengths[entries][words.codes]
-        return ids[ranges(starts, counts)], np.diff(offsets_of(counts)[offsets_of(words.lengths)])
+        starts, counts = offsets_of(lengths)[entries], lengths[entries]
+        stretches = np.array_split(words.codes, len(words.codes) // _WORDS_AT_ONCE + 1)
+        encoded = np.concatenate([ids[ranges(starts[codes], counts[codes])] for codes in stretches])
+        return encoded, np.diff(offsets_of(counts[words.codes])[offsets_of(words.lengths)])
 
 
 @lru_cache(maxsize=1)
