@@ -17,6 +17,7 @@ from trendweave.llm.language_model import LanguageModel
 from trendweave.llm.mixing import word_sizes
 from trendweave.llm.near_dedup import duplicate_classes
 from trendweave.llm.recipe import read_table
+from trendweave.llm.token_counts import TokenCounter
 from trendweave.llm.top_k import top_inner_products
 from trendweave.llm.toxicity import ToxicityModel
 from trendweave.llm.url_filter import declared_aliases, judge_urls, rule_table
@@ -97,6 +98,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.with_checksums(recipe.pack(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and in byte-level BPE tokens, and whether it has more than ``limit`` of those."""
+    counter = TokenCounter.from_file(recipe.tokenizer_file(recipe.COUNTING_TOKENIZER, tokenizer_dir))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", n_bytes, counter.count("text").alias("n_tokens"))
+    return sizes.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -14,7 +14,8 @@ from trendweave.operators.relational import with_running_total
 from trendweave.runtime import checkpoint
 
 TOXIC_FROM = 0.3
-TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,12 +30,18 @@ def standard_mix(sizes: DataFrame) -> Mix:
     return plan_mix(sizes, weights, budget=1.0, max_epochs=3)
 
 
-def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces in sequences of 2,048 tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """Where a tokenizer lies. Its folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return pack_documents(documents, Path(tokenizer_dir, TOKENIZER_FILE), capacity=2_048, end_id=0, by_word=True)
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(tokenizer_dir, name)
+
+
+def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces in sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(documents, tokenizer, capacity=2_048, end_id=0, by_word=True)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

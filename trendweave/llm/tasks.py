@@ -132,6 +132,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of the consecutive runs of these lengths, for whole numbers. An empty run gives 0."""
+    return np.diff(offsets_of(values)[offsets_of(lengths)])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes ``start .. start + length - 1`` of all runs, one after another."""
     offsets = offsets_of(lengths)
