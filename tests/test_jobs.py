@@ -11,7 +11,7 @@ from trendweave.cli import main
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.plans import load
 from trendweave.plans.daily_run import RUN_LEDGER
-from trendweave.sources.arrivals import find_arrivals
+from trendweave.sources.arrivals import Intake
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.quarantine import response_quarantine
@@ -147,7 +147,7 @@ def test_a_load_that_stops_half_way_is_finished_by_the_next(spark, inputs, with_
     def fail_on_coins(warehouse, table, *arguments):
         if table.name == COINS.table.name:
             raise OSError("the cluster went down")
-        write(warehouse, table, *arguments)
+        return write(warehouse, table, *arguments)
 
     history = contents(with_history)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went down"):
@@ -218,8 +218,8 @@ def test_a_late_response_is_loaded_alone_and_scored_as_the_history_was(spark, wi
     assert "Checked crypto_data: " in caplog.text and f"report_name=daily/report_date={jan(5)}" in caplog.text
 
     land(landing, POSTS.responses, [on_time, response(6, at(5, 8), body(POSTS, post_record("new", title="first")))])
-    arrivals = find_arrivals(Dataset(spark, landing), POSTS, with_history)
-    assert [Path(path).name for (path,) in tuples_of(arrivals.files, "path")] == ["part-1.parquet"]
+    batch = next(Intake(Dataset(spark, landing), POSTS, with_history).batches())
+    assert [Path(path).name for path in batch.paths] == ["part-1.parquet"]
     assert run(spark, "daily", landing=landing, warehouse=with_history.root, now=at(15), carry_on=True) == 0
 
     loaded = with_history.read(POSTS.table, [jan(5)])

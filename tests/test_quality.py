@@ -118,8 +118,8 @@ def test_a_rule_that_cannot_run_warns_and_stops_no_other(spark, warehouse):
 def test_an_unreadable_table_is_an_error_and_not_a_warning(warehouse):
     warehouse.create(COINS.table)
     # The corrupt file is made up for the test.
-    day = Path(warehouse.path(COINS.table.name), f"run_date={jan(1)}")
-    day.mkdir()
+    day = Path(warehouse.path(COINS.table.name), f"run_date={jan(1)}", "stored_part=1-added")
+    day.mkdir(parents=True)
     (day / "part-0.parquet").write_text("not parquet at all")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run_suite(warehouse, Suite(COINS.table.name, (RecordCount(), Range("r", "market_cap", 0))), NOW)

@@ -140,7 +140,7 @@ def test_a_large_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_
     warehouse = Warehouse(session, tmp_path)
     rows = session.range(100_000, numPartitions=8).withColumn("run_date", day)
     warehouse.append(COINS.table, conform(rows, COINS.table, NOW))
-    small, large = (len(list(tmp_path.glob(f"*/run_date={jan(n)}/*.parquet"))) for n in (1, 2))
+    small, large = (len(list(tmp_path.glob(f"*/run_date={jan(n)}/*/*.parquet"))) for n in (1, 2))
     assert small == 1 and large >= 4
 
 

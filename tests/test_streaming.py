@@ -144,7 +144,7 @@ def bytes_by_file(folder):
     return {path.name: path.stat().st_size for path in Path(folder).rglob("*.parquet")}
 
 
-def test_ten_small_batches_on_a_large_day_write_what_they_hold(spark, tmp_path, warehouse):
+def test_ten_small_batches_on_a_large_day_read_and_write_what_they_hold(spark, tmp_path, warehouse, monkeypatch):
     inputs, chance = write_inputs(tmp_path / "landing"), random.Random(0)
     ids = [chance.randbytes(40).hex() for _ in range(12_000)]
     posts = [post_record(id, title="good AI", subreddit=id[:3]) for id in ids]
@@ -161,7 +161,14 @@ def test_ten_small_batches_on_a_large_day_write_what_they_hold(spark, tmp_path,
     for n in range(10):
         land(inputs, POSTS.responses, [response(1 + n, at(2), body(POSTS, posts[n] | {"title": "bad", "score": 5}))])
     landing = Dataset(spark, inputs, max_bytes_per_batch=1)
-    wait_for(*(queries := start_both(None)))
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_scan", lambda *_: pytest.fail("A batch read a table"))
+        wait_for(*(queries := start_both(None)))
+
+    for last_records, totals in (progress.stateOperators for progress in queries[1].recentProgress):
+        assert (last_records.numRowsTotal, last_records.numRowsUpdated, totals.numRowsUpdated) == (12_000, 1, 1)
+        for lookups in (last_records.customMetrics, totals.customMetrics):
+            assert 0 < lookups["rocksdbGetCount"] <= 3 and lookups["rocksdbTotalBytesReadThroughIterator"] == 0
 
     written = [size for name, size in bytes_by_file(warehouse.root).items() if name not in large_day]
     assert [len(query.recentProgress) for query in queries] == [10, 10]
@@ -171,17 +178,16 @@ def test_ten_small_batches_on_a_large_day_write_what_they_hold(spark, tmp_path,
     assert totals.first() == (12_000, 11_990)
 
 
-def test_a_batch_that_died_between_its_totals_and_its_records_counts_once(spark, inputs, warehouse, monkeypatch):
+def test_a_batch_that_died_after_writing_its_totals_counts_once(spark, inputs, warehouse, monkeypatch):
     add_changes, landing = Warehouse.add_changes, Dataset(spark, inputs)
 
-    def die_on_records(warehouse, table, changes):
-        if "id" in table.key:
-            raise OSError("the machine went down")
-        add_changes(warehouse, table, changes)
+    def die_after_writing(*arguments):
+        add_changes(*arguments)
+        raise OSError("the machine went down")
 
     land(inputs, POSTS.responses, [response(1, at(2), body(POSTS, post_record("a", title="good AI")))])
     with monkeypatch.context() as patched, pytest.raises(Exception, match="went down"):
-        patched.setattr(Warehouse, "add_changes", die_on_records)
+        patched.setattr(Warehouse, "add_changes", die_after_writing)
         wait_for(responses.start_community_sentiment(landing, warehouse))
     wait_for(responses.start_community_sentiment(landing, warehouse))
     assert tuples_of(warehouse.read(responses.COMMUNITY_SENTIMENT)) == [(at(2), "forum", 1, 1, 0.5)]

@@ -1,5 +1,6 @@
 """Merging, and the warehouse's writes, recovery and SQL."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests.building import jan, table_of
 from tests.comparing import tuples_of
 from trendweave.operators.merge import changes_of, merge, with_stored_ranks
 from trendweave.sources.files import Files
+from trendweave.sources.parts import CHANGES
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import Table
 
@@ -78,22 +80,21 @@ def test_an_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse):
     assert not data_files(f"{warehouse.root}/_drafts")
 
 
-def test_a_swap_that_stops_between_its_two_renames_is_finished_once(spark, warehouse, monkeypatch):
-    warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 0)))
-    move = Files.move
+def test_a_write_that_stops_between_two_dates_leaves_each_old_or_new(spark, warehouse, monkeypatch):
+    warehouse.append(NOTES, notes(spark, ("a", jan(1), "kept", 0), ("a", jan(2), "kept", 0)))
+    batch, moves = notes(spark, ("a", jan(1), "edited", 1), ("a", jan(2), "edited", 1)), [Files.move]
 
-    def die_before_moving_in(files, source, target):
-        if "_drafts" in source:
+    def die_after_one_date(*arguments):
+        if not moves:
             raise OSError("the machine went down")
-        move(files, source, target)
+        moves.pop()(*arguments)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went down"):
-        patched.setattr(Files, "move", die_before_moving_in)
-        warehouse.upsert(NOTES, notes(spark, ("a", jan(1), "edited", 1)))
-    assert not warehouse.partitions(NOTES)
-    for score in (2, 3):
-        Warehouse(spark, warehouse.root).upsert(NOTES, notes(spark, (f"n{score}", jan(1), "new", score)))
-    assert tuples_of(warehouse.read(NOTES), "id", "score") == [("a", 1), ("n2", 2), ("n3", 3)]
+        patched.setattr(Files, "move", die_after_one_date)
+        warehouse.upsert(NOTES, batch)
+    assert tuples_of(warehouse.read(NOTES), "title", "score") == [("kept", 0), ("kept", 1)]
+    Warehouse(spark, warehouse.root).upsert(NOTES, batch)
+    assert tuples_of(warehouse.read(NOTES), "title", "score") == [("kept", 1)] * 2
 
 
 def test_added_changes_are_applied_on_reading_and_folded_in_once_they_outweigh_their_day(spark, tmp_path):
@@ -103,10 +104,11 @@ def test_added_changes_are_applied_on_reading_and_folded_in_once_they_outweigh_t
     for count, seq in enumerate((5, 9, 2, 9), 1):
         batch = numbered(spark, [(seq, (id, day, str(seq), seq)) for id, day in (("a", jan(1)), ("b", jan(2)))])
         warehouse.add_changes(NOTES, changes_of(batch, NOTES, ["seq"]))
-        assert len(list(tmp_path.glob("*/notes/*/_changes-*"))) == 2 * count % 8
+        assert [part.kind for part in warehouse.parts(NOTES)].count(CHANGES) == 2 * count % 8
         if count == 3:
             assert tuples_of(warehouse.sql("SELECT * FROM notes")) == expected
             assert tuples_of(warehouse.read(NOTES, [jan(2)])) == expected[2:]
+    warehouse.free(NOTES, timedelta(0))
     assert tuples_of(spark.read.parquet(warehouse.path("notes")), *NOTES.columns) == expected
 
 

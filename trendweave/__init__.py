@@ -1,3 +1,3 @@
 """Follow a topic across forum posts, code repositories and coin markets with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -62,6 +62,7 @@ class Field:
         default: The value of an absent optional key. A JSON null stays null.
         rounded: Whether a fraction is rounded into a whole-number column, rather than dropped.
         epoch: Whether a time is sent as epoch seconds, rather than as ISO-8601 text.
+        alias: Another key, which stands in where a record lacks the declared one.
     """
 
     column: str
@@ -70,6 +71,7 @@ class Field:
     default: str | list | None = None
     rounded: bool = False
     epoch: bool = False
+    alias: str | None = None
 
     @property
     def key(self) -> str:
@@ -105,6 +107,18 @@ class Feed:
     scored: bool = False
     last_sighting_only: bool = False
 
+    @property
+    def json_keys(self) -> list[str]:
+        """The keys that are read from a record: the declared ones, and then the aliases."""
+        aliases = (field.alias for field in self.fields if field.alias)
+        return list(dict.fromkeys([*(field.key for field in self.fields), *aliases]))
+
+    def with_aliases(self, aliases: Mapping[str, str]) -> Feed:
+        """The feed with an alias for each of some declared keys."""
+        if unknown := aliases.keys() - {field.key for field in self.fields}:
+            raise ValueError(f"The {self.name} have no key called {', '.join(sorted(unknown))}")
+        return replace(self, fields=tuple(replace(field, alias=aliases.get(field.key)) for field in self.fields))
+
 
 POSTS = Feed(
     name="posts",

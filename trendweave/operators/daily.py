@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
 from trendweave.functions.dates import in_trailing_days, since_midnight, utc_date, week_of
 from trendweave.functions.statistics import MIN_POINTS, mean
-from trendweave.operators.relational import stack, union_all
+from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.relevance import flagged, if_flagged
 from trendweave.operators.series import (
     DAY,
@@ -33,12 +34,15 @@ FEED_PAIRS = {
 MOOD_LOOKBACK_DAYS = 7
 
 
-def daily_metrics(snapshots: Snapshots, means: bool = True, totals: bool = False) -> DataFrame:
+def daily_metrics(
+    snapshots: Snapshots, means: bool = True, totals: bool = False, days: Collection[date] = ()
+) -> DataFrame:
     """One row per date that any feed has, with each feed's number of flagged rows.
 
     Args:
         means: Also give the mean of each feed's measure over its flagged rows; null without values.
         totals: Also give each feed's number of rows, flagged or not, as ``<feed>_extracted``.
+        days: Dates that get a row even if no feed has any.
     """
 
     def narrow(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -50,8 +54,12 @@ def daily_metrics(snapshots: Snapshots, means: bool = True, totals: bool = False
             *measure,
         )
 
+    narrowed = [narrow(feed, rows) for feed, rows in snapshots.items()]
+    if days:
+        listed = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
+        narrowed.append(one_row(narrowed[0].sparkSession, F.explode(listed).alias(DAY)))
     return (
-        union_all(narrow(feed, rows) for feed, rows in snapshots.items())
+        union_all(narrowed)
         .groupBy(DAY)
         .agg(
             *(F.count(feed.name).alias(f"{feed.name}_extracted") for feed in snapshots if totals),

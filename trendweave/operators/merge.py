@@ -65,30 +65,42 @@ def combined(changes: DataFrame, table: Table) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The stored rows after one change per key. They are never aggregated, and not shuffled if the changes are few."""
-    unranked = dict.fromkeys({KEPT_RANK, REFRESHED_RANK} - {*stored.columns}, F.lit(None).cast(_RANK_TYPE))
-    old, new = stored.withColumns(unranked).alias("old"), changes.alias("new")
+    old, new = _with_ranks(stored).alias("old"), changes.alias("new")
+    updated = old.join(new, _same_key(table), "left").selectExpr(*_winners(table, is_new="false"))
+    return updated.unionByName(new.join(old, _same_key(table), "left_anti").select(*table.columns))
 
-    # Within a struct, a missing rank is the lowest.
-    is_later = F.struct(f"new.{REFRESHED_RANK}") > F.struct(f"old.{REFRESHED_RANK}")
-    is_earlier = F.col(f"new.{KEPT_RANK}") < F.col(f"old.{KEPT_RANK}")
 
-    def winner(column: str) -> Column:
-        if column in table.key:
-            return F.col(f"old.{column}")
-        wins = is_later if column in (*table.refreshed, REFRESHED_RANK) else is_earlier
-        return F.when(wins, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+def merge_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """``apply_changes`` by one outer join, which reads each side once and suits any number of changes.
+
+    Each row also says whether it ``was_stored``, and has its ``change`` as a struct, if there is one.
+    """
+    old = _with_ranks(stored).withColumn("present", F.lit(True)).alias("old")
+    new = changes.withColumn("present", F.lit(True)).alias("new")
+    return old.join(new, _same_key(table), "full").selectExpr(
+        *_winners(table, is_new="old.present IS NULL"),
+        "old.present IS NOT NULL AS was_stored",
+        "if(new.present, struct(new.*), NULL) AS change",
+    )
 
-    updated = old.join(new, _same_key(table), "left").select(*map(winner, table.columns))
-    return updated.unionByName(new.join(old, _same_key(table), "left_anti").select(*table.columns))
 
+def _with_ranks(stored: DataFrame) -> DataFrame:
+    missing = [rank for rank in (KEPT_RANK, REFRESHED_RANK) if rank not in stored.columns]
+    return stored.withColumns(dict.fromkeys(missing, F.lit(None).cast(_RANK_TYPE)))
 
-def with_keys_of(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The stored rows that the changes concern."""
-    return stored.alias("old").join(changes.alias("new"), _same_key(table), "left_semi")
+
+def _winners(table: Table, is_new: str) -> list[str]:
+    # Within a struct, a missing rank is the lowest.
+    is_later = f"{is_new} OR struct(new.{REFRESHED_RANK}) > struct(old.{REFRESHED_RANK})"
+    is_earlier = f"{is_new} OR new.{KEPT_RANK} < old.{KEPT_RANK}"
+    wins = dict.fromkeys(table.key, is_new) | dict.fromkeys((*table.refreshed, REFRESHED_RANK), is_later)
+    return [f"if({wins.get(name, is_earlier)}, new.`{name}`, old.`{name}`) AS `{name}`" for name in table.columns]
 
 
 def _same_key(table: Table) -> Column:
-    return all_of(F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in table.key)
+    """Null keys are equal. Where there are none, plain equality lets the join use how its sides are hashed already."""
+    equals = "=" if table.snapshots else "<=>"
+    return all_of(F.expr(f"old.`{column}` {equals} new.`{column}`") for column in table.key)
 
 
 def _kept(table: Table) -> list[str]:

@@ -3,40 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from operator import call
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendweave.feeds import FEEDS, Feed
+from trendweave.feeds import FEEDS, POSTS, Feed
 from trendweave.functions.dates import day_of, utc_date
-from trendweave.operators.relational import one_row, union_all
-from trendweave.plans.extract import extracted, without_repeats
+from trendweave.operators.relational import one_row
+from trendweave.plans.extract import extracted
 from trendweave.plans.load import merge_extraction, refresh_daily, set_up
 from trendweave.plans.reporting import publish_daily_report
 from trendweave.quality.checks import FAIL, PASS, WARNING
-from trendweave.quality.comparison import check_count_baseline
+from trendweave.quality.comparison import warn_below_baseline
 from trendweave.quality.gate import GateOutcome, run_gate
 from trendweave.quality.suites import Suite, load_suites
 from trendweave.runtime import in_parallel
-from trendweave.sources.arrivals import Arrivals, find_arrivals
+from trendweave.sources.arrivals import FILES_PER_BATCH, Batch, Intake
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.rules import under_rules_of
+from trendweave.sources.summaries import load_days
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import POST_SNAPSHOTS, SNAPSHOT_KEY, Table
+from trendweave.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_LOAD_FIGURES = ("responses", "rejected", "extracted", "flagged", "inserted", "updated", "table_rows")
+_LOAD_FIGURES = ("responses", "rejected", "extracted", "flagged", "inserted", "updated")
 _CHECK_FIGURES = {"passed": PASS, "warnings": WARNING, "failed": FAIL}
 
 RUN_LEDGER = Table(
     "run_ledger",
     {"run_number": "int", "feed": "string"}
-    | dict.fromkeys((*_LOAD_FIGURES, *_CHECK_FIGURES), "bigint")
+    | dict.fromkeys((*_LOAD_FIGURES, "table_rows", *_CHECK_FIGURES), "bigint")
     | {"run_at": "timestamp"},
     key=("run_number", "feed"),
     partition="run_month",
@@ -44,13 +45,6 @@ RUN_LEDGER = Table(
 )
 
 
-@dataclass(frozen=True)
-class _FeedLoad:
-    arrivals: Arrivals
-    days: frozenset[date]
-    figures: dict[str, int]
-
-
 def run_daily(
     landing: Dataset,
     warehouse: Warehouse,
@@ -59,71 +53,82 @@ def run_daily(
     suites: Sequence[Suite] | None = None,
     strict: Collection[Feed] = (),
     carry_on: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> GateOutcome:
     """Merge what has landed since the last run, refresh the daily table, check the warehouse and write the report.
 
     A response is taken however late it lands, and only once. Each run adds a row per feed to
-    ``run_ledger``. Running it again, also after a stop at any point, changes no snapshot and no daily row.
+    ``run_ledger``. One that stops before that is taken up again under the same number, with the batches
+    that it had finished. Running it again changes no snapshot and no daily row.
 
     Args:
         suites: The quality suites, by default the built-in ones.
         strict: The feeds for which a rejected response stops the run.
         carry_on: Run every suite and write the report even if a check fails.
+        files_per_batch: How many of a feed's new files are merged at a time.
 
     Raises:
         QualityGateError: If a check fails and ``carry_on`` is off. The loads stay in place.
     """
-    spark = warehouse.spark
+    spark, suites = warehouse.spark, load_suites() if suites is None else suites
     set_up(warehouse)
-    landing = under_rules_of(warehouse, landing)
-    loads = in_parallel(spark, lambda feed: _load_arrivals(landing, feed, warehouse, feed in strict), FEEDS)
-    refresh_daily(warehouse, now, set().union(*(load.days for load in loads)))
-
-    def check() -> GateOutcome:
-        return run_gate(warehouse, load_suites() if suites is None else suites, now, carry_on)
-
-    outcome, *_ = in_parallel(spark, call, [check, *(load.arrivals.mark_taken for load in loads)])
+    landing, run_number = under_rules_of(warehouse, landing), _next_run_number(warehouse)
+
+    def load(feed: Feed) -> list[dict]:
+        intake = Intake(landing, feed, warehouse, files_per_batch)
+        for batch in intake.batches():
+            merge = partial(_merge_batch, batch, feed, landing, warehouse, feed in strict)
+            receipt, _ = in_parallel(spark, call, [merge, partial(intake.note_responses, batch)])
+            intake.settle(batch, run_number, receipt)
+        return intake.receipts(run_number)
+
+    receipts = dict(zip(FEEDS, in_parallel(spark, load, FEEDS), strict=True))
+    figures = {feed: {name: sum(each[name] for each in receipts[feed]) for name in _LOAD_FIGURES} for feed in FEEDS}
+    for feed, own in figures.items():
+        logger.info("Loaded %d %s, of which %d are AI-related", own["extracted"], feed.name, own["flagged"])
+    changed = {date.fromisoformat(day) for own in receipts.values() for receipt in own for day in receipt["days"]}
+    summaries = (load_days(warehouse, feed.table).updated for feed in FEEDS)
+    in_parallel(spark, call, [partial(refresh_daily, warehouse, now, changed), *summaries])
+
+    outcome = run_gate(warehouse, suites, now, carry_on)
+    for feed, own in figures.items():
+        own["table_rows"] = outcome.sizes.get(feed.table.name) or warehouse.read(feed.table).count()
 
     def conclude() -> None:
         if not carry_on:
             outcome.enforce()
-        check_count_baseline(warehouse.read(POST_SNAPSHOTS))
+        warn_below_baseline(figures[POSTS]["table_rows"])
         publish_daily_report(warehouse, day_of(now))
 
-    in_parallel(spark, call, [lambda: _add_to_ledger(warehouse, loads, outcome, now), conclude])
+    in_parallel(spark, call, [partial(_add_to_ledger, warehouse, run_number, figures, outcome, now), conclude])
     return outcome
 
 
-def _load_arrivals(landing: Dataset, feed: Feed, warehouse: Warehouse, strict: bool) -> _FeedLoad:
-    arrivals = find_arrivals(landing, feed, warehouse)
-    with extracted(arrivals.responses, feed, landing, warehouse, strict) as batch:
-        stored = warehouse.read(feed.table, batch.days).select(*SNAPSHOT_KEY, F.lit(True).alias("is_stored"))
-        per_key = (
-            union_all([without_repeats(batch.records, feed).select(*SNAPSHOT_KEY, "ai_related"), stored])
-            .groupBy(*SNAPSHOT_KEY)
-            .agg(F.count("ai_related"), F.count_if("ai_related"), F.count("is_stored") > 0)
-            .toDF(*SNAPSHOT_KEY, "records", "flagged", "is_stored")
-        )
-        figures = per_key.agg(
-            F.zeroifnull(F.sum("records")).alias("extracted"),
-            F.zeroifnull(F.sum("flagged")).alias("flagged"),
-            F.count_if(~F.col("is_stored")).alias("inserted"),
-            F.count_if(F.col("is_stored") & (F.col("records") > 0)).alias("updated"),
-        ).first()
-        merge_extraction(batch, feed, warehouse)
-    logger.info("Loaded %d %s, of which %d are AI-related", figures.extracted, feed.name, figures.flagged)
-    totals = {"responses": batch.responses, "rejected": batch.rejected}
-    return _FeedLoad(arrivals, batch.days, figures.asDict() | totals)
-
-
-def _add_to_ledger(warehouse: Warehouse, loads: Sequence[_FeedLoad], outcome: GateOutcome, now: datetime) -> None:
-    def entry(load: _FeedLoad) -> Column:
-        feed = load.arrivals.feed
+def _next_run_number(warehouse: Warehouse) -> int:
+    return warehouse.greatest(RUN_LEDGER, "run_number").first()[0] + 1 if warehouse.parts(RUN_LEDGER) else 1
+
+
+def _merge_batch(batch: Batch, feed: Feed, landing: Dataset, warehouse: Warehouse, strict: bool) -> dict:
+    """Returns the batch's receipt: its figures for the ledger, and the ``days`` that it touched."""
+    with extracted(batch.responses, feed, landing, warehouse, strict) as extraction:
+        keys = merge_extraction(extraction, feed, warehouse)
+    return {
+        "responses": extraction.responses,
+        "rejected": extraction.rejected,
+        "extracted": keys.inserted + keys.updated if feed.last_sighting_only else extraction.sightings,
+        "flagged": keys.flagged if feed.last_sighting_only else extraction.flagged,
+        "inserted": keys.inserted,
+        "updated": keys.updated,
+        "days": sorted(map(str, extraction.days)),
+    }
+
+
+def _add_to_ledger(
+    warehouse: Warehouse, run_number: int, figures: Mapping[Feed, dict], outcome: GateOutcome, now: datetime
+) -> None:
+    def entry(feed: Feed) -> Column:
         checks = {name: outcome.tallies[feed.table.name, status] for name, status in _CHECK_FIGURES.items()}
-        values = load.figures | checks | {"feed": feed.name, "table_rows": warehouse.read(feed.table).count()}
-        return F.struct(*(F.lit(value).cast(RUN_LEDGER.columns[name]).alias(name) for name, value in values.items()))
+        values = figures[feed] | checks | {"feed": feed.name, "run_number": run_number, "run_at": now}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
-    warehouse.create(RUN_LEDGER)
-    run_number = warehouse.read(RUN_LEDGER).agg(F.zeroifnull(F.max("run_number")) + 1).scalar().alias("run_number")
-    entries = one_row(warehouse.spark, F.inline(F.array(*in_parallel(warehouse.spark, entry, loads))))
-    warehouse.append(RUN_LEDGER, entries.select("*", run_number, F.lit(now).alias("run_at")))
+    warehouse.append(RUN_LEDGER, one_row(warehouse.spark, F.inline(F.array(*map(entry, FEEDS)))))

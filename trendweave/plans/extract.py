@@ -34,13 +34,15 @@ class Extraction:
     """A feed's ``records`` from some ``responses``, the ``days`` of their fetching, and how many were ``rejected``.
 
     The records of a response that landed twice are still there twice. Merging does not mind, and so
-    saves a shuffle.
+    saves a shuffle. They count once in ``sightings``, and in the number of those that are ``flagged``.
     """
 
     records: DataFrame
     days: frozenset[date]
     responses: int
     rejected: int
+    sightings: int
+    flagged: int
 
 
 def enriched_rows(responses: DataFrame, feed: Feed, landing: Dataset) -> DataFrame:
@@ -59,12 +61,17 @@ def extracted(
     """
     with cached(enriched_rows(responses, feed, landing)) as rows:
         is_rejected = F.col("status") != payloads.ACCEPTED
-        each_once = rows.groupBy("request_seq", "run_date", "status").agg(F.count("id").alias("records"))
-        record_days, rejected_days, taken, rejected = each_once.agg(
+        copies = F.count_if(F.zeroifnull("pos") == 0)
+        each_once = rows.groupBy("request_seq", "run_date", "status").agg(
+            (F.count("id") / copies).alias("records"),
+            (F.count(F.when(F.col("ai_related"), F.col("id"))) / copies).alias("flagged"),
+        )
+        record_days, rejected_days, taken, rejected, sightings, flagged = each_once.agg(
             F.collect_set(F.when(F.col("records") > 0, F.col("run_date"))),
             F.collect_set(F.when(is_rejected, F.col("run_date"))),
             F.count("*"),
             F.count_if(is_rejected),
+            *(F.zeroifnull(F.sum(name)).cast("long") for name in ("records", "flagged")),
         ).first()
         if rejected:
             quarantine = response_quarantine(feed)
@@ -73,7 +80,7 @@ def extracted(
             if strict:
                 raise RejectedResponsesError(message)
             logger.warning(message)
-        yield Extraction(payloads.accepted_records(rows), frozenset(record_days), taken, rejected)
+        yield Extraction(payloads.accepted_records(rows), frozenset(record_days), taken, rejected, sightings, flagged)
 
 
 def screen_responses(landing: Dataset, feed: Feed, warehouse: Warehouse) -> DataFrame:

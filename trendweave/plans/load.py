@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from trendweave.feeds import FEEDS, SIGHTING_ORDER, Feed, Snapshots
 from trendweave.functions.dates import days_between, on_days, utc_date
 from trendweave.operators.daily import daily_metrics, with_feed_correlations
-from trendweave.operators.merge import with_stored_ranks
 from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.series import DAY
 from trendweave.plans.extract import Extraction, extracted, read_extract
@@ -22,7 +21,7 @@ from trendweave.runtime import cached, checkpoint, in_parallel
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.rules import under_rules_of
-from trendweave.sources.warehouse import Warehouse, partitions_of
+from trendweave.sources.warehouse import MergeCounts, Warehouse, partitions_of
 from trendweave.tables import DAILY, LEXICON, QUALITY_LOG, WAREHOUSE_TABLES, conform
 
 
@@ -62,13 +61,12 @@ def stored_snapshots(warehouse: Warehouse, days: Collection[date] | None = None)
     return {feed: warehouse.read(feed.table, days) for feed in FEEDS}
 
 
-def merge_extraction(batch: Extraction, feed: Feed, warehouse: Warehouse) -> None:
+def merge_extraction(batch: Extraction, feed: Feed, warehouse: Warehouse) -> MergeCounts:
     """Merge records into their feed's snapshots, each on the day of its fetching.
 
     Rows remember which records they came from, so a response that is loaded late ends up as if it had been on time.
     """
-    table = with_stored_ranks(feed.table)
-    warehouse.upsert(table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
+    return warehouse.upsert(feed.table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
 
 
 def load_responses(responses: DataFrame, feed: Feed, landing: Dataset, warehouse: Warehouse) -> frozenset[date]:
@@ -95,7 +93,7 @@ def load_staged(staging: str, warehouse: Warehouse) -> set[date]:
         with cached(read_extract(warehouse.spark, feed, staging)) as records:
             order = [column for column in SIGHTING_ORDER if column in records.columns]
             days = partitions_of(records, feed.table)
-            warehouse.upsert(feed.table, records, order, partitions=days)
+            warehouse.upsert(feed.table, records, order, feed.last_sighting_only, days)
         return days
 
     return set().union(*in_parallel(warehouse.spark, load_feed, FEEDS))
@@ -105,14 +103,15 @@ def refresh_daily(warehouse: Warehouse, now: datetime, changed: Collection[date]
     """Bring the daily table in line with the snapshots. Each date keeps the time of its first row.
 
     Given the days that ``changed``, only those and the days without a row are measured again, so the
-    cost does not grow with the history. Correlations are redone from the daily table itself.
+    cost does not grow with the history. Correlations are redone from the daily table itself. A day
+    that has lost all its rows stays, with counts of 0.
     """
     warehouse.create(DAILY)
     stored = warehouse.read(DAILY)
     due = set().union(*(warehouse.partitions(feed.table) for feed in FEEDS))
-    if changed is not None:
+    if changed is not None and warehouse.parts(DAILY):
         due -= set(stored.agg(F.collect_set(DAY)).first()[0]).difference(changed)
-    measured = daily_metrics(stored_snapshots(warehouse, due))
+    measured = daily_metrics(stored_snapshots(warehouse, due), days=due)
     unchanged = stored.where(~F.col(DAY).isin(*due)).select(*measured.columns)
     series = with_feed_correlations(measured.unionByName(unchanged))
     warehouse.upsert(DAILY, checkpoint(conform(series, DAILY, now)))

@@ -8,11 +8,11 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.functions.dates import on_days
 from trendweave.operators import insights
 from trendweave.operators.daily import MOOD_LOOKBACK_DAYS, daily_sentiment, sentiment_by_day
 from trendweave.runtime import checkpoint
 from trendweave.sources.reports import read_reports, report_location, write_report, write_reports
+from trendweave.sources.summaries import read_loaded
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import DAILY, POST_SNAPSHOTS
 
@@ -33,7 +33,7 @@ def publish_correlation_report(warehouse: Warehouse, today: date) -> DataFrame:
 
 def publish_sentiment_report(warehouse: Warehouse, today: date, flagged_only: bool = False) -> DataFrame:
     """File the level and trend of the last week's mood, if there are at least two days of it."""
-    posts = warehouse.read(POST_SNAPSHOTS)
+    posts = read_loaded(warehouse, POST_SNAPSHOTS, today - timedelta(days=MOOD_LOOKBACK_DAYS), today)
     days = daily_sentiment(posts, datetime.combine(today, _END_OF_DAY), flagged_only=flagged_only)
     return _publish(warehouse, "sentiment", today, insights.sentiment_report(days, today))
 
@@ -46,8 +46,8 @@ def run_nightly_analysis(warehouse: Warehouse, first_night: date, last_night: da
     """
     if first_night > last_night:
         raise ValueError(f"The range starts on {first_night}, after its end on {last_night}")
-    period = on_days("extracted_at", first_night - timedelta(days=MOOD_LOOKBACK_DAYS), last_night)
-    moods = sentiment_by_day(warehouse.read(POST_SNAPSHOTS).where(period))
+    posts = read_loaded(warehouse, POST_SNAPSHOTS, first_night - timedelta(days=MOOD_LOOKBACK_DAYS), last_night)
+    moods = sentiment_by_day(posts)
     nights = checkpoint(insights.nightly_reports(warehouse.read(DAILY), moods, first_night, last_night))
     write_reports(nights.dropna(subset="report"), warehouse.reports_folder)
     key = ["report_date", "report_name", "status"]

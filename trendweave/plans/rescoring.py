@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.statistics import TOLERANCE
-from trendweave.operators.merge import with_stored_ranks
 from trendweave.operators.relational import union_all
 from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
@@ -49,7 +48,7 @@ def rescore(warehouse: Warehouse, keywords: KeywordRules, scorer: SentimentScore
             )
         )
         outdated = partitions_of(days.where("differs"), feed.table)
-        warehouse.rewrite(with_stored_ranks(feed.table), outdated, derive)
+        warehouse.rewrite(feed.table, outdated, derive)
         logger.info("Rescoring rewrote %d days of %s", len(outdated), feed.name)
         return days
 

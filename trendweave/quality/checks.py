@@ -1,11 +1,13 @@
 """The kinds of check.
 
 A check is an aggregate expression that yields an array of results. That lets any number of checks
-share a single scan of their table. Only a rule that brings its own query reads by itself.
+share a single scan of their table, or be merged from the states that its days have kept; see
+``measures``. Only a rule that brings its own query reads by itself.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from trendweave.functions.dates import day_of, hours_between, start_of
-from trendweave.functions.logic import any_of
-from trendweave.functions.statistics import mean, percentage
+from trendweave.functions.logic import all_of, any_of
+from trendweave.functions.statistics import percentage
+from trendweave.quality.measures import Measures
+from trendweave.sources.user_functions import words_called
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 
@@ -31,6 +35,14 @@ _RESULT_TYPE = (
     "min_actual: double, max_actual: double>"
 )
 
+_CLOCK = ("as_of", "today", "midnight")
+# The words by which an expression can come to depend on more than its row: on the time, chance or other rows.
+_UNSETTLED = re.compile(
+    rf"\b({'|'.join(_CLOCK)}|now|curdate|current_date|current_time\w*|localtimestamp|unix_timestamp|yesterday"
+    r"|tomorrow|rand\w*|uniform|uuid|shuffle|select|from|table)\b"
+)
+_KEYWORDS = {"and", "between", "cast", "else", "if", "in", "not", "or", "then", "try_cast"}
+
 
 def result(
     name: Column | str,
@@ -46,7 +58,7 @@ def result(
 
 def clock(now: datetime) -> dict[str, date]:
     """The times that rules may use: as columns in an expression, and as ``:parameters`` in a query."""
-    return {"as_of": now, "today": day_of(now), "midnight": start_of(day_of(now))}
+    return dict(zip(_CLOCK, (now, day_of(now), start_of(day_of(now))), strict=True))
 
 
 def with_clock(table: DataFrame, now: datetime) -> DataFrame:
@@ -54,20 +66,35 @@ def with_clock(table: DataFrame, now: datetime) -> DataFrame:
     return table.withColumns({name: F.lit(at) for name, at in clock(now).items() if name not in table.columns})
 
 
+def depends_on_row_alone(sql: str) -> bool:
+    """Whether an expression is sure to give the same for a row tomorrow. One that calls a user's function is not."""
+    return not _UNSETTLED.search(sql.lower()) and all(hasattr(F, name) for name in words_called(sql) - _KEYWORDS)
+
+
 def measure(table: DataFrame, checks: Iterable[Check], now: datetime) -> DataFrame:
     """The results of all checks, from one aggregate over the table."""
-    return (
-        with_clock(table, now)
-        .agg(F.concat(_no_results(), *(check.results(table, now) for check in checks)).alias("results"))
-        .select(F.inline("results"))
-        .where(F.col("check_name").isNotNull())
-    )
+    return as_rows(with_clock(table, now), [check.results(table, now, Measures()) for check in checks])
+
+
+def as_rows(source: DataFrame, results: Iterable[Column]) -> DataFrame:
+    """One row for each result that the checks' aggregates give over ``source``."""
+    aggregated = source.agg(F.concat(_no_results(), *results).alias("results"))
+    return aggregated.select(F.inline("results")).where(F.col("check_name").isNotNull())
+
+
+def sql_of(checks: Iterable[Check]) -> str:
+    return " ".join(check.sql for check in checks if isinstance(check, Rule))
 
 
 class Check(ABC):
     @abstractmethod
-    def results(self, table: DataFrame, now: datetime) -> Column:
-        """An aggregate over ``table`` giving an array of ``result``, with null where there is nothing to judge."""
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
+        """An array of ``result``, made from ``measures`` of the table, with null where there is nothing to judge."""
+
+    @property
+    def is_mergeable(self) -> bool:
+        """Whether what it measures of a day holds for as long as that day's rows stay the same."""
+        return True
 
 
 @dataclass(frozen=True)
@@ -76,8 +103,8 @@ class RecordCount(Check):
 
     minimum: int = 1
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
-        rows = F.count("*")
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
+        rows = measures.rows()
         message = F.format_string(f"%d rows; at least {self.minimum} expected", rows)
         return F.array(result("record_count", _status(rows >= self.minimum, FAIL), rows, self.minimum, message))
 
@@ -89,9 +116,9 @@ class NullPercentage(Check):
     limit: float = 10
     exempt: tuple[str, ...] = ("id", "created_at", "updated_at", "extracted_at")
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
         checked = [column for column in table.columns if column not in self.exempt]
-        rows = F.count("*")
+        rows = measures.rows()
 
         def judge(column: Column, filled: Column) -> Column:
             share = percentage(rows - filled, rows)
@@ -99,7 +126,7 @@ class NullPercentage(Check):
             message = F.format_string("%.2f%% of the values are null", share)
             return F.when(rows > 0, result(name, _status(share <= self.limit, WARNING), share, self.limit, message))
 
-        counts = F.array(*(F.count(_named(column)) for column in checked)).cast("array<bigint>")
+        counts = F.array(*(measures.count(_named(column)) for column in checked)).cast("array<bigint>")
         return F.zip_with(F.lit(checked), counts, judge)
 
 
@@ -110,8 +137,9 @@ class Freshness(Check):
     max_age_hours: float = MAX_AGE_HOURS
     columns: tuple[str, ...] = ("extracted_at", "created_at", "updated_at", "last_updated")
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
-        newest = {name: F.max(_named(name).try_cast("timestamp")) for name in self.columns if name in table.columns}
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
+        present = [name for name in self.columns if name in table.columns]
+        newest = {name: measures.max(_named(name).try_cast("timestamp")) for name in present}
         if not newest:
             return _no_results()
         name = F.coalesce(*(F.when(at.isNotNull(), f"data_freshness_{column}") for column, at in newest.items()))
@@ -153,12 +181,12 @@ class Range(NamedCheck):
     def threshold(self) -> float:
         return 0
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
         value = _named(self.column)
-        outside = F.count_if(any_of([value < self.minimum, value > self.maximum]))
+        outside = measures.count_if(any_of([value < self.minimum, value > self.maximum]))
         message = F.format_string("%d values of %s are out of bounds", outside, F.lit(self.column))
-        status = _status(outside == 0, WARNING)
-        return F.array(result(self.check_name, status, outside, self.threshold, message, (F.min(value), F.max(value))))
+        status, extremes = _status(outside == 0, WARNING), (measures.min(value), measures.max(value))
+        return F.array(result(self.check_name, status, outside, self.threshold, message, extremes))
 
 
 @dataclass(frozen=True)
@@ -176,45 +204,83 @@ class Distribution(NamedCheck):
     def threshold(self) -> float:
         return self.max_cv
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
         value = _named(self.column)
-        spread = F.try_divide(F.stddev_samp(value), mean(value))
+        spread = F.try_divide(measures.deviation(value), measures.mean(value))
         message = F.format_string("the deviation of %s is %.2f times its mean", F.lit(self.column), spread)
         found = result(self.check_name, _status(spread <= self.max_cv, WARNING), spread, self.max_cv, message)
-        return F.array(F.when(spread.isNotNull() & (F.min(value) < F.max(value)), found))
+        return F.array(F.when(spread.isNotNull() & (measures.min(value) < measures.max(value)), found))
 
 
 @dataclass(frozen=True)
 class Rule(NamedCheck):
-    """A check written in Spark SQL, in exactly one of three forms.
+    """A check written in Spark SQL, in exactly one of five forms. The first three can be merged from days.
 
     Attributes:
         forbids: A condition that no row may meet. The answer is whether none does; null never does.
-        aggregate: An aggregate expression over the table, whose value is the answer.
+        counts: A condition. The answer is the number of rows that meet it.
+        averages: A value. The answer is its mean, skipping nulls.
+        aggregate: Any aggregate expression over the table, whose value is the answer.
         query: A whole statement over any warehouse tables, whose first cell is the answer.
+        at_least: With this or ``below``, the answer is instead whether the number lies within those bounds.
+        since: A time column and a time of the ``clock``. The first three forms then see only the rows
+            from that time on, and only the days that have such rows are read.
     """
 
     forbids: str | None = None
+    counts: str | None = None
+    averages: str | None = None
     aggregate: str | None = None
     query: str | None = None
+    at_least: float | None = None
+    below: float | None = None
+    since: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
-        if sum(form is not None for form in (self.forbids, self.aggregate, self.query)) != 1:
-            raise ValueError(f"Rule {self.name} needs exactly one of forbids, aggregate and query")
+        if [self.forbids, self.counts, self.averages, self.aggregate, self.query].count(None) != 4:
+            raise ValueError(f"Rule {self.name} needs exactly one of forbids, counts, averages, aggregate and query")
+        if self.since and (self.aggregate or self.query or len(self.since) != 2 or self.since[1] not in _CLOCK):
+            raise ValueError(f"Rule {self.name}: since is a column and one of {_CLOCK}, and fits no aggregate or query")
+
+    @property
+    def sql(self) -> str:
+        return self.forbids or self.counts or self.averages or self.aggregate or self.query
+
+    @property
+    def is_mergeable(self) -> bool:
+        return not (self.aggregate or self.query or self.since) and depends_on_row_alone(self.sql)
 
-    def results(self, table: DataFrame, now: datetime) -> Column:
+    def per_row(self) -> Column:
+        """The condition or value of the first three forms; null for a row that the rule does not see."""
+        if self.since is None:
+            return F.expr(self.sql)
+        column, time = self.since
+        return F.when(F.col(column) >= F.col(time), F.expr(self.sql))
+
+    def results(self, table: DataFrame, now: datetime, measures: Measures) -> Column:
         """For a rule with a ``query``, ``table`` is that query's first row."""
-        if self.forbids:
-            offending = F.count_if(F.expr(self.forbids))
-            answer = offending == 0
-            message = F.format_string("%d rows have %s", offending, F.lit(self.forbids.strip()))
+        found, asked = self._found(table, measures), F.lit("the query" if self.query else self.sql.strip())
+        if self.forbids or self.counts:
+            message = F.format_string("%d rows have %s", found, asked)
+        else:
+            message = F.format_string("%s gives %s", asked, found.cast("string"))
+        if tests := self._tests(found):
+            status, value = self.grade(all_of(tests), BooleanType())
         else:
-            answer = F.expr(self.aggregate) if self.aggregate else F.first(_named(table.columns[0]))
-            message = F.format_string("%s gives %s", F.lit(self.aggregate or "the query"), answer.cast("string"))
-        kind = with_clock(table, now).agg(answer).schema[0].dataType
-        status, value = self.grade(answer, kind)
+            kind = with_clock(table, now).agg(self._found(table, Measures())).schema[0].dataType
+            status, value = self.grade(found, kind)
         return F.array(result(self.check_name, status, value, self.threshold, message))
 
+    def _found(self, table: DataFrame, measures: Measures) -> Column:
+        if self.aggregate or self.query:
+            return F.expr(self.aggregate) if self.aggregate else F.first(_named(table.columns[0]))
+        return measures.mean(self.per_row()) if self.averages else measures.count_if(self.per_row())
+
+    def _tests(self, found: Column) -> list[Column]:
+        tests = [found == 0] if self.forbids else []
+        tests += [] if self.at_least is None else [found >= self.at_least]
+        return tests + ([] if self.below is None else [found < self.below])
+
     @abstractmethod
     def grade(self, answer: Column, kind: DataType) -> tuple[Column, Column]:
         """The status and the metric value for an answer of the given type."""
@@ -255,8 +321,8 @@ class SqlCheck(Rule):
 def with_broken_rules(table: DataFrame, checks: Iterable[Check], now: datetime) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that forbid the row, and ``violating``, true if any does."""
     rules = [check for check in checks if isinstance(check, Rule) and check.forbids]
-    names = F.array(*(F.when(F.expr(rule.forbids), rule.name) for rule in rules)).cast("array<string>")
-    violating = any_of(F.expr(rule.forbids) for rule in rules)
+    names = F.array(*(F.when(rule.per_row(), rule.name) for rule in rules)).cast("array<string>")
+    violating = any_of(rule.per_row() for rule in rules)
     added = {"violating": violating, "broken_rules": F.array_compact(names)}
     return with_clock(table, now).withColumns(added).select(*table.columns, *added)
 

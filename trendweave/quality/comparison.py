@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendweave.functions.logic import all_of
 from trendweave.functions.statistics import percentage
 from trendweave.operators.relational import stack
 from trendweave.quality.checks import PASS, WARNING
@@ -21,7 +22,12 @@ logger = logging.getLogger(__name__)
 BASELINE_ROWS = 50
 COMPARISON_TYPES = ("count", "keys")
 
-_SIDE = "compared_side"
+_SIDE, _BUCKET = "compared_side", "compared_bucket"
+_COUNTS = ("source_count", "target_count")
+
+# Keys are hashed into this many buckets for each of their dates. The total is bounded too, so that the
+# numbers of the buckets that differ take at most 8 MB and can be broadcast.
+_BUCKETS_PER_DATE, _MAX_BUCKETS = 2**12, 2**20
 
 
 def check_count_baseline(table: DataFrame, baseline: int = BASELINE_ROWS) -> DataFrame:
@@ -33,32 +39,43 @@ def check_count_baseline(table: DataFrame, baseline: int = BASELINE_ROWS) -> Dat
             (F.count("*") < baseline).alias("below_baseline"),
         )
     )
-    found = counted.first()
-    if found.below_baseline:
-        logger.warning("Only %d rows, against a baseline of %d", found.source_count, baseline)
+    warn_below_baseline(counted.first().source_count, baseline)
     return counted
 
 
+def warn_below_baseline(rows: int, baseline: int = BASELINE_ROWS) -> None:
+    if rows < baseline:
+        logger.warning("Only %d rows, against a baseline of %d", rows, baseline)
+
+
 def compare_tables(
     source: DataFrame,
     target: DataFrame,
     comparison: str = "count",
     keys: Sequence[Sequence[str]] = (("id",),),
     tolerance_percentage: float = 5,
+    source_key: Sequence[str] = (),
 ) -> DataFrame:
     """Reconcile two tables, and log a warning if their sizes differ by more than the tolerance.
 
     The ``count`` comparison gives one row with both sizes. The ``keys`` comparison gives one per set of
     key columns, which also counts the different keys found on either side only or on both. Nulls in keys
-    compare equal. The tables are stacked and grouped, not joined, so repeated keys multiply nothing.
+    compare equal.
+
+    Keys are first compared by the digests of their hash buckets, which shuffles only those digests.
+    The keys of the buckets that differ are then stacked and grouped, so repeated ones multiply nothing.
+
+    Args:
+        source_key: Columns in which no two rows of the source agree, if there are such. For a key that
+            does not include them, the source's keys of equal buckets must be grouped too, to count them.
     """
     if comparison not in COMPARISON_TYPES:
         raise ValueError(f"Unknown comparison {comparison!r}; choose from {', '.join(COMPARISON_TYPES)}")
     if comparison == "count":
-        sizes = _rows_by_side(source, target, ())
+        sizes = _both_sides(source, target, ()).agg(*_rows_by_side())
         compared = sizes.select("*", *_size_difference(tolerance_percentage))
     else:
-        by_key = {",".join(key): _compare_keys(source, target, key, tolerance_percentage) for key in keys}
+        by_key = {",".join(key): _compare_keys(source, target, key, source_key, tolerance_percentage) for key in keys}
         compared = stack(by_key, "key_columns")
     compared = checkpoint(compared)
     found = compared.first()
@@ -129,29 +146,47 @@ def _both_sides(source: DataFrame, target: DataFrame, columns: Sequence[str]) ->
     return stack({"source": source.select(*columns), "target": target.select(*columns)}, _SIDE)
 
 
-def _rows_by_side(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    counts = (F.count_if(F.col(_SIDE) == side).alias(f"{side}_count") for side in ("source", "target"))
-    return _both_sides(source, target, key).groupBy(*key).agg(*counts)
+def _rows_by_side() -> list[Column]:
+    return [F.count_if(F.col(_SIDE) == side).alias(f"{side}_count") for side in ("source", "target")]
 
 
-def _compare_keys(source: DataFrame, target: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
+def _compare_keys(
+    source: DataFrame, target: DataFrame, key: Sequence[str], source_key: Sequence[str], tolerance: float
+) -> DataFrame:
+    settled, unsettled = _screened(source, target, key, is_unique=bool(source_key) and set(source_key) <= set(key))
     in_source, in_target = F.col("source_count") > 0, F.col("target_count") > 0
-    key_counts = {
-        "source_only_keys": F.count_if(~in_target),
-        "target_only_keys": F.count_if(~in_source),
-        "shared_keys": F.count_if(in_source & in_target),
-    }
+    kinds = {"source_only_keys": ~in_target, "target_only_keys": ~in_source, "shared_keys": in_source & in_target}
+    totals = [F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS]
+    by_key = unsettled.groupBy(*key).agg(*totals).select(*_COUNTS, F.lit(1).alias("keys"))
     return (
-        _rows_by_side(source, target, key)
-        .agg(
-            F.zeroifnull(F.sum("source_count")).alias("source_count"),
-            F.zeroifnull(F.sum("target_count")).alias("target_count"),
-            *(count.alias(name) for name, count in key_counts.items()),
-        )
-        .select("source_count", "target_count", *_size_difference(tolerance), *key_counts)
+        settled.unionByName(by_key)
+        .agg(*totals, *(F.zeroifnull(F.sum(F.when(kind, F.col("keys")))).alias(name) for name, kind in kinds.items()))
+        .select(*_COUNTS, *_size_difference(tolerance), *kinds)
     )
 
 
+def _screened(source: DataFrame, target: DataFrame, key: Sequence[str], is_unique: bool) -> tuple[DataFrame, DataFrame]:
+    """The buckets that their digests settle, with their number of ``keys``, and the rows that are left to group.
+
+    Both say how many rows they stand for on either side. A digest is a sum of hashes, so repeats do not cancel.
+    """
+    hashed = F.xxhash64(*key, *map(F.isnull, key))
+    dates = [name for name, kind in source.select(*key).dtypes if kind == "date"]
+    bucket = F.pmod(F.xxhash64(*dates, F.pmod(F.hash(*key), F.lit(_BUCKETS_PER_DATE))), F.lit(_MAX_BUCKETS))
+    rows, in_source = _both_sides(source, target, key).withColumn(_BUCKET, bucket), F.col(_SIDE) == "source"
+    halves = F.shiftright(hashed, 32), F.shiftright(F.shiftleft(hashed, 32), 32)
+    balances = [F.try_sum(F.when(in_source, term).otherwise(-term)) for term in (F.lit(1), *halves)]
+    is_equal = all_of(balance.eqNullSafe(0) for balance in balances).alias("is_equal")
+    digests = checkpoint(rows.groupBy(_BUCKET).agg(*_rows_by_side(), is_equal))
+
+    differing = F.broadcast(digests.where(~F.col("is_equal")).select(_BUCKET, F.lit(True).alias("bucket_differs")))
+    differs = F.col("bucket_differs").isNotNull()
+    left = rows.join(differing, _BUCKET, "left").where(differs if is_unique else differs | in_source)
+    counts = in_source.cast("long").alias("source_count"), (~in_source | ~differs).cast("long").alias("target_count")
+    settled = digests.where(F.col("is_equal") & F.lit(is_unique))
+    return settled.select(*_COUNTS, F.col("source_count").alias("keys")), left.select(*key, *counts)
+
+
 def _size_difference(tolerance: float) -> tuple[Column, Column]:
     """The difference as a percentage of the target, null if that is empty, and the status that it earns."""
     gap = F.abs(F.col("source_count") - F.col("target_count"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -36,12 +38,14 @@ class GateOutcome:
         results: One row per check that ran, with its ``table_name``.
         failures: A line for each check that failed.
         tallies: The number of results by table and status.
+        sizes: The number of rows of each table that a suite has counted whole.
     """
 
     tables: Sequence[str]
     results: DataFrame
     failures: Sequence[str]
     tallies: Counter
+    sizes: Mapping[str, int]
 
     @property
     def passed(self) -> bool:
@@ -78,21 +82,24 @@ def run_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime, carry
     """
     if not suites:
         raise ValueError("The gate needs at least one suite")
-    results, failures, tallies = [], [], Counter()
+    results, failures, tallies, sizes = [], [], Counter(), {}
+    confined = {suite.table for suite in suites if suite.where}
     for stage in sorted({suite.stage for suite in suites}):
         due = [suite for suite in suites if suite.stage == stage]
         found = union_all(in_parallel(warehouse.spark, lambda suite: run_suite(warehouse, suite, now), due))
-        append_to_log(warehouse, found, now)
         results.append(found)
-        outcomes = sorted(found.select("table_name", "check_name", "status", "message").collect())
+        outcomes, _ = in_parallel(warehouse.spark, call, [found.collect, partial(append_to_log, warehouse, found, now)])
+        outcomes.sort(key=lambda row: (row.table_name, row.check_name))
         tallies.update((row.table_name, row.status) for row in outcomes)
+        counted = (row for row in outcomes if row.check_name == "record_count" and row.table_name not in confined)
+        sizes |= {row.table_name: int(row.metric_value) for row in counted}
         failures += _report_problems(outcomes)
         for table in dict.fromkeys(suite.table for suite in due):
             counts = (tallies[table, status] for status in (PASS, WARNING, FAIL))
             logger.info("Checked %s: %d passed, %d warned, %d failed", table, *counts)
         if failures and not carry_on:
             break
-    return GateOutcome([suite.table for suite in suites], union_all(results), failures, tallies)
+    return GateOutcome([suite.table for suite in suites], union_all(results), failures, tallies, sizes)
 
 
 def enforce_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime) -> GateOutcome:
@@ -116,9 +123,9 @@ def append_to_log(warehouse: Warehouse, results: DataFrame, now: datetime) -> No
 def _report_problems(outcomes: Sequence[Row]) -> list[str]:
     """Log the warnings and failures, and return a line for each failure."""
     failures = []
-    for table, check, status, message in (row for row in outcomes if row.status != PASS):
-        line = f"{table}.{check}: {message}"
-        logger.log(logging.ERROR if status == FAIL else logging.WARNING, "%s %s", status, line)
-        if status == FAIL:
+    for row in (row for row in outcomes if row.status != PASS):
+        line = f"{row.table_name}.{row.check_name}: {row.message}"
+        logger.log(logging.ERROR if row.status == FAIL else logging.WARNING, "%s %s", row.status, line)
+        if row.status == FAIL:
             failures.append(line)
     return failures

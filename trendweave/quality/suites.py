@@ -1,12 +1,13 @@
-"""Suites: the checks of one table, read from TOML and run in as few scans as possible."""
+"""Suites: the checks of one table, read from TOML and run on as little of it as gives the result of a full scan."""
 
 from __future__ import annotations
 
 import logging
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -17,11 +18,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweave.functions.logic import any_of
 from trendweave.operators.relational import one_row, union_all
 from trendweave.quality import checks
 from trendweave.quality.checks import FAIL, PASS, Check, NamedCheck, Rule, clock, measure, result, with_clock
+from trendweave.quality.measures import MergedMeasures
 from trendweave.runtime import checkpoint, in_parallel
+from trendweave.sources.summaries import DAY, DaySummary
 from trendweave.sources.warehouse import Warehouse
+from trendweave.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -81,8 +86,10 @@ def run_suite(warehouse: Warehouse, suite: Suite, now: datetime) -> DataFrame:
     parts = [_constant(warehouse.spark, result("table_exists", PASS if exists else FAIL, exists, 1, message))]
     if exists:
         queries = [check for check in suite.checks if isinstance(check, Rule) and check.query]
-        in_one_scan = [check for check in suite.checks if check not in queries]
-        parts.append(_run_together(suite.scope(warehouse.table(suite.table), now), in_one_scan, now))
+        others = [check for check in suite.checks if check not in queries]
+        stored = warehouse.definition(suite.table) if checks.depends_on_row_alone(suite.where or "") else None
+        plan = partial(_from_day_states, stored) if stored else partial(_from_rows, warehouse.table(suite.table))
+        parts.append(_run_together(warehouse.spark, partial(plan, warehouse, suite, now), others))
         if queries:
             parts.append(run_queries(warehouse, queries, now))
     return union_all(parts).select(F.lit(suite.table).alias("table_name"), "*")
@@ -102,20 +109,53 @@ def run_queries(warehouse: Warehouse, rules: Sequence[Rule], now: datetime) -> D
     return union_all(in_parallel(warehouse.spark, run, rules))
 
 
-def _run_together(table: DataFrame, together: Sequence[Check], now: datetime) -> DataFrame:
-    """Run checks in one scan. If that raises, halve them until the one at fault stands alone.
+def _run_together(
+    spark: SparkSession, plan: Callable[[Sequence[Check]], DataFrame], together: Sequence[Check]
+) -> DataFrame:
+    """Run checks by one plan. If that raises, halve them until the one at fault stands alone.
 
     An error in a built-in check means that the table itself cannot be read, and is passed on.
     """
     try:
-        return checkpoint(measure(table, together, now))
+        return checkpoint(plan(together))
     except _SPARK_ERRORS as error:
         if not any(isinstance(check, NamedCheck) for check in together):
             raise
         if len(together) == 1:
-            return _could_not_run(table.sparkSession, together[0], error)
+            return _could_not_run(spark, together[0], error)
     middle = len(together) // 2
-    return union_all(_run_together(table, half, now) for half in (together[:middle], together[middle:]))
+    return union_all(_run_together(spark, plan, half) for half in (together[:middle], together[middle:]))
+
+
+def _from_rows(
+    rows: DataFrame, warehouse: Warehouse, suite: Suite, now: datetime, chosen: Sequence[Check]
+) -> DataFrame:
+    with warehouse.names_bound(f"{suite.where or ''} {checks.sql_of(chosen)}"):
+        return measure(suite.scope(rows, now), chosen, now)
+
+
+def _from_day_states(
+    table: Table, warehouse: Warehouse, suite: Suite, now: datetime, chosen: Sequence[Check]
+) -> DataFrame:
+    """Merge what can be merged, from states that are measured again only for the days that have changed.
+
+    A rule with ``since`` reads the days whose greatest time reaches it. Any other reads them all.
+    """
+    measures, columns = MergedMeasures(), warehouse.read(table, []).drop(*suite.ignore)
+    merged = [check.results(columns, now, measures) for check in chosen if check.is_mergeable]
+    unmerged = [check for check in chosen if not check.is_mergeable]
+    confined = [rule.since for rule in unmerged if rule.since]
+    reaches = [F.col(measures.state(F.max(column))) >= clock(now)[time] for column, time in confined]
+    if not measures.states:
+        return _from_rows(warehouse.read(table), warehouse, suite, now, chosen)
+
+    states = warehouse.spark.createDataFrame(DaySummary(warehouse, table, measures.states, suite.where).updated())
+    found = [checks.as_rows(states.coalesce(1), merged)]
+    if unmerged:
+        reached = [day for (day,) in states.where(any_of(reaches)).select(DAY).collect()]
+        rows = warehouse.read(table, reached if len(confined) == len(unmerged) else None)
+        found.append(_from_rows(rows, warehouse, suite, now, unmerged))
+    return union_all(found)
 
 
 def _could_not_run(spark: SparkSession, check: NamedCheck, error: Exception) -> DataFrame:

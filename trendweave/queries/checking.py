@@ -149,7 +149,7 @@ def dq_compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository snapshots against their earlier copy, by repository and by snapshot."""
     data = Dataset(spark, data_dir)
     source, target = data.read(REPOS.table), data.read(PREVIOUS_REPO_SNAPSHOTS)
-    return comparison.compare_tables(source, target, "keys", keys=[("id",), ("id", "run_date")])
+    return comparison.compare_tables(source, target, "keys", [("id",), REPOS.table.key], source_key=REPOS.table.key)
 
 
 def dq_compare_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def top_posts_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_posts_today(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The ten highest-scoring flagged posts that arrived today, with their sentiment."""
     data = Dataset(spark, data_dir)
-    best = data.scored(rankings.highest_scoring_posts(rankings.extracted_on(data.snapshot(POSTS), day_of(now))))
+    best = data.scored(rankings.highest_scoring_posts(data.loaded_on(day_of(now)).snapshot(POSTS)))
     sentiment = round_half_away("sentiment_score", 3).alias("sentiment")
     return best.select(*_PLACE, "title", "score", sentiment, "subreddit")
 

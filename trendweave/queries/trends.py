@@ -70,12 +70,13 @@ def sentiment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecosystem_health(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Today's flagged rows of each feed, with their mean sentiment, stars or price."""
-    return rankings.ecosystem_health(Dataset(spark, data_dir).with_flagged_posts_scored(), day_of(now))
+    today = day_of(now)
+    return rankings.ecosystem_health(Dataset(spark, data_dir).loaded_on(today).with_flagged_posts_scored(), today)
 
 
 def source_record_counts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """How many rows of each feed arrived today."""
-    return rankings.source_record_counts(Dataset(spark, data_dir).as_stored(), day_of(now))
+    return rankings.source_record_counts(Dataset(spark, data_dir).loaded_on(day_of(now)).as_stored(), day_of(now))
 
 
 def topic_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,106 @@
-"""Which landed responses a warehouse has not taken yet, whenever they were fetched."""
+"""Taking the landed responses that a warehouse does not have yet, whenever they were fetched, in bounded batches.
+
+A batch begins with a manifest of its files and ends with a receipt. A file that some manifest lists is
+never admitted again, and a manifest without a receipt is the first thing that the next run resumes.
+So every file is loaded, and accounted for, exactly once.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import Feed
 from trendweave.functions.dates import utc_date
-from trendweave.runtime import in_parallel
+from trendweave.runtime import checkpoint
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse, partitions_of
-from trendweave.tables import Table
+from trendweave.tables import Table, ddl
+
+FILES_PER_BATCH = 20_000
+
+_FILE = {"path": "string", "length": "bigint", "modified": "timestamp"}
 
 
 @dataclass(frozen=True)
-class Arrivals:
-    """A feed's new or changed ``files``, and those of their ``responses`` that no earlier file brought."""
+class Batch:
+    """Some new or changed files, and those of their ``responses`` that no earlier batch brought."""
 
-    feed: Feed
-    warehouse: Warehouse
-    files: DataFrame
+    number: int
+    paths: list[str]
     responses: DataFrame
 
-    def mark_taken(self) -> None:
-        """Call this once all that depends on the responses is written. Until then a new run finds them again."""
-        marks = {
-            _taken_files(self.feed): self.files,
-            _taken_responses(self.feed): self.responses.select("request_seq", "fetched_at"),
-        }
-        in_parallel(self.warehouse.spark, lambda table: self.warehouse.append(table, marks[table]), marks)
-
-
-def find_arrivals(landing: Dataset, feed: Feed, warehouse: Warehouse) -> Arrivals:
-    """Files that were taken before are not opened. Only the names of the others are collected."""
-    files, taken = _taken_files(feed), _taken_responses(feed)
-    listed = landing.list_files(feed.responses)
-    if warehouse.exists(files.name):
-        listed = listed.join(warehouse.read(files), list(files.columns), "left_anti")
-    new_files = listed.toArrow()
-    responses = landing.read_files(feed.responses, new_files["path"].to_pylist())
-    if warehouse.exists(taken.name):
-        earlier = warehouse.read(taken, partitions_of(responses, taken))
-        responses = responses.join(earlier, "request_seq", "left_anti")
-    return Arrivals(feed, warehouse, landing.spark.createDataFrame(new_files), responses)
-
-
-def _taken_files(feed: Feed) -> Table:
-    return Table(
-        f"_taken_{feed.responses.name}_files",
-        {"path": "string", "length": "bigint", "modified": "timestamp"},
-        partition="month",
-        partition_value=lambda: F.trunc(utc_date("modified"), "month"),
-    )
-
-
-def _taken_responses(feed: Feed) -> Table:
-    columns = {"request_seq": "bigint", "fetched_at": "timestamp"}
-    return Table(f"_taken_{feed.responses.name}", columns, partition_value=lambda: utc_date("fetched_at"))
+
+class Intake:
+    """One feed's way from a landing folder into a warehouse. No more than a batch's file names are ever collected."""
+
+    def __init__(self, landing: Dataset, feed: Feed, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH):
+        if files_per_batch < 1:
+            raise ValueError("A batch must hold at least one file")
+        self._landing, self._responses, self._warehouse = landing, feed.responses, warehouse
+        self._files, self._files_per_batch = warehouse.files, files_per_batch
+        self._manifests = f"{warehouse.root}/_arrivals/{feed.responses.name}/manifests"
+        self._receipts = f"{warehouse.root}/_arrivals/{feed.responses.name}/receipts"
+        self._taken = Table(
+            f"_taken_{feed.responses.name}",
+            {"request_seq": "bigint", "fetched_at": "timestamp", "batch": "int"},
+            partition_value=lambda: utc_date("fetched_at"),
+        )
+
+    def batches(self) -> Iterator[Batch]:
+        """The batch that was cut short, if any, and then new ones, oldest files first. ``settle`` each in turn."""
+        number = self._files.count_matching(self._manifests, "*.parquet")
+        if number > self._files.count_matching(self._receipts, "*.json"):
+            admitted = self._files.read_table(self._manifest(number))["path"].to_pylist()
+            # A file that stopped a strict run may have been taken away since.
+            yield self._batch(number, [path for path in admitted if self._files.exists(path)])
+        for listed in self._landing.listings(self._responses):
+            for files in self._pages(listed):
+                number += 1
+                self._files.write_new_table(self._manifest(number), files)
+                yield self._batch(number, files["path"].to_pylist())
+
+    def note_responses(self, batch: Batch) -> None:
+        """Let later batches skip these responses, should they land again. Noting them twice does no harm."""
+        self._warehouse.append(self._taken, batch.responses.withColumn("batch", F.lit(batch.number)))
+
+    def settle(self, batch: Batch, run_number: int, receipt: Mapping) -> None:
+        """End a batch, once its responses are noted and merged."""
+        self._files.write_new_text(f"{self._receipts}/{run_number}-{batch.number}.json", json.dumps(receipt))
+
+    def receipts(self, run_number: int) -> list[dict]:
+        """Those of a run's batches, also of its earlier attempts."""
+        paths = self._files.matching(self._receipts, f"{run_number}-*.json")
+        return [json.loads(self._files.read_text(path)) for path in paths]
+
+    def _pages(self, listed: DataFrame) -> Iterator[pa.Table]:
+        """The oldest files that no manifest lists, time after time. A backlog is stored, and not listed for each."""
+        backlog = None
+        while True:
+            waiting = self._unlisted(listed if backlog is None else backlog)
+            if len(page := waiting.orderBy("modified", "path").limit(self._files_per_batch).toArrow()):
+                yield page
+            if len(page) < self._files_per_batch:
+                return
+            backlog = checkpoint(waiting) if backlog is None else backlog
+
+    def _manifest(self, number: int) -> str:
+        return f"{self._manifests}/{number:09}.parquet"
+
+    def _unlisted(self, files: DataFrame) -> DataFrame:
+        if not self._files.exists(self._manifests):
+            return files
+        manifests = self._warehouse.spark.read.schema(ddl(_FILE)).parquet(self._manifests, pathGlobFilter="*.parquet")
+        return files.join(manifests, list(_FILE), "left_anti")
+
+    def _batch(self, number: int, paths: list[str]) -> Batch:
+        responses = self._landing.read_files(self._responses, paths)
+        if number > 1:
+            taken = self._warehouse.read(self._taken, partitions_of(responses, self._taken))
+            responses = responses.join(taken.where(F.col("batch") < number), "request_seq", "left_anti")
+        return Batch(number, paths, responses)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, RESPONSE_COLUMNS, Feed, Snapshots
+from trendweave.functions.dates import on_days
 from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
 from trendweave.sources.files import Files
 from trendweave.sources.lexicon import starter_lexicon
 from trendweave.sources.payloads import from_response_files
+from trendweave.sources.summaries import read_loaded
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import LEXICON, Table
 
@@ -21,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 _MIN_BYTES_PER_TASK = 256 * 2**10
+_FOLDERS_PER_LISTING = 32
 
 
 class Dataset:
@@ -51,11 +56,18 @@ class Dataset:
         self._max_bytes_per_batch = max_bytes_per_batch
         self._files = Files(spark)
         self._as_warehouse = Warehouse(spark, folder)
+        self._load_days: tuple[date, date | None] | None = None
 
     def with_rules(self, scorer: SentimentScorer, keywords: KeywordRules) -> Dataset:
         """The same folder, scored and flagged otherwise."""
         return Dataset(self.spark, self.folder, scorer, keywords, self._max_bytes_per_batch)
 
+    def loaded_on(self, first: date, last: date | None = None) -> Dataset:
+        """The folder with only the snapshot rows that were loaded on a day, or in a range; see ``read_loaded``."""
+        narrowed = copy(self)
+        narrowed._load_days = first, last
+        return narrowed
+
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
@@ -66,18 +78,30 @@ class Dataset:
         """A table as it is stored."""
         if self._is_raw(table):
             return from_response_files(self.spark.read, self._raw_path(table))
-        if not self._is_exported(table) and self._as_warehouse.exists(table.name):
-            return self._as_warehouse.read(table)
-        return self._shared_out(self.spark.read.schema(table.exported_schema).parquet(self.path(table)), table)
-
-    def list_files(self, table: Table) -> DataFrame:
-        """The ``path``, ``length`` and time ``modified`` of each of a table's files. None is opened."""
+        days = self._load_days if table.snapshots else None
+        if not self._is_exported(table) and self._as_warehouse.definition(table.name):
+            return read_loaded(self._as_warehouse, table, *days) if days else self._as_warehouse.read(table)
+        is_added = not self._is_exported(table) and self._as_warehouse.exists(table.name)
+        path = self._as_warehouse.path(table.name) if is_added else self.path(table)
+        rows = self._shared_out(self.spark.read.schema(table.exported_schema).parquet(path), table)
+        return rows.where(on_days("extracted_at", *days)) if days else rows
+
+    def listings(self, table: Table) -> Iterator[DataFrame]:
+        """The ``path``, ``length`` and time ``modified`` of each of a table's files. None is opened.
+
+        Spark holds a listing in memory. A table that is split into folders like ``landed=2024-01-30``
+        is therefore listed a few of them at a time.
+        """
         location = self._raw_path(table) if self._is_raw(table) else self.path(table)
-        files = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-        return files.select("path", "length", F.col("modificationTime").alias("modified"))
+        folders = self._files.matching(location, "[^_.]*=*")
+        if not folders or len(folders) != self._files.count_matching(location, "[^_.]*"):
+            folders = [location]
+        for start in range(0, len(folders), _FOLDERS_PER_LISTING):
+            files = self.spark.read.load(folders[start:][:_FOLDERS_PER_LISTING], "binaryFile", recursiveFileLookup=True)
+            yield files.select("path", "length", F.col("modificationTime").alias("modified"))
 
     def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """Some of the files of ``list_files``."""
+        """Some of the files of ``listings``."""
         if self._is_raw(table):
             return from_response_files(self.spark.read, list(paths))
         return self._shared_out(self.spark.read.schema(table.exported_schema).parquet(*paths), table)

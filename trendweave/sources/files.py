@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The file systems that a session can reach."""
@@ -30,6 +37,11 @@ class Files:
         system, location = self._open(path)
         return system.makeQualified(location).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """The one spelling of a path that listings also give."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
     def file_size(self, path: str) -> int:
         """A file's length in bytes; 0 for a folder, and if there is nothing there."""
         system, location = self._open(path)
@@ -44,8 +56,14 @@ class Files:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that fit a glob pattern."""
+        return [entry.getPath().toString() for entry in self._glob(folder, pattern)]
+
+    def count_matching(self, folder: str, pattern: str) -> int:
+        return len(self._glob(folder, pattern))
+
+    def _glob(self, folder: str, pattern: str):
         system, location = self._open(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
-        return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+        return system.globStatus(location) or ()
 
     def total_size(self, folder: str) -> int:
         """The bytes of all files in and below a folder."""
@@ -58,6 +76,8 @@ class Files:
         system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
+        if source.rpartition("/")[0] in _own_folders:
+            _own_folders.add(target)
 
     def make_folder(self, path: str) -> None:
         system, location = self._open(path)
@@ -74,16 +94,47 @@ class Files:
             stream.write(content)
         system.rename(draft, location)
 
+    def write_new_table(self, path: str, table: pa.Table) -> None:
+        pq.write_table(table, content := pa.BufferOutputStream())
+        self.write_new_bytes(path, content.getvalue().to_pybytes())
+
     def read_text(self, path: str) -> str:
+        return self._read_bytes(path).decode()
+
+    def read_table(self, path: str) -> pa.Table:
+        return pq.ParquetFile(pa.BufferReader(self._read_bytes(path))).read()
+
+    def _read_bytes(self, path: str) -> bytes:
         system, location = self._open(path)
         with closing(system.open(location)) as stream:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes()
+
+    def write_next(self, folder: str, content: Any) -> None:
+        """Add a version to a folder of numbered JSON files."""
+        self.write_new_text(f"{folder}/{self.count_matching(folder, '*.json') + 1:06}.json", json.dumps(content))
+
+    def read_latest(self, folder: str) -> Any:
+        """What ``write_next`` wrote last, or None."""
+        versions = self.matching(folder, "*.json")
+        return json.loads(self.read_text(max(versions))) if versions else None
 
     @contextmanager
     def working_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent``. It is removed if the block succeeds and left if it fails."""
-        path = f"{parent}/{uuid.uuid4().hex}"
-        system, location = self._open(path)
-        system.mkdirs(location)
+        path = self.qualified(f"{parent}/{uuid.uuid4().hex}")
+        self.make_folder(path)
+        _own_folders.add(path)
         yield path
+        self.remove_own(path)
+
+    def remove_own(self, folder: str) -> int:
+        """Remove a working folder of this process, or one that came out of it, and return its bytes.
+
+        Any other path is left alone, and gives 0.
+        """
+        if folder not in _own_folders:
+            return 0
+        size, (system, location) = self.total_size(folder), self._open(folder)
         system.delete(location, True)
+        _own_folders.discard(folder)
+        return size

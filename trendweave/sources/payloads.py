@@ -66,7 +66,7 @@ def body_schema(feed: Feed) -> str:
     Values are variants, which tell an absent key from a null and let one value of the wrong kind pass
     without spoiling its record. Undeclared keys are skipped unread, and a repeated key's last value counts.
     """
-    record = "struct<" + ", ".join(f"`{field.key}`: variant" for field in feed.fields) + ">"
+    record = "struct<" + ", ".join(f"`{key.replace('`', '``')}`: variant" for key in feed.json_keys) + ">"
     element = f"struct<`{feed.wrapper}`: {record}>" if feed.wrapper else record
     return reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(feed.list_path), f"array<{element}>")
 
@@ -74,7 +74,7 @@ def body_schema(feed: Feed) -> str:
 def validate(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's ``status``, and its ``records`` if it is accepted. Nothing is shuffled."""
     elements = reduce(Column.getField, feed.list_path, F.col("document"))
-    records = elements[feed.wrapper] if feed.wrapper else elements
+    records = _under_declared_keys(elements[feed.wrapper] if feed.wrapper else elements, feed)
     required = [field.key for field in feed.fields if field.required]
     whole = F.forall(records, lambda record: all_of(record[key].isNotNull() for key in required))
     status = F.when(records.isNull(), _diagnose(feed)).when(whole, ACCEPTED).otherwise(MISSING_KEY)
@@ -166,6 +166,19 @@ def typed(sent: Column, field: Field, feed: Feed) -> Column:
     return parse_value(sent if kind == "timestamp" else F.trim(sent), kind, field.rounded)
 
 
+def _under_declared_keys(records: Column, feed: Feed) -> Column:
+    if not any(field.alias for field in feed.fields):
+        return records
+    # Keys are addressed by their place, because Spark would confuse two that differ only in case.
+    places = {key: f"key_{place}" for place, key in enumerate(feed.json_keys)}
+
+    def value(record: Column, field: Field) -> Column:
+        return F.coalesce(record[places[field.key]], record[places[field.alias or field.key]]).alias(field.key)
+
+    by_place = records.cast("array<struct<" + ", ".join(f"{place}: variant" for place in places.values()) + ">>")
+    return F.transform(by_place, lambda record: F.struct(*(value(record, field) for field in feed.fields)))
+
+
 def _written_number(value: Column) -> Column:
     return F.try_variant_get(value, f"$.{_WRITTEN}", "string")
 

@@ -22,3 +22,13 @@ def line_quarantine(feed: Feed) -> Table:
         {"line_id": "bigint", "run_date": "date", "reason": "string", "line": "string"},
         key=("line_id",),
     )
+
+
+def row_quarantine(feed: Feed) -> Table:
+    """Rows that were removed from the snapshots. The digest tells apart those that had the same key in turn."""
+    columns = {**feed.table.columns, "broken_rules": "array<string>", "row_digest": "bigint"}
+    return Table(f"rejected_{feed.table.name}_rows", columns, key=(*feed.table.key, "row_digest"))
+
+
+def is_quarantine(name: str) -> bool:
+    return name.startswith("rejected_")

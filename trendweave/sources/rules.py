@@ -6,7 +6,6 @@ would read as a change of mood. Each version is a small file, and the last one h
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from dataclasses import asdict
 
@@ -16,22 +15,18 @@ from trendweave.feeds import FEEDS, Feed
 from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
 from trendweave.sources.dataset import Dataset
-from trendweave.sources.files import Files
 from trendweave.sources.warehouse import Warehouse
 
 _LEXICON_SCHEMA = pa.schema({"word": pa.string(), "kind": pa.string(), "weight": pa.float64()})
 
 
 def store_rules(warehouse: Warehouse, scorer: SentimentScorer, keywords: KeywordRules) -> None:
-    content = json.dumps(asdict(keywords) | {"lexicon": scorer.lexicon.to_pydict()})
-    path = f"{_folder(warehouse)}/{len(_versions(warehouse)) + 1:06}.json"
-    Files(warehouse.spark).write_new_text(path, content)
+    warehouse.files.write_next(_folder(warehouse), asdict(keywords) | {"lexicon": scorer.lexicon.to_pydict()})
 
 
 def stored_rules(warehouse: Warehouse) -> tuple[SentimentScorer, KeywordRules] | None:
-    if not (versions := _versions(warehouse)):
+    if not (content := warehouse.files.read_latest(_folder(warehouse))):
         return None
-    content = json.loads(Files(warehouse.spark).read_text(max(versions)))
     lexicon = pa.table(content.pop("lexicon"), schema=_LEXICON_SCHEMA)
     return SentimentScorer(warehouse.spark, lexicon), KeywordRules(**content)
 
@@ -47,7 +42,3 @@ def under_rules_of(warehouse: Warehouse, source: Dataset, feeds: Iterable[Feed]
 
 def _folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/_rules"
-
-
-def _versions(warehouse: Warehouse) -> list[str]:
-    return Files(warehouse.spark).matching(_folder(warehouse), "*.json")

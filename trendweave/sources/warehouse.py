@@ -1,66 +1,79 @@
-"""The warehouse: a folder of plain Parquet tables, each partitioned by a date.
+"""The warehouse: a folder of Parquet tables, each partitioned by a date; see ``parts`` for the layout.
 
-Any Parquet reader can use the tables. A batch load rewrites only the dates that it touches. A stream
-instead adds its changes in hidden folders beside a date's files; they are applied whenever the table
-is read here, and other readers see them once the date is compacted. Each table takes one writer at a time.
+A batch load writes anew only the dates that it touches. A stream instead adds its changes beside a
+date's rows; they are applied on reading until the date is compacted. Each table takes one writer at a
+time, and any number of readers. Other SQL clients read the tables under the names that ``publish`` gives.
 """
 
 from __future__ import annotations
 
 import json
-import logging
-import random
 import re
 import threading
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
-from datetime import date
-from itertools import chain
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass
+from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendweave.operators.merge import apply_changes, changes_of, combined, with_stored_ranks
+from trendweave.operators.merge import apply_changes, changes_of, combined, merge_changes, with_stored_ranks
 from trendweave.operators.relational import one_row
 from trendweave.runtime import scratch_folder
+from trendweave.sources import catalog, parts
 from trendweave.sources.files import Files
+from trendweave.sources.parts import ADDED, CHANGES, PART, WHOLE, Part
+from trendweave.sources.user_functions import UserFunction, named_in, needed_by
 from trendweave.tables import WAREHOUSE_TABLES, Table
 
-logger = logging.getLogger(__name__)
+KEEP_REPLACED = timedelta(hours=6)
 
 # The file in which a table keeps its schema, so that it is typed even while it is empty.
 _DEFINITION = "_table.json"
 
-# The mark that a rewrite has written all of its new dates, and may put them in place.
-_COMPLETE = "complete"
-
-# A date is compacted once a few folders of changes outweigh its files, which keeps the bytes written in
+# A date is compacted once a few parts of changes outweigh its rows, which keeps the bytes written in
 # proportion to those that land, and at the latest when it has very many of them.
-_CHANGES = "_changes"
-_MIN_CHANGE_FOLDERS, _MAX_CHANGE_FOLDERS = 4, 256
+_MIN_CHANGE_PARTS, _MAX_CHANGE_PARTS = 4, 256
+
+# Each task of a merge writes a file for every date. For more dates than this, one more shuffle saves small files.
+_MAX_DATES_PER_TASK = 16
+
+# Temporary views and functions belong to the whole session, so only one statement may bind names at a time.
+_names_lock = threading.RLock()
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
 
-# Temporary views belong to the whole session, so only one statement may bind table names at a time.
-_views_lock = threading.Lock()
+@dataclass(frozen=True)
+class MergeCounts:
+    """A batch's keys that the table lacked and those that it held, and how many of them the batch flags."""
+
+    inserted: int = 0
+    updated: int = 0
+    flagged: int = 0
 
 
 class Warehouse:
-    """The tables under ``root``, and any that are attached from elsewhere."""
+    """The tables under ``root``, and any that are attached from elsewhere.
+
+    Args:
+        buckets: Into how many buckets of their keys the snapshot tables hash each date, if they are
+            created now. Stored rows then never enter a merge's shuffle. Aim at about 200 MB a bucket and day.
+        keep_replaced: How long a replaced copy of a date stays, for the readers that began before its successor.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 0, keep_replaced: timedelta = KEEP_REPLACED):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._files = Files(spark)
+        self.files = Files(spark)
+        self._new_buckets = buckets
+        self._keep_replaced = keep_replaced
         self._attached: dict[str, Callable[[], DataFrame]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, buckets: int = 0) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), buckets)
 
     @property
     def reports_folder(self) -> str:
@@ -74,57 +87,56 @@ class Warehouse:
         self._attached[name] = open_table
 
     def create(self, *tables: Table) -> None:
-        """Create the tables unless they exist, and finish any rewrite of them that was cut short.
-
-        Only a table's writer may call this, as it cannot tell a dead rewrite from a running one.
-        """
+        """Create the tables unless they exist."""
         for table in tables:
             if table.name in self._attached:
                 raise ValueError(f"{table.name} is attached from elsewhere and cannot be written")
-            definition = f"{self.path(table.name)}/{_DEFINITION}"
-            if not self._files.exists(definition):
+            if self._layout(table.name) is None:
                 layout = {"columns": dict(table.columns), "partition": table.partition}
-                layout |= {"key": table.key, "refreshed": table.refreshed}
-                self._files.write_new_text(definition, json.dumps(layout, indent=2))
-            for mark in self._files.matching(self._drafts_folder(table), f"*/{_COMPLETE}"):
-                if self._swap_in(table, mark.removesuffix(f"/{_COMPLETE}")):
-                    logger.warning("Finished an interrupted rewrite of %s", table.name)
+                layout |= {"key": table.key, "refreshed": table.refreshed, "snapshots": table.snapshots}
+                layout |= {"buckets": self._new_buckets if table.snapshots else 0}
+                self.files.write_new_text(f"{self.path(table.name)}/{_DEFINITION}", json.dumps(layout, indent=2))
 
     def exists(self, name: str) -> bool:
-        return name in self._attached or self._files.exists(self.path(name))
+        return name in self._attached or self.files.exists(self.path(name))
 
     def names(self) -> list[str]:
-        stored = (name for name in self._files.names_in(self.root) if re.fullmatch(r"[a-zA-Z]\w*", name))
+        stored = (name for name in self.files.names_in(self.root) if re.fullmatch(r"[a-zA-Z]\w*", name))
         return sorted({*stored, *self._attached})
 
+    def definition(self, name: str) -> Table | None:
+        """A table as it was created here. None for an attached one, and for a folder that a user added."""
+        if name in self._attached or (layout := self._layout(name)) is None:
+            return None
+        del layout["buckets"]
+        return next((table for table in WAREHOUSE_TABLES if table.name == name), Table(name, **layout))
+
+    def parts(self, table: Table, partitions: Collection[date] | None = None) -> list[Part]:
+        """The folders that now make up a table, or some of its dates."""
+        return parts.current(self._all_parts(table, partitions))
+
     def partitions(self, table: Table) -> set[date]:
-        """The dates for which a table has rows. Of a stored table no data is read."""
+        """The dates for which a table has or had rows. Of a stored table no data is read."""
         if table.name in self._attached:
             return partitions_of(self.read(table), table)
-        return self._dates_in(self.path(table.name), table.partition)
+        return {part.day for part in self.parts(table) if part.day}
 
     def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
         """A table with its declared schema. Given ``partitions``, no other folder is even listed."""
         if table.name in self._attached:
             rows = self._attached[table.name]()
             return rows if partitions is None else rows.where(table.partition_column().isin(*partitions))
-        folder = self.path(table.name)
-        if partitions is None:
-            paths = [folder]
-        else:
-            present = sorted(self.partitions(table).intersection(partitions))
-            paths = [f"{folder}/{table.partition}={day}" for day in present]
-        if not paths:
-            return self._no_rows(table)
-        pending, ranked = self._change_folders(table, partitions), with_stored_ranks(table)
-        reader = self.spark.read.schema((ranked if pending else table).stored_schema).option("basePath", folder)
-        stored = reader.parquet(*paths)
-        if not pending:
-            return stored.select(*table.columns)
-        changes = self.spark.read.schema(ranked.schema).parquet(*chain(*pending.values()), recursiveFileLookup=True)
-        is_changed = F.col(table.partition).isin(*pending)
-        resolved = apply_changes(stored.where(is_changed), combined(changes, table), table)
-        return stored.where(~is_changed).select(*table.columns).unionByName(resolved)
+        rows, changes = _rows_and_changes(self.parts(table, partitions))
+        if not changes:
+            return self._scan(table, rows)
+        changed, ranked = parts.days_with_changes(changes), with_stored_ranks(table)
+        earlier = self._scan(ranked, [part for part in rows if part.day in changed])
+        resolved = apply_changes(earlier, combined(self._scan(ranked, changes), table), table)
+        return self._scan(table, [part for part in rows if part.day not in changed]).unionByName(resolved)
+
+    def row_versions(self, table: Table) -> DataFrame:
+        """Every row in a table's files, those of replaced copies and of pending changes too."""
+        return self.spark.read.schema(table.stored_schema).parquet(self.path(table.name)).select(*table.columns)
 
     def greatest(self, table: Table, column: str) -> DataFrame:
         """The greatest number in a column of a table that is only appended to, from its files' footers alone."""
@@ -135,57 +147,77 @@ class Warehouse:
 
     def stream(self, table: Table) -> DataFrame:
         """A table that is only ever appended to, such as the quality log, as a stream."""
-        reader = self.spark.readStream.schema(table.stored_schema)
+        reader = self.spark.readStream.schema(f"{table.stored_schema}, {PART} string")
         return reader.parquet(self.path(table.name)).select(*table.columns)
 
     def table(self, name: str) -> DataFrame:
         """Any table by name, with the schema that it was created with, or that of a folder that a user added."""
         if name in self._attached:
             return self._attached[name]()
-        definition = f"{self.path(name)}/{_DEFINITION}"
-        if not self._files.exists(definition):
-            return self.spark.read.parquet(self.path(name))
-        declared = {table.name: table for table in WAREHOUSE_TABLES}
-        return self.read(declared.get(name) or Table(name, **json.loads(self._files.read_text(definition))))
+        table = self.definition(name)
+        return self.read(table) if table else self.spark.read.parquet(self.path(name))
+
+    def publish(self, database: str) -> None:
+        """Give the five tables the names ``<database>.<table>`` in the session's catalog.
+
+        From now on every writer of this warehouse moves those names on as the last step of each write.
+        """
+        self.create(*WAREHOUSE_TABLES)
+        for table in WAREHOUSE_TABLES:
+            catalog.publish_table(self.spark, database, table, self._folder(table), self.parts(table))
+        self.files.make_folder(f"{self.root}/_published/{database}")
+
+    def functions(self) -> dict[str, UserFunction]:
+        """The functions that have been defined here, by name."""
+        definitions = self.files.read_latest(f"{self.root}/_functions") or []
+        return {definition["name"]: UserFunction(**definition) for definition in definitions}
+
+    def define(self, functions: Iterable[UserFunction]) -> None:
+        """Keep functions for all later SQL, rules and checks. If any would not compile, none is kept."""
+        defined = self.functions() | {function.name: function for function in functions}
+        with self.names_bound(" ".join(f"{name}()" for name in defined), defined):
+            self.files.write_next(f"{self.root}/_functions", [asdict(function) for function in defined.values()])
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL that names the tables. Each ``:name`` is bound to its parameter as a value.
+        """Run Spark SQL that names the tables and functions. Each ``:name`` is bound to its parameter as a value."""
+        with self.names_bound(statement):
+            return self.spark.sql(statement, args=dict(parameters or {}))
+
+    @contextmanager
+    def names_bound(self, sql: str, functions: Mapping[str, UserFunction] | None = None) -> Iterator[None]:
+        """Let the plans that are built in the block use the tables and functions that the text names.
 
-        The session's own views are left as they were.
+        The session's own views and functions are left as they were.
         """
-        named = [name for name in self.names() if name.lower() in statement.lower()]
-        tables = {name: self.table(name) for name in named}
-        catalog = self.spark.catalog
-        with _views_lock:
-            shadowed = {
-                name: self.spark.table(name)
-                for name in tables
-                if catalog.tableExists(name) and catalog.getTable(name).isTemporary
-            }
-            try:
-                for name, rows in tables.items():
-                    rows.createOrReplaceTempView(name)
-                return self.spark.sql(statement, args=dict(parameters or {}))
-            finally:
-                for name in tables:
-                    catalog.dropTempView(name)
-                for name, rows in shadowed.items():
-                    rows.createTempView(name)
+        needed = needed_by(sql, self.functions() if functions is None else functions)
+        named = named_in(" ".join([sql, *(function.body for function in needed)]), self.names())
+        tables, views = {name: self.table(name) for name in named}, self.spark.catalog
+        with ExitStack() as on_exit:
+            if tables or needed:
+                on_exit.enter_context(_names_lock)
+            for name, rows in tables.items():
+                if views.tableExists(name) and views.getTable(name).isTemporary:
+                    on_exit.callback(self.spark.table(name).createTempView, name)
+                on_exit.callback(views.dropTempView, name)
+                rows.createOrReplaceTempView(name)
+            for function in needed:
+                self.spark.sql(function.creation)
+                on_exit.callback(self.spark.sql, f"DROP TEMPORARY FUNCTION `{function.name}`")
+            yield
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.create(table)
-        self._write(table, rows, self.path(table.name))
+        self._write(table, self._arranged(table, rows), ADDED)
 
     def insert_missing(self, table: Table, rows: DataFrame, partitions: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a repeated or resumed run adds nothing twice.
 
         ``partitions``, if given, must cover the rows; only their keys are then read.
         """
-        self.create(table)
-        if any("=" in name for name in self._files.names_in(self.path(table.name))):
+        if self.parts(table, partitions):
             rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
-        self._write(table, rows, self.path(table.name))
+        self.append(table, rows)
 
     def upsert(
         self,
@@ -194,14 +226,26 @@ class Warehouse:
         order: Sequence[str] = (),
         last_only: bool = False,
         partitions: Collection[date] | None = None,
-    ) -> None:
-        """Merge a batch into a table; see ``operators.merge.merge``.
+    ) -> MergeCounts:
+        """Merge a batch into a table by one outer join, and count as it is written; see ``operators.merge.merge``.
 
         ``partitions`` are those that the batch touches. Without them it is read twice.
         """
+        if table.snapshots and not order:
+            raise ValueError(f"Records for {table.name} need an order, to be set against those that it has seen")
+        self.create(table)
         touched = partitions_of(batch, table) if partitions is None else partitions
-        changes = changes_of(batch, table, order, last_only)
-        self.rewrite(table, touched, lambda stored: apply_changes(stored, changes, table))
+        if not touched:
+            return MergeCounts()
+        table = _as_stored(table)
+        with self._merge_sides(table, touched, changes_of(batch, table, order, last_only)) as (stored, changes):
+            merged, counts = merge_changes(stored, changes, table), Observation()
+            if len(touched) > _MAX_DATES_PER_TASK and not self._buckets(table):
+                merged = _by_date(table, merged)
+            flagged = F.col("change.ai_related") if "ai_related" in table.columns else F.lit(False)
+            tallies = ~F.col("was_stored"), F.col("was_stored") & F.col("change").isNotNull(), flagged
+            self._write(table, merged.observe(counts, *map(F.count_if, tallies)), WHOLE, touched)
+        return MergeCounts(*counts.get.values())
 
     def add_changes(self, table: Table, changes: DataFrame) -> None:
         """Merge ``changes_of`` a batch into a table at a cost that follows the batch, and not the dates it touches.
@@ -209,92 +253,136 @@ class Warehouse:
         Adding the same changes again makes no difference, so a writer that died can simply repeat this.
         """
         self.create(table)
-        # Under another name, the date splits the files and yet stays among their columns.
-        by_date = replace(with_stored_ranks(table), partition="changed_date", partition_value=table.partition_column)
-        with self._files.working_folder(self._drafts_folder(table)) as draft:
-            self._write(by_date, changes, draft)
-            touched = self._dates_in(draft, by_date.partition)
-            for day in touched:
-                target = f"{self._date_folder(table, day)}/{_CHANGES}-{uuid.uuid4().hex}"
-                self._files.move(f"{draft}/{by_date.partition}={day}", target)
-        pending = self._change_folders(table, touched)
-        self.compact(table, [day for day, folders in pending.items() if self._is_due(table, day, folders)])
+        touched = self._write(with_stored_ranks(table), _by_date(table, changes), CHANGES)
+        stored = self.parts(table, touched)
+        self.compact(table, [day for day in touched if self._is_due([part for part in stored if part.day == day])])
 
     def compact(self, table: Table, partitions: Collection[date] | None = None) -> None:
-        """Fold added changes into their dates' files: those of ``partitions``, or else all."""
-        self.rewrite(with_stored_ranks(table), set(self._change_folders(table, partitions)), lambda rows: rows)
+        """Fold added changes into their dates' rows: those of ``partitions``, or else all."""
+        changed = parts.days_with_changes(self.parts(table, partitions))
+        self.rewrite(with_stored_ranks(table), changed, lambda rows: rows)
 
     def rewrite(self, table: Table, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace partitions by ``change`` of their rows.
-
-        The new dates are written beside the table and then swapped in by renaming. If this writer dies
-        before they are complete, the table is untouched, and if it dies later, the next one finishes
-        the swap. The dates that were replaced are kept under ``_replaced``.
-        """
+        """Replace partitions by ``change`` of their rows. If this writer dies, each of them is either old or new."""
         self.create(table)
-        if not partitions:
-            return
-        with self._files.working_folder(self._drafts_folder(table)) as draft:
-            self._write(table, change(self.read(table, partitions)), draft, partitions)
-            for emptied in self.partitions(table).intersection(partitions) - self._dates_in(draft, table.partition):
-                self._files.make_folder(f"{draft}/{table.partition}={emptied}")
-            self._files.make_folder(f"{draft}/{_COMPLETE}")
-            self._swap_in(table, draft)
-
-    def _swap_in(self, table: Table, draft: str) -> set[date]:
-        days = self._dates_in(draft, table.partition)
-        replaced = f"{self.root}/_replaced/{table.name}/{draft.rpartition('/')[2]}"
-        for day in days:
-            if self._files.exists(self._date_folder(table, day)):
-                self._files.move(self._date_folder(table, day), f"{replaced}/{table.partition}={day}")
-            self._files.move(f"{draft}/{table.partition}={day}", self._date_folder(table, day))
-        return days
+        if partitions:
+            table = _as_stored(table)
+            self._write(table, self._arranged(table, change(self.read(table, partitions))), WHOLE, partitions)
 
-    def _drafts_folder(self, table: Table) -> str:
-        return f"{self.root}/_drafts/{table.name}"
+    def expired(self, table: Table, keep: timedelta) -> list[str]:
+        """The folders that were replaced at least ``keep`` ago, and those of writes that never finished.
 
-    def _date_folder(self, table: Table, day: date) -> str:
-        return f"{self.path(table.name)}/{table.partition}={day}"
+        Only the table's writer may ask, since it alone knows that no write is running.
+        """
+        stored = self._all_parts(table)
+        deadline = parts.next_stamp(stored) - keep / timedelta(milliseconds=1)
+        copies = [part.path for part, stamp in parts.replaced_at(stored).items() if stamp <= deadline]
+        return copies + self.files.matching(self._drafts_folder(table), "*")
 
-    def _dates_in(self, folder: str, partition: str) -> set[date]:
-        matches = (re.fullmatch(rf"{partition}=({_DATE})", name) for name in self._files.names_in(folder))
-        return {date.fromisoformat(match[1]) for match in matches if match}
+    def free(self, table: Table, keep: timedelta) -> int:
+        """Remove those ``expired`` folders that this very run has made, and return their bytes. All others stay."""
+        self._show_current_parts(table)
+        return sum(map(self.files.remove_own, self.expired(table, keep)))
 
-    def _change_folders(self, table: Table, partitions: Collection[date] | None) -> dict[date, list[str]]:
-        days = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        folders = defaultdict(list)
-        for path in self._files.matching(self.path(table.name), f"{table.partition}={days}/{_CHANGES}-*"):
-            folders[date.fromisoformat(re.findall(rf"=({_DATE})/", path)[-1])].append(path)
-        return folders
+    def _layout(self, name: str) -> dict | None:
+        if not self.files.exists(path := f"{self.path(name)}/{_DEFINITION}"):
+            return None
+        if "buckets" not in (layout := json.loads(self.files.read_text(path))):
+            raise ValueError(f"{self.path(name)} was written by version 0.1; import it into a new warehouse")
+        return layout
 
-    def _is_due(self, table: Table, day: date, change_folders: Sequence[str]) -> bool:
-        changed = sum(map(self._files.total_size, change_folders))
-        settled = self._files.total_size(self._date_folder(table, day)) - changed
-        return len(change_folders) >= (_MIN_CHANGE_FOLDERS if changed > settled else _MAX_CHANGE_FOLDERS)
+    def _buckets(self, table: Table) -> int:
+        return self._layout(table.name)["buckets"] if table.snapshots else 0
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return one_row(self.spark, *nulls).limit(0)
+    def _folder(self, table: Table) -> str:
+        return self.files.qualified(self.path(table.name))
 
-    def _write(self, table: Table, rows: DataFrame, folder: str, within: Collection[date] | None = None) -> None:
-        partition = table.partition_column()
-        if within is not None:
+    def _drafts_folder(self, table: Table) -> str:
+        return f"{self.root}/_drafts/{table.name}"
+
+    def _all_parts(self, table: Table, partitions: Collection[date] | None = None) -> list[Part]:
+        if self._layout(table.name) is None:
+            return []
+        return parts.list_parts(self.files, self._folder(table), table.partition, partitions)
+
+    def _scan(self, table: Table, chosen: Sequence[Part]) -> DataFrame:
+        if not chosen:
+            return one_row(self.spark, F.inline(F.lit(None).cast(f"array<struct<{table.schema}>>"))).limit(0)
+        reader = self.spark.read.schema(table.stored_schema).option("basePath", chosen[0].table_folder)
+        return reader.parquet(*(part.path for part in chosen)).select(*table.columns)
+
+    @contextmanager
+    def _merge_sides(
+        self, table: Table, days: Collection[date], changes: DataFrame
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The stored rows and the changes. For a bucketed table they are hashed alike, and the former stay put."""
+        if buckets := self._buckets(table):
+            self.compact(table, days)
+            changes = changes.select(*table.typed_columns()).repartition(buckets, *table.key)
+        if buckets and (stored := self.parts(table, days)):
+            with catalog.read_bucketed(self.spark, table, stored, buckets) as bucketed:
+                yield bucketed, changes
+        else:
+            yield self.read(table, days), changes
+
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows dealt to tasks such that they make few files."""
+        rows, buckets = rows.select(*table.typed_columns()), self._buckets(table)
+        return rows.repartition(buckets, *table.key) if buckets else _by_date(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, replacing: Collection[date] = ()) -> set[date]:
+        """Write the rows beside the table, and then move each of their dates in as a new part. Returns those dates."""
+        rows = rows.select(*table.typed_columns()).withColumn(table.partition, table.partition_column())
+        with self.files.working_folder(self._drafts_folder(table)) as draft:
+            if kind != CHANGES and (buckets := self._buckets(table)):
+                catalog.write_bucketed(rows, draft, buckets)
+            else:
+                rows.write.partitionBy(table.partition).parquet(draft, mode="append")
+            days = parts.dates_in(self.files, draft, table.partition)
             # A stray row would replace its whole partition, which was not read.
-            complaint = F.raise_error(f"A row for {table.name} lies outside the partitions being rewritten")
-            partition = F.when(partition.isin(*within), partition).otherwise(complaint)
-        # A job commits all finished tasks that share its attempt id, also those that a killed job left behind.
-        attempt_id = random.SystemRandom().randrange(1, 2**31)
-        # Rebalancing merges small dates into one task and splits a large date over many.
-        (
-            rows.select(*table.typed_columns())
-            .withColumn(table.partition, partition)
-            .hint("rebalance", table.partition)
-            .write.partitionBy(table.partition)
-            .option("mapreduce.job.application.attempt.id", attempt_id)
-            .parquet(folder, mode="append")
-        )
+            if kind == WHOLE and not days.issubset(replacing):
+                raise ValueError(f"A row for {table.name} lies outside the partitions being rewritten")
+            earlier = self._all_parts(table, days.union(replacing))
+            for emptied in {part.day for part in earlier} - days:
+                self.files.make_folder(f"{draft}/{parts.date_folder(table.partition, emptied)}")
+                days.add(emptied)
+            folder, stamp = self._folder(table), parts.next_stamp(earlier)
+            for day in days:
+                part = Part(folder, table.partition, day, stamp, kind)
+                self.files.move(f"{draft}/{parts.date_folder(table.partition, day)}", part.path)
+        if kind == WHOLE:
+            self.free(table, self._keep_replaced)
+        else:
+            self._show_current_parts(table)
+        return days
+
+    def _show_current_parts(self, table: Table) -> None:
+        for declared in (each for each in WAREHOUSE_TABLES if each.name == table.name):
+            for database in self.files.names_in(f"{self.root}/_published"):
+                catalog.publish_table(self.spark, database, declared, self._folder(table), self.parts(table))
+
+    def _is_due(self, of_one_day: Sequence[Part]) -> bool:
+        rows, changes = _rows_and_changes(of_one_day)
+        if len(changes) < _MIN_CHANGE_PARTS:
+            return False
+        settled, changed = (sum(self.files.total_size(part.path) for part in side) for side in (rows, changes))
+        return changed > settled or len(changes) >= _MAX_CHANGE_PARTS
 
 
 def partitions_of(rows: DataFrame, table: Table) -> set[date]:
     """The partitions of ``table`` in which the rows belong: at most one per calendar day."""
     return {row[0] for row in rows.select(table.partition_column()).distinct().collect()}
+
+
+def _as_stored(table: Table) -> Table:
+    """A snapshot's ranks are carried through every rewrite, or a stale record could win afterwards."""
+    return with_stored_ranks(table) if table.snapshots else table
+
+
+def _by_date(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing merges small dates into one task and splits a large date over many."""
+    return rows.withColumn(table.partition, table.partition_column()).hint("rebalance", table.partition)
+
+
+def _rows_and_changes(stored: Sequence[Part]) -> tuple[list[Part], list[Part]]:
+    return [part for part in stored if part.kind != CHANGES], [part for part in stored if part.kind == CHANGES]

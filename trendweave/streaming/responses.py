@@ -1,13 +1,13 @@
 """Jobs over responses as they land.
 
-A response may be any number of days late and must still count, so no watermark can close a key. These
-jobs therefore keep what they know in date-partitioned tables instead of the state store. A batch
-adds its own changes to them, and never rewrites a day.
+A response may be any number of days late and must still count, so no watermark ever closes a key. A
+batch adds its own changes to the tables, and never rewrites a day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -21,8 +21,10 @@ from trendweave.operators.coins import with_stored_price
 from trendweave.operators.communities import in_communities
 from trendweave.operators.merge import changes_of
 from trendweave.operators.relational import stack
+from trendweave.operators.relevance import if_flagged
 from trendweave.operators.series import DAY
 from trendweave.plans.extract import enriched_rows, extracted
+from trendweave.plans.load import refresh_daily
 from trendweave.quality.checks import Check
 from trendweave.quality.suites import load_suites
 from trendweave.quality.violations import checks_of, violating_rows
@@ -47,19 +49,12 @@ LIVE_DAILY = Table(
     partition=DAY,
 )
 
-_RECORD_VALUES = {"ai_related": "boolean"} | {feed.measure: feed.table.columns[feed.measure] for feed in FEEDS}
-
 _DAILY_TOTALS = RunningTotals(
-    Table(
-        "_live_daily_records",
-        {"feed": "string", "id": "string", DAY: "date", **_RECORD_VALUES},
-        key=("feed", "id", DAY),
-        refreshed=tuple(_RECORD_VALUES),
-        partition=DAY,
-    ),
     LIVE_DAILY,
+    entity=("feed", "id"),
+    values=("ai_related", *(feed.measure for feed in FEEDS)),
     counts={feed.count_column: f"ai_related AND feed = '{feed.name}'" for feed in FEEDS},
-    means={feed.mean_column: f"if(ai_related AND feed = '{feed.name}', {feed.measure}, NULL)" for feed in FEEDS},
+    means={feed.mean_column: feed.measure for feed in FEEDS},
 )
 
 COMMUNITY_SENTIMENT = Table(
@@ -77,26 +72,15 @@ COMMUNITY_SENTIMENT = Table(
 )
 
 _COMMUNITY_TOTALS = RunningTotals(
-    Table(
-        "_community_window_posts",
-        {
-            "window_start": "timestamp",
-            "subreddit": "string",
-            "id": "string",
-            "sentiment_score": "double",
-            "ai_related": "boolean",
-        },
-        key=("window_start", "subreddit", "id"),
-        refreshed=("sentiment_score", "ai_related"),
-        partition_value=COMMUNITY_SENTIMENT.partition_value,
-    ),
     COMMUNITY_SENTIMENT,
+    entity=("id",),
+    values=("sentiment_score", "ai_related"),
     counts={"post_count": "true", "ai_post_count": "ai_related"},
     means={"avg_sentiment": "sentiment_score"},
 )
 
 # The tables to which these jobs add changes.
-STREAMED_TABLES = (*(feed.table for feed in FEEDS), *_DAILY_TOTALS.tables, *_COMMUNITY_TOTALS.tables)
+STREAMED_TABLES = (*(feed.table for feed in FEEDS), LIVE_DAILY, COMMUNITY_SENTIMENT)
 
 COIN_ALERTS = Table(
     "coin_alerts",
@@ -115,20 +99,31 @@ COIN_ALERTS = Table(
 
 
 def start_snapshot_load(
-    landing: Dataset, warehouse: Warehouse, every: str | None = None, feeds: Sequence[Feed] = FEEDS
+    landing: Dataset,
+    warehouse: Warehouse,
+    every: str | None = None,
+    feeds: Sequence[Feed] = FEEDS,
+    daily_clock: Callable[[], datetime] | None = None,
 ) -> list[StreamingQuery]:
     """Merge responses into the snapshot tables, one query per feed.
 
     Rows remember which records they came from, so the tables end as one batch load of all responses
     would leave them, even if the latest response arrives first.
+
+    Args:
+        daily_clock: If given, each batch also refreshes the daily table, at the time that this tells.
+            That reads the measures of the days that the batch touches.
     """
-    landing = under_rules_of(warehouse, landing, feeds)
+    landing, daily_writer = under_rules_of(warehouse, landing, feeds), threading.Lock()
 
     def loader(feed: Feed) -> Handler:
         def load(responses: DataFrame, _: int) -> None:
             with extracted(responses, feed, landing, warehouse) as batch:
                 changes = changes_of(batch.records, feed.table, SIGHTING_ORDER, feed.last_sighting_only)
                 warehouse.add_changes(feed.table, changes)
+            if daily_clock:
+                with daily_writer:
+                    refresh_daily(warehouse, daily_clock(), batch.days)
 
         return load
 
@@ -145,29 +140,20 @@ def start_daily_metrics(landing: Dataset, warehouse: Warehouse, every: str | Non
 
     def records_of(feed: Feed) -> DataFrame:
         records = landing.keywords.flag(accepted_records(flatten(landing.stream(feed.responses), feed)), feed)
-        needed = (*SIGHTING_ORDER, "ai_related", *(feed.text_columns if feed.scored else [feed.measure]))
-        return records.select(F.col("id").cast("string"), F.col("run_date").alias(DAY), *needed)
-
-    def update(records: DataFrame, number: int) -> None:
-        _DAILY_TOTALS.update(warehouse, landing.scored(records, flagged_only=True), SIGHTING_ORDER, number)
+        records = landing.scored(records, flagged_only=True) if feed.scored else records
+        day, measure = F.col("run_date").alias(DAY), if_flagged(feed.measure).alias(feed.measure)
+        return records.select(F.col("id").cast("string"), day, *SIGHTING_ORDER, "ai_related", measure)
 
-    warehouse.create(LIVE_DAILY)
     all_records = stack({feed.name: records_of(feed) for feed in FEEDS}, "feed")
-    return start(all_records, LIVE_DAILY.name, warehouse, update, every)
+    return _DAILY_TOTALS.start(all_records, SIGHTING_ORDER, warehouse, every)
 
 
 def start_community_sentiment(landing: Dataset, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each community's mood per six-hour window, counting each post once, by its last record."""
     landing = under_rules_of(warehouse, landing)
-
-    def update(responses: DataFrame, number: int) -> None:
-        posts = in_communities(_records(responses, POSTS, landing)).withColumn(
-            "window_start", floor_hours("extracted_at", COMMUNITY_WINDOW_HOURS)
-        )
-        _COMMUNITY_TOTALS.update(warehouse, posts, SIGHTING_ORDER, number)
-
-    warehouse.create(COMMUNITY_SENTIMENT)
-    return start(landing.stream(POSTS.responses), COMMUNITY_SENTIMENT.name, warehouse, update, every)
+    posts = in_communities(_records(landing.stream(POSTS.responses), POSTS, landing))
+    in_windows = posts.withColumn("window_start", floor_hours("extracted_at", COMMUNITY_WINDOW_HOURS))
+    return _COMMUNITY_TOTALS.start(in_windows, SIGHTING_ORDER, warehouse, every)
 
 
 def start_coin_alerts(

@@ -17,8 +17,14 @@ from trendweave.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # A batch then saves the entries that it changed, and not whole files of the store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark warns that a second stateful step could drop rows as late. Without a watermark none is.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
 
 # A query copies the session's settings as it starts, so only one at a time may change them for that.
 _starting_lock = threading.Lock()
@@ -43,8 +49,12 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, handle: Handler, e
     )
     settings = stream.sparkSession.conf
     with _starting_lock, ExitStack() as on_exit:
-        on_exit.callback(settings.set, _STATE_STORE_SETTING, settings.get(_STATE_STORE_SETTING))
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+        for setting, value in _STATE_SETTINGS.items():
+            if (before := settings.get(setting, None)) is None:
+                on_exit.callback(settings.unset, setting)
+            else:
+                on_exit.callback(settings.set, setting, before)
+            settings.set(setting, value)
         return writer.start()
 
 

@@ -1,80 +1,119 @@
-"""Counts and means over each key's last record, corrected batch by batch from the keys that change."""
+"""Counts and means over each key's last record, kept in Spark's state store.
+
+A batch looks up only its own keys there. Where a record replaces an earlier one, the earlier one is
+withdrawn from the totals, which are themselves a streaming sum. No table is read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendweave.functions.statistics import snap
-from trendweave.operators.merge import REFRESHED_RANK, apply_changes, changes_of, with_keys_of, with_stored_ranks
-from trendweave.operators.relational import union_all
-from trendweave.runtime import cached
-from trendweave.sources.warehouse import Warehouse, partitions_of
+from trendweave.operators.merge import changes_of
+from trendweave.runtime import ship_package
+from trendweave.sources.warehouse import Warehouse
+from trendweave.streaming import runner
 from trendweave.tables import Table
 
 # Sums are decimals, so that withdrawing a record leaves exactly what was there before it.
-_VALUE_TYPE, _SUM_TYPE = "decimal(28,16)", "decimal(38,16)"
+_VALUE_TYPE = "decimal(28,16)"
+_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_REPLACEMENT = pd.Index(["key", "new", "old"])
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A table of ``totals`` over a table of last ``records``, whose columns include the totals' key.
+    """A table of ``totals``, in each of whose groups an ``entity`` counts once, by its last record.
 
     Attributes:
+        values: The other columns that the counts and means use.
         counts: For each count, a SQL condition on the records that it counts.
         means: For each mean, the SQL value that it averages, skipping nulls.
     """
 
-    records: Table
     totals: Table
+    entity: tuple[str, ...]
+    values: tuple[str, ...]
     counts: Mapping[str, str]
     means: Mapping[str, str]
 
-    @property
-    def tables(self) -> tuple[Table, Table]:
-        """Both tables as they are stored. The totals have each mean's sum and count too, which readers do not see."""
-        parts = {f"{name}_{part}": kind for name in self.means for part, kind in (("sum", _SUM_TYPE), ("n", "bigint"))}
-        refreshed = (*self.counts, *self.means, *parts)
-        totals = replace(self.totals, columns={**self.totals.columns, **parts}, refreshed=refreshed)
-        return with_stored_ranks(self.records), with_stored_ranks(totals)
-
-    def update(self, warehouse: Warehouse, batch: DataFrame, order: Sequence[str], batch_number: int) -> None:
-        """Add a batch's records and withdraw those that they replace. Only their keys and groups are written.
-
-        Totals are written first and ranked by the batch's number, so a repeated batch leaves alone
-        the groups that it has reached already, and finds the records as they were for the others.
-        """
-        records, totals = self.tables
-        warehouse.create(records, totals)
-        with cached(changes_of(batch, records, order)) as changes:
-            days = partitions_of(changes, records)
-            before = with_keys_of(warehouse.read(records, days), changes, records)
-            stored = with_keys_of(warehouse.read(totals, days), changes, totals)
-            terms = self._terms()
-            added = apply_changes(before, changes, records).withColumns(terms)
-            withdrawn = before.withColumns({name: -term for name, term in terms.items()})
-            is_done = F.col(REFRESHED_RANK)[0] >= batch_number
-            summed = (
-                union_all([added, withdrawn, stored.withColumn("is_done", is_done)])
-                .groupBy(*totals.key)
-                .agg(*(F.sum(name).alias(name) for name in terms), F.count_if("is_done").alias("done"))
-                .where(F.col("done") == 0)
-                .withColumns({name: self._mean(name) for name in self.means} | {"batch": F.lit(batch_number)})
-            )
-            warehouse.add_changes(totals, changes_of(summed, totals, ["batch"]))
-            warehouse.add_changes(records, changes)
+    def start(
+        self, records: DataFrame, order: Sequence[str], warehouse: Warehouse, every: str | None
+    ) -> StreamingQuery:
+        """Keep the table current from a stream. A batch writes the groups that it changed, ranked by its number."""
+        terms = self._terms()
+        sums = (F.sum(F.when(F.col("withdrawn"), -term).otherwise(term)).alias(name) for name, term in terms.items())
+        changed = last_records(records, (*self.totals.key, *self.entity), self.values, order)
+        totals = changed.groupBy(*self.totals.key).agg(*sums).withColumns({name: _mean(name) for name in self.means})
+
+        def write(groups: DataFrame, number: int) -> None:
+            ranked = changes_of(groups.withColumn("batch", F.lit(number)), self.totals, ["batch"])
+            warehouse.add_changes(self.totals, ranked)
+
+        warehouse.create(self.totals)
+        return runner.start(totals, self.totals.name, warehouse, write, every)
 
     def _terms(self) -> dict[str, Column]:
-        """What one record adds to each stored sum."""
+        """What one record adds to each sum."""
         terms = {name: F.when(F.expr(condition), 1).otherwise(0) for name, condition in self.counts.items()}
         for name, value in self.means.items():
             terms[f"{name}_sum"] = F.expr(value).cast(_VALUE_TYPE)
             terms[f"{name}_n"] = F.expr(value).isNotNull().cast("int")
         return terms
 
-    @staticmethod
-    def _mean(name: str) -> Column:
-        return snap(F.try_divide(F.col(f"{name}_sum").cast("double"), F.col(f"{name}_n")))
+
+def last_records(records: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A stream of how each key's last record changes: its new values, and its old ones again as ``withdrawn``.
+
+    A record that is no later in ``order`` than one seen before gives nothing, however late it arrives.
+    A key's state is one short text: its place in the order, in digits that sort, and then its values.
+    """
+    ship_package(records.sparkSession)
+    sortable = [F.lpad(F.hex(F.col(column).cast("long").bitwiseXOR(-(2**63))), 16, "0") for column in order]
+    packed = records.select(
+        F.to_json(F.struct(*key), _JSON).alias("key"),
+        F.concat(*sortable, F.lit(" "), F.to_json(F.struct(*values), _JSON)).alias("record"),
+    )
+    replacements = (
+        packed.mapInArrow(_last_of_each_batch, "key string, record string")
+        .groupBy("key")
+        .applyInPandasWithState(
+            _replace_last, "key string, new string, old string", "record string", "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    sides = replacements.select("key", F.posexplode(F.array("new", "old")).alias("side", "values")).dropna()
+    unpacked = (
+        F.from_json(name, records.select(*columns).schema, _JSON).alias(name)
+        for name, columns in {"key": key, "values": values}.items()
+    )
+    return sides.select(*unpacked, "side").select("key.*", "values.*", (F.col("side") == 1).alias("withdrawn"))
+
+
+def _last_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine a key's records before the shuffle, so that a much-repeated key is cheap."""
+    for batch in batches:
+        lasts = pa.table(batch).group_by("key", use_threads=False).aggregate([("record", "max")])
+        yield from pa.table({"key": lasts["key"], "record": lasts["record_max"]}).to_batches()
+
+
+def _replace_last(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = state.get[0] if state.exists else ""
+    last = max(max(chunk["record"].values) for chunk in chunks)
+    if last > before:
+        state.update((last,))
+        new, old = last.partition(" ")[2], before.partition(" ")[2]
+        if new != old:
+            yield pd.DataFrame(np.array([(*key, new, old or None)], object), columns=_REPLACEMENT, dtype=object)
+
+
+def _mean(name: str) -> Column:
+    return snap(F.try_divide(F.col(f"{name}_sum").cast("double"), F.col(f"{name}_n")))

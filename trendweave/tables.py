@@ -22,6 +22,8 @@ class Table:
         refreshed: The columns that a later load overwrites. All others keep their first value.
         derived: The columns that this library computes, and that exported history therefore lacks.
         unparsed: Whether the rows are text that is yet to be parsed, which costs far more than reading it.
+        snapshots: Whether it has one row per ``SNAPSHOT_KEY``, which is never null. Such rows remember
+            the records that they came from, and can be stored in buckets.
         partition: The date by which the warehouse splits the table into folders.
         partition_value: How to compute that date, where it is not one of the columns.
     """
@@ -32,6 +34,7 @@ class Table:
     refreshed: tuple[str, ...] = ()
     derived: tuple[str, ...] = ()
     unparsed: bool = False
+    snapshots: bool = False
     partition: str = "run_date"
     partition_value: Callable[[], Column] | None = None
 
@@ -98,6 +101,7 @@ POST_SNAPSHOTS = Table(
         "ai_related": "boolean",
     },
     key=SNAPSHOT_KEY,
+    snapshots=True,
     refreshed=("score", "num_comments", "sentiment_score", "ai_related"),
     derived=("sentiment_score", "ai_related"),
 )
@@ -123,6 +127,7 @@ REPO_SNAPSHOTS = Table(
         "topics": "array<string>",
     },
     key=SNAPSHOT_KEY,
+    snapshots=True,
     refreshed=("stars", "forks", "watchers", "updated_at", "size_kb", "open_issues", "ai_related", "topics"),
     derived=("ai_related",),
 )
@@ -145,6 +150,7 @@ COIN_SNAPSHOTS = Table(
         "ai_related": "boolean",
     },
     key=SNAPSHOT_KEY,
+    snapshots=True,
     refreshed=(
         "current_price",
         "market_cap",
