@@ -18,18 +18,23 @@ from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.dates import day_of, days_between
 from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
-from trendweave.plans import extract, load, monitoring, reporting, rescoring
+from trendweave.plans import extract, load, maintenance, monitoring, reporting, rescoring
 from trendweave.plans.daily_run import run_daily
+from trendweave.plans.repair import repair as repair_snapshots
+from trendweave.plans.retry import retry_rejected
 from trendweave.quality.comparison import COMPARISON_TYPES, compare_tables
 from trendweave.quality.gate import QualityGateError, enforce_gate
 from trendweave.quality.suites import load_suites
 from trendweave.queries import catalog
 from trendweave.runtime import build_session
+from trendweave.sources.arrivals import FILES_PER_BATCH
 from trendweave.sources.csv_files import write_csv
 from trendweave.sources.database import Database
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.rules import stored_rules
-from trendweave.sources.warehouse import Warehouse
+from trendweave.sources.summaries import load_days
+from trendweave.sources.user_functions import load_functions
+from trendweave.sources.warehouse import KEEP_REPLACED, Warehouse
 from trendweave.streaming import quality_log, responses
 from trendweave.streaming.runner import wait_for
 from trendweave.tables import QUALITY_LOG
@@ -43,9 +48,9 @@ _RESPONSE_STREAMS = {
 }
 
 
-def set_up(spark: SparkSession, warehouse: str, history: str | None) -> None:
+def set_up(spark: SparkSession, warehouse: str, history: str | None, buckets: int) -> None:
     """Create the warehouse tables, and import exported history into them."""
-    load.set_up(Warehouse(spark, warehouse), Dataset(spark, history) if history else None)
+    load.set_up(Warehouse(spark, warehouse, buckets), Dataset(spark, history) if history else None)
 
 
 def import_database(spark: SparkSession, warehouse: str, url: str, properties: dict, now: datetime) -> None:
@@ -61,10 +66,12 @@ def daily(
     suites: Path | None,
     strict: list[Feed],
     carry_on: bool,
+    files_per_batch: int,
 ) -> None:
     """Load the newly landed responses, check the warehouse and write the daily report."""
     source, target = Dataset(spark, landing), Warehouse(spark, warehouse)
-    run_daily(source, target, now, suites=load_suites(suites), strict=strict, carry_on=carry_on)
+    checks = load_suites(suites)
+    run_daily(source, target, now, suites=checks, strict=strict, carry_on=carry_on, files_per_batch=files_per_batch)
 
 
 def stage(spark: SparkSession, landing: str, staging: str, strict: list[Feed]) -> DataFrame:
@@ -90,8 +97,11 @@ def backfill(
 
 
 def refresh(spark: SparkSession, warehouse: str, now: datetime) -> None:
-    """Work the whole daily table out again from the snapshots."""
-    load.refresh_daily(Warehouse(spark, warehouse), now)
+    """Work the whole daily table out again from the snapshots, and note on which days their rows were loaded."""
+    target = Warehouse(spark, warehouse)
+    load.refresh_daily(target, now)
+    for feed in FEEDS:
+        load_days(target, feed.table).updated()
 
 
 def rescore(
@@ -107,11 +117,33 @@ def rescore(
 
 
 def compact(spark: SparkSession, warehouse: str) -> None:
-    """Fold the changes that stopped streams have added into their tables' files, for other Parquet readers."""
-    target = Warehouse(spark, warehouse)
-    for table in responses.STREAMED_TABLES:
-        if target.exists(table.name):
-            target.compact(table)
+    """Fold the changes that stopped streams have added into their tables' rows."""
+    maintenance.compact(Warehouse(spark, warehouse))
+
+
+def maintain(spark: SparkSession, warehouse: str, keep_hours: float) -> None:
+    """Compact, and list in _expired the replaced copies and abandoned writes that may be removed."""
+    maintenance.maintain(Warehouse(spark, warehouse), timedelta(hours=keep_hours))
+
+
+def repair(spark: SparkSession, warehouse: str, now: datetime, suites: Path | None) -> DataFrame:
+    """Move the rows that a rule forbids to a quarantine, refresh the daily table and check again."""
+    return repair_snapshots(Warehouse(spark, warehouse), now, load_suites(suites)).after.verdicts()
+
+
+def retry(spark: SparkSession, warehouse: str, aliases: dict, now: datetime) -> DataFrame:
+    """Load the quarantined responses that are acceptable under the new names of renamed keys."""
+    return retry_rejected(Warehouse(spark, warehouse), aliases, now)
+
+
+def publish_names(spark: SparkSession, database: str, warehouse: str) -> None:
+    """Make the five tables readable from plain SQL as <database>.<table>, now and after every later load."""
+    Warehouse(spark, warehouse).publish(database)
+
+
+def define(spark: SparkSession, functions: Path, warehouse: str) -> None:
+    """Keep your own SQL functions in the warehouse, for ad-hoc SQL, rules and checks."""
+    Warehouse(spark, warehouse).define(load_functions(functions))
 
 
 def check(spark: SparkSession, warehouse: str, now: datetime, suites: Path | None) -> DataFrame:
@@ -124,7 +156,8 @@ def compare(
 ) -> DataFrame:
     """Reconcile a table with another, by default its copy <table>_previous. A difference only warns."""
     tables = Warehouse(spark, warehouse)
-    return compare_tables(tables.table(table), tables.table(target or f"{table}_previous"), by, [keys], tolerance)
+    sides, declared = (tables.table(table), tables.table(target or f"{table}_previous")), tables.definition(table)
+    return compare_tables(*sides, by, [keys], tolerance, source_key=declared.key if declared else ())
 
 
 def analyse(spark: SparkSession, warehouse: str, now: datetime, nights: int) -> None:
@@ -140,9 +173,11 @@ def monitor(spark: SparkSession, warehouse: str, now: datetime) -> DataFrame:
     return monitoring.watch_freshness(watched, now)
 
 
-def stream_load(spark: SparkSession, landing: str, warehouse: str, every: str | None) -> None:
-    """Merge responses into the snapshots as they land."""
-    wait_for(*responses.start_snapshot_load(Dataset(spark, landing), Warehouse(spark, warehouse), every))
+def stream_load(spark: SparkSession, landing: str, warehouse: str, every: str | None, no_daily: bool) -> None:
+    """Merge responses into the snapshots as they land, and keep the daily table in line with them."""
+    source, target = Dataset(spark, landing), Warehouse(spark, warehouse)
+    clock = None if no_daily else lambda: datetime.now(UTC)
+    wait_for(*responses.start_snapshot_load(source, target, every, daily_clock=clock))
 
 
 def stream(spark: SparkSession, job: str, landing: str, warehouse: str, every: str | None) -> None:
@@ -189,6 +224,11 @@ _COMMANDS = (
     refresh,
     rescore,
     compact,
+    maintain,
+    repair,
+    retry,
+    publish_names,
+    define,
     check,
     compare,
     analyse,
@@ -242,6 +282,13 @@ _ARGUMENTS = {
     "--parameters": {"type": json.loads, "default": "{}", "help": "a JSON object of values for :names"},
     "--url": {"required": True, "help": "the database's JDBC address"},
     "--properties": {"type": _json_file, "default": {}, "help": "a JSON file of JDBC options, such as the password"},
+    "--buckets": {"type": int, "default": 0, "help": "hash each snapshot day into this many buckets, of about 200 MB"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "how many new files to merge at a time"},
+    "--keep-hours": {"type": float, "default": KEEP_REPLACED / timedelta(hours=1), "help": "how long copies stay"},
+    "--aliases": {"type": _json_file, "required": True, "help": 'a JSON file like {"posts": {"subreddit": "forum"}}'},
+    "--no-daily": {"action": "store_true", "help": "leave the daily table to a scheduled refresh"},
+    "database": {},
+    "functions": {"type": Path, "help": "a TOML file of definitions"},
     "job": {"choices": _RESPONSE_STREAMS},
     "view": {"choices": ("quality", "silences")},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},

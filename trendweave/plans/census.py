@@ -13,6 +13,25 @@ from trendweave.tables import WAREHOUSE_TABLES
 # For each feed, a column that loads refresh and whose sum therefore serves as a checksum.
 _CHECKSUM_COLUMNS = {POSTS: "score", REPOS: "stars", COINS: "market_cap_rank"}
 
+# The same for a reader that has only the published names, in the database that it is using.
+PUBLISHED_CENSUS = """
+    SELECT :stage AS stage, * FROM (
+        SELECT 'reddit_posts' AS table_name, count(*) AS row_count, count_if(ai_related) AS flagged_count,
+               sum(score) AS measure_sum
+        FROM reddit_posts
+        UNION ALL
+        SELECT 'github_repos', count(*), count_if(ai_related), sum(stars) FROM github_repos
+        UNION ALL
+        SELECT 'crypto_data', count(*), count_if(ai_related), sum(market_cap_rank) FROM crypto_data
+        UNION ALL
+        SELECT 'correlation_analysis', count(*),
+               coalesce(sum(reddit_ai_posts_count + github_ai_repos_count + crypto_ai_projects_count), 0), NULL
+        FROM correlation_analysis
+        UNION ALL
+        SELECT 'data_quality_metrics', count(*), NULL, NULL FROM data_quality_metrics
+    )
+"""
+
 
 def column_census(warehouse: Warehouse) -> DataFrame:
     """One row per table and column, with its type and how many of the table's rows fill it."""
@@ -40,6 +59,12 @@ def snapshot_census(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_versions(warehouse: Warehouse, name: str) -> DataFrame:
+    """Per snapshot table and day, under ``name``, the rows in all of its files, whether or not they are current."""
+    versions = {feed.table.name: warehouse.row_versions(feed.table).select("run_date") for feed in _CHECKSUM_COLUMNS}
+    return stack(versions, "table_name").groupBy("table_name", "run_date").agg(F.count("*").alias(name))
+
+
 def _describe(table: DataFrame) -> DataFrame:
     columns = [
         F.struct(

@@ -13,7 +13,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_AREAS = ("ingestion", "loading", "checking", "trends", "entities", "streams", "models")
+_AREAS = ("ingestion", "loading", "upkeep", "checking", "trends", "entities", "streams", "models")
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -20,7 +20,7 @@ from trendweave.plans.daily_run import RUN_LEDGER, run_daily
 from trendweave.plans.extract import stage_extracts
 from trendweave.plans.rescoring import rescore
 from trendweave.queries.defaults import FIRST_DAY, NOW
-from trendweave.queries.overlay import overlay, with_daily
+from trendweave.queries.overlay import overlay, with_daily, with_history
 from trendweave.runtime import in_parallel, scratch_folder
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
@@ -54,6 +54,11 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(Dataset(spark, data_dir), POSTS)
 
 
+def upsert_posts_bucketed(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """The post snapshots after the same merge into bucketed storage, where the stored rows are not shuffled."""
+    return _merged(Dataset(spark, data_dir), POSTS, buckets)
+
+
 def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository snapshots after the landed searches have been merged into them."""
     return _merged(Dataset(spark, data_dir), REPOS)
@@ -67,7 +72,7 @@ def upsert_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_daily(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The daily table after a first load at noon, from the history, and a second after the merges."""
     data = Dataset(spark, data_dir)
-    warehouse = _with_history(data)
+    warehouse = with_history(data)
     load.refresh_daily(warehouse, start_of(day_of(now)) + timedelta(hours=12))
     changed = load.load_snapshots(data, warehouse)
     load.refresh_daily(warehouse, now, changed)
@@ -77,7 +82,7 @@ def upsert_daily(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 def daily_etl_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The daily table after a whole daily run that carries on past failed checks, and the gate's verdict."""
     data = Dataset(spark, data_dir)
-    warehouse = _with_history(data)
+    warehouse = with_history(data)
     outcome = run_daily(data, warehouse, now, carry_on=True)
     return warehouse.read(DAILY).drop("analysis_timestamp").withColumn("gate_passed", F.lit(outcome.passed))
 
@@ -85,7 +90,7 @@ def daily_etl_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
 def daily_run_ledger(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The ledger of two daily runs: one after the six days before today have landed, and one after all the rest."""
     data = Dataset(spark, data_dir)
-    warehouse, landing = _with_history(data), Dataset(spark, scratch_folder(spark, "landing"))
+    warehouse, landing = with_history(data), Dataset(spark, scratch_folder(spark, "landing"))
     last_six_days = on_days("fetched_at", day_of(now) - timedelta(days=6), day_of(now) - timedelta(days=1))
     for delivery in (last_six_days, ~last_six_days):
         in_parallel(spark, partial(deliver, data, landing, delivery), FEEDS)
@@ -98,7 +103,7 @@ def rescore_warehouse(
 ) -> DataFrame:
     """The daily table, and each day's changes, after going over to whole-word keywords and a lexicon of fewer words."""
     data = Dataset(spark, data_dir)
-    warehouse = _with_history(data)
+    warehouse = with_history(data)
     load.refresh_daily(warehouse, now)
     scorer = SentimentScorer.of(data.read(LEXICON).where(~F.col("word").isin(*neutral_words)))
     changes = rescore(warehouse, KeywordRules(whole_words=True), scorer, now)
@@ -108,7 +113,7 @@ def rescore_warehouse(
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the snapshots after a load that got no further than the posts, and its full retry."""
     data = Dataset(spark, data_dir)
-    first_attempt = _with_history(data)
+    first_attempt = with_history(data)
     load.load_snapshots(data, first_attempt, feeds=[POSTS])
 
     second_attempt = Warehouse(spark, first_attempt.root)
@@ -129,7 +134,7 @@ def backfill_missed_days(
 ) -> DataFrame:
     """The days that each feed missed, and how many rows the landed responses could fill them with."""
     data = Dataset(spark, data_dir)
-    return load.backfill(data, _with_history(data), first_day, day_of(now))
+    return load.backfill(data, with_history(data), first_day, day_of(now))
 
 
 def warehouse_sql(
@@ -147,13 +152,7 @@ def warehouse_sql(
     return with_daily(warehouse, lambda: data.snapshots(scored=True), now).sql(statement, parameters)
 
 
-def _with_history(data: Dataset, feeds: tuple[Feed, ...] = FEEDS) -> Warehouse:
-    warehouse = Warehouse.scratch(data.spark)
-    load.import_snapshots(data, warehouse, feeds)
-    return warehouse
-
-
-def _merged(data: Dataset, feed: Feed) -> DataFrame:
-    warehouse = _with_history(data, (feed,))
+def _merged(data: Dataset, feed: Feed, buckets: int = 0) -> DataFrame:
+    warehouse = with_history(data, [feed], buckets)
     load.load_snapshots(data, warehouse, [feed])
     return warehouse.read(feed.table)

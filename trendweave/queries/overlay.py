@@ -1,13 +1,14 @@
-"""A data folder seen as a warehouse, so that jobs which only read can run on it without an import."""
+"""A data folder seen as a warehouse by the jobs that only read, or imported into one for those that write."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from trendweave.feeds import FEEDS, Snapshots
+from trendweave.feeds import FEEDS, Feed, Snapshots
 from trendweave.operators.daily import daily_table
+from trendweave.plans.load import import_snapshots
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import DAILY, Table
@@ -32,3 +33,10 @@ def with_daily(warehouse: Warehouse, open_snapshots: Callable[[], Snapshots], no
     """Attach the daily table too, worked out from the snapshots whenever it is read."""
     warehouse.attach(DAILY.name, lambda: daily_table(open_snapshots(), now))
     return warehouse
+
+
+def with_history(data: Dataset, feeds: Sequence[Feed] = FEEDS, buckets: int = 0) -> Warehouse:
+    """A scratch warehouse that holds the folder's snapshots, flagged and scored."""
+    warehouse = Warehouse.scratch(data.spark, buckets)
+    import_snapshots(data, warehouse, feeds)
+    return warehouse
