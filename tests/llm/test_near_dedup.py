@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import tuples_of
 from tests.llm.making import documents, frame, prose, smallest_reachable
+from trendweave.llm import near_dedup
 from trendweave.llm.near_dedup import Similarity, duplicate_classes, without_near_duplicates
 from trendweave.llm.prob_minhash import Bags, SimilarityBounds
 from trendweave.llm.words import scramble
@@ -40,11 +41,12 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-@given(*[st.lists(st.integers(0, 8), min_size=1)] * 2)
-def test_the_similarity_follows_its_definition_and_never_exceeds_its_bound(x, y):
-    pair = bags(x, y)
-    assert pair.similarity(0, 1) == pytest.approx(probability_jaccard(Counter(x), Counter(y)))
-    assert pair.similarity(0, 1) <= SimilarityBounds(pair).against(0, np.array([1]))[0] + 1e-12
+@given(st.lists(st.lists(st.integers(0, 8), min_size=1), min_size=1, max_size=4))
+def test_similarities_follow_their_definition_and_never_exceed_their_bounds(multisets):
+    several, (left, right) = bags(*multisets), np.indices([len(multisets)] * 2).reshape(2, -1)
+    found = several.similarities(left, right)
+    assert found == pytest.approx([probability_jaccard(Counter(x), Counter(y)) for x in multisets for y in multisets])
+    assert (found[left == 0] <= SimilarityBounds(several).against(0, right[left == 0]) + 1e-12).all()
 
 
 @pytest.mark.parametrize(
@@ -53,11 +55,11 @@ def test_the_similarity_follows_its_definition_and_never_exceeds_its_bound(x, y)
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(x, y):
     pair = bags(x, y)
     signatures = pair.signatures(8_000)
-    assert (signatures[0] == signatures[1]).mean() == pytest.approx(pair.similarity(0, 1), abs=0.02)
+    assert (signatures[0] == signatures[1]).mean() == pytest.approx(pair.similarities([0], [1])[0], abs=0.02)
     assert np.array_equal(signatures[1], bags(y).signatures(8_000)[0])
 
 
-def test_classes_equal_brute_force_with_loose_groups_chains_and_a_shared_passage(spark):
+def test_classes_equal_brute_force_with_loose_groups_chains_a_shared_passage_and_repeated_rows(spark):
     rng = random.Random(0)
     base, passage, chain = prose(rng, 120), prose(rng, 100), [prose(rng, 100)]
     for _ in range(15):
@@ -71,8 +73,26 @@ def test_classes_equal_brute_force_with_loose_groups_chains_and_a_shared_passage
     roots = smallest_reachable(
         range(len(texts)), [(a, b) for a, b in close if probability_jaccard(counted[a], counted[b]) >= 0.8 - 1e-9]
     )
-    found = duplicate_classes(documents(spark, texts), similarity=Similarity(block_documents=16))
-    assert tuples_of(found) == [(doc_id, root, doc_id == root) for doc_id, root in sorted(roots.items())]
+    for repeats in ([1], [2, 2, 3]):
+        ids = [doc_id for doc_id in sorted(roots) for _ in range(repeats[doc_id % len(repeats)])]
+        table = frame(spark, [(doc_id, texts[doc_id]) for doc_id in ids], "doc_id long, text string")
+        found = duplicate_classes(table, similarity=Similarity(block_documents=16))
+        assert tuples_of(found) == [(doc_id, roots[doc_id], doc_id == roots[doc_id]) for doc_id in ids]
+
+
+def test_an_id_that_is_repeated_a_thousand_times_multiplies_nothing(spark, monkeypatch):
+    rng, sizes, map_batches = random.Random(1), [], near_dedup.map_batches
+    text = prose(rng, 300)
+    rows = [(1, text)] * 1_000 + [(2, edited(rng, text, 1)) for _ in range(1_000)] + [(3, prose(rng, 300))]
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_batches", counting)
+    found = Counter(tuples_of(duplicate_classes(frame(spark, rows, "doc_id long, text string"))))
+    assert found == {(1, 1, True): 1_000, (2, 1, False): 1_000, (3, 3, True): 1}
+    assert sizes[0] == len(rows) and max(sizes[1:]) <= 1_001
 
 
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):

@@ -74,8 +74,8 @@ def duplicate_classes(
     A class is whatever chains of near duplicates join, and is named by its smallest id. Every link
     is verified on the whole texts. Case and the kind of white space do not matter. A text shorter
     than a shingle matches only the same words, and a null or blank text matches nothing. Rows that
-    share an id share a class. A row without an id is kept, with a null class. An empty table gives
-    no rows.
+    share an id share a class, and are kept or dropped together; repeating a row changes no class. A
+    row without an id is kept, with a null class. An empty table gives no rows.
     """
     ids = documents.select(F.col(id_column).cast("long").alias("id"))
     classed = ids.join(_duplicates(documents, id_column, text_column, similarity), "id", "left")
@@ -94,61 +94,69 @@ def without_near_duplicates(
 
 
 def _duplicates(documents: DataFrame, id_column: str, text_column: str, similarity: Similarity) -> DataFrame:
-    """Every ``id`` that is not the smallest of its class, with that ``root``."""
+    """Every ``id`` that is not the smallest of its class, with that ``root``.
+
+    Ids may repeat, so nothing is joined on them alone. Each row is numbered as a ``node`` instead, and
+    is found again by its id and the ``checksum`` of its text.
+    """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
-    texts = texts.where(F.col("id").isNotNull())
+    texts = texts.where(F.col("id").isNotNull()).withColumn("checksum", F.xxhash64("text"))
     sketch = partial(_sketch, similarity=similarity)
-    sketches = checkpoint(map_batches(texts, sketch, "id long, high long, low long, buckets array<long>"))
+    sketches = map_batches(texts, sketch, "id long, checksum long, high long, low long, buckets array<long>")
+    sketches = checkpoint(sketches.withColumn("node", F.monotonically_increasing_id()))
 
-    firsts = sketches.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    firsts = sketches.groupBy("high", "low").agg(F.min("node").alias("first"), F.count("*").alias("rows"))
     marked = join_summary(sketches.drop("buckets"), firsts.where(F.col("rows") > 1), ["high", "low"])
-    copies = checkpoint(marked.where(F.col("id") != F.col("first")).select("id", "first"))
-    originals = sketches.join(broadcast_if_small(copies.select("id")), "id", "left_anti")
+    copies = checkpoint(marked.where(F.col("node") != F.col("first")).select("node", "first"))
+    originals = sketches.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
 
     members = checkpoint(_shared_buckets(originals))
-    hubs = checkpoint(members.groupBy("id").agg(F.min("hub").alias("hub")))
-    involved = texts.join(broadcast_if_small(hubs), "id")
+    owners = sketches.select("node", "id", "checksum").hint("merge")
+    hubs = checkpoint(members.groupBy("node").agg(F.min("hub").alias("hub")).join(owners, "node"))
+    involved = texts.join(broadcast_if_small(hubs), ["id", "checksum"]).select("node", "hub", "text")
     shingle = partial(_shingle, width=similarity.shingle_words)
-    shingled = checkpoint(map_batches(involved, shingle, "id long, hub long, shingles array<long>"))
+    each_once = involved.dropDuplicates(["node"])
+    shingled = checkpoint(map_batches(each_once, shingle, "node long, hub long, shingles array<long>"))
 
     groups = checkpoint(_settled_by_hubs(shingled, similarity))
-    links = groups.select("id", "group").union(_remaining_links(members, groups, shingled, similarity))
-    return component_roots(links.union(copies)).withColumnRenamed("node", "id")
+    links = groups.select("node", "group").union(_remaining_links(members, groups, shingled, similarity)).union(copies)
+    one_end = links.join(owners, "node").select(F.col("id").alias("other_id"), F.col("group").alias("node"))
+    return component_roots(one_end.join(owners, "node").select("id", "other_id")).withColumnRenamed("node", "id")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``id`` in each ``bucket`` that it does not have to itself, with the bucket's first id as ``hub``."""
-    entries = sketches.select("id", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+    """Each ``node`` in each ``bucket`` that it does not have to itself, with the bucket's first as ``hub``."""
+    entries = sketches.select("node", F.explode("buckets").alias("bucket"))
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     return join_summary(entries, ends.where(F.col("hub") < F.col("last")).drop("last"), ["bucket"])
 
 
 def _settled_by_hubs(shingled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``id`` with its ``size`` and ``group``: its hub if the two are near duplicates, else itself."""
-    is_own_hub = F.col("id") == F.col("hub")
+    """Each ``node`` with its ``size`` and ``group``: its hub if the two are near duplicates, else itself."""
+    is_own_hub = F.col("node") == F.col("hub")
     spokes = shingled.where(~is_own_hub)
-    hubs = shingled.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    hubs = shingled.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     verify = partial(_verify_hubs, threshold=similarity.threshold - _ROUNDING)
-    verified = map_batches(spokes.join(hubs.hint("merge"), "hub"), verify, "id long, group long, size int")
-    return verified.union(shingled.where(is_own_hub).select("id", "hub", F.size("shingles")))
+    verified = map_batches(spokes.join(hubs.hint("merge"), "hub"), verify, "node long, group long, size int")
+    return verified.union(shingled.where(is_own_hub).select("node", "hub", F.size("shingles")))
 
 
 def _remaining_links(members: DataFrame, groups: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to join all near duplicates that share a bucket but not a group."""
-    grouped = members.drop("hub").join(groups.hint("merge"), "id")
+    grouped = members.drop("hub").join(groups.hint("merge"), "node")
     unsettled = checkpoint(join_summary(grouped, _mixed_buckets(grouped, similarity).select("bucket"), ["bucket"]))
-    concerned = shingled.drop("hub").join(broadcast_if_small(unsettled.select("id", "group").distinct()), "id")
-    hopeful = checkpoint(unsettled.join(_able_to_link(concerned, similarity), "id", "left_semi"))
+    concerned = shingled.drop("hub").join(broadcast_if_small(unsettled.select("node", "group").distinct()), "node")
+    hopeful = checkpoint(unsettled.join(_able_to_link(concerned, similarity), "node", "left_semi"))
 
     laid_out = join_summary(hopeful, _mixed_buckets(hopeful, similarity), ["bucket"])
     # The blocks of a bucket's largest group come last and are not compared with each other.
     is_main, others, mains = F.col("group") == F.col("main"), F.col("other_blocks"), F.col("main_blocks")
-    draw = F.xxhash64("id")
+    draw = F.xxhash64("node")
     block = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     tiles = in_tiles(laid_out, block, F.when(is_main, others).otherwise(others + mains))
-    loaded = tiles.select("id", "bucket", *TILE, "block", "group").join(shingled.drop("hub").hint("merge"), "id")
+    loaded = tiles.select("node", "bucket", *TILE, "block", "group").join(shingled.drop("hub").hint("merge"), "node")
     link = partial(_link_tile, threshold=similarity.threshold - _ROUNDING)
-    return map_groups(loaded, ["bucket", *TILE], link, "id long, other long")
+    return map_groups(loaded, ["bucket", *TILE], link, "node long, other long")
 
 
 def _mixed_buckets(grouped: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,28 +165,29 @@ def _mixed_buckets(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     Of buckets with the same members, one stands for all.
     """
     load = F.greatest(F.count("*") / similarity.block_documents, F.sum("size") / similarity.block_shingles)
-    per_group = grouped.groupBy("bucket", "group").agg(load.alias("load"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    digest = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("digest")
+    per_group = grouped.groupBy("bucket", "group").agg(load.alias("load"), digest)
     buckets = per_group.groupBy("bucket").agg(
         F.count("*").alias("groups"),
-        F.bit_xor("ids").alias("ids"),
+        F.sum("digest").alias("digest"),
         F.max(F.struct("load", "group"))["group"].alias("main"),
         F.ceil(F.max("load")).alias("main_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
     )
-    mixed = buckets.where(F.col("groups") > 1)
-    return mixed.groupBy("ids", "main", "main_blocks", "other_blocks").agg(F.min("bucket").alias("bucket")).drop("ids")
+    alike = buckets.where(F.col("groups") > 1).groupBy("digest", "main", "main_blocks", "other_blocks")
+    return alike.agg(F.min("bucket").alias("bucket")).drop("digest")
 
 
 def _able_to_link(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids whose shingles occur in other groups often enough to reach the threshold with any of them.
+    """The nodes whose shingles occur in other groups often enough to reach the threshold with any of them.
 
     This loses no link, and keeps out of the tiles the many documents that only share a passage.
     """
-    occurrences = documents.select("id", "group", F.explode("shingles").alias("shingle"))
+    occurrences = documents.select("node", "group", F.explode("shingles").alias("shingle"))
     shared = occurrences.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared")).where("shared")
-    hits = join_summary(occurrences.drop("group"), shared, ["shingle"]).groupBy("id").count()
-    sizes = documents.select("id", F.size("shingles").alias("size"))
-    return hits.join(sizes, "id").where(F.col("count") >= F.col("size") * (similarity.threshold - _ROUNDING))
+    hits = join_summary(occurrences.drop("group"), shared, ["shingle"]).groupBy("node").count()
+    sizes = documents.select("node", F.size("shingles").alias("size"))
+    return hits.join(sizes, "node").where(F.col("count") >= F.col("size") * (similarity.threshold - _ROUNDING))
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Batches:
@@ -191,7 +200,8 @@ def _sketch(batches: Batches, similarity: Similarity) -> Batches:
             high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
             signatures = Bags.counting(shingles, counts).signatures(similarity.bands * similarity.band_width)
             buckets = rows_as_lists(band_keys(signatures, similarity.bands))
-            yield pa.record_batch({"id": chunk["id"], "high": high, "low": low, "buckets": buckets}).filter(counts > 0)
+            owners = {"id": chunk["id"], "checksum": chunk["checksum"]}
+            yield pa.record_batch(owners | {"high": high, "low": low, "buckets": buckets}).filter(counts > 0)
 
 
 def _shingle(batches: Batches, width: int) -> Batches:
@@ -206,14 +216,14 @@ def _verify_hubs(batches: Batches, threshold: float) -> Batches:
         for span in spans(sizes + hub_sizes, _SKETCH_BYTES_AT_ONCE):
             pairs = batch[span]
             bags = Bags.counting(*flatten(pa.concat_arrays([pairs["shingles"], pairs["hub_shingles"]])))
-            linked = [bags.similarity(row, len(pairs) + row) >= threshold for row in range(len(pairs))]
-            group = pc.if_else(linked, pairs["hub"], pairs["id"])
-            yield pa.record_batch({"id": pairs["id"], "group": group, "size": sizes[span]})
+            linked = bags.similarities(*np.arange(2 * len(pairs)).reshape(2, -1)) >= threshold
+            group = pc.if_else(linked, pairs["hub"], pairs["node"])
+            yield pa.record_batch({"node": pairs["node"], "group": group, "size": sizes[span]})
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """A spanning forest of the links between the tile's groups. Pairs that are already joined are not compared."""
-    tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
+    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
     bags = Bags.counting(*flatten(tile["shingles"]))
@@ -222,8 +232,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         others = right[(right > probe) & (roots[right] != roots[probe])]
         if not len(others):
             continue
-        for other in others[bounds.against(probe, others) >= threshold]:
-            if roots[other] != roots[probe] and bags.similarity(probe, other) >= threshold:
-                low, high = sorted((roots[probe], roots[other]))
-                roots[roots == high] = low
-    return pa.table({"id": groups, "other": roots}).filter(groups != roots)
+        if len(others := others[bounds.against(probe, others) >= threshold]):
+            linked = others[bags.similarities(np.full(len(others), probe), others) >= threshold]
+            joined = roots[[probe, *linked]]
+            roots[np.isin(roots, joined)] = joined.min()
+    return pa.table({"node": groups, "other": roots}).filter(groups != roots)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendweave.llm.tasks import offsets_of, ranges
+from trendweave.llm.tasks import offsets_of, ranges, run_sums
 from trendweave.llm.words import hashes_of, scramble, split_words
 
 # 2**64 over the golden ratio: an odd number that spreads consecutive counters far apart.
@@ -67,17 +67,38 @@ class Bags:
     def span(self, bag: int) -> slice:
         return slice(self.bounds[bag], self.bounds[bag + 1])
 
-    def similarity(self, first: int, second: int) -> float:
-        """Probability Jaccard: the sum over shared i of ``1 / sum over all j of max(x[j] / x[i], y[j] / y[i])``."""
-        left, right = self.span(first), self.span(second)
-        _, in_left, in_right = np.intersect1d(self.elements[left], self.elements[right], True, return_indices=True)
-        x, y = self.weights[left][in_left], self.weights[right][in_right]
+    @cached_property
+    def totals(self) -> np.ndarray:
+        return run_sums(self.weights, self.sizes)
+
+    def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The probability Jaccard similarity of each bag in ``left`` with the one at its place in ``right``.
+
+        It is the sum over shared elements i of ``1 / sum over all j of max(x[j] / x[i], y[j] / y[i])``.
+        """
+        pairs, in_left, in_right = self._shared(left, right)
+        x, y = self.weights[in_left], self.weights[in_right]
         # In the order of falling x / y, the maximum is x's term up to i and y's term after it.
-        order = np.argsort(y / x)
+        order = np.lexsort((y / x, pairs))
         x, y = x[order], y[order]
-        x_terms = self.weights[left].sum() - x.sum() + x.cumsum()
-        y_terms = self.weights[right].sum() - y.cumsum()
-        return float((1 / (x_terms / x + y_terms / y)).sum())
+        bounds, x_so_far, y_so_far = map(offsets_of, (np.bincount(pairs, minlength=len(left)), x, y))
+        x_terms = self.totals[left][pairs] - (x_so_far[bounds[pairs + 1]] - x_so_far[1:])
+        y_terms = self.totals[right][pairs] - (y_so_far[1:] - y_so_far[bounds[pairs]])
+        return np.bincount(pairs, 1 / (x_terms / x + y_terms / y), minlength=len(left))
+
+    def _shared(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every element that a pair shares: the pair, and the element's places in its two bags."""
+        pair_bits = len(left).bit_length() + 1
+
+        def keyed(bags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            # With the pair in their high bits, the elements of all pairs are one sorted run.
+            pairs, places = np.arange(len(bags)).repeat(self.sizes[bags]), ranges(self.bounds[bags], self.sizes[bags])
+            return pairs, places, (pairs << 64 - pair_bits) + (self.elements[places] >> pair_bits)
+
+        (pairs, own, own_keys), (_, theirs, their_keys) = keyed(left), keyed(right)
+        met = np.searchsorted(their_keys[:-1], own_keys)
+        is_shared = (their_keys[met] == own_keys) & (self.elements[theirs[met]] == self.elements[own])
+        return pairs[is_shared], own[is_shared], theirs[met[is_shared]]
 
     def signatures(self, registers: int) -> np.ndarray:
         """One row per bag. Two rows agree in a register with a probability equal to the bags' similarity.
@@ -121,7 +142,7 @@ class SimilarityBounds:
     def __init__(self, bags: Bags):
         self._bags = bags
         distinct, self._codes = np.unique(bags.elements, return_inverse=True)
-        self._shares = bags.weights / np.repeat(np.add.reduceat(bags.weights, bags.bounds[:-1]), bags.sizes)
+        self._shares = bags.weights / bags.totals.repeat(bags.sizes)
         self._probe = np.zeros(len(distinct))
 
     def against(self, bag: int, others: np.ndarray) -> np.ndarray:
