@@ -1,8 +1,11 @@
 import numpy as np
+import pytest
 
 from tests.comparing import tuples_of
 from tests.llm.making import frame, smallest_reachable
+from trendweave.llm import embedding_dedup
 from trendweave.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from trendweave.llm.pivots import Pivots
 from trendweave.llm.tiles import local_roots
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -34,6 +37,47 @@ def test_no_link_is_false_and_nearly_all_are_found_with_a_third_of_the_rows_in_o
     assert np.mean([roots[vec_id] == component for vec_id, _, component, _ in found]) >= 0.99
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """The rows that are dealt to tiles."""
+    dealt, make = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *arguments: dealt.append(make(*arguments)) or dealt[-1])
+    return dealt
+
+
+def links_found(spark, points, **options):
+    table = frame(spark, [(number, point, 1) for number, point in enumerate(points.tolist())], SCHEMA)
+    return np.array(tuples_of(near_duplicate_vectors(table, **options)))[:, 1]
+
+
+def links_by_comparing_all(points, threshold):
+    return np.concatenate([(block @ points.T >= threshold).sum(axis=1) - 1 for block in np.array_split(points, 20)])
+
+
+@pytest.mark.parametrize("size", [3_000, 12_000])
+def test_vectors_that_share_a_direction_are_still_indexed(spark, tiles, size):
+    rng = np.random.default_rng(0)
+    lone = unit(3 * np.eye(64)[0] + unit(rng.normal(size=(size - 500, 64))))
+    sideways = rng.normal(size=(500, 64))
+    sideways = unit(sideways - lone[:500] * (sideways * lone[:500]).sum(axis=1, keepdims=True))
+    points = np.vstack([lone, 0.9801 * lone[:500] + np.sqrt(1 - 0.9801**2) * sideways])
+    found, expected = links_found(spark, points), links_by_comparing_all(points, 0.98)
+    assert (lone @ lone[0]).mean() == pytest.approx(0.9, abs=0.02)
+    assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum()
+    lists = [count for (count,) in tuples_of(tiles[0].groupBy("pivot").count(), "count")]
+    assert sum(lists) <= 12 * size and max(lists) < 8 * np.sqrt(size)
+
+
+def test_splitting_long_lists_by_a_second_pivot_makes_fewer_rows_and_changes_no_link(spark, tiles, monkeypatch):
+    rng = np.random.default_rng(0)
+    pivots = Pivots(np.zeros(12), unit(rng.normal(size=(12, 12))), described=4, indexed=2, min_shared=3)
+    monkeypatch.setattr(embedding_dedup, "_fit", lambda *_: pivots)
+    points = unit(rng.normal(size=(2_400, 12)))
+    whole, split = (links_found(spark, points, threshold=0.8, index=PivotIndex(block_size=n)) for n in (2_400, 64))
+    assert whole.sum() > 1_000 and np.array_equal(whole, split)
+    assert tiles[1].where("second >= 0").count() > 0 and tiles[1].count() < tiles[0].count() * 400 / 64
+
+
 def test_chains_labels_and_odd_vectors(spark):
     at = {degrees: [np.cos(np.radians(degrees)), np.sin(np.radians(degrees))] for degrees in (0, 10, 20)}
     rows = [(3, at[0], 1), (2, at[10], 1), (1, at[20], 1), (1, at[20], 1), (4, [1e200, 0.0], 1), (None, at[0], 1)]

@@ -18,7 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.llm.tasks import Batches, flatten, map_batches, map_groups, rows_as_lists
+from trendweave.llm.pivots import Pivots
+from trendweave.llm.tasks import (
+    Batches,
+    broadcast_if_small,
+    flatten,
+    map_batches,
+    map_groups,
+    rows_as_lists,
+    shuffles_released,
+)
 from trendweave.llm.tiles import TILE, in_tiles, local_roots
 from trendweave.llm.vectors import as_matrix, is_finite, rescaled
 from trendweave.operators.components import component_roots
@@ -26,26 +35,25 @@ from trendweave.operators.relational import join_summary
 from trendweave.runtime import checkpoint
 
 _LIST = ["group", "dimensions", "pivot"]
-_SIMILARITIES_AT_ONCE = 2**22
+_SUBLIST = [*_LIST, "second"]
+# In place of the second pivot, on a list that is not split.
+_UNSPLIT = -1
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index.
+    """The shape of the index. It is fitted on a sample of at most ``max_pivots + probes`` vectors.
 
     Attributes:
-        max_pivots: The size of the sample that pivots are taken from, at most. Below it, the sample
-            grows with the square root of the number of vectors.
-        described: How many pivots describe a vector.
-        indexed: How many of those, nearest first, list the vector.
-        min_shared: How many pivots the descriptions of a candidate pair have in common, at least.
-        block_size: The mean number of vectors in the blocks that a long list is split into.
+        max_pivots: At most 32,767. Below it, the pivots grow with the square root of the number of vectors.
+        recall: The share of pairs at exactly the threshold that it is set to find. Closer ones are found more surely.
+        probes: How many such pairs that is measured on; see ``Pivots.fit``.
+        block_size: The mean number of vectors in the blocks that a long list is dealt into.
     """
 
     max_pivots: int = 16_384
-    described: int = 12
-    indexed: int = 4
-    min_shared: int = 5
+    recall: float = 0.99
+    probes: int = 4_096
     block_size: int = 1_024
 
 
@@ -67,6 +75,8 @@ def near_duplicate_vectors(
     has a null group. Vectors of different lengths never link. A repeated id counts once, and rows
     without an id are left out. An empty table gives an empty result.
     """
+    if index.max_pivots >= 2**15 or not -1 <= threshold <= 1:
+        raise ValueError("A pivot's number must fit 16 bits, and the threshold must be a cosine")
     group = F.col(group_column) if group_column else F.lit(0)
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), group.alias("group")
@@ -75,12 +85,18 @@ def near_duplicate_vectors(
     halves = [F.xxhash64(F.lit(half), "group", "vector").alias(half) for half in ("high", "low")]
     rows = rows.withColumn("fingerprint", F.when(usable, F.struct(*halves)))
 
-    everyone = checkpoint(rows.groupBy("id").agg(F.min("fingerprint").alias("fingerprint")))
-    comparable = everyone.where(F.col("fingerprint").isNotNull())
-    copies = comparable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    originals = checkpoint(rows.drop("id").dropDuplicates(["fingerprint"]).join(copies, "fingerprint"))
+    with shuffles_released(vectors.sparkSession):
+        everyone = checkpoint(rows.groupBy("id").agg(F.min("fingerprint").alias("fingerprint")))
+        comparable = everyone.where(F.col("fingerprint").isNotNull())
+        pivots = vectors.sparkSession.sparkContext.broadcast(_fit(rows, comparable, threshold, index))
+        copies = comparable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        originals = _described(rows.drop("id").dropDuplicates(["fingerprint"]).join(copies, "fingerprint"), pivots)
+        tiles = _tiles(originals.drop("fingerprint"), pivots.value, index.block_size)
+        link = partial(_link_tile, threshold=threshold, pivots=pivots)
+        # After a join a list's tiles lie together, and Spark would be content to leave them in one task.
+        dealt = tiles.repartition(*_SUBLIST, *TILE)
+        found = checkpoint(map_groups(dealt, _SUBLIST + TILE, link, "id long, links long, root long"))
 
-    found = checkpoint(_links(originals.drop("fingerprint"), threshold, index))
     roots = component_roots(found.select("id", "root")).withColumnRenamed("node", "id")
     outcomes = (
         originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -102,67 +118,71 @@ def near_duplicate_vectors(
     )
 
 
-def _links(originals: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked vector: its ``id``, the ``links`` found there and its ``root`` within the tile."""
-    pivots = originals.sparkSession.sparkContext.broadcast(_choose_pivots(originals, threshold, index))
-    describe = partial(_describe, pivots=pivots, length=index.described)
-    described = checkpoint(map_batches(originals, describe, f"{originals.schema.toDDL()}, nearest array<int>"))
-    entries = described.withColumn("dimensions", F.size("vector")).withColumn(
-        "pivot", F.explode(F.slice("nearest", 1, index.indexed))
-    )
-    lists = (
-        entries.groupBy(*_LIST)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*_LIST, F.ceil(F.col("count") / index.block_size).alias("blocks"))
-    )
-    tiles = in_tiles(join_summary(entries, lists, _LIST), F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks"))
-    link = partial(_link_tile, threshold=threshold, index=index)
-    # After the join a list's tiles lie together, and Spark would be content to leave them in one task.
-    return map_groups(tiles.repartition(*_LIST, *TILE), _LIST + TILE, link, "id long, links long, root long")
+def _fit(rows: DataFrame, comparable: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
+    if not (total := comparable.count()):
+        return Pivots(np.zeros(1), np.zeros((1, 1)))
+    count = min(index.max_pivots, math.ceil(2 * math.sqrt(total)))
+    drawn = rows.dropna(subset="fingerprint").orderBy(F.xxhash64("id"), "id").limit(count + index.probes)
+    sample = as_matrix(drawn.select("vector").toArrow()["vector"])
+    return Pivots.fit(sample, count, threshold, index.recall, index.probes)
+
+
+def _described(originals: DataFrame, pivots: Broadcast) -> DataFrame:
+    """The vectors, each with its ``nearest`` pivots."""
 
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            nearest = pivots.value.nearest(as_matrix(batch["vector"], len(pivots.value.centre)))
+            yield batch.append_column("nearest", rows_as_lists(nearest.astype(np.int16)))
 
-def _choose_pivots(originals: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Unit vectors from a sample, no two within three times the linking angle.
+    return checkpoint(map_batches(originals, describe, f"{originals.schema.toDDL()}, nearest array<short>"))
 
-    Pivots inside one cluster of near copies would be ordered by noise, and would tear it apart.
+
+def _tiles(described: DataFrame, pivots: Pivots, block_size: int) -> DataFrame:
+    """Each vector in each tile of the lists that it shares with another.
+
+    A long list is split by a second pivot wherever that makes fewer tile rows. No candidate is lost by
+    it: two descriptions that have enough pivots in common also share one among their lowest-numbered few.
     """
-    wanted = min(index.max_pivots, math.ceil(2 * math.sqrt(originals.count())))
-    sample = originals.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow()["vector"]
-    points = rescaled(as_matrix(sample))
-    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    too_close = math.cos(min(math.pi, 3 * math.acos(threshold)))
-    chosen = np.ones(len(points), bool)
-    for position, point in enumerate(points):
-        if chosen[position]:
-            chosen[position + 1 :] &= points[position + 1 :] @ point < too_close
-    return points[chosen]
-
-
-def _describe(batches: Batches, pivots: Broadcast, length: int) -> Batches:
-    """Append each vector's nearest pivots, nearest first."""
-    points = pivots.value
-    length = min(length, len(points))
-    step = _SIMILARITIES_AT_ONCE // max(1, len(points))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            part = batch.slice(start, step)
-            distances = -rescaled(as_matrix(part["vector"], points.shape[1])).astype(np.float32) @ points.T
-            nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-            order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
-            yield part.append_column("nearest", rows_as_lists(np.take_along_axis(nearest, order, 1).astype(np.int32)))
-
-
-def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    entries = described.withColumn("dimensions", F.size("vector")).withColumn(
+        "pivot", F.explode(F.slice("nearest", 1, pivots.indexed))
+    )
+    others = F.sort_array(F.array_remove("nearest", F.col("pivot")))
+    seconds = F.slice(others, 1, pivots.described - pivots.min_shared + 1)
+
+    def sized(members: DataFrame, key: list[str]) -> DataFrame:
+        """The lists of more than one member, with the ``blocks`` that each needs and its ``cost`` in tile rows."""
+        shared, blocks = members.groupBy(*key).count().where("count > 1"), F.ceil(F.col("count") / block_size)
+        return shared.select(*key, blocks.alias("blocks"), (blocks * F.col("count")).alias("cost"))
+
+    lists = checkpoint(sized(entries, _LIST))
+    long_lists = lists.where("blocks > 1").select(*_LIST, F.col("cost").alias("unsplit_cost"))
+    if pivots.min_shared < 2 or long_lists.isEmpty():
+        entries, lists = (rows.withColumn("second", F.lit(_UNSPLIT)) for rows in (entries, lists))
+    else:
+        in_long = entries.join(broadcast_if_small(long_lists), _LIST).withColumn("second", F.explode(seconds))
+        costs = sized(in_long, [*_SUBLIST, "unsplit_cost"]).groupBy(*_LIST)
+        splits = checkpoint(costs.agg((F.sum("cost") < F.max("unsplit_cost")).alias("is_split")))
+        second = F.explode(F.when(F.col("is_split"), seconds).otherwise(F.lit([_UNSPLIT])))
+        entries = entries.join(broadcast_if_small(splits), _LIST, "left").withColumn("second", second).drop("is_split")
+        lists = checkpoint(sized(entries, _SUBLIST))
+    listed = entries.join(broadcast_if_small(lists.drop("cost")), _SUBLIST)
+    return in_tiles(listed, F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks")).drop("blocks")
+
+
+def _link_tile(tile: pa.Table, threshold: float, pivots: Broadcast) -> pa.Table:
     tile = tile.sort_by("id")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
     nearest = flatten(tile["nearest"])[0].reshape(len(tile), -1)
-
-    candidates = _shared_pivots(nearest[left], nearest[right]) >= min(index.min_shared, nearest.shape[1])
-    # A pair that meets in several lists is counted in that of the lowest pivot only.
-    listed = nearest[:, : index.indexed]
-    candidates &= _shared_pivots(listed[left], listed[right], below=tile["pivot"][0].as_py()) == 0
+    pivot, second = tile["pivot"][0].as_py(), tile["second"][0].as_py()
+
+    candidates = _shared_pivots(nearest[left], nearest[right]) >= pivots.value.min_shared
+    # A pair that meets in several lists is counted in that of the lowest pivot, and the lowest second one, only.
+    listed = nearest[:, : pivots.value.indexed]
+    candidates &= _shared_pivots(listed[left], listed[right], below=pivot) == 0
+    if second != _UNSPLIT:
+        candidates &= _shared_pivots(nearest[left], nearest[right], below=second) == (pivot < second)
     if np.array_equal(left, right):
         candidates = np.triu(candidates, 1)
 
@@ -183,7 +203,7 @@ def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
     """How many pivots each left description shares with each right one, by adding up inverted lists."""
     pivots, codes = np.unique(np.vstack([left, right]), return_inverse=True)
-    inverted = np.zeros((len(pivots), len(right)), np.uint8)
+    inverted = np.zeros((len(pivots), len(right)), np.min_scalar_type(left.shape[1]))
     inverted[codes[len(left) :], np.arange(len(right))[:, None]] = 1
     inverted[pivots >= below] = 0
     return sum(inverted[column] for column in codes[: len(left)].T)
