@@ -1,9 +1,11 @@
 import os
 import random
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.making import documents, frame, plan_of, prose
-from trendweave.llm.packing import BestFit, assemble_sequences, pack_documents
+from trendweave.llm import queries
+from trendweave.llm.packing import OPEN_BINS, BestFit, assemble_sequences, pack_documents
 from trendweave.llm.tokenizing import WordEncoder
 
 
@@ -25,15 +28,34 @@ def encoders(word_file):
     return WordEncoder(word_file.read_text()), Tokenizer.from_file(str(word_file))
 
 
-@given(st.lists(st.integers(1, 20), max_size=80), st.integers(1, 5))
-def test_the_bitset_packs_as_a_plain_list_of_open_bins_does(sizes, open_bins):
-    bins, rooms = BestFit(20, open_bins), []
+def plain_best_fit(sizes, capacity, open_bins):
+    """Each item's offset in its bin, and how many bins were closed before they were full."""
+    rooms, offsets, closed = [], [], 0
     for size in sizes:
-        room = min((room for room in rooms if room >= size), default=20)
-        if room < 20 or len(rooms) == open_bins:
-            rooms.remove(room if room < 20 else min(rooms))
+        room = min((room for room in rooms if room >= size), default=capacity)
+        if room < capacity or len(rooms) == open_bins:
+            rooms.remove(room if room < capacity else min(rooms))
+            closed += room == capacity
         rooms += [room - size] * (room > size)
-        assert bins.place(size)[1] == 20 - room
+        offsets.append(capacity - room)
+    return offsets, closed
+
+
+@given(st.lists(st.integers(1, 20), max_size=80), st.integers(1, 5))
+def test_the_bitset_packs_as_a_plain_list_of_open_bins_does(sizes, open_bins):
+    bins = BestFit(20, open_bins)
+    assert [bins.place(size)[1] for size in sizes] == plain_best_fit(sizes, 20, open_bins)[0]
+
+
+def test_the_query_places_pieces_as_they_arrive_and_closes_bins(spark, data_root, encoders):
+    known = pd.read_parquet(data_root / "sf0.01" / "documents.parquet")
+    encoded = encoders[1].encode_batch(known.text.fillna("").tolist(), add_special_tokens=False)
+    whole = [np.array([*each.ids, 0], "<u4") for each in encoded]
+    pieces = [ids[start : start + 2_048] for ids in whole for start in range(0, len(ids), 2_048)]
+    offsets, closed = plain_best_fit(map(len, pieces), 2_048, OPEN_BINS)
+    found = queries.packed_pieces(spark, data_root / "sf0.01").toPandas()
+    assert found.ids_crc32.tolist() == list(map(zlib.crc32, pieces))
+    assert found.offset.tolist() == offsets and closed > 0
 
 
 def test_the_fullest_bin_closes_first():

@@ -5,7 +5,6 @@ See Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from trendweave.llm.tasks import Batches, map_batches, offsets_of, ranges, text_chunks, text_or_empty, type_of
 from trendweave.llm.tokenizing import Encoder, encoder_for
 
+OPEN_BINS = 256
+
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCE_BITS = 36
 
@@ -69,7 +70,7 @@ def pack_documents(
     tokenizer_file: str | Path,
     capacity: int = 2_048,
     end_id: int = 0,
-    open_bins: int = 4_096,
+    open_bins: int = OPEN_BINS,
     by_word: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -80,12 +81,12 @@ def pack_documents(
     ``start`` in its document, ``length``, ``ids`` (little-endian unsigned 32-bit numbers),
     ``sequence_id`` and ``offset`` in that sequence.
 
-    Each partition is packed as it is read, with no shuffle. A task looks ahead by as many tokens as its
-    ``open_bins`` hold and places the longest of those pieces first. The layout thus follows the input's
+    Each partition is packed as it is read, with no shuffle and no look ahead: a piece is placed for good
+    before the next is seen, in one of at most ``open_bins`` sequences. The layout thus follows the input's
     order, so pass rows read from files or a checkpoint, which a repeated task finds in the same order.
 
     A null or empty text is the end id alone. Repeated rows are packed once each, and a null id is
-    passed on. Among pieces of one length, the earlier is placed first. An empty table gives no rows.
+    passed on. Among equally full sequences, the one added to last is taken. An empty table gives no rows.
 
     Args:
         tokenizer_file: A ``tokenizers`` JSON file. Only this process has to see it.
@@ -121,28 +122,10 @@ def _pack(
     batches: Batches, definition: Broadcast, by_word: bool, capacity: int, end_id: int, open_bins: int
 ) -> Batches:
     bins, encoder = BestFit(capacity, open_bins), encoder_for(definition.value, by_word)
-    pieces = (_pieces(chunk, encoder, capacity, end_id) for chunk in text_chunks(batches))
-    for window in _windows(pieces, capacity * open_bins):
-        lengths = np.concatenate([batch["length"].to_numpy() for batch in window])
-        longest_first = np.argsort(-lengths, kind="stable")
-        places = np.empty((2, len(lengths)), np.int64)
-        places[:, longest_first] = np.transpose([bins.place(length) for length in lengths[longest_first].tolist()])
-        while window:
-            batch = window.pop(0)
-            (chosen, offsets), places = places[:, : len(batch)], places[:, len(batch) :]
-            yield batch.append_column("bin", pa.array(chosen)).append_column("offset", pa.array(offsets))
-
-
-def _windows(pieces: Batches, tokens: int) -> Iterator[list[pa.RecordBatch]]:
-    window, held = [], 0
-    for batch in pieces:
-        window.append(batch)
-        held += batch["length"].to_numpy().sum()
-        if held >= tokens:
-            yield window
-            window, held = [], 0
-    if window:
-        yield window
+    for chunk in text_chunks(batches):
+        pieces = _pieces(chunk, encoder, capacity, end_id)
+        chosen, offsets = zip(*map(bins.place, pieces["length"].to_numpy().tolist()))
+        yield pieces.append_column("bin", pa.array(chosen)).append_column("offset", pa.array(offsets))
 
 
 def _pieces(chunk: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
