@@ -1,9 +1,11 @@
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.making import SYLLABLES, documents, frame, prose
-from trendweave.llm.language_id import LanguageIdentifier
+from trendweave.llm.language_id import LanguageIdentifier, _compressor
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -38,6 +40,30 @@ def test_the_whole_text_counts_and_an_even_mixture_has_a_narrow_margin(spark, id
     assert any(each.rejected for each in mixed) and not any(each.rejected for each in mixed[:20] + mixed[-20:])
 
 
+def test_verdicts_equal_compressing_window_by_window(identifier):
+    rng, padding = random.Random(3), bytes(32)
+    texts = [f"{prose(rng, n, 'aa').upper()}, {prose(rng, rng.randint(1, 2_000), 'cc')}" for n in range(1, 2_000, 99)]
+    compressors = {language: _compressor(content) for language, content in identifier.dictionaries.items()}
+    for text, verdict in zip(texts, identifier.verdicts(pa.array(texts)).to_pylist(), strict=True):
+        content = "".join(f" {word}" for word in re.findall(r"\w+", text.lower())).encode()
+        windows = [content[start : start + 4_096] + padding for start in range(0, len(content), 4_096)]
+        sizes = {
+            language: sum(max(1, len(each.compress(window)) - len(each.compress(padding))) for window in windows)
+            for language, each in compressors.items()
+        }
+        best, second, _ = sorted(sizes.values())
+        assert (verdict["language"], verdict["margin"]) == (min(sizes, key=sizes.get), pytest.approx(1 - best / second))
+
+
+def test_words_are_learned_from_everywhere_in_a_text(spark):
+    filler = "same " * 3_000
+    rows = [(1, f"Alpha {filler} beta, beta {filler} gamma", "aa"), (2, f"{filler} délta", "bb"), (3, "same", "cc")]
+    table = frame(spark, rows, LABELLED)
+    expected = {"aa": b" alpha gamma beta same", "bb": " délta same".encode(), "cc": b" same"}
+    assert LanguageIdentifier.fit(table).dictionaries == expected
+    assert LanguageIdentifier.fit(table, dictionary_bytes=7).dictionaries["aa"] == b"ta same"
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     assert verdicts(spark, identifier, [None, "", " \n", "12 ½ -- €"]) == [("und", 0, 0, True)] * 4
     assert verdicts(spark, identifier, ["語"])[0].language in SYLLABLES

@@ -6,7 +6,6 @@ may refer back to. A text belongs to the language with whose dictionary it comes
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -14,17 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.llm.sampling import label_counts, sample_per_label
-from trendweave.llm.tasks import offsets_of, per_text, ranges, text_or_empty
+from trendweave.llm.tasks import Batches, map_batches, offsets_of, per_text, ranges, text_chunks, text_or_empty
 from trendweave.llm.words import bytes_of, plain, split_words
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 1_024
 # A text is compressed in windows. In one long frame, its own past would outweigh any dictionary.
 _WINDOW_BYTES = 4_096
 # Zstandard would store a very short text uncompressed, and so at one size for all languages.
@@ -56,7 +54,7 @@ class LanguageIdentifier:
         max_languages: int = 512,
         min_margin: float = 0.01,
     ) -> LanguageIdentifier:
-        """Fill each language's dictionary with words from excerpts of at most ``sample_size`` of its documents.
+        """Fill each language's dictionary with the commonest words of at most ``sample_size`` whole documents.
 
         The ids only choose the sample. Rows with no language or no letter teach nothing, and copies
         of a text count once. The model holds at most ``max_languages * dictionary_bytes``.
@@ -65,18 +63,13 @@ class LanguageIdentifier:
             F.col(id_column).alias("id"),
             F.col(text_column).alias("text"),
             F.col(language_column).cast("string").alias("label"),
-        ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+        ).where(F.col("label").isNotNull() & has_letter("text"))
         counts = label_counts(rows, max_languages)
-        sample = sample_per_label(rows, counts, sample_size)
-        # From anywhere in the text, as beginnings and ends are often boilerplate.
-        start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
-        excerpt = text_or_empty(F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)))
-        excerpts = sample.select("label", excerpt.alias("text")).toArrow()
-        shares = {
-            language: _word_shares(excerpts.filter(pc.field("label") == language)["text"].unique())
-            for language in sorted(counts, key=lambda language: (-counts[language], language))
-        }
-        return cls(_dictionaries(shares, dictionary_bytes), min_margin)
+        sample = sample_per_label(rows, counts, sample_size).select("label", text_or_empty("text").alias("text"))
+        words = map_batches(sample.distinct(), _count_words, "label string, word string, n long")
+        filled = dict(_dictionaries(words, dictionary_bytes).collect())
+        languages = sorted(counts, key=lambda language: (-counts[language], language))
+        return cls({language: bytes(filled.get(language, b"")) for language in languages}, min_margin)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``language``, ``score``, ``margin`` and ``rejected``, from the whole text.
@@ -94,29 +87,42 @@ class LanguageIdentifier:
             return pa.array([(UNDETERMINED, 0.0, 0.0, True)] * len(texts), _VERDICT)
         sizes = _compressed_sizes(texts, map(_compressor, self.dictionaries.values()))
         ranked = np.sort(sizes, axis=0)
-        has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
-        margin = has_letter * (1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0)
-        score = has_letter / np.exp2(ranked[0] - ranked).sum(axis=0)
-        language = pc.if_else(has_letter, pa.array(self.dictionaries.keys()).take(sizes.argmin(axis=0)), UNDETERMINED)
-        rejected = ~has_letter | (margin < self.min_margin)
+        is_lettered = np.asarray(pc.match_substring_regex(texts, _LETTER))
+        margin = is_lettered * (1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0)
+        score = is_lettered / np.exp2(ranked[0] - ranked).sum(axis=0)
+        language = pc.if_else(is_lettered, pa.array(list(self.dictionaries)).take(sizes.argmin(axis=0)), UNDETERMINED)
+        rejected = ~is_lettered | (margin < self.min_margin)
         return pa.StructArray.from_arrays([language, score, margin, rejected], fields=list(_VERDICT))
 
 
-def _word_shares(texts: pa.Array) -> Counter:
-    words = split_words(plain(texts))
-    return Counter(dict(zip(words.vocabulary.to_pylist(), np.bincount(words.codes) / len(words.codes))))
-
-
-def _dictionaries(shares: Mapping[str, Counter], size: int) -> dict[str, bytes]:
-    """Each language's own words. The most frequent come last, where a reference to them is cheapest."""
-    highest = Counter()
-    for own in shares.values():
-        highest |= own
-    ordered = {
-        language: sorted((share, word) for word, share in own.items() if share * _FOREIGN_RATIO >= highest[word])
-        for language, own in shares.items()
-    }
-    return {language: "".join(f" {word}" for _, word in own).encode()[-size:] for language, own in ordered.items()}
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(_LETTER)
+
+
+def _count_words(batches: Batches) -> Batches:
+    for chunk in text_chunks(batches):
+        for label in chunk["label"].unique():
+            words = split_words(plain(chunk["text"].filter(pc.equal(chunk["label"], label))))
+            counted = {"word": words.vocabulary.cast(pa.string()), "n": np.bincount(words.codes)}
+            yield pa.record_batch({"label": pa.repeat(label, len(words.vocabulary))} | counted)
+
+
+def _dictionaries(counts: DataFrame, size: int) -> DataFrame:
+    """Each ``label`` with ``size`` bytes of its own words. The commonest come last, where a reference is cheapest."""
+    language = Window.partitionBy("label")
+    room = F.octet_length("word") + 1
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("n", "word")))["word"], " ")
+    return (
+        counts.groupBy("label", "word")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("share", F.col("n") / F.sum("n").over(language))
+        .withColumn("highest", F.max("share").over(Window.partitionBy("word")))
+        .where(F.col("share") * _FOREIGN_RATIO >= F.col("highest"))
+        .withColumn("before", F.sum(room).over(language.orderBy(F.desc("n"), F.desc("word"))) - room)
+        .where(F.col("before") < size)
+        .groupBy("label")
+        .agg(F.substr(F.concat(F.lit(" "), listed).cast("binary"), F.lit(-size)))
+    )
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
