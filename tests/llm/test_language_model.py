@@ -14,11 +14,12 @@ from tests.comparing import tuples_of
 from tests.llm.making import documents, frame, prose
 from trendweave.llm import elias_fano
 from trendweave.llm.language_model import LanguageModel
-from trendweave.llm.ngram_messages import pack, unpack
+from trendweave.llm.ngram_messages import Layout, pack, pack_ngrams, unpack
 from trendweave.llm.ngram_trie import PROBABILITIES, quantised
 
 DISCOUNTS = (0.9, 1.4, 1.9)
 START, END = " start", " end"
+THROUGH_TWO_RELAYS = {"tokens_per_shard": 150, "fan_out": 4}
 
 
 def tokens(text):
@@ -69,7 +70,9 @@ def test_smoothed_probabilities_add_up_to_one_and_a_byte_keeps_them_within_two_p
 
 
 @pytest.mark.parametrize(
-    ("order", "layout"), [(3, {}), (2, {"max_frequent_words": 0}), (4, {"tokens_per_shard": 900})], ids=str
+    ("order", "layout"),
+    [(3, {}), (2, {"max_frequent_words": 0}), (4, {"tokens_per_shard": 900}), (3, THROUGH_TWO_RELAYS)],
+    ids=str,
 )
 def test_scores_equal_a_plain_model(spark, order, layout):
     rng = random.Random(0)
@@ -95,6 +98,19 @@ def test_a_common_word_is_spread_over_all_shards(spark):
     assert len(sizes) == 9 and sizes.max() < 1.25 * sizes.mean()
 
 
+def test_a_chunk_makes_few_messages_and_about_as_many_bytes_however_many_shards_there_are():
+    words = np.random.default_rng(0).zipf(1.15, 1_000_000)
+    words = words[words < 2**20] + 1
+
+    def messages(shards):
+        layout = Layout(3, shards, np.arange(2**20 + 1), np.ones(2**20 + 1), spread=100, fan_out=2_048)
+        routed = layout.route(layout.windows(words, np.array([len(words)])), layout.widths[0])
+        return [len(pack_ngrams(routed.ngrams[:, span])) for _, span in routed.by_shard()]
+
+    few, many = messages(100), messages(200_000)
+    assert len(many) < 450 and sum(many) < 1.25 * sum(few)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     model = LanguageModel.train(documents(spark, []))
     rows = frame(spark, [(1, "a b"), (None, None)] * 2, "doc_id long, text string")

@@ -8,14 +8,15 @@ the most frequent words, of bounded size, is broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,6 +25,7 @@ from trendweave.llm.ngram_messages import (
     END,
     START,
     Layout,
+    Routed,
     distinct,
     pack,
     pack_ngrams,
@@ -49,6 +51,8 @@ from trendweave.sources.files import Files
 _ADDITIVE_COUNT = 0.1
 _LOOKUPS_AT_ONCE = 2**16
 _UNMERGED_COUNTS = 2**21
+_NGRAMS_PER_PARCEL = 2**19
+_SHARDS_PER_TASK = 4
 # A word's n-grams are spread over all shards if they would fill more than this share of one.
 _SPREAD_FROM = 1 / 16
 _MESSAGE_SCHEMA = "shard long, chunk long, digest long, size long, body binary, ids array<long>, lengths binary"
@@ -56,8 +60,9 @@ _MESSAGE = pa.schema(
     dict.fromkeys(("shard", "chunk", "digest", "size"), pa.int64())
     | {"body": pa.binary(), "ids": pa.list_(pa.int64()), "lengths": pa.binary()}
 )
-# In place of a shard, on the message that carries a chunk's own words to where its replies arrive.
+# In place of a shard, on the message that carries what a sender must remember to where its replies arrive.
 _NO_SHARD = -1
+_LANE = ("shard", "lane")
 
 
 @dataclass(frozen=True)
@@ -86,6 +91,7 @@ class LanguageModel:
         discounts: Sequence[float] = (0.9, 1.4, 1.9),
         tokens_per_shard: int = 2**20,
         max_frequent_words: int = 2**20,
+        fan_out: int = 2_048,
     ) -> LanguageModel:
         """Count all n-grams of all texts. A token is a run of anything but ASCII white space, with A-Z in lower case.
 
@@ -96,9 +102,11 @@ class LanguageModel:
             discounts: What smoothing takes from a count of 1, 2, and so on. Each is below its count.
             tokens_per_shard: Decides how much memory a task needs, and not what the model knows.
             max_frequent_words: The size of the broadcast word table; likewise.
+            fan_out: With more shards than this, n-grams reach theirs by way of relays; likewise. That
+                keeps the work linear in the corpus, at the price of another shuffle each way.
         """
-        if order < 2 or not all(0 < taken < count for count, taken in enumerate(discounts, 1)):
-            raise ValueError("The order must be at least 2, and each discount must lie between 0 and its count")
+        if min(order, fan_out) < 2 or not all(0 < taken < count for count, taken in enumerate(discounts, 1)):
+            raise ValueError("Order and fan-out must be at least 2, and each discount must lie between 0 and its count")
         spark = documents.sparkSession
         files, folder = Files(spark), scratch_folder(spark, "language-model")
         files.make_folder(folder)
@@ -106,7 +114,7 @@ class LanguageModel:
             texts = documents.select(text_or_empty(text_column).alias("text"))
             partial_counts = map_batches(texts, _count_words, "word long, count long")
             words = checkpoint(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-            layout, tokens, vocabulary = _lay_out(words, order, tokens_per_shard, max_frequent_words)
+            layout, tokens, vocabulary = _lay_out(words, order, tokens_per_shard, max_frequent_words, fan_out)
             freed = _write_tries(texts, layout, discounts, files.uri(folder))
         spread_counts = layout.counts[: layout.spread]
         backoffs = np.divide(freed, spread_counts, out=np.ones(layout.spread), where=freed > 0)
@@ -129,13 +137,16 @@ class LanguageModel:
             text_or_empty(text_column).alias("text"),
             F.monotonically_increasing_id().alias("row"),
         )
-        # Several tasks serve one shard if that is what it takes to keep them all busy.
-        lanes = math.ceil(2 * int(spark.conf.get("spark.sql.shuffle.partitions")) / self.layout.shards)
-        lane = F.when(F.col("shard") == _NO_SHARD, F.col("digest")).otherwise(F.col("digest") % lanes)
-        requests = map_batches(rows, partial(_ask, model=model), _MESSAGE_SCHEMA).withColumn("lane", lane)
-        replies = stream_groups(requests, ["shard", "lane"], partial(_answer, model=model), _MESSAGE_SCHEMA)
+        messages, sender = map_batches(rows, partial(_ask, model=model), _MESSAGE_SCHEMA), ["chunk", "digest"]
+        for arriving, width in pairwise(self.layout.widths):
+            pooled = _pooled(messages, self.layout, arriving, F.col("digest"), sender)
+            messages = map_batches(pooled, partial(_relay_requests, model=model, width=width), _MESSAGE_SCHEMA)
+        requests = _dealt(messages.withColumn("lane", _lane(messages, self.layout, 1, F.col("digest"))), self.layout)
+        messages = stream_groups(requests, _LANE, partial(_answer, model=model), _MESSAGE_SCHEMA)
+        for _ in self.layout.widths[1:]:
+            messages = map_groups(_dealt(messages, self.layout, sender), sender, _relay_replies, _MESSAGE_SCHEMA)
         schema = "id long, n_tokens long, n_known long, base_score double, score double"
-        scores = map_groups(replies, ["chunk", "digest"], partial(_score_chunk, model=model), schema)
+        scores = map_groups(_dealt(messages, self.layout, sender), sender, partial(_score_chunk, model=model), schema)
         return scores.withColumnRenamed("id", id_column)
 
     def token_probabilities(self, firsts: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +170,42 @@ class LanguageModel:
         return counts, probabilities
 
 
+def _task_count(rows: DataFrame, layout: Layout) -> tuple[int, bool]:
+    """How many tasks a shuffle of messages needs, and whether that is more than the session would give it."""
+    usual, needed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), layout.shards // _SHARDS_PER_TASK
+    return max(usual, needed), needed > usual
+
+
+def _dealt(messages: DataFrame, layout: Layout, keys: Sequence[str] = _LANE) -> DataFrame:
+    tasks, is_more = _task_count(messages, layout)
+    return messages.repartition(tasks, *keys) if is_more else messages.repartition(*keys)
+
+
+def _lane(messages: DataFrame, layout: Layout, width: int, sender: Column) -> Column:
+    """Several tasks serve one address if that is what it takes to keep them all busy."""
+    lanes = math.ceil(2 * _task_count(messages, layout)[0] * width / layout.shards)
+    return F.when(F.col("shard") == _NO_SHARD, sender).otherwise(sender % lanes)
+
+
+def _pooled(messages: DataFrame, layout: Layout, width: int, sender: Column, order: Sequence[str] = ()) -> DataFrame:
+    """Messages to ranges of ``width`` shards, as their relays take them."""
+    dealt = _dealt(messages.withColumn("lane", _lane(messages, layout, width, sender)), layout)
+    return dealt.sortWithinPartitions("shard", *order).drop("lane")
+
+
+def _parcels(batches: Batches) -> Iterator[list[dict]]:
+    """Runs of messages to one address, each with about as many n-grams as a chunk has."""
+    parcel, size = [], 0
+    for message in (message for batch in batches for message in batch.to_pylist()):
+        if parcel and (message["shard"] != parcel[0]["shard"] or size >= _NGRAMS_PER_PARCEL):
+            yield parcel
+            parcel, size = [], 0
+        parcel.append(message)
+        size += _NGRAMS_PER_PARCEL if message["shard"] == _NO_SHARD else message["size"]
+    if parcel:
+        yield parcel
+
+
 def _count_words(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         words, hashes = tokens_of(chunk["text"])
@@ -166,7 +213,9 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": np.append(hashes, END), "count": counts})
 
 
-def _lay_out(words: DataFrame, order: int, tokens_per_shard: int, max_frequent_words: int) -> tuple[Layout, int, int]:
+def _lay_out(
+    words: DataFrame, order: int, tokens_per_shard: int, max_frequent_words: int, fan_out: int
+) -> tuple[Layout, int, int]:
     """The layout for these word counts, the number of tokens, and that of distinct ones."""
     magnitude = F.length(F.bin("count")).alias("bits")
     classes = words.groupBy(magnitude).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
@@ -184,6 +233,7 @@ def _lay_out(words: DataFrame, order: int, tokens_per_shard: int, max_frequent_w
         hashes=np.append([START, END], hashes),
         counts=np.append([texts, texts], counts),
         spread=2 + int((counts > tokens_per_shard * _SPREAD_FROM).sum()),
+        fan_out=fan_out,
     )
     return layout, tokens, vocabulary
 
@@ -192,21 +242,42 @@ def _write_tries(texts: DataFrame, layout: Layout, discounts: Sequence[float], f
     """Write every shard, even an empty one. Returns the counts that discounting freed from the spread words."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(layout)
-    counted = map_batches(texts, partial(_count_ngrams, layout=shared), "shard long, body binary")
+    schema = "shard long, size long, body binary"
+    counted = map_batches(texts, partial(_count_ngrams, layout=shared), schema)
+    for arriving, width in pairwise(layout.widths):
+        # All that one task sends to an address takes the same lane, so a repeated task may cut it otherwise.
+        pooled = _pooled(counted, layout, arriving, F.spark_partition_id())
+        counted = map_batches(pooled, partial(_relay_counts, layout=shared, width=width), schema)
     nothing = F.lit(pack(np.zeros((layout.order + 1, 0), np.int64)))
     build = partial(_build_trie, layout=shared, discounts=discounts, folder=folder)
-    every_shard = counted.union(spark.range(layout.shards).select("id", nothing))
-    built = stream_groups(every_shard, ["shard"], build, "word long, freed double")
+    every_shard = counted.drop("size").union(spark.range(layout.shards).select("id", nothing))
+    built = stream_groups(_dealt(every_shard, layout, ["shard"]), ["shard"], build, "word long, freed double")
     totals = built.groupBy("word").agg(F.round(F.sum("freed"), 6).alias("freed")).toArrow()
     return np.bincount(totals["word"].to_numpy(), totals["freed"].to_numpy(), minlength=layout.spread)
 
 
 def _count_ngrams(batches: Batches, layout: Broadcast) -> Batches:
     for chunk in text_chunks(batches):
-        routed = layout.value.route(layout.value.windows(*layout.value.word_ids(chunk["text"])))
-        counted = np.vstack([routed.ngrams, np.bincount(routed.places)])
-        shards, bodies = zip(*((shard, pack_ngrams(counted[:, span])) for shard, span in routed.by_shard()))
-        yield pa.record_batch({"shard": shards, "body": bodies})
+        windows = layout.value.windows(*layout.value.word_ids(chunk["text"]))
+        yield _count_messages(layout.value.route(windows, layout.value.widths[0]))
+
+
+def _relay_counts(batches: Batches, layout: Broadcast, width: int) -> Batches:
+    for parcel in _parcels(batches):
+        counted = np.hstack([unpack_ngrams(message["body"]) for message in parcel])
+        yield _count_messages(layout.value.route(counted[:-1], width), counted[-1])
+
+
+def _count_messages(routed: Routed, counts: np.ndarray | None = None) -> pa.RecordBatch:
+    counted = np.vstack([routed.ngrams, np.bincount(routed.places, counts).astype(np.int64, copy=False)])
+    return pa.RecordBatch.from_pylist(_messages(routed, counted))
+
+
+def _messages(routed: Routed, rows: np.ndarray, **sender: int) -> list[dict]:
+    return [
+        {"shard": shard, "size": span.stop - span.start, "body": pack_ngrams(rows[:, span]), **sender}
+        for shard, span in routed.by_shard()
+    ]
 
 
 def _build_trie(batches: Batches, layout: Broadcast, discounts: Sequence[float], folder: str) -> Batches:
@@ -236,18 +307,48 @@ def _trie_path(folder: str, shard: int) -> str:
 
 
 def _ask(batches: Batches, model: Broadcast) -> Batches:
-    """Per chunk of texts: its distinct n-grams, in one message for each shard, and a message with its words."""
+    """Per chunk of texts: its distinct n-grams, in one message for each address, and a message with its words."""
     layout = model.value.layout
     for chunk in text_chunks(batches):
         ids, lengths = layout.word_ids(chunk["text"])
-        routed = layout.route(layout.windows(ids, lengths))
+        routed = layout.route(layout.windows(ids, lengths), layout.widths[0])
         own = {"body": pack(ids[None]), "lengths": pack(lengths[None]), "ids": chunk["id"].to_pylist()}
-        address = {"chunk": chunk["row"][0].as_py(), "digest": xxh3_64_intdigest(repr(own["ids"]).encode()) >> 1}
-        messages = [
-            address | {"shard": shard, "size": span.stop - span.start, "body": pack_ngrams(routed.ngrams[:, span])}
-            for shard, span in routed.by_shard()
-        ]
-        yield pa.RecordBatch.from_pylist([address | own | {"shard": _NO_SHARD}, *messages], _MESSAGE)
+        yield _requests(routed, own, chunk["row"][0].as_py(), repr(own["ids"]).encode())
+
+
+def _requests(routed: Routed, remembered: dict, chunk: int, identity: bytes) -> pa.RecordBatch:
+    sender = {"chunk": chunk, "digest": xxh3_64_intdigest(identity) >> 1}
+    own = remembered | sender | {"shard": _NO_SHARD, "size": len(routed.shards)}
+    return pa.RecordBatch.from_pylist([own, *_messages(routed, routed.ngrams, **sender)], _MESSAGE)
+
+
+def _relay_requests(batches: Batches, model: Broadcast, width: int) -> Batches:
+    """Ask for a parcel's n-grams as a chunk would, and remember who asked for which."""
+    for parcel in _parcels(batches):
+        if parcel[0]["shard"] == _NO_SHARD:
+            yield pa.RecordBatch.from_pylist(parcel, _MESSAGE)
+            continue
+        routed = model.value.layout.route(np.hstack([unpack_ngrams(message["body"]) for message in parcel]), width)
+        askers = pack(np.array([[message[field] for message in parcel] for field in _MESSAGE.names[:4]]))
+        yield _requests(routed, {"body": pack(routed.places[None]), "lengths": askers}, parcel[0]["chunk"], askers)
+
+
+def _relay_replies(messages: pa.Table) -> pa.Table:
+    """Hand each asker of a parcel its share of the facts. What an earlier sender remembers travels on, alone."""
+    if messages["shard"].to_pylist() == [_NO_SHARD]:
+        return messages
+    own, facts = _replies(messages)
+    shards, chunks, digests, sizes = unpack(own["lengths"])
+    bodies = [pack(part) for part in np.hsplit(facts.take(unpack(own["body"])[0], axis=1), np.cumsum(sizes)[:-1])]
+    return pa.table([shards, chunks, digests, sizes, bodies, *[pa.nulls(len(sizes))] * 2], schema=_MESSAGE)
+
+
+def _replies(messages: pa.Table) -> tuple[dict, np.ndarray]:
+    """What a sender remembers, and the facts on its n-grams in the order in which it sent them."""
+    own, *replies = messages.sort_by("shard").to_pylist()
+    if own["shard"] != _NO_SHARD or own["size"] != sum(reply["size"] for reply in replies):
+        raise RuntimeError("A repeated task read other rows than before. Score rows from files or a checkpoint")
+    return own, np.hstack([unpack(reply["body"]) for reply in replies])
 
 
 def _answer(batches: Batches, model: Broadcast) -> Batches:
@@ -267,12 +368,10 @@ def _answer(batches: Batches, model: Broadcast) -> Batches:
 
 
 def _score_chunk(messages: pa.Table, model: Broadcast) -> pa.Table:
-    own, *replies = messages.sort_by("shard").to_pylist()
-    if own["shard"] != _NO_SHARD:
-        raise RuntimeError("A repeated task read other rows than before. Score rows from files or a checkpoint")
+    own, facts = _replies(messages)
     layout, (lengths,) = model.value.layout, unpack(own["lengths"])
     windows = layout.windows(unpack(own["body"])[0], lengths)
-    facts = np.hstack([unpack(reply["body"]) for reply in replies]).take(layout.route(windows).places, axis=1)
+    facts = facts.take(layout.route(windows, layout.widths[0]).places, axis=1)
     counts, probabilities = model.value.token_probabilities(windows[0], facts)
     additive = (counts + _ADDITIVE_COUNT) / (model.value.tokens + _ADDITIVE_COUNT * (model.value.vocabulary + 1))
     per_token = {"n_known": (counts > 0) * 1, "base_score": np.log10(additive), "score": np.log10(probabilities)}

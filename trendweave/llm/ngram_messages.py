@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -45,6 +47,7 @@ class Layout:
         counts: How often each of those occurs.
         spread: How many of them, from the first, are so common that their n-grams are spread over all
             shards. Those of any other first word stay together.
+        fan_out: The most messages that a chunk of n-grams is cut into; see ``widths``.
     """
 
     order: int
@@ -52,6 +55,18 @@ class Layout:
     hashes: np.ndarray
     counts: np.ndarray
     spread: int
+    fan_out: int
+
+    @cached_property
+    def widths(self) -> list[int]:
+        """For each hop on the way to a shard, how many neighbouring shards share an address. The last is 1.
+
+        Cutting a chunk into a message for each of very many shards would leave a few n-grams in each.
+        It goes to ranges of shards instead, where relays pool the messages of many chunks and cut them again.
+        """
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.shards)
+        step = math.ceil(self.shards ** (1 / hops))
+        return [step**hop for hop in reversed(range(hops))]
 
     @cached_property
     def _ranks(self) -> pd.Index:
@@ -72,11 +87,12 @@ class Layout:
         firsts = ranges(starts[:-1], lengths + 1)
         return np.stack([padded[step:][firsts] for step in range(self.order)])
 
-    def route(self, windows: np.ndarray) -> Routed:
-        """The distinct n-grams, by shard and then by first word. Equal windows always give the same order."""
+    def route(self, windows: np.ndarray, width: int = 1) -> Routed:
+        """The distinct n-grams, by range of ``width`` shards and then by first word, always in the same order."""
         ngrams, places = distinct(windows)
         first, second = ngrams[:2].view(np.uint64)
         shards = scramble(scramble(first) + second * (first < self.spread)) % np.uint64(self.shards)
+        shards //= np.uint64(width)
         position_bits = ngrams.shape[1].bit_length()
         order = np.arange(ngrams.shape[1])
         for keys in (np.minimum(first, len(self.hashes)), shards):

@@ -76,8 +76,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
     model = LanguageModel.train(documents.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    per_token = (F.col("score") / F.col("n_tokens")).alias("score_per_token")
     return model.score(documents).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", per_token
     )
 
 
