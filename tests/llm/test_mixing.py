@@ -1,15 +1,18 @@
+import json
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import tuples_of
 from tests.llm.making import frame, plan_of
+from trendweave.llm import mixing
 from trendweave.llm.mixing import plan_mix, word_sizes
 from trendweave.llm.recipe import standard_mix
 
 SIZES, WEIGHTS = "id long, source string, size long", "source string, weight double"
-DOCUMENTS = "doc_id long, text string, source string"
+DOCUMENTS, LATER = "doc_id long, text string, source string", "array<struct<draw: long, size: long>>"
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_limit_and_targets_are_met(spark):
@@ -34,6 +37,44 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit_and_targets_are_m
     assert tuples_of(plan_mix(table, weights, seed=1).allocate(table)) != tuples_of(allocated)
 
 
+def targets_by_resharing(sizes, weights):
+    """The water-filling as it is told: cap whoever is above, and share out the rest again."""
+    capped = {}
+    while True:
+        others = {source: weight for source, weight in weights.items() if source not in capped}
+        left = sum(sizes.values()) - sum(capped.values())
+        shares = {source: left * weight / sum(others.values()) for source, weight in others.items()}
+        if not (above := {source: 3 * sizes[source] for source in others if shares[source] > 3 * sizes[source]}):
+            return shares | capped
+        capped |= above
+
+
+def test_targets_equal_plain_resharing_and_gaps_are_closed_with_several_documents(spark):
+    rng = random.Random(1)
+    lengths = {f"s{n}": [rng.choice([1, 2, 3, 400]) * 2**n for _ in range(120)] for n in range(12)}
+    weights = {source: rng.uniform(0.5, 3) for source in lengths}
+    rows = [(number, *row) for number, row in enumerate((key, size) for key, own in lengths.items() for size in own)]
+    table = frame(spark, rows, SIZES)
+    allocated = plan_mix(table, frame(spark, list(weights.items()), WEIGHTS)).allocate(table)
+    found = tuples_of(allocated.groupBy("source", "target").sum("taken"))
+    expected = targets_by_resharing({source: sum(own) for source, own in lengths.items()}, weights)
+    assert {source: target for source, target, _ in found} == pytest.approx(expected)
+    assert all(abs(taken - target) <= max(lengths[source]) / 2 for source, target, taken in found)
+
+    later = F.from_json(F.lit(json.dumps([{"draw": size, "size": size} for size in (50, 20, 9, 7, 4)])), LATER)
+    assert spark.range(1).select(mixing._closing_draws(later, F.lit(32.0))).first()[0] == [20, 9, 4]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_each_repeat_of_an_id_is_drawn_by_itself(spark, doc_id):
+    rows = [(doc_id, "w " * 10, "a")] * 900 + [(doc_id, "w " * 5, "a")] * 200 + [(1, "w " * 10_000, "b")]
+    table = frame(spark, rows, DOCUMENTS)
+    mix = standard_mix(sizes := word_sizes(table))
+    taken = dict(mix.allocate(sizes).groupBy("source").sum("taken").collect())
+    assert abs(taken["a"] - 20_000 / 3) <= 5
+    assert dict(word_sizes(mix.apply(table)).groupBy("source").sum("size").collect()) == taken
+
+
 def test_odd_rows_and_a_budget_that_cannot_be_met(spark):
     rows = [(1, "a\xa0b\tc\x0bd ", "x"), (1, "a\xa0b\tc\x0bd ", "x"), (None, "w " * 50_000, "x"), (2, None, "x")]
     rows += [(3, "", "empty"), (4, "a", "unweighed"), (5, "a", "negative")]

@@ -9,19 +9,47 @@ from pyspark.sql import functions as F
 
 from trendweave.llm.tasks import broadcast_if_small
 from trendweave.llm.words import WORD_PATTERN
+from trendweave.operators.relational import with_running_total
 from trendweave.runtime import checkpoint
 
 _MIN_BLOCK_SIZE = 128
 
 
+def word_count(text: Column | str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
 def word_sizes(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
 ) -> DataFrame:
     """Each document's ``id``, ``source`` and ``size`` in words, 0 for a null text. The texts are read once."""
-    size = F.coalesce(F.regexp_count(text_column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    return checkpoint(
-        documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"))
-    )
+    size = word_count(text_column).alias("size")
+    return checkpoint(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size))
+
+
+@dataclass(frozen=True)
+class Lottery:
+    """A seeded order of the rows. Those of an id that is ``repeated`` in its source each get their own place."""
+
+    seed: int
+    repeated: DataFrame | None = None
+
+    @classmethod
+    def over(cls, sizes: DataFrame, seed: int) -> Lottery:
+        lots = cls(seed).drawn(sizes, "id", "source", F.col("size")).groupBy("key", "draw").count()
+        repeated = checkpoint(lots.where("count > 1").drop("count"))
+        return cls(seed, None if repeated.isEmpty() else broadcast_if_small(repeated))
+
+    def drawn(self, rows: DataFrame, id_column: str, source_column: str, size: Column) -> DataFrame:
+        """Each ``row`` with its source's ``key`` and its ``draw``, which is evenly spread from 0 to 2**63."""
+        size = F.zeroifnull(size).cast("long").alias("size")
+        keyed = rows.select(F.struct("*").alias("row"), _key(source_column), _draw(F.lit(self.seed), id_column), size)
+        if self.repeated is None:
+            return keyed.drop("size")
+        lone, repeats = (keyed.join(self.repeated, ["key", "draw"], how) for how in ("left_anti", "left_semi"))
+        placed = checkpoint(repeats.withColumns({"place": F.monotonically_increasing_id(), "one": F.lit(1)}))
+        numbered = with_running_total(placed, ["key", "draw", "size"], "place", "one")
+        return lone.drop("size").unionByName(numbered.select("row", "key", _draw("draw", "size", "below")))
 
 
 @dataclass(frozen=True)
@@ -29,24 +57,30 @@ class Mix:
     """How often each document occurs in a mix. ``sources`` decides that with one row per source."""
 
     sources: DataFrame
-    seed: int
+    lottery: Lottery
 
     def allocate(self, sizes: DataFrame) -> DataFrame:
         """Per document: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``."""
-        joined = self._joined(sizes, "id", "source")
+        joined = self._with_copies(self.lottery.drawn(sizes, "id", "source", F.col("size")))
         taken = (F.col("copies") * F.col("row.size")).alias("taken")
         return joined.select("row.id", "row.source", "row.size", "source_size", "target", "copies", taken)
 
-    def apply(self, documents: DataFrame, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
-        """The mix itself: each row, unchanged, as many times as it is taken."""
-        joined = self._joined(documents, id_column, source_column)
-        return joined.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    def apply(
+        self, documents: DataFrame, id_column: str = "doc_id", source_column: str = "source", size: Column | None = None
+    ) -> DataFrame:
+        """The mix itself: each row, unchanged, as many times as it is taken.
+
+        Args:
+            size: What the mix was planned on, if not the words of ``text``. Only repeated ids need it.
+        """
+        drawn = self.lottery.drawn(documents, id_column, source_column, word_count("text") if size is None else size)
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+        return self._with_copies(drawn).select("row", copies).select("row.*")
 
-    def _joined(self, rows: DataFrame, id_column: str, source_column: str) -> DataFrame:
-        keyed = rows.select(F.struct("*").alias("row"), _key(source_column), _draw(id_column, self.seed))
-        once_more = (F.col("draw") <= F.col("last_draw")) | (F.col("draw") == F.col("closing_draw"))
+    def _with_copies(self, drawn: DataFrame) -> DataFrame:
+        once_more = (F.col("draw") <= F.col("last_draw")) | F.array_contains("closing_draws", F.col("draw"))
         copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
-        return keyed.join(self.sources, "key").withColumn("copies", copies.cast("int"))
+        return drawn.join(self.sources, "key").withColumn("copies", copies.cast("int"))
 
 
 def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> Mix:
@@ -54,21 +88,22 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoc
 
     No source's target exceeds ``max_epochs`` times its size; the excess goes to the other sources by
     weight until none is above. Every document is taken once per whole epoch of its source. For the
-    fraction left, documents are taken whole in a seeded random order while they fit, and then the one
-    that best closes the gap. A source thus misses its target by at most half its largest document,
-    and the choice depends only on ids, sizes and the seed.
+    fraction left, documents are taken whole in a seeded random order while they fit. The gap is then
+    filled with later ones that still fit, and closed with one that overshoots if that comes nearer. A
+    source thus misses its target by at most half its largest document, and usually by far less. The
+    choice depends only on ids, sizes and the seed.
 
     A null source is a source like any other. One with no weight, or a null or negative one, gets
     nothing. If the limits leave no room for the budget, the mix is smaller. A null size is 0. Rows that
-    share an id and a source, be the id null, all count and are taken equally often. An empty table
-    gives an empty mix.
+    share an id, be it null, are each drawn by themselves; if they tie in size too, in their order in
+    the input. An empty table gives an empty mix.
 
     Args:
         sizes: ``id``, ``source`` and ``size`` in any unit, as from ``word_sizes``.
         weights: ``source`` and ``weight``. The weights of a repeated source add up.
     """
-    size = F.coalesce("size", F.lit(0)).alias("size")
-    documents = sizes.select(_key("source"), _draw("id", seed), size)
+    lottery, size = Lottery.over(sizes, seed), F.zeroifnull("row.size").alias("size")
+    documents = lottery.drawn(sizes, "id", "source", F.col("size")).select("key", "draw", size)
     blocks = F.ceil(F.least(F.count("*") / _MIN_BLOCK_SIZE, F.sqrt(F.count("*"))))
     totals = documents.groupBy("key").agg(F.sum("size").alias("source_size"), blocks.alias("blocks"))
     weighed = totals.join(weights.groupBy(_key("source")).agg(F.sum("weight").alias("weight")), "key", "left")
@@ -83,7 +118,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoc
     )
     fractions = _fractional_epochs(documents, targets.where(F.col("rest") > 0).select("key", "blocks", "rest"))
     plan = targets.select("key", "source_size", "target", "epochs").join(fractions, "key", "left")
-    return Mix(broadcast_if_small(checkpoint(plan)), seed)
+    return Mix(broadcast_if_small(checkpoint(plan)), lottery)
 
 
 def _key(source: str) -> Column:
@@ -91,9 +126,8 @@ def _key(source: str) -> Column:
     return F.struct(F.col(source).alias("source")).alias("key")
 
 
-def _draw(id_column: str, seed: int) -> Column:
-    """A document's place in the seeded order, evenly spread from 0 to 2**63."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 1).alias("draw")
+def _draw(*columns: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1).alias("draw")
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:
@@ -111,7 +145,7 @@ def _water_level(sources: DataFrame, budget: float) -> float:
 
 
 def _fractional_epochs(documents: DataFrame, rests: DataFrame) -> DataFrame:
-    """Per source, the ``last_draw`` that fits into its ``rest`` and the ``closing_draw`` taken after it.
+    """Per source, the ``last_draw`` that fits into its ``rest`` and the ``closing_draws`` taken after it.
 
     Draws are totalled in blocks, and only the block in which the rest runs out is looked at one by
     one. A task therefore orders about the square root of a source's documents, however large it is.
@@ -130,16 +164,34 @@ def _fractional_epochs(documents: DataFrame, rests: DataFrame) -> DataFrame:
 
     source = Window.partitionBy("key")
     fits, gap = F.col("through") <= F.col("room"), F.col("gap")
-    miss = F.abs(F.col("size") - gap)
+    could_help = ~fits & (F.col("size") > 0) & (F.col("size") < 2 * gap)
     return (
         in_blocks.join(broadcast_if_small(last_blocks), ["key", "block"])
         .groupBy("key", "block", "room", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("through", F.sum("size").over(source.orderBy("draw")))
         .withColumn("gap", F.col("room") - F.max(F.when(fits, F.col("through")).otherwise(0)).over(source))
-        .groupBy("key")
+        .groupBy("key", "gap")
         .agg(
             F.max(F.when(fits, F.col("draw")).otherwise(F.col("block") - 1)).alias("last_draw"),
-            F.min(F.when(~fits & (miss < gap), F.struct(miss, "draw")))["draw"].alias("closing_draw"),
+            F.sort_array(F.collect_list(F.when(could_help, F.struct("draw", "size")))).alias("later"),
         )
+        .select("key", "last_draw", _closing_draws(F.col("later"), gap).alias("closing_draws"))
     )
+
+
+def _closing_draws(later: Column, gap: Column) -> Column:
+    """Those of the later documents that fit the gap in turn, and then the smallest other one if that comes nearer."""
+
+    def consider(state: Column, document: Column) -> Column:
+        taken = state.withField("gap", state["gap"] - document["size"])
+        taken = taken.withField("draws", F.array_append(state["draws"], document["draw"]))
+        spare = F.least(state["spare"], F.struct(document["size"].alias("size"), document["draw"].alias("draw")))
+        return F.when(document["size"] <= state["gap"], taken).otherwise(state.withField("spare", spare))
+
+    def close(state: Column) -> Column:
+        with_spare = F.array_append(state["draws"], state["spare"]["draw"])
+        return F.when(state["spare"]["size"] < 2 * state["gap"], with_spare).otherwise(state["draws"])
+
+    kinds = "struct<gap: double, draws: array<long>, spare: struct<size: double, draw: long>>"
+    return F.aggregate(later, F.struct(gap, F.array(), F.lit(None)).cast(kinds), consider, close)
