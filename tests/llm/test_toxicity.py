@@ -47,6 +47,31 @@ def test_an_insult_is_found_anywhere_in_a_long_text_and_in_a_form_never_seen(spa
     assert clean < 0.3 and min(found) > 0.7
 
 
+def window_logit(weights, vectors):
+    """The network for one window, a word and a direction at a time."""
+    directions = []
+    for side, step in enumerate((1, -1)):
+        states = [np.zeros(weights["recurrent"].shape[2])]
+        for vector in vectors[::step]:
+            fed = np.split(weights["input"][side] @ vector + weights["bias"][side, :, 0], 3)
+            recurred = np.split(weights["recurrent"][side] @ states[-1], 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - recurred[gate])) for gate in (0, 1))
+            states.append(update * states[-1] + (1 - update) * np.tanh(fed[2] + reset * recurred[2]))
+        directions.append(states[1:][::step])
+    states = np.hstack(directions)
+    attention = np.exp(states @ weights["attention"])
+    return attention @ states @ weights["output"] / attention.sum() + weights["offset"][0]
+
+
+@pytest.mark.parametrize("length", [1, 62, 63, 110, 111, 500])
+def test_a_score_is_that_of_the_worst_window_under_a_plain_network(model, length):
+    classifier, words = model.classifier, insulting(random.Random(length), length).split()
+    vectors = [classifier.embeddings[classifier._known_features(pa.array([word]))[0]].sum(axis=0) for word in words]
+    starts = {*range(0, len(words) - 64, 48), max(0, len(words) - 64)}
+    worst = max(window_logit(classifier.weights, vectors[start : start + 64]) for start in starts)
+    assert classifier.logits(pa.array(["ka", " ".join(words)]))[1] == pytest.approx(worst, abs=1e-3)
+
+
 def test_texts_without_words_score_zero_and_copies_score_alike(spark, model):
     assert scores(spark, model, [None, "", " ?! "]).tolist() == [0, 0, 0]
     first, _, again = scores(spark, model, ["kari grobnix", prose(random.Random(3), 500), "kari grobnix"])

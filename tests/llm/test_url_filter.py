@@ -1,9 +1,10 @@
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from tests.comparing import tuples_of
-from tests.llm.making import frame, plan_of
+from tests.llm.making import frame, plan_of, smallest_reachable
 from trendweave.llm.url_filter import declared_aliases, judge_urls, rule_table
 from trendweave.llm.urls import declared_links, resolve
 
@@ -54,6 +55,29 @@ def test_a_block_reaches_every_alias_but_not_an_explicit_allow(spark):
     assert len(judged) == len(pages) and blocked == dict.fromkeys([1, 2, 3, 5, *range(100, 400)], "http://bad.org/")
 
 
+def test_verdicts_equal_trying_every_rule_and_walking_every_chain(spark):
+    rng = random.Random(0)
+
+    def address(labels):
+        return ".".join(rng.choices("abc", k=labels)), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 3)))
+
+    rules = {address(rng.randint(2, 3)): rng.choice(["allow", "block"]) for _ in range(25)}
+    urls = sorted({address(rng.randint(1, 5)) for _ in range(500)})
+    edges = [rng.sample(urls, 2) for _ in range(150)]
+
+    def own_verdict(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        return min(((-len("".join(rule)), rules[rule]) for rule in fitting), default=(0, None))[1]
+
+    roots, written = smallest_reachable(urls, edges), {url: "http://" + "".join(url) for url in urls}
+    blocked = {roots[url] for url in urls if own_verdict(*url) == "block"}
+    table = frame(spark, [("".join(rule), verdict) for rule, verdict in rules.items()], "rule string, verdict string")
+    pages = frame(spark, [(number, written[url], None) for number, url in enumerate(urls)], PAGES)
+    judged = judge_urls(pages, table, frame(spark, [(written[a], written[b]) for a, b in edges], ALIASES))
+    expected = [own_verdict(*url) or ("block" if roots[url] in blocked else "allow") for url in urls]
+    assert tuples_of(judged, "page_id", "verdict") == list(enumerate(expected))
+
+
 def test_links_resolve_as_in_the_standard_library(spark):
     links = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y#s", ".", "..", "../g", "../../../g", "g/../h", "ftp://z/y"]
     cases = [(base, link) for base in ("http://a/b/c/d?q", "https://a/") for link in links]

@@ -17,8 +17,6 @@ from trendweave.llm.window_classifier import Training, WindowClassifier
 from trendweave.runtime import checkpoint
 
 _HAS_WORD = r"[\p{L}\p{N}]"
-# No single text may take more than this share of the sample's bytes.
-_LARGEST_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -38,19 +36,24 @@ class ToxicityModel:
         label_column: str = "toxic",
         sample_size: int = 2_500,
         sample_bytes: int = 8 * 2**20,
+        max_text_bytes: int = 2**19,
         training: Training = Training(),
     ) -> ToxicityModel:
         """Learn from at most ``sample_size`` whole documents, and ``sample_bytes`` of text, per label.
 
         A label other than 0 means toxic. Null labels, labels without a document, and texts without a
         word are ignored, and copies of a text count once. Unless both labels occur, all scores are 0.
+
+        Args:
+            max_text_bytes: A longer document is not sampled, lest a few fill the whole sample. It is
+                scored like any other.
         """
         texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") != 0).alias("label"))
         marks = checkpoint(marks.dropna().join(texts, "id", "left_semi"))
         counts = label_counts(marks, max_labels=2)
         drawn = texts.join(F.broadcast(sample_per_label(marks, counts, sample_size)), "id")
-        sample = _within_bytes(drawn, sample_bytes).toArrow()
+        sample = _within_bytes(drawn, sample_bytes, max_text_bytes).toArrow()
         sample = sample.sort_by([("position", "ascending"), ("label", "ascending")])
         is_toxic = sample["label"].to_numpy()
         if is_toxic.all() or not is_toxic.any():
@@ -67,10 +70,10 @@ class ToxicityModel:
         return pa.array(sigmoid(logits + self.prior))
 
 
-def _within_bytes(drawn: DataFrame, budget: int) -> DataFrame:
+def _within_bytes(drawn: DataFrame, budget: int, longest: int) -> DataFrame:
     """Each label's distinct texts with words, in the order of ``position``, as far as they fit the budget."""
     # The checkpoint keeps these filters on the sample, where they would otherwise be pushed down to all texts.
-    is_usable = F.col("text").rlike(_HAS_WORD) & (F.octet_length("text") <= budget * _LARGEST_SHARE)
+    is_usable = F.col("text").rlike(_HAS_WORD) & (F.octet_length("text") <= longest)
     usable = checkpoint(drawn).where(is_usable)
     texts = usable.groupBy("label", text_or_empty("text").alias("text")).agg(F.min("position").alias("position"))
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("position"))

@@ -14,9 +14,6 @@ from trendweave.runtime import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
-# A domain name has at most this many labels, so no longer suffix of a host can be a rule's.
-_MAX_LABELS = 127
-
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """A table of rules from two short lists, each rule written as host and path: ``example.com/en/``."""
@@ -78,7 +75,9 @@ def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         host_of(as_url).alias("suffix"), path_of(as_url).alias("prefix"), "rule", "verdict"
     )
     parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    labels = F.least(F.size(F.split("host", r"\.")), F.lit(_MAX_LABELS))
+    # No suffix with more labels than the longest rule's can be a rule's.
+    longest = parsed.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    labels = F.least(F.size(F.split("host", r"\.")), F.lit(longest))
     suffixes = parts.withColumn("labels", F.explode(F.sequence(F.lit(1), labels))).withColumn(
         "suffix", F.expr("substring_index(host, '.', -labels)")
     )
