@@ -5,15 +5,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import unseen_layouts
 from tests.llm.making import frame
 from trendweave.llm.html_extraction import Extractor
-from trendweave.llm.html_features import describe
 from trendweave.llm.html_tree import Kind, parse
 from trendweave.llm.starter_pages import starter_pages
 from trendweave.llm.tree_crf import Forest, TreeField
 
 FIRST, SECOND = "The river rose through the night and by morning the lower town was cut off.", "Nobody was hurt."
-STORY, TEXT = f"<h1>Flood</h1><p>{FIRST}<p>{FIRST}<p>{SECOND}</p>", f"Flood {FIRST} {FIRST} {SECOND}"
+BODY = f"<p>{FIRST}<p>{FIRST}<p>{SECOND}</p>"
+STORY, TEXT = f"<h1>Flood</h1>{BODY}", f"Flood {FIRST} {FIRST} {SECOND}"
 LINKS = "<ul>" + "<li><a href=/x>Section</a>" * 5 + "</ul>"
 # A made-up reader comment, longer than the article.
 COMMENT = "<div><b>reader1</b><p>" + "I remember the flood of my childhood very well. " * 9 + "</p></div>"
@@ -28,6 +29,24 @@ LAYOUTS = {
         <div class=usercomments>{COMMENT}</div></article>""",
     "no names": f"<div>{LINKS}</div><div>Buy boots now.</div><div>{STORY}</div><div>{LINKS}</div><div>Imprint</div>",
     "no wrapper": f"<title>Tab</title><nav>{LINKS}</nav>{STORY}<footer>Imprint",
+    "topics as classes": f"""<nav>{LINKS}</nav><main><article class="post category-social tag-search">
+        <h2>Flood</h2>{BODY}</article></main>""",
+    "a wrapper named after its neighbour": f"""<div class="layout with-sidebar"><article><h2>Flood</h2>{BODY}</article>
+        <aside>{LINKS}</aside></div>""",
+    "a state as a class": f'<h1>Flood</h1><article class="post has-comments">{BODY}</article><footer>Imprint',
+    **{
+        f"a section called {slug}": f"""<article><h1>Flood</h1><p>{FIRST}</p><section id="{slug}"><p>{FIRST}</section>
+            <p>{SECOND}</article>"""
+        for slug in ("side-effects", "legal-background")
+    },
+    "a standfirst": f"<article><header><h1>Flood</h1><p>{FIRST}</p></header><p>{FIRST}<p>{SECOND}</article>",
+    "two boxes around an advert": f"""<nav>{LINKS}</nav><div class="text"><h1>Flood</h1><p>{FIRST}</div>
+        <div class="ad">Buy boots now.</div><div class="text"><p>{FIRST}<p>{SECOND}</div><footer>Imprint""",
+    "comments as nested articles": f"""<article>{STORY}<section><h2>Two replies</h2>
+        <article>{COMMENT}</article><article><p>So do I.</article></section></article>""",
+    "an advert within a paragraph": f"""<article>{STORY}<p><span class="advert">Buy <span>boots</span> now.</span></p>
+        </article>""",
+    "a styled part of a word": f"""<article>{STORY.replace("Nobody", 'N<b class="brand">obod</b>y')}</article>""",
 }
 
 
@@ -59,10 +78,15 @@ def test_no_markup_is_too_broken(pieces):
 
 def test_blocks_of_pages_that_were_not_trained_on_are_labelled_well():
     pages = parse(starter_pages(300, seed=99))
-    marginals, _ = Extractor.starter().field.marginals(pages.forest, *describe(pages))
+    marginals = Extractor.starter().marginals(pages)
     assert ((marginals > 0.5) == pages.marks)[pages.kinds == Kind.TEXT].mean() > 0.95
 
 
+def test_most_hand_written_layouts_that_were_not_tuned_on_come_out_exactly():
+    found = Extractor.starter().extract(list(unseen_layouts.PAGES.values()))
+    assert found.count(unseen_layouts.MAIN_TEXT) >= 0.85 * len(found)
+
+
 def test_message_passing_equals_enumeration():
     rng, parents = np.random.default_rng(0), np.array([-1, 0, 1, 1, 0, 4, -1])
     field, nodes = TreeField(rng.normal(size=7), rng.normal(size=(7, 2, 2))), np.arange(7)

@@ -2,6 +2,7 @@
 
 Every element and text block is either content or not. Potentials tie each to its own features and to
 its parent, so a short line is kept for the company that it is in, and a long reader comment is not.
+Names can mislead, so a first, smaller model judges which hints of furniture to believe.
 """
 
 from __future__ import annotations
@@ -9,27 +10,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendweave.llm.html_features import EDGE_TYPES, FEATURES, describe
-from trendweave.llm.html_tree import Kind, parse
+from trendweave.llm.html_features import EDGE_TYPES, FEATURES, describe, describe_hinted
+from trendweave.llm.html_tree import Kind, Pages, parse
 from trendweave.llm.starter_pages import starter_pages
 from trendweave.llm.tasks import per_text, text_or_empty
-from trendweave.llm.tree_crf import TreeField
+from trendweave.llm.tree_crf import TreeField, fit_log_odds
 
 _TRAINING_STEPS = 80
-_RIDGE = 5.0
+_RIDGE, _HINT_RIDGE = 5.0, 1.0
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """A trained model."""
+    """A trained model: the log odds that a hint of furniture holds, per feature, and the tree's potentials."""
 
+    belief: np.ndarray
     field: TreeField
 
     @classmethod
@@ -56,15 +57,19 @@ class Extractor:
     @classmethod
     def of_pages(cls, labelled: Sequence[str]) -> Extractor:
         pages, field = parse(labelled), TreeField(np.zeros(FEATURES), np.zeros((EDGE_TYPES, 2, 2)))
-        field.fit(pages.forest, *describe(pages), pages.marks, _TRAINING_STEPS, _RIDGE)
-        return cls(field)
+        is_furniture = pages.forest.subtree_sums(pages.marks * pages.characters)[pages.hints > 0] == 0
+        belief = fit_log_odds(describe_hinted(pages), is_furniture, FEATURES, _TRAINING_STEPS, _HINT_RIDGE)
+        extractor = cls(belief, field)
+        field.fit(pages.forest, *extractor._described(pages), pages.marks, _TRAINING_STEPS, _RIDGE)
+        return extractor
 
     def main_text(self, html: Column | str) -> Column:
         """The text blocks that are more likely content than not, in page order, joined by one space.
 
         Character references are decoded, and white space in a block becomes one space. Pages of any
         length and depth are read whole, as far as they go if they are cut off. Null or empty HTML, and
-        a page without content, give the empty string.
+        a page without content, give the empty string. A block that is exactly as likely either way is
+        dropped. Each row is judged by itself, so repeated rows get the same text and no rows give none.
         """
         return per_text(html, self.main_texts, "string")
 
@@ -73,9 +78,19 @@ class Extractor:
 
     def extract(self, htmls: Sequence[str]) -> list[str]:
         pages = parse(htmls)
-        marginals, _ = self.field.marginals(pages.forest, *describe(pages))
         blocks = np.flatnonzero(pages.kinds == Kind.TEXT)
-        is_content = marginals[blocks] > 0.5
-        texts = compress(pages.texts, is_content)
-        counts = np.bincount(pages.forest.trees[blocks[is_content]], minlength=len(htmls))
-        return [" ".join(islice(texts, count)) for count in counts]
+        kept = np.flatnonzero(self.marginals(pages)[blocks] > 0.5)
+        is_parted = np.diff(pages.runs[kept], prepend=0) > 0
+        pieces = [[] for _ in htmls]
+        for block, page, spaces in zip(kept.tolist(), pages.forest.trees[blocks[kept]].tolist(), is_parted.tolist()):
+            pieces[page] += " " * spaces, pages.texts[block]
+        return ["".join(own[1:]) for own in pieces]
+
+    def marginals(self, pages: Pages) -> np.ndarray:
+        """Each node's probability of being content."""
+        return self.field.marginals(pages.forest, *self._described(pages))[0]
+
+    def _described(self, pages: Pages) -> tuple[np.ndarray, np.ndarray]:
+        believed = pages.hints.copy()
+        believed[believed > 0] *= self.belief[describe_hinted(pages)].sum(axis=0) > 0
+        return describe(pages, believed)

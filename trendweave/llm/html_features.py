@@ -1,4 +1,4 @@
-"""What the extraction model sees of each node: its markup, the shape of its text and its place on the page.
+"""What the extraction models see of each node: its markup, the shape of its text and its place on the page.
 
 No feature looks at the words themselves, so one model serves all languages.
 """
@@ -7,42 +7,74 @@ from __future__ import annotations
 
 import numpy as np
 
-from trendweave.llm.html_tree import Hint, Kind, Pages
+from trendweave.llm.html_hints import EVIDENCE_KINDS, Hint
+from trendweave.llm.html_tree import Kind, Pages
 
 # Features come in families, and a node has exactly one value of each.
 _VALUES_PER_FAMILY = 512
-FEATURES = 16 * _VALUES_PER_FAMILY
+FEATURES = 20 * _VALUES_PER_FAMILY
 EDGE_TYPES = 3 * len(Kind)
 
 _LENGTH_STEPS = (1, 16, 48, 128, 384, 1_536)
 _LINK_STEPS = (0.01, 0.3, 0.6, 0.9)
 _SHARE_STEPS = (0.05, 0.25, 0.5, 0.9, 0.999)
 _HEADINGS = (Kind.HEADLINE, Kind.HEADING)
-_FLOW = (Kind.TEXT, *_HEADINGS, Kind.PARAGRAPH, Kind.LIST, Kind.ITEM, Kind.FIGURE)
+_FLOW = (Kind.TEXT, *_HEADINGS, Kind.PARAGRAPH, Kind.LIST, Kind.ITEM, Kind.FIGURE, Kind.INLINE)
 
 
-def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
+def describe_hinted(pages: Pages) -> np.ndarray:
+    """A column of feature numbers for each node that has a hint of furniture, to judge that hint by."""
+    forest, kinds = pages.forest, pages.kinds
+    characters, linked = forest.subtree_sums(pages.characters), forest.subtree_sums(pages.link_characters)
+    prose = pages.characters - pages.link_characters
+
+    def holds(nodes: np.ndarray) -> np.ndarray:
+        return forest.subtree_sums(nodes) - nodes > 0
+
+    def within(nodes: np.ndarray) -> np.ndarray:
+        return forest.inherited(nodes)[forest.parents]
+
+    has_h1, has_heading = holds(kinds == Kind.HEADLINE), holds(np.isin(kinds, _HEADINGS))
+    in_article, in_content, in_hinted = map(within, (kinds == Kind.ARTICLE, pages.is_content, pages.hints > 0))
+    titled_content = pages.is_content & has_heading & (characters > 2 * linked)
+    is_only_content = forest.subtree_sums(titled_content) == np.maximum(forest.tree_sums(titled_content), 1)
+    unhinted = forest.tree_sums(prose * (forest.inherited(pages.hints) == 0))
+    links = np.digitize(linked / np.maximum(characters, 1), _LINK_STEPS)
+    share = np.digitize((characters - linked) / np.maximum(forest.tree_sums(prose), 1), _SHARE_STEPS)
+    holdings = 8 * holds(kinds == Kind.MAIN) + 4 * is_only_content + 2 * holds(pages.is_content) + has_h1
+    setting = 8 * in_hinted + 4 * in_article + 2 * in_content + has_heading
+
+    by_evidence = [kinds, holdings, setting, 2 * share + has_h1, 2 * links + pages.is_content, pages.hints]
+    families = [
+        *(EVIDENCE_KINDS * values + pages.evidence for values in by_evidence),
+        32 * pages.hints + 2 * setting + has_h1,
+        32 * (pages.hints == Hint.HEADER) + 16 * pages.is_content + holdings,
+        16 * np.digitize(unhinted, _LENGTH_STEPS) + 2 * share + has_h1,
+        2 * kinds + (links > 1),
+    ]
+    return _numbered(families)[:, pages.hints > 0]
+
+
+def describe(pages: Pages, hints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A column of feature numbers for each node, and the type of its edge to its parent.
 
-    Furniture is whatever lies within a hint other than that of content. The story is the smallest
-    element that holds both the headline and some running text, and the core is the box with the
-    most text in paragraphs of its own.
+    Furniture is whatever lies within one of the ``hints``, which are those that are believed. The story
+    is the smallest element that holds both the headline and some running text. The core is the box with
+    the most text in paragraphs of its own, and its twins are the boxes beside it of the same make.
     """
     forest, kinds = pages.forest, pages.kinds
     characters, linked = forest.subtree_sums(pages.characters), forest.subtree_sums(pages.link_characters)
-    prose = pages.characters - pages.link_characters
-    hints = _believable_hints(pages, (characters - linked) / np.maximum(forest.tree_sums(prose), 1))
-    furniture = forest.inherited(hints * (hints > Hint.CONTENT))
+    furniture = forest.inherited(hints)
 
-    free = prose * (furniture == Hint.NONE)
+    free = (pages.characters - pages.link_characters) * (furniture == Hint.NONE)
     free_below = forest.subtree_sums(free)
-    running = forest.subtree_sums(free * ~forest.inherited(np.isin(kinds, _HEADINGS)))
+    running = forest.subtree_sums(free * ~forest.inherited(np.isin(kinds, _HEADINGS) | (pages.hints == Hint.HEADER)))
     has_running_text = running > np.minimum(0.05 * forest.tree_sums(free), 200)
     box = _boxes(pages)
     core = forest.best(np.bincount(box, free, len(free)))
     headline = _headline(pages, furniture, characters > linked, has_running_text, core)
     story = forest.best((forest.subtree_sums(headline) > 0) * has_running_text * (1 + forest.depths))
-    is_marked = ((hints == Hint.CONTENT) | (kinds == Kind.ARTICLE)) & (furniture == Hint.NONE)
+    is_marked = pages.is_content & (furniture == Hint.NONE)
     is_article = is_marked & (kinds == Kind.ARTICLE)
     main_article = forest.best(is_article * (1 + free_below) * (1 + 100 * forest.subtree_sums(headline)))
 
@@ -51,8 +83,14 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
         inside, around = forest.inherited(anchors), forest.subtree_sums(anchors) > 0
         return np.select([inside, around, forest.tree_sums(anchors) > 0], [3, 2, 1])
 
+    def twins(anchor: np.ndarray) -> np.ndarray:
+        is_alike = (pages.makes > 0) & (pages.makes == forest.tree_sums(anchor * pages.makes))
+        return is_alike & (forest.parents == forest.tree_sums(anchor * forest.parents)) & ~anchor
+
     in_story, in_core, in_marked, in_article = map(place, (story, core, is_marked, main_article))
     in_other_article = forest.inherited(is_article + is_article * ~main_article * 1) == 2
+    is_twin = twins(core) | twins(story)
+    in_twin = forest.inherited(is_twin * (1 + (forest.subtree_sums(np.isin(kinds, _HEADINGS) * linked) > 0)))
     after_headline = np.arange(len(kinds)) > forest.tree_sums(headline * np.arange(len(kinds)))
     by_headline = 2 * place(headline) + after_headline
     length = np.digitize(characters, _LENGTH_STEPS)
@@ -61,6 +99,7 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
     is_flow, is_furniture = np.isin(kinds, _FLOW), furniture > Hint.NONE
     has_h1 = forest.tree_sums(headline & (kinds == Kind.HEADLINE)) > 0
     places = np.where(is_furniture, 64, 16 * in_marked + 4 * in_story + in_core)
+    only_frames_furniture = (running == 0) & (forest.subtree_sums(hints) > 0) & (forest.subtree_sums(headline) == 0)
 
     families = [
         8 * kinds + length,
@@ -79,18 +118,15 @@ def describe(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
         np.where(is_furniture, 16, 4 * in_story + 2 * story[box] + has_h1),
         4 * is_marked[box] + 2 * (links > 1) + is_furniture,
         8 * in_core + 2 * (links > 1) + is_furniture + 4 * (in_story == 0),
+        np.where(is_furniture, 8, 2 * in_twin + (links[box] > 1)),
+        2 * only_frames_furniture[box] + is_furniture,
+        2 * forest.inherited(pages.evidence) + is_furniture,
     ]
-    features = np.stack(families) + _VALUES_PER_FAMILY * np.arange(len(families))[:, None]
-    return features, 3 * kinds + np.select([hints > Hint.CONTENT, story | core | main_article], [2, 1])
+    return _numbered(families), 3 * kinds + np.select([hints > 0, story | core | main_article | is_twin], [2, 1])
 
 
-def _believable_hints(pages: Pages, prose_share: np.ndarray) -> np.ndarray:
-    """The hints, except on wrappers such as ``<div class="with-sidebar">``, or a form around the whole page."""
-    forest, kinds = pages.forest, pages.kinds
-    holds_main, holds_headline = (forest.subtree_sums(kinds == kind) > 0 for kind in (Kind.MAIN, Kind.HEADLINE))
-    holds_titled_article = forest.subtree_sums(holds_headline & (kinds == Kind.ARTICLE)) > 0
-    holds_most = holds_headline & (prose_share > 0.5) & (pages.hints != Hint.HEADER)
-    return np.where((holds_main | holds_titled_article | holds_most) & (pages.hints > Hint.CONTENT), 0, pages.hints)
+def _numbered(families: list[np.ndarray]) -> np.ndarray:
+    return np.stack(families) + _VALUES_PER_FAMILY * np.arange(len(families))[:, None]
 
 
 def _headline(
@@ -98,7 +134,7 @@ def _headline(
 ) -> np.ndarray:
     """Each page's likeliest title: a heading that is no mere link, and rather an ``h1`` that stands above text."""
     parents, is_h1 = pages.forest.parents, pages.kinds == Kind.HEADLINE
-    in_content = pages.forest.inherited(pages.hints == Hint.CONTENT)
+    in_content = pages.forest.inherited(pages.is_content)
     is_free = (furniture == Hint.NONE) | ((furniture == Hint.HEADER) & in_content)
     above_text = core[parents] | (is_h1 & (has_running_text[parents] | in_content))
     rank = 1 + 2 * is_h1 + 3 * above_text + in_content
@@ -107,7 +143,8 @@ def _headline(
 
 
 def _boxes(pages: Pages) -> np.ndarray:
-    """The nearest box at or above each node. One with a single text counts as a paragraph, not as a box."""
+    """The nearest box at or above each node. A plain one with a single text counts as a paragraph, not as a box."""
     forest = pages.forest
-    is_paragraph = np.isin(pages.kinds, _FLOW) | (forest.subtree_sums(pages.kinds == Kind.TEXT) == 1)
+    has_one_text = (forest.subtree_sums(pages.kinds == Kind.TEXT) == 1) & ~pages.is_content
+    is_paragraph = np.isin(pages.kinds, _FLOW) | has_one_text
     return forest.inherited(np.arange(1, len(pages.kinds) + 1) * (~is_paragraph | (forest.depths == 0))) - 1

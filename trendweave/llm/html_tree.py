@@ -5,26 +5,27 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import numpy as np
 
+from trendweave.llm.html_hints import Form, Hint, evidence_of, read_hints
 from trendweave.llm.tree_crf import Forest
 
 Kind = IntEnum(
-    "Kind", "PAGE TEXT ARTICLE MAIN HEADLINE HEADING PARAGRAPH LIST ITEM TABLE CELL FIGURE BOX", start=0
+    "Kind", "PAGE TEXT ARTICLE MAIN HEADLINE HEADING PARAGRAPH LIST ITEM TABLE CELL FIGURE BOX SECTION INLINE", start=0
 )
-Kind.__doc__ = "What a node is, by its tag."
-Hint = IntEnum("Hint", "NONE CONTENT HEADER MENU FOOTER SIDEBAR NOTICE ADVERT FORM COMMENTS PROMOTION", start=0)
-Hint.__doc__ = "What an element's tag, class, id or role suggests that it is for."
+Kind.__doc__ = "What a node is, by its tag. An inline element is a node only if it has a hint of furniture."
 
 # HTML's elements by kind. Any other that is not inline is a box.
 _TAGS = {
     Kind.ARTICLE: "article",
     Kind.MAIN: "main",
+    Kind.SECTION: "section",
     Kind.HEADLINE: "h1",
     Kind.HEADING: "h2 h3 h4 h5 h6",
     Kind.PARAGRAPH: "p pre blockquote",
@@ -34,19 +35,6 @@ _TAGS = {
     Kind.CELL: "td th",
     Kind.FIGURE: "figure figcaption",
 }
-# Words that sites use in tags, classes, ids and roles. Where several occur, the later line wins.
-HINT_WORDS = {
-    Hint.CONTENT: "article articlebody content entry main post prose story",
-    Hint.HEADER: "header masthead logo topbar brand branding banner",
-    Hint.MENU: "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar toc skip",
-    Hint.FOOTER: "footer foot contentinfo copyright colophon legal imprint",
-    Hint.SIDEBAR: "aside sidebar side complementary widget widgets rail",
-    Hint.NOTICE: "cookie cookies consent gdpr notice notification alert alertdialog dialog modal overlay popup paywall",
-    Hint.ADVERT: "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promoted",
-    Hint.FORM: "form button label fieldset search login signin signup subscribe subscription newsletter",
-    Hint.COMMENTS: "comment comments commentlist reply replies respond responses discussion disqus feedback",
-    Hint.PROMOTION: "related recommended recommendations popular trending teaser teasers share sharing social tags",
-}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var".split()
@@ -67,8 +55,6 @@ _ENDED_BY = {
 }
 
 _KIND_OF_TAG = {tag: kind for kind, tags in _TAGS.items() for tag in tags.split()}
-_HINT_OF_WORD = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
-_CONTAINERS = {Kind.PAGE, Kind.ARTICLE, Kind.MAIN, Kind.BOX}
 # Every alternative may also end with the page, so that unclosed markup is scanned once.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -79,23 +65,33 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# The hint words that are unmistakable even where they are run together with others.
-_WORD_IN_COMPOUND = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu|newsletter|sidebar|sponsor|nav\b")
 _MAX_REMEMBERED_ATTRIBUTES = 200
 
 
 @dataclass(frozen=True)
 class Pages:
-    """The nodes of several pages in document order. ``texts`` belong, in order, to the nodes of kind ``TEXT``."""
+    """The nodes of several pages in document order.
+
+    Attributes:
+        is_content: Whether a node's names suggest content. They may well suggest furniture too...
+        hints: ...of this kind, if not 0...
+        evidence: ...and by this evidence; see ``html_hints``.
+        makes: A number for an element's tag and classes; 0 if it has no class.
+        texts: Those of the nodes of kind ``TEXT``, in order.
+        runs: A number for each text, which it shares with the one before if no space or break parts them.
+    """
 
     forest: Forest
     kinds: np.ndarray
+    is_content: np.ndarray
     hints: np.ndarray
+    evidence: np.ndarray
+    makes: np.ndarray
     characters: np.ndarray
     link_characters: np.ndarray
     marks: np.ndarray
     texts: list[str]
+    runs: np.ndarray
 
 
 def parse(pages: Iterable[str]) -> Pages:
@@ -107,44 +103,50 @@ def parse(pages: Iterable[str]) -> Pages:
     nodes, texts = [], []
     for html in pages:
         _Builder(nodes, texts).read(html)
-    parents, depths, *columns = np.array(nodes, np.int64).reshape(-1, 7).T.copy()
-    return Pages(Forest(parents, depths), *columns, texts)
+    parents, depths, kinds, is_content, *columns = np.array(nodes, np.int64).reshape(-1, 10).T.copy()
+    runs = np.cumsum([is_parted for _, is_parted in texts])
+    return Pages(Forest(parents, depths), kinds, is_content > 0, *columns, [text for text, _ in texts], runs)
 
 
 @dataclass(frozen=True, slots=True)
 class _Element:
     kind: int
-    hint: int
-    hidden: bool
-    mark: bool | None
+    is_content: bool = False
+    hint: int = 0
+    evidence: int = 0
+    make: int = 0
+    hidden: bool = False
+    mark: bool | None = None
+
+    def node(self, parent: int, depth: int) -> tuple:
+        return parent, depth, self.kind, self.is_content, self.hint, self.evidence, self.make, 0, 0, bool(self.mark)
 
 
 def _describe(tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    kind = _KIND_OF_TAG.get(tag, Kind.BOX)
+    kind = _KIND_OF_TAG.get(tag, Kind.INLINE if tag in _INLINE else Kind.BOX)
     if kind in (Kind.HEADLINE, Kind.HEADING):
         # A heading's id is made from its text and says nothing of its part in the page.
         values.pop("id", None)
-    names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    words = _NAME_WORD.findall(names) + _WORD_IN_COMPOUND.findall(names)
-    hint = max((_HINT_OF_WORD.get(word.lower(), Hint.NONE) for word in words), default=Hint.NONE)
+    is_content, evidence, hint = read_hints(tag, values)
+    make = crc32(f"{tag} {values['class']}".encode()) if values.get("class") else 0
     hidden = tag in _UNRENDERED or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     mark = values["data-main"] != "false" if "data-main" in values else None
-    return _Element(int(kind), int(hint), hidden, mark)
+    return _Element(int(kind), is_content, int(hint), evidence, make, hidden, mark)
 
 
 _describe_familiar = lru_cache(maxsize=8_192)(_describe)
 
 
 class _Builder:
-    """Appends one page's nodes, each as (parent, depth, kind, hint, characters, link characters, mark)."""
+    """Appends one page's nodes, each as its parent, its depth and the columns of ``Pages``, and its texts."""
 
-    def __init__(self, nodes: list[tuple], texts: list[str]):
+    def __init__(self, nodes: list[tuple], texts: list[tuple[str, bool]]):
         self._nodes, self._texts = nodes, texts
-        self._open = [("", len(nodes), _Element(Kind.PAGE, Hint.NONE, hidden=False, mark=False))]
+        self._open = [("", len(nodes), _Element(Kind.PAGE))]
         self._open_tags = Counter()
-        self._run, self._link_characters, self._link_depth = [], 0, 0
-        nodes.append((-1, 0, Kind.PAGE, Hint.NONE, 0, 0, False))
+        self._run, self._link_characters, self._link_depth, self._is_parted = [], 0, 0, True
+        nodes.append(_Element(Kind.PAGE).node(-1, 0))
 
     def read(self, html: str) -> None:
         pieces = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
@@ -162,7 +164,7 @@ class _Builder:
         if tag == "body" and _describe(tag, attributes).mark:
             root = self._open[0][1]
             self._nodes[root] = (*self._nodes[root][:-1], True)
-            self._open[0] = ("", root, _Element(Kind.PAGE, Hint.NONE, hidden=False, mark=True))
+            self._open[0] = ("", root, _Element(Kind.PAGE, mark=True))
         if tag in _IGNORED or (tag in _INLINE and not attributes and not self._open_tags[tag]):
             return
         if tag in ("br", "hr"):
@@ -170,22 +172,24 @@ class _Builder:
         element = (_describe_familiar if len(attributes) <= _MAX_REMEMBERED_ATTRIBUTES else _describe)(tag, attributes)
         if tag == "a" and "href" in attributes.lower():
             self._link_depth = len(self._open)
-        if tag in _INLINE and not element.hidden and not self._open[-1][2].hidden:
-            # An inline element counts only where it stands for a block of its own.
-            if self._run or element.hint <= Hint.CONTENT or self._open[-1][2].kind not in _CONTAINERS:
-                return
         if not element.hidden and not self._open[-1][2].hidden:
-            self._end_block()
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
+            # In preformatted text, classes such as "comment" are those of syntax colours.
+            if tag in _INLINE and not self._open_tags[tag] and (not element.hint or self._open_tags["pre"]):
+                return
+            self._end_block(is_break=tag not in _INLINE)
+            while tag not in _INLINE and (self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ())):
                 self._close()
+        if tag == "article" and self._open_tags[tag] and not element.hint:
+            # That is how HTML marks up comments.
+            element = replace(element, hint=Hint.COMMENTS, evidence=evidence_of(Form.NESTED))
         if not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
             self._push(tag, element)
 
     def _push(self, tag: str, element: _Element) -> None:
         _, parent, around = self._open[-1]
         if around.hidden or (around.mark and element.mark is None):
-            element = _Element(element.kind, element.hint, element.hidden or around.hidden, around.mark)
-        self._nodes.append((parent, len(self._open), element.kind, element.hint, 0, 0, bool(element.mark)))
+            element = replace(element, hidden=element.hidden or around.hidden, mark=around.mark)
+        self._nodes.append(element.node(parent, len(self._open)))
         self._open.append((tag, len(self._nodes) - 1, element))
         self._open_tags[tag] += 1
 
@@ -200,7 +204,7 @@ class _Builder:
 
     def _close(self) -> str:
         if not self._open[-1][2].hidden:
-            self._end_block()
+            self._end_block(is_break=self._open[-1][0] not in _INLINE)
         tag = self._open.pop()[0]
         self._open_tags[tag] -= 1
         if self._link_depth > len(self._open):
@@ -208,18 +212,21 @@ class _Builder:
         return tag
 
     def _text(self, text: str) -> None:
-        if not self._open[-1][2].hidden and (self._run or not text.isspace()):
+        if not self._open[-1][2].hidden and (self._run or not self._is_parted or not text.isspace()):
             self._run.append(_decoded(text) if "&" in text else text)
             if self._link_depth:
                 self._link_characters += len(text.strip())
 
-    def _end_block(self) -> None:
-        if self._run and (text := " ".join("".join(self._run).split())):
-            _, parent, around = self._open[-1]
-            linked = min(self._link_characters, len(text))
-            self._nodes.append((parent, len(self._open), Kind.TEXT, Hint.NONE, len(text), linked, bool(around.mark)))
-            self._texts.append(text)
-        self._run, self._link_characters = [], 0
+    def _end_block(self, is_break: bool = True) -> None:
+        if self._run:
+            written = "".join(self._run)
+            if text := " ".join(written.split()):
+                _, parent, around = self._open[-1]
+                sizes = len(text), min(self._link_characters, len(text))
+                self._nodes.append((parent, len(self._open), Kind.TEXT, False, 0, 0, 0, *sizes, bool(around.mark)))
+                self._texts.append((text, self._is_parted or written[0].isspace()))
+            self._run, self._link_characters, self._is_parted = [], 0, not written[-1:].strip()
+        self._is_parted |= is_break
 
 
 def _decoded(text: str) -> str:

@@ -2,7 +2,7 @@
 
 They are composed from the common ways to lay a page out, and filled with meaningless text, since the
 model looks at structure alone. Each page has one of three styles: HTML5 sectioning tags, boxes with
-telling class names, or boxes with no telling names at all.
+telling class names, or boxes with no telling names at all. As on real sites, some names mislead.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from random import Random
 
-from trendweave.llm.html_tree import HINT_WORDS, Hint
+from trendweave.llm.html_hints import EVERYDAY_WORDS, HINT_WORDS, LAYOUT_WORDS, QUALIFIERS, Hint
 
 _SECTIONING_TAGS = {
     Hint.HEADER: "header",
@@ -19,10 +19,12 @@ _SECTIONING_TAGS = {
     Hint.SIDEBAR: "aside",
     Hint.FORM: "form",
 }
+_FURNITURE_WORDS = [word for hint in Hint if hint > Hint.CONTENT for word in HINT_WORDS[hint].split()]
+_EVERYDAY, _LAYOUT, _QUALIFIERS = map(sorted, (EVERYDAY_WORDS, LAYOUT_WORDS, QUALIFIERS))
 _PLAIN_ELEMENT = re.compile(r"\A<(p|div)>([^<]*)</\1>\Z")
 
 
-def starter_pages(count: int = 1_200, seed: int = 0) -> list[str]:
+def starter_pages(count: int = 1_800, seed: int = 0) -> list[str]:
     random = Random(seed)
     return [_Composer(random, ("semantic", "named", "anonymous")[number % 3]).page() for number in range(count)]
 
@@ -55,8 +57,11 @@ class _Composer:
         if self._style == "anonymous" and self._chance(0.25):
             rows = [*([each] for each in before), columns, *([each] for each in closing)]
             return _tag("table", *(_tag("tr", *(_tag("td", self._bare(cell)) for cell in row)) for row in rows))
-        body = "".join([*before, *([_tag("div", *columns)] if self._chance(0.3) else columns), *closing])
-        return _tag("div", body) if self._chance(0.25) else body
+        wrapper = _tag("div", *columns, attributes=self._misleading("layout", 0.5))
+        body = "".join([*before, *([wrapper] if self._chance(0.35) else columns), *closing])
+        if self._chance(0.04):
+            return _tag("form", body)
+        return _tag("div", body, attributes=self._misleading("wrap", 0.3)) if self._chance(0.25) else body
 
     def _article(self) -> str:
         title = _tag("h1" if self._chance(0.8) else "h2", self._words(1, 12)) if self._chance(0.8) else ""
@@ -69,26 +74,62 @@ class _Composer:
             closing = self._some({self._footer: 0.15, self._comments: 0.2, self._notice: 0.1, self._menu: 0.1})
         for intruder in intruders:
             blocks.insert(self._random.randint(0, len(blocks)), _marked(intruder, "false"))
-        if self._chance(0.25):
+        is_loose = self._chance(0.12)
+        if not is_loose and self._chance(0.35):
             groups = ["".join(blocks[first : first + 3]) for first in range(0, len(blocks), 3)]
-            blocks = [_tag("section", group) for group in groups]
-        if self._chance(0.12):
+            blocks = [self._section(group) if self._chance(0.7) else group for group in groups]
+        if is_loose:
             return "".join(_marked(part, "true") for part in [title, *blocks])
         body = self._box(Hint.CONTENT, *blocks) if self._chance(0.3) else "".join(map(self._bare, blocks))
+        if self._style == "semantic" and self._chance(0.15):
+            closing.append(self._nested_comments())
         body += "".join(_marked(each, "false") for each in closing)
-        is_split = self._style == "named" and self._chance(0.15)
-        sequel = self._advert() + self._content(*self._several(self._paragraph)[1:]) if is_split else ""
-        if self._chance(0.1):
-            return _marked(title, "true") + self._content(body) + sequel
-        if self._chance(0.2):
-            title = _tag("header" if self._style == "semantic" else "div", title)
-        return self._content(title, body) + sequel
+        if self._style != "anonymous" and self._chance(0.15):
+            return self._split(title, body)
+        if self._chance(0.12):
+            return _marked(title, "true") + self._content(body)
+        return self._content(self._opening(title) if title and self._chance(0.3) else title, body)
 
     def _content(self, *parts: str) -> str:
         if self._style == "semantic":
-            return _marked(_tag("article" if self._chance(0.85) else "main", *parts), "true")
+            tag = "article" if self._chance(0.85) or "<article" in parts[-1] else "main"
+            return _marked(_tag(tag, *parts, attributes=self._misleading("post", 0.3)), "true")
+        if attributes := self._misleading("post", 0.2):
+            return _marked(_tag("div", *parts, attributes=attributes), "true")
         return _marked(self._box(Hint.CONTENT, *parts), "true")
 
+    def _split(self, title: str, body: str) -> str:
+        """An article in two boxes of one make, with something else between them."""
+        make = f' class="{self._random.choice(("lorem", self._name(Hint.CONTENT)))}"'
+        outside, inside = (title, "") if self._chance(0.4) else ("", title)
+        sequel = "".join(self._several(self._paragraph)[1:])
+        first, second = (_marked(_tag("div", part, attributes=make), "true") for part in (inside + body, sequel))
+        return _marked(outside, "true") + first + self._random.choice((self._advert, self._form))() + second
+
+    def _opening(self, title: str) -> str:
+        """The title in a box of its own, often with a standfirst."""
+        standfirst = self._blurb(5, 40) if self._chance(0.6) else ""
+        if self._style == "named":
+            return _tag("div", title, standfirst, attributes=f' class="{self._random.choice(("", "post-"))}header"')
+        return _tag("header" if self._style == "semantic" else "div", title, standfirst)
+
+    def _section(self, blocks: str) -> str:
+        """Often with an id made from its heading, in which any word may occur."""
+        if self._style == "anonymous" or self._chance(0.4):
+            return _tag("section", blocks)
+        words = [self._random.choice(_EVERYDAY), *["lorem"] * self._random.choice((0, 1, 1, 1, 2))]
+        slug = "-".join(self._random.sample(words, len(words)))
+        tag, heading = self._random.choice(("section", "section", "div")), self._heading() * self._chance(0.8)
+        return _tag(tag, heading, self._paragraph(), blocks, attributes=f' id="{slug}"')
+
+    def _misleading(self, name: str, probability: float) -> str:
+        """Now and then, classes that tell of a box's topic or surroundings in the words for furniture."""
+        if self._style == "anonymous" or not self._chance(probability):
+            return ""
+        patterns = (*[f"{self._random.choice(_QUALIFIERS)}-{{}}"] * 3, "{}-lorem", "lorem-{}")
+        words = self._random.choices((*_FURNITURE_WORDS, *["sidebar", "comments"] * 20), k=self._random.randint(1, 2))
+        return f' class="{name} {" ".join(self._random.choice(patterns).format(word) for word in words)}"'
+
     def _bare(self, element: str) -> str:
         """Now and then, the text of a plain paragraph or box without its tags."""
         return _PLAIN_ELEMENT.sub(r"\2<br>", element) if self._chance(0.2) else element
@@ -108,6 +149,13 @@ class _Composer:
 
     def _paragraph(self) -> str:
         link = self._link(1, 5) if self._chance(0.25) else ""
+        if self._style != "anonymous" and self._chance(0.05):
+            advert = _tag("span", self._words(2, 12), attributes=f' class="{self._name(Hint.ADVERT)}"')
+            link = _marked(advert, "false")
+            if self._chance(0.3):
+                return _tag(self._paragraph_tag, link)
+        elif self._style != "anonymous" and self._chance(0.05):
+            link = _tag("span", self._words(1, 6), attributes=f' class="{self._random.choice(_EVERYDAY)}"')
         longest = self._random.choice((10, 60, 60, 200))
         return _tag(self._paragraph_tag, self._words(1, 20), link, self._words(0, longest))
 
@@ -153,6 +201,10 @@ class _Composer:
         comments = self._several(lambda: _tag(tag, _tag("div", author(1, 4)), _tag("p", self._words(4, 90))))
         return self._box(Hint.COMMENTS, *self._some({self._heading: 0.7}), *comments, *self._some({self._form: 0.3}))
 
+    def _nested_comments(self) -> str:
+        comments = self._several(lambda: _marked(_tag("article", self._blurb(1, 3), self._blurb(4, 90)), "false"))[1:]
+        return _tag("section", *self._some({self._heading: 1.5}), *comments) if self._chance(0.5) else "".join(comments)
+
     def _footer(self) -> str:
         return self._box(Hint.FOOTER, self._blurb(3, 50), *self._some({lambda: self._links(1, 3): 0.5}))
 
@@ -162,7 +214,13 @@ class _Composer:
             return _tag(_SECTIONING_TAGS[hint], *content)
         if self._style == "anonymous" or self._chance(self._unnamed_share):
             return _tag("div", *content)
-        return _tag("div", *content, attributes=f' class="{HINT_WORDS[hint].split()[0]}"')
+        tag = "section" if self._style == "semantic" and self._chance(0.3) else "div"
+        return _tag(tag, *content, attributes=f' {"id" if self._chance(0.25) else "class"}="{self._name(hint)}"')
+
+    def _name(self, hint: Hint) -> str:
+        words = HINT_WORDS[hint].split()
+        word = words[0] if self._chance(0.4) else self._random.choice(words)
+        return self._random.choice((word, word, f"{word}-{self._random.choice(_LAYOUT)}", f"lorem-{word}"))
 
     def _heading(self) -> str:
         return _tag("h3", self._words(1, 3))

@@ -109,3 +109,14 @@ class TreeField:
             by_unary = sum(np.bincount(row, errors, len(self.unary)) for row in features)
             gradients = {"unary": by_unary + ridge * self.unary, "pairwise": by_pairwise + ridge * self.pairwise}
             optimiser.step(gradients, rate=0.3 * (1 - step / steps))
+
+
+def fit_log_odds(features: np.ndarray, states: np.ndarray, size: int, steps: int, ridge: float) -> np.ndarray:
+    """Per feature, its log odds of state 1, for nodes that are judged each by itself."""
+    weights = np.zeros(size)
+    optimiser = Adam({"weights": weights})
+    for step in range(steps):
+        errors = sigmoid(weights[features].sum(axis=0)) - states
+        gradient = sum(np.bincount(row, errors, size) for row in features) + ridge * weights
+        optimiser.step({"weights": gradient}, rate=0.3 * (1 - step / steps))
+    return weights
