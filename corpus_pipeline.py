@@ -3,18 +3,22 @@
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The data folder holds ``documents.parquet``
 and ``labels.parquet``. Each stage's result is written to the shared folder and read again by the next,
 so a lost executor never repeats more than one stage's work.
+
+Every stage takes texts of any length whole, gives no rows for an empty table, and ignores columns that
+it does not use, whatever their names. All but the last return the columns that they were given.
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
+import warnings
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendweave.llm import recipe
-from trendweave.llm.language_id import LanguageIdentifier
+from trendweave.llm.language_id import LanguageIdentifier, has_letter
 from trendweave.llm.mixing import word_sizes
 from trendweave.llm.near_dedup import without_near_duplicates
 from trendweave.llm.recipe import read_table
@@ -24,30 +28,61 @@ from trendweave.runtime import build_session, scratch_folder
 logger = logging.getLogger("corpus_pipeline")
 
 
+class NothingLearned(UserWarning):
+    """A filter had documents to judge, but no examples to learn from."""
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model of the folder's labelled ones finds toxic."""
+    """Remove the documents that a model of the folder's labelled ones finds toxic, be it exactly at the threshold.
+
+    Only the text counts, so repeated rows fare alike, and a null or empty one stays. Unless both labels
+    occur, all documents stay, with a ``NothingLearned`` warning.
+    """
     model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    if model.classifier is None and not docs.isEmpty():
+        warnings.warn("No document is checked for toxicity: examples of both labels are needed", NothingLearned)
     return docs.where(model.score("text") < recipe.TOXIC_FROM)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are not clearly in one of the languages of the folder's documents."""
+    """Remove the documents that are not clearly in one of the languages of the folder's documents.
+
+    Those are also the texts that are null or have no letter, and those on which two languages tie. Only
+    the text counts, so repeated rows fare alike. If no document names its language, all that have a
+    letter stay, with a ``NothingLearned`` warning.
+    """
     identifier = LanguageIdentifier.fit(read_table(spark, sf_dir, "documents"))
-    return docs.where(~identifier.identify("text")["rejected"])
+    if identifier.dictionaries:
+        return docs.where(~identifier.identify("text")["rejected"])
+    if not docs.isEmpty():
+        warnings.warn("No document is checked for its language: none names one to learn from", NothingLearned)
+    return docs.where(has_letter("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates. A pair exactly at the threshold is one.
+
+    A document is its id, so the rows of a repeated one stay or go together. A row without an id stays,
+    and so does one whose text is null or blank.
+    """
     return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the documents until each source has its share. A repeated document keeps its id."""
+    """Repeat and thin out the documents until each source has its share. A repeated document keeps its id.
+
+    A null source is a source, and a null or empty text has no words. Rows that are equal, or lack an
+    id, are each drawn by themselves.
+    """
     return recipe.standard_mix(word_sizes(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece, its end. Repeated rows are packed once each, and a null id is
+    passed on. Among equally full sequences, a piece goes to the one added to last.
+    """
     return recipe.with_checksums(recipe.pack(docs))
 
 
@@ -75,7 +110,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the pieces")
+    parser.add_argument("--allow-unfiltered", action="store_true", help="go on if a filter has nothing to learn from")
     arguments = parser.parse_args()
+    warnings.simplefilter("default" if arguments.allow_unfiltered else "error", NothingLearned)
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
     run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)

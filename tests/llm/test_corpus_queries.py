@@ -4,14 +4,16 @@ import html
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.llm.making import frame
+from tests.comparing import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.llm.making import frame, smallest_reachable
 from trendweave.llm import queries
 from trendweave.llm.expected import expected_sql
+from trendweave.runtime import checkpoint
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -48,6 +50,34 @@ def test_the_language_model_beats_its_baseline_on_held_out_documents(spark, samp
     found = queries.language_model_scores(spark, samples).toPandas()
     assert set(found.train_tokens) == {found.n_tokens[~found.held_out].sum()}
     assert (found.score > found.base_score)[found.held_out].mean() > 0.9
+    assert found.score_per_token.tolist() == pytest.approx((found.score / found.n_tokens).tolist())
+
+
+def test_embedding_duplicates_equal_comparing_all_vectors_of_a_label(spark, samples, tmp_path):
+    known = pd.read_parquet(samples / "embeddings.parquet")
+    shifted = known[:100].assign(embedding=lambda rows: rows.embedding + np.float32(0.01), label=known.label[0])
+    vectors = pd.concat([known, shifted], ignore_index=True).assign(vec_id=lambda rows: rows.index)
+    vectors.to_parquet(tmp_path / "embeddings.parquet")
+    points, labels = np.stack(vectors.embedding).astype(float), vectors.label.to_numpy()
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (points @ points.T >= 0.98) & (labels[:, None] == labels)
+    roots = smallest_reachable(vectors.index, zip(*np.nonzero(linked)))
+    expected = [(vec_id, linked[vec_id].sum() - 1, root, root == vec_id) for vec_id, root in sorted(roots.items())]
+    assert linked.sum() > len(linked) and tuples_of(queries.embedding_duplicates(spark, tmp_path)) == expected
+
+
+def test_text_duplicates_join_exact_copies_and_keep_each_class_once(spark, samples):
+    found = queries.text_duplicates(spark, samples).toPandas().merge(pd.read_parquet(samples / "documents.parquet"))
+    assert found[found.text.str.strip() != ""].groupby("text").class_id.nunique().max() == 1
+    assert set(found.doc_id[found.kept]) == set(found.class_id) == set(found.groupby("class_id").doc_id.min())
+    assert 0.8 * len(found) < found.kept.sum() < found.text.nunique()
+
+
+def test_the_source_mix_comes_near_every_target(spark, samples):
+    found = queries.source_mix(spark, samples).toPandas()
+    sources = found.groupby("source", dropna=False).agg(target=("target", "max"), taken=("taken", "sum"))
+    assert sources.target.sum() == pytest.approx(found["size"].sum()) and (found.taken <= 3 * found["size"]).all()
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.02)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, samples, tmp_path):
@@ -71,3 +101,26 @@ def test_the_pipeline_of_no_documents_is_empty(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_every_stage_takes_repeats_nulls_and_a_very_long_text(spark, samples):
+    known = pd.read_parquet(samples / "documents.parquet").merge(pd.read_parquet(samples / "labels.parquet"))
+    first, second, third = known.text[(known.toxic == 0) & (known.quality == 1) & (known.n_chars > 1_000)][:3]
+    rows = [*[(1, first, "en", "s")] * 2, (2, first, None, "s"), (None, second, None, "s"), (3, None, None, None)]
+    table = frame(spark, [*rows, (4, "", None, None), (5, f"{third} " * 500, None, "s")], DOCUMENTS)
+    lettered, distinct = [None, 1, 1, 2, 5], [None, 1, 1, 5]
+    expected = [[None, 1, 1, 2, 3, 4, 5], lettered, distinct, distinct, distinct]
+    for (name, stage), ids in zip(corpus_pipeline.STAGES, expected, strict=True):
+        columns, table = table.columns, checkpoint(stage(spark, table, str(samples)))
+        firsts = table.where("piece = 0") if name == "packing" else table
+        assert [doc_id for (doc_id,) in tuples_of(firsts, "doc_id")] == ids
+        assert name == "packing" or table.columns == columns
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_unidentified])
+def test_a_filter_with_nothing_to_learn_from_says_so_and_keeps_the_documents(spark, tmp_path, stage):
+    table = frame(spark, [(1, "some text", None, None)], DOCUMENTS)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.warns(corpus_pipeline.NothingLearned):
+        assert stage(spark, table, str(tmp_path)).count() == 1
