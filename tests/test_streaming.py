@@ -147,7 +147,7 @@ def bytes_by_file(folder):
 def test_ten_small_batches_on_a_large_day_read_and_write_what_they_hold(spark, tmp_path, warehouse, monkeypatch):
     inputs, chance = write_inputs(tmp_path / "landing"), random.Random(0)
     ids = [chance.randbytes(40).hex() for _ in range(12_000)]
-    posts = [post_record(id, title="good AI", subreddit=id[:3]) for id in ids]
+    posts = [post_record(id, title="good AI", subreddit=id[:12]) for id in ids]
     land(inputs, POSTS.responses, [response(-n, at(2), body(POSTS, *posts[n::20])) for n in range(20)])
     landing = Dataset(spark, inputs)
 
@@ -162,7 +162,8 @@ def test_ten_small_batches_on_a_large_day_read_and_write_what_they_hold(spark, t
         land(inputs, POSTS.responses, [response(1 + n, at(2), body(POSTS, posts[n] | {"title": "bad", "score": 5}))])
     landing = Dataset(spark, inputs, max_bytes_per_batch=1)
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "_scan", lambda *_: pytest.fail("A batch read a table"))
+        # Without this, no batch can read a table.
+        patched.delattr(Warehouse, "_scan")
         wait_for(*(queries := start_both(None)))
 
     for last_records, totals in (progress.stateOperators for progress in queries[1].recentProgress):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """An array of the days, built in one step however many they are."""
+    return F.expr("array(" + ", ".join(f"DATE '{day}'" for day in days) + ")").cast("array<date>")
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS, Feed, Snapshots
-from trendweave.functions.dates import in_trailing_days, since_midnight, utc_date, week_of
+from trendweave.functions.dates import date_array, in_trailing_days, since_midnight, utc_date, week_of
 from trendweave.functions.statistics import MIN_POINTS, mean
 from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.relevance import flagged, if_flagged
@@ -56,8 +56,7 @@ def daily_metrics(
 
     narrowed = [narrow(feed, rows) for feed, rows in snapshots.items()]
     if days:
-        listed = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
-        narrowed.append(one_row(narrowed[0].sparkSession, F.explode(listed).alias(DAY)))
+        narrowed.append(one_row(narrowed[0].sparkSession, F.explode(date_array(days)).alias(DAY)))
     return (
         union_all(narrowed)
         .groupBy(DAY)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweave.feeds import FEEDS, SIGHTING_ORDER, Feed, Snapshots
-from trendweave.functions.dates import days_between, on_days, utc_date
+from trendweave.functions.dates import date_array, days_between, on_days, utc_date
 from trendweave.operators.daily import daily_metrics, with_feed_correlations
 from trendweave.operators.relational import one_row, stack, union_all
 from trendweave.operators.series import DAY
@@ -112,7 +112,7 @@ def refresh_daily(warehouse: Warehouse, now: datetime, changed: Collection[date]
     if changed is not None and warehouse.parts(DAILY):
         due -= set(stored.agg(F.collect_set(DAY)).first()[0]).difference(changed)
     measured = daily_metrics(stored_snapshots(warehouse, due), days=due)
-    unchanged = stored.where(~F.col(DAY).isin(*due)).select(*measured.columns)
+    unchanged = stored.where(~F.array_contains(date_array(due), F.col(DAY))).select(*measured.columns)
     series = with_feed_correlations(measured.unionByName(unchanged))
     warehouse.upsert(DAILY, checkpoint(conform(series, DAILY, now)))
 

@@ -39,10 +39,12 @@ def maintain(warehouse: Warehouse, keep: timedelta = KEEP_REPLACED) -> Maintenan
     Quarantines and reports are left alone. No other writer may be at work. Only folders that no reader
     is sent to any more are touched, so a stop loses nothing and a rerun finishes the work.
     """
-    compact(Warehouse(warehouse.spark, warehouse.root, keep_replaced=timedelta.max))
     defined = (warehouse.definition(name) for name in warehouse.names() if not is_quarantine(name))
     tables = [table for table in defined if table]
+    # Freeing first makes room for what compaction writes.
     freed = sum(warehouse.free(table, keep) for table in tables)
+    compact(Warehouse(warehouse.spark, warehouse.root, keep_replaced=timedelta.max))
+    freed += sum(warehouse.free(table, keep) for table in tables)
     left = [folder for table in tables for folder in warehouse.expired(table, keep)]
     outcome = Maintenance(freed, left, sum(map(warehouse.files.total_size, left)))
     logger.info("Freed %d bytes", freed)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,12 +22,23 @@ class Files:
     """The file systems that a session can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._systems = {}
 
     def _open(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._settings), location
+        location, origin = self._path(path), urlsplit(path)[:2]
+        if origin not in self._systems:
+            self._systems[origin] = location.getFileSystem(self._settings)
+        return self._systems[origin], location
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM as one text and not by several calls for each."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def exists(self, path: str) -> bool:
         system, location = self._open(path)
@@ -52,11 +64,11 @@ class Files:
         system, location = self._open(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        return sorted(path.rpartition("/")[2] for path in self._paths(system.listStatus(location)))
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that fit a glob pattern."""
-        return [entry.getPath().toString() for entry in self._glob(folder, pattern)]
+        return self._paths(self._glob(folder, pattern))
 
     def count_matching(self, folder: str, pattern: str) -> int:
         return len(self._glob(folder, pattern))

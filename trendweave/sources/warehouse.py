@@ -309,7 +309,7 @@ class Warehouse:
         if not chosen:
             return one_row(self.spark, F.inline(F.lit(None).cast(f"array<struct<{table.schema}>>"))).limit(0)
         reader = self.spark.read.schema(table.stored_schema).option("basePath", chosen[0].table_folder)
-        return reader.parquet(*(part.path for part in chosen)).select(*table.columns)
+        return table.own_columns(reader.parquet(*(part.path for part in chosen)))
 
     @contextmanager
     def _merge_sides(
@@ -318,7 +318,7 @@ class Warehouse:
         """The stored rows and the changes. For a bucketed table they are hashed alike, and the former stay put."""
         if buckets := self._buckets(table):
             self.compact(table, days)
-            changes = changes.select(*table.typed_columns()).repartition(buckets, *table.key)
+            changes = table.own_columns(changes).repartition(buckets, *table.key)
         if buckets and (stored := self.parts(table, days)):
             with catalog.read_bucketed(self.spark, table, stored, buckets) as bucketed:
                 yield bucketed, changes
@@ -327,12 +327,12 @@ class Warehouse:
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows dealt to tasks such that they make few files."""
-        rows, buckets = rows.select(*table.typed_columns()), self._buckets(table)
+        rows, buckets = table.own_columns(rows), self._buckets(table)
         return rows.repartition(buckets, *table.key) if buckets else _by_date(table, rows)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, replacing: Collection[date] = ()) -> set[date]:
         """Write the rows beside the table, and then move each of their dates in as a new part. Returns those dates."""
-        rows = rows.select(*table.typed_columns()).withColumn(table.partition, table.partition_column())
+        rows = table.own_columns(rows).withColumn(table.partition, table.partition_column())
         with self.files.working_folder(self._drafts_folder(table)) as draft:
             if kind != CHANGES and (buckets := self._buckets(table)):
                 catalog.write_bucketed(rows, draft, buckets)

@@ -55,6 +55,10 @@ class Table:
     def partition_column(self) -> Column:
         return self.partition_value() if self.partition_value else F.col(self.partition)
 
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """Just this table's columns of the rows, in its types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+
     def typed_columns(self) -> list[Column]:
         return [F.col(name).cast(kind) for name, kind in self.columns.items()]
 
