@@ -62,7 +62,7 @@ def test_targets_equal_plain_resharing_and_gaps_are_closed_with_several_document
     assert all(abs(taken - target) <= max(lengths[source]) / 2 for source, target, taken in found)
 
     later = F.from_json(F.lit(json.dumps([{"draw": size, "size": size} for size in (50, 20, 9, 7, 4)])), LATER)
-    assert spark.range(1).select(mixing._closing_draws(later, F.lit(32.0))).first()[0] == [20, 9, 4]
+    assert spark.range(1).select(mixing._closing(later, F.lit(32.0))).first()[0] == (1, [20, 9, 4])
 
 
 @pytest.mark.parametrize("doc_id", [7, None])

@@ -78,7 +78,7 @@ class Mix:
         return self._with_copies(drawn).select("row", copies).select("row.*")
 
     def _with_copies(self, drawn: DataFrame) -> DataFrame:
-        once_more = (F.col("draw") <= F.col("last_draw")) | F.array_contains("closing_draws", F.col("draw"))
+        once_more = (F.col("draw") <= F.col("last_draw")) != F.array_contains("exceptions", F.col("draw"))
         copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
         return drawn.join(self.sources, "key").withColumn("copies", copies.cast("int"))
 
@@ -89,9 +89,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoc
     No source's target exceeds ``max_epochs`` times its size; the excess goes to the other sources by
     weight until none is above. Every document is taken once per whole epoch of its source. For the
     fraction left, documents are taken whole in a seeded random order while they fit. The gap is then
-    filled with later ones that still fit, and closed with one that overshoots if that comes nearer. A
-    source thus misses its target by at most half its largest document, and usually by far less. The
-    choice depends only on ids, sizes and the seed.
+    filled with later ones, or else the next one is taken too and earlier ones are given back, whichever
+    comes nearer. A source thus misses its target by at most half its largest document, and usually by
+    far less. The choice depends only on ids, sizes and the seed.
 
     A null source is a source like any other. One with no weight, or a null or negative one, gets
     nothing. If the limits leave no room for the budget, the mix is smaller. A null size is 0. Rows that
@@ -145,7 +145,7 @@ def _water_level(sources: DataFrame, budget: float) -> float:
 
 
 def _fractional_epochs(documents: DataFrame, rests: DataFrame) -> DataFrame:
-    """Per source, the ``last_draw`` that fits into its ``rest`` and the ``closing_draws`` taken after it.
+    """Per source, the ``last_draw`` that is taken for its ``rest``, and the ``exceptions`` on either side of it.
 
     Draws are totalled in blocks, and only the block in which the rest runs out is looked at one by
     one. A task therefore orders about the square root of a source's documents, however large it is.
@@ -164,8 +164,8 @@ def _fractional_epochs(documents: DataFrame, rests: DataFrame) -> DataFrame:
 
     source = Window.partitionBy("key")
     fits, gap = F.col("through") <= F.col("room"), F.col("gap")
-    could_help = ~fits & (F.col("size") > 0) & (F.col("size") < 2 * gap)
-    return (
+    document = F.when(F.col("size") > 0, F.struct("draw", "size"))
+    cuts = (
         in_blocks.join(broadcast_if_small(last_blocks), ["key", "block"])
         .groupBy("key", "block", "room", "draw")
         .agg(F.sum("size").alias("size"))
@@ -174,14 +174,19 @@ def _fractional_epochs(documents: DataFrame, rests: DataFrame) -> DataFrame:
         .groupBy("key", "gap")
         .agg(
             F.max(F.when(fits, F.col("draw")).otherwise(F.col("block") - 1)).alias("last_draw"),
-            F.sort_array(F.collect_list(F.when(could_help, F.struct("draw", "size")))).alias("later"),
+            F.sort_array(F.collect_list(F.when(fits, document)), asc=False).alias("earlier"),
+            F.sort_array(F.collect_list(F.when(~fits, document))).alias("later"),
         )
-        .select("key", "last_draw", _closing_draws(F.col("later"), gap).alias("closing_draws"))
     )
+    following = F.get("later", 0)
+    filled = _closing(F.col("later"), gap).withField("last_draw", F.col("last_draw"))
+    given_back = _closing(F.col("earlier"), following["size"] - gap).withField("last_draw", following["draw"])
+    nearer = F.least(filled, F.when(following.isNotNull(), given_back)).alias("nearer")
+    return cuts.select("key", nearer).select("key", "nearer.last_draw", "nearer.exceptions")
 
 
-def _closing_draws(later: Column, gap: Column) -> Column:
-    """Those of the later documents that fit the gap in turn, and then the smallest other one if that comes nearer."""
+def _closing(documents: Column, gap: Column) -> Column:
+    """The ``miss`` after the ``exceptions``: those that fit the gap in turn, and the smallest other if it helps."""
 
     def consider(state: Column, document: Column) -> Column:
         taken = state.withField("gap", state["gap"] - document["size"])
@@ -190,8 +195,10 @@ def _closing_draws(later: Column, gap: Column) -> Column:
         return F.when(document["size"] <= state["gap"], taken).otherwise(state.withField("spare", spare))
 
     def close(state: Column) -> Column:
-        with_spare = F.array_append(state["draws"], state["spare"]["draw"])
-        return F.when(state["spare"]["size"] < 2 * state["gap"], with_spare).otherwise(state["draws"])
+        overshoot = state["spare"]["size"] - state["gap"]
+        with_spare = F.when(overshoot < state["gap"], F.array_append(state["draws"], state["spare"]["draw"]))
+        exceptions = with_spare.otherwise(state["draws"]).alias("exceptions")
+        return F.struct(F.least(state["gap"], overshoot).alias("miss"), exceptions)
 
     kinds = "struct<gap: double, draws: array<long>, spare: struct<size: double, draw: long>>"
-    return F.aggregate(later, F.struct(gap, F.array(), F.lit(None)).cast(kinds), consider, close)
+    return F.aggregate(documents, F.struct(gap, F.array(), F.lit(None)).cast(kinds), consider, close)
