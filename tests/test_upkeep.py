@@ -15,6 +15,7 @@ from trendweave.cli import main
 from trendweave.feeds import COINS, FEEDS, POSTS, REPOS
 from trendweave.operators.merge import changes_of
 from trendweave.plans import load
+from trendweave.plans.census import snapshot_census
 from trendweave.plans.extract import stage_extracts
 from trendweave.plans.maintenance import maintain
 from trendweave.plans.repair import repair
@@ -23,6 +24,7 @@ from trendweave.quality.checks import BusinessRule, SqlCheck
 from trendweave.quality.suites import Suite, load_suites, run_suite
 from trendweave.queries import upkeep
 from trendweave.queries.expected import expected_sql
+from trendweave.queries.overlay import with_history
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.files import Files
 from trendweave.sources.quarantine import response_quarantine, row_quarantine
@@ -173,6 +175,21 @@ def test_the_days_that_a_retry_recovers(spark, tmp_path):
     ]
 
 
+def test_on_the_samples_a_retry_ends_as_if_the_aliases_had_been_known_from_the_start(spark, data_root):
+    data = Dataset(spark, data_root / "sf0.01")
+    retried, direct = rows_of(upkeep.replay_rejected_responses(spark, data.folder)), with_history(data)
+    for feed in FEEDS:
+        drift = data.read(Table(f"{feed.responses.name}_drift", feed.responses.columns))
+        load.load_responses(drift, feed.with_aliases(upkeep.RENAMED_KEYS[feed.name]), data, direct)
+    census = {day[:2]: day[2:] for day in tuples_of(snapshot_census(direct).drop("distinct_ids"))}
+    for feed in FEEDS:
+        days = [day for day in retried if day["feed"] == feed.name]
+        assert 0 < sum(day["recovered"] for day in days) < sum(day["rejected"] for day in days)
+        for day in days:
+            expected = census.get((feed.table.name, day["run_date"]), (0, 0, None))
+            assert (day["rows_after"], day["flagged_count"], day["measure_sum"]) == expected
+
+
 def test_a_staged_load_does_not_let_a_stale_record_win_afterwards(spark, warehouse, tmp_path):
     def landed(seq, id, score):
         responses = [response(seq, at(2), body(POSTS, post_record(id, score=score)))]
