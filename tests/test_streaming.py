@@ -166,9 +166,10 @@ def test_ten_small_batches_on_a_large_day_read_and_write_what_they_hold(spark, t
         patched.delattr(Warehouse, "_scan")
         wait_for(*(queries := start_both(None)))
 
-    for last_records, totals in (progress.stateOperators for progress in queries[1].recentProgress):
-        assert (last_records.numRowsTotal, last_records.numRowsUpdated, totals.numRowsUpdated) == (12_000, 1, 1)
-        for lookups in (last_records.customMetrics, totals.customMetrics):
+    for totals, *last_records in (progress.stateOperators for progress in queries[1].recentProgress):
+        assert [(store.numRowsTotal, store.numRowsUpdated) for store in last_records] == [(12_000, 1)] * 3
+        assert totals.numRowsUpdated == 1
+        for lookups in (store.customMetrics for store in (totals, *last_records)):
             assert 0 < lookups["rocksdbGetCount"] <= 3 and lookups["rocksdbTotalBytesReadThroughIterator"] == 0
 
     written = [size for name, size in bytes_by_file(warehouse.root).items() if name not in large_day]

@@ -1,33 +1,26 @@
 """Counts and means over each key's last record, kept in Spark's state store.
 
 A batch looks up only its own keys there. Where a record replaces an earlier one, the earlier one is
-withdrawn from the totals, which are themselves a streaming sum. No table is read.
+withdrawn from the totals, which are themselves a streaming sum. No table is read, and no Python is called.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendweave.functions.statistics import snap
 from trendweave.operators.merge import changes_of
-from trendweave.runtime import ship_package
 from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming import runner
 from trendweave.tables import Table
 
 # Sums are decimals, so that withdrawing a record leaves exactly what was there before it.
 _VALUE_TYPE = "decimal(28,16)"
-_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_REPLACEMENT = pd.Index(["key", "new", "old"])
 
 
 @dataclass(frozen=True)
@@ -74,45 +67,26 @@ class RunningTotals:
 def last_records(records: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A stream of how each key's last record changes: its new values, and its old ones again as ``withdrawn``.
 
-    A record that is no later in ``order`` than one seen before gives nothing, however late it arrives.
-    A key's state is one short text: its place in the order, in digits that sort, and then its values.
+    A record that is earlier in ``order`` than one seen before gives nothing, however late it arrives, and
+    neither does a repeat. Of records that tie in ``order``, the one with the greater values counts.
+
+    The stream must run in update mode, where an aggregate passes on one row for each key that a batch
+    touches. No aggregate tells which value it has replaced, so there are three in a row. The first
+    keeps the last record, and combines a much-repeated key before the only shuffle. The second numbers
+    the batches that touch the key. The third keeps the last record as of the latest odd and the latest
+    even one of those: one is the record now, and the other the record before this batch.
     """
-    ship_package(records.sparkSession)
-    sortable = [F.lpad(F.hex(F.col(column).cast("long").bitwiseXOR(-(2**63))), 16, "0") for column in order]
-    packed = records.select(
-        F.to_json(F.struct(*key), _JSON).alias("key"),
-        F.concat(*sortable, F.lit(" "), F.to_json(F.struct(*values), _JSON)).alias("record"),
-    )
-    replacements = (
-        packed.mapInArrow(_last_of_each_batch, "key string, record string")
-        .groupBy("key")
-        .applyInPandasWithState(
-            _replace_last, "key string, new string, old string", "record string", "append", GroupStateTimeout.NoTimeout
-        )
+    record = F.struct(*order, F.struct(*values).alias("values"))
+    lasts = records.groupBy(F.struct(*key).alias("key")).agg(F.max(record).alias("last"))
+    numbered = lasts.groupBy("key").agg(F.max("last").alias("last"), (F.count("*") % 2 == 1).alias("is_odd"))
+    odd, even = (F.max(F.when(turn, F.col("last"))) for turn in (F.col("is_odd"), ~F.col("is_odd")))
+    replacements = numbered.groupBy("key").agg(
+        F.greatest(odd, even)["values"].alias("new"),
+        F.when(even.isNotNull(), F.least(odd, even)["values"]).alias("old"),
     )
-    sides = replacements.select("key", F.posexplode(F.array("new", "old")).alias("side", "values")).dropna()
-    unpacked = (
-        F.from_json(name, records.select(*columns).schema, _JSON).alias(name)
-        for name, columns in {"key": key, "values": values}.items()
-    )
-    return sides.select(*unpacked, "side").select("key.*", "values.*", (F.col("side") == 1).alias("withdrawn"))
-
-
-def _last_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine a key's records before the shuffle, so that a much-repeated key is cheap."""
-    for batch in batches:
-        lasts = pa.table(batch).group_by("key", use_threads=False).aggregate([("record", "max")])
-        yield from pa.table({"key": lasts["key"], "record": lasts["record_max"]}).to_batches()
-
-
-def _replace_last(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else ""
-    last = max(max(chunk["record"].values) for chunk in chunks)
-    if last > before:
-        state.update((last,))
-        new, old = last.partition(" ")[2], before.partition(" ")[2]
-        if new != old:
-            yield pd.DataFrame(np.array([(*key, new, old or None)], object), columns=_REPLACEMENT, dtype=object)
+    changed = replacements.where(~F.col("new").eqNullSafe(F.col("old")))
+    sides = changed.select("key", F.posexplode(F.array("new", "old")).alias("side", "values"))
+    return sides.where(F.col("values").isNotNull()).select("key.*", "values.*", (F.col("side") == 1).alias("withdrawn"))
 
 
 def _mean(name: str) -> Column:
