@@ -21,13 +21,13 @@ from trendweave.quality.checks import FAIL, PASS, WARNING
 from trendweave.quality.comparison import warn_below_baseline
 from trendweave.quality.gate import GateOutcome, run_gate
 from trendweave.quality.suites import Suite, load_suites
-from trendweave.runtime import in_parallel
+from trendweave.runtime import in_parallel, meanwhile
 from trendweave.sources.arrivals import FILES_PER_BATCH, Batch, Intake
 from trendweave.sources.dataset import Dataset
 from trendweave.sources.rules import under_rules_of
 from trendweave.sources.summaries import load_days
 from trendweave.sources.warehouse import Warehouse
-from trendweave.tables import Table
+from trendweave.tables import DAILY, Table
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def run_daily(
     def load(feed: Feed) -> list[dict]:
         intake = Intake(landing, feed, warehouse, files_per_batch)
         for batch in intake.batches():
-            merge = partial(_merge_batch, batch, feed, landing, warehouse, feed in strict)
+            merge = partial(_merge_batch, intake, batch, feed, landing, warehouse, feed in strict)
             receipt, _ = in_parallel(spark, call, [merge, partial(intake.note_responses, batch)])
             intake.settle(batch, run_number, receipt)
         return intake.receipts(run_number)
@@ -87,10 +87,11 @@ def run_daily(
     for feed, own in figures.items():
         logger.info("Loaded %d %s, of which %d are AI-related", own["extracted"], feed.name, own["flagged"])
     changed = {date.fromisoformat(day) for own in receipts.values() for receipt in own for day in receipt["days"]}
-    summaries = (load_days(warehouse, feed.table).updated for feed in FEEDS)
-    in_parallel(spark, call, [partial(refresh_daily, warehouse, now, changed), *summaries])
-
-    outcome = run_gate(warehouse, suites, now, carry_on)
+    with (
+        meanwhile(spark, partial(refresh_daily, warehouse, now, changed)) as refresh,
+        meanwhile(spark, lambda: [load_days(warehouse, feed.table).updated() for feed in FEEDS]),
+    ):
+        outcome = run_gate(warehouse, suites, now, carry_on, being_written={DAILY.name: refresh})
     for feed, own in figures.items():
         own["table_rows"] = outcome.sizes.get(feed.table.name) or warehouse.read(feed.table).count()
 
@@ -108,10 +109,13 @@ def _next_run_number(warehouse: Warehouse) -> int:
     return warehouse.greatest(RUN_LEDGER, "run_number").first()[0] + 1 if warehouse.parts(RUN_LEDGER) else 1
 
 
-def _merge_batch(batch: Batch, feed: Feed, landing: Dataset, warehouse: Warehouse, strict: bool) -> dict:
+def _merge_batch(
+    intake: Intake, batch: Batch, feed: Feed, landing: Dataset, warehouse: Warehouse, strict: bool
+) -> dict:
     """Returns the batch's receipt: its figures for the ledger, and the ``days`` that it touched."""
     with extracted(batch.responses, feed, landing, warehouse, strict) as extraction:
-        keys = merge_extraction(extraction, feed, warehouse)
+        merge_extraction(extraction, feed, warehouse, partial(intake.note_counts, batch))
+    keys = intake.counts(batch)
     return {
         "responses": extraction.responses,
         "rejected": extraction.rejected,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from trendweave.feeds import FEEDS, SIGHTING_ORDER, Feed
 from trendweave.operators.daily import daily_metrics
 from trendweave.operators.relational import last_per_group
-from trendweave.runtime import cached, checkpoint, in_parallel
+from trendweave.runtime import cached, checkpoint, in_parallel, meanwhile
 from trendweave.sources import payloads
 from trendweave.sources.csv_files import read_csv, write_csv
 from trendweave.sources.dataset import Dataset
@@ -57,9 +58,10 @@ def extracted(
 ) -> Iterator[Extraction]:
     """Parse responses once, quarantine and report the rejected ones, and lend out the records.
 
-    A rejected response stops nothing unless ``strict`` is set.
+    A rejected response stops nothing unless ``strict`` is set. The quarantine is written while the
+    records are in use, and is complete when they are given back.
     """
-    with cached(enriched_rows(responses, feed, landing)) as rows:
+    with cached(enriched_rows(responses, feed, landing)) as rows, ExitStack() as on_exit:
         is_rejected = F.col("status") != payloads.ACCEPTED
         copies = F.count_if(F.zeroifnull("pos") == 0)
         each_once = rows.groupBy("request_seq", "run_date", "status").agg(
@@ -75,10 +77,12 @@ def extracted(
         ).first()
         if rejected:
             quarantine = response_quarantine(feed)
-            warehouse.insert_missing(quarantine, payloads.rejected_responses(rows), rejected_days)
+            set_aside = partial(warehouse.insert_missing, quarantine, payloads.rejected_responses(rows), rejected_days)
             message = f"Rejected {rejected} landed {feed.name} responses; see {warehouse.path(quarantine.name)}"
             if strict:
+                set_aside()
                 raise RejectedResponsesError(message)
+            on_exit.enter_context(meanwhile(warehouse.spark, set_aside))
             logger.warning(message)
         yield Extraction(payloads.accepted_records(rows), frozenset(record_days), taken, rejected, sightings, flagged)
 

@@ -5,7 +5,7 @@ Every step can be repeated, and so resumed after a stop, without changing what i
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -61,12 +61,14 @@ def stored_snapshots(warehouse: Warehouse, days: Collection[date] | None = None)
     return {feed: warehouse.read(feed.table, days) for feed in FEEDS}
 
 
-def merge_extraction(batch: Extraction, feed: Feed, warehouse: Warehouse) -> MergeCounts:
-    """Merge records into their feed's snapshots, each on the day of its fetching.
+def merge_extraction(
+    batch: Extraction, feed: Feed, warehouse: Warehouse, on_counted: Callable[[MergeCounts], None] = lambda counts: None
+) -> None:
+    """Merge records into their feed's snapshots, each on the day of its fetching; see ``Warehouse.upsert``.
 
     Rows remember which records they came from, so a response that is loaded late ends up as if it had been on time.
     """
-    return warehouse.upsert(feed.table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days)
+    warehouse.upsert(feed.table, batch.records, SIGHTING_ORDER, feed.last_sighting_only, batch.days, on_counted)
 
 
 def load_responses(responses: DataFrame, feed: Feed, landing: Dataset, warehouse: Warehouse) -> frozenset[date]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -75,18 +76,34 @@ class GateOutcome:
         )
 
 
-def run_gate(warehouse: Warehouse, suites: Sequence[Suite], now: datetime, carry_on: bool = False) -> GateOutcome:
+def run_gate(
+    warehouse: Warehouse,
+    suites: Sequence[Suite],
+    now: datetime,
+    carry_on: bool = False,
+    being_written: Mapping[str, Future] | None = None,
+) -> GateOutcome:
     """Run the suites and append their results to the quality log. Nothing is raised for a failed check.
 
     A stage with a failure is the last to run, unless ``carry_on`` is set.
+
+    Args:
+        being_written: Writes that are still running, by table. Only the suites that may read one wait for it.
     """
     if not suites:
         raise ValueError("The gate needs at least one suite")
+
+    def run(suite: Suite) -> DataFrame:
+        for table, write in (being_written or {}).items():
+            if suite.may_read(table, warehouse.functions()):
+                write.result()
+        return run_suite(warehouse, suite, now)
+
     results, failures, tallies, sizes = [], [], Counter(), {}
     confined = {suite.table for suite in suites if suite.where}
     for stage in sorted({suite.stage for suite in suites}):
         due = [suite for suite in suites if suite.stage == stage]
-        found = union_all(in_parallel(warehouse.spark, lambda suite: run_suite(warehouse, suite, now), due))
+        found = union_all(in_parallel(warehouse.spark, run, due))
         results.append(found)
         outcomes, _ = in_parallel(warehouse.spark, call, [found.collect, partial(append_to_log, warehouse, found, now)])
         outcomes.sort(key=lambda row: (row.table_name, row.check_name))

@@ -25,6 +25,7 @@ from trendweave.quality.checks import FAIL, PASS, Check, NamedCheck, Rule, clock
 from trendweave.quality.measures import MergedMeasures
 from trendweave.runtime import checkpoint, in_parallel
 from trendweave.sources.summaries import DAY, DaySummary
+from trendweave.sources.user_functions import UserFunction, named_in, needed_by
 from trendweave.sources.warehouse import Warehouse
 from trendweave.tables import Table
 
@@ -64,6 +65,13 @@ class Suite:
         rows = with_clock(table, now).where(self.where).to(table.schema) if self.where else table
         return rows.drop(*self.ignore)
 
+    def may_read(self, table: str, functions: Mapping[str, UserFunction]) -> bool:
+        """Whether a table could bear on the results. Any query could read it, also through a function or a view."""
+        if table == self.table or any(isinstance(check, Rule) and check.query for check in self.checks):
+            return True
+        sql = f"{self.where or ''} {checks.sql_of(self.checks)}"
+        return bool(named_in(sql, ("select", "from", "table")) or needed_by(sql, functions))
+
 
 def load_suites(path: Path | Traversable | None = None) -> list[Suite]:
     """The suites of a TOML file, by default those of the daily run. See ``suites.toml`` for the format."""

@@ -9,7 +9,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
@@ -125,6 +125,14 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     return [future.result() for future in futures]
 
 
-def _inheriting(spark: SparkSession, job: Callable[[Item], Result]) -> Callable[[Item], Result]:
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``job`` beside the block, which is not left before both have ended. The block's own error comes first."""
+    with ThreadPoolExecutor(1) as pool:
+        yield (running := pool.submit(_inheriting(spark, job)))
+    running.result()
+
+
+def _inheriting(spark: SparkSession, job: Callable[..., Result]) -> Callable[..., Result]:
     """``job`` under the calling thread's job group, scheduler pool and tags."""
     return inheritable_thread_target(spark)(job)

@@ -2,6 +2,7 @@
 
 A batch begins with a manifest of its files and ends with a receipt. A file that some manifest lists is
 never admitted again, and a manifest without a receipt is the first thing that the next run resumes.
+What its merge counts is noted before the merge shows, since a repeat would find all of its keys stored.
 So every file is loaded, and accounted for, exactly once.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from trendweave.feeds import Feed
 from trendweave.functions.dates import utc_date
 from trendweave.runtime import checkpoint
 from trendweave.sources.dataset import Dataset
-from trendweave.sources.warehouse import Warehouse, partitions_of
+from trendweave.sources.warehouse import MergeCounts, Warehouse, partitions_of
 from trendweave.tables import Table, ddl
 
 FILES_PER_BATCH = 20_000
@@ -45,6 +46,7 @@ class Intake:
         self._landing, self._responses, self._warehouse = landing, feed.responses, warehouse
         self._files, self._files_per_batch = warehouse.files, files_per_batch
         self._manifests = f"{warehouse.root}/_arrivals/{feed.responses.name}/manifests"
+        self._counts = f"{warehouse.root}/_arrivals/{feed.responses.name}/counts"
         self._receipts = f"{warehouse.root}/_arrivals/{feed.responses.name}/receipts"
         self._taken = Table(
             f"_taken_{feed.responses.name}",
@@ -69,6 +71,17 @@ class Intake:
         """Let later batches skip these responses, should they land again. Noting them twice does no harm."""
         self._warehouse.append(self._taken, batch.responses.withColumn("batch", F.lit(batch.number)))
 
+    def note_counts(self, batch: Batch, counts: MergeCounts) -> None:
+        """Keep what a batch's merge has counted, unless an earlier attempt got that far."""
+        if not self._files.exists(path := self._counts_of(batch)):
+            self._files.write_new_text(path, json.dumps(asdict(counts)))
+
+    def counts(self, batch: Batch) -> MergeCounts:
+        """What was noted first; zeros for a batch that had nothing to merge."""
+        if not self._files.exists(path := self._counts_of(batch)):
+            return MergeCounts()
+        return MergeCounts(**json.loads(self._files.read_text(path)))
+
     def settle(self, batch: Batch, run_number: int, receipt: Mapping) -> None:
         """End a batch, once its responses are noted and merged."""
         self._files.write_new_text(f"{self._receipts}/{run_number}-{batch.number}.json", json.dumps(receipt))
@@ -92,6 +105,9 @@ class Intake:
     def _manifest(self, number: int) -> str:
         return f"{self._manifests}/{number:09}.parquet"
 
+    def _counts_of(self, batch: Batch) -> str:
+        return f"{self._counts}/{batch.number}.json"
+
     def _unlisted(self, files: DataFrame) -> DataFrame:
         if not self._files.exists(self._manifests):
             return files

@@ -24,7 +24,7 @@ from trendweave.tables import LEXICON, Table
 logger = logging.getLogger(__name__)
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
-_MIN_BYTES_PER_TASK = 256 * 2**10
+_MIN_BYTES_PER_TASK = 128 * 2**10
 _FOLDERS_PER_LISTING = 32
 
 

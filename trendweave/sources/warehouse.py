@@ -226,10 +226,13 @@ class Warehouse:
         order: Sequence[str] = (),
         last_only: bool = False,
         partitions: Collection[date] | None = None,
+        on_counted: Callable[[MergeCounts], None] = lambda counts: None,
     ) -> MergeCounts:
         """Merge a batch into a table by one outer join, and count as it is written; see ``operators.merge.merge``.
 
-        ``partitions`` are those that the batch touches. Without them it is read twice.
+        Args:
+            partitions: Those that the batch touches. Without them it is read twice.
+            on_counted: Is given the counts before any reader can see the merge. A repeat of it would count otherwise.
         """
         if table.snapshots and not order:
             raise ValueError(f"Records for {table.name} need an order, to be set against those that it has seen")
@@ -237,15 +240,20 @@ class Warehouse:
         touched = partitions_of(batch, table) if partitions is None else partitions
         if not touched:
             return MergeCounts()
-        table = _as_stored(table)
+        table, observed = _as_stored(table), Observation()
+
+        def counts() -> MergeCounts:
+            return MergeCounts(*observed.get.values())
+
         with self._merge_sides(table, touched, changes_of(batch, table, order, last_only)) as (stored, changes):
-            merged, counts = merge_changes(stored, changes, table), Observation()
+            merged = merge_changes(stored, changes, table)
             if len(touched) > _MAX_DATES_PER_TASK and not self._buckets(table):
                 merged = _by_date(table, merged)
             flagged = F.col("change.ai_related") if "ai_related" in table.columns else F.lit(False)
             tallies = ~F.col("was_stored"), F.col("was_stored") & F.col("change").isNotNull(), flagged
-            self._write(table, merged.observe(counts, *map(F.count_if, tallies)), WHOLE, touched)
-        return MergeCounts(*counts.get.values())
+            counted = merged.observe(observed, *map(F.count_if, tallies))
+            self._write(table, counted, WHOLE, touched, lambda: on_counted(counts()))
+        return counts()
 
     def add_changes(self, table: Table, changes: DataFrame) -> None:
         """Merge ``changes_of`` a batch into a table at a cost that follows the batch, and not the dates it touches.
@@ -330,7 +338,14 @@ class Warehouse:
         rows, buckets = table.own_columns(rows), self._buckets(table)
         return rows.repartition(buckets, *table.key) if buckets else _by_date(table, rows)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, replacing: Collection[date] = ()) -> set[date]:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        replacing: Collection[date] = (),
+        before_moving: Callable[[], None] = lambda: None,
+    ) -> set[date]:
         """Write the rows beside the table, and then move each of their dates in as a new part. Returns those dates."""
         rows = table.own_columns(rows).withColumn(table.partition, table.partition_column())
         with self.files.working_folder(self._drafts_folder(table)) as draft:
@@ -342,6 +357,7 @@ class Warehouse:
             # A stray row would replace its whole partition, which was not read.
             if kind == WHOLE and not days.issubset(replacing):
                 raise ValueError(f"A row for {table.name} lies outside the partitions being rewritten")
+            before_moving()
             earlier = self._all_parts(table, days.union(replacing))
             for emptied in {part.day for part in earlier} - days:
                 self.files.make_folder(f"{draft}/{parts.date_folder(table.partition, emptied)}")
