@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, body, frame, jan, post_record, table_of, write_inputs
+from tests.building import at, body, frame, jan, land, post_record, response, table_of, write_inputs
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from trendweave.feeds import COINS, POSTS, REPOS
 from trendweave.operators.merge import changes_of
@@ -18,6 +18,7 @@ from trendweave.quality.suites import Suite, load_suites, run_suite
 from trendweave.sources import catalog, dataset
 from trendweave.sources.arrivals import Intake
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.files import Files
 from trendweave.sources.summaries import load_days
 from trendweave.sources.warehouse import MergeCounts, Warehouse
 
@@ -112,6 +113,18 @@ def test_only_the_keys_of_buckets_that_differ_are_grouped(spark, source_key):
     assert grouped.count() < (100 if source_key else 30_100)
 
 
+def test_only_the_rows_of_buckets_that_differ_in_a_value_are_grouped(spark):
+    source = spark.range(30_000).selectExpr("id", "id % 7 AS stars", "array('a', NULL) AS tags", "'x' AS name")
+    edits = {"stars": F.expr("if(id < 10, NULL, stars)"), "tags": F.expr("if(id = 20, array(NULL, 'a'), tags)")}
+    repeats = source.where("id IN (30, 31)").withColumn("name", F.expr("if(id = 30, 'y', name)"))
+    target = source.where("id >= 5").withColumns(edits).union(repeats)
+    for source_key in (["id"], []):
+        found = comparison.compare_values(source, target, ["id"], source_key)
+        assert tuples_of(found) == [("name", 29_995, 1), ("stars", 29_995, 5), ("tags", 29_995, 1)]
+    _, grouped = comparison._screened_values(source, target, ["id"], ["stars", "tags", "name"])
+    assert grouped.count() < 300
+
+
 def test_a_merge_into_buckets_shuffles_only_the_batch(spark, tmp_path, monkeypatch, capsys):
     def coins(seq, ids, *days):
         values = {"name": f"n{seq}", "market_cap": seq}
@@ -178,3 +191,23 @@ def test_a_run_that_stops_before_the_ledger_is_still_accounted_for(spark, tmp_pa
     ledger = warehouse.read(RUN_LEDGER).where("feed = 'posts'")
     assert tuples_of(ledger, "run_number", "responses", "extracted", "inserted", "table_rows") == [(1, 2, 2, 2, 2)]
     assert tuples_of(warehouse.table("correlation_analysis"), "analysis_date") == [(jan(2),)]
+
+
+def test_a_merge_that_stops_after_its_first_day_is_counted_as_an_unbroken_one(spark, tmp_path, warehouse, monkeypatch):
+    landing, move = Dataset(spark, inputs := write_inputs(tmp_path / "landing")), Files.move
+    listing = body(POSTS, post_record("stored"), post_record("new"))
+    land(inputs, POSTS.responses, [response(day, at(day), listing) for day in (1, 2)])
+    warehouse.append(POSTS.table, frame(spark, POSTS.table, [{"id": "stored", "run_date": jan(day)} for day in (1, 2)]))
+
+    def move_one_day(files, source, target):
+        if POSTS.table.name in target and any(part.kind == "whole" for part in warehouse.parts(POSTS.table)):
+            raise OSError("the machine went down")
+        move(files, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="went down"):
+        patched.setattr(Files, "move", move_one_day)
+        run_daily(landing, warehouse, at(2, 12), suites=[Suite(POSTS.table.name)])
+    assert warehouse.read(POSTS.table).count() == 3
+    run_daily(landing, warehouse, at(2, 12), suites=[Suite(POSTS.table.name)])
+    ledger = warehouse.read(RUN_LEDGER).where("feed = 'posts'")
+    assert tuples_of(ledger, "run_number", "responses", "inserted", "updated", "table_rows") == [(1, 2, 2, 2, 4)]

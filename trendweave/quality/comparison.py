@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 BASELINE_ROWS = 50
 COMPARISON_TYPES = ("count", "keys")
 
-_SIDE, _BUCKET = "compared_side", "compared_bucket"
+_SIDE, _BUCKET, _DIFFERS = "compared_side", "compared_bucket", "compared_bucket_differs"
 _COUNTS = ("source_count", "target_count")
 
 # Keys are hashed into this many buckets for each of their dates. The total is bounded too, so that the
@@ -84,23 +84,28 @@ def compare_tables(
     return compared
 
 
-def compare_values(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+def compare_values(
+    source: DataFrame, target: DataFrame, key: Sequence[str], source_key: Sequence[str] = ()
+) -> DataFrame:
     """For each other column, the keys that both tables have and those on which they disagree.
 
     A key that is repeated disagrees unless all of its rows have the same value. Null equals null.
+
+    Args:
+        source_key: Columns in which no two rows of the source agree, if there are such. If the key includes
+            them, rows are first compared by the digests of their buckets, and only differing buckets are shuffled.
     """
     compared = [column for column in source.columns if column not in key and column in target.columns]
+    if _is_unique(key, source_key):
+        equal_keys, unsettled = _screened_values(source, target, key, compared)
+    else:
+        equal_keys, unsettled = 0, _both_sides(source, target, [*key, *compared])
 
     def all_equal(column: str) -> Column:
         return (F.min(F.struct(column)) == F.max(F.struct(column))).alias(column)
 
-    by_key = (
-        _both_sides(source, target, [*key, *compared])
-        .groupBy(*key)
-        .agg(*map(all_equal, [_SIDE, *compared]))
-        .where(~F.col(_SIDE))
-    )
-    counts = [F.struct(F.lit(name), F.count("*"), F.count_if(~F.col(name))) for name in compared]
+    by_key = unsettled.groupBy(*key).agg(*map(all_equal, [_SIDE, *compared])).where(~F.col(_SIDE))
+    counts = [F.struct(F.lit(name), F.count("*") + equal_keys, F.count_if(~F.col(name))) for name in compared]
     return by_key.agg(F.array(*counts).alias("counts")).select(
         F.inline("counts").alias("column_name", "shared_keys", "differing_keys")
     )
@@ -153,7 +158,7 @@ def _rows_by_side() -> list[Column]:
 def _compare_keys(
     source: DataFrame, target: DataFrame, key: Sequence[str], source_key: Sequence[str], tolerance: float
 ) -> DataFrame:
-    settled, unsettled = _screened(source, target, key, is_unique=bool(source_key) and set(source_key) <= set(key))
+    settled, unsettled = _screened(source, target, key, _is_unique(key, source_key))
     in_source, in_target = F.col("source_count") > 0, F.col("target_count") > 0
     kinds = {"source_only_keys": ~in_target, "target_only_keys": ~in_source, "shared_keys": in_source & in_target}
     totals = [F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS]
@@ -168,23 +173,49 @@ def _compare_keys(
 def _screened(source: DataFrame, target: DataFrame, key: Sequence[str], is_unique: bool) -> tuple[DataFrame, DataFrame]:
     """The buckets that their digests settle, with their number of ``keys``, and the rows that are left to group.
 
-    Both say how many rows they stand for on either side. A digest is a sum of hashes, so repeats do not cancel.
+    Both say how many rows they stand for on either side.
     """
-    hashed = F.xxhash64(*key, *map(F.isnull, key))
+    digests, rows = _digested(source, target, key)
+    in_source, differs = F.col(_SIDE) == "source", F.col(_DIFFERS)
+    left = rows.where(differs if is_unique else differs | in_source)
+    counts = in_source.cast("long").alias("source_count"), (~in_source | ~differs).cast("long").alias("target_count")
+    settled = digests.where(F.col("is_equal") & F.lit(is_unique))
+    return settled.select(*_COUNTS, F.col("source_count").alias("keys")), left.select(*key, *counts)
+
+
+def _screened_values(
+    source: DataFrame, target: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> tuple[int, DataFrame]:
+    """How many of the source's unique keys lie in buckets that agree in every value, and the rows of all others."""
+    digests, rows = _digested(source, target, key, values)
+    return digests.where("is_equal").agg(F.zeroifnull(F.sum("source_count"))).first()[0], rows.where(_DIFFERS)
+
+
+def _digested(
+    source: DataFrame, target: DataFrame, key: Sequence[str], values: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Each bucket's sizes and whether it ``is_equal`` on both sides; and all rows, each told if its bucket differs.
+
+    A digest is a sum of the hashes of keys and ``values``, so repeats do not cancel.
+    """
+    columns = [*key, *values]
+    # A hash skips nulls, so it is also given where they stand: in the row, and within nested values.
+    nested = [name for name, kind in source.select(*columns).dtypes if kind.startswith(("array", "struct"))]
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns), *map(F.to_json, nested))
     dates = [name for name, kind in source.select(*key).dtypes if kind == "date"]
     bucket = F.pmod(F.xxhash64(*dates, F.pmod(F.hash(*key), F.lit(_BUCKETS_PER_DATE))), F.lit(_MAX_BUCKETS))
-    rows, in_source = _both_sides(source, target, key).withColumn(_BUCKET, bucket), F.col(_SIDE) == "source"
+    rows, in_source = _both_sides(source, target, columns).withColumn(_BUCKET, bucket), F.col(_SIDE) == "source"
     halves = F.shiftright(hashed, 32), F.shiftright(F.shiftleft(hashed, 32), 32)
     balances = [F.try_sum(F.when(in_source, term).otherwise(-term)) for term in (F.lit(1), *halves)]
     is_equal = all_of(balance.eqNullSafe(0) for balance in balances).alias("is_equal")
     digests = checkpoint(rows.groupBy(_BUCKET).agg(*_rows_by_side(), is_equal))
 
-    differing = F.broadcast(digests.where(~F.col("is_equal")).select(_BUCKET, F.lit(True).alias("bucket_differs")))
-    differs = F.col("bucket_differs").isNotNull()
-    left = rows.join(differing, _BUCKET, "left").where(differs if is_unique else differs | in_source)
-    counts = in_source.cast("long").alias("source_count"), (~in_source | ~differs).cast("long").alias("target_count")
-    settled = digests.where(F.col("is_equal") & F.lit(is_unique))
-    return settled.select(*_COUNTS, F.col("source_count").alias("keys")), left.select(*key, *counts)
+    differing = F.broadcast(digests.where(~F.col("is_equal")).select(_BUCKET, F.lit(True).alias(_DIFFERS)))
+    return digests, rows.join(differing, _BUCKET, "left").withColumn(_DIFFERS, F.col(_DIFFERS).isNotNull())
+
+
+def _is_unique(key: Sequence[str], source_key: Sequence[str]) -> bool:
+    return bool(source_key) and set(source_key) <= set(key)
 
 
 def _size_difference(tolerance: float) -> tuple[Column, Column]:

@@ -155,7 +155,8 @@ def dq_compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_compare_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which the repository snapshots differ from their earlier copy, and how often."""
     data = Dataset(spark, data_dir)
-    return comparison.compare_values(data.read(REPOS.table), data.read(PREVIOUS_REPO_SNAPSHOTS), REPOS.table.key)
+    source, target = data.read(REPOS.table), data.read(PREVIOUS_REPO_SNAPSHOTS)
+    return comparison.compare_values(source, target, REPOS.table.key, source_key=REPOS.table.key)
 
 
 def dq_compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
