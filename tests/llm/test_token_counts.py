@@ -1,10 +1,12 @@
 import os
 import random
+from base64 import b64decode, b64encode
 from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -15,6 +17,8 @@ from trendweave.llm import queries
 from trendweave.llm.token_counts import Merges, TokenCounter
 
 AWKWARD = [*"aAs1é語'. \t\n\r\x0b\x1c\x00\x85\xa0 　́😀", "  ", "'ll", "'re", "<|endoftext|>", "<|", "|>"]
+# How byte-level tokenizers cut a text into pieces.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +60,11 @@ def test_counts_equal_the_tokenizers(counter, encoded_length, texts):
     assert counter.token_counts(pa.array(texts)).to_pylist() == list(map(encoded_length, texts))
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_for_what_follows_it(counter, encoded_length):
+    texts = ["One.\n\n", "Two.\n\n", "", "Three.\n\n<|endoftext|>Four"]
+    assert counter.token_counts(pa.array(texts)).to_pylist() == list(map(encoded_length, texts)) == [3, 3, 0, 5]
+
+
 def test_without_special_strings_they_are_ordinary_text(counter):
     texts = pa.array(["a<|endoftext|>"])
     assert [each.token_counts(texts)[0].as_py() for each in (counter, TokenCounter(counter.merges))] == [2, 8]
@@ -76,6 +85,24 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
         TokenCounter.from_file(tokenizer_file.with_name("word_bpe_49k.json"))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_counts_from_a_rank_file_equal_its_own_librarys(tokenizer_file, data_root, name):
+    lines = map(bytes.split, (rank_file := tokenizer_file.with_name(name)).read_bytes().splitlines())
+    ranks, special = {b64decode(token): int(rank) for token, rank in lines}, {"<|endoftext|>": 60_000}
+    encoding = tiktoken.Encoding(name, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+    rng, known = random.Random(1), pd.read_parquet(data_root / "sf0.001" / "documents.parquet").text.dropna()
+    texts = [*known, *("".join(rng.choices(AWKWARD, k=size)) for size in range(300)), "a" * 999, "=" * 999]
+    counts = TokenCounter.from_ranks(rank_file, list(special)).token_counts(pa.array(texts))
+    assert counts.to_pylist() == [len(encoding.encode(text, allowed_special="all")) for text in texts]
+
+
+def test_a_rank_file_with_a_token_that_no_merges_reach_is_refused(tmp_path):
+    lines = (b"%s %d" % (b64encode(token), rank) for rank, token in enumerate([b"a", b"b", b"aba"]))
+    (rank_file := tmp_path / "ranks.tiktoken").write_bytes(b"\n".join(lines))
+    with pytest.raises(ValueError, match="no merges"):
+        TokenCounter.from_ranks(rank_file)
+
+
 def test_the_query_on_the_samples(spark, data_root, encoded_length):
     known = pd.read_parquet(data_root / "sf0.01" / "documents.parquet").sort_values("doc_id")
     lengths = known.text.map(encoded_length)

@@ -6,9 +6,11 @@ The lowest pair is merged until none is left. The piece then has as many tokens
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
-from collections.abc import Iterable, Sequence
+from base64 import b64decode
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -39,19 +41,26 @@ _BEGINS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Merges:
-    """A tokenizer's merges, lowest rank first."""
+    """A tokenizer's merges, lowest rank first. Given ``ranks``, pairs that make the same token may share one."""
 
-    def __init__(self, pairs: Iterable[Sequence[str]]):
+    def __init__(self, pairs: Iterable[Sequence[str]], ranks: Iterable[int] | None = None):
         numbers: dict[str, int] = {}
 
         def symbol(text: str) -> int:
             return ord(text) if len(text) == 1 else numbers.setdefault(text, _FIRST_MERGED + len(numbers))
 
         self._ranks: dict[int, int] = {}
-        self._results: list[int] = []
-        for rank, (left, right) in enumerate(pairs):
+        self._results: dict[int, int] = {}
+        for rank, (left, right) in zip(itertools.count() if ranks is None else ranks, pairs):
             self._ranks[symbol(left) << _SYMBOL_BITS | symbol(right)] = rank
-            self._results.append(symbol(left + right))
+            self._results[rank] = symbol(left + right)
+
+    @classmethod
+    def of_tokens(cls, ranks: Mapping[str, int]) -> Merges:
+        """From a vocabulary in which any two tokens merge if together they are one, with the rank of that one."""
+        splits = ((token[:cut], token[cut:]) for token in ranks for cut in range(1, len(token)))
+        pairs = [(left, right) for left, right in splits if left in ranks and right in ranks]
+        return cls(pairs, (ranks[left + right] for left, right in pairs))
 
     def count(self, piece: str) -> int:
         """The tokens of a piece that has a character for each byte. Among equal pairs the leftmost merges first."""
@@ -101,6 +110,20 @@ class TokenCounter:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
         return cls(Merges(pairs), tuple(token["content"] for token in definition["added_tokens"]))
 
+    @classmethod
+    def from_ranks(cls, rank_file: str | Path, special: Sequence[str] = ()) -> TokenCounter:
+        """From a ``tiktoken`` file, with a token in Base64 and its rank on each line.
+
+        Such a file does not say how texts are cut into pieces. Here they are cut as by ``ByteLevel``, so a
+        vocabulary that was made for another pattern gives other counts than its own tokenizer.
+        """
+        characters, lines = _byte_characters(), map(bytes.split, Path(rank_file).read_bytes().splitlines())
+        ranks = {b64decode(token).decode("latin-1").translate(characters): int(rank) for token, rank in lines}
+        merges = Merges.of_tokens(ranks)
+        if any(merges.count(token) > 1 for token in ranks):
+            raise ValueError(f"{rank_file} has tokens that no merges lead to")
+        return cls(merges, tuple(special))
+
     def count(self, text: Column | str) -> Column:
         """The number of tokens of the whole text, of any length; 0 if it is null or empty.
 
@@ -139,19 +162,26 @@ class TokenCounter:
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut, roughly into words, at places where the tokenizer is sure to cut too; and how many each has.
 
-    Those are before the last character of a run of white space, and after the last of a run of ASCII letters.
+    Those are after a run of ASCII letters, and before the last character of a run of white space that does
+    not end its text.
     """
     content, lengths = bytes_of(texts)
     bounds = offsets_of(lengths)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = _IS_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]
-    is_cut[:-2] |= _IS_SPACE[content[:-1]] & _BEGINS_NO_SPACE[content[1:]]
     is_cut[bounds] = True
+    is_cut[:-2] |= _IS_SPACE[content[:-1]] & _BEGINS_NO_SPACE[content[1:]] & ~is_cut[1:-1]
+    is_cut[1:-1] |= _IS_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]
     cuts = np.flatnonzero(is_cut)
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return stretches, np.diff(np.searchsorted(cuts, bounds))
 
 
+def _byte_characters() -> dict[int, int]:
+    """``ByteLevel`` lets a byte stand for itself if it is visible in Latin-1, and numbers the others from 256."""
+    invisible = (byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " ")
+    return dict(zip(invisible, itertools.count(256)))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
