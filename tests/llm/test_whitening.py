@@ -5,7 +5,7 @@ from numpy.polynomial.chebyshev import chebval
 from tests.llm.making import frame
 from trendweave.llm import chebyshev
 from trendweave.llm.chebyshev import Iteration, leading_eigenpairs
-from trendweave.llm.whitening import Whitening
+from trendweave.llm.whitening import Whitening, _narrowed
 
 SCHEMA = "embedding array<double>"
 
@@ -81,3 +81,21 @@ def test_whitening_equals_a_full_decomposition_far_from_the_origin(spark):
 def test_directions_without_variance_are_no_components(spark, vectors, expected):
     whitening = Whitening.fit(frame(spark, [(vector,) for vector in vectors], SCHEMA))
     assert whitened(spark, whitening, vectors) == [pytest.approx(each) for each in expected]
+
+
+@pytest.mark.parametrize(
+    ("entries", "size"), [([-128, 127], 1), ([128, 0], 2), ([100_000, 0.5], 4), ([2**24 + 1], 8), ([0.1, 1e60], 8)]
+)
+def test_entries_are_kept_in_the_fewest_bytes_that_lose_nothing(entries, size):
+    kept = _narrowed(np.array(entries, float))
+    assert kept.itemsize == size and kept.tolist() == entries
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_whitening_treats_later_vectors_exactly_alike(spark, tmp_path, count):
+    *vectors, later = np.random.default_rng(2).normal(size=(count + 1, 5)).tolist()
+    fitted, path = Whitening.fit(frame(spark, [(vector,) for vector in vectors], SCHEMA)), f"{tmp_path}/model.json"
+    fitted.save(spark, path)
+    assert whitened(spark, Whitening.load(spark, path), [later, None]) == whitened(spark, fitted, [later, None])
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, path)

@@ -6,9 +6,10 @@ The covariance is never formed. Each pass multiplies it with a thin block Q, as
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from trendweave.llm.chebyshev import ROUNDING, Iteration, leading_eigenpairs
 from trendweave.llm.tasks import Batches, flatten, map_batches, prepare_tasks, rows_as_lists
 from trendweave.runtime import cached
+from trendweave.sources.files import Files
 
 # Squares of larger numbers could not be added up.
 _LARGEST_ENTRY = 1e70
@@ -86,6 +88,20 @@ class Whitening:
         identity_error = np.abs(moments[1:] - np.eye(len(variances)).ravel()).max(initial=0)
         return cls(count, sums, directions, variances, float(moments[0]), float(identity_error))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """What ``save`` wrote, to the last bit."""
+        fields = json.loads(Files(spark).read_text(path))
+        sums, variances = (np.array(fields.pop(name), float) for name in ("sums", "variances"))
+        components = np.reshape(fields.pop("components"), (len(sums), len(variances)))
+        return cls(sums=sums, components=components, variances=variances, **fields)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later vectors and search queries can be whitened in just the same way."""
+        if (files := Files(spark)).exists(path):
+            raise FileExistsError(path)
+        files.write_new_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -114,10 +130,19 @@ def _is_usable(vector: Column | str) -> Column:
 def _as_blocks(batches: Batches) -> Batches:
     """Each batch as one value, so that a pass moves it to Python by a plain copy."""
     for batch in batches:
-        entries, _ = flatten(batch["vector"])
+        entries = _narrowed(flatten(batch["vector"])[0].astype(np.float64))
         yield pa.record_batch({"block": [entries.tobytes()], "kind": [entries.dtype.str]})
 
 
+def _narrowed(entries: np.ndarray) -> np.ndarray:
+    """The entries in the smallest type that holds them all exactly, since every pass reads them again."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        for kind in (np.int8, np.int16, np.float32):
+            if np.array_equal(narrow := entries.astype(kind), entries):
+                return narrow
+    return entries
+
+
 def _total(blocks: DataFrame, size: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """One pass: the flattened sum of ``term`` over all blocks. Tasks add up their own, and a shuffle adds those."""
 
