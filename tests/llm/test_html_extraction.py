@@ -46,6 +46,11 @@ LAYOUTS = {
         <article>{COMMENT}</article><article><p>So do I.</article></section></article>""",
     "an advert within a paragraph": f"""<article>{STORY}<p><span class="advert">Buy <span>boots</span> now.</span></p>
         </article>""",
+    "a body with a state in its name": f"""<div class="one-sidebar sidebar-second"><div class=region-content>
+        <h1>Flood</h1><div class="node node--promoted">{BODY}</div></div><div class=region-sidebar-second><h2>About</h2>
+        <p>We report from the valley.</div></div>""",
+    "an advert straight below the title": f"""<article><h1>Flood</h1><div class="leaderboard-advert">
+        <p>Buy boots now, while the winter sale lasts, in all of our shops.</div>{BODY}</article>""",
     "a styled part of a word": f"""<article>{STORY.replace("Nobody", 'N<b class="brand">obod</b>y')}</article>""",
 }
 
@@ -55,6 +60,17 @@ def test_only_the_article_is_kept(layout):
     assert Extractor.starter().extract([LAYOUTS[layout]]) == [TEXT]
 
 
+@pytest.mark.parametrize("name", ["comments", "comment-list"])
+def test_comments_do_not_take_the_place_of_a_missing_article(name):
+    page = f"<nav>{LINKS}</nav><article><h1>Flood</h1></article><div class={name}>{COMMENT * 3}</div>"
+    assert Extractor.starter().extract([page]) == ["Flood"]
+
+
+def test_a_page_is_judged_alike_whatever_pages_come_before_it():
+    pages = [*unseen_layouts.PAGES.values(), "<h1>Flood</h1>", f"<div class=node--promoted>{BODY}</div>"]
+    assert Extractor.starter().extract(pages) == [Extractor.starter().extract([page])[0] for page in pages]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -84,7 +100,7 @@ def test_blocks_of_pages_that_were_not_trained_on_are_labelled_well():
 
 def test_most_hand_written_layouts_that_were_not_tuned_on_come_out_exactly():
     found = Extractor.starter().extract(list(unseen_layouts.PAGES.values()))
-    assert found.count(unseen_layouts.MAIN_TEXT) >= 0.85 * len(found)
+    assert found.count(unseen_layouts.MAIN_TEXT) >= 0.9 * len(found)
 
 
 def test_message_passing_equals_enumeration():

@@ -48,10 +48,6 @@ _LAYOUTS = {
     "table": """<table width=100%><tr><td colspan=2><a href=/>Gazette</a></td></tr><tr><td width=150>{MENU}</td>
         <td><h2>{T}</h2>{A}<br><br>{B}<br><br>{C}</td></tr>
         <tr><td colspan=2><small>{SMALL}</small></td></tr></table>""",
-    "portal": """<div class="layout-container one-sidebar sidebar-second"><div role=banner>{MENU}</div>
-        <div class="region region-content"><h1 class=page-title>{T}</h1><div class="node node--promoted">
-        <div class="field field--body"><p>{A}<p>{B}<p>{C}</div></div></div><div class="region region-sidebar-second">
-        <h2>About us</h2><p>{SMALL}</div></div>""",
     "form around the page": """<form method=post id=aspnetForm><div id=ctl00_Header>{MENU}</div><div id=ctl00_Main>
         <h1>{T}</h1><span id=lblBody><p>{A}</p><p>{B}</p><p>{C}</p></span></div><div id=ctl00_Footer>{SMALL}</div>""",
     "newsletter": """<div class=topbar>{MENU}</div><article class="newsletter-post post"><div class=post-header>
@@ -70,6 +66,35 @@ _LAYOUTS = {
         <div><b>reader1</b><p>{REPLY}</div><div><b>reader2</b><p>{REPLY}</div></div>""",
     "sponsored line": """<header><h1>Gazette</h1>{MENU}</header><div id=story class="no-ads share-enabled"><h2>{T}</h2>
         <p>{A} <a class=sponsored href=/x>{BUY}</a></p><blockquote>{B}</blockquote><p>{C}</div>""",
+    "magazine": """<body class="single right-sidebar"><div class=top-menu>{MENU}</div><div class="content-sidebar-wrap">
+        <div class=content><h1>{T}</h1><div class="entry-content ads-enabled"><p>{A}<p>{B}<p>{C}</div></div>
+        <div class="sidebar sidebar-primary">{MORE}<p>{BUY}</div></div><div class=site-footer>{SMALL}</div>""",
+    "metered": """<header>{MENU}</header><main><h1>{T}</h1><div class="story-text paywall-content"><p>{A}<p>{B}<p>{C}
+        </div><div class=newsletter-box><p>{BUY}</div></main><footer>{SMALL}</footer>""",
+    "sliding menu": """<div class=off-canvas-menu>{MENU}</div><div class="menu-push-wrapper"><div class=inner>
+        <h2>{T}</h2><p>{A}<p>{B}<p>{C}</div><div class=footer>{SMALL}</div></div>""",
+    "sticky footer": """<div class=sticky-footer-page><div class=nav>{MENU}</div><div class=text><h1>{T}</h1><p>{A}
+        <p>{B}<p>{C}</div></div><div class=footer>{SMALL}</div>""",
+    "open dialog": """<body class=modal-open><div class=modal><p>We use cookies.<button>Accept</button></div>
+        <nav>{MENU}</nav><div class=page><h1>{T}</h1><p>{A}<p>{B}<p>{C}</div><footer>{SMALL}</footer>""",
+    "commentable": """<div id=nav>{MENU}</div><h1>{T}</h1><div class="text commentable"><p>{A}<p>{B}<p>{C}</div>
+        <div class=comment-list><p>{REPLY}</div><div id=footer>{SMALL}</div>""",
+    "agency": """<a class=skip-link href=#main>Skip to content</a><header role=banner>{MENU}</header>
+        <div class=breadcrumbs>{MENU}</div><main id=main><div class=grid-row><div class=two-thirds><h1>{T}</h1><p>{A}
+        <div class=speak><p>{B}<p>{C}</div></div><div class=one-third><h2>Related</h2>{MORE}</div></div></main>
+        <div class=feedback><p>Is this page useful?<button>Yes</button></div><footer>{SMALL}</footer>""",
+    "shop blog": """<div class=announcement-bar>{BUY}</div><header>{MENU}</header><main><article class=article-template>
+        <header><h1>{T}</h1></header><div class=article-template__social-sharing><button>Share</button></div>
+        <div class="article-template__content rte"><p>{A}<p>{B}<p>{C}</div></article></main><footer>{SMALL}</footer>""",
+    "handbook": """<div class=book><div class=book-summary>{MENU}</div><div class=book-body><div class=page-inner>
+        <div class=search-noresults><section class=markdown-section><h1>{T}</h1><p>{A}<p>{B}<p>{C}</section></div></div>
+        </div></div>""",
+    "selectable text": """<nav>{MENU}</nav><article><h1>{T}</h1><div class="body js-share-selection"><p>{A}<p>{B}
+        <p>{C}</div><div class=share-bar>{MENU}</div></article><section class=responses><p>{REPLY}<p>{REPLY}</section>""",
+    "three columns": """<div id=head>{MENU}</div><div id=left>{MORE}</div><div id=middle><h2>{T}</h2><p>{A}<p>{B}<p>{C}
+        </div><div id=right><div class=ad>{BUY}</div></div><div id=foot>{SMALL}</div>""",
+    "long thread": """<header>{MENU}</header><div class=post><h1>{T}</h1><p>{A}<p>{B}<p>{C}</div>
+        <div class=reader-comments><p>{REPLY}<p>{REPLY}<p>{REPLY}<p>{REPLY}<p>{REPLY}<p>{REPLY}<p>{REPLY}</div>""",
 }
 
 PAGES = {name: layout.format(**_PARTS) for name, layout in _LAYOUTS.items()}

@@ -16,6 +16,7 @@ FEATURES = 20 * _VALUES_PER_FAMILY
 EDGE_TYPES = 3 * len(Kind)
 
 _LENGTH_STEPS = (1, 16, 48, 128, 384, 1_536)
+_SENTENCE_LENGTH = 48
 _LINK_STEPS = (0.01, 0.3, 0.6, 0.9)
 _SHARE_STEPS = (0.05, 0.25, 0.5, 0.9, 0.999)
 _HEADINGS = (Kind.HEADLINE, Kind.HEADING)
@@ -43,14 +44,18 @@ def describe_hinted(pages: Pages) -> np.ndarray:
     share = np.digitize((characters - linked) / np.maximum(forest.tree_sums(prose), 1), _SHARE_STEPS)
     holdings = 8 * holds(kinds == Kind.MAIN) + 4 * is_only_content + 2 * holds(pages.is_content) + has_h1
     setting = 8 * in_hinted + 4 * in_article + 2 * in_content + has_heading
+    beside, opens_story = _text_around(pages)
+    loss = 2 * np.digitize(beside, _LENGTH_STEPS) + opens_story
+    paragraphs = np.digitize(forest.subtree_sums(prose >= _SENTENCE_LENGTH), (1, 2, 3))
 
-    by_evidence = [kinds, holdings, setting, 2 * share + has_h1, 2 * links + pages.is_content, pages.hints]
+    by_evidence = [kinds, holdings, setting, 2 * share + has_h1, 2 * links + pages.is_content, pages.hints, loss]
     families = [
         *(EVIDENCE_KINDS * values + pages.evidence for values in by_evidence),
         32 * pages.hints + 2 * setting + has_h1,
         32 * (pages.hints == Hint.HEADER) + 16 * pages.is_content + holdings,
         16 * np.digitize(unhinted, _LENGTH_STEPS) + 2 * share + has_h1,
         2 * kinds + (links > 1),
+        16 * loss + 4 * paragraphs + 2 * has_heading + pages.is_content,
     ]
     return _numbered(families)[:, pages.hints > 0]
 
@@ -129,6 +134,22 @@ def _numbered(families: list[np.ndarray]) -> np.ndarray:
     return np.stack(families) + _VALUES_PER_FAMILY * np.arange(len(families))[:, None]
 
 
+def _text_around(pages: Pages) -> tuple[np.ndarray, np.ndarray]:
+    """What believing a node's hint would leave of the article.
+
+    That is how much unhinted running text shares the hinted box, or else the page, in which the node
+    lies; and whether the node holds the first running text after a heading of that same box.
+    """
+    forest, places = pages.forest, np.arange(len(pages.kinds))
+    is_heading = np.isin(pages.kinds, _HEADINGS)
+    running = (pages.characters - pages.link_characters) * ~forest.inherited(is_heading)
+    region = forest.inherited((places + 1) * ((pages.hints > 0) | (forest.depths == 0))) - 1
+    around, before = region[forest.parents], np.cumsum(running) - running
+    last_heading = np.maximum.accumulate(places * is_heading)
+    opens_story = is_heading[last_heading] & (region[last_heading] == around) & (before == before[last_heading])
+    return np.bincount(region, running, len(places))[around], opens_story
+
+
 def _headline(
     pages: Pages, furniture: np.ndarray, has_prose: np.ndarray, has_running_text: np.ndarray, core: np.ndarray
 ) -> np.ndarray:

@@ -21,6 +21,8 @@ _SECTIONING_TAGS = {
 }
 _FURNITURE_WORDS = [word for hint in Hint if hint > Hint.CONTENT for word in HINT_WORDS[hint].split()]
 _EVERYDAY, _LAYOUT, _QUALIFIERS = map(sorted, (EVERYDAY_WORDS, LAYOUT_WORDS, QUALIFIERS))
+# Boxes around several columns, which may even bear the very name of one of them.
+_WRAPPERS = ("layout", "wrap")
 _PLAIN_ELEMENT = re.compile(r"\A<(p|div)>([^<]*)</\1>\Z")
 
 
@@ -80,7 +82,7 @@ class _Composer:
             blocks = [self._section(group) if self._chance(0.7) else group for group in groups]
         if is_loose:
             return "".join(_marked(part, "true") for part in [title, *blocks])
-        body = self._box(Hint.CONTENT, *blocks) if self._chance(0.3) else "".join(map(self._bare, blocks))
+        body = self._body(blocks) if self._chance(0.4) else "".join(map(self._bare, blocks))
         if self._style == "semantic" and self._chance(0.15):
             closing.append(self._nested_comments())
         body += "".join(_marked(each, "false") for each in closing)
@@ -90,6 +92,12 @@ class _Composer:
             return _marked(title, "true") + self._content(body)
         return self._content(self._opening(title) if title and self._chance(0.3) else title, body)
 
+    def _body(self, blocks: list[str]) -> str:
+        """The text below the title in a box of its own, which scripts and styles may have named after their purpose."""
+        if attributes := self._misleading(self._random.choice(("lorem", self._name(Hint.CONTENT))), 0.4):
+            return _tag("div", self._paragraph(), *blocks, attributes=attributes)
+        return self._box(Hint.CONTENT, *blocks)
+
     def _content(self, *parts: str) -> str:
         if self._style == "semantic":
             tag = "article" if self._chance(0.85) or "<article" in parts[-1] else "main"
@@ -126,7 +134,9 @@ class _Composer:
         """Now and then, classes that tell of a box's topic or surroundings in the words for furniture."""
         if self._style == "anonymous" or not self._chance(probability):
             return ""
-        patterns = (*[f"{self._random.choice(_QUALIFIERS)}-{{}}"] * 3, "{}-lorem", "lorem-{}")
+        patterns = [*[f"{self._random.choice(_QUALIFIERS)}-{{}}"] * 2, "{}-lorem", "lorem-{}"]
+        if name in _WRAPPERS:
+            patterns.append(f"{{}}-{self._random.choice(_LAYOUT)}")
         words = self._random.choices((*_FURNITURE_WORDS, *["sidebar", "comments"] * 20), k=self._random.randint(1, 2))
         return f' class="{name} {" ".join(self._random.choice(patterns).format(word) for word in words)}"'
 
