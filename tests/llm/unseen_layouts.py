@@ -90,7 +90,8 @@ _LAYOUTS = {
         <div class=search-noresults><section class=markdown-section><h1>{T}</h1><p>{A}<p>{B}<p>{C}</section></div></div>
         </div></div>""",
     "selectable text": """<nav>{MENU}</nav><article><h1>{T}</h1><div class="body js-share-selection"><p>{A}<p>{B}
-        <p>{C}</div><div class=share-bar>{MENU}</div></article><section class=responses><p>{REPLY}<p>{REPLY}</section>""",
+        <p>{C}</div><div class=share-bar>{MENU}</div></article>
+        <section class=responses><p>{REPLY}<p>{REPLY}</section>""",
     "three columns": """<div id=head>{MENU}</div><div id=left>{MORE}</div><div id=middle><h2>{T}</h2><p>{A}<p>{B}<p>{C}
         </div><div id=right><div class=ad>{BUY}</div></div><div id=foot>{SMALL}</div>""",
     "long thread": """<header>{MENU}</header><div class=post><h1>{T}</h1><p>{A}<p>{B}<p>{C}</div>
