@@ -39,3 +39,16 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    """The days of all parts that are opened for reading."""
+    days, scan = set(), Warehouse._scan
+
+    def noting(warehouse, table, parts):
+        days.update(part.day for part in parts)
+        return scan(warehouse, table, parts)
+
+    monkeypatch.setattr(Warehouse, "_scan", noting)
+    return days

@@ -23,19 +23,6 @@ from trendweave.sources.summaries import load_days
 from trendweave.sources.warehouse import MergeCounts, Warehouse
 
 
-@pytest.fixture
-def days_read(monkeypatch):
-    """The days of all parts that are opened for reading."""
-    days, scan = set(), Warehouse._scan
-
-    def noting(warehouse, table, parts):
-        days.update(part.day for part in parts)
-        return scan(warehouse, table, parts)
-
-    monkeypatch.setattr(Warehouse, "_scan", noting)
-    return days
-
-
 def random_repos(chance, *days):
     def repo(id, day):
         stars, forks = chance.choice([None, -1, 0, 7, 900]), 10**9 + chance.randrange(3)

@@ -18,7 +18,7 @@ from trendweave.feeds import FEEDS, Feed
 from trendweave.functions.dates import day_of, days_between
 from trendweave.operators.relevance import KeywordRules
 from trendweave.operators.sentiment import SentimentScorer
-from trendweave.plans import extract, load, maintenance, monitoring, reporting, rescoring
+from trendweave.plans import copies, extract, load, maintenance, monitoring, reporting, rescoring
 from trendweave.plans.daily_run import run_daily
 from trendweave.plans.repair import repair as repair_snapshots
 from trendweave.plans.retry import retry_rejected
@@ -37,10 +37,12 @@ from trendweave.sources.user_functions import load_functions
 from trendweave.sources.warehouse import KEEP_REPLACED, Warehouse
 from trendweave.streaming import quality_log, responses
 from trendweave.streaming.runner import wait_for
-from trendweave.tables import QUALITY_LOG
+from trendweave.tables import QUALITY_LOG, WAREHOUSE_TABLES
 
 logger = logging.getLogger(__name__)
 
+_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
+
 _RESPONSE_STREAMS = {
     "daily-metrics": responses.start_daily_metrics,
     "community-sentiment": responses.start_community_sentiment,
@@ -160,6 +162,16 @@ def compare(
     return compare_tables(*sides, by, [keys], tolerance, source_key=declared.key if declared else ())
 
 
+def copy(spark: SparkSession, original: str, warehouse: str) -> None:
+    """Bring a table's copy, <table>_previous, up to date by writing only the days that differ."""
+    copies.refresh_copy(Warehouse(spark, warehouse), _TABLES[original])
+
+
+def changes(spark: SparkSession, original: str, warehouse: str) -> DataFrame:
+    """List the keys of a table that are new, gone or changed since it was copied, with the changed columns."""
+    return copies.changes_since_copy(Warehouse(spark, warehouse), _TABLES[original])
+
+
 def analyse(spark: SparkSession, warehouse: str, now: datetime, nights: int) -> None:
     """Write the nightly reports on correlations and mood, or warn that there is too little data for them."""
     tonight = day_of(now)
@@ -231,6 +243,8 @@ _COMMANDS = (
     define,
     check,
     compare,
+    copy,
+    changes,
     analyse,
     monitor,
     stream_load,
@@ -292,6 +306,7 @@ _ARGUMENTS = {
     "job": {"choices": _RESPONSE_STREAMS},
     "view": {"choices": ("quality", "silences")},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
+    "original": {"choices": _TABLES},
     "statement": {},
     "table": {},
 }

@@ -106,14 +106,21 @@ def mentions(posts: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def with_stored_price(
-    quotes: DataFrame, stored_days: Collection[date], read_days: Callable[[list[date]], DataFrame]
+    quotes: DataFrame,
+    stored_days: Collection[date],
+    read_days: Callable[[list[date]], DataFrame],
+    priced_before: Callable[[DataFrame], DataFrame] = lambda keys: keys,
 ) -> DataFrame:
     """Add ``stored_price``: the coin's latest stored price above 0 from before the quote's day.
 
     The history is read newest first, in spans that grow fourfold, and only while some coin still has
     no price. There is no limit to how far back that goes.
+
+    Args:
+        priced_before: Leaves out those keys of quotes for which it knows that there is no earlier price.
     """
-    wanted, found, unread, span = quotes.select(*SNAPSHOT_KEY).distinct(), [], sorted(stored_days, reverse=True), 2
+    wanted = priced_before(quotes.select(*SNAPSHOT_KEY).distinct())
+    found, unread, span = [], sorted(stored_days, reverse=True), 2
     while True:
         first, last = wanted.agg(F.min("run_date"), F.max("run_date")).first()
         if not (unread := [day for day in unread if last and day < last]):
@@ -124,7 +131,7 @@ def with_stored_price(
         found.append(asked.dropna(subset="stored_price"))
         wanted = asked.where(F.col("stored_price").isNull()).drop("stored_price")
     never_priced = wanted.withColumn("stored_price", F.lit(None).cast(COIN_SNAPSHOTS.columns["current_price"]))
-    priced = join_summary(quotes, union_all([*found, never_priced]), SNAPSHOT_KEY)
+    priced = join_summary(quotes, union_all([*found, never_priced]), SNAPSHOT_KEY, "left")
     return priced.select(*quotes.columns, "stored_price")
 
 

@@ -13,17 +13,23 @@ from trendweave.functions.dates import day_of
 from trendweave.functions.text import fixed_point
 from trendweave.quality import monitors
 from trendweave.quality.checks import MAX_AGE_HOURS
-from trendweave.runtime import checkpoint
+from trendweave.quality.measures import Measures, MergedMeasures
+from trendweave.runtime import checkpoint, in_parallel
 from trendweave.sources.reports import write_report
+from trendweave.sources.summaries import DaySummary
 from trendweave.sources.warehouse import Warehouse
+from trendweave.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
 def watch_freshness(warehouse: Warehouse, now: datetime, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
-    """Measure the three snapshot tables, and warn about each one that is stale."""
-    tables = {feed.table.name: warehouse.read(feed.table) for feed in FEEDS}
-    ages = checkpoint(monitors.freshness(tables, now, max_age_hours))
+    """Measure the three snapshot tables, and warn about each one that is stale.
+
+    Of a stored table, only the days that were written since the last call are read.
+    """
+    sizes = in_parallel(warehouse.spark, lambda feed: (feed.table.name, _measured(warehouse, feed.table)), FEEDS)
+    ages = checkpoint(monitors.freshness_of_sizes(dict(sizes), now, max_age_hours))
     for stale in ages.where("alert").collect():
         age = "has never been loaded" if stale.hours_old is None else f"is {stale.hours_old:.1f} hours old"
         logger.warning("%s %s; the limit is %g hours", stale.table_name, age, max_age_hours)
@@ -50,3 +56,10 @@ def watch_quality(log: DataFrame, now: datetime, reports_folder: str) -> DataFra
             "%d checks failed in the last %d hours", overall.total_failures, monitors.MONITOR_LOOKBACK_HOURS
         )
     return summary
+
+
+def _measured(warehouse: Warehouse, table: Table) -> DataFrame:
+    if warehouse.definition(table.name) is None:
+        return warehouse.read(table).agg(*monitors.size_and_last_load(Measures()))
+    merged = monitors.size_and_last_load(measures := MergedMeasures())
+    return warehouse.spark.createDataFrame(DaySummary(warehouse, table, measures.states).updated()).agg(*merged)

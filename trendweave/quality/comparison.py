@@ -23,6 +23,7 @@ BASELINE_ROWS = 50
 COMPARISON_TYPES = ("count", "keys")
 
 _SIDE, _BUCKET, _DIFFERS = "compared_side", "compared_bucket", "compared_bucket_differs"
+_VALUES = "compared_values"
 _COUNTS = ("source_count", "target_count")
 
 # Keys are hashed into this many buckets for each of their dates. The total is bounded too, so that the
@@ -101,16 +102,52 @@ def compare_values(
     else:
         equal_keys, unsettled = 0, _both_sides(source, target, [*key, *compared])
 
-    def all_equal(column: str) -> Column:
-        return (F.min(F.struct(column)) == F.max(F.struct(column))).alias(column)
-
-    by_key = unsettled.groupBy(*key).agg(*map(all_equal, [_SIDE, *compared])).where(~F.col(_SIDE))
+    agreements = (_all_equal(name).alias(name) for name in (_SIDE, *compared))
+    by_key = unsettled.groupBy(*key).agg(*agreements).where(~F.col(_SIDE))
     counts = [F.struct(F.lit(name), F.count("*") + equal_keys, F.count_if(~F.col(name))) for name in compared]
     return by_key.agg(F.array(*counts).alias("counts")).select(
         F.inline("counts").alias("column_name", "shared_keys", "differing_keys")
     )
 
 
+def differences(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key under which the two tables do not have the same rows, each as often.
+
+    Its ``difference`` is ``source_only``, ``target_only``, ``changed``, or ``repeated`` if its rows are all
+    alike and only their numbers differ. Those follow as ``source_count`` and ``target_count``. For a
+    changed key, ``changed_columns`` names those in which its rows do not all agree, in alphabetical order.
+
+    Columns that one table lacks are ignored, and null equals null, in keys too. Only the rows of the buckets
+    whose digests differ are shuffled, and copies of a row are combined before that.
+    """
+    compared = sorted(column for column in source.columns if column not in key and column in target.columns)
+    _, rows = _digested(source, target, key, compared)
+    versions = rows.where(_DIFFERS).groupBy(*key, F.struct(*compared).alias(_VALUES)).agg(*_rows_by_side())
+    in_source, in_target = (F.sum(count) for count in _COUNTS)
+    is_shared = (in_source > 0) & (in_target > 0)
+    names = [F.when(is_shared & ~_all_equal(F.col(_VALUES)[name]), name) for name in compared]
+    changed = F.array_compact(F.array(*names).cast("array<string>"))
+    difference = (
+        F.when(in_target == 0, "source_only")
+        .when(in_source == 0, "target_only")
+        .when(F.size(changed) > 0, "changed")
+        .otherwise("repeated")
+    )
+    by_key = versions.groupBy(*key).agg(
+        F.when(F.bool_or(F.col("source_count") != F.col("target_count")), difference).alias("difference"),
+        *(F.sum(count).alias(count) for count in _COUNTS),
+        changed.alias("changed_columns"),
+    )
+    return by_key.dropna(subset="difference")
+
+
+def row_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """64 bits for a row's values in ``columns``."""
+    # A hash skips nulls, so it is also given where they stand: in the row, and within nested values.
+    nested = [name for name, kind in rows.select(*columns).dtypes if kind.startswith(("array", "struct"))]
+    return F.xxhash64(*columns, *map(F.isnull, columns), *map(F.to_json, nested))
+
+
 def compare_periods(snapshots: DataFrame, tolerance_percentage: float = 75) -> DataFrame:
     """Compare each day's snapshot with the one before it, by size and by the ids gained and lost.
 
@@ -155,6 +192,11 @@ def _rows_by_side() -> list[Column]:
     return [F.count_if(F.col(_SIDE) == side).alias(f"{side}_count") for side in ("source", "target")]
 
 
+def _all_equal(value: Column | str) -> Column:
+    """Within a struct, a null is a value like any other."""
+    return F.min(F.struct(value)) == F.max(F.struct(value))
+
+
 def _compare_keys(
     source: DataFrame, target: DataFrame, key: Sequence[str], source_key: Sequence[str], tolerance: float
 ) -> DataFrame:
@@ -199,9 +241,7 @@ def _digested(
     A digest is a sum of the hashes of keys and ``values``, so repeats do not cancel.
     """
     columns = [*key, *values]
-    # A hash skips nulls, so it is also given where they stand: in the row, and within nested values.
-    nested = [name for name, kind in source.select(*columns).dtypes if kind.startswith(("array", "struct"))]
-    hashed = F.xxhash64(*columns, *map(F.isnull, columns), *map(F.to_json, nested))
+    hashed = row_hash(source, columns)
     dates = [name for name, kind in source.select(*key).dtypes if kind == "date"]
     bucket = F.pmod(F.xxhash64(*dates, F.pmod(F.hash(*key), F.lit(_BUCKETS_PER_DATE))), F.lit(_MAX_BUCKETS))
     rows, in_source = _both_sides(source, target, columns).withColumn(_BUCKET, bucket), F.col(_SIDE) == "source"

@@ -12,6 +12,7 @@ from trendweave.functions.dates import MICROS_PER_HOUR, hours_between, in_traili
 from trendweave.functions.statistics import TOLERANCE
 from trendweave.operators.relational import one_row, stack, top, union_all
 from trendweave.quality.checks import FAIL, MAX_AGE_HOURS, PASS, WARNING
+from trendweave.quality.measures import Measures
 from trendweave.runtime import checkpoint
 
 # How often the monitors run, how far back they look, and how many failed checks in that time are too many.
@@ -24,10 +25,16 @@ _CHECK = ("table_name", "metric_name")
 
 def freshness(tables: Mapping[str, DataFrame], now: datetime, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Each table's size and age, with an ``alert`` if it is too old or was never loaded."""
-    sizes = {
-        name: rows.agg(F.count("*").alias("total_records"), F.max("extracted_at").alias("latest_data"))
-        for name, rows in tables.items()
-    }
+    sizes = {name: rows.agg(*size_and_last_load(Measures())) for name, rows in tables.items()}
+    return freshness_of_sizes(sizes, now, max_age_hours)
+
+
+def size_and_last_load(measures: Measures) -> list[Column]:
+    return [measures.rows().alias("total_records"), measures.max(F.col("extracted_at")).alias("latest_data")]
+
+
+def freshness_of_sizes(sizes: Mapping[str, DataFrame], now: datetime, max_age_hours: float) -> DataFrame:
+    """``freshness`` from each table's one row of ``size_and_last_load``."""
     return _with_age(stack(sizes, "table_name"), F.lit(now), max_age_hours)
 
 

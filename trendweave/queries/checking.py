@@ -159,6 +159,12 @@ def dq_compare_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_values(source, target, REPOS.table.key, source_key=REPOS.table.key)
 
 
+def dq_compare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository snapshot that its earlier copy lacks, has alone, repeats or holds with other values."""
+    data = Dataset(spark, data_dir)
+    return comparison.differences(data.read(REPOS.table), data.read(PREVIOUS_REPO_SNAPSHOTS), REPOS.table.key)
+
+
 def dq_compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts against those of the day loaded before it."""
     return comparison.compare_periods(Dataset(spark, data_dir).read(POSTS.table))

@@ -23,6 +23,7 @@ from trendweave.operators.relational import stack, union_all
 from trendweave.operators.series import DAY
 from trendweave.plans import load
 from trendweave.plans.census import PUBLISHED_CENSUS, snapshot_census, stored_versions
+from trendweave.plans.copies import changes_since_copy, copy_of, refresh_copy
 from trendweave.plans.maintenance import maintain
 from trendweave.plans.repair import repair
 from trendweave.plans.retry import retry_rejected
@@ -40,7 +41,7 @@ from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming.replay import deliver
 from trendweave.streaming.responses import start_snapshot_load
 from trendweave.streaming.runner import wait_for
-from trendweave.tables import DAILY
+from trendweave.tables import DAILY, PREVIOUS_REPO_SNAPSHOTS
 
 RENAMED_KEYS = {
     "posts": {"subreddit": "community"},
@@ -175,3 +176,37 @@ def filter_today(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     columns = F.col("id").cast("string"), "run_date", "extracted_at", "ai_related"
     loaded = {feed.table.name: read_loaded(warehouse, feed.table, day_of(now)).select(*columns) for feed in FEEDS}
     return stack(loaded, "table_name")
+
+
+def refresh_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the repositories' earlier copy, before and after the days that differ have been copied again."""
+    data = Dataset(spark, data_dir)
+    warehouse = with_history(data, [REPOS])
+    copy = copy_of(warehouse, REPOS.table)
+    warehouse.append(copy, data.keywords.flag(data.read(PREVIOUS_REPO_SNAPSHOTS), REPOS))
+
+    def census(when: str) -> DataFrame:
+        by_day = warehouse.read(copy).groupBy("run_date")
+        return by_day.agg(F.count("*").alias(f"rows_{when}"), F.sum("stars").alias(f"stars_{when}"))
+
+    before, days = checkpoint(census("before")), refresh_copy(warehouse, REPOS.table)
+    rewritten = F.when(F.isnull("run_date"), None in days).otherwise(F.col("run_date").isin(days - {None}))
+    return (
+        union_all([before, census("after")])
+        .groupBy("run_date")
+        .agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after", "stars_before", "stars_after")))
+        .fillna(0, ["rows_before", "rows_after"])
+        .withColumn("rewritten", rewritten)
+    )
+
+
+def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot that loading the landed responses inserts or really changes, with the columns that change."""
+    data = Dataset(spark, data_dir)
+    warehouse, tables = with_history(data), {feed.table.name: feed.table for feed in FEEDS}
+    in_parallel(spark, partial(refresh_copy, warehouse), tables.values())
+    load.load_snapshots(data, warehouse)
+    found = in_parallel(spark, partial(changes_since_copy, warehouse), tables.values())
+    columns = F.col("id").cast("string"), "run_date", F.col("difference").alias("change"), "changed_columns"
+    changes = stack({name: rows.select(*columns) for name, rows in zip(tables, found)}, "table_name")
+    return changes.replace({"source_only": "inserted", "changed": "updated"}, subset="change")

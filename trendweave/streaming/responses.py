@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendweave.feeds import COINS, FEEDS, POSTS, SIGHTING_ORDER, Feed
 from trendweave.functions.dates import floor_hours, utc_date
-from trendweave.operators.coins import with_stored_price
+from trendweave.operators.coins import with_known_price, with_stored_price
 from trendweave.operators.communities import in_communities
 from trendweave.operators.merge import changes_of
 from trendweave.operators.relational import stack
@@ -30,6 +30,7 @@ from trendweave.quality.suites import load_suites
 from trendweave.quality.violations import checks_of, violating_rows
 from trendweave.runtime import cached
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.first_days import FirstDays
 from trendweave.sources.payloads import accepted_records, flatten
 from trendweave.sources.rules import under_rules_of
 from trendweave.sources.warehouse import Warehouse, partitions_of
@@ -161,17 +162,19 @@ def start_coin_alerts(
 ) -> StreamingQuery:
     """Append each landed quote that the coin suite forbids to ``coin_alerts``, beside the last stored price.
 
-    A response that lands again alerts only once, however late.
+    A response that lands again alerts only once, however late. The job also keeps ``first_priced_coins``,
+    which spares it the search for a coin that has never had a price.
     """
     rules = checks_of(load_suites(), COINS.table.name) if checks is None else list(checks)
+    first_prices = FirstDays(warehouse, "first_priced_coins", COINS.table, with_known_price)
 
     def alert(responses: DataFrame, _: int) -> None:
         broken = violating_rows(_records(responses, COINS, landing), rules, datetime.now(UTC))
         columns = [name for name in COIN_ALERTS.columns if name in broken.columns]
         with cached(broken.select(*columns).distinct()) as alerts:
             if days := partitions_of(alerts, COIN_ALERTS):
-                stored_days = warehouse.partitions(COINS.table)
-                priced = with_stored_price(alerts, stored_days, partial(warehouse.read, COINS.table))
+                stored_days, read_days = warehouse.partitions(COINS.table), partial(warehouse.read, COINS.table)
+                priced = with_stored_price(alerts, stored_days, read_days, first_prices.seen_before)
                 warehouse.insert_missing(COIN_ALERTS, priced, days)
 
     warehouse.create(COIN_ALERTS)
