@@ -10,11 +10,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.comparing import tuples_of
 from tests.llm.making import documents, frame, plan_of, prose
 from trendweave.llm import queries
-from trendweave.llm.token_counts import Merges, TokenCounter
+from trendweave.llm.token_counts import Merges, TokenCounter, _pieces
 
 AWKWARD = [*"aAs1é語'. \t\n\r\x0b\x1c\x00\x85\xa0 　́😀", "  ", "'ll", "'re", "<|endoftext|>", "<|", "|>"]
 # How byte-level tokenizers cut a text into pieces.
@@ -50,6 +51,30 @@ def test_the_heap_merges_as_rescanning_for_the_lowest_pair_does(pairs, piece):
     assert Merges(pairs).count(piece) == count_by_rescanning(pairs, piece)
 
 
+@settings(max_examples=1_000)
+@given(
+    st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=3)] * 2), min_size=4, unique=True),
+    st.text("ab", min_size=20, max_size=80),
+    st.integers(1, 9),
+)
+def test_merging_a_window_at_a_time_changes_no_count(pairs, piece, window):
+    assert Merges(pairs).count(piece, window) == count_by_rescanning(pairs, piece)
+
+
+def test_a_last_character_can_undo_every_seam_before_it():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    merges = Merges([*zip(letters, letters[1:])][::-1] + [("a", "bc")])
+    assert [merges.count(piece, window=4) for piece in (letters, letters[:-1])] == [13, 12]
+
+
+@settings(deadline=None, max_examples=1_500)
+@given(st.lists(st.tuples(st.sampled_from(AWKWARD), st.sampled_from([1, 1, 1, 2, 5, 11, 30]))), st.integers(10, 20))
+def test_splitting_a_window_at_a_time_changes_no_piece(runs, window):
+    text = "".join(characters * times for characters, times in runs)
+    whole = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    assert list(_pieces(text, window)) == [piece for piece, _ in whole]
+
+
 def test_of_equal_pairs_the_leftmost_merges_first():
     assert Merges([("a", "a"), ("a", "b")]).count("aaab") == 2
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import itertools
 import json
 import re
+import sys
 from base64 import b64decode
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -26,12 +27,17 @@ from tokenizers.pre_tokenizers import ByteLevel
 from trendweave.llm.tasks import offsets_of, per_text, run_sums
 from trendweave.llm.words import bytes_of
 
-# Symbols are numbers: the code point that stands for a byte, or from here on the result of a merge.
-_FIRST_MERGED, _GONE = 512, 0
+# Symbols are numbers: a code point, the mark of one that was merged away, or from there on the result of a merge.
+_GONE, _FIRST_MERGED = sys.maxunicode + 1, sys.maxunicode + 2
 _SYMBOL_BITS, _PLACE_BITS = 24, 32
+_WINDOW = 4_096
 
 _REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 600_000, 64
 
+_SPLITTER = ByteLevel(add_prefix_space=False)
+# Where a piece ends depends on fewer than this many of the characters after it.
+_LOOKAHEAD = 4
+
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
 _IS_OTHER_ASCII = (_BYTES < 0x80) & ~_IS_LETTER
@@ -41,7 +47,7 @@ _BEGINS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Merges:
-    """A tokenizer's merges, lowest rank first. Given ``ranks``, pairs that make the same token may share one."""
+    """A tokenizer's merges, lowest rank first. Given ``ranks``, several pairs may share one."""
 
     def __init__(self, pairs: Iterable[Sequence[str]], ranks: Iterable[int] | None = None):
         numbers: dict[str, int] = {}
@@ -52,8 +58,8 @@ class Merges:
         self._ranks: dict[int, int] = {}
         self._results: dict[int, int] = {}
         for rank, (left, right) in zip(itertools.count() if ranks is None else ranks, pairs):
-            self._ranks[symbol(left) << _SYMBOL_BITS | symbol(right)] = rank
-            self._results[rank] = symbol(left + right)
+            pair = symbol(left) << _SYMBOL_BITS | symbol(right)
+            self._ranks[pair], self._results[pair] = rank, symbol(left + right)
 
     @classmethod
     def of_tokens(cls, ranks: Mapping[str, int]) -> Merges:
@@ -62,8 +68,39 @@ class Merges:
         pairs = [(left, right) for left, right in splits if left in ranks and right in ranks]
         return cls(pairs, (ranks[left + right] for left, right in pairs))
 
-    def count(self, piece: str) -> int:
-        """The tokens of a piece that has a character for each byte. Among equal pairs the leftmost merges first."""
+    def count(self, piece: str, window: int = _WINDOW) -> int:
+        """The tokens of a piece that has a character for each symbol. Among equal pairs the leftmost merges first.
+
+        A piece that is longer than ``window`` is merged that much at a time, with the same result.
+        """
+        return len(piece) - self._merged(piece)[1] if len(piece) <= window else self._count_in_windows(piece, window)
+
+    def _count_in_windows(self, piece: str, window: int) -> int:
+        """Each window goes on from a token near the end of the one before, so the heap and list stay small.
+
+        The first merge across such a seam would also happen if the two tokens beside it stood alone. If none
+        does, the seam therefore holds. Otherwise the earlier window is done again, twice as wide.
+        """
+        # For each seam: where the token before it starts, where it lies, and how many tokens come before it.
+        seams = [(0, 0, 0)]
+        while True:
+            previous, seam, tokens = seams[-1]
+            bounds = self._token_bounds(piece, seam, min(seam + window, len(piece)))
+            if seam not in self._token_bounds(piece, previous, bounds[1]):
+                seams.pop()
+                window *= 2
+            elif bounds[-1] == len(piece):
+                return tokens + len(bounds) - 1
+            else:
+                settled = len(bounds) * 15 // 16
+                seams.append((bounds[settled - 1], bounds[settled], tokens + settled))
+
+    def _token_bounds(self, piece: str, start: int, stop: int) -> list[int]:
+        symbols, _ = self._merged(piece[start:stop])
+        return [place for place, symbol in enumerate(symbols, start) if symbol != _GONE] + [stop]
+
+    def _merged(self, piece: str) -> tuple[list[int], int]:
+        """The symbols that are left, each at the place where it starts, and the number of merges."""
         size, rank_of = len(piece), self._ranks.get
         # The extra place is both the one after the last and, as index -1, the one before the first.
         symbols = [*map(ord, piece), _GONE]
@@ -78,16 +115,16 @@ class Merges:
         while heap:
             rank, place = divmod(heappop(heap), 1 << _PLACE_BITS)
             partner = after[place]
-            if rank_of(symbols[place] << _SYMBOL_BITS | symbols[partner]) != rank:
+            if rank_of(pair := symbols[place] << _SYMBOL_BITS | symbols[partner]) != rank:
                 continue
-            symbols[place], symbols[partner] = self._results[rank], _GONE
+            symbols[place], symbols[partner] = self._results[pair], _GONE
             after[place] = after[partner]
             before[after[place]] = place
             merges += 1
             for left, right in ((before[place], place), (place, after[place])):
                 if (rank := rank_of(symbols[left] << _SYMBOL_BITS | symbols[right])) is not None:
                     heappush(heap, rank << _PLACE_BITS | left)
-        return size - merges
+        return symbols, merges
 
 
 @dataclass(frozen=True)
@@ -146,10 +183,9 @@ class TokenCounter:
     def _ordinary_counts(self, texts: pa.Array) -> np.ndarray:
         stretches, per_text_count = _stretches(texts)
         encoded, remembered = stretches.dictionary_encode(), self._remembered
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
         def merged(stretch: str) -> int:
-            tokens = sum(self.merges.count(piece) for piece, _ in split(stretch))
+            tokens = sum(map(self.merges.count, _pieces(stretch)))
             if len(remembered) < _REMEMBERED_STRETCHES and len(stretch) <= _LONGEST_REMEMBERED:
                 remembered[stretch] = tokens
             return tokens
@@ -176,6 +212,26 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return stretches, np.diff(np.searchsorted(cuts, bounds))
 
 
+def _pieces(stretch: str, window: int = _WINDOW) -> Iterator[str]:
+    """The tokenizer's pieces of a stretch, with a character for each byte.
+
+    Its splitter takes some hundred bytes for each one that it is given, so it sees a window at a time. A
+    piece that reaches a window's end is a run of one class of characters, and is followed from inside it.
+    """
+    start, begun = 0, []
+    while start < len(stretch):
+        pieces = _SPLITTER.pre_tokenize_str(stretch[start : start + window])
+        is_last = start + window >= len(stretch)
+        if certain := [(piece, stop) for piece, (_, stop) in pieces if is_last or stop <= window - _LOOKAHEAD]:
+            yield "".join([*begun, certain[0][0]])
+            yield from (piece for piece, _ in certain[1:])
+            start, begun = start + certain[-1][1], []
+        else:
+            ((part, _),) = _SPLITTER.pre_tokenize_str(stretch[start : start + window - 2 * _LOOKAHEAD])
+            begun.append(part)
+            start += window - 2 * _LOOKAHEAD
+
+
 def _byte_characters() -> dict[int, int]:
     """``ByteLevel`` lets a byte stand for itself if it is visible in Latin-1, and numbers the others from 256."""
     invisible = (byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " ")
