@@ -44,7 +44,8 @@ def test_differences_equal_a_plain_comparison_however_keys_share_buckets(spark,
 
     common = some(300)
     source, target = common + some(150), [*common, *some(150), (None, 2, 2)]
-    found = tuples_of(differences(*(table_of(spark, rows, k="int", a="int", b="int") for rows in (source, target)), "k"))
+    sides = (table_of(spark, rows, k="int", a="int", b="int") for rows in (source, target))
+    found = tuples_of(differences(*sides, ["k"]))
     assert sorted(found, key=repr) == sorted(plain_differences(source, target), key=repr)
     assert {row[1] for row in found} == {"source_only", "target_only", "changed", "repeated"}
 

@@ -43,11 +43,11 @@ logger = logging.getLogger(__name__)
 
 _TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 
-_RESPONSE_STREAMS = {
+_LIVE_TOTALS = {
     "daily-metrics": responses.start_daily_metrics,
     "community-sentiment": responses.start_community_sentiment,
-    "coin-alerts": responses.start_coin_alerts,
 }
+_RESPONSE_STREAMS = _LIVE_TOTALS | {"coin-alerts": responses.start_coin_alerts}
 
 
 def set_up(spark: SparkSession, warehouse: str, history: str | None, buckets: int) -> None:
@@ -197,6 +197,11 @@ def stream(spark: SparkSession, job: str, landing: str, warehouse: str, every: s
     wait_for(_RESPONSE_STREAMS[job](Dataset(spark, landing), Warehouse(spark, warehouse), every))
 
 
+def recount(spark: SparkSession, totals: str, landing: str, warehouse: str) -> None:
+    """Count a stopped live table again from all responses, by the present keywords and lexicon."""
+    wait_for(_LIVE_TOTALS[totals](Dataset(spark, landing), Warehouse(spark, warehouse), afresh=True))
+
+
 def watch_log(spark: SparkSession, view: str, warehouse: str, every: str | None, now: datetime) -> None:
     """Keep the quality log's failure windows current, or report the tables that are no longer checked."""
     watched = Warehouse(spark, warehouse)
@@ -249,6 +254,7 @@ _COMMANDS = (
     monitor,
     stream_load,
     stream,
+    recount,
     watch_log,
     sql,
     query,
@@ -304,6 +310,7 @@ _ARGUMENTS = {
     "database": {},
     "functions": {"type": Path, "help": "a TOML file of definitions"},
     "job": {"choices": _RESPONSE_STREAMS},
+    "totals": {"choices": _LIVE_TOTALS},
     "view": {"choices": ("quality", "silences")},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
     "original": {"choices": _TABLES},

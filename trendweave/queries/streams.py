@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from trendweave.feeds import COINS, POSTS, REPOS
 from trendweave.operators.relational import stack
+from trendweave.operators.relevance import KeywordRules
 from trendweave.plans.load import import_snapshots
 from trendweave.queries.defaults import NOW
 from trendweave.queries.overlay import overlay
 from trendweave.runtime import scratch_folder
 from trendweave.sources.dataset import Dataset
+from trendweave.sources.rules import store_rules
 from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming import quality_log, responses
 from trendweave.streaming.replay import replay_responses
@@ -42,6 +44,15 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(responses.LIVE_DAILY)
 
 
+def stream_rescored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live daily counts and means, counted again in place after going over to whole-word keywords."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    wait_for(responses.start_daily_metrics(data, warehouse))
+    store_rules(warehouse, data.scorer, KeywordRules(whole_words=True))
+    wait_for(responses.start_daily_metrics(data, warehouse, afresh=True))
+    return warehouse.read(responses.LIVE_DAILY)
+
+
 def stream_community_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's mood in six-hour windows."""
     warehouse = Warehouse.scratch(spark)

@@ -31,6 +31,11 @@ def stored_rules(warehouse: Warehouse) -> tuple[SentimentScorer, KeywordRules] |
     return SentimentScorer(warehouse.spark, lexicon), KeywordRules(**content)
 
 
+def rules_version(warehouse: Warehouse) -> int:
+    """How many times rules have been stored."""
+    return warehouse.files.count_matching(_folder(warehouse), "*.json")
+
+
 def under_rules_of(warehouse: Warehouse, source: Dataset, feeds: Iterable[Feed] = FEEDS) -> Dataset:
     """``source`` as the warehouse flags and scores. The first source that it takes posts from sets the rules."""
     if rules := stored_rules(warehouse):

@@ -132,10 +132,13 @@ def start_snapshot_load(
     return [start(landing.stream(feed.responses), feed.table.name, warehouse, loader(feed), every) for feed in feeds]
 
 
-def start_daily_metrics(landing: Dataset, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_daily_metrics(
+    landing: Dataset, warehouse: Warehouse, every: str | None = None, afresh: bool = False
+) -> StreamingQuery:
     """Keep ``live_daily_metrics`` current from each entity's last record of the day.
 
-    A later record replaces an earlier one, so an edit can also withdraw a flag.
+    A later record replaces an earlier one, so an edit can also withdraw a flag. ``afresh`` counts all
+    responses again, by the warehouse's present keywords and lexicon.
     """
     landing = under_rules_of(warehouse, landing)
 
@@ -146,15 +149,17 @@ def start_daily_metrics(landing: Dataset, warehouse: Warehouse, every: str | Non
         return records.select(F.col("id").cast("string"), day, *SIGHTING_ORDER, "ai_related", measure)
 
     all_records = stack({feed.name: records_of(feed) for feed in FEEDS}, "feed")
-    return _DAILY_TOTALS.start(all_records, SIGHTING_ORDER, warehouse, every)
+    return _DAILY_TOTALS.start(all_records, SIGHTING_ORDER, warehouse, every, afresh)
 
 
-def start_community_sentiment(landing: Dataset, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_community_sentiment(
+    landing: Dataset, warehouse: Warehouse, every: str | None = None, afresh: bool = False
+) -> StreamingQuery:
     """Keep each community's mood per six-hour window, counting each post once, by its last record."""
     landing = under_rules_of(warehouse, landing)
     posts = in_communities(_records(landing.stream(POSTS.responses), POSTS, landing))
     in_windows = posts.withColumn("window_start", floor_hours("extracted_at", COMMUNITY_WINDOW_HOURS))
-    return _COMMUNITY_TOTALS.start(in_windows, SIGHTING_ORDER, warehouse, every)
+    return _COMMUNITY_TOTALS.start(in_windows, SIGHTING_ORDER, warehouse, every, afresh)
 
 
 def start_coin_alerts(

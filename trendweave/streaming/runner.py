@@ -43,7 +43,7 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, handle: Handler, e
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint_folder(warehouse, name))
         .foreachBatch(handle)
         .trigger(**trigger)
     )
@@ -58,6 +58,10 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, handle: Handler, e
         return writer.start()
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_checkpoints/{name}"
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     with ExitStack() as on_exit:

@@ -17,6 +17,7 @@ from trendweave.functions.statistics import snap
 from trendweave.operators.merge import changes_of
 from trendweave.sources.warehouse import Warehouse
 from trendweave.streaming import runner
+from trendweave.streaming.generations import resume_or_begin
 from trendweave.tables import Table
 
 # Sums are decimals, so that withdrawing a record leaves exactly what was there before it.
@@ -40,20 +41,25 @@ class RunningTotals:
     means: Mapping[str, str]
 
     def start(
-        self, records: DataFrame, order: Sequence[str], warehouse: Warehouse, every: str | None
+        self, records: DataFrame, order: Sequence[str], warehouse: Warehouse, every: str | None, afresh: bool = False
     ) -> StreamingQuery:
-        """Keep the table current from a stream. A batch writes the groups that it changed, ranked by its number."""
-        terms = self._terms()
+        """Keep the table current from a stream. A batch writes the groups that it changed, ranked by its number.
+
+        Args:
+            afresh: Count all records again, as also happens if the checkpoint is lost. The table stays readable
+                meanwhile, and a group none of whose records are left in the stream keeps its totals.
+        """
+        terms, generation = self._terms(), resume_or_begin(warehouse, self.totals, afresh)
         sums = (F.sum(F.when(F.col("withdrawn"), -term).otherwise(term)).alias(name) for name, term in terms.items())
         changed = last_records(records, (*self.totals.key, *self.entity), self.values, order)
         totals = changed.groupBy(*self.totals.key).agg(*sums).withColumns({name: _mean(name) for name in self.means})
 
         def write(groups: DataFrame, number: int) -> None:
-            ranked = changes_of(groups.withColumn("batch", F.lit(number)), self.totals, ["batch"])
+            ranked = changes_of(groups.withColumn("batch", F.lit(generation.rank(number))), self.totals, ["batch"])
             warehouse.add_changes(self.totals, ranked)
 
         warehouse.create(self.totals)
-        return runner.start(totals, self.totals.name, warehouse, write, every)
+        return runner.start(totals, generation.job_name, warehouse, write, every)
 
     def _terms(self) -> dict[str, Column]:
         """What one record adds to each sum."""
