@@ -21,6 +21,7 @@ from trendweave.sources.dataset import Dataset
 from trendweave.sources.files import Files
 from trendweave.sources.summaries import load_days
 from trendweave.sources.warehouse import MergeCounts, Warehouse
+from trendweave.tables import conform
 
 
 def random_repos(chance, *days):
@@ -138,6 +139,40 @@ def test_a_merge_into_buckets_shuffles_only_the_batch(spark, tmp_path, monkeypat
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("trendweave_")]
 
 
+def test_large_imports_and_merges_take_more_tasks_than_there_are_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+    def coins(seq, first_id, *days):
+        values = {"id": F.md5(F.col("id").cast("string")), "name": F.lit(f"n{seq}"), "market_cap": F.lit(seq)}
+        rows = session.range(first_id, first_id + 3_000, numPartitions=4).withColumns(values | {"seq": F.lit(seq)})
+        dated = rows.withColumn("run_date", F.explode(F.lit([jan(day) for day in days])))
+        return conform(dated, COINS.table, at(9, 0), keep=("seq",))
+
+    def writing_tasks(warehouse):
+        return {re.search(r"/part-(\d+)", path)[1] for path in warehouse.read(COINS.table).inputFiles()}
+
+    plain, bucketed = Warehouse(session, tmp_path / "plain"), Warehouse(session, tmp_path / "bucketed", buckets=2)
+    for warehouse in (plain, bucketed):
+        warehouse.append(COINS.table, coins(0, 0, 1, 2, 3))
+    assert len(writing_tasks(bucketed)) > 3 * 2
+
+    for warehouse in (plain, bucketed):
+        assert warehouse.upsert(COINS.table, coins(1, 1_000, 1, 2, 3, 4), ["seq"]) == MergeCounts(6_000, 6_000, 0)
+    assert len(writing_tasks(bucketed)) == 4 * 2
+
+    for warehouse in (plain, bucketed):
+        assert warehouse.upsert(COINS.table, coins(2, 0, 5), ["seq"]) == MergeCounts(3_000, 0, 0)
+        for day in (1, 6):
+            assert warehouse.upsert(COINS.table, coins(3, 0, day).limit(0), ["seq"], False, [jan(day)]) == MergeCounts()
+    assert tuples_of(bucketed.read(COINS.table)) == tuples_of(plain.read(COINS.table))
+    assert not list(tmp_path.glob("bucketed/_drafts/*/*"))
+    with pytest.raises(ValueError, match="outside the partitions"):
+        bucketed.upsert(COINS.table, coins(4, 0, 1, 2), ["seq"], partitions=[jan(1)])
+
+
 def save_responses(folder, *numbers):
     folder.mkdir(parents=True, exist_ok=True)
     for seq in numbers:
