@@ -6,16 +6,18 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import tuples_of
 from tests.llm.making import documents, frame, prose
-from trendweave.llm import elias_fano
+from trendweave.llm import elias_fano, ngram_trie
 from trendweave.llm.language_model import LanguageModel
-from trendweave.llm.ngram_messages import Layout, pack, pack_ngrams, unpack
+from trendweave.llm.ngram_messages import Layout, pack, pack_ngrams, tokens_of, unpack
 from trendweave.llm.ngram_trie import PROBABILITIES, quantised
+from trendweave.llm.sorting import stable_sort
 
 DISCOUNTS = (0.9, 1.4, 1.9)
 START, END = " start", " end"
@@ -111,6 +113,47 @@ def test_a_chunk_makes_few_messages_and_about_as_many_bytes_however_many_shards_
     assert len(many) < 450 and sum(many) < 1.25 * sum(few)
 
 
+def test_a_trie_searches_a_prefix_once_for_the_neighbours_that_share_it(tmp_path, monkeypatch):
+    ngrams = np.indices((2, 5, 100)).reshape(3, -1) + 2
+    ngram_trie.write(ngram_trie.build(ngrams, np.ones(1_000), 200, np.ones(2), DISCOUNTS), f"{tmp_path}/shard")
+    searched, successors = [], elias_fano.EliasFano.successors
+
+    def counting(sequence, targets, starts, stops):
+        searched.append(len(targets))
+        return successors(sequence, targets, starts, stops)
+
+    monkeypatch.setattr(elias_fano.EliasFano, "successors", counting)
+    facts = ngram_trie.Trie(f"{tmp_path}/shard").look_up(ngrams)
+    assert searched == [2, 10, 1_000]
+    assert (facts.T == [0, *quantised(np.array([5 * 1.9 / 500, 98.1 / 500, 0.9, 0.1 / 100]))]).all()
+
+
+@pytest.mark.parametrize("shards", [1, 2**30])
+def test_routing_keeps_every_window_however_few_bits_are_left_to_tell_ngrams_apart(shards):
+    words = np.random.default_rng(0).zipf(1.3, 50_000) + 1
+    layout = Layout(3, shards, np.arange(2**20), np.ones(2**20), spread=4, fan_out=shards)
+    windows = layout.windows(np.where(words < 2**20, words, -words), np.array([0, 49_999, 0, 1]))
+    routed = layout.route(windows)
+    assert np.array_equal(routed.ngrams[:, routed.places], windows) and (np.diff(routed.shards) >= 0).all()
+    assert len(routed.shards) < 1.1 * np.unique(windows, axis=1).shape[1]
+
+
+@given(st.lists(st.text("aA\x00\x08\t\r\x0e é\xa0") | st.text("aAb", min_size=14, max_size=18), min_size=1))
+def test_words_share_a_hash_only_if_they_are_equal(texts):
+    lookalikes = " ".join("a" * size + last for size in range(20) for last in ("", "b", "\x00", "\x0f"))
+    for each in (texts, [*texts, lookalikes]):
+        hashes, lengths = tokens_of(pa.array(["skipped", *each])[1:])
+        words = [word for text in each for word in tokens(text)[:-1]]
+        assert lengths.tolist() == [len(tokens(text)) - 1 for text in each]
+        assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1)))
+def test_a_stable_sort_takes_keys_of_any_width(keys):
+    ordered, order = stable_sort(np.array(keys, np.int64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted((key, place) for place, key in enumerate(keys))
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     model = LanguageModel.train(documents(spark, []))
     rows = frame(spark, [(1, "a b"), (None, None)] * 2, "doc_id long, text string")

@@ -34,34 +34,37 @@ class EliasFano:
         self._words = np.ndarray(low_bytes + 1, "<i8", buffer, offset=_HEADER.itemsize, strides=1)
         highs = np.frombuffer(buffer, np.uint8, offset=_HEADER.itemsize + low_bytes)
         self._unary = np.unpackbits(highs, bitorder="little").view(bool)
-        self._ones = np.flatnonzero(self._unary)
+        self._index_type = np.min_scalar_type(-len(self._unary))
+        self._ones = np.flatnonzero(self._unary).astype(self._index_type)
 
     def __len__(self) -> int:
         return self._length
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        highs = self._ones.take(positions) - positions
+        return highs << self._low_bits | self._lows(positions) if self._low_bits else highs
+
+    def _lows(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._low_bits
-        lows = (self._words[bits >> 3] >> (bits & 7)) & ((1 << self._low_bits) - 1)
-        return ((self._ones[positions] - positions) << self._low_bits) | lows
+        return (self._words[bits >> 3] >> (bits & 7)) & ((1 << self._low_bits) - 1)
 
     @cached_property
     def _bucket_starts(self) -> np.ndarray:
         zeros = np.flatnonzero(~self._unary)
-        return np.concatenate(([0], zeros - np.arange(len(zeros))))
+        return np.concatenate(([0], zeros - np.arange(len(zeros))), dtype=self._index_type)
 
     def successors(self, targets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """In each range, the first position whose value is at least the target, or else the range's stop."""
-        # The zeros of the unary code delimit the values that have the target's high bits.
+        # The zeros of the unary code delimit the values that have the target's high bits, so low bits decide.
         buckets = np.minimum(targets >> self._low_bits, len(self._bucket_starts) - 2)
-        starts, stops = (self._bucket_starts[bucket].clip(starts, stops) for bucket in (buckets, buckets + 1))
-        found = starts.copy()
-        lanes = np.flatnonzero(starts < stops)
-        targets, starts, stops = targets[lanes], starts[lanes], stops[lanes]
+        found, stops = (self._bucket_starts[step:].take(buckets).clip(starts, stops) for step in (0, 1))
+        lanes = np.flatnonzero(found < stops)
+        targets, starts, stops = targets.take(lanes) & ((1 << self._low_bits) - 1), found.take(lanes), stops.take(lanes)
         while len(lanes):
             middles = (starts + stops) >> 1
-            too_small = self[middles] < targets
+            too_small = self._lows(middles) < targets
             starts, stops = np.where(too_small, middles + 1, starts), np.where(too_small, stops, middles)
             found[lanes] = starts
             undecided = np.flatnonzero(starts < stops)
-            lanes, targets, starts, stops = lanes[undecided], targets[undecided], starts[undecided], stops[undecided]
+            lanes, targets, starts, stops = (each.take(undecided) for each in (lanes, targets, starts, stops))
         return found

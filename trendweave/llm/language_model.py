@@ -208,9 +208,8 @@ def _parcels(batches: Batches) -> Iterator[list[dict]]:
 
 def _count_words(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        words, hashes = tokens_of(chunk["text"])
-        counts = np.append(np.bincount(words.codes), len(chunk))
-        yield pa.record_batch({"word": np.append(hashes, END), "count": counts})
+        hashes, counts = np.unique(tokens_of(chunk["text"])[0], return_counts=True)
+        yield pa.record_batch({"word": np.append(hashes, END), "count": np.append(counts, len(chunk))})
 
 
 def _lay_out(

@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,12 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from trendweave.llm.tasks import offsets_of, ranges
-from trendweave.llm.words import Words, hashes_of, scramble, split_words
+from trendweave.llm.sorting import runs_of, spare_bits, stable_sort
+from trendweave.llm.tasks import offsets_of
+from trendweave.llm.words import hashed_words, scramble
 
 START, END = 0, 1
 
 _SIGN_BIT = np.uint64(1 << 63)
+_MIN_DIGEST_BITS = 8
 
 # A packed number's first byte is the number itself, or says in which range of 2**8 or 2**16 it lies, or
 # else that all of its 64 bits follow.
@@ -30,10 +32,10 @@ _RANGE_STARTS = offsets_of(_RANGE_SIZES)
 _RANGE_OF = np.repeat(np.arange(256, dtype=np.uint8), _RANGE_SIZES)
 
 
-def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words with A-Z in lower case, and a negative 64-bit hash for each distinct one."""
-    words = split_words(pc.ascii_lower(texts))
-    return words, (hashes_of(words.vocabulary) | _SIGN_BIT).view(np.int64)
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A negative 64-bit hash for each word, with A-Z in lower case, and the number that each text has."""
+    hashes, lengths = hashed_words(pc.ascii_lower(texts))
+    return (hashes | _SIGN_BIT).view(np.int64), lengths
 
 
 @dataclass(frozen=True)
@@ -74,44 +76,53 @@ class Layout:
 
     def word_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts' words, one after another, and the number that each text has."""
-        words, hashes = tokens_of(texts)
+        hashes, lengths = tokens_of(texts)
         ranks = self._ranks.get_indexer(hashes)
-        return np.where(ranks < 0, hashes, ranks)[words.codes], words.lengths
+        return np.where(ranks < 0, hashes, ranks), lengths
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """As columns, the n-gram that begins at each text's start and at each of its words. Ends fill the last ones."""
-        starts = offsets_of(lengths + self.order)
-        padded = np.full(starts[-1], END)
-        padded[starts[:-1]] = START
-        padded[ranges(starts[:-1] + 1, lengths)] = ids
-        firsts = ranges(starts[:-1], lengths + 1)
-        return np.stack([padded[step:][firsts] for step in range(self.order)])
+        windows = np.empty((self.order, len(ids) + len(lengths)), np.int64)
+        windows[0] = np.insert(ids, offsets_of(lengths)[:-1], START)
+        lasts = np.cumsum(lengths + 1) - 1
+        for earlier, later in pairwise(windows):
+            later[:-1] = earlier[1:]
+            later[lasts] = END
+        return windows
 
     def route(self, windows: np.ndarray, width: int = 1) -> Routed:
-        """The distinct n-grams, by range of ``width`` shards and then by first word, always in the same order."""
-        ngrams, places = distinct(windows)
-        first, second = ngrams[:2].view(np.uint64)
-        shards = scramble(scramble(first) + second * (first < self.spread)) % np.uint64(self.shards)
-        shards //= np.uint64(width)
-        position_bits = ngrams.shape[1].bit_length()
-        order = np.arange(ngrams.shape[1])
-        for keys in (np.minimum(first, len(self.hashes)), shards):
-            # With the position in its low bits, a plain sort is stable, and much faster than a stable argsort.
-            tagged = keys.view(np.int64)[order] << position_bits | np.arange(len(order))
-            order = order[np.sort(tagged) & (2**position_bits - 1)]
-        new_places = np.empty_like(order)
-        new_places[order] = np.arange(len(order))
-        return Routed(ngrams.take(order, axis=1), shards[order], new_places[places])
+        """The n-grams, by range of ``width`` shards and then by first word, always in the same order.
+
+        The same sort brings repeats together, by some bits of their digests, and they are listed once. Where
+        different n-grams share those bits, one may be listed again, which takes bytes and changes no count.
+        """
+        first, second, *others = windows.view(np.uint64)
+        of_first = scramble(first)
+        digests = of_first + second
+        shards = scramble(np.where(first < self.spread, digests, of_first)) % np.uint64(self.shards)
+        rank_bits = len(self.hashes).bit_length()
+        keys = shards.view(np.int64) // width << rank_bits | np.minimum(first, len(self.hashes)).view(np.int64)
+        for ids in others:
+            digests = scramble(digests) + ids
+        digest_bits = max(_MIN_DIGEST_BITS, spare_bits(keys))
+        keys, order = stable_sort(keys << digest_bits | digests.view(np.int64) & (2**digest_bits - 1))
+        starts, places = runs_of(digests.take(order), order)
+        return Routed(windows, order.take(starts), keys.take(starts) >> (rank_bits + digest_bits), places)
 
 
 @dataclass(frozen=True)
 class Routed:
-    """Distinct ``ngrams`` with their ``shards``, and for each window its n-gram's place among them."""
+    """Which of the ``windows`` are ``listed``, with their ``shards``, and for each window its n-gram's place there."""
 
-    ngrams: np.ndarray
+    windows: np.ndarray
+    listed: np.ndarray
     shards: np.ndarray
     places: np.ndarray
 
+    @cached_property
+    def ngrams(self) -> np.ndarray:
+        return self.windows.take(self.listed, axis=1)
+
     def by_shard(self) -> Iterator[tuple[int, slice]]:
         bounds = [0, *(np.flatnonzero(np.diff(self.shards)) + 1).tolist(), len(self.shards)]
         return ((int(self.shards[start]), slice(start, stop)) for start, stop in zip(bounds, bounds[1:]))
@@ -145,11 +156,14 @@ def unpack_ngrams(packed: bytes) -> np.ndarray:
 def pack(rows: np.ndarray) -> bytes:
     """A matrix of mostly small integers in as few bytes each as they need, with like bytes compressed together."""
     values = rows.ravel()
-    firsts = _RANGE_OF[np.minimum(values.view(np.uint64), len(_RANGE_OF) - 1).view(np.int64)]
-    longer = np.flatnonzero((firsts >= _BYTE_RANGES) & (firsts < _WIDE))
-    rests = values[longer] - _RANGE_STARTS[firsts[longer]]
-    seconds, thirds = rests.astype(np.uint8), (rests >> 8).astype(np.uint8).compress(firsts[longer] >= _WORD_RANGES)
-    wide = values.compress(firsts == _WIDE).astype("<i8")
+    firsts = values.astype(np.uint8)
+    longer = np.flatnonzero(values.view(np.uint64) >= _BYTE_RANGES)
+    large = values.take(longer)
+    firsts[longer] = ranges = _RANGE_OF.take(np.minimum(large.view(np.uint64), len(_RANGE_OF) - 1).view(np.int64))
+    rests, is_narrow = large - _RANGE_STARTS.take(ranges), ranges < _WIDE
+    seconds = rests.astype(np.uint8).compress(is_narrow)
+    thirds = (rests.compress(is_narrow & (ranges >= _WORD_RANGES)) >> 8).astype(np.uint8)
+    wide = large.compress(~is_narrow).astype("<i8")
     streams = np.array(rows.shape, "<i8"), *firsts.reshape(rows.shape), seconds, thirds, wide
     frame = zstandard.ZstdCompressor(level=1).compressobj(size=sum(stream.nbytes for stream in streams))
     # A block of its own gives each stream its own entropy code.
@@ -165,10 +179,12 @@ def unpack(packed: bytes) -> np.ndarray:
 
     shape = read(2, "<i8")
     firsts = read(shape.prod(), "u1")
-    values = _RANGE_STARTS[firsts]
-    for least, factor in ((_BYTE_RANGES, np.int64(1)), (_WORD_RANGES, np.int64(256))):
-        longer = np.flatnonzero((firsts >= least) & (firsts < _WIDE))
-        values[longer] += factor * read(len(longer), "u1")
-    wide = np.flatnonzero(firsts == _WIDE)
-    values[wide] = read(len(wide), "<i8")
+    values, longer = firsts.astype(np.int64), np.flatnonzero(firsts >= _BYTE_RANGES)
+    ranges = firsts.take(longer)
+    is_narrow = ranges < _WIDE
+    wide, longer, ranges = longer.compress(~is_narrow), longer.compress(is_narrow), ranges.compress(is_narrow)
+    large = _RANGE_STARTS.take(ranges) + read(len(ranges), "u1")
+    longest = np.flatnonzero(ranges >= _WORD_RANGES)
+    large[longest] += np.int64(256) * read(len(longest), "u1")
+    values[longer], values[wide] = large, read(len(wide), "<i8")
     return values.reshape(shape)

@@ -17,17 +17,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 
 from trendweave.llm import elias_fano
 from trendweave.llm.elias_fano import EliasFano
+from trendweave.llm.sorting import runs_of, stable_sort
 from trendweave.llm.tasks import offsets_of
 
 # What each byte stands for, from 1 down to 1e-16 and then 0. The steps are finest among likely events.
 PROBABILITIES = np.append(10 ** (-16 * np.linspace(0, 1, 255) ** 2), 0)
 CERTAIN, IMPOSSIBLE = 0, 255
 
+_NO_NODE = -1
+
 
 def quantised(probabilities: np.ndarray) -> np.ndarray:
     """The nearest byte, on a logarithmic scale."""
@@ -74,15 +78,16 @@ def build(
             all shards. Any other word is here with all the n-grams that it begins.
         discounts: What is taken from a count of 1, 2, and so on; the last holds for all greater ones.
     """
-    rare = np.unique(ngrams[ngrams < 0])
+    rare = np.sort(pd.unique(ngrams[ngrams < 0]))
     universe = frequent + len(rare)
     shard = Shard({"frequent": np.int64(frequent).tobytes(), "rare": rare.tobytes()}, np.zeros(len(spread_counts)))
     if not len(counts):
         return shard
-    nodes, context_counts = np.zeros(len(counts), np.int64), np.ones(1)
+    nodes, context_counts, rare_words = np.zeros(len(counts), np.int64), np.ones(1), pd.Index(rare)
     for level, ids in enumerate(ngrams):
-        keys, nodes = np.unique(nodes * universe + _numbers(ids, frequent, rare), return_inverse=True)
-        parents, words = np.divmod(keys, universe)
+        keys, order = stable_sort(nodes * universe + _numbers(ids, frequent, rare_words))
+        starts, nodes = runs_of(keys, order)
+        parents, words = np.divmod(keys.take(starts), universe)
         node_counts = np.bincount(nodes, counts).astype(np.int64)
         pointers = offsets_of(np.bincount(parents))
         shard.sections[f"pointers{level}"] = elias_fano.encode(pointers)
@@ -105,11 +110,11 @@ def build(
     return shard
 
 
-def _numbers(ids: np.ndarray, frequent: int, rare: np.ndarray) -> np.ndarray:
+def _numbers(ids: np.ndarray, frequent: int, rare: pd.Index) -> np.ndarray:
     """Small numbers for word ids: the shard's rare words follow the frequent ones, and unknown words follow those."""
-    numbers, is_rare = ids.copy(), ids < 0
-    places = np.searchsorted(rare, ids[is_rare])
-    numbers[is_rare] = frequent + np.where(np.append(rare, 0)[places] == ids[is_rare], places, len(rare))
+    numbers, lanes = ids.copy(), np.flatnonzero(ids < 0)
+    places = rare.get_indexer(ids[lanes])
+    numbers[lanes] = frequent + np.where(places < 0, len(rare), places)
     return numbers
 
 
@@ -136,7 +141,7 @@ class Trie:
             row = pa.ipc.open_file(source).get_batch(0)
         sections = {name: row[name][0].as_buffer() for name in row.column_names}
         self._frequent = int(np.frombuffer(sections.pop("frequent"), np.int64)[0])
-        self._rare = np.frombuffer(sections.pop("rare"), np.int64)
+        self._rare = pd.Index(np.frombuffer(sections.pop("rare"), np.int64))
         self._levels = {
             name: SparseBytes(content) if name.startswith(("shares", "backoffs")) else EliasFano(content)
             for name, content in sections.items()
@@ -148,26 +153,38 @@ class Trie:
         facts = nothing_known(order, size)
         if not self._levels:
             return facts
-        lanes, nodes = np.arange(size), np.zeros(size, np.int64)
+        # Routed n-grams come in runs of one first word. A prefix is searched once for all neighbours that share it.
+        nodes, prefixes, is_new = np.zeros(1, np.int64), np.zeros(size, np.int64), np.arange(size) == 0
         for level, ids in enumerate(ngrams):
-            nodes, found = self._descend(level, nodes, _numbers(ids[lanes], self._frequent, self._rare))
-            lanes = lanes[found]
-            if level == 0:
-                facts[0, lanes] = self._levels["counts"][nodes + 1] - self._levels["counts"][nodes]
-            else:
-                facts[2 * level, lanes] = self._levels[f"shares{level}"][nodes]
-            if level < order - 1:
-                facts[2 * level + 1, lanes] = self._levels[f"backoffs{level}"][nodes]
+            is_new[1:] |= ids[1:] != ids[:-1]
+            lanes = np.flatnonzero(is_new)
+            numbers = _numbers(ids.take(lanes), self._frequent, self._rare)
+            nodes = self._descend(level, nodes, prefixes.take(lanes), numbers)
+            prefixes = np.cumsum(is_new) - 1
+            for row, values in self._facts_of(level, np.maximum(nodes, 0)).items():
+                facts[row] = np.where(nodes == _NO_NODE, facts[row, :1], values).take(prefixes)
         return facts
 
-    def _descend(self, level: int, parents: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that the words lead to from their parents, and which of the words lead to one."""
+    def _descend(self, level: int, above: np.ndarray, parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The node that each word leads to from its parent, which is a place among the nodes ``above``."""
         pointers, words = self._levels[f"pointers{level}"], self._levels[f"words{level}"]
-        starts, stops = pointers[parents], pointers[parents + 1]
-        targets = numbers + words[np.maximum(starts - 1, 0)] * (starts > 0)
+        # The range of ``_NO_NODE`` comes out empty.
+        starts, stops = pointers[np.maximum(above, 0)], pointers[above + 1]
+        bases = words[np.maximum(starts - 1, 0)] * (starts > 0)
+        targets, starts, stops = numbers + bases.take(parents), starts.take(parents), stops.take(parents)
         places = words.successors(targets, starts, stops)
         found = (places < stops) & (words[np.minimum(places, len(words) - 1)] == targets)
-        return places[found], found
+        return np.where(found, places, _NO_NODE)
+
+    def _facts_of(self, level: int, nodes: np.ndarray) -> dict[int, np.ndarray]:
+        """What is stored for some nodes of a level, by row of ``nothing_known``."""
+        if level == 0:
+            facts = {0: self._levels["counts"][nodes + 1] - self._levels["counts"][nodes]}
+        else:
+            facts = {2 * level: self._levels[f"shares{level}"][nodes]}
+        if f"backoffs{level}" in self._levels:
+            facts[2 * level + 1] = self._levels[f"backoffs{level}"][nodes]
+        return facts
 
 
 def nothing_known(order: int, size: int) -> np.ndarray:

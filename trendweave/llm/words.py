@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into words, with Arrow's kernels. Work on single words is done once per distinct word."""
+"""Splitting a batch of texts into words and hashing them, with Arrow's and NumPy's kernels."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
+# A short word and its length fit two 64-bit integers. Mask n keeps the first n bytes of those.
+_SHORT_BYTES = 15
+_SHORT_MASKS = (np.tri(_SHORT_BYTES + 1, k=-1, dtype=np.uint8) * 255).view("<u8")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,6 +44,27 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy(), encoded.dictionary, lengths)
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each match of ``WORD_PATTERN`` in texts that are not null, and the number that each text has.
+
+    This is cheaper than ``split_words``: no vocabulary is built, and short words are hashed all at once.
+    """
+    nothing, space = pa.array(["", " "], texts.type)
+    content, text_sizes = bytes_of(pc.binary_join_element_wise(nothing, texts, space))
+    padded = content.tobytes() + b" " * (_SHORT_BYTES + 1)
+    codes = np.frombuffer(padded, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    heads = np.ndarray(len(content), f"V{_SHORT_BYTES + 1}", padded, strides=1)[starts].view("<u8").reshape(-1, 2)
+    heads &= _SHORT_MASKS.take(sizes, axis=0, mode="clip")
+    hashes = scramble(scramble(heads[:, 0]) + (heads[:, 1] | sizes.view(np.uint64) << np.uint64(56)))
+    longer = np.flatnonzero(sizes > _SHORT_BYTES)
+    spelled = (padded[start : start + size] for start, size in zip(starts[longer].tolist(), sizes[longer].tolist()))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(longer))
+    return hashes, np.diff(np.searchsorted(starts, offsets_of(text_sizes)))
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one after another, and the number that each has."""
     as_one_list = pa.LargeListArray.from_arrays([0, len(texts)], texts.cast(pa.large_binary()))
