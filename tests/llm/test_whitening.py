@@ -99,3 +99,9 @@ def test_a_saved_whitening_treats_later_vectors_exactly_alike(spark, tmp_path, c
     assert whitened(spark, Whitening.load(spark, path), [later, None]) == whitened(spark, fitted, [later, None])
     with pytest.raises(FileExistsError):
         fitted.save(spark, path)
+
+
+def test_whitened_vectors_do_not_depend_on_how_the_components_lie_in_memory(spark):
+    components, vector = rotation(64)[:, :8], np.random.default_rng(3).normal(size=64).tolist()
+    by_rows, by_columns = (Whitening(1, np.zeros(64), components.copy(order), np.arange(8.0, 0, -1)) for order in "CF")
+    assert whitened(spark, by_rows, [vector]) == whitened(spark, by_columns, [vector])

@@ -112,11 +112,13 @@ class Whitening:
         prepare_tasks(SparkSession.active())
         vector = F.col(vector) if isinstance(vector, str) else vector
         usable = F.when(_is_usable(vector) & (F.size(vector) == len(self.sums)), vector)
+        # A product's rounding depends on the matrix's memory layout, in which a loaded model differs from a fitted one.
+        projection = np.asfortranarray(self.components / np.sqrt(self.variances))
 
         def whitened(vectors: pa.Array) -> pa.Array:
             present = np.asarray(pc.is_valid(vectors))
             centred = flatten(vectors.drop_null())[0].reshape(present.sum(), len(self.sums)) - self.sums / self.count
-            coordinates = rows_as_lists(centred @ (self.components / np.sqrt(self.variances)))
+            coordinates = rows_as_lists(centred @ projection)
             return coordinates.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
         return F.arrow_udf(whitened, "array<double>")(usable)
